@@ -1,0 +1,124 @@
+"""Whole slices as CSV files and workbooks.
+
+A slice can be a third of its table, so it is rendered in *parts* of a bounded number of rows, in
+parallel. Parts are put together only where the result has a known bound: a workbook by the row
+limit of its format, and a CSV file by the largest size that mail can carry.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from slicepost.functions.text import concat_in_order, escape_markup, joined
+from slicepost.operators.ordering import BAND
+from slicepost.rendering import csv, workbook, xlsx_file
+from slicepost.reports.bursting import SLICE_KEY, SlicedReport
+from slicepost.reports.definition import SLICE
+from slicepost.settings import MAX_ATTACHMENT_BYTES, PART_ROWS
+from slicepost.sources.storage import Folder
+
+
+def exceeds_sheet() -> Column:
+    """Whether a slice's ``row_count`` is more than a workbook can hold."""
+    return F.col("row_count") > workbook.MAX_DATA_ROWS
+
+
+def attachment_parts(sliced: SlicedReport, wanted: DataFrame) -> DataFrame:
+    """Render the slices for which ``wanted`` sets ``needs_csv`` or ``needs_workbook``.
+
+    Both formats share one sort. A part holds the lines from ``first_line`` on as ``csv`` text and
+    as a deflated ``sheet``, with the column ``widths`` that they need. Line 0 is the header, so
+    even an empty slice has a part.
+    """
+    fields = sliced.fields
+    part_rows = PART_ROWS.get(wanted.sparkSession)
+    for_csv, for_sheet, position = F.col("needs_csv"), F.col("needs_workbook"), F.col("_position")
+    is_own = F.col("report_type") == sliced.report.name
+    wanted = wanted.where(is_own & (for_csv | for_sheet)).select(SLICE, for_csv, for_sheet)
+
+    lengths = {
+        f"_length_{index}": F.when(for_sheet, workbook.text_length(column))
+        for index, column in enumerate(fields)
+    }
+    rendered = {
+        "_csv": F.when(for_csv, csv.data_record(fields)),
+        "_sheet": F.when(for_sheet, workbook.data_row(fields, position)),
+        **lengths,
+    }
+
+    def into_parts(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumns(rendered)
+            .groupBy(SLICE, BAND, F.floor((position - 1) / part_rows).alias("_part"))
+            .agg(
+                F.min(position).alias("first_line"),
+                concat_in_order(F.col("_csv"), position).alias("csv"),
+                concat_in_order(F.col("_sheet"), position).alias("sheet"),
+                F.array(*(F.max(name) for name in lengths)).alias("longest"),
+            )
+        )
+
+    headers = wanted.select(
+        SLICE,
+        F.lit(0).cast("long").alias("first_line"),
+        F.when(for_csv, csv.header_record(fields)).alias("csv"),
+        F.when(for_sheet, workbook.header_row(fields)).alias("sheet"),
+    )
+    lines = sliced.in_order(wanted).number("_position").transform(into_parts).rows()
+    return lines.unionByName(headers, allowMissingColumns=True).select(
+        F.lit(sliced.report.name).alias("report_type"),
+        SLICE,
+        "first_line",
+        "csv",
+        F.nullifzero(F.octet_length("csv")).alias("csv_bytes"),
+        xlsx_file.deflated(F.col("sheet")).alias("sheet"),
+        workbook.column_widths(fields, F.col("longest")).alias("widths"),
+    )
+
+
+def workbooks(parts: DataFrame) -> DataFrame:
+    """Each slice's ``workbook``. Slices above the format's row limit must have no sheet parts."""
+    ordered = F.sort_array(F.collect_list(F.struct("first_line", "sheet", "widths")))
+    sheets = parts.where(F.col("sheet").isNotNull()).groupBy(*SLICE_KEY).agg(ordered.alias("parts"))
+    widths = F.aggregate(
+        "parts.widths",
+        F.array().cast("array<int>"),
+        lambda widest, part: F.zip_with(widest, part, lambda a, b: F.greatest(a, b)),
+    )
+    name = escape_markup(workbook.sheet_name("report_type"))
+    file = xlsx_file.zipped(name, widths, F.col("parts.sheet"))
+    return sheets.select(*SLICE_KEY, file.alias("workbook"))
+
+
+def csv_files(parts: DataFrame, overflow: Folder) -> DataFrame:
+    """Each slice's ``csv_bytes``, and either its ``csv`` text or the folder it is ``stored_at``.
+
+    Files too large for mail are written under ``overflow`` by this call, in pieces that give the
+    whole file when joined in the order of their paths.
+    """
+    parts = parts.where(F.col("csv_bytes").isNotNull())
+    sizes = parts.groupBy(*SLICE_KEY).agg(F.sum("csv_bytes").alias("csv_bytes"))
+    large = sizes.where(F.col("csv_bytes") > MAX_ATTACHMENT_BYTES.get(parts.sparkSession))
+
+    def attached(small: DataFrame) -> DataFrame:
+        return small.groupBy(*SLICE_KEY).agg(
+            F.sum("csv_bytes").alias("csv_bytes"),
+            concat_in_order(F.col("csv"), "first_line").alias("csv"),
+            F.lit(None).cast("string").alias("stored_at"),
+        )
+
+    if large.isEmpty():
+        return attached(parts)
+
+    # Parts are picked by their own key, so that no join sends a whole slice's text to one task.
+    part_key = [*SLICE_KEY, "first_line"]
+    large_parts = parts.select(*part_key).join(large, SLICE_KEY, "semi")
+    file = F.sha2(F.to_json(F.struct(*SLICE_KEY)), 256)
+    pieces = parts.join(large_parts, part_key, "semi").select(
+        file.alias("file"),
+        F.format_string("%015d", "first_line").alias("first_line"),
+        F.left("csv", F.length("csv") - len(csv.LINE_END)).alias("value"),
+    )
+    pieces.write.partitionBy("file", "first_line").text(overflow.path, lineSep=csv.LINE_END)
+    stored = large.withColumn("stored_at", joined(f"{overflow.uri}/file=", file))
+    small = attached(parts.join(large_parts, part_key, "anti"))
+    return small.unionByName(stored, allowMissingColumns=True)

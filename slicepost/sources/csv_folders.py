@@ -1,0 +1,49 @@
+"""Reports as folders of ordered CSV files of bounded size."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from slicepost.sources.storage import Folder
+from slicepost.sources.tables import INT, STRING, Table, optional
+
+# Standard CSV quoting. Naming the line separator keeps line breaks inside values as they are.
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+_READABLE_LENGTH = 40
+
+
+def folder_name(value: Column) -> Column:
+    """A name that is safe on any file system: a readable hint, and a digest to keep it unique."""
+    hint = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]+", "_"), 1, _READABLE_LENGTH)
+    return F.concat_ws("-", hint, F.sha2(value, 256))
+
+
+def write_csv_folders(rows: DataFrame, table: Table, target: Folder) -> None:
+    """Write the table's columns to ``report=<report>/file_no=<file_no>/``, by ``position``.
+
+    The rows of one file must already be in one partition.
+    """
+    (
+        rows.sortWithinPartitions("report", "file_no", "position")
+        .select(*table.columns, "report", "file_no")
+        .write.partitionBy("report", "file_no")
+        .options(**_DIALECT)
+        .csv(target.path)
+    )
+
+
+def read_csv_folders(table: Table, source: Folder) -> DataFrame:
+    """Read back what ``write_csv_folders`` wrote, with ``report`` and ``file_no``."""
+    schema = T.StructType([*table.fields, optional("report", STRING), optional("file_no", INT)])
+    rows = source.spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(source.path)
+    # The reader takes empty text for null, which a required column cannot have held.
+    texts = [name for name in table.required_columns if schema[name].dataType == STRING]
+    return rows.fillna("", texts)

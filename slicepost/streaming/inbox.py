@@ -1,0 +1,36 @@
+"""An inbox folder as a stream, and back-filling a job from an existing table."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slicepost.sources.storage import Folder
+from slicepost.sources.tables import Table
+from slicepost.streaming.job import StreamJob
+
+
+def read_inbox(inbox: Folder, table: Table) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under ``inbox``."""
+    reader = inbox.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    return reader.parquet(inbox.create().path)
+
+
+def drain(job: StreamJob, inbox: Folder) -> None:
+    """Start the job from its saved progress, process what has arrived, and stop."""
+    stream = read_inbox(inbox, job.source)
+    job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+
+
+def backfill(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataFrame:
+    """Feed existing rows to a job in several batches, and return the job's table.
+
+    The job stops after each batch and resumes for the next, as it would on a schedule.
+    """
+    load = uuid.uuid4().hex
+    staging, inbox = job.folder / "staging" / load, (job.folder / "inbox").create()
+    staging.append(rows.withColumn("batch", F.floor(F.rand(0) * batches)), partition_by=["batch"])
+    for name in staging.glob("batch=*"):
+        (staging / name).move_to(inbox / name.replace("batch=", f"{load}-"))
+        drain(job, inbox)
+    return job.table()
