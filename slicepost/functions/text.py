@@ -1,6 +1,8 @@
 """Labels, escaping and strict reading of typed values from text."""
 
 from collections.abc import Mapping
+from functools import lru_cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,20 +16,41 @@ _NUMBER = r"\A-?[0-9]+([.][0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+@lru_cache(maxsize=512)
+def constant(text: str) -> Column:
+    """A literal. Renderers use the same few hundreds of times, and each is a call to the JVM."""
+    return F.lit(text)
+
+
 def joined(*pieces: Column | str) -> Column:
     """Concatenate columns and literal texts. The result is null if any column is."""
-    return F.concat(*(F.lit(piece) if isinstance(piece, str) else piece for piece in pieces))
+    columns = []
+    for is_text, run in groupby(pieces, key=lambda piece: isinstance(piece, str)):
+        if not is_text:
+            columns.extend(run)
+        elif text := "".join(run):
+            columns.append(constant(text))
+    return columns[0] if len(columns) == 1 else F.concat(*columns)
+
+
+def collect_in_order(value: Column, position: str, only: Column | None = None) -> Column:
+    """An aggregate that lists by position the values of ``only`` some rows, or the non-null ones.
+
+    The caller must see to it that their number is bounded.
+    """
+    chosen = value.isNotNull() if only is None else only
+    pieces = F.collect_list(F.when(chosen, F.struct(position, value.alias("value"))))
+    return F.sort_array(pieces)["value"]
 
 
-def concat_in_order(text: Column, position: Column | str) -> Column:
-    """An aggregate that joins a group's texts by position. The caller must bound the group."""
-    pieces = F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))
-    return F.array_join(pieces["text"], "")
+def concat_in_order(text: Column, position: str, only: Column | None = None) -> Column:
+    """The same as ``collect_in_order``, but joining the texts."""
+    return F.array_join(collect_in_order(text, position, only), "")
 
 
 def replace_each(text: Column, replacements: Mapping[str, str]) -> Column:
     for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
+        text = F.replace(text, constant(old), constant(new))
     return text
 
 
@@ -37,7 +60,7 @@ def escape_markup(text: Column) -> Column:
 
 def or_dash(text: Column | str) -> Column:
     """The text, or the dash that stands for a missing value."""
-    return F.coalesce(text, F.lit("-"))
+    return F.coalesce(text, constant("-"))
 
 
 def label(name: str) -> str:

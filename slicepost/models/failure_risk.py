@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.functions.times import SECONDS_PER_DAY
-from slicepost.operators.attempts import attempts, sending_rows
-from slicepost.operators.ordering import in_order, running_max, running_sum
+from slicepost.operators.attempts import attempts_in_order
+from slicepost.operators.ordering import running_max, running_sum
 from slicepost.sources.storage import materialize
 
 _FEATURES = ["last_failed", "failure_share", "failure_share_if_last_failed"]
@@ -30,13 +30,11 @@ def score_recent_attempts(log: DataFrame, held_out_days: int = 14) -> DataFrame:
 
 def _with_features(log: DataFrame) -> DataFrame:
     """Each attempt with features that are made from the recipient's earlier attempts only."""
-    outcomes = attempts(log).withColumn("failed", ~F.col("succeeded"))
-    earlier = in_order(
-        outcomes, ["recipient_id"], ["delivered_at"], sized_by=sending_rows(log)
-    ).accumulate(
+    failed = (~F.col("succeeded")).alias("failed")
+    earlier = attempts_in_order(log).accumulate(
         tries=running_sum(F.lit(1), inclusive=False),
-        failures=running_sum(F.col("failed").cast("int"), inclusive=False),
-        last=running_max(F.struct("delivered_at", "failed"), inclusive=False),
+        failures=running_sum(failed.cast("int"), inclusive=False),
+        last=running_max(F.struct("delivered_at", failed), inclusive=False),
     )
     last_failed = F.zeroifnull(F.col("last.failed").cast("double"))
     # One imagined success keeps a single early failure from looking like a habit.
@@ -44,7 +42,7 @@ def _with_features(log: DataFrame) -> DataFrame:
     share = F.rint(share * _SHARE_STEPS) / _SHARE_STEPS
     features = zip(_FEATURES, (last_failed, share, last_failed * share), strict=True)
     return earlier.rows().select(
-        "recipient_id", "delivered_at", "failed", *(value.alias(name) for name, value in features)
+        "recipient_id", "delivered_at", failed, *(value.alias(name) for name, value in features)
     )
 
 

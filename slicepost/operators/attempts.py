@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import FAILED, SUCCESS, has_status
-from slicepost.operators.ordering import in_order, running_min
+from slicepost.operators.ordering import OrderedGroups, group_sizes, in_order, running_min
 
 
 def sending_rows(log: DataFrame) -> DataFrame:
@@ -12,25 +12,21 @@ def sending_rows(log: DataFrame) -> DataFrame:
     return log.where(has_status(SUCCESS, FAILED))
 
 
-def attempts(log: DataFrame) -> DataFrame:
-    """One row per recipient and time, saying whether any of its rows ``succeeded`` or ``failed``."""
-    return (
-        sending_rows(log)
-        .groupBy("recipient_id", "delivered_at")
-        .agg(
-            F.bool_or(has_status(SUCCESS)).alias("succeeded"),
-            F.bool_or(has_status(FAILED)).alias("failed"),
-        )
+def attempts_in_order(log: DataFrame, newest_first: bool = False) -> OrderedGroups:
+    """Each recipient's attempts: one per time, saying if any row ``succeeded`` or ``failed``."""
+    rows = sending_rows(log)
+    attempts = rows.groupBy("recipient_id", "delivered_at").agg(
+        F.bool_or(has_status(SUCCESS)).alias("succeeded"),
+        F.bool_or(has_status(FAILED)).alias("failed"),
     )
+    order = F.desc("delivered_at") if newest_first else F.asc("delivered_at")
+    return in_order(attempts, ["recipient_id"], [order], sizes=group_sizes(rows, ["recipient_id"]))
 
 
 def with_next_success(log: DataFrame) -> DataFrame:
-    """``attempts`` with the time of the recipient's ``next_success`` strictly after each.
+    """The attempts with the time of the recipient's ``next_success`` strictly after each.
 
     This as-of join is a running minimum backwards in time, so no pairs are formed.
     """
-    success_time = F.when(F.col("succeeded"), F.col("delivered_at"))
-    newest_first = in_order(
-        attempts(log), ["recipient_id"], [F.desc("delivered_at")], sized_by=sending_rows(log)
-    )
-    return newest_first.accumulate(next_success=running_min(success_time, inclusive=False)).rows()
+    next_success = running_min(F.when(F.col("succeeded"), F.col("delivered_at")), inclusive=False)
+    return attempts_in_order(log, newest_first=True).accumulate(next_success=next_success).rows()

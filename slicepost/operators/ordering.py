@@ -111,21 +111,25 @@ class OrderedGroups:
         return joined.withColumns(combined).drop(*carries)
 
 
+def group_sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"))
+
+
 def in_order(
     rows: DataFrame,
     by: Sequence[str],
     order: Order,
     *,
     groups: DataFrame | None = None,
-    sized_by: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> OrderedGroups:
     """Lay out ``rows`` for running totals per ``by``, or over the whole table if that is empty.
 
     ``groups``, with one row per group, restricts the result to these groups and adds its other
-    columns. ``sized_by`` is a table that is cheaper to count than ``rows`` and has at least as
-    many rows in every group.
+    columns. ``sizes`` spares counting ``rows``: it gives an upper bound on the ``row_count`` of
+    every group in them.
     """
-    small, large = _split_by_size(rows, by, groups, sized_by)
+    small, large = _split_by_size(rows, by, groups, sizes)
     return OrderedGroups(
         by,
         order,
@@ -135,29 +139,18 @@ def in_order(
 
 
 def with_position(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    name: str = "position",
-    *,
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, by: Sequence[str], order: Order, name: str = "position"
 ) -> DataFrame:
     """``row_number`` for groups of any size."""
-    return in_order(rows, by, order, sized_by=sized_by).number(name).rows()
+    return in_order(rows, by, order).number(name).rows()
 
 
 def with_rank(
-    rows: DataFrame,
-    by: Sequence[str],
-    keys: Sequence[str],
-    name: str,
-    *,
-    descending: bool = False,
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, by: Sequence[str], keys: Sequence[str], name: str, descending: bool = False
 ) -> DataFrame:
     """``rank`` for groups of any size: 1 plus the number of rows with strictly earlier ``keys``."""
     order = [F.desc(key) if descending else F.asc(key) for key in keys]
-    small, large = _split_by_size(rows, by, None, sized_by)
+    small, large = _split_by_size(rows, by, None, None)
     ranked = []
     if small is not None:
         window = Window.partitionBy(*by).orderBy(*order)
@@ -200,17 +193,17 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFram
 
 
 def _split_by_size(
-    rows: DataFrame, by: Sequence[str], groups: DataFrame | None, sized_by: DataFrame | None
+    rows: DataFrame, by: Sequence[str], groups: DataFrame | None, sizes: DataFrame | None
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of groups that fit in one task, and the rows of groups that do not."""
     if not by:
         return None, rows
-    sizes = (rows if sized_by is None else sized_by).groupBy(*by).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
+    sizes = group_sizes(rows, by) if sizes is None else sizes
+    largest, total = sizes.agg(F.max("row_count"), F.sum("row_count")).first()
     share = task_share(rows.sparkSession, total or 0)
     small, large = rows, None
     if (largest or 0) > share:
-        hot = materialize(sizes.where(F.col("_rows") > share).select(*by))
+        hot = materialize(sizes.where(F.col("row_count") > share).select(*by))
         wanted = hot if groups is None else null_safe_join(groups, F.broadcast(hot), by, "semi")
         small = null_safe_join(rows, F.broadcast(hot), by, "anti")
         large = null_safe_join(rows, F.broadcast(wanted), by)

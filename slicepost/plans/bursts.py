@@ -59,7 +59,7 @@ def burst_manifest(spark: SparkSession, source: Source) -> DataFrame:
     burst = active_burst(spark, source)
     latest = F.max("month_date").alias("latest_month")
     sizes = burst.across_reports(
-        lambda sliced: sliced.summary(latest).select(*SLICE_KEY, "row_count", "latest_month")
+        lambda sliced: sliced.figures(latest).select(*SLICE_KEY, "row_count", "latest_month")
     )
     gated = with_live_flag(burst.subscriptions, read_table(spark, source, LIVE_ADDRESSES))
     return gated.join(sizes, SLICE_KEY, "left").select(
@@ -110,7 +110,7 @@ def address_digest(spark: SparkSession, source: Source) -> DataFrame:
     """Bundle the distinct reports that go to one mailbox into a numbered digest."""
     burst = active_burst(spark, source)
     figures = burst.across_reports(
-        lambda sliced: sliced.summary().select(*SLICE_KEY, "row_count", "total_collected")
+        lambda sliced: sliced.figures().select(*SLICE_KEY, "row_count", "total_collected")
     )
     entries = materialize(
         burst.served()

@@ -11,9 +11,10 @@ from slicepost.functions.text import label, label_of
 from slicepost.operators.joins import union_all
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import active_burst, read_active
-from slicepost.rendering import attachments, csv, workbook
+from slicepost.rendering import csv, workbook
 from slicepost.rendering.html import BODY_ROWS, html_documents, shown_rows
 from slicepost.rendering.packages import render_packages
+from slicepost.rendering.parts import render_parts
 from slicepost.rendering.pdf import PAGES_PER_VOLUME, pdf_documents
 from slicepost.reports.bursting import SLICE_KEY, SlicedReport, plan_burst
 from slicepost.reports.catalog import PORTFOLIO_SUMMARY, STANDARD_REPORTS
@@ -76,7 +77,9 @@ def csv_attachments(
     The table holds each file in parts that give the whole when joined by ``first_line``.
     """
     parts = active_burst(spark, source, only_format=CSV).across_reports(
-        lambda sliced: attachments.attachment_parts(sliced, sliced.slices())
+        lambda sliced: render_parts(
+            sliced, sliced.slices(), csv=csv.rendering(sliced.fields, F.lit(True))
+        )
     )
     written = output_folder(spark, "csv", output_dir).write_documents(
         parts.select("report_type", sliced_value(), "first_line", "csv")
@@ -93,21 +96,28 @@ def excel_attachments(
     burst = active_burst(spark, source, only_format=EXCEL)
 
     def describe(sliced: SlicedReport) -> DataFrame:
-        return sliced.summary().select(
+        return sliced.figures().select(
             *SLICE_KEY,
             sliced_value(),
             workbook.sheet_name("report_type").alias("sheet_name"),
             F.lit([label(column.name) for column in sliced.fields]).alias("headers"),
-            F.col("row_count").alias("data_rows"),
+            "row_count",
             F.col("total_collected").alias("collected_total"),
-            attachments.exceeds_sheet().alias("too_large"),
+            workbook.exceeds_sheet().alias("too_large"),
         )
 
     sheets = materialize(burst.across_reports(describe))
-    wanted = sheets.withColumns({"needs_csv": F.lit(False), "needs_workbook": ~F.col("too_large")})
-    parts = burst.across_reports(lambda sliced: attachments.attachment_parts(sliced, wanted))
-    files = sheets.join(attachments.workbooks(parts).hint("merge"), SLICE_KEY, "left").drop(SLICE)
-    return output_folder(spark, "workbooks", output_dir).write_documents(files)
+
+    def parts(sliced: SlicedReport) -> DataFrame:
+        own, sheet = sliced.own(sheets), workbook.rendering(sliced.fields, F.lit(True))
+        return render_parts(sliced, own.where(~F.col("too_large")).select(SLICE), own, sheet=sheet)
+
+    file = workbook.file_from_parts("sheet").alias("workbook")
+    files = burst.across_reports(parts).groupBy(*SLICE_KEY).agg(file)
+    described = sheets.join(files.hint("merge"), SLICE_KEY, "left").drop(SLICE)
+    return output_folder(spark, "workbooks", output_dir).write_documents(
+        described.withColumnRenamed("row_count", "data_rows")
+    )
 
 
 def pdf_attachments(
@@ -216,8 +226,8 @@ def column_widths(spark: SparkSession, source: Source) -> DataFrame:
             F.lit([label(column.name) for column in sliced.fields]).alias("header"),
             workbook.column_widths(sliced.fields, F.col("longest")).alias("width"),
         )
-        summary = sliced.summary(longest.alias("longest"))
-        return summary.select("report_type", sliced_value(), columns.alias("columns"))
+        figures = sliced.figures(longest.alias("longest"))
+        return figures.select("report_type", sliced_value(), columns.alias("columns"))
 
     burst = active_burst(spark, source, only_format=EXCEL)
     return _numbered_entries(burst.across_reports(widths), "columns")

@@ -17,6 +17,7 @@ from slicepost.functions.deliveries import (
 )
 from slicepost.functions.times import local_date, utc_date, week_start
 from slicepost.operators.attempts import with_next_success
+from slicepost.operators.joins import fan_out
 from slicepost.operators.ordering import in_order, running_max, running_sum
 from slicepost.plans.common import read_active
 from slicepost.reports.bursting import slice_sizes
@@ -24,7 +25,7 @@ from slicepost.reports.catalog import STANDARD_REPORTS
 from slicepost.reports.subscriptions import is_served_by
 from slicepost.sources.archive import DAY, with_day
 from slicepost.sources.namespaces import Source, open_namespace, read_table
-from slicepost.sources.storage import output_folder
+from slicepost.sources.storage import materialize, output_folder
 from slicepost.sources.tables import AUDIT_LOG
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 KB.
@@ -48,7 +49,7 @@ def run_history(spark: SparkSession, source: Source, gap_minutes: int = 30) -> D
         .rows()
     )
     return (
-        log.join(runs.select("slot", "run_no"), "slot")
+        fan_out(log, materialize(runs.select("slot", "run_no")), ["slot"])
         .groupBy("run_no")
         .agg(
             F.min("delivered_at").alias("started_at"),

@@ -104,7 +104,7 @@ def report_top_rows(spark: SparkSession, source: Source) -> DataFrame:
 
     def top(sliced: SlicedReport) -> DataFrame:
         rows = sliced.top_rows(BODY_ROWS, "position")
-        return rows.join(sliced.summary().select(*SLICE_KEY, "row_count"), SLICE).select(
+        return rows.join(sliced.figures().select(*SLICE_KEY, "row_count"), SLICE).select(
             "report_type",
             "region",
             "position",
@@ -142,7 +142,7 @@ def client_exposure_reports(
     )
 
     (sliced,) = plan_burst(recipients, tables.read, [CLIENT_EXPOSURE]).reports
-    kpis = sliced.summary().select(SLICE, "report_clients", "report_outstanding")
+    kpis = sliced.figures().select(SLICE, "report_clients", "report_outstanding")
     rows = sliced.in_order(kpis).number("position").rows()
     return sliced.per_recipient(rows, "recipient_id", "filter_value").select(
         "recipient_id",
@@ -199,6 +199,6 @@ def _numbered(spark: SparkSession, source: Source, report: Report, value: str |
 
 def _recipient_kpis(spark: SparkSession, source: Source, report: Report) -> DataFrame:
     (sliced,) = active_burst(spark, source, [report]).reports
-    return sliced.subscriptions.join(sliced.summary(), SLICE).select(
+    return sliced.subscriptions.join(sliced.figures(), SLICE).select(
         "recipient_id", "filter_value", *(kpi.name for kpi in report.kpis), "row_count"
     )

@@ -17,8 +17,8 @@ from slicepost.functions.deliveries import CSV, DRY_RUN, EXCEL, FAILED, SUCCESS,
 from slicepost.functions.times import utc_date
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import read_active
-from slicepost.rendering.attachments import exceeds_sheet
 from slicepost.rendering.mime import safe_file_name
+from slicepost.rendering.workbook import exceeds_sheet
 from slicepost.reports.bursting import slice_sizes
 from slicepost.reports.catalog import STANDARD_REPORTS
 from slicepost.reports.subscriptions import FilterMode, is_served_by

@@ -1,4 +1,4 @@
-"""CSV records with raw values, minimal quoting and CRLF line ends."""
+"""CSV with raw column names and values, minimal quoting and CRLF line ends."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicepost.functions.numbers import plain_text
-from slicepost.functions.text import joined, replace_each
+from slicepost.functions.text import concat_in_order, constant, joined, replace_each
+from slicepost.rendering.parts import POSITION, Rendering
 
 LINE_END = "\r\n"
 
@@ -15,17 +16,11 @@ LINE_END = "\r\n"
 _RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 
 
-def header_record(fields: Sequence[T.StructField]) -> Column:
-    return _record([_quoted_if_needed(F.lit(column.name)) for column in fields])
-
-
-def data_record(fields: Sequence[T.StructField]) -> Column:
-    texts = []
-    for column in fields:
-        text = plain_text(F.col(column.name), column.dataType)
-        is_safe = isinstance(column.dataType, (T.NumericType, T.DateType))
-        texts.append(F.coalesce(text if is_safe else _quoted_if_needed(text), F.lit("")))
-    return _record(texts)
+def rendering(fields: Sequence[T.StructField], needed: Column) -> Rendering:
+    """CSV text for the slices where it is ``needed``."""
+    header = ",".join(column.name for column in fields) + LINE_END
+    record = joined(F.concat_ws(",", *map(_field, fields)), LINE_END)
+    return Rendering(F.when(needed, header), concat_in_order(record, POSITION, needed))
 
 
 def split_records(text: Column | str) -> Column:
@@ -33,10 +28,9 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD))
 
 
-def _record(texts: Sequence[Column]) -> Column:
-    return joined(F.concat_ws(",", *texts), LINE_END)
-
-
-def _quoted_if_needed(text: Column) -> Column:
-    quoted = joined('"', replace_each(text, {'"': '""'}), '"')
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+def _field(column: T.StructField) -> Column:
+    text = plain_text(F.col(column.name), column.dataType)
+    if not isinstance(column.dataType, (T.NumericType, T.DateType)):
+        quoted = joined('"', replace_each(text, {'"': '""'}), '"')
+        text = F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+    return F.coalesce(text, constant(""))

@@ -21,6 +21,7 @@ from slicepost.functions.text import (
 )
 from slicepost.functions.times import long_date_text
 from slicepost.operators.joins import share_out
+from slicepost.rendering.parts import POSITION, Rendering
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
 from slicepost.reports.definition import SLICE
 
@@ -61,35 +62,33 @@ def is_shaded(position: Column) -> Column:
     return position % 2 == 0
 
 
-def slice_contents(sliced: SlicedReport) -> DataFrame:
-    """The report's ``summary`` with each slice's tiles and table as HTML in ``content``."""
-    position = F.col("_position")
+def rendering(sliced: SlicedReport) -> Rendering:
+    """A slice's content: its ``tiles`` and the table's head, then the rows that are shown."""
+    position = F.col(POSITION)
     cells = [
         text if isinstance(column.dataType, (T.NumericType, T.DateType)) else escape_markup(text)
         for column, text in zip(sliced.fields, sliced.cells(), strict=True)
     ]
     opening = F.when(is_shaded(position), '<tr class="shaded">').otherwise("<tr>")
     row = joined(opening, "<td>", F.concat_ws("</td><td>", *cells), "</td></tr>\n")
-    bodies = (
-        sliced.top_rows(BODY_ROWS, "_position")
-        .select(SLICE, position, row.alias("_row"))
-        .groupBy(SLICE)
-        .agg(concat_in_order(F.col("_row"), position).alias("content"))
-    )
-
     headers = "".join(f"<th>{html.escape(label(column.name))}</th>" for column in sliced.fields)
-    content = joined(
+    head = joined(
         F.array_join(F.transform("tiles", _tile), "\n"),
         f"\n<table>\n<thead><tr>{headers}</tr></thead>\n<tbody>\n",
-        F.coalesce("content", F.lit("")),
-        "</tbody>\n</table>\n",
     )
+    return Rendering(head, concat_in_order(row, POSITION, position <= BODY_ROWS))
+
+
+def slice_contents(sliced: SlicedReport) -> DataFrame:
+    """The report's ``summary`` with each slice's ``content``, moving only the rows that are shown."""
+    head, rows = rendering(sliced)
+    bodies = sliced.top_rows(BODY_ROWS, POSITION).groupBy(SLICE).agg(rows.alias("content"))
     summary = sliced.summary().join(bodies.hint("merge"), SLICE, "left")
-    return summary.withColumn("content", content)
+    return summary.withColumn("content", F.concat_ws("", head, "content"))
 
 
 def document(run_time: Column, brand: Brand, stored_at: Column | None = None) -> Column:
-    """The whole document, from a subscription joined to its ``slice_contents``.
+    """The whole document, from a subscription with its slice's ``content`` and ``row_count``.
 
     ``stored_at`` is where the full report lies when it is too large to attach, else null.
     """
@@ -104,6 +103,7 @@ def document(run_time: Column, brand: Brand, stored_at: Column | None = None) ->
         joined("<p>For ", _shown("recipient_name"), " at ", _shown("company"), "</p>\n"),
         "</header>\n",
         F.col("content"),
+        "</tbody>\n</table>\n",
         _notes(F.lit(None).cast("string") if stored_at is None else stored_at),
         joined("<footer>Recipient ", _shown("recipient_id"), ", filter ", _shown("filter_text")),
         "</footer>\n</body>\n</html>\n",

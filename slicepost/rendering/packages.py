@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicepost.functions.deliveries import CSV, EXCEL, by_format, payload_bytes
+from slicepost.functions.text import concat_in_order, joined
 from slicepost.operators.joins import share_out
-from slicepost.rendering import attachments, html
+from slicepost.rendering import csv, html, workbook
+from slicepost.rendering.parts import render_parts
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
+from slicepost.reports.definition import SLICE
+from slicepost.settings import MAX_ATTACHMENT_BYTES
 from slicepost.sources.storage import Folder
 
 SHEET_TOO_LARGE = "Sheet too large"
@@ -23,55 +27,101 @@ def render_packages(
     ``stored_at`` a folder instead. Errors are data: a row that cannot be served has an
     ``error_message`` and no payload, and does not disturb the others.
     """
-    contents = (work / "contents").write_documents(burst.across_reports(_contents))
-    wanted = contents.withColumn(
-        "needs_workbook", F.col("needs_workbook") & ~attachments.exceeds_sheet()
-    )
-    parts = (work / "attachment_parts").write_documents(
-        burst.across_reports(lambda sliced: attachments.attachment_parts(sliced, wanted))
-    )
-    rendered = (
-        contents.select(*SLICE_KEY, "row_count", "kpis", "content")
-        .join(attachments.csv_files(parts, work / "large_files").hint("merge"), SLICE_KEY, "left")
-        .join(attachments.workbooks(parts).hint("merge"), SLICE_KEY, "left")
+    summaries = (work / "summaries").write(burst.across_reports(_summaries))
+    parts = (work / "parts").write_documents(
+        burst.across_reports(lambda sliced: _parts(sliced, sliced.own(summaries)))
     )
+    files = _put_together(_store_large_files(parts, work / "large_files"))
 
     has_file = F.col("needs_csv") | F.col("needs_workbook")
     rows_each = html.BODY_ROWS + F.when(has_file, F.col("row_count")).otherwise(0).cast("double")
-    load = wanted.select(*SLICE_KEY, (F.col("recipients") * rows_each).alias("work"))
+    load = summaries.select(*SLICE_KEY, (F.col("recipients") * rows_each).alias("work"))
+    rendered = files.join(summaries.select(*SLICE_KEY, "row_count", "kpis"), SLICE_KEY, "left")
     served = _personalize(share_out(burst.served(), rendered, SLICE_KEY, load), run_time, brand)
     return served.unionByName(burst.refused(), allowMissingColumns=True)
 
 
-def _contents(sliced: SlicedReport) -> DataFrame:
-    contents = html.slice_contents(sliced)
+def _summaries(sliced: SlicedReport) -> DataFrame:
+    summary = sliced.summary()
     numeric = [
         kpi.name
         for kpi in sliced.report.kpis
-        if isinstance(contents.schema[kpi.name].dataType, T.NumericType)
+        if isinstance(summary.schema[kpi.name].dataType, T.NumericType)
     ]
-    kpis = F.map_from_arrays(F.array(*map(F.lit, numeric)), F.array(*numeric))
-    return contents.select(
+    kpis = F.map_from_arrays(F.lit(numeric), F.array(*numeric)).cast("map<string,double>")
+    return summary.select(
         *SLICE_KEY,
         "recipients",
         "needs_csv",
-        "needs_workbook",
+        (F.col("needs_workbook") & ~workbook.exceeds_sheet()).alias("needs_workbook"),
         "row_count",
-        kpis.cast("map<string,double>").alias("kpis"),
-        "content",
+        kpis.alias("kpis"),
+        "tiles",
+    )
+
+
+def _parts(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
+    parts = render_parts(
+        sliced,
+        summaries.select(SLICE, "needs_csv", "needs_workbook", "tiles"),
+        summaries,
+        content=html.rendering(sliced),
+        csv=csv.rendering(sliced.fields, F.col("needs_csv")),
+        sheet=workbook.rendering(sliced.fields, F.col("needs_workbook")),
+    )
+    return parts.withColumn("csv_bytes", F.octet_length("csv"))
+
+
+def _store_large_files(parts: DataFrame, target: Folder) -> DataFrame:
+    """Move the text of CSV files that are too large for mail out of ``parts`` and into ``target``.
+
+    Each such file is ``stored_at`` a folder, in pieces that give the whole in the order of paths.
+    """
+    limit = MAX_ATTACHMENT_BYTES.get(parts.sparkSession)
+    sizes = parts.groupBy(*SLICE_KEY).agg(F.sum("csv_bytes").alias("size"))
+    large = sizes.where(F.col("size") > limit)
+    if large.isEmpty():
+        return parts.withColumn("stored_at", F.lit(None).cast("string"))
+
+    # Parts are marked by their own key, so that no join sends a whole slice's text to one task.
+    part_key = [*SLICE_KEY, "first_line"]
+    names = large.select(*SLICE_KEY, F.sha2(F.to_json(F.struct(*SLICE_KEY)), 256).alias("file"))
+    marked = parts.join(parts.select(*part_key).join(names, SLICE_KEY), part_key, "left")
+    pieces = marked.where(F.col("file").isNotNull()).select(
+        "file",
+        F.format_string("%015d", "first_line").alias("first_line"),
+        F.left("csv", F.length("csv") - len(csv.LINE_END)).alias("value"),
+    )
+    pieces.write.partitionBy("file", "first_line").text(target.path, lineSep=csv.LINE_END)
+    return marked.withColumns(
+        {
+            "csv": F.when(F.col("file").isNull(), F.col("csv")),
+            "stored_at": joined(f"{target.uri}/file=", F.col("file")),
+        }
+    )
+
+
+def _put_together(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SLICE_KEY).agg(
+        concat_in_order(F.col("content"), "first_line").alias("content"),
+        concat_in_order(F.col("csv"), "first_line").alias("csv"),
+        F.sum("csv_bytes").alias("csv_bytes"),
+        F.max("stored_at").alias("stored_at"),
+        workbook.file_from_parts("sheet").alias("workbook"),
     )
 
 
 def _personalize(paired: DataFrame, run_time: Column, brand: html.Brand) -> DataFrame:
-    too_large = (F.col("format") == EXCEL) & attachments.exceeds_sheet()
+    too_large = (F.col("format") == EXCEL) & workbook.exceeds_sheet()
     stored_at = F.when(F.col("format") == CSV, F.col("stored_at"))
+    attached_csv = F.when(stored_at.isNull(), F.col("csv").cast("binary"))
     return (
         paired.withColumns(
             {
                 "error_message": F.when(too_large, SHEET_TOO_LARGE),
                 "stored_at": stored_at,
                 "html": F.when(~too_large, html.document(run_time, brand, stored_at)),
-                "attachment": by_format(F.col("csv").cast("binary"), F.col("workbook")),
+                "attachment": by_format(attached_csv, F.col("workbook")),
                 "attachment_bytes": by_format(F.col("csv_bytes"), F.length("workbook")),
             }
         )

@@ -1,13 +1,25 @@
 """The rows and column widths of a one-sheet workbook, as SpreadsheetML."""
 
 from collections.abc import Sequence
+from html import escape
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicepost.functions.numbers import plain_text
-from slicepost.functions.text import escape_markup, joined, label, label_of, replace_each
+from slicepost.functions.text import (
+    collect_in_order,
+    concat_in_order,
+    constant,
+    escape_markup,
+    joined,
+    label,
+    label_of,
+    replace_each,
+)
+from slicepost.rendering import xlsx_file
+from slicepost.rendering.parts import POSITION, Rendering
 from slicepost.rendering.xlsx_file import DATE_STYLE, HEADER_STYLE
 
 # Limits of the file format. One of a sheet's 2 ** 20 rows holds the headers.
@@ -21,22 +33,43 @@ _MAX_WIDTH = 30
 _DAY_ZERO = "1899-12-30"
 _FIRST_DAY = "1900-03-01"
 
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_MAY_NEED_ESCAPING = r"[&<>_\x00-\x1F\x{FFFE}\x{FFFF}]"
+
+# What surrounds an inline string, which is never taken for a formula.
+_INLINE = '" t="inlineStr"><is><t xml:space="preserve">'
+_INLINE_END = "</t></is></c>"
 
 
 def sheet_name(report_type: Column | str) -> Column:
     return F.substring(F.translate(label_of(report_type), "[]:*?/\\", ""), 1, _MAX_SHEET_NAME)
 
 
-def header_row(fields: Sequence[T.StructField]) -> Column:
-    cells = [
-        joined(f' s="{HEADER_STYLE}"', _text_cell(F.lit(label(column.name)))) for column in fields
-    ]
-    return _row(F.lit(1), cells)
+def exceeds_sheet() -> Column:
+    """Whether a slice's ``row_count`` is more than a workbook can hold."""
+    return F.col("row_count") > MAX_DATA_ROWS
+
+
+def rendering(fields: Sequence[T.StructField], needed: Column) -> Rendering:
+    """Deflated sheet rows with the column ``widths`` that they need.
 
+    A workbook must not be ``needed`` for a slice that ``exceeds_sheet``.
+    """
+    labels = [label(column.name) for column in fields]
+    header = F.struct(
+        xlsx_file.deflated_constant(_header_row(labels)).alias("rows"),
+        F.lit([_fitted(len(text)) for text in labels]).alias("widths"),
+    )
+    rows = xlsx_file.deflated(concat_in_order(_data_row(fields), POSITION, needed))
+    longest = F.array(*(F.max(F.when(needed, text_length(column))) for column in fields))
+    part = F.struct(rows.alias("rows"), column_widths(fields, longest).alias("widths"))
+    return Rendering(F.when(needed, header), F.when(F.bool_or(needed), part))
 
-def data_row(fields: Sequence[T.StructField], position: Column) -> Column:
-    return _row(position + 1, [_cell(column) for column in fields])
+
+def file_from_parts(column: str) -> Column:
+    """An aggregate that makes a slice's workbook from its rendered parts; null without any."""
+    parts = collect_in_order(F.col(column), "first_line")
+    widths = F.aggregate(parts["widths"], F.array().cast("array<int>"), _pairwise_greatest)
+    return xlsx_file.zipped(escape_markup(sheet_name("report_type")), widths, parts["rows"])
 
 
 def text_length(column: T.StructField) -> Column:
@@ -48,32 +81,49 @@ def text_length(column: T.StructField) -> Column:
 
 def column_widths(fields: Sequence[T.StructField], longest: Column) -> Column:
     """Fit each column to its header and to its entry in the array ``longest``, if there is one."""
-    lengths = [
-        F.greatest(F.get(longest, index), F.lit(len(label(column.name))))
-        for index, column in enumerate(fields)
-    ]
-    return F.array(*(F.least(length + _WIDTH_PADDING, F.lit(_MAX_WIDTH)) for length in lengths))
+    of_headers = F.lit([_fitted(len(label(column.name))) for column in fields])
+    fitted = F.transform(
+        longest, lambda length: F.least(F.zeroifnull(length) + _WIDTH_PADDING, F.lit(_MAX_WIDTH))
+    )
+    return F.coalesce(_pairwise_greatest(fitted, of_headers), of_headers)
+
+
+def _fitted(length: int) -> int:
+    return min(length + _WIDTH_PADDING, _MAX_WIDTH)
+
+
+def _pairwise_greatest(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda a, b: F.greatest(a, b))
+
+
+def _header_row(labels: Sequence[str]) -> str:
+    cells = "".join(
+        f'<c r="{_column_letters(index)}1" s="{HEADER_STYLE}{_INLINE}{escape(text)}{_INLINE_END}'
+        for index, text in enumerate(labels)
+    )
+    return f'<row r="1">{cells}</row>'
 
 
-def _row(number: Column, cells: Sequence[Column]) -> Column:
-    number = number.cast("string")
-    pieces = ['<row r="', number, '">']
-    for index, cell in enumerate(cells):
-        pieces += [f'<c r="{_column_letters(index)}', number, '"', F.coalesce(cell, F.lit("/>"))]
-    return joined(*pieces, "</row>")
+def _data_row(fields: Sequence[T.StructField]) -> Column:
+    """The row's number ends every cell's address, so it is the separator that joins the rest."""
+    openings = [f'<c r="{_column_letters(index)}' for index in range(len(fields))]
+    cells = [F.coalesce(_cell(column), constant('"/>')) for column in fields]
+    between = map(joined, ['">', *cells], [*openings, "</row>"])
+    number = (F.col(POSITION) + 1).cast("string")
+    return F.call_function("concat_ws", number, constant('<row r="'), *between)
 
 
 def _cell(column: T.StructField) -> Column:
-    """The rest of a cell's element after its address; null for a null value."""
+    """The rest of a cell's element, from the quote that ends its address; null for a null value."""
     value = F.col(column.name)
     text = value.cast("string")
     if isinstance(column.dataType, T.DateType):
         day = F.datediff(value, F.lit(_DAY_ZERO)).cast("string")
-        dated = joined(f' s="{DATE_STYLE}"><v>', day, "</v></c>")
+        dated = joined(f'" s="{DATE_STYLE}"><v>', day, "</v></c>")
         return F.when(value >= _FIRST_DAY, dated).otherwise(_inline(text))
     if not isinstance(column.dataType, T.NumericType):
         return _text_cell(text)
-    number = joined("><v>", text, "</v></c>")
+    number = joined('"><v>', text, "</v></c>")
     if isinstance(column.dataType, (T.DoubleType, T.FloatType)):
         return F.when(F.abs(value) < float("inf"), number).otherwise(_inline(text))
     return number
@@ -81,17 +131,16 @@ def _cell(column: T.StructField) -> Column:
 
 def _text_cell(text: Column) -> Column:
     """Characters that XML cannot hold are written as ``_x0007_``, the format's own escape."""
-    text = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
+    literal = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
     # Percent-encoding is a native way to get at the hexadecimal codes of such characters.
-    coded = replace_each(F.url_encode(text), {"%EF%BF%BE": "_xFFFE_", "%EF%BF%BF": "_xFFFF_"})
+    coded = F.regexp_replace(F.url_encode(literal), "%EF%BF%B([EF])", "_xFFF$1_")
     legal = F.url_decode(F.regexp_replace(coded, "%(0[0-8BCEF]|1[0-9A-F])", "_x00$1_"))
-    escaped = escape_markup(F.when(text.rlike(_NOT_IN_XML), legal).otherwise(text))
-    return _inline(replace_each(escaped, {"\r": "&#13;"}))
+    escaped = replace_each(escape_markup(legal), {"\r": "&#13;"})
+    return _inline(F.when(text.rlike(_MAY_NEED_ESCAPING), escaped).otherwise(text))
 
 
 def _inline(xml: Column) -> Column:
-    """An inline string, which is never taken for a formula."""
-    return joined(' t="inlineStr"><is><t xml:space="preserve">', xml, "</t></is></c>")
+    return joined(_INLINE, xml, _INLINE_END)
 
 
 def _column_letters(index: int) -> str:

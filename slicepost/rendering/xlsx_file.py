@@ -80,15 +80,23 @@ def deflated(xml: Column) -> Column:
     return deflate_rows(xml.cast("binary"))
 
 
+def deflated_constant(xml: str) -> Column:
+    """The same as ``deflated``, for rows that are known when the job is planned."""
+    data, crc, size = deflate(xml.encode())
+    return F.expr(f"struct(X'{data.hex()}' AS data, {crc}L AS crc, {size}L AS size)")
+
+
 def zipped(escaped_name: Column, widths: Column, parts: Column) -> Column:
-    """The workbook file, from its sheet's name, column widths and ordered ``deflated`` parts."""
+    """The file, from its sheet's name, column widths and ordered ``deflated`` parts, if any."""
 
     @F.arrow_udf("binary")
     def zip_workbooks(names: pa.Array, widths: pa.Array, parts: pa.Array) -> pa.Array:
         fixed = {name: [_deflate_xml(xml)] for name, xml in _FIXED_MEMBERS.items()}
         files = [
-            zip_members(fixed | _sheet_members(*(value.as_py() for value in sheet)))
-            for sheet in zip(names, widths, parts, strict=True)
+            zip_members(fixed | _sheet_members(name.as_py(), columns.as_py(), rows.as_py()))
+            if len(rows)
+            else None
+            for name, columns, rows in zip(names, widths, parts, strict=True)
         ]
         return pa.array(files, pa.binary())
 

@@ -33,13 +33,14 @@ Reader = Callable[[Table], DataFrame]
 class SlicedReport:
     """One report with its ``subscriptions`` and its shaped ``rows``, both marked by ``SLICE``.
 
-    ``rows`` may also hold slices that nobody asked for, when leaving them out would take a shuffle
-    of the facts. The methods drop those after they have reduced the data.
+    Unless they are ``pruned``, the rows also hold slices that nobody asked for, because leaving them
+    out would take a shuffle of the facts. The methods drop those after they have reduced the data.
     """
 
     report: Report
     subscriptions: DataFrame
     rows: DataFrame
+    pruned: bool
 
     @property
     def fields(self) -> list[T.StructField]:
@@ -58,28 +59,30 @@ class SlicedReport:
             F.bool_or(F.col("format") == EXCEL).alias("needs_workbook"),
         )
 
-    def summary(self, *extra: Column) -> DataFrame:
-        """``slices`` with ``row_count``, a column per KPI, the ``tiles`` and ``extra`` aggregates.
+    def figures(self, *extra: Column) -> DataFrame:
+        """``slices`` with ``row_count``, a column per KPI and any ``extra`` aggregates.
 
         An empty slice stays, with counts of 0 and other figures null.
         """
         kpis = self.report.kpis
-        figures = self.rows.groupBy(SLICE).agg(
-            F.count("*").alias("row_count"),
-            *(kpi.value().alias(kpi.name) for kpi in kpis),
-            F.array(*(kpi.text(self.rows.schema) for kpi in kpis)).alias("tiles"),
-            *extra,
+        totals = self.rows.groupBy(SLICE).agg(
+            F.count("*").alias("row_count"), *(kpi.value().alias(kpi.name) for kpi in kpis), *extra
         )
         counts = ["row_count", *(kpi.name for kpi in kpis if kpi.aggregate == "count")]
+        return self.slices().join(totals, SLICE, "left").fillna(0, counts)
+
+    def summary(self) -> DataFrame:
+        """``figures`` with the KPIs as ``tiles``: an array of ``label`` and ``display`` texts."""
+        texts = {f"_{kpi.name}": kpi for kpi in self.report.kpis}
         tiles = [
             F.struct(
                 F.lit(label(kpi.name)).alias("label"),
-                F.coalesce(F.get("tiles", index), F.lit(kpi.empty_text)).alias("display"),
+                F.coalesce(name, F.lit(kpi.empty_text)).alias("display"),
             )
-            for index, kpi in enumerate(kpis)
+            for name, kpi in texts.items()
         ]
-        filled = {"tiles": F.array(*tiles), **{name: F.zeroifnull(name) for name in counts}}
-        return self.slices().join(figures, SLICE, "left").withColumns(filled)
+        figures = self.figures(*(kpi.text(self.rows.schema).alias(n) for n, kpi in texts.items()))
+        return figures.withColumn("tiles", F.array(*tiles)).drop(*texts)
 
     def top_rows(self, count: int, position: str) -> DataFrame:
         """The first ``count`` rows of each requested slice, numbered in the column ``position``."""
@@ -87,9 +90,17 @@ class SlicedReport:
         # A semi join would be pushed below the limit and shuffle whole slices.
         return top.join(self.subscriptions.select(SLICE).distinct(), SLICE)
 
-    def in_order(self, wanted: DataFrame) -> OrderedGroups:
-        """All rows of the ``wanted`` slices in report order, with the columns of ``wanted``."""
-        return in_order(self.rows, [SLICE], self.report.order(self.rows), groups=wanted)
+    def in_order(self, wanted: DataFrame, figures: DataFrame | None = None) -> OrderedGroups:
+        """All rows of the ``wanted`` slices in report order, with the columns of ``wanted``.
+
+        A caller that has stored the ``figures`` of all slices can pass them to save a scan.
+        """
+        order, sizes = self.report.order(self.rows), figures if self.pruned else None
+        return in_order(self.rows, [SLICE], order, groups=wanted, sizes=sizes)
+
+    def own(self, slices: DataFrame) -> DataFrame:
+        """This report's rows of a table that covers the slices of all reports."""
+        return slices.where(F.col("report_type") == self.report.name).drop("report_type")
 
     def per_recipient(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Repeat ``rows`` for every recipient of their slice, adding the recipient's ``columns``."""
@@ -130,17 +141,17 @@ def plan_burst(
     if mode is not FilterMode.REGION:
         subscriptions = materialize(subscriptions)
     served = subscriptions.where(F.col("error_message").isNull())
-    few_values = mode is FilterMode.REGION and fits_broadcast(served.select("filter_value"))
+    pruned = mode is not FilterMode.REGION or fits_broadcast(served.select("filter_value"))
 
     sliced = []
     for report in reports:
         own = served.where(F.col("report_type") == report.name)
         facts = read(report.source)
         if mode is FilterMode.REGION:
-            rows = _slice_by_value(facts, report.burst_column, own if few_values else None)
+            rows = _slice_by_value(facts, report.burst_column, own if pruned else None)
         else:
             rows = match_filters(facts, own.select(SLICE, "conditions").distinct(), SLICE)
-        sliced.append(SlicedReport(report, own, report.shape(rows)))
+        sliced.append(SlicedReport(report, own, report.shape(rows), pruned))
     return Burst(subscriptions, sliced)
 
 

@@ -23,7 +23,7 @@ MIN_SPLIT_ROWS = Setting("spark.slicepost.minSplitRows", 200_000)
 MAX_BROADCAST_BYTES = Setting("spark.slicepost.maxBroadcastBytes", 32 << 20)
 
 # The largest CSV file that travels inside a message. Larger ones are delivered as a folder.
-MAX_ATTACHMENT_BYTES = Setting("spark.slicepost.maxAttachmentBytes", 64 << 20)
+MAX_ATTACHMENT_BYTES = Setting("spark.slicepost.maxAttachmentBytes", 25 << 20)
 
 # Rows in one separately rendered part of an attachment.
 PART_ROWS = Setting("spark.slicepost.partRows", 5_000)

@@ -1,6 +1,7 @@
 """An archive of the audit log, in folders by day and status."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicepost.functions.times import utc_date
@@ -24,9 +25,14 @@ class AuditArchive:
 
     def replace_days(self, log: DataFrame) -> None:
         """Archive the days that ``log`` has rows of, all at once. Other days stay as they are."""
-        rows = with_day(log.distinct()).hint("rebalance", DAY, "status")
+        # Spark reads an empty folder value, or its own name for one, as null. A dash in front
+        # keeps such a status as it is.
+        folder_status = F.regexp_replace("status", r"\A(?=[-_]|\z)", "-")
+        rows = with_day(log.distinct()).withColumn("status", folder_status)
+        rows = rows.hint("rebalance", DAY, "status")
         with self._versions.commit() as version:
             (version / AUDIT_LOG.name).append(rows, partition_by=[DAY, "status"])
 
     def read(self) -> DataFrame:
-        return self._versions.latest_partitions(AUDIT_LOG.name, DATED_AUDIT_SCHEMA, DAY)
+        rows = self._versions.latest_partitions(AUDIT_LOG.name, DATED_AUDIT_SCHEMA, DAY)
+        return rows.withColumn("status", F.regexp_replace("status", r"\A-", ""))

@@ -1,9 +1,7 @@
 """Helpers for building small tables and for comparing results with plain SQL."""
 
 import importlib
-import inspect
 import math
-import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -15,7 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from slicepost import plans, settings
+from slicepost import settings
+from slicepost.plans.index import JOBS
 from slicepost.sources.tables import Table
 
 # Settings under which even a few rows take the paths that are meant for very large data.
@@ -38,16 +37,10 @@ class Job(NamedTuple):
 
 def all_jobs() -> dict[str, Job]:
     jobs = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if not entry.name.endswith("_sql") or entry.name.endswith("common_sql"):
-            continue
-        statements = vars(importlib.import_module(entry.name))
-        module = importlib.import_module(entry.name.removesuffix("_sql"))
-        for name, run in inspect.getmembers(module, inspect.isfunction):
-            if run.__module__ == module.__name__ and not name.startswith("_"):
-                whole = statements.get(name.upper())
-                sql = whole or statements.get(f"{name.upper()}_FIGURES")
-                jobs[name] = Job(run, sql, whole is not None)
+    for name, run in JOBS.items():
+        statements = vars(importlib.import_module(f"{run.__module__}_sql"))
+        whole = statements.get(name.upper())
+        jobs[name] = Job(run, whole or statements.get(f"{name.upper()}_FIGURES"), bool(whole))
     return jobs
 
 
