@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME")
     _add_source(job)
     job.add_argument("--output-dir", help="where a job that writes puts its tables and files")
-    job.add_argument("--save", help="write the whole result to this new folder instead of showing it")
+    job.add_argument("--save", help="write the result to this new folder instead of showing it")
     job.set_defaults(command=_job)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)

@@ -25,7 +25,7 @@ from slicepost.reports.catalog import STANDARD_REPORTS
 from slicepost.reports.definition import Report
 from slicepost.reports.subscriptions import FilterMode
 from slicepost.sources.namespaces import Namespace
-from slicepost.sources.storage import Folder, no_rows, output_folder
+from slicepost.sources.storage import Folder, no_rows, output_folder, scratch_scope
 from slicepost.sources.tables import AUDIT_LOG, LIVE_ADDRESSES, RECIPIENTS
 from slicepost.sources.versions import Versions
 
@@ -68,14 +68,15 @@ class DistributionRun:
             if sender is None:
                 raise ValueError("A live run needs a sender")
             self.send(sender)
-        self._log()
-        return self.results()
+        results = self.results()
+        self._log(results)
+        return results
 
     def outbox(self) -> DataFrame:
         """The run's ``OUTBOX``. The first call renders it; later ones read what was written."""
         versions = self._versions("plan")
         if not versions.committed():
-            with versions.commit() as folder:
+            with scratch_scope(), versions.commit() as folder:
                 (folder / OUTBOX.name).write_documents(self._plan(folder))
         return versions.latest(OUTBOX.name, no_rows(self.tables.spark, OUTBOX.schema))
 
@@ -128,14 +129,14 @@ class DistributionRun:
         packages = render_packages(burst, F.lit(self.run_time), work, self.brand)
         return compose_outbox(packages, F.lit(self.run_time), self.mail_from, uuid.uuid4().hex)
 
-    def _log(self) -> None:
+    def _log(self, results: DataFrame) -> None:
         """Append the run's audit rows exactly once."""
         versions = self._versions("logging")
         if versions.committed():
             return
         audit = self.audit or self.tables
         audit.create(AUDIT_LOG)
-        rows = audit_rows(self.results())
+        rows = audit_rows(results)
         if versions.attempts():
             # An earlier attempt stopped around its append, so any of the rows may be there.
             this_run = F.col("delivered_at") == whole_seconds(F.lit(self.run_time))

@@ -11,22 +11,36 @@ CONDITIONS = "array<struct<column:string,operator:string,value:string>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_conditions(text: Column) -> Column:
-    """The objects of a strict JSON array with their members as text; none for anything else."""
-    conditions = F.from_json(text, CONDITIONS, _STRICT)
-    is_list = _is_one_array(text) & F.forall(conditions, lambda item: item.isNotNull())
-    return F.when(is_list, conditions).otherwise(F.array().cast(CONDITIONS))
+def read_filters(text: Column) -> Column:
+    """A struct of the text's ``conditions`` and whether they are ``complete``, in one parse.
 
+    The conditions are the objects of a strict JSON array, with their members as text. Anything
+    else has none and is not complete. Nor is a list in which any member is not a string.
+    """
+    # Spark's parser would accept a bare object, and ignore whatever follows the first value. So
+    # the text is parsed inside an array, followed by a list that holds its digest. No text can
+    # contain its own digest, so that list comes out second only after exactly one value.
+    digest = F.md5(text)
+    wrapped = joined("[", text, ',[{"value":"', digest, '"}]]')
+    lists = F.from_json(wrapped, f"array<{CONDITIONS.replace('string', 'variant')}>", _STRICT)
 
-def is_complete(text: Column) -> Column:
-    """Whether the text is a strict JSON array of objects whose three members are all strings."""
-    untyped = F.from_json(text, CONDITIONS.replace("string", "variant"), _STRICT)
+    def is_list_of_objects(parsed: Column) -> Column:
+        ending = F.get(F.get(parsed, 1), 0)["value"].cast("string")
+        return (ending == digest) & F.forall(F.get(parsed, 0), lambda item: item.isNotNull())
 
-    def all_strings(condition: Column) -> Column:
-        kinds = F.array(*(F.schema_of_variant(condition[member]) for member in MEMBERS))
+    def has_only_strings(item: Column) -> Column:
+        kinds = F.array(*(F.schema_of_variant(item[member]) for member in MEMBERS))
         return kinds == F.array_repeat(F.lit("STRING"), len(MEMBERS))
 
-    return F.coalesce(F.when(_is_one_array(text), F.forall(untyped, all_strings)), F.lit(False))
+    def result(items: Column, complete: Column) -> Column:
+        return F.struct(items.cast(CONDITIONS).alias("conditions"), complete.alias("complete"))
+
+    # Passing the parsed value through a one-element array keeps it from being parsed at each use.
+    readable = F.transform(
+        F.filter(F.array(lists), is_list_of_objects),
+        lambda parsed: result(parsed[0], F.forall(parsed[0], has_only_strings)),
+    )
+    return F.coalesce(F.get(readable, 0), result(F.array(), F.lit(False)))
 
 
 def equality(column: Column, value: Column) -> Column:
@@ -42,15 +56,3 @@ def default_filters(filters: Column, column: Column, value: Column) -> Column:
         .when((column != "") & (value != ""), F.to_json(equality(column, value)))
         .otherwise("[]")
     )
-
-
-def _is_one_array(text: Column) -> Column:
-    """Whether the text is one JSON array and nothing more.
-
-    Spark's parser stops after the first value and would accept a bare object or trailing text.
-    So the text is parsed followed by its own digest, which it cannot contain, and that digest
-    must come out as the very next value.
-    """
-    digest = F.md5(text)
-    values = F.from_json(joined("[", text, ',"', digest, '"]'), "array<string>", _STRICT)
-    return text.rlike(r"\A[ \t\r\n]*\[") & (F.get(values, 1) == digest)

@@ -1,6 +1,7 @@
 """Percentages, and numbers as text for people and for files."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,8 +53,10 @@ def safe_percent(part: Column | str, whole: Column | str) -> Column:
     return F.round(F.try_divide(part, whole) * 100, 1)
 
 
-def plain_text(value: Column, kind: T.DataType) -> Column:
-    """A value as files hold it: unrounded, ungrouped and never with an exponent."""
+@lru_cache(maxsize=256)
+def plain_text(name: str, kind: T.DataType) -> Column:
+    """A column as files hold it: unrounded, ungrouped and never with an exponent."""
+    value = F.col(name)
     if not isinstance(kind, T.DoubleType):
         return value.cast("string")
     size = F.abs(value)

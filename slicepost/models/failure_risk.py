@@ -47,7 +47,7 @@ def _with_features(log: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted risk. Equal rows are merged into weights, so the iterations never touch the log."""
+    """The fitted risk. Equal rows are merged into weights, so iterations never touch the log."""
     label = F.col("failed").cast("double").alias("label")
     cells = materialize(training.groupBy(label, *_FEATURES).agg(F.count("*").alias("weight")))
     lowest, highest = cells.agg(F.min("label"), F.max("label")).first()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from slicepost.sources.storage import materialize
 
-# k-means can settle on a poor split. It is started afresh, up to this many times, until the
-# spread left within the groups is at most this share of the whole.
+# k-means can settle on a poor split. It is started afresh, up to this many times, until no group
+# is empty and the spread left within the groups is at most this share of the whole.
 _MAX_STARTS = 8
 _GOOD_SHARE = 0.4
 
@@ -40,11 +40,11 @@ def _standardised(rows: DataFrame, name: str) -> Column:
 
 def _best_split(points: DataFrame, dimensions: int, groups: int) -> KMeansModel:
     spread = points.agg(F.sum(sum(F.col("point")[i] ** 2 for i in range(dimensions)))).first()[0]
-    best = None
+    tried = {}
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=groups, seed=seed, maxIter=200, tol=1e-3).fit(points)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-        if best.summary.trainingCost <= _GOOD_SHARE * spread:
+        model = KMeans(k=groups, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3).fit(points)
+        missing = groups - sum(size > 0 for size in model.summary.clusterSizes)
+        tried[missing, model.summary.trainingCost] = model
+        if min(tried) <= (0, _GOOD_SHARE * spread):
             break
-    return best
+    return tried[min(tried)]

@@ -45,7 +45,7 @@ def latest_per_key(accepted: DataFrame) -> DataFrame:
 
 
 def upsert(facts: DataFrame, winners: DataFrame) -> DataFrame:
-    """Let each of ``winners`` replace all rows of its key. ``change`` says what happened to a row."""
+    """Let each of ``winners`` replace all rows of its key. Rows are marked with a ``change``."""
     keys = winners.select(*PORTFOLIO_KEY)
     kept = facts.join(keys, PORTFOLIO_KEY, "anti").withColumn("change", F.lit("kept"))
     replaced = facts.select(*PORTFOLIO_KEY).join(keys, PORTFOLIO_KEY, "semi").distinct()

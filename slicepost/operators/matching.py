@@ -11,6 +11,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +72,11 @@ _BOUNDS = {
     "to": _Bound(("=", "<="), F.array_min, operator.le),
     "above": _Bound((">",), F.array_max, operator.gt),
     "below": _Bound(("<",), F.array_min, operator.lt),
-    "not": _Bound(("!=",), F.array_distinct, lambda value, out: ~F.array_contains(out, value)),
+    "not": _Bound(
+        ("!=",),
+        lambda values: F.when(F.size(values) > 0, values),
+        lambda value, excluded: ~F.array_contains(excluded, value),
+    ),
 }
 
 
@@ -188,19 +193,9 @@ def _match(
     kinds: dict[_KeyKind, list[tuple[str, str]]],
     join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
-    """Join on these kinds of key, given with the (column, operator) pairs that their filters use."""
+    """Join on these kinds of key, each given with the (column, operator) pairs of its filters."""
     schema = rows.schema
-    bounds, tests = {}, {}
-    for column, sign in sorted({tuple(pair) for pairs in kinds.values() for pair in pairs}):
-        for side, bound in _BOUNDS.items():
-            if sign in bound.operators:
-                name = f"_{side}_{column}"
-                texts = _values(F.lit(column), bound.operators)
-                values = texts.try_cast(f"array<{_domain(schema, column).sql_type}>")
-                bounds[name] = F.when(F.size(texts) > 0, bound.tightest(values)).alias(name)
-                limit = F.col(name)
-                tests[name] = limit.isNull() | bound.holds(_comparable(schema, column), limit)
-
+    bounds, all_hold = _bounds(schema, {tuple(pair) for pairs in kinds.values() for pair in pairs})
     numbered = list(enumerate(kinds))
     kind_no = F.coalesce(*(F.when(kind.is_used(), number) for number, kind in numbered))
     wanted = F.coalesce(
@@ -212,12 +207,22 @@ def _match(
             for number, kind in numbered
         )
     )
-    probes = (
-        filters.select(key, "_low", "_high", kind_no.alias("_kind"), *bounds.values())
-        .select(key, "_kind", F.explode(wanted).alias("_key"), *bounds)
-    )
+    bounded = filters.withColumns({"_kind": kind_no, **bounds})
+    probes = bounded.select(key, "_kind", F.explode(wanted).alias("_key"), *bounds)
     candidates = join(rows.select("*", F.inline(offered)), probes, ["_kind", "_key"])
-    return candidates.where(reduce(operator.and_, tests.values())).select(*rows.columns, key)
+    return candidates.where(all_hold).select(*rows.columns, key)
+
+
+def _bounds(schema: T.StructType, used: set[tuple[str, str]]) -> tuple[dict[str, Column], Column]:
+    """Typed columns that hold a filter's conditions, and the test of a joined row against them."""
+    bounds, tests = {}, []
+    for column, (side, bound) in product(schema.names, _BOUNDS.items()):
+        if any((column, sign) in used for sign in bound.operators):
+            name, texts = f"_{side}_{column}", _values(F.lit(column), bound.operators)
+            values = texts.try_cast(f"array<{_domain(schema, column).sql_type}>")
+            bounds[name] = bound.tightest(values)
+            tests.append(F.isnull(name) | bound.holds(_comparable(schema, column), F.col(name)))
+    return bounds, reduce(operator.and_, tests)
 
 
 def _broadcast_join(rows: DataFrame, measured: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ adds what the bands before it carry over.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ BAND = "_band"
 Order = Sequence[Column | str]
 
 
+class Head(NamedTuple):
+    """Says that a group's first ``length`` rows are enough wherever ``suffices`` is true."""
+
+    length: int
+    suffices: Column
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over a group's earlier rows and, if ``inclusive``, the current one."""
@@ -74,7 +82,7 @@ class OrderedGroups:
         return self._apply(step, step)
 
     def gather(self, piece: str) -> "OrderedGroups":
-        """Bring together the rows of each bounded ``piece`` of a group. Whole groups do not move."""
+        """Bring together the rows of each bounded ``piece`` of a group. Whole groups stay put."""
         return self._apply(lambda rows: rows, lambda rows: rows.repartition(*self.by, piece))
 
     def rows(self) -> DataFrame:
@@ -122,18 +130,24 @@ def in_order(
     *,
     groups: DataFrame | None = None,
     sizes: DataFrame | None = None,
+    head: Head | None = None,
 ) -> OrderedGroups:
     """Lay out ``rows`` for running totals per ``by``, or over the whole table if that is empty.
 
-    ``groups``, with one row per group, restricts the result to these groups and adds its other
-    columns. ``sizes`` spares counting ``rows``: it gives an upper bound on the ``row_count`` of
-    every group in them.
+    Args:
+        groups: One row per group to keep. Its other columns are added to the group's rows.
+        sizes: An upper bound on the ``row_count`` of every group in ``rows``, to spare counting.
+        head: Lets large groups of which only the first rows matter be cut short before sorting.
     """
     small, large = _split_by_size(rows, by, groups, sizes)
+    if large is not None and head is not None:
+        heads = first_rows(large.where(head.suffices), by, order, head.length, BAND).drop(BAND)
+        large = large.where(~head.suffices).unionByName(heads)
     return OrderedGroups(
         by,
         order,
-        whole=None if small is None else small.withColumn(BAND, F.lit(0)),
+        # Shuffling here keeps later row-by-row steps, which widen the rows, after the shuffle.
+        whole=None if small is None else small.repartition(*by).withColumn(BAND, F.lit(0)),
         banded=None if large is None else _cut_into_bands(large, by, order),
     )
 

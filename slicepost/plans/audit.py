@@ -101,7 +101,8 @@ def delivery_history(
     if before is not None:
         log = log.where(F.col("delivered_at") < before)
 
-    config = read_table(spark, source, RECIPIENTS).withColumn("region_filter", F.col("filter_value"))
+    config = read_table(spark, source, RECIPIENTS)
+    config = config.withColumnRenamed("filter_value", "region_filter")
     state = F.when(F.bool_or("is_active"), "active").otherwise("inactive").alias("recipient_state")
     # The three lookups run on the log's distinct identities, so its rows are joined only once.
     identity = ["recipient_id", "email", "region_filter"]

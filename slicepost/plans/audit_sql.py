@@ -39,7 +39,9 @@ def _page(name: str, condition: str, offset: int) -> str:
     QUALIFY position BETWEEN {offset + 1} AND {offset + 100}"""
 
 
-AUDIT_PAGES = " UNION ALL ".join([_page("all", "true", 0), _page("failed", "status = 'FAILED'", 100)])
+AUDIT_PAGES = " UNION ALL ".join(
+    [_page("all", "true", 0), _page("failed", "status = 'FAILED'", 100)]
+)
 
 _RECENT = f"{_WHO_AND_WHAT}, row_count, file_size_bytes, status, execution_duration_ms"
 

@@ -12,14 +12,17 @@ _SOURCE_TABLE = """CASE report_type WHEN 'portfolio_summary' THEN 'portfolio_dat
 BURST_BY_REGION = f"""
 WITH {ACTIVE}
 SELECT recipient_id, report_type, f.*
-FROM active JOIN portfolio_data f ON f.region = filter_value AND report_type = 'portfolio_summary'
+FROM active JOIN portfolio_data f ON f.region = filter_value
+WHERE report_type = 'portfolio_summary'
 UNION ALL BY NAME
 SELECT recipient_id, report_type, f.*
-FROM active JOIN collection_report f ON f.region = filter_value AND report_type = 'collection_report'
+FROM active JOIN collection_report f ON f.region = filter_value
+WHERE report_type = 'collection_report'
 """
 
 _MATCHES = """
-SELECT recipient_id, report_type, matches.* EXCLUDE (row_no) FROM checked JOIN matches USING (row_no)
+SELECT recipient_id, report_type, matches.* EXCLUDE (row_no)
+FROM checked JOIN matches USING (row_no)
 """
 
 BURST_BY_COLUMN = f"WITH {matched(use_stored=False)} {_MATCHES}"

@@ -87,7 +87,8 @@ PARSED = r"""
 listed AS MATERIALIZED (
     SELECT *, row_number() OVER () AS row_no,
         CASE WHEN json_valid(filters) AND regexp_matches(filters, '^\s*\[')
-            AND NOT regexp_matches(regexp_replace(filters, '"(\\.|[^"\\])*"', 's', 'g'), ',\s*[\]}]')
+            AND NOT regexp_matches(
+                regexp_replace(filters, '"(\\.|[^"\\])*"', 's', 'g'), ',\s*[\]}]')
             THEN json_extract(filters, '$[*]') END AS items
     FROM recipient_config
 ),

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import SUCCESS, has_status
-from slicepost.functions.filters import parse_conditions
 from slicepost.functions.text import folded, joined
 from slicepost.operators.disclosures import disclosures
 from slicepost.operators.graphs import connected_components
 from slicepost.operators.joins import union_all
 from slicepost.operators.ordering import with_position
 from slicepost.operators.recipient_edits import DELETE, asks_for
-from slicepost.plans.common import read_active
-from slicepost.reports.bursting import SLICE_KEY, SlicedReport, plan_burst, slice_sizes
+from slicepost.plans.common import active_burst
+from slicepost.reports.bursting import SLICE_KEY, SlicedReport, slice_sizes
 from slicepost.reports.catalog import PORTFOLIO_SUMMARY
 from slicepost.reports.definition import SLICE
 from slicepost.reports.subscriptions import FilterMode, is_served_by
@@ -23,10 +22,8 @@ from slicepost.sources.tables import AUDIT_LOG, PORTFOLIOS, RECIPIENTS, REQUESTS
 
 def filter_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Compare what the standard run sends each recipient with what their conditions allow."""
-    tables = open_namespace(spark, source)
-    has_conditions = F.size(parse_conditions(F.col("filters"))) > 0
-    recipients = read_active(spark, source).where(has_conditions)
-    burst = plan_burst(recipients, tables.read, mode=FilterMode.FILTERS)
+    burst = active_burst(spark, source, mode=FilterMode.FILTERS)
+    sizes = slice_sizes(open_namespace(spark, source).read)
 
     def allowed_by_region(sliced: SlicedReport) -> DataFrame:
         region = F.col(sliced.report.burst_column).alias("filter_value")
@@ -38,9 +35,10 @@ def filter_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     sent, allowed, both = (F.zeroifnull(name) for name in ("row_count", "allowed", "both"))
     return (
         burst.served()
+        .where("from_stored_list")
         .join(totals, SLICE_KEY, "left")
         .join(by_region, [*SLICE_KEY, "filter_value"], "left")
-        .join(slice_sizes(tables.read), ["report_type", "filter_value"], "left")
+        .join(sizes, ["report_type", "filter_value"], "left")
         .select(
             "recipient_id",
             "report_type",

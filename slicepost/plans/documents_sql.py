@@ -106,7 +106,8 @@ KPI_TILES = f"WITH {ACTIVE} " + " UNION ALL ".join(
 )
 
 CELL_FORMATTING = f"WITH {REPORTS} " + " UNION ALL ".join(
-    f"""SELECT '{report}' AS report_type, [{", ".join(map(_cell, layout, layout.values()))}] AS cells
+    f"""SELECT '{report}' AS report_type,
+        [{", ".join(map(_cell, layout, layout.values()))}] AS cells
     FROM {rows}"""
     for (report, rows), layout in _LAYOUTS.items()
 )

@@ -35,7 +35,7 @@ def portfolio_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def latest_portfolio_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Each portfolio's latest balance, its change since the one before and its rank in the region."""
+    """Each portfolio's latest balance, its last change and its rank in the region."""
     portfolio = ["region", "client_name", "portfolio_type"]
     newest_first = Window.partitionBy(*portfolio).orderBy(F.desc("month_date"))
     latest = materialize(

@@ -3,7 +3,8 @@
 from slicepost.plans.common_sql import ACTIVE, KNOWN_TYPES, SIZES
 
 STATUS_COUNTS = """count(*) FILTER (status = 'SUCCESS') AS success,
-    count(*) FILTER (status = 'FAILED') AS failed, count(*) FILTER (status = 'DRY_RUN') AS dry_run"""
+    count(*) FILTER (status = 'FAILED') AS failed,
+    count(*) FILTER (status = 'DRY_RUN') AS dry_run"""
 
 ATTEMPTS = """
 attempts AS (
@@ -13,10 +14,12 @@ attempts AS (
 
 RUN_HISTORY = """
 WITH gaps AS (
-    SELECT *, epoch_us(delivered_at) - epoch_us(lag(delivered_at) OVER (ORDER BY delivered_at)) AS gap
+    SELECT *,
+        epoch_us(delivered_at) - epoch_us(lag(delivered_at) OVER (ORDER BY delivered_at)) AS gap
     FROM delivery_audit_log
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800000000) OVER (ORDER BY delivered_at) AS run_no
+    SELECT *,
+        count(*) FILTER (gap IS NULL OR gap > 1800000000) OVER (ORDER BY delivered_at) AS run_no
     FROM gaps
 )
 SELECT run_no, min(delivered_at) AS started_at, max(delivered_at) AS ended_at,
@@ -131,7 +134,8 @@ SELECT DISTINCT report_type, delivery_date, count(*) OVER today AS deliveries,
     count(DISTINCT email) OVER today AS day_addresses,
     count(DISTINCT email) OVER (so_far RANGE INTERVAL 6 DAYS PRECEDING) AS week_addresses,
     count(DISTINCT email) OVER so_far AS addresses_to_date
-FROM (SELECT *, delivered_at::DATE AS delivery_date FROM delivery_audit_log WHERE status = 'SUCCESS')
+FROM (SELECT *, delivered_at::DATE AS delivery_date FROM delivery_audit_log)
+WHERE status = 'SUCCESS'
 WINDOW today AS (PARTITION BY report_type, delivery_date),
     so_far AS (PARTITION BY report_type ORDER BY delivery_date)
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import CSV, EXCEL, PDF
-from slicepost.functions.filters import is_complete, parse_conditions
+from slicepost.functions.filters import read_filters
 from slicepost.functions.text import folded
 from slicepost.operators.feed import PORTFOLIO_KEY
 from slicepost.operators.joins import null_safe_join
@@ -37,7 +37,7 @@ def config_validation(spark: SparkSession, source: Source) -> DataFrame:
         "unknown_report": ~known,
         "unknown_format": ~F.col("format").isin(PDF, CSV, EXCEL),
         "bad_address": ~F.col("email").rlike(_ADDRESS),
-        "bad_filters": (F.col("filters") != "") & ~is_complete(F.col("filters")),
+        "bad_filters": (F.col("filters") != "") & ~read_filters(F.col("filters"))["complete"],
         "empty_report": known & F.col("row_count").isNull(),
         "double_subscription": F.col("doubled"),
     }
@@ -59,8 +59,8 @@ def filter_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The columns and operators that stored filters depend on, to see before a schema changes."""
     return (
         read_table(spark, source, RECIPIENTS)
-        .where(is_complete(F.col("filters")))
-        .select("*", F.inline(parse_conditions(F.col("filters"))))
+        .withColumn("stored", read_filters(F.col("filters")))
+        .select("*", F.inline(F.when(F.col("stored.complete"), F.col("stored.conditions"))))
         .groupBy("report_type", F.col("column").alias("column_name"), "operator")
         .agg(
             F.count("*").alias("conditions"),

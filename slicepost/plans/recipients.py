@@ -25,7 +25,7 @@ _JOURNAL = "journal"
 def recipient_list(spark: SparkSession, source: Source) -> DataFrame:
     """All recipients with their position in id order and their stored filters parsed."""
     ranked = with_rank(read_table(spark, source, RECIPIENTS), [], ["recipient_id"], "position")
-    parsed = filters.parse_conditions(F.col("filters")).alias("filters_parsed")
+    parsed = filters.read_filters(F.col("filters"))["conditions"].alias("filters_parsed")
     return ranked.select("position", *RECIPIENTS.columns, parsed)
 
 
@@ -73,12 +73,12 @@ def next_recipient_id(spark: SparkSession, source: Source) -> DataFrame:
 
 def parse_filters(spark: SparkSession, source: Source) -> DataFrame:
     """Each recipient's stored conditions, and whether the stored text is a complete list."""
-    text = F.col("filters")
-    return read_table(spark, source, RECIPIENTS).select(
+    config = read_table(spark, source, RECIPIENTS)
+    return config.withColumn("stored", filters.read_filters(F.col("filters"))).select(
         "recipient_id",
-        text,
-        filters.parse_conditions(text).alias("filters_parsed"),
-        filters.is_complete(text).alias("filters_valid"),
+        "filters",
+        F.col("stored.conditions").alias("filters_parsed"),
+        F.col("stored.complete").alias("filters_valid"),
     )
 
 

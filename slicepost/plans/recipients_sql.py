@@ -17,7 +17,8 @@ FROM active
 """
 
 RECIPIENT_LOOKUP = """
-SELECT recipient_id, requests, size IS NOT NULL AS found, coalesce(size, 0) AS config_rows, is_active
+SELECT recipient_id, requests, size IS NOT NULL AS found, coalesce(size, 0) AS config_rows,
+    is_active
 FROM (SELECT recipient_id, count(DISTINCT request_id) AS requests FROM recipient_requests
     WHERE recipient_id IS NOT NULL GROUP BY ALL)
 LEFT JOIN (SELECT recipient_id, count(*) AS size, bool_or(is_active) AS is_active

@@ -15,6 +15,7 @@ from slicepost.delivery.senders import accepting_sender, refusing_sender
 from slicepost.functions import deliveries
 from slicepost.functions.deliveries import CSV, DRY_RUN, EXCEL, FAILED, SUCCESS, has_status
 from slicepost.functions.times import utc_date
+from slicepost.operators.joins import null_safe_join
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import read_active
 from slicepost.rendering.mime import safe_file_name
@@ -87,7 +88,7 @@ def distribution_run_restart(
 ) -> DataFrame:
     """A recovery drill: stop a live run after its CSV mail, finish it, and start it once more.
 
-    Returns the run's rows with the attempt that sent each message and how often it was sent.
+    Returns the audit table with the attempt that sent each message and how often it was sent.
     """
     run = _rehearsal(spark, source, output_dir, run_time, dry_run=False)
     run.send(accepting_sender(), only=F.col("format") == CSV)
@@ -95,16 +96,25 @@ def distribution_run_restart(
     run.execute(accepting_sender())
     results = run.execute(accepting_sender())
 
-    sent = run.outcomes().where(F.col("send_status") == SUCCESS).groupBy("message_no").count()
-    return results.join(sent, "message_no", "left").select(
+    # Audit rows have no message number. Those that agree in these columns fared alike.
+    alike = ["recipient_id", "email", "report_type", "region_filter", "format"]
+    times_sent = F.count_if(F.col("send_status") == SUCCESS).cast("int").alias("times_sent")
+    figures = ["row_count", "sent_in_attempt", "times_sent"]
+    sending = (
+        results.groupBy("message_no", *alike, "row_count")
+        .agg(F.min("attempt").alias("sent_in_attempt"), times_sent)
+        .groupBy(*alike)
+        .agg(*(F.max(name).alias(name) for name in figures))
+    )
+    return null_safe_join(run.audit.read(AUDIT_LOG).drop("row_count"), sending, alike).select(
         "delivery_id",
         "recipient_id",
         "email",
         "format",
         "row_count",
         "status",
-        F.col("attempt").alias("sent_in_attempt"),
-        F.zeroifnull("count").cast("int").alias("times_sent"),
+        "sent_in_attempt",
+        "times_sent",
     )
 
 
@@ -202,9 +212,8 @@ def failed_deliveries(
     """The failures of a live run, with the step at which each happened."""
     failures = _live_results(spark, source, output_dir, run_time).where(has_status(FAILED))
     step = F.when(F.col("send_status").isNull(), "render").otherwise("send").alias("failed_step")
-    return failures.select(
-        "recipient_id", "email", "report_type", step, "row_count", "file_size_bytes", "error_message"
-    )
+    logged = ["row_count", "file_size_bytes", "error_message"]
+    return failures.select("recipient_id", "email", "report_type", step, *logged)
 
 
 def audit_records(

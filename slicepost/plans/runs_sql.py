@@ -22,8 +22,10 @@ _RUN = f"""
 {SIZED},
 rendered AS (
     SELECT *, {_DELIVERY_ID} AS delivery_id, filter_value AS region_filter,
-        coalesce({UNKNOWN_REPORT_ERROR},
-            CASE WHEN format = 'Excel' AND size > 1048575 THEN 'Sheet too large' END) AS render_error,
+        coalesce(
+            {UNKNOWN_REPORT_ERROR},
+            CASE WHEN format = 'Excel' AND size > 1048575 THEN 'Sheet too large' END
+        ) AS render_error,
         render_error IS NULL AND email IN (SELECT email FROM live_addresses) AS is_sent
     FROM sized
 ),

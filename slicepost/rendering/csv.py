@@ -29,7 +29,7 @@ def split_records(text: Column | str) -> Column:
 
 
 def _field(column: T.StructField) -> Column:
-    text = plain_text(F.col(column.name), column.dataType)
+    text = plain_text(column.name, column.dataType)
     if not isinstance(column.dataType, (T.NumericType, T.DateType)):
         quoted = joined('"', replace_each(text, {'"': '""'}), '"')
         text = F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)

@@ -80,7 +80,7 @@ def rendering(sliced: SlicedReport) -> Rendering:
 
 
 def slice_contents(sliced: SlicedReport) -> DataFrame:
-    """The report's ``summary`` with each slice's ``content``, moving only the rows that are shown."""
+    """The report's ``summary`` with each slice's ``content``. Only shown rows are moved."""
     head, rows = rendering(sliced)
     bodies = sliced.top_rows(BODY_ROWS, POSITION).groupBy(SLICE).agg(rows.alias("content"))
     summary = sliced.summary().join(bodies.hint("merge"), SLICE, "left")

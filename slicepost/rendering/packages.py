@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from slicepost.functions.deliveries import CSV, EXCEL, by_format, payload_bytes
 from slicepost.functions.text import concat_in_order, joined
 from slicepost.operators.joins import share_out
+from slicepost.operators.ordering import Head
 from slicepost.rendering import csv, html, workbook
 from slicepost.rendering.parts import render_parts
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
@@ -33,14 +34,17 @@ def render_packages(
     )
     files = _put_together(_store_large_files(parts, work / "large_files"))
 
-    has_file = F.col("needs_csv") | F.col("needs_workbook")
-    rows_each = html.BODY_ROWS + F.when(has_file, F.col("row_count")).otherwise(0).cast("double")
+    rows_each = html.BODY_ROWS + F.col("row_count") * _needs_file().cast("double")
     load = summaries.select(*SLICE_KEY, (F.col("recipients") * rows_each).alias("work"))
     rendered = files.join(summaries.select(*SLICE_KEY, "row_count", "kpis"), SLICE_KEY, "left")
     served = _personalize(share_out(burst.served(), rendered, SLICE_KEY, load), run_time, brand)
     return served.unionByName(burst.refused(), allowMissingColumns=True)
 
 
+def _needs_file() -> Column:
+    return F.col("needs_csv") | F.col("needs_workbook")
+
+
 def _summaries(sliced: SlicedReport) -> DataFrame:
     summary = sliced.summary()
     numeric = [
@@ -65,6 +69,7 @@ def _parts(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
         sliced,
         summaries.select(SLICE, "needs_csv", "needs_workbook", "tiles"),
         summaries,
+        Head(html.BODY_ROWS, suffices=~_needs_file()),
         content=html.rendering(sliced),
         csv=csv.rendering(sliced.fields, F.col("needs_csv")),
         sheet=workbook.rendering(sliced.fields, F.col("needs_workbook")),

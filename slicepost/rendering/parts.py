@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicepost.operators.ordering import BAND
+from slicepost.operators.ordering import BAND, Head
 from slicepost.reports.bursting import SlicedReport
 from slicepost.reports.definition import SLICE
 from slicepost.settings import PART_ROWS
@@ -27,13 +27,17 @@ class Rendering(NamedTuple):
 
 
 def render_parts(
-    sliced: SlicedReport, wanted: DataFrame, figures: DataFrame | None = None, **formats: Rendering
+    sliced: SlicedReport,
+    wanted: DataFrame,
+    figures: DataFrame | None = None,
+    head: Head | None = None,
+    **formats: Rendering,
 ) -> DataFrame:
     """Render the report's ``wanted`` slices with a column per format, all from one sort.
 
     A part holds the lines from ``first_line`` on. Line 0 is the header, so even an empty slice has
-    a part. The formats can refer to the columns of ``wanted``. For ``figures``, see
-    ``SlicedReport.in_order``.
+    a part. The formats can refer to the columns of ``wanted``. ``figures`` and ``head`` are passed
+    on to ``SlicedReport.in_order``.
     """
     part = F.floor((F.col(POSITION) - 1) / PART_ROWS.get(wanted.sparkSession))
     rows = [rendering.rows.alias(name) for name, rendering in formats.items()]

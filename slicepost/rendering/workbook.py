@@ -75,7 +75,7 @@ def file_from_parts(column: str) -> Column:
 def text_length(column: T.StructField) -> Column:
     """How many characters a cell needs room for. Null and zero need none."""
     value = F.col(column.name)
-    length = F.length(plain_text(value, column.dataType))
+    length = F.length(plain_text(column.name, column.dataType))
     return F.when(value != 0, length) if isinstance(column.dataType, T.NumericType) else length
 
 

@@ -16,7 +16,7 @@ from slicepost.functions.numbers import cell_text
 from slicepost.functions.text import label
 from slicepost.operators.joins import fan_out, fits_broadcast, union_all
 from slicepost.operators.matching import match_filters
-from slicepost.operators.ordering import OrderedGroups, first_rows, in_order
+from slicepost.operators.ordering import Head, OrderedGroups, first_rows, in_order
 from slicepost.reports.catalog import STANDARD_REPORTS
 from slicepost.reports.definition import SLICE, Report
 from slicepost.reports.subscriptions import FilterMode, slice_of, subscribe
@@ -33,8 +33,8 @@ Reader = Callable[[Table], DataFrame]
 class SlicedReport:
     """One report with its ``subscriptions`` and its shaped ``rows``, both marked by ``SLICE``.
 
-    Unless they are ``pruned``, the rows also hold slices that nobody asked for, because leaving them
-    out would take a shuffle of the facts. The methods drop those after they have reduced the data.
+    Unless they are ``pruned``, the rows also hold slices that nobody asked for, as leaving them out
+    would take a shuffle of the facts. The methods drop those after they have reduced the data.
     """
 
     report: Report
@@ -90,20 +90,22 @@ class SlicedReport:
         # A semi join would be pushed below the limit and shuffle whole slices.
         return top.join(self.subscriptions.select(SLICE).distinct(), SLICE)
 
-    def in_order(self, wanted: DataFrame, figures: DataFrame | None = None) -> OrderedGroups:
+    def in_order(
+        self, wanted: DataFrame, figures: DataFrame | None = None, head: Head | None = None
+    ) -> OrderedGroups:
         """All rows of the ``wanted`` slices in report order, with the columns of ``wanted``.
 
         A caller that has stored the ``figures`` of all slices can pass them to save a scan.
         """
         order, sizes = self.report.order(self.rows), figures if self.pruned else None
-        return in_order(self.rows, [SLICE], order, groups=wanted, sizes=sizes)
+        return in_order(self.rows, [SLICE], order, groups=wanted, sizes=sizes, head=head)
 
     def own(self, slices: DataFrame) -> DataFrame:
         """This report's rows of a table that covers the slices of all reports."""
         return slices.where(F.col("report_type") == self.report.name).drop("report_type")
 
     def per_recipient(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Repeat ``rows`` for every recipient of their slice, adding the recipient's ``columns``."""
+        """Repeat ``rows`` for every recipient of their slice, with the recipient's ``columns``."""
         shown = [name for name in rows.columns if name != SLICE]
         paired = fan_out(rows, self.subscriptions.select(SLICE, *columns), [SLICE])
         return paired.select(*columns, *shown)

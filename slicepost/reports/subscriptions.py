@@ -50,7 +50,7 @@ def subscribe(recipients: DataFrame, reports: Sequence[Report], mode: FilterMode
         {report: first_problem(conditions, report.source.schema) for report in reports}
     )
     described = F.array_join(F.transform(conditions, _condition_text), " and ")
-    return routed.withColumn("conditions", _conditions(reports, mode)).withColumns(
+    return _with_conditions(routed, reports, mode).withColumns(
         {
             SLICE: F.sha2(F.to_json(conditions), 256),
             "selection": described,
@@ -88,16 +88,23 @@ def source_table(reports: Sequence[Report]) -> Column:
     return _per_report({report: F.lit(report.source.name) for report in reports})
 
 
-def _conditions(reports: Sequence[Report], mode: FilterMode) -> Column:
-    """A recipient's conditions in a fixed order, or null if the stored list is malformed."""
+def _with_conditions(rows: DataFrame, reports: Sequence[Report], mode: FilterMode) -> DataFrame:
+    """Add ``conditions`` in a fixed order, null for a malformed list, and ``from_stored_list``."""
     usual_column = _per_report({report: F.lit(report.burst_column) for report in reports})
     column = F.coalesce(F.nullif("filter_column", F.lit("")), usual_column)
     single = filters.equality(column, F.col("filter_value"))
     if mode is FilterMode.COLUMN:
-        return single
+        return rows.withColumns({"conditions": single, "from_stored_list": F.lit(False)})
+
     text = F.coalesce(F.nullif("filters", F.lit("")), F.lit("[]"))
-    stored = F.sort_array(F.array_distinct(filters.parse_conditions(text)))
-    return F.when(filters.is_complete(text), F.when(F.size(stored) > 0, stored).otherwise(single))
+    is_listed = F.size("_stored.conditions") > 0
+    listed = F.sort_array(F.array_distinct("_stored.conditions"))
+    conditions = F.when(F.col("_stored.complete"), F.when(is_listed, listed).otherwise(single))
+    return (
+        rows.withColumn("_stored", filters.read_filters(text))
+        .withColumns({"conditions": conditions, "from_stored_list": is_listed})
+        .drop("_stored")
+    )
 
 
 def _condition_text(condition: Column) -> Column:

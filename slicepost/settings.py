@@ -35,5 +35,6 @@ def task_share(spark: SparkSession, total: float) -> float:
     Fewer groups than there are shuffle partitions can exceed this share, so the list of those
     that do is small enough to broadcast whatever the size of the data.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(MIN_SPLIT_ROWS.get(spark), total / partitions)

@@ -35,7 +35,7 @@ class Namespace(ABC):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append rows by column name in one write. Omitted columns take their defaults."""
-        self._insert(table, _conform(table, rows))
+        self._insert(table, _conform(table, _with_defaults(table, rows)))
 
     def load(self, table: Table, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Append outside data by position, to ``columns`` or else to all the table's columns.
@@ -45,7 +45,7 @@ class Namespace(ABC):
         unknown = set(columns or ()) - set(table.columns)
         if unknown:
             raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
-        rows = _conform(table, rows.toDF(*(columns or table.columns)))
+        rows = _conform(table, _with_defaults(table, rows.toDF(*(columns or table.columns))))
         _refuse_missing_values(table, rows)
         self._insert(table, rows)
 
@@ -58,7 +58,7 @@ class FolderNamespace(Namespace):
         self.path = str(path).rstrip("/")
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._path(table)).select(table.columns)
+        return _conform(table, self.spark.read.schema(table.schema).parquet(self._path(table)))
 
     def create(self, *tables: Table) -> None:
         for table in tables:
@@ -82,9 +82,7 @@ class CatalogNamespace(Namespace):
         self._name = ".".join(_quoted(part) for part in name.split("."))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.table(self.qualified(table)).select(
-            *(F.col(column.name).cast(column.dataType) for column in table.fields)
-        )
+        return _conform(table, self.spark.table(self.qualified(table)))
 
     def create(self, *tables: Table) -> None:
         location = f" LOCATION {_literal(self.location)}" if self.location else ""
@@ -122,9 +120,14 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
+    """Exactly the table's columns, in its order and types."""
+    kinds = {_quoted(column.name): column.dataType.simpleString() for column in table.fields}
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()))
+
+
+def _with_defaults(table: Table, rows: DataFrame) -> DataFrame:
     omitted = [name for name in table.columns if name not in rows.columns]
-    filled = rows.withColumns({name: F.expr(table.defaults.get(name, "NULL")) for name in omitted})
-    return filled.select(*(F.col(column.name).cast(column.dataType) for column in table.fields))
+    return rows.withColumns({name: F.expr(table.defaults.get(name, "NULL")) for name in omitted})
 
 
 def _refuse_missing_values(table: Table, rows: DataFrame) -> None:

@@ -1,12 +1,14 @@
 """The cluster's shared folder, and the few file operations that Spark's writers lack.
 
 Nothing here overwrites or deletes an existing file. The only folders ever removed are the
-scratch tables that ``materialize`` made, when the application that made them ends.
+scratch tables that ``materialize`` made in this same application.
 """
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ _DOCUMENT_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
 }
 
+_scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
+
 
 class Folder:
     """A folder on any file system that the cluster's Hadoop configuration can reach."""
@@ -61,7 +65,7 @@ class Folder:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def read(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.mode("append").partitionBy(*partition_by).parquet(self.path)
@@ -103,11 +107,27 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     scratch = output_folder(spark or rows.sparkSession, "scratch")
     written = scratch.write(rows)
-    scratch._files.deleteOnExit(scratch._location)
+    if (scope := _scoped_scratch.get()) is None:
+        scratch._files.deleteOnExit(scratch._location)
+    else:
+        scope.append(scratch)
     return written
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in this block when it ends, not when the application does."""
+    made: list[Folder] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for scratch in made:
+            scratch._files.delete(scratch._location, True)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).where(F.lit(False)).select(*columns)
+    row = F.lit(None).cast(schema.simpleString()).alias("row")
+    return spark.range(1).where(F.lit(False)).select(row).select("row.*")

@@ -144,7 +144,7 @@ class FailureRecovery(StreamJob):
 
     def write(self, batch: DataFrame, version: Folder) -> None:
         arrived = materialize(batch, self.spark)
-        # Pairing ignores repeated rows, so it does no harm if a stop makes this append happen twice.
+        # Pairing ignores repeated rows, so a stop may safely make this append happen twice.
         history = self.folder / "attempts"
         history.append(arrived.hint("rebalance", DAY), partition_by=[DAY])
 

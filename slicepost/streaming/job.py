@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slicepost.sources.storage import Folder, no_rows
+from slicepost.sources.storage import Folder, no_rows, scratch_scope
 from slicepost.sources.tables import Table
 from slicepost.sources.versions import Versions
 
@@ -27,7 +27,7 @@ class StreamJob(ABC):
         self.versions = Versions(folder / "versions")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job over ``stream``, ready for a trigger and ``start``. It resumes where it stopped."""
+        """The job over ``stream``, ready for a trigger and ``start``. It resumes after a stop."""
         return (
             self.transform(stream)
             .writeStream.outputMode("update")
@@ -42,7 +42,7 @@ class StreamJob(ABC):
             # The batch must still be computed, or a streaming aggregate would not save its state.
             batch.write.format("noop").mode("append").save()
             return
-        with self.versions.commit(tag) as version:
+        with scratch_scope(), self.versions.commit(tag) as version:
             self.write(batch, version)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def columns_read(result, table):
 def test_an_empty_status_means_no_filter(spark, tables):
     source = tables(delivery_audit_log=LOG)
     statuses = (None, "", "FAILED", "failed", "x' OR '1'='1")
-    assert [audit.audit_total(spark, source, s).first().total for s in statuses] == [10, 10, 5, 0, 0]
+    totals = [audit.audit_total(spark, source, status).first().total for status in statuses]
+    assert totals == [10, 10, 5, 0, 0]
 
 
 def test_the_last_page_is_short_and_still_knows_the_total(spark, tables):

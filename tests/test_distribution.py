@@ -56,7 +56,8 @@ class Mailroom:
 
         def send(message):
             before(message)
-            (path / uuid.uuid4().hex).write_bytes(message.mail_to.encode() + b"\0" + message.content)
+            envelope = message.mail_to.encode() + b"\0" + message.content
+            (path / uuid.uuid4().hex).write_bytes(envelope)
 
         return Sender(send)
 

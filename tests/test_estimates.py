@@ -64,7 +64,7 @@ def test_busiest_addresses_are_all_found(spark, source):
 
 
 def test_sketches_hold_up_beyond_their_capacity(spark, tables):
-    busy = [delivery(-n, at()) for n, times in ((1, 9000), (2, 510), (3, 240)) for _ in range(times)]
+    busy = [delivery(-1, at())] * 9000 + [delivery(-2, at())] * 510 + [delivery(-3, at())] * 240
     source = tables(delivery_audit_log=busy + [delivery(n, at(days=n % 9)) for n in range(40_000)])
     assert_reach_is_close(spark, source)
     assert_busiest_are_found(spark, source)

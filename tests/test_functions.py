@@ -30,8 +30,8 @@ def doubles():
 
 
 def test_percent_rounds_half_away_from_zero_and_survives_a_zero_divisor(spark):
-    percent = numbers.safe_percent(F.lit(100.0), X)
-    assert evaluate(spark, "double", [1600.0, -1600.0, 0.0, 50.0], percent) == [6.3, -6.3, None, 200]
+    percent, divisors = numbers.safe_percent(F.lit(100.0), X), [1600.0, -1600.0, 0.0, 50.0]
+    assert evaluate(spark, "double", divisors, percent) == [6.3, -6.3, None, 200]
 
 
 def test_amounts_are_rounded_by_their_exact_value(spark, doubles):
@@ -40,14 +40,14 @@ def test_amounts_are_rounded_by_their_exact_value(spark, doubles):
 
 
 def test_plain_text_is_the_shortest_decimal_without_an_exponent(spark, doubles):
-    shown = evaluate(spark, "double", doubles, numbers.plain_text(F.col(X), DOUBLE))
+    shown = evaluate(spark, "double", doubles, numbers.plain_text(X, DOUBLE))
     assert [Decimal(value) for value in shown] == [Decimal(repr(value)) for value in doubles]
     assert all("." in value and "E" not in value for value in shown)
 
 
 def test_values_that_are_not_finite_do_not_fail(spark):
     both = F.array(
-        numbers.plain_text(F.col(X), DOUBLE), numbers.format_double(F.col(X), numbers.AMOUNT)
+        numbers.plain_text(X, DOUBLE), numbers.format_double(F.col(X), numbers.AMOUNT)
     )
     assert all(all(texts) for texts in evaluate(spark, "double", [math.nan, -math.inf], both))
 
@@ -115,10 +115,16 @@ def test_filters_must_be_one_strict_json_array(spark):
         '"[]"': (0, False),
         "[null]": (0, False),
         "[[]]": (0, False),
+        "[], []": (0, False),
+        "null": (0, False),
+        good[:-1] + ", 1]": (0, False),
+        '[{"column": "a", "operator": "=", "value": null}]': (1, False),
+        '[{"column": "a", "operator": "=", "value": 5, "value": ""}]': (1, True),
         "": (0, False),
         None: (0, False),
     }
-    verdict = F.struct(F.size(filters.parse_conditions(F.col(X))), filters.is_complete(F.col(X)))
+    stored = filters.read_filters(F.col(X))
+    verdict = F.struct(F.size(stored["conditions"]), stored["complete"])
     assert [tuple(row) for row in evaluate(spark, "string", cases, verdict)] == list(cases.values())
 
 
@@ -140,7 +146,8 @@ def test_times_ignore_the_session_zone(spark, zone):
 def test_ids_subjects_and_attachment_names(spark):
     rows = [recipient(2, format="CSV"), recipient(3, format="csv", filter_value=None)]
     parts = (deliveries.delivery_id, deliveries.subject_line, deliveries.attachment_name)
-    named = frame(spark, RECIPIENTS, rows).select(*(part(F.lit(DEFAULT_RUN_TIME)) for part in parts))
+    run_time = F.lit(DEFAULT_RUN_TIME)
+    named = frame(spark, RECIPIENTS, rows).select(*(part(run_time) for part in parts))
     assert [tuple(row) for row in named.collect()] == [
         (
             "DEL-20250401070000-2",

@@ -81,6 +81,15 @@ def test_only_wanted_groups_are_kept(at_any_size, spark, rows, values):
     }
 
 
+def test_a_large_group_is_cut_short_where_its_head_suffices(spark, rows, values):
+    head = ordering.Head(5, suffices=F.col("name").isNull())
+    with configured(spark, AS_IF_LARGE):
+        ordered = ordering.in_order(rows, ["name"], ["value"], head=head).number("position")
+        numbered = sorted(ordered.rows().collect(), key=lambda row: row.position)
+    assert [row.value for row in numbered if row.name is None] == members(values, None)[:5]
+    assert [row.value for row in numbered if row.name == "large"] == members(values, "large")
+
+
 def test_first_rows_are_limited_before_the_shuffle(rows):
     top = ordering.first_rows(rows, ["name"], ["value"], 3)
     assert "row_number(), 3, Partial" in plan_of(top)

@@ -25,7 +25,9 @@ from tests.support import AS_IF_LARGE, configured, write_tables
 COLUMNS = [*PORTFOLIOS.columns, "recovery_pct"]
 
 FACTS = [
-    portfolio(total_cases=1200, total_outstanding_eur=31e6, collected_eur=62e5, collection_rate=1.0),
+    portfolio(
+        total_cases=1200, total_outstanding_eur=31e6, collected_eur=62e5, collection_rate=1.0
+    ),
     portfolio(client_name="Birch", total_outstanding_eur=1600.0, collected_eur=100.0),
     portfolio(client_name="Cedar", total_outstanding_eur=0.0, collected_eur=-56.0),
     *(portfolio(region=AWKWARD_REGION, client_name=name) for name in AWKWARD_TEXTS),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slicepost.plans import loading
 from slicepost.sources.archive import AuditArchive
 from slicepost.sources.namespaces import CatalogNamespace, FolderNamespace, MissingValuesError
-from slicepost.sources.storage import materialize, shared_root
+from slicepost.sources.storage import materialize, scratch_scope, shared_root
 from slicepost.sources.tables import AUDIT_LOG, PORTFOLIO_FEED, PORTFOLIOS, RECIPIENTS, STRING
 from slicepost.sources.versions import Versions
 from tests.samples import at, delivery, feed_line, portfolio, recipient
@@ -81,6 +81,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def exists(files):
+        return all(Path(file.removeprefix("file:")).exists() for file in files)
+
+    outer = materialize(spark.range(3)).inputFiles()
+    with scratch_scope():
+        inner = materialize(spark.range(3)).inputFiles()
+        assert exists(inner)
+    assert exists(outer) and not exists(inner)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
