@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from slicepost.delivery.senders import Message, Sender
 from slicepost.functions.deliveries import FAILED, MAX_ERROR_LENGTH, SUCCESS
+from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import BIGINT, INT, STRING, Table, optional
 
@@ -41,12 +42,7 @@ def dispatch(messages: DataFrame, sender: Sender, receipts: Folder, attempt: int
     """The ``OUTCOMES`` of sending outbox rows. Sending happens when the result is computed."""
     if messages.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("Turn spark.speculation off to send: twin tasks would both send")
-    if sender.address_notes is None:
-        noted = messages.withColumn("note", F.lit(None).cast("string"))
-    else:
-        # By message, not by address: the mail of one busy mailbox must not gather in one task.
-        notes = messages.select("message_no", "email").join(sender.address_notes, "email")
-        noted = messages.join(notes.select("message_no", "note"), "message_no", "left")
+    noted = _with_notes(messages, sender.address_notes)
     send, location = sender.send, receipts.uri
     schema = pa.schema(zip(OUTCOMES.columns, _ARROW_TYPES, strict=True))
 
@@ -68,6 +64,16 @@ def dispatch(messages: DataFrame, sender: Sender, receipts: Folder, attempt: int
     return columns.mapInArrow(send_all, OUTCOMES.schema)
 
 
+def _with_notes(messages: DataFrame, notes: DataFrame | None) -> DataFrame:
+    if notes is None:
+        return messages.withColumn("note", F.lit(None).cast("string"))
+    if fits_broadcast(notes):
+        return messages.join(F.broadcast(notes), "email", "left")
+    # By message, not by address: the mail of one busy mailbox must not gather in one task.
+    by_message = messages.select("message_no", "email").join(notes, "email").drop("email")
+    return messages.join(by_message, "message_no", "left")
+
+
 def _hand_over(send: Callable[[Message], None], message: Message) -> dict:
     started, error = time.monotonic(), None
     try:
@@ -90,10 +96,11 @@ class _Receipts:
         self._made: set[str] = set()
 
     def find(self, number: int) -> dict | None:
+        """The message's outcome. A receipt that was cut off as it was written counts as none."""
         try:
             with self._files.open_input_stream(self._path(number)) as stream:
                 return json.loads(stream.read())
-        except FileNotFoundError:
+        except (FileNotFoundError, json.JSONDecodeError):
             return None
 
     def keep(self, number: int, outcome: dict) -> None:
@@ -102,9 +109,8 @@ class _Receipts:
         if folder not in self._made:
             self._files.create_dir(folder)
             self._made.add(folder)
-        with self._files.open_output_stream(f"{path}.unfinished") as stream:
+        with self._files.open_output_stream(path) as stream:
             stream.write(json.dumps(outcome).encode())
-        self._files.move(f"{path}.unfinished", path)
 
     def _path(self, number: int) -> str:
         return f"{self._root}/{number // _RECEIPTS_PER_FOLDER}/{number}.json"

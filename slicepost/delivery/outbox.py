@@ -1,6 +1,8 @@
 """The outbox: a run's complete plan, written before the first message is sent."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,7 +53,9 @@ def with_live_flag(recipients: DataFrame, allowed: DataFrame | None) -> DataFram
     return recipients.join(marks, "email", "left").fillna({"is_live": False})
 
 
-def compose_outbox(packages: DataFrame, run_time: Column, mail_from: str, run_id: str) -> DataFrame:
+def compose_outbox(
+    packages: DataFrame, run_time: datetime, mail_from: str, run_id: str
+) -> DataFrame:
     """Turn rendered packages that have ``is_live`` into ``OUTBOX`` rows.
 
     Recipient rows can be exact copies, so ``message_no`` is the only key. It is fixed once the
@@ -62,35 +66,25 @@ def compose_outbox(packages: DataFrame, run_time: Column, mail_from: str, run_id
         .when(F.col("is_live"), READY)
         .otherwise(DRY_RUN)
     )
+    instant = F.lit(run_time)
     addressed = packages.withColumns(
         {
             "message_no": F.monotonically_increasing_id(),
             "status": status,
-            "delivery_id": deliveries.delivery_id(run_time),
+            "delivery_id": deliveries.delivery_id(instant),
             "mail_from": F.lit(mail_from),
-            "subject": deliveries.subject_line(run_time),
-            "attachment_name": deliveries.attachment_name(run_time),
+            "subject": deliveries.subject_line(instant),
+            "attachment_name": deliveries.attachment_name(instant),
             "attachment_type": deliveries.attachment_type(),
         }
     )
     domain = mail_from.rpartition("@")[2].strip("> ")
     message_id = joined("<", F.col("message_no").cast("string"), f".{run_id}@{domain}>")
-    message = mime.message(
-        message_id=message_id,
-        sent_at=run_time,
-        mail_from=F.col("mail_from"),
-        mail_to=F.col("email"),
-        subject=F.col("subject"),
-        html=F.col("html"),
-        attachment=F.col("attachment"),
-        attachment_name=F.col("attachment_name"),
-        attachment_type=F.col("attachment_type"),
-    )
     return (
-        addressed.withColumns(
+        addressed.withColumn("message_id", F.when(has_status(READY), message_id))
+        .withColumns(
             {
-                "message_id": F.when(has_status(READY), message_id),
-                "message": F.when(has_status(READY), message),
+                "message": F.when(has_status(READY), mime.message(run_time)),
                 "html": F.when(has_status(DRY_RUN), F.col("html")),
             }
         )

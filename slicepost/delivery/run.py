@@ -64,9 +64,11 @@ class DistributionRun:
 
     def execute(self, sender: Sender | None = None) -> DataFrame:
         """Do whatever is left of the run, and return its ``results``."""
+        if not self.dry_run and sender is None:
+            raise ValueError("A live run needs a sender")
+        if self._versions("logging").committed():
+            return self.results()
         if not self.dry_run:
-            if sender is None:
-                raise ValueError("A live run needs a sender")
             self.send(sender)
         results = self.results()
         self._log(results)
@@ -126,14 +128,12 @@ class DistributionRun:
         allowed = None if self.dry_run else self.tables.read(LIVE_ADDRESSES)
         gated = with_live_flag(recipients, allowed)
         burst = plan_burst(gated, self.tables.read, self.reports, self.filter_mode)
-        packages = render_packages(burst, F.lit(self.run_time), work, self.brand)
-        return compose_outbox(packages, F.lit(self.run_time), self.mail_from, uuid.uuid4().hex)
+        packages = render_packages(burst, self.run_time, work / "large_files", self.brand)
+        return compose_outbox(packages, self.run_time, self.mail_from, uuid.uuid4().hex)
 
     def _log(self, results: DataFrame) -> None:
         """Append the run's audit rows exactly once."""
         versions = self._versions("logging")
-        if versions.committed():
-            return
         audit = self.audit or self.tables
         audit.create(AUDIT_LOG)
         rows = audit_rows(results)

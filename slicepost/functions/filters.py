@@ -3,15 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slicepost.functions.text import joined
+from slicepost.functions.sql import Sql, template
 
-MEMBERS = ("column", "operator", "value")
 CONDITIONS = "array<struct<column:string,operator:string,value:string>>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def read_filters(text: Column) -> Column:
+def read_filters(text: Sql) -> Column:
     """A struct of the text's ``conditions`` and whether they are ``complete``, in one parse.
 
     The conditions are the objects of a strict JSON array, with their members as text. Anything
@@ -20,27 +19,23 @@ def read_filters(text: Column) -> Column:
     # Spark's parser would accept a bare object, and ignore whatever follows the first value. So
     # the text is parsed inside an array, followed by a list that holds its digest. No text can
     # contain its own digest, so that list comes out second only after exactly one value.
-    digest = F.md5(text)
-    wrapped = joined("[", text, ',[{"value":"', digest, '"}]]')
-    lists = F.from_json(wrapped, f"array<{CONDITIONS.replace('string', 'variant')}>", _STRICT)
-
-    def is_list_of_objects(parsed: Column) -> Column:
-        ending = F.get(F.get(parsed, 1), 0)["value"].cast("string")
-        return (ending == digest) & F.forall(F.get(parsed, 0), lambda item: item.isNotNull())
-
-    def has_only_strings(item: Column) -> Column:
-        kinds = F.array(*(F.schema_of_variant(item[member]) for member in MEMBERS))
-        return kinds == F.array_repeat(F.lit("STRING"), len(MEMBERS))
-
-    def result(items: Column, complete: Column) -> Column:
-        return F.struct(items.cast(CONDITIONS).alias("conditions"), complete.alias("complete"))
-
-    # Passing the parsed value through a one-element array keeps it from being parsed at each use.
-    readable = F.transform(
-        F.filter(F.array(lists), is_list_of_objects),
-        lambda parsed: result(parsed[0], F.forall(parsed[0], has_only_strings)),
+    digest = f"md5({text})"
+    wrapped = template('[{text},[{{"value":"{digest}"}}]]', text=text, digest=digest)
+    lists = f"from_json({wrapped}, 'array<{CONDITIONS.replace('string', 'variant')}>', {_STRICT})"
+    is_list_of_objects = f"""CAST(get(get(parsed, 1), 0).value AS STRING) = {digest}
+        AND forall(get(parsed, 0), item -> item IS NOT NULL)"""
+    has_only_strings = " AND ".join(
+        f"schema_of_variant(item.`{member}`) <=> 'STRING'"
+        for member in ("column", "operator", "value")
     )
-    return F.coalesce(F.get(readable, 0), result(F.array(), F.lit(False)))
+    # Passing the parsed value through a one-element array keeps it from being parsed at each use.
+    readable = f"""transform(
+        filter(array({lists}), parsed -> {is_list_of_objects}),
+        parsed -> struct(
+            CAST(parsed[0] AS {CONDITIONS}) AS conditions,
+            forall(parsed[0], item -> {has_only_strings}) AS complete))"""
+    unreadable = f"struct(CAST(array() AS {CONDITIONS}) AS conditions, false AS complete)"
+    return F.expr(f"coalesce(get({readable}, 0), {unreadable})")
 
 
 def equality(column: Column, value: Column) -> Column:

@@ -1,16 +1,19 @@
-"""Percentages, and numbers as text for people and for files."""
+"""Percentages, and numbers as text for people and for files.
+
+Spark rounds and formats a double by way of its decimal digits, which is slow. Wherever a value is
+clearly not halfway between two results, plain arithmetic gives the same answer and is used instead.
+"""
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicepost.functions.text import joined, or_dash
+from slicepost.functions.sql import Sql, literal, or_dash, quoted
 
 # Enough optional decimals for the smallest double, so that nothing is ever rounded away.
-_PLAIN_PATTERN = "0.0" + "#" * 339
+_PLAIN_PATTERN = "concat('0.0', repeat('#', 339))"
 
 
 @dataclass(frozen=True)
@@ -27,16 +30,19 @@ class NumberStyle:
     grouped: bool = True
     scale: int | None = 1
 
-    @property
-    def whole_pattern(self) -> str:
-        return "#,##0" if self.grouped else "0"
+    def scaled(self, value: Sql, one: Sql = "1") -> Sql:
+        if self.scale is None:
+            return f"({value} * if({value} < {one}, 100, 1))"
+        return value if self.scale == 1 else f"({value} * {self.scale})"
 
-    @property
-    def fraction_pattern(self) -> str:
-        return "." + "0" * self.decimals if self.decimals else ""
+    def digits(self, value: Sql, decimals: int) -> Sql:
+        text = f"format_number({value}, {decimals})"
+        return text if self.grouped else f"replace({text}, ',')"
 
-    def factor(self, below_one: Column) -> Column:
-        return F.when(below_one, 100).otherwise(1) if self.scale is None else F.lit(self.scale)
+    def with_unit(self, digits: Sql) -> Sql:
+        if not (self.prefix or self.suffix):
+            return digits
+        return f"concat({literal(self.prefix)}, {digits}, {literal(self.suffix)})"
 
 
 COUNT = NumberStyle(0)
@@ -48,65 +54,83 @@ FRACTION = NumberStyle(1, suffix="%", grouped=False, scale=100)
 PERCENT = NumberStyle(1, suffix="%", grouped=False)
 
 
-def safe_percent(part: Column | str, whole: Column | str) -> Column:
+def safe_percent(part: Sql, whole: Sql) -> Column:
     """``part`` as a percentage of ``whole`` to one decimal, or null when ``whole`` is 0."""
-    return F.round(F.try_divide(part, whole) * 100, 1)
+    percent = f"(try_divide(CAST({part} AS DOUBLE), {whole}) * 100)"
+    tenths = f"{percent} * 10"
+    # Adding zero turns -0.0 into 0.0.
+    return F.expr(f"if({_is_no_tie(tenths)}, rint({tenths}) / 10 + 0D, round({percent}, 1))")
+
 
+def is_free_text(column: T.StructField) -> bool:
+    """Whether a column's text may hold any character, and so may need quoting or escaping."""
+    return not isinstance(column.dataType, (T.NumericType, T.DateType))
 
-@lru_cache(maxsize=256)
-def plain_text(name: str, kind: T.DataType) -> Column:
+
+def plain_text(column: T.StructField) -> Sql:
     """A column as files hold it: unrounded, ungrouped and never with an exponent."""
-    value = F.col(name)
-    if not isinstance(kind, T.DoubleType):
-        return value.cast("string")
-    size = F.abs(value)
-    has_exponent = ((size >= 1e7) & (size < float("inf"))) | ((size < 1e-3) & (size > 0))
-    return F.when(has_exponent, _by_pattern(value, _PLAIN_PATTERN)).otherwise(value.cast("string"))
+    value = quoted(column.name)
+    text = f"CAST({value} AS STRING)"
+    if not isinstance(column.dataType, T.DoubleType):
+        return text
+    size = f"abs({value})"
+    has_exponent = f"({size} >= 1E7 AND {size} < double('inf')) OR ({size} < 1E-3 AND {size} > 0)"
+    return f"if({has_exponent}, format_number({value}, {_PLAIN_PATTERN}), {text})"
 
 
-def cell_text(column: T.StructField, style: NumberStyle | None = None) -> Column:
+def cell_text(column: T.StructField, style: NumberStyle | None = None) -> Sql:
     """A table cell's text. Without a ``style``, the column's type and name choose one."""
-    value = F.col(column.name)
+    value = quoted(column.name)
     if not isinstance(column.dataType, T.NumericType):
-        return or_dash(value.cast("string"))
+        return or_dash(value)
     if style is None and isinstance(column.dataType, T.IntegralType):
-        return or_dash(F.format_number(value, 0))
+        is_short = f"{value} > -1000 AND {value} < 1000"
+        return or_dash(f"if({is_short}, CAST({value} AS STRING), format_number({value}, 0))")
     guess = RATE if "rate" in column.name or "pct" in column.name else AMOUNT
-    return or_dash(format_double(value.cast("double"), style or guess))
+    return or_dash(format_double(f"CAST({value} AS DOUBLE)", style or guess))
 
 
-def format_double(value: Column, style: NumberStyle) -> Column:
+def format_double(value: Sql, style: NumberStyle) -> Sql:
     """Show a double, rounded by its exact binary value."""
-    if style.scale != 1:
-        value = value * style.factor(value < 1)
-    text = _by_pattern(value, style.whole_pattern + style.fraction_pattern)
+    value = style.scaled(value)
+    text = style.digits(value, style.decimals)
     if style.decimals:
         # The JVM pads a double's shortest digits with zeros, which is wrong once neighbouring
         # doubles lie further apart than the last decimal shown. Format the two halves apart there.
-        size = F.abs(value)
-        coarse = (size >= 2.0**52 / 10**style.decimals) & (size < 2.0**63)
-        whole = _by_pattern(value.try_cast("long"), style.whole_pattern)
-        fraction = _by_pattern(size % 1, style.fraction_pattern)
-        text = F.when(coarse, F.concat(whole, fraction)).otherwise(text)
-    return joined(style.prefix, text, style.suffix)
-
-
-def exact(value: Column) -> Column:
+        size = f"abs({value})"
+        is_coarse = f"{size} >= {2**52 / 10**style.decimals}D AND {size} < {2**63}D"
+        whole = style.digits(f"try_cast({value} AS BIGINT)", 0)
+        fraction = f"substr(format_number({size} % 1, {style.decimals}), 2)"
+        text = f"if({is_coarse}, concat({whole}, {fraction}), {text})"
+    if style.decimals == 1 and not style.grouped:
+        tenths = f"{value} * 10"
+        text = f"if({_is_no_tie(tenths, below=1e7)}, CAST(rint({tenths}) / 10 AS STRING), {text})"
+    return style.with_unit(text)
+
+
+def exact(column: T.StructField) -> Sql:
     """A number rounded to six decimals, in a type whose sums do not depend on row order."""
-    return value.try_cast("decimal(38,6)")
-
-
-def format_exact(total: Column, count: Column, style: NumberStyle) -> Column:
+    value = quoted(column.name)
+    if isinstance(column.dataType, T.IntegralType):
+        return value
+    rounded = f"try_cast({value} AS DECIMAL(38, 6))"
+    if not isinstance(column.dataType, T.DoubleType):
+        return rounded
+    millionths = f"{value} * 1E6"
+    counted = f"CAST(CAST(rint({millionths}) AS BIGINT) AS DECIMAL(18, 0)) * 0.000001BD"
+    return f"if({_is_no_tie(millionths)}, {counted}, {rounded})"
+
+
+def format_exact(total: Sql, count: Sql, style: NumberStyle) -> Sql:
     """Show ``total / count``, where ``total`` is a sum of ``exact`` values."""
-    scaled = total * style.factor(total < count)
+    scaled = style.scaled(f"try_cast({total} AS DECIMAL(38, 6))", one=count)
     # These two types give a quotient of 20 decimals, which tells a tie from a near tie.
-    precise = scaled.try_cast("decimal(24,6)") / count.try_cast("decimal(13,0)")
-    rounded = F.coalesce(
-        F.bround(precise, style.decimals), F.bround(scaled / count, style.decimals)
-    )
-    text = _by_pattern(rounded, style.whole_pattern + style.fraction_pattern)
-    return joined(style.prefix, text, style.suffix)
+    precise = f"try_cast({scaled} AS DECIMAL(24, 6)) / try_cast({count} AS DECIMAL(13, 0))"
+    places = style.decimals
+    rounded = f"coalesce(bround({precise}, {places}), bround({scaled} / {count}, {places}))"
+    return style.with_unit(style.digits(rounded, places))
 
 
-def _by_pattern(value: Column, pattern: str) -> Column:
-    return F.call_function("format_number", value, F.lit(pattern))
+def _is_no_tie(value: Sql, below: float = 1e13) -> Sql:
+    """Whether the nearest whole number is beyond doubt, for all the error of computing ``value``."""
+    return f"(abs({value}) < {below}D AND abs({value} - rint({value})) < 0.49D)"

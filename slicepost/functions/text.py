@@ -1,66 +1,26 @@
-"""Labels, escaping and strict reading of typed values from text."""
-
-from collections.abc import Mapping
-from functools import lru_cache
-from itertools import groupby
+"""Labels, and strict reading of typed values from text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that have a meaning in HTML and XML. The ampersand must come first.
-_MARKUP = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
+from slicepost.functions.sql import Sql, matches
 
 # The only accepted spellings of typed values. Unlike "$", "\z" refuses a trailing line break.
-_INTEGER = r"\A-?[0-9]{1,9}\z"
-_NUMBER = r"\A-?[0-9]+([.][0-9]+)?\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-
-@lru_cache(maxsize=512)
-def constant(text: str) -> Column:
-    """A literal. Renderers use the same few hundreds of times, and each is a call to the JVM."""
-    return F.lit(text)
+_SPELLINGS = {
+    "int": r"\A-?[0-9]{1,9}\z",
+    "double": r"\A-?[0-9]+([.][0-9]+)?\z",
+    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+}
 
 
 def joined(*pieces: Column | str) -> Column:
     """Concatenate columns and literal texts. The result is null if any column is."""
-    columns = []
-    for is_text, run in groupby(pieces, key=lambda piece: isinstance(piece, str)):
-        if not is_text:
-            columns.extend(run)
-        elif text := "".join(run):
-            columns.append(constant(text))
-    return columns[0] if len(columns) == 1 else F.concat(*columns)
-
-
-def collect_in_order(value: Column, position: str, only: Column | None = None) -> Column:
-    """An aggregate that lists by position the values of ``only`` some rows, or the non-null ones.
-
-    The caller must see to it that their number is bounded.
-    """
-    chosen = value.isNotNull() if only is None else only
-    pieces = F.collect_list(F.when(chosen, F.struct(position, value.alias("value"))))
-    return F.sort_array(pieces)["value"]
-
-
-def concat_in_order(text: Column, position: str, only: Column | None = None) -> Column:
-    """The same as ``collect_in_order``, but joining the texts."""
-    return F.array_join(collect_in_order(text, position, only), "")
-
-
-def replace_each(text: Column, replacements: Mapping[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, constant(old), constant(new))
-    return text
-
-
-def escape_markup(text: Column) -> Column:
-    return replace_each(text, _MARKUP)
+    return F.concat(*map(F.lit, pieces))
 
 
 def or_dash(text: Column | str) -> Column:
     """The text, or the dash that stands for a missing value."""
-    return F.coalesce(text, constant("-"))
+    return F.coalesce(text, F.lit("-"))
 
 
 def label(name: str) -> str:
@@ -78,13 +38,8 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
-def strict_integer(text: Column) -> Column:
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
-
-
-def strict_number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
-
-
-def strict_date(text: Column) -> Column:
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+def read_strictly(text: Sql, kind: str) -> Sql:
+    """Text as an ``int``, ``double``, ``date`` or ``string``; null unless it is spelt as one."""
+    if kind == "string":
+        return text
+    return f"if({matches(text, _SPELLINGS[kind])}, try_cast({text} AS {kind}), NULL)"

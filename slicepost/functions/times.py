@@ -1,10 +1,16 @@
 """Dates and texts of instants. None of them depends on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slicepost.functions.sql import Sql
+
 SECONDS_PER_DAY = 86_400
 
+_LONG_DATE = "MMMM dd, yyyy"
+
 
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
@@ -27,7 +33,12 @@ def iso_text(instant: Column | str) -> Column:
 
 def long_date_text(instant: Column | str) -> Column:
     """The UTC date as a report's heading shows it: ``April 01, 2025``."""
-    return F.date_format(utc_date(instant), "MMMM dd, yyyy")
+    return F.date_format(utc_date(instant), _LONG_DATE)
+
+
+def heading_date(run_time: datetime) -> Sql:
+    """The same as ``long_date_text``, for a time that is known when the job is planned."""
+    return f"date_format(DATE '{run_time.astimezone(UTC).date()}', '{_LONG_DATE}')"
 
 
 def week_start(date: Column) -> Column:

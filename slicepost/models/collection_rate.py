@@ -5,8 +5,9 @@ speed and its size. The region's own level is added to that, and pulled towards
 where the region has few rows.
 """
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ from slicepost.sources.storage import materialize
 
 _RATE = "collection_rate"
 _FEATURES = ["type_rate", "log_days", "log_cases", "log_balance"]
+_PAIRS = list(combinations_with_replacement([*_FEATURES, _RATE], 2))
+
+# A penalty just large enough to settle the weights of features that do not vary.
+_RIDGE = 1e-6
 
 # How many rows' worth of weight the overall level has against a region's own.
 _PRIOR_ROWS = 0.5
@@ -26,7 +31,7 @@ def expected_rates(training: DataFrame, portfolios: DataFrame) -> DataFrame:
             F.avg(_RATE).alias("type_rate"), F.count("*").alias("rows")
         )
     )
-    overall = types.agg(_weighted_mean("type_rate")).first()[0]
+    overall = types.agg(_weighted_mean(F.col("type_rate"))).first()[0]
     if overall is None:
         return portfolios.withColumn("expected_rate", F.lit(0.5))
 
@@ -41,16 +46,17 @@ def expected_rates(training: DataFrame, portfolios: DataFrame) -> DataFrame:
         )
 
     means = [F.avg(name).alias(f"mean_{name}") for name in (_RATE, *_FEATURES)]
+    covariances = F.array(*(F.covar_pop(a, b) for a, b in _PAIRS)).alias("covariances")
     regions = materialize(
-        with_features(training).groupBy("region").agg(F.count("*").alias("rows"), *means)
+        with_features(training).groupBy("region").agg(F.count("*").alias("rows"), *means, covariances)
     )
-    weights = _within_region_weights(with_features(training).join(regions, "region"))
+    weights = _within_region_weights(regions)
 
     def explained(prefix: str) -> Column:
         return sum(F.col(prefix + name) * weight for name, weight in weights.items())
 
     levels = regions.withColumn("level", F.col(f"mean_{_RATE}") - explained("mean_"))
-    usual = levels.agg(_weighted_mean("level")).first()[0]
+    usual = levels.agg(_weighted_mean(F.col("level"))).first()[0]
     trust = F.col("rows") / (F.col("rows") + _PRIOR_ROWS)
     rate = usual + F.zeroifnull(trust * (F.col("level") - usual)) + explained("")
     bounded = F.greatest(F.lit(0.0), F.least(F.lit(1.0), rate))
@@ -58,19 +64,18 @@ def expected_rates(training: DataFrame, portfolios: DataFrame) -> DataFrame:
     return scored.select(*portfolios.columns, bounded.alias("expected_rate"))
 
 
-def _within_region_weights(rows: DataFrame) -> dict[str, float]:
-    centred = rows.select(
-        *((F.col(name) - F.col(f"mean_{name}")).alias(name) for name in (_RATE, *_FEATURES))
-    )
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(centred)
-    regression = LinearRegression(
-        labelCol=_RATE, solver="normal", regParam=1e-6, standardization=False
-    )
-    return dict(zip(_FEATURES, map(float, regression.fit(vectors).coefficients), strict=True))
+def _within_region_weights(regions: DataFrame) -> dict[str, float]:
+    """Least squares, from the regions' covariances pooled into one small matrix."""
+    entries = (_weighted_mean(F.col("covariances")[index]) for index in range(len(_PAIRS)))
+    size = len(_FEATURES)
+    pooled, upper = np.zeros((size + 1, size + 1)), np.triu_indices(size + 1)
+    pooled[upper] = pooled.T[upper] = tuple(regions.agg(*entries).first())
+    weights = np.linalg.solve(pooled[:size, :size] + _RIDGE * np.eye(size), pooled[:size, size])
+    return dict(zip(_FEATURES, weights.tolist(), strict=True))
 
 
-def _weighted_mean(column: str) -> Column:
-    return F.sum(F.col(column) * F.col("rows")) / F.sum("rows")
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("rows")) / F.sum("rows")
 
 
 def _magnitude(column: str) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import FAILED, SUCCESS, has_status
-from slicepost.operators.ordering import OrderedGroups, group_sizes, in_order, running_min
+from slicepost.operators.bands import Descending
+from slicepost.operators.ordering import OrderedGroups, group_extent, in_order, running_min
 
 
 def sending_rows(log: DataFrame) -> DataFrame:
@@ -19,8 +20,9 @@ def attempts_in_order(log: DataFrame, newest_first: bool = False) -> OrderedGrou
         F.bool_or(has_status(SUCCESS)).alias("succeeded"),
         F.bool_or(has_status(FAILED)).alias("failed"),
     )
-    order = F.desc("delivered_at") if newest_first else F.asc("delivered_at")
-    return in_order(attempts, ["recipient_id"], [order], sizes=group_sizes(rows, ["recipient_id"]))
+    order = Descending("delivered_at") if newest_first else "delivered_at"
+    by = ["recipient_id"]
+    return in_order(attempts, by, [order], extent=group_extent(rows, by))
 
 
 def with_next_success(log: DataFrame) -> DataFrame:

@@ -1,47 +1,58 @@
 """Checking raw portfolio lines and merging them into the fact table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from slicepost.functions.text import strict_date, strict_integer, strict_number
-from slicepost.sources.tables import DATE, DOUBLE, INT, PORTFOLIO_FEED, PORTFOLIOS
+from slicepost.functions.text import read_strictly
+from slicepost.operators.bands import Descending
+from slicepost.operators.ordering import first_rows
+from slicepost.sources.storage import materialize
+from slicepost.sources.tables import PORTFOLIO_FEED, PORTFOLIOS
 
 PORTFOLIO_KEY = ["region", "client_name", "portfolio_type", "month_date"]
 
-_FIGURES = [name for name in PORTFOLIOS.columns if name not in PORTFOLIO_KEY]
-_READERS = {INT: strict_integer, DOUBLE: strict_number, DATE: strict_date}
+_LINE = ["line_id", "sent_at"]
 
 
 def check_lines(feed: DataFrame) -> DataFrame:
-    """Each line once, with the first ``bad_column`` that does not fit the table, or null."""
-    faults = [F.when(_typed(column).isNull(), column.name) for column in PORTFOLIOS.fields]
-    return feed.distinct().withColumn("bad_column", F.coalesce(*faults))
-
-
-def typed_lines(checked: DataFrame) -> DataFrame:
-    """Checked lines in the table's types. All fields of a bad line are null."""
-    is_good = F.col("bad_column").isNull()
-    return checked.withColumns(
-        {column.name: F.when(is_good, _typed(column)) for column in PORTFOLIOS.fields}
+    """Each line once, with its fields in the table's types.
+
+    A line that does not fit has null in all of them. It has its first ``bad_column`` instead, and
+    its ``raw`` fields as they came. The result is written, so that no field is parsed twice.
+    """
+    names = PORTFOLIOS.columns
+    typed = [
+        f"{read_strictly(column.name, column.dataType.simpleString())} AS {column.name}"
+        for column in PORTFOLIOS.fields
+    ]
+    first_fault = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in names)
+    return materialize(
+        feed.distinct()
+        .selectExpr(*_LINE, *typed, f"struct({', '.join(names)}) AS raw")
+        .selectExpr("*", f"CASE {first_fault} END AS bad_column")
+        .selectExpr(
+            *_LINE,
+            *(f"if(bad_column IS NULL, {name}, NULL) AS {name}" for name in names),
+            "bad_column",
+            "if(bad_column IS NULL, NULL, raw) AS raw",
+        )
     )
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
-    good = checked.where(F.col("bad_column").isNull())
-    typed = good.withColumns({column.name: _typed(column) for column in PORTFOLIOS.fields})
-    return typed.select(PORTFOLIO_FEED.columns)
+    return checked.where(F.col("bad_column").isNull()).select(PORTFOLIO_FEED.columns)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines as they came, with their ``bad_column``."""
-    return checked.where(F.col("bad_column").isNotNull())
+    return checked.where(F.col("bad_column").isNotNull()).select(*_LINE, "raw.*", "bad_column")
 
 
-def latest_per_key(accepted: DataFrame) -> DataFrame:
-    """For each ``PORTFOLIO_KEY``, the figures of the line sent last."""
-    latest = F.max_by(F.struct(*_FIGURES), F.struct("sent_at", "line_id")).alias("latest")
-    return accepted.groupBy(*PORTFOLIO_KEY).agg(latest).select(*PORTFOLIO_KEY, "latest.*")
+def latest_per_key(checked: DataFrame) -> DataFrame:
+    """For each ``PORTFOLIO_KEY``, the good line that was sent last."""
+    newest_first = [Descending("sent_at"), Descending("line_id")]
+    latest = first_rows(accepted_lines(checked), PORTFOLIO_KEY, newest_first, 1)
+    return materialize(latest.select(PORTFOLIOS.columns))
 
 
 def upsert(facts: DataFrame, winners: DataFrame) -> DataFrame:
@@ -53,8 +64,3 @@ def upsert(facts: DataFrame, winners: DataFrame) -> DataFrame:
         replaced.withColumn("change", F.lit("updated")), PORTFOLIO_KEY, "left"
     ).fillna({"change": "inserted"})
     return kept.unionByName(arrived).select(*PORTFOLIOS.columns, "change")
-
-
-def _typed(column: T.StructField) -> Column:
-    read = _READERS.get(column.dataType)
-    return read(F.col(column.name)) if read else F.col(column.name)

@@ -4,8 +4,11 @@ Each pass writes its result to the shared folder, so plans stay short and a lost
 at most one pass.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the node of lowest hashed priority within two steps of it.
     The graph shrinks by a constant factor each time, so even long chains take a logarithmic
     number of passes (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-    Contractions", 2018). Neighbours are only ever aggregated, never listed.
+    Contractions", 2018). Neighbours are only ever aggregated, never listed. Before a pass, each
+    batch of edges is flattened into stars, which brings all that it connects within two steps.
     """
     merges = []
     edges = materialize(_simple(edges))
     for seed in count():
         if edges.isEmpty():
             break
-        leaders = materialize(_leaders(edges, seed))
+        leaders = materialize(_leaders(edges.mapInArrow(_stars, edges.schema), seed))
         merges.append(leaders)
         edges = materialize(_simple(_rename(_rename(edges, "node", leaders), "other", leaders)))
 
@@ -71,6 +75,18 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch straight to the smallest that the batch connects it with."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch([nodes, nodes[roots]], schema=batch.schema)
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def best(node: str) -> Column:
         return F.min_by(node, F.xxhash64(F.lit(seed), node)).alias("leader")

@@ -2,22 +2,62 @@
 
 A lookup, in which a row finds at most one partner, is left to Spark: adaptive execution splits
 its oversized partitions. That does not help where rows multiply, since a small input can make a
-huge output. Those joins are broadcast after measuring, or else salted.
+huge output. Those joins are broadcast after measuring, or else their hot keys are sharded.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicepost.settings import MAX_BROADCAST_BYTES, task_share
+from slicepost.functions.sql import quoted
+from slicepost.operators.sizing import extent_of, fits_broadcast, spread, task_share
 from slicepost.sources.storage import materialize
 
-_LEFT_SHARD = "_left_shard"
-_RIGHT_SHARD = "_right_shard"
+
+@dataclass(frozen=True)
+class Shards:
+    """The few ``hot`` values of ``keys``, each with the number of ``shards`` that it is cut into.
+
+    One side of a join is dealt out to the shards and the other is copied to all of them, so each
+    pair of rows meets exactly once. The shard's number is kept in ``column``.
+    """
+
+    keys: Sequence[str]
+    hot: DataFrame | None
+    column: str = "_shard"
+
+    @property
+    def unit(self) -> list[str]:
+        """The columns to join or group by."""
+        return [*self.keys] if self.hot is None else [*self.keys, self.column]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return rows
+        # Unlike a random number this is the same when a lost task is run again, and the
+        # partition id separates copies of one row.
+        flat = [column.name for column in rows.schema if isinstance(column.dataType, T.AtomicType)]
+        salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *flat))
+        return self._with_shard(salted, "pmod(_salt, coalesce(_shards, 1))").drop("_salt")
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return rows
+        return self._with_shard(rows, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
+
+    def hand_out(self, rows: DataFrame, copies: DataFrame) -> DataFrame:
+        """Join small ``rows`` to bulky ``copies``, which are neither broadcast nor sorted."""
+        dealt = rows if self.hot is None else self.deal(spread(rows))
+        return dealt.hint("shuffle_hash").join(copies, self.unit).drop(self.column)
+
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        counts = self.hot.select(*self.keys, F.col("shards").cast("long").alias("_shards"))
+        counted = rows.join(F.broadcast(counts), list(self.keys), "left")
+        return counted.withColumn(self.column, F.expr(shard)).drop("_shards")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,36 +70,32 @@ def null_safe_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which null keys equal each other."""
     partner = {key: f"_partner_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in partner.items()]
-    return left.join(right.withColumnsRenamed(partner), matches, how).drop(*partner.values())
+    equal = " AND ".join(f"{quoted(key)} <=> {quoted(name)}" for key, name in partner.items())
+    return left.join(right.withColumnsRenamed(partner), F.expr(equal), how).drop(*partner.values())
 
 
-def row_bytes(schema: T.StructType) -> Column:
-    """About how much memory a row takes once it is decompressed."""
-    sizes = [F.lit(16 + 8 * len(schema)).cast("long")]
-    for column in schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(F.zeroifnull(F.octet_length(column.name)))
-        elif not isinstance(column.dataType, T.AtomicType):
-            sizes.append(F.zeroifnull(F.octet_length(F.to_json(column.name))))
-    return reduce(add, sizes)
+def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, and hardly any others.
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``. File sizes would not do: repetitive text compresses twentyfold."""
-    size = rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
-    return size <= MAX_BROADCAST_BYTES.get(rows.sparkSession)
+    Only hashes are counted, so a costly look at repeats need not be taken at all the other rows.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return hashed.join(repeated, "_hash", "semi").drop("_hash")
 
 
 def fan_out(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many inner join that broadcasts ``small`` if it fits and is salted if not."""
+    """A many-to-many inner join that broadcasts ``small`` if it fits and is sharded if not."""
     if fits_broadcast(small):
         return large.join(F.broadcast(small), list(keys))
     return balanced_join(large, small, keys)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A shuffled inner join in which no key makes more than one task's share of the pairs."""
+    """A shuffled inner join in which no key makes more than one task's share of the pairs.
+
+    A hot key is spread over a grid of cells, by sharding each side in turn.
+    """
     tagged = [
         left.select(*keys, F.lit(1.0).alias("left")),
         right.select(*keys, F.lit(1.0).alias("right")),
@@ -75,61 +111,30 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         return left.join(right, list(keys))
     # Square cells need the fewest copied rows.
     cells = F.col("cells")
-    across = F.least(cells, F.ceil(F.sqrt(cells * F.col("left") / F.col("right"))))
-    grid = hot.select(*keys, across.alias(_LEFT_SHARD), F.ceil(cells / across).alias(_RIGHT_SHARD))
-    return _salted_join(left, right, keys, grid)
+    width = F.least(cells, F.ceil(F.sqrt(cells * F.col("left") / F.col("right"))))
+    across = Shards(keys, hot.withColumn("shards", width), "_across")
+    down = Shards(keys, hot.withColumn("shards", F.ceil(cells / width)), "_down")
+    cell = [across.column, down.column]
+    left, right = down.copy(across.deal(left)), across.copy(down.deal(right))
+    return left.join(right.hint("merge"), [*keys, *cell]).drop(*cell)
 
 
-def share_out(
-    rows: DataFrame, payloads: DataFrame, keys: Sequence[str], load: DataFrame
-) -> DataFrame:
-    """Give small ``rows`` the bulky ``payloads`` of their key, without ever broadcasting those.
+def plan_shards(load: DataFrame, keys: Sequence[str]) -> Shards:
+    """Shards for handing bulky payloads to the many who want them.
 
-    ``load`` estimates each key's ``work``, in rows. The rows of a key with more than one task's
-    share are dealt out to several tasks, each of which gets a copy of the payload.
+    ``load`` has each key once, with its number of ``recipients`` and its ``payload_rows``.
     """
-    hot = _hot_keys(load)
-    if hot is None:
-        return rows.join(payloads.hint("merge"), list(keys))
-    grid = hot.select(*keys, F.col("cells").alias(_LEFT_SHARD), F.lit(1).alias(_RIGHT_SHARD))
-    return _salted_join(rows, payloads, keys, grid)
+    hot = _hot_keys(load.withColumn("work", F.expr("double(recipients) * payload_rows")))
+    if hot is not None:
+        hot = hot.withColumn("shards", F.least("cells", "recipients"))
+    return Shards(keys, hot)
 
 
 def _hot_keys(load: DataFrame) -> DataFrame | None:
     """The keys with too much ``work`` for one task, and how many ``cells`` each is cut into."""
-    largest, total = load.agg(F.max("work"), F.sum("work")).first()
-    share = task_share(load.sparkSession, total or 0)
-    if (largest or 0) <= share:
+    largest, total = extent_of(load, "work")
+    share = task_share(load.sparkSession, total)
+    if largest <= share:
         return None
     # Cells of a quarter share leave room for several of them hashing to the same task.
     return load.where(F.col("work") > share).withColumn("cells", F.ceil(F.col("work") / share * 4))
-
-
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], grid: DataFrame
-) -> DataFrame:
-    """An inner join that spreads each of the few keys in ``grid`` over a grid of cells.
-
-    ``grid`` says into how many shards each side of the key is cut. A row belongs to one shard of
-    its own side and is copied to every shard of the other, so each pair meets exactly once.
-    """
-
-    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Unlike a random number this is the same when a lost task is run again, and the
-        # partition id separates copies of one row.
-        flat = [column.name for column in rows.schema if isinstance(column.dataType, T.AtomicType)]
-        shards = {side: F.coalesce(side, F.lit(1)).cast("long") for side in (own, other)}
-        return (
-            rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *flat))
-            .join(F.broadcast(grid), list(keys), "left")
-            .withColumn(own, F.pmod("_salt", shards[own]) + 1)
-            .withColumn(other, F.explode(F.sequence(F.lit(1), shards[other])))
-            .drop("_salt")
-        )
-
-    cell = [*keys, _LEFT_SHARD, _RIGHT_SHARD]
-    return (
-        salted(left, _LEFT_SHARD, _RIGHT_SHARD)
-        .join(salted(right, _RIGHT_SHARD, _LEFT_SHARD).hint("merge"), cell)
-        .drop(_LEFT_SHARD, _RIGHT_SHARD)
-    )

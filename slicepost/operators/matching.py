@@ -7,10 +7,7 @@ each kind of key in use. The equi-join on these keys finds a superset of the mat
 conditions are then tested exactly. Values are only ever compared; none becomes part of a query.
 """
 
-import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -18,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicepost.functions.text import joined, strict_date, strict_number
-from slicepost.operators.joins import balanced_join, row_bytes, union_all
+from slicepost.functions.sql import Sql, literal, literals, quoted, template
+from slicepost.functions.text import read_strictly
+from slicepost.operators.joins import balanced_join, union_all
+from slicepost.operators.sizing import row_bytes
 from slicepost.settings import MAX_BROADCAST_BYTES
 
 OPERATORS = ("=", "!=", "<", "<=", ">", ">=")
@@ -28,55 +27,40 @@ OPERATORS = ("=", "!=", "<", "<=", ">", ">=")
 _MAX_KEY_COLUMNS = 3
 
 
-@dataclass(frozen=True)
-class _Domain:
-    """How the values of one kind of column are read, compared and put into ordered bins.
+class _Domain(NamedTuple):
+    """How the values of one kind of column are compared and put into ordered bins.
 
-    ``ordinal`` maps values to whole numbers from 0 to ``2 ** bits`` and never reverses their order.
+    ``scale`` maps a ``{value}`` to a whole number below ``2 ** bits``, never reversing the order.
     """
 
     sql_type: str
-    parse: Callable[[Column], Column]
-    ordinal: Callable[[Column], Column]
+    scale: Sql
     bits: int
 
+    def ordinal(self, value: Sql) -> Sql:
+        return self.scale.format(value=value)
 
-def _number_ordinal(value: Column) -> Column:
-    octaves = F.signum(value) * F.log2(F.abs(value) + 1)
-    return F.floor((F.greatest(F.least(octaves, F.lit(63.0)), F.lit(-63.0)) + 64) * 2**25)
 
-
-def _date_ordinal(value: Column) -> Column:
-    return F.greatest(F.least(F.unix_date(value), F.lit(2**16 - 1)), F.lit(0)).cast("long")
-
-
-def _text_ordinal(value: Column) -> Column:
-    return F.conv(F.rpad(F.hex(value), 14, "0"), 16, 10).cast("long")
-
-
-_NUMBERS = _Domain("double", strict_number, _number_ordinal, 32)
-_DATES = _Domain("date", strict_date, _date_ordinal, 16)
-_TEXTS = _Domain("string", lambda text: text, _text_ordinal, 56)
+_OCTAVES = "greatest(least(signum({value}) * log2(abs({value}) + 1), 63), -63)"
+_NUMBERS = _Domain("double", f"floor(({_OCTAVES} + 64) * pow(2, 25))", 32)
+_DATES = _Domain("date", "bigint(greatest(least(unix_date({value}), 65535), 0))", 16)
+_TEXTS = _Domain("string", "bigint(conv(rpad(hex(left({value}, 7)), 14, '0'), 16, 10))", 56)
 
 
 class _Bound(NamedTuple):
     """One test of a column, to which all conditions with any of ``operators`` reduce."""
 
     operators: tuple[str, ...]
-    tightest: Callable[[Column], Column]
-    holds: Callable[[Column, Column], Column]
+    tightest: Sql
+    holds: Sql
 
 
 _BOUNDS = {
-    "from": _Bound(("=", ">="), F.array_max, operator.ge),
-    "to": _Bound(("=", "<="), F.array_min, operator.le),
-    "above": _Bound((">",), F.array_max, operator.gt),
-    "below": _Bound(("<",), F.array_min, operator.lt),
-    "not": _Bound(
-        ("!=",),
-        lambda values: F.when(F.size(values) > 0, values),
-        lambda value, excluded: ~F.array_contains(excluded, value),
-    ),
+    "from": _Bound(("=", ">="), "array_max({values})", "{value} >= {bound}"),
+    "to": _Bound(("=", "<="), "array_min({values})", "{value} <= {bound}"),
+    "above": _Bound((">",), "array_max({values})", "{value} > {bound}"),
+    "below": _Bound(("<",), "array_min({values})", "{value} < {bound}"),
+    "not": _Bound(("!=",), "nullif({values}, array())", "NOT array_contains({bound}, {value})"),
 }
 
 
@@ -87,38 +71,40 @@ class _KeyKind(NamedTuple):
     range_on: str | None
     bin_bits: int | None
 
-    def is_used(self) -> Column:
+    def is_used(self) -> Sql:
         if self.equal_on:
-            return F.col("_equal_on") == F.array(*map(F.lit, self.equal_on))
-        return (F.col("_range_on") == self.range_on) & (F.col("_bin_bits") == self.bin_bits)
+            return f"_equal_on = array({literals(self.equal_on)})"
+        return f"_range_on = {literal(self.range_on)} AND _bin_bits = {self.bin_bits}"
 
-    def row_key(self, schema: T.StructType) -> Column:
+    def row_key(self, schema: T.StructType) -> Sql:
         if self.equal_on:
-            return F.xxhash64(*(_comparable(schema, name) for name in self.equal_on))
+            return f"xxhash64({', '.join(_comparable(schema, name) for name in self.equal_on)})"
         return self._bin(_domain(schema, self.range_on).ordinal(_comparable(schema, self.range_on)))
 
-    def filter_keys(self) -> Column:
+    def filter_keys(self) -> Sql:
         if self.equal_on:
-            return F.array(F.xxhash64(*(f"_from_{name}" for name in self.equal_on)))
-        return F.sequence(self._bin(F.col("_low")), self._bin(F.col("_high")))
+            values = (quoted(f"_from_{name}") for name in self.equal_on)
+            return f"array(xxhash64({', '.join(values)}))"
+        return f"sequence({self._bin('_low')}, {self._bin('_high')})"
 
-    def _bin(self, ordinal: Column) -> Column:
-        return F.shiftright(ordinal, self.bin_bits)
+    def _bin(self, ordinal: Sql) -> Sql:
+        return f"shiftright({ordinal}, {self.bin_bits})"
 
 
-def first_problem(conditions: Column, schema: T.StructType) -> Column:
+def first_problem(conditions: Sql, schema: T.StructType) -> Column:
     """Why the conditions cannot be applied to a table with this schema, or null if they can."""
-
-    def problem(condition: Column) -> Column:
-        column, sign, value = condition["column"], condition["operator"], condition["value"]
-        unfit = _per_domain(schema, column, lambda domain: domain.parse(value).isNull())
-        return (
-            F.when(~column.isin(schema.names), joined("Unknown filter column: '", column, "'"))
-            .when(~sign.isin(*OPERATORS), joined("Unknown filter operator: '", sign, "'"))
-            .when(unfit, joined("Filter value does not fit column ", column, ": '", value, "'"))
-        )
-
-    return F.get(F.array_compact(F.transform(conditions, problem)), 0)
+    item = {"column": "item.column", "operator": "item.operator", "value": "item.value"}
+    unknown_column = template("Unknown filter column: '{column}'", **item)
+    unknown_operator = template("Unknown filter operator: '{operator}'", **item)
+    unfit_value = template("Filter value does not fit column {column}: '{value}'", **item)
+    is_unfit = _per_domain(
+        schema, "item.column", lambda kind: f"{read_strictly('item.value', kind.sql_type)} IS NULL"
+    )
+    problem = f"""CASE
+        WHEN item.column NOT IN ({literals(schema.names)}) THEN {unknown_column}
+        WHEN item.operator NOT IN ({literals(OPERATORS)}) THEN {unknown_operator}
+        WHEN {is_unfit} THEN {unfit_value} END"""
+    return F.expr(f"get(array_compact(transform({conditions}, item -> {problem})), 0)")
 
 
 def match_filters(rows: DataFrame, filters: DataFrame, key: str) -> DataFrame:
@@ -128,61 +114,57 @@ def match_filters(rows: DataFrame, filters: DataFrame, key: str) -> DataFrame:
     finds nothing. A condition with a null value matches no row.
     """
     keyed = _choose_keys(filters.select(key, "conditions"), rows.schema)
+    kind = ["_equal_on", "_range_on", "_bin_bits"]
+    bytes_each = f"{row_bytes(keyed.schema)} * _keys / size(conditions) AS _bytes"
     # What is read here is bounded by the table's columns, not by the number of filters.
     usage = (
-        keyed.withColumn("_bytes", row_bytes(keyed.schema) * F.col("_keys") / F.size("conditions"))
-        .select("_equal_on", "_range_on", "_bin_bits", "_bytes", F.inline("conditions"))
-        .groupBy("_equal_on", "_range_on", "_bin_bits")
+        keyed.selectExpr(*kind, bytes_each, "inline(conditions)")
+        .groupBy(*kind)
         .agg(F.sum("_bytes"), F.collect_set(F.struct("column", "operator")))
         .collect()
     )
+    if not usage:
+        return rows.limit(0).withColumn(key, F.lit(None).cast(keyed.schema[key].dataType))
 
     # The rarer kinds of key share one broadcast join for as long as they fit. Rows are then
     # shuffled only for the few kinds that most filters use.
     room = MAX_BROADCAST_BYTES.get(rows.sparkSession)
     broadcast, shuffled = {}, {}
-    for equal_on, range_on, bin_bits, size, tests in sorted(usage, key=lambda kind: kind[3]):
+    for equal_on, range_on, bin_bits, size, tests in sorted(usage, key=lambda use: use[3]):
         room -= size
         side = broadcast if room >= 0 else shuffled
         side[_KeyKind(tuple(equal_on), range_on, bin_bits)] = tests
-
-    nothing = rows.where(F.lit(False)).withColumn(key, F.lit(None).cast(keyed.schema[key].dataType))
-    matches = [nothing]
-    for kinds, join in ((broadcast, _broadcast_join), (shuffled, balanced_join)):
-        if kinds:
-            matches.append(_match(rows, keyed, key, kinds, join))
-    return union_all(matches)
+    joins = ((broadcast, _broadcast_join), (shuffled, balanced_join))
+    return union_all(_match(rows, keyed, key, kinds, join) for kinds, join in joins if kinds)
 
 
 def _choose_keys(filters: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the kind of key that each filter is joined on, and the ordinals that its range spans."""
 
-    def columns_with(*operators: str) -> Column:
-        used = F.filter("conditions", lambda condition: condition["operator"].isin(*operators))
-        return F.array_intersect(F.array(*map(F.lit, schema.names)), used["column"])
+    def columns_with(*operators: str) -> Sql:
+        used = f"filter(conditions, item -> item.operator IN ({literals(operators)})).column"
+        return f"array_intersect(array({literals(schema.names)}), {used})"
 
-    def ordinals(*operators: str) -> Column:
-        return F.transform(
-            _values(F.col("_range_on"), operators),
-            lambda value: _per_domain(
-                schema, F.col("_range_on"), lambda domain: domain.ordinal(domain.parse(value))
-            ),
+    def ordinals(*operators: str) -> Sql:
+        ordinal = _per_domain(
+            schema, "_range_on", lambda kind: kind.ordinal(f"try_cast(text AS {kind.sql_type})")
         )
+        return f"transform({_values('_range_on', operators)}, text -> {ordinal})"
 
     lower, upper = columns_with(">", ">="), columns_with("<", "<=")
-    narrowest_first = F.concat(F.array_intersect(lower, upper), lower, upper, columns_with("!="))
-    top = _per_domain(schema, F.col("_range_on"), lambda domain: F.lit(2**domain.bits - 1))
-    span = F.col("_high") - F.col("_low")
+    both = f"array_intersect({lower}, {upper})"
+    narrowest = f"get(concat({both}, {lower}, {upper}, {columns_with('!=')}), 0)"
+    top = _per_domain(schema, "_range_on", lambda kind: f"{2**kind.bits - 1}L")
     return (
-        filters.where(F.forall("conditions", lambda condition: condition["value"].isNotNull()))
-        .withColumn("_equal_on", F.slice(columns_with("="), 1, _MAX_KEY_COLUMNS))
-        .withColumn("_range_on", F.when(F.size("_equal_on") == 0, F.get(narrowest_first, 0)))
-        .withColumn("_low", F.zeroifnull(F.array_max(ordinals(">", ">="))))
-        .withColumn("_high", F.greatest(F.least(F.array_min(ordinals("<", "<=")), top), "_low"))
+        filters.where("forall(conditions, item -> item.value IS NOT NULL)")
+        .selectExpr("*", f"slice({columns_with('=')}, 1, {_MAX_KEY_COLUMNS}) AS _equal_on")
+        .selectExpr("*", f"if(size(_equal_on) = 0, {narrowest}, NULL) AS _range_on")
+        .selectExpr("*", f"coalesce(array_max({ordinals('>', '>=')}), 0) AS _low")
+        .selectExpr("*", f"greatest(least(array_min({ordinals('<', '<=')}), {top}), _low) AS _high")
         # Bin widths go up in powers of 16, and a range takes the finest that needs about 256 bins
         # at most. So narrow ranges stay selective while few widths are in use.
-        .withColumn("_bin_bits", 4 * F.greatest(F.length(F.hex(span)) - 2, F.lit(0)))
-        .withColumn("_keys", F.ceil(span / F.pow(2, "_bin_bits")) + 1)
+        .selectExpr("*", "4 * greatest(length(hex(_high - _low)) - 2, 0) AS _bin_bits")
+        .selectExpr("*", "ceil((_high - _low) / pow(2, _bin_bits)) + 1 AS _keys")
     )
 
 
@@ -197,43 +179,45 @@ def _match(
     schema = rows.schema
     bounds, all_hold = _bounds(schema, {tuple(pair) for pairs in kinds.values() for pair in pairs})
     numbered = list(enumerate(kinds))
-    kind_no = F.coalesce(*(F.when(kind.is_used(), number) for number, kind in numbered))
-    wanted = F.coalesce(
-        *(F.when(F.col("_kind") == number, kind.filter_keys()) for number, kind in numbered)
-    )
-    offered = F.array(
-        *(
-            F.struct(F.lit(number).alias("_kind"), kind.row_key(schema).alias("_key"))
-            for number, kind in numbered
-        )
+    kind_no = " ".join(f"WHEN {kind.is_used()} THEN {number}" for number, kind in numbered)
+    wanted = " ".join(f"WHEN {number} THEN {kind.filter_keys()}" for number, kind in numbered)
+
+    # One number holds a key and its kind, which Spark looks up much faster than two columns.
+    def tagged(value: Sql, number: Sql | int) -> Sql:
+        return f"(shiftleft({value}, {len(kinds).bit_length()}) | {number})"
+
+    typed = [f"{value} AS {name}" for name, value in bounds.items()]
+    probes = (
+        filters.selectExpr("*", f"CASE {kind_no} END AS _kind", *typed)
+        .selectExpr(quoted(key), *bounds, "_kind", f"explode(CASE _kind {wanted} END) AS _key")
+        .selectExpr(quoted(key), *bounds, f"{tagged('_key', '_kind')} AS _key")
     )
-    bounded = filters.withColumns({"_kind": kind_no, **bounds})
-    probes = bounded.select(key, "_kind", F.explode(wanted).alias("_key"), *bounds)
-    candidates = join(rows.select("*", F.inline(offered)), probes, ["_kind", "_key"])
+    offered = ", ".join(tagged(kind.row_key(schema), number) for number, kind in numbered)
+    candidates = join(rows.selectExpr("*", f"explode(array({offered})) AS _key"), probes, ["_key"])
     return candidates.where(all_hold).select(*rows.columns, key)
 
 
-def _bounds(schema: T.StructType, used: set[tuple[str, str]]) -> tuple[dict[str, Column], Column]:
+def _bounds(schema: T.StructType, used: set[tuple[str, str]]) -> tuple[dict[Sql, Sql], Sql]:
     """Typed columns that hold a filter's conditions, and the test of a joined row against them."""
     bounds, tests = {}, []
     for column, (side, bound) in product(schema.names, _BOUNDS.items()):
         if any((column, sign) in used for sign in bound.operators):
-            name, texts = f"_{side}_{column}", _values(F.lit(column), bound.operators)
-            values = texts.try_cast(f"array<{_domain(schema, column).sql_type}>")
-            bounds[name] = bound.tightest(values)
-            tests.append(F.isnull(name) | bound.holds(_comparable(schema, column), F.col(name)))
-    return bounds, reduce(operator.and_, tests)
+            name, texts = quoted(f"_{side}_{column}"), _values(literal(column), bound.operators)
+            values = f"try_cast({texts} AS array<{_domain(schema, column).sql_type}>)"
+            bounds[name] = bound.tightest.format(values=values)
+            holds = bound.holds.format(value=_comparable(schema, column), bound=name)
+            tests.append(f"({name} IS NULL OR {holds})")
+    return bounds, " AND ".join(tests)
 
 
 def _broadcast_join(rows: DataFrame, measured: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(measured), list(keys))
 
 
-def _values(column: Column, operators: Sequence[str]) -> Column:
+def _values(column: Sql, operators: Sequence[str]) -> Sql:
     """The value texts of a filter's conditions on one column with any of these operators."""
-    return F.filter(
-        "conditions", lambda item: (item["column"] == column) & item["operator"].isin(*operators)
-    )["value"]
+    applies = f"item.column = {column} AND item.operator IN ({literals(operators)})"
+    return f"filter(conditions, item -> {applies}).value"
 
 
 def _domain(schema: T.StructType, column: str) -> _Domain:
@@ -243,13 +227,14 @@ def _domain(schema: T.StructType, column: str) -> _Domain:
     return _DATES if isinstance(kind, T.DateType) else _TEXTS
 
 
-def _comparable(schema: T.StructType, column: str) -> Column:
-    return F.col(column).cast(_domain(schema, column).sql_type)
+def _comparable(schema: T.StructType, column: str) -> Sql:
+    return f"CAST({quoted(column)} AS {_domain(schema, column).sql_type})"
 
 
-def _per_domain(schema: T.StructType, column: Column, build: Callable[[_Domain], Column]) -> Column:
+def _per_domain(schema: T.StructType, column: Sql, build: Callable[[_Domain], Sql]) -> Sql:
     """What ``build`` gives for the domain of the column whose name is in ``column``."""
     names: dict[_Domain, list[str]] = {}
     for name in schema.names:
         names.setdefault(_domain(schema, name), []).append(name)
-    return F.coalesce(*(F.when(column.isin(of), build(domain)) for domain, of in names.items()))
+    cases = (f"WHEN {column} IN ({literals(of)}) THEN {build(kind)}" for kind, of in names.items())
+    return f"CASE {' '.join(cases)} END"

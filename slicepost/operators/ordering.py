@@ -1,33 +1,30 @@
 """Positions, ranks and running totals within groups of any size.
 
 A window function gives each group to one task, which fails when one region holds a third of a
-table. Here the groups are counted first. Those that fit use a plain window. The others are
-range-partitioned into *bands* of consecutive rows; each band runs the window on its own and then
-adds what the bands before it carry over.
+table. Here the groups are counted first, and those that do not fit are cut into bands. Each band
+runs the window on its own and then adds what the bands before it carry over. Whole groups and bands
+share one shuffle.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slicepost.operators.joins import null_safe_join, union_all
-from slicepost.settings import task_share
+from slicepost.operators.bands import (
+    BAND,
+    LARGE_GROUP,
+    Bands,
+    Order,
+    choose_bands,
+    sort_columns,
+    sort_keys,
+)
+from slicepost.operators.joins import null_safe_join
+from slicepost.operators.sizing import Extent, extent_of, task_share, tasks_for_costly
 from slicepost.sources.storage import materialize
 
-BAND = "_band"
-
-Order = Sequence[Column | str]
-
-
-class Head(NamedTuple):
-    """Says that a group's first ``length`` rows are enough wherever ``suffices`` is true."""
-
-    length: int
-    suffices: Column
-
 
 @dataclass(frozen=True)
 class Running:
@@ -43,8 +40,13 @@ class Running:
         return self.aggregate(self.value).over(frame)
 
 
+class _Rank(Running):
+    def over(self, window: WindowSpec) -> Column:
+        return F.rank().over(window).cast("long")
+
+
 def running_sum(value: Column | str, inclusive: bool = True) -> Running:
-    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), inclusive)
+    return Running(value, F.sum, _add, inclusive)
 
 
 def running_max(value: Column | str, inclusive: bool = True) -> Running:
@@ -57,70 +59,72 @@ def running_min(value: Column | str, inclusive: bool = True) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows laid out for running totals: groups kept ``whole``, and large groups ``banded``."""
+    """At most ``total`` rows, ``marked`` with their ``bands`` if any group needs to be cut.
+
+    The rows are shuffled into this many ``tasks``, or else as Spark sees fit.
+    """
 
+    marked: DataFrame
     by: Sequence[str]
     order: Order
-    whole: DataFrame | None
-    banded: DataFrame | None
+    bands: Bands | None
+    total: float
+    tasks: int | None = None
+
+    @property
+    def unit(self) -> list[str]:
+        """The columns that name a whole group or one band. Grouping by them needs no shuffle."""
+        return [*self.by, BAND] if self.bands else [*self.by]
 
     def accumulate(self, **totals: Running) -> "OrderedGroups":
         """Add a column for each running total."""
-        window = Window.partitionBy(*self.by).orderBy(*self.order)
-        columns = {name: total.over(window) for name, total in totals.items()}
-        return self._apply(
-            lambda rows: rows.withColumns(columns),
-            lambda rows: self._accumulate_bands(rows, totals),
-        )
+        window = Window.partitionBy(*self.unit).orderBy(*sort_keys(self.order))
+        within = {name: total.over(window) for name, total in totals.items()}
+        if self.bands is None:
+            return replace(self, marked=self._shuffled().withColumns(within))
+
+        carries = {f"_carry_{name}": total for name, total in totals.items()}
+        combined = {
+            name: total.combine(F.col(f"_carry_{name}"), F.col(name))
+            for name, total in totals.items()
+        }
+        carried = F.broadcast(_carried_over(self.bands.only_large(self.marked), carries))
+        rows = self._shuffled().withColumns(within).join(carried, [LARGE_GROUP, BAND], "left")
+        return replace(self, marked=rows.withColumns(combined).drop(*carries))
 
     def number(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1. Equal rows take consecutive numbers."""
         return self.accumulate(**{name: running_sum(F.lit(1))})
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Apply a step that works row by row, or that groups by ``by``, ``BAND`` and more."""
-        return self._apply(step, step)
+    def join(self, groups: DataFrame) -> "OrderedGroups":
+        """Keep the groups that have a row in ``groups``, and add that row's other columns."""
+        partners = self.bands.copy_to_each(groups) if self.bands else groups
+        return self.transform(lambda rows: rows.join(partners, self.unit))
+
+    def for_costly_work(self) -> "OrderedGroups":
+        """Keep all cores busy with whatever follows a running total, even if the rows are small."""
+        return replace(self, tasks=tasks_for_costly(self.marked.sparkSession, self.total))
 
-    def gather(self, piece: str) -> "OrderedGroups":
-        """Bring together the rows of each bounded ``piece`` of a group. Whole groups stay put."""
-        return self._apply(lambda rows: rows, lambda rows: rows.repartition(*self.by, piece))
+    def gather(self) -> "OrderedGroups":
+        """Shuffle now, so that the columns which the next steps add are never moved."""
+        return replace(self, marked=self._shuffled())
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        """Apply a step that filters rows or adds columns."""
+        return replace(self, marked=step(self.marked))
 
     def rows(self) -> DataFrame:
-        return union_all(side for side in (self.whole, self.banded) if side is not None).drop(BAND)
-
-    def _apply(self, to_whole: Callable, to_banded: Callable) -> "OrderedGroups":
-        return replace(
-            self,
-            whole=None if self.whole is None else to_whole(self.whole),
-            banded=None if self.banded is None else to_banded(self.banded),
-        )
-
-    def _accumulate_bands(self, rows: DataFrame, totals: dict[str, Running]) -> DataFrame:
-        band = [*self.by, BAND]
-        earlier = (
-            Window.partitionBy(*self.by).orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carries = {f"_carry_{name}": total for name, total in totals.items()}
-        # One row per band: at most twice the number of shuffle partitions.
-        carried = (
-            rows.groupBy(*band)
-            .agg(*(total.aggregate(total.value).alias(name) for name, total in carries.items()))
-            .withColumns(
-                {name: total.aggregate(name).over(earlier) for name, total in carries.items()}
-            )
-        )
-        window = Window.partitionBy(*band).orderBy(*self.order)
-        local = rows.withColumns({name: total.over(window) for name, total in totals.items()})
-        combined = {
-            name: total.combine(F.col(f"_carry_{name}"), F.col(name))
-            for name, total in totals.items()
-        }
-        joined = null_safe_join(local, F.broadcast(carried), band)
-        return joined.withColumns(combined).drop(*carries)
+        return self.marked.drop(LARGE_GROUP, BAND)
+
+    def _shuffled(self) -> DataFrame:
+        if self.tasks:
+            return self.marked.repartition(self.tasks, *self.unit)
+        # Bands that an earlier step has partitioned by group would otherwise stay together.
+        return self.marked.repartition(*self.unit) if self.bands else self.marked
 
 
-def group_sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*by).agg(F.count("*").alias("row_count"))
+def group_extent(rows: DataFrame, by: Sequence[str]) -> Extent:
+    return extent_of(rows.groupBy(*by).agg(F.count("*").alias("_rows")), "_rows")
 
 
 def in_order(
@@ -128,28 +132,18 @@ def in_order(
     by: Sequence[str],
     order: Order,
     *,
-    groups: DataFrame | None = None,
-    sizes: DataFrame | None = None,
-    head: Head | None = None,
+    extent: Extent | None = None,
+    tolerance: float = 1.0,
 ) -> OrderedGroups:
     """Lay out ``rows`` for running totals per ``by``, or over the whole table if that is empty.
 
     Args:
-        groups: One row per group to keep. Its other columns are added to the group's rows.
-        sizes: An upper bound on the ``row_count`` of every group in ``rows``, to spare counting.
-        head: Lets large groups of which only the first rows matter be cut short before sorting.
+        extent: An upper bound on the sizes of the groups, to spare counting them.
+        tolerance: How much of a task's share a group may take and still stay whole. Cutting
+            takes two more scans, so a lower value pays only if costly work on each row follows.
     """
-    small, large = _split_by_size(rows, by, groups, sizes)
-    if large is not None and head is not None:
-        heads = first_rows(large.where(head.suffices), by, order, head.length, BAND).drop(BAND)
-        large = large.where(~head.suffices).unionByName(heads)
-    return OrderedGroups(
-        by,
-        order,
-        # Shuffling here keeps later row-by-row steps, which widen the rows, after the shuffle.
-        whole=None if small is None else small.repartition(*by).withColumn(BAND, F.lit(0)),
-        banded=None if large is None else _cut_into_bands(large, by, order),
-    )
+    extent = extent or group_extent(rows, by)
+    return _lay_out(rows, by, order, _bands_if_needed(rows, by, order, extent, tolerance), extent)
 
 
 def with_position(
@@ -159,26 +153,19 @@ def with_position(
     return in_order(rows, by, order).number(name).rows()
 
 
-def with_rank(
-    rows: DataFrame, by: Sequence[str], keys: Sequence[str], name: str, descending: bool = False
-) -> DataFrame:
-    """``rank`` for groups of any size: 1 plus the number of rows with strictly earlier ``keys``."""
-    order = [F.desc(key) if descending else F.asc(key) for key in keys]
-    small, large = _split_by_size(rows, by, None, None)
-    ranked = []
-    if small is not None:
-        window = Window.partitionBy(*by).orderBy(*order)
-        ranked.append(small.withColumn(name, F.rank().over(window).cast("long")))
-    if large is not None:
-        ties = large.groupBy(*by, *keys).agg(F.count("*").alias("_ties"))
-        ranks = (
-            OrderedGroups(by, order, None, _cut_into_bands(ties, by, order))
-            .accumulate(_through=running_sum("_ties"))
-            .rows()
-            .select(*by, *keys, (F.col("_through") - F.col("_ties") + 1).alias(name))
-        )
-        ranked.append(null_safe_join(large, ranks, [*by, *keys]))
-    return union_all(ranked)
+def with_rank(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """``rank`` for groups of any size: 1 plus the number of rows that come strictly earlier."""
+    extent = group_extent(rows, by)
+    bands = _bands_if_needed(rows, by, order, extent)
+    if bands is None or not bands.has_heavy_ties:
+        rank = _Rank(F.lit(1), F.sum, _add, inclusive=True)
+        return _lay_out(rows, by, order, bands, extent).accumulate(**{name: rank}).rows()
+
+    key = [*by, *sort_columns(order)]
+    ties = materialize(rows.groupBy(*key).agg(F.count("*").alias("_ties")))
+    counted = in_order(ties, by, order).accumulate(_through=running_sum("_ties")).rows()
+    ranks = counted.select(*key, (F.col("_through") - F.col("_ties") + 1).alias(name))
+    return null_safe_join(rows, ranks, key)
 
 
 def first_rows(
@@ -188,7 +175,7 @@ def first_rows(
 
     Spark applies such a limit in every task before the shuffle, so a large group is never moved.
     """
-    window = Window.partitionBy(*by).orderBy(*order)
+    window = Window.partitionBy(*by).orderBy(*sort_keys(order))
     return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= count)
 
 
@@ -198,40 +185,39 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFram
         raise ValueError("limit and offset must not be negative")
     end = offset + limit
     if end <= task_share(rows.sparkSession, 0):
-        position = F.row_number().over(Window.orderBy(*order)).cast("long")
-        numbered = rows.orderBy(*order).limit(end).withColumn("position", position)
+        keys = sort_keys(order)
+        position = F.row_number().over(Window.orderBy(*keys)).cast("long")
+        numbered = rows.orderBy(*keys).limit(end).withColumn("position", position)
     else:
         # Everything before a deep page would be too much for the one task that ends a top-k.
         numbered = with_position(rows, [], order)
     return numbered.where(F.col("position").between(offset + 1, end))
 
 
-def _split_by_size(
-    rows: DataFrame, by: Sequence[str], groups: DataFrame | None, sizes: DataFrame | None
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of groups that fit in one task, and the rows of groups that do not."""
-    if not by:
-        return None, rows
-    sizes = group_sizes(rows, by) if sizes is None else sizes
-    largest, total = sizes.agg(F.max("row_count"), F.sum("row_count")).first()
-    share = task_share(rows.sparkSession, total or 0)
-    small, large = rows, None
-    if (largest or 0) > share:
-        hot = materialize(sizes.where(F.col("row_count") > share).select(*by))
-        wanted = hot if groups is None else null_safe_join(groups, F.broadcast(hot), by, "semi")
-        small = null_safe_join(rows, F.broadcast(hot), by, "anti")
-        large = null_safe_join(rows, F.broadcast(wanted), by)
-    return (small if groups is None else small.join(groups, list(by))), large
-
-
-def _cut_into_bands(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``BAND``, which never decreases along a group's order.
-
-    The source partition breaks ties, so even copies of one row are spread out. The range bounds
-    come from a sample, so the result is written: every reader must see the same bands.
-    """
-    return materialize(
-        rows.withColumn(BAND, F.spark_partition_id())
-        .repartitionByRange(*by, *order, BAND)
-        .withColumn(BAND, F.spark_partition_id())
+def _bands_if_needed(
+    rows: DataFrame, by: Sequence[str], order: Order, extent: Extent, tolerance: float = 1.0
+) -> Bands | None:
+    if extent.largest <= task_share(rows.sparkSession, extent.total) * tolerance:
+        return None
+    return choose_bands(rows, by, order, extent.total)
+
+
+def _lay_out(
+    rows: DataFrame, by: Sequence[str], order: Order, bands: Bands | None, extent: Extent
+) -> OrderedGroups:
+    return OrderedGroups(bands.mark(rows) if bands else rows, by, order, bands, extent.total)
+
+
+def _carried_over(marked: DataFrame, totals: dict[str, Running]) -> DataFrame:
+    """One row per band, with the totals over the bands before it in its group."""
+    group = Window.partitionBy(LARGE_GROUP).orderBy(BAND)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        marked.groupBy(LARGE_GROUP, BAND)
+        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        .withColumns({name: total.aggregate(name).over(earlier) for name, total in totals.items()})
     )
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import DRY_RUN, FAILED, SUCCESS, has_status
 from slicepost.functions.times import iso_text, long_date_text, whole_seconds
+from slicepost.operators.bands import Descending
 from slicepost.operators.joins import null_safe_join, union_all
 from slicepost.operators.ordering import page
+from slicepost.operators.sizing import fits_broadcast
 from slicepost.plans.recipients import recipient_stats
 from slicepost.sources.namespaces import Source, read_table
 from slicepost.sources.tables import AUDIT_LOG, RECIPIENTS
@@ -57,7 +59,7 @@ def audit_page(
     """
     shown = ["delivery_id", *_WHO_AND_WHAT, "row_count", "status", "execution_duration_ms"]
     rows = audit_by_status(spark, source, status).select(*shown, "delivered_at")
-    return page(rows, [F.desc("delivered_at"), *shown], limit, offset).select(
+    return page(rows, [Descending("delivered_at"), *shown], limit, offset).select(
         "position",
         *shown,
         iso_text("delivered_at").alias("delivered_at"),
@@ -81,7 +83,7 @@ def recent_deliveries(spark: SparkSession, source: Source, limit: int = 20) -> D
     """The newest audit rows, as a check after a run."""
     shown = [*_WHO_AND_WHAT, "row_count", "file_size_bytes", "status", "execution_duration_ms"]
     rows = read_table(spark, source, AUDIT_LOG).select("delivered_at", "delivery_id", *shown)
-    newest = page(rows, [F.desc("delivered_at"), "delivery_id", *shown], limit)
+    newest = page(rows, [Descending("delivered_at"), "delivery_id", *shown], limit)
     return newest.select(F.col("position").cast("int"), "delivered_at", *shown)
 
 
@@ -101,20 +103,16 @@ def delivery_history(
     if before is not None:
         log = log.where(F.col("delivered_at") < before)
 
-    config = read_table(spark, source, RECIPIENTS)
-    config = config.withColumnRenamed("filter_value", "region_filter")
-    state = F.when(F.bool_or("is_active"), "active").otherwise("inactive").alias("recipient_state")
-    # The three lookups run on the log's distinct identities, so its rows are joined only once.
-    identity = ["recipient_id", "email", "region_filter"]
-    present = log.select(*identity).distinct()
-    present = present.join(config.groupBy("recipient_id").agg(state), "recipient_id", "left")
-    for flag, column in {"same_address": "email", "same_filter": "region_filter"}.items():
-        current = config.select("recipient_id", column, F.lit(True).alias(flag)).distinct()
-        present = null_safe_join(present, current, ["recipient_id", column], "left")
-
-    missing = {"recipient_state": "deleted", "same_address": False, "same_filter": False}
     rows = log.select("delivery_id", "recipient_id", *_WHO_AND_WHAT, "status", "delivered_at")
-    return null_safe_join(rows, present.fillna(missing), identity)
+    config = read_table(spark, source, RECIPIENTS).select(
+        "recipient_id", "email", F.col("filter_value").alias("region_filter"), "is_active"
+    )
+    if fits_broadcast(config):
+        return _with_present_state(rows, F.broadcast(config))
+    # The lookups run on the log's distinct identities, so that its rows are shuffled only once.
+    identity = ["recipient_id", "email", "region_filter"]
+    present = _with_present_state(log.select(*identity).distinct(), config)
+    return null_safe_join(rows, present, identity)
 
 
 def timestamp_formats(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,6 +125,17 @@ def timestamp_formats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _with_present_state(logged: DataFrame, config: DataFrame) -> DataFrame:
+    state = F.when(F.bool_or("is_active"), "active").otherwise("inactive").alias("recipient_state")
+    states = config.groupBy("recipient_id").agg(state)
+    logged = null_safe_join(logged, states, ["recipient_id"], "left")
+    for flag, column in {"same_address": "email", "same_filter": "region_filter"}.items():
+        current = config.select("recipient_id", column, F.lit(True).alias(flag)).distinct()
+        logged = null_safe_join(logged, current, ["recipient_id", column], "left")
+    missing = {"recipient_state": "deleted", "same_address": False, "same_filter": False}
+    return logged.fillna(missing)
+
+
 def _audit_figures(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, AUDIT_LOG).agg(
         F.count("*").alias("total_deliveries"),

@@ -22,7 +22,7 @@ from slicepost.sources.tables import AUDIT_LOG, PORTFOLIOS, RECIPIENTS, REQUESTS
 
 def filter_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Compare what the standard run sends each recipient with what their conditions allow."""
-    burst = active_burst(spark, source, mode=FilterMode.FILTERS)
+    burst = active_burst(spark, source, mode=FilterMode.FILTERS, prune=False)
     sizes = slice_sizes(open_namespace(spark, source).read)
 
     def allowed_by_region(sliced: SlicedReport) -> DataFrame:
@@ -121,10 +121,11 @@ def audit_review_sample(
 def recipient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the recipient ids that ever shared an address, directly or through other ids."""
     address = F.nullif(folded("email"), F.lit("")).alias("address")
-    uses = union_all(
-        read_table(spark, source, table).select("recipient_id", address)
+    spellings = union_all(
+        read_table(spark, source, table).select("recipient_id", "email")
         for table in (RECIPIENTS, AUDIT_LOG)
     ).distinct()
+    uses = materialize(spellings.select("recipient_id", address).distinct())
     # An address links its ids to the first of them, not to each other: a star instead of all pairs.
     owners = uses.groupBy("address").agg(F.min("recipient_id").alias("other"))
     links = materialize(

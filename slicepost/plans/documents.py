@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import CSV, EXCEL, PDF
-from slicepost.functions.numbers import cell_text
-from slicepost.functions.text import label, label_of
+from slicepost.functions.numbers import cell_text, plain_text
+from slicepost.functions.sql import collect_in_order
+from slicepost.functions.text import label_of
 from slicepost.operators.joins import union_all
+from slicepost.operators.sizing import extent_of
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import active_burst, read_active
 from slicepost.rendering import csv, workbook
@@ -33,7 +35,7 @@ def html_reports(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Write every active recipient's mail body to a table."""
-    documents = html_documents(active_burst(spark, source), F.lit(run_time)).select(
+    documents = html_documents(active_burst(spark, source), run_time).select(
         "recipient_id",
         label_of("report_type").alias("title"),
         "filter_text",
@@ -64,7 +66,7 @@ def report_preview(
         # As a literal the value reaches the scan, which can then skip files and row groups.
         return read_table(spark, source, table).where(F.col(report.burst_column) == F.lit(value))
 
-    documents = html_documents(plan_burst(chosen, read_slice, [report]), F.lit(run_time))
+    documents = html_documents(plan_burst(chosen, read_slice, [report], prune=False), run_time)
     size = F.octet_length("html").cast("long").alias("html_bytes")
     return documents.select(*identity, "row_count", "html", size)
 
@@ -76,11 +78,14 @@ def csv_attachments(
 
     The table holds each file in parts that give the whole when joined by ``first_line``.
     """
-    parts = active_burst(spark, source, only_format=CSV).across_reports(
-        lambda sliced: render_parts(
-            sliced, sliced.slices(), csv=csv.rendering(sliced.fields, F.lit(True))
-        )
-    )
+
+    def with_header(sliced: SlicedReport) -> DataFrame:
+        slices = sliced.slices().select(*SLICE_KEY)
+        header = {"first_line": F.lit(0), "csv": F.lit(csv.header(sliced.fields))}
+        records = render_parts(sliced, slices.select(SLICE), csv=csv.rendering(sliced.fields))
+        return records.unionByName(slices.withColumns(header))
+
+    parts = active_burst(spark, source, only_format=CSV).across_reports(with_header)
     written = output_folder(spark, "csv", output_dir).write_documents(
         parts.select("report_type", sliced_value(), "first_line", "csv")
     )
@@ -100,7 +105,7 @@ def excel_attachments(
             *SLICE_KEY,
             sliced_value(),
             workbook.sheet_name("report_type").alias("sheet_name"),
-            F.lit([label(column.name) for column in sliced.fields]).alias("headers"),
+            F.expr(workbook.headers(sliced.fields)).alias("headers"),
             "row_count",
             F.col("total_collected").alias("collected_total"),
             workbook.exceeds_sheet().alias("too_large"),
@@ -109,15 +114,18 @@ def excel_attachments(
     sheets = materialize(burst.across_reports(describe))
 
     def parts(sliced: SlicedReport) -> DataFrame:
-        own, sheet = sliced.own(sheets), workbook.rendering(sliced.fields, F.lit(True))
-        return render_parts(sliced, own.where(~F.col("too_large")).select(SLICE), own, sheet=sheet)
-
-    file = workbook.file_from_parts("sheet").alias("workbook")
-    files = burst.across_reports(parts).groupBy(*SLICE_KEY).agg(file)
-    described = sheets.join(files.hint("merge"), SLICE_KEY, "left").drop(SLICE)
-    return output_folder(spark, "workbooks", output_dir).write_documents(
-        described.withColumnRenamed("row_count", "data_rows")
+        fitting, sheet = sliced.own(sheets).where("NOT too_large"), workbook.rendering(sliced.fields)
+        extent = extent_of(fitting, "row_count")
+        return render_parts(sliced, fitting.select(SLICE), extent, sheet=sheet)
+
+    in_order = F.expr(collect_in_order("sheet", "first_line")).alias("parts")
+    gathered = burst.across_reports(parts).groupBy(*SLICE_KEY).agg(in_order)
+    files = (
+        sheets.join(gathered.hint("merge"), SLICE_KEY, "left")
+        .withColumn("workbook", workbook.file_from_parts("parts", "if(too_large, NULL, headers)"))
+        .withColumnRenamed("row_count", "data_rows")
     )
+    return output_folder(spark, "workbooks", output_dir).write_documents(files.drop(SLICE, "parts"))
 
 
 def pdf_attachments(
@@ -131,9 +139,8 @@ def pdf_attachments(
 
     There is one row per recipient and volume. All but very long reports have a single volume.
     """
-    output = output_folder(spark, "pdf", output_dir)
     burst = active_burst(spark, source, only_format=PDF)
-    files = pdf_documents(burst, F.lit(run_time), output / "volumes", pages_per_volume).select(
+    files = pdf_documents(burst, run_time, pages_per_volume).select(
         "recipient_id",
         "report_type",
         "filter_value",
@@ -144,7 +151,7 @@ def pdf_attachments(
         F.length("pdf").cast("long").alias("pdf_bytes"),
         "pdf",
     )
-    return (output / "files").write_documents(files)
+    return output_folder(spark, "pdf", output_dir).write_documents(files)
 
 
 def report_folder_export(
@@ -159,9 +166,9 @@ def report_folder_export(
     rows = (
         sliced.in_order(sliced.slices().select(SLICE))
         .number("position")
-        .transform(lambda numbered: numbered.withColumn("file_no", file_no))
-        .gather("file_no")
         .rows()
+        .withColumn("file_no", file_no)
+        .repartition(SLICE, "file_no")
     )
     target = output_folder(spark, "export", output_dir)
     write_csv_folders(rows.withColumn("report", folder_name(F.col("region"))), PORTFOLIOS, target)
@@ -185,8 +192,8 @@ def payload_sizes(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """The size in bytes of each active recipient's rendered body and attachment."""
-    work = output_folder(spark, "payloads", output_dir)
-    packages = render_packages(active_burst(spark, source), F.lit(run_time), work)
+    large_files = output_folder(spark, "large-files", output_dir)
+    packages = render_packages(active_burst(spark, source), run_time, large_files)
     return packages.where(F.col("error_message").isNull()).select(
         "recipient_id",
         "report_type",
@@ -203,7 +210,7 @@ def cell_formatting(spark: SparkSession, source: Source) -> DataFrame:
 
     def cells(report: Report) -> DataFrame:
         rows = report.shape(read_table(spark, source, report.source))
-        texts = F.array(*(cell_text(column) for column in rows.schema))
+        texts = F.array(*(F.expr(cell_text(column)) for column in rows.schema))
         return rows.select(F.lit(report.name).alias("report_type"), texts.alias("cells"))
 
     return union_all(map(cells, STANDARD_REPORTS))
@@ -221,10 +228,12 @@ def column_widths(spark: SparkSession, source: Source) -> DataFrame:
     """The fitted width of each column of every requested workbook."""
 
     def widths(sliced: SlicedReport) -> DataFrame:
-        longest = F.array(*(F.max(workbook.text_length(column)) for column in sliced.fields))
+        lengths = (workbook.text_length(column, plain_text(column)) for column in sliced.fields)
+        longest = F.array(*(F.expr(f"max({length})") for length in lengths))
+        labels = workbook.headers(sliced.fields)
         columns = F.arrays_zip(
-            F.lit([label(column.name) for column in sliced.fields]).alias("header"),
-            workbook.column_widths(sliced.fields, F.col("longest")).alias("width"),
+            F.expr(labels).alias("header"),
+            F.expr(workbook.column_widths(labels, "longest")).alias("width"),
         )
         figures = sliced.figures(longest.alias("longest"))
         return figures.select("report_type", sliced_value(), columns.alias("columns"))

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicepost.concurrency import map_concurrently
 from slicepost.operators import feed
 from slicepost.operators.joins import union_all
 from slicepost.plans import DEFAULT_RUN_TIME
@@ -35,8 +36,9 @@ def setup_and_load(spark: SparkSession, source: Source, namespace: str | None =
     """Create the four report tables in a catalog namespace, load three, and count their rows."""
     target = _catalog(spark, namespace)
     target.create(*REPORT_TABLES)
-    for table in LOADED_TABLES:
-        target.load(table, read_table(spark, source, table))
+    map_concurrently(
+        spark, lambda table: target.load(table, read_table(spark, source, table)), LOADED_TABLES
+    )
     # Counting after a second creation shows that setting up again leaves loaded tables alone.
     target.create(*REPORT_TABLES)
     return table_row_counts(spark, target)
@@ -100,31 +102,32 @@ def portfolio_feed_load(
     """
     versions = Versions(output_folder(spark, "portfolio-load", output_dir))
     if not versions.committed():
-        with versions.commit() as version:
-            (version / PORTFOLIOS.name).write(read_table(spark, source, PORTFOLIOS))
+        versions.publish({PORTFOLIOS.name: read_table(spark, source, PORTFOLIOS)})
 
-    checked = materialize(feed.check_lines(read_table(spark, source, PORTFOLIO_FEED)))
+    checked = feed.check_lines(read_table(spark, source, PORTFOLIO_FEED))
     loaded = versions.appended("lines", checked.select("line_id").schema)
     fresh = checked.join(loaded, "line_id", "anti")
-    with versions.commit() as version:
-        (version / PORTFOLIOS.name).write(feed.accepted_lines(fresh).select(PORTFOLIOS.columns))
-        (version / "quarantine").write(feed.rejected_lines(fresh))
-        (version / "lines").write(fresh.select("line_id"))
+    versions.publish(
+        {
+            PORTFOLIOS.name: feed.accepted_lines(fresh).select(PORTFOLIOS.columns),
+            "quarantine": feed.rejected_lines(fresh),
+            "lines": fresh.select("line_id"),
+        }
+    )
 
     accepted = F.col("bad_column").isNull().alias("accepted")
-    return feed.typed_lines(checked).select("line_id", accepted, "bad_column", *PORTFOLIOS.columns)
+    return checked.select("line_id", accepted, "bad_column", *PORTFOLIOS.columns)
 
 
 def portfolio_feed_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Write the portfolios with the feed merged in, the latest good line of each key winning."""
-    checked = materialize(feed.check_lines(read_table(spark, source, PORTFOLIO_FEED)))
-    winners = feed.latest_per_key(feed.accepted_lines(checked))
-    merged = feed.upsert(read_table(spark, source, PORTFOLIOS), winners)
-    with Versions(output_folder(spark, "portfolio-merge", output_dir)).commit() as version:
-        (version / "quarantine").write(feed.rejected_lines(checked))
-        return (version / PORTFOLIOS.name).write(merged)
+    checked = feed.check_lines(read_table(spark, source, PORTFOLIO_FEED))
+    merged = feed.upsert(read_table(spark, source, PORTFOLIOS), feed.latest_per_key(checked))
+    versions = Versions(output_folder(spark, "portfolio-merge", output_dir))
+    versions.publish({PORTFOLIOS.name: merged, "quarantine": feed.rejected_lines(checked)})
+    return versions.latest(PORTFOLIOS.name, merged)
 
 
 def changed_report_refresh(
@@ -139,8 +142,7 @@ def changed_report_refresh(
     """
     tables = open_namespace(spark, source)
     facts = tables.read(PORTFOLIOS)
-    accepted = feed.accepted_lines(feed.check_lines(tables.read(PORTFOLIO_FEED)))
-    winners = materialize(feed.latest_per_key(accepted))
+    winners = feed.latest_per_key(feed.check_lines(tables.read(PORTFOLIO_FEED)))
 
     region = F.col("region").alias("filter_value")
     touched = winners.groupBy(region).agg(F.count("*").alias("changed_keys"))
@@ -155,7 +157,7 @@ def changed_report_refresh(
     )
     merged = feed.upsert(facts, winners).drop("change")
     burst = plan_burst(recipients, lambda table: merged, [PORTFOLIO_SUMMARY])
-    refreshed = html_documents(burst, F.lit(run_time)).select(
+    refreshed = html_documents(burst, run_time).select(
         "recipient_id",
         "filter_value",
         "changed_keys",

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicepost.functions.times import month_number
+from slicepost.operators.bands import Descending
 from slicepost.operators.ordering import in_order, with_rank
+from slicepost.operators.sizing import extent_of
 from slicepost.sources.namespaces import Source, read_table
 from slicepost.sources.storage import materialize
 from slicepost.sources.tables import COLLECTIONS, PORTFOLIOS
@@ -53,7 +55,7 @@ def latest_portfolio_balances(spark: SparkSession, source: Source) -> DataFrame:
         .drop("age")
         .withColumn("change_eur", F.col("balance_eur") - F.col("previous_balance_eur"))
     )
-    return with_rank(latest, ["region"], ["balance_eur"], "region_rank", descending=True)
+    return with_rank(latest, ["region"], [Descending("balance_eur")], "region_rank")
 
 
 def portfolio_balance_percentiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +68,7 @@ def portfolio_balance_percentiles(spark: SparkSession, source: Source) -> DataFr
     balances = read_table(spark, source, PORTFOLIOS).select(
         "region", F.col("total_outstanding_eur").alias("balance")
     )
-    sizes = balances.groupBy("region").agg(F.count("*").alias("portfolios"))
+    sizes = materialize(balances.groupBy("region").agg(F.count("*").alias("portfolios")))
 
     def percentile(share: float) -> Column:
         place = share * (F.col("portfolios") - 1)
@@ -77,7 +79,8 @@ def portfolio_balance_percentiles(spark: SparkSession, source: Source) -> DataFr
         return F.when(low == high, low).otherwise(low + (high - low) * (place - F.floor(place)))
 
     return (
-        in_order(balances, ["region"], ["balance"], groups=sizes)
+        in_order(balances, ["region"], ["balance"], extent=extent_of(sizes, "portfolios"))
+        .join(sizes)
         .number("position")
         .rows()
         .groupBy("region", "portfolios")

@@ -17,7 +17,7 @@ from slicepost.functions.deliveries import (
 )
 from slicepost.functions.times import local_date, utc_date, week_start
 from slicepost.operators.attempts import with_next_success
-from slicepost.operators.joins import fan_out
+from slicepost.operators.joins import fan_out, maybe_repeated
 from slicepost.operators.ordering import in_order, running_max, running_sum
 from slicepost.plans.common import read_active
 from slicepost.reports.bursting import slice_sizes
@@ -40,7 +40,9 @@ def run_history(spark: SparkSession, source: Source, gap_minutes: int = 30) -> D
     gap = gap_minutes * 60_000_000
     instant = F.unix_micros("delivered_at")
     log = read_table(spark, source, AUDIT_LOG).withColumn("slot", instant - F.pmod(instant, gap))
-    slots = log.groupBy("slot").agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
+    slots = materialize(
+        log.groupBy("slot").agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
+    )
     continues = F.col("first") - F.col("previous") <= gap
     runs = (
         in_order(slots, [], ["slot"])
@@ -99,9 +101,10 @@ def missed_deliveries(
 
 def duplicate_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Mailboxes that were sent the same report more than once in a day."""
+    same_mail = [DAY, "email", "report_type", "region_filter", "format"]
     return (
-        _sent(spark, source)
-        .groupBy(DAY, "email", "report_type", "region_filter", "format")
+        maybe_repeated(_sent(spark, source), same_mail)
+        .groupBy(*same_mail)
         .agg(
             F.count_distinct("delivery_id").alias("sends"),
             F.count_distinct("recipient_id").alias("recipient_ids"),

@@ -6,11 +6,12 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicepost.concurrency import map_concurrently
 from slicepost.functions.deliveries import CSV, EXCEL, PDF
 from slicepost.functions.filters import read_filters
 from slicepost.functions.text import folded
 from slicepost.operators.feed import PORTFOLIO_KEY
-from slicepost.operators.joins import null_safe_join
+from slicepost.operators.joins import maybe_repeated, null_safe_join, union_all
 from slicepost.plans.common import read_active
 from slicepost.reports.bursting import slice_sizes
 from slicepost.reports.catalog import STANDARD_REPORTS
@@ -37,7 +38,7 @@ def config_validation(spark: SparkSession, source: Source) -> DataFrame:
         "unknown_report": ~known,
         "unknown_format": ~F.col("format").isin(PDF, CSV, EXCEL),
         "bad_address": ~F.col("email").rlike(_ADDRESS),
-        "bad_filters": (F.col("filters") != "") & ~read_filters(F.col("filters"))["complete"],
+        "bad_filters": (F.col("filters") != "") & ~read_filters("filters")["complete"],
         "empty_report": known & F.col("row_count").isNull(),
         "double_subscription": F.col("doubled"),
     }
@@ -59,7 +60,7 @@ def filter_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The columns and operators that stored filters depend on, to see before a schema changes."""
     return (
         read_table(spark, source, RECIPIENTS)
-        .withColumn("stored", read_filters(F.col("filters")))
+        .withColumn("stored", read_filters("filters"))
         .select("*", F.inline(F.when(F.col("stored.complete"), F.col("stored.conditions"))))
         .groupBy("report_type", F.col("column").alias("column_name"), "operator")
         .agg(
@@ -83,28 +84,35 @@ def fact_validation(spark: SparkSession, source: Source) -> DataFrame:
             "negative_amounts": reduce(or_, amounts),
             "zero_divisors": F.col(divisor) == 0,
         }
-        copies = F.col("count")
-        keys = (
-            read_table(spark, source, table)
+        facts = read_table(spark, source, table)
+        totals = facts.groupBy("region").agg(
+            F.count("*").alias("total_rows"),
+            *(F.count_if(test).alias(name) for name, test in faults.items()),
+        )
+        repeats = (
+            maybe_repeated(facts, key)
             .groupBy(*table.columns)
             .count()
             .groupBy(*key)
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+            .groupBy("region")
             .agg(
-                F.sum(copies).alias("rows"),
-                F.count("*").alias("variants"),
-                *(F.sum(copies * test.cast("int")).alias(name) for name, test in faults.items()),
+                F.sum(F.col("rows") - F.col("variants")).alias("repeated_rows"),
+                F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
             )
         )
-        return keys.groupBy(F.lit(table.name).alias("table_name"), "region").agg(
-            F.sum("rows").alias("total_rows"),
-            F.sum(F.col("rows") - F.col("variants")).alias("repeated_rows"),
-            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
-            *(F.sum(name).alias(name) for name in faults),
+        return (
+            totals.join(repeats, "region", "left")
+            .fillna(0)
+            .withColumn("table_name", F.lit(table.name))
+            .select("table_name", "region", "total_rows", *repeats.columns[1:], *faults)
         )
 
-    portfolios = profile(PORTFOLIOS, PORTFOLIO_KEY, "collection_rate", "total_outstanding_eur")
-    collections = profile(COLLECTIONS, ["region", "month_date"], "recovery_rate", "new_cases")
-    return portfolios.unionByName(collections)
+    checks = [
+        (PORTFOLIOS, PORTFOLIO_KEY, "collection_rate", "total_outstanding_eur"),
+        (COLLECTIONS, ["region", "month_date"], "recovery_rate", "new_cases"),
+    ]
+    return union_all(map_concurrently(spark, lambda check: profile(*check), checks))
 
 
 def region_coverage(spark: SparkSession, source: Source) -> DataFrame:

@@ -25,7 +25,7 @@ _JOURNAL = "journal"
 def recipient_list(spark: SparkSession, source: Source) -> DataFrame:
     """All recipients with their position in id order and their stored filters parsed."""
     ranked = with_rank(read_table(spark, source, RECIPIENTS), [], ["recipient_id"], "position")
-    parsed = filters.read_filters(F.col("filters"))["conditions"].alias("filters_parsed")
+    parsed = filters.read_filters("filters")["conditions"].alias("filters_parsed")
     return ranked.select("position", *RECIPIENTS.columns, parsed)
 
 
@@ -74,7 +74,7 @@ def next_recipient_id(spark: SparkSession, source: Source) -> DataFrame:
 def parse_filters(spark: SparkSession, source: Source) -> DataFrame:
     """Each recipient's stored conditions, and whether the stored text is a complete list."""
     config = read_table(spark, source, RECIPIENTS)
-    return config.withColumn("stored", filters.read_filters(F.col("filters"))).select(
+    return config.withColumn("stored", filters.read_filters("filters")).select(
         "recipient_id",
         "filters",
         F.col("stored.conditions").alias("filters_parsed"),
@@ -174,7 +174,9 @@ def _config_and_requests(spark: SparkSession, source: Source) -> tuple[DataFrame
 def _publish(
     config: DataFrame, output_dir: str | None, set_aside: DataFrame | None = None
 ) -> DataFrame:
-    with Versions(output_folder(config.sparkSession, "config", output_dir)).commit() as version:
-        if set_aside is not None:
-            (version / SET_ASIDE).write(set_aside)
-        return (version / RECIPIENTS.name).write(config.select(RECIPIENTS.columns))
+    tables = {RECIPIENTS.name: config.select(RECIPIENTS.columns)}
+    if set_aside is not None:
+        tables[SET_ASIDE] = set_aside
+    versions = Versions(output_folder(config.sparkSession, "config", output_dir))
+    versions.publish(tables)
+    return versions.latest(RECIPIENTS.name, tables[RECIPIENTS.name])

@@ -93,9 +93,8 @@ def report_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def report_row_positions(spark: SparkSession, source: Source) -> DataFrame:
     """``report_order`` with whether a mail body shows the row, and whether it is shaded."""
-    position = F.col("position")
     return report_order(spark, source).withColumns(
-        {"shown": position <= BODY_ROWS, "shaded": is_shaded(position)}
+        {"shown": F.col("position") <= BODY_ROWS, "shaded": F.expr(is_shaded("position"))}
     )
 
 
@@ -108,7 +107,7 @@ def report_top_rows(spark: SparkSession, source: Source) -> DataFrame:
             "report_type",
             "region",
             "position",
-            is_shaded(F.col("position")).alias("shaded"),
+            F.expr(is_shaded("position")).alias("shaded"),
             "month_date",
             counterpart(sliced.report, "name"),
             counterpart(sliced.report, "amount_eur"),
@@ -176,7 +175,7 @@ def supplier_statements(
         F.lit("HTML").alias("format"),
     )
     burst = plan_burst(recipients, tables.read, [SUPPLIER_STATEMENT])
-    statements = html_documents(burst, F.lit(run_time)).select(
+    statements = html_documents(burst, run_time).select(
         "recipient_id",
         "recipient_name",
         F.lit(SUPPLIER_STATEMENT.title).alias("title"),

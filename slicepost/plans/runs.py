@@ -271,9 +271,8 @@ def attachment_names(
 ) -> DataFrame:
     """The name of each active recipient's attachment, and the form in which mail carries it."""
     name = deliveries.attachment_name(F.lit(run_time))
-    return read_active(spark, source).select(
-        "recipient_id", name.alias("attachment_name"), safe_file_name(name).alias("file_name")
-    )
+    named = read_active(spark, source).select("recipient_id", name.alias("attachment_name"))
+    return named.withColumn("file_name", F.expr(safe_file_name("attachment_name")))
 
 
 def delivery_ids(

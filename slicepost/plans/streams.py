@@ -1,7 +1,8 @@
-"""Back-filling the streaming jobs from existing tables.
+"""Bringing the tables of the streaming jobs up to date.
 
-Each function streams a whole table through its job and returns the table that the job keeps. The
-job can then go on from ``output_dir``, with new files put into its ``inbox``.
+Each function streams its source table until it has caught up, stops, and returns the table that the
+job keeps. Called again with the same ``output_dir``, it resumes from the saved progress and takes
+only the files that were appended since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,6 @@ from slicepost.sources.storage import output_folder
 from slicepost.sources.tables import RECIPIENTS
 from slicepost.streaming.audit import AuditIngest, AuditStats, FailureRecovery, RecipientStatus
 from slicepost.streaming.facts import LiveBurst, RunningKpis
-from slicepost.streaming.inbox import backfill
-from slicepost.streaming.job import StreamJob
 from slicepost.streaming.recipients import RequestMerge
 
 
@@ -21,28 +20,28 @@ def stream_audit_ingest(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """An audit table with each distinct arriving row exactly once."""
-    return _backfill(AuditIngest(output_folder(spark, "audit-ingest", output_dir)), source)
+    return AuditIngest(output_folder(spark, "audit-ingest", output_dir)).catch_up(source)
 
 
 def stream_audit_stats(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Delivery counts for every five minutes, with an alert when many fail."""
-    return _backfill(AuditStats(output_folder(spark, "audit-stats", output_dir)), source)
+    return AuditStats(output_folder(spark, "audit-stats", output_dir)).catch_up(source)
 
 
 def stream_recipient_status(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each recipient's last attempt, last success and failures since then."""
-    return _backfill(RecipientStatus(output_folder(spark, "recipient-status", output_dir)), source)
+    return RecipientStatus(output_folder(spark, "recipient-status", output_dir)).catch_up(source)
 
 
 def stream_failure_recovery(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each failed delivery with the success that made up for it within four days."""
-    return _backfill(FailureRecovery(output_folder(spark, "recovery", output_dir)), source)
+    return FailureRecovery(output_folder(spark, "recovery", output_dir)).catch_up(source)
 
 
 def stream_recipient_requests(
@@ -50,7 +49,7 @@ def stream_recipient_requests(
 ) -> DataFrame:
     """The existing recipients after all arriving updates, toggles and deletes."""
     folder = output_folder(spark, "request-merge", output_dir)
-    return _backfill(RequestMerge(folder, read_table(spark, source, RECIPIENTS)), source)
+    return RequestMerge(folder, read_table(spark, source, RECIPIENTS)).catch_up(source)
 
 
 def stream_portfolio_kpis(
@@ -58,15 +57,11 @@ def stream_portfolio_kpis(
 ) -> DataFrame:
     """Every region's portfolio KPIs, kept current as fact rows arrive."""
     folder = output_folder(spark, "running-kpis", output_dir)
-    return _backfill(RunningKpis(folder, PORTFOLIO_SUMMARY), source)
+    return RunningKpis(folder, PORTFOLIO_SUMMARY).catch_up(source)
 
 
 def stream_burst(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Each arriving collection result, routed at once to its subscribers."""
     folder = output_folder(spark, "live-burst", output_dir)
     config = read_table(spark, source, RECIPIENTS)
-    return _backfill(LiveBurst(folder, COLLECTION_REPORT, config), source)
-
-
-def _backfill(job: StreamJob, source: Source) -> DataFrame:
-    return backfill(job, read_table(job.spark, source, job.source))
+    return LiveBurst(folder, COLLECTION_REPORT, config).catch_up(source)

@@ -6,21 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicepost.functions.numbers import plain_text
-from slicepost.functions.text import concat_in_order, constant, joined, replace_each
-from slicepost.rendering.parts import POSITION, Rendering
+from slicepost.functions import sql
+from slicepost.functions.numbers import is_free_text
+from slicepost.functions.sql import Sql
+from slicepost.rendering.parts import POSITION, Rendering, plain
 
 LINE_END = "\r\n"
 
+_NEEDS_QUOTES = r'[",\r\n]'
+
 # One record: unquoted runs and quoted runs up to a line end.
 _RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 
 
-def rendering(fields: Sequence[T.StructField], needed: Column) -> Rendering:
-    """CSV text for the slices where it is ``needed``."""
-    header = ",".join(column.name for column in fields) + LINE_END
-    record = joined(F.concat_ws(",", *map(_field, fields)), LINE_END)
-    return Rendering(F.when(needed, header), concat_in_order(record, POSITION, needed))
+def header(fields: Sequence[T.StructField]) -> str:
+    return ",".join(column.name for column in fields) + LINE_END
+
+
+def rendering(fields: Sequence[T.StructField], needed: Sql = "true") -> Rendering:
+    """The records that follow the ``header``."""
+    record = sql.template("{fields}" + LINE_END, fields=sql.separated("','", map(_field, fields)))
+    records = F.expr(sql.concat_in_order("_record", POSITION))
+    return Rendering(needed, {"_record": record}, records, is_file=True)
 
 
 def split_records(text: Column | str) -> Column:
@@ -28,9 +35,9 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD))
 
 
-def _field(column: T.StructField) -> Column:
-    text = plain_text(column.name, column.dataType)
-    if not isinstance(column.dataType, (T.NumericType, T.DateType)):
-        quoted = joined('"', replace_each(text, {'"': '""'}), '"')
-        text = F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
-    return F.coalesce(text, constant(""))
+def _field(column: T.StructField) -> Sql:
+    text = plain(column)
+    if is_free_text(column):
+        in_quotes = sql.template('"{text}"', text=sql.replace_each(text, {'"': '""'}))
+        text = f"if({sql.matches(text, _NEEDS_QUOTES)}, {in_quotes}, {text})"
+    return f"coalesce({text}, '')"

@@ -3,24 +3,20 @@
 Tiles and table are rendered once per slice. Only the text around them differs by recipient.
 """
 
-import html
 from dataclasses import dataclass
+from datetime import datetime
+from html import escape
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from slicepost.functions.deliveries import by_format
-from slicepost.functions.text import (
-    concat_in_order,
-    escape_markup,
-    joined,
-    label,
-    label_of,
-    or_dash,
-)
-from slicepost.functions.times import long_date_text
-from slicepost.operators.joins import share_out
+
+from slicepost.functions import sql
+from slicepost.functions.deliveries import CSV, EXCEL
+from slicepost.functions.numbers import is_free_text
+from slicepost.functions.sql import Sql, escape_markup, literal, template
+from slicepost.functions.text import label
+from slicepost.functions.times import heading_date
+from slicepost.operators.joins import plan_shards
 from slicepost.rendering.parts import POSITION, Rendering
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
 from slicepost.reports.definition import SLICE
@@ -28,6 +24,24 @@ from slicepost.reports.definition import SLICE
 # How many of a report's rows the body shows.
 BODY_ROWS = 100
 
+_DOCUMENT = """\
+<!DOCTYPE html>
+<html lang="en">
+<head><meta charset="utf-8"><title>{title}</title><style>{style}</style></head>
+<body>
+<header>
+<p>{sender}, <time>{date}</time></p>
+<h1>{title}</h1>
+<h2>{selection}</h2>
+<p>For {recipient_name} at {company}</p>
+</header>
+{content}</tbody>
+</table>
+{notes}<footer>Recipient {recipient_id}, filter {filter_text}</footer>
+</body>
+</html>
+"""
+
 _STYLE = """
 body {{ font: 14px/1.45 Georgia, serif; color: #1f2a2e; margin: 2em }}
 header {{ border-bottom: 3px double {accent}; margin-bottom: 1.5em }}
@@ -41,6 +55,12 @@ tr.shaded {{ background: {shade} }}
 footer, p.note {{ color: #5c6b70; margin-top: 1.5em }}
 """
 
+_OPENING = "{tiles}<table>\n<thead><tr>{headers}</tr></thead>\n<tbody>\n"
+_TILE = '<dl class="tile"><dt>{label}</dt><dd>{display}</dd></dl>\n'
+_ROW = "<tr{shading}><td>{cells}</td></tr>\n"
+_TRUNCATED = '<p class="note">Only the first {shown} of {total} rows are shown.{rest}</p>\n'
+_STORED = "<p>Too large to attach; stored at {place}</p>\n"
+
 
 @dataclass(frozen=True)
 class Brand:
@@ -58,82 +78,75 @@ def shown_rows(row_count: Column | str) -> Column:
     return F.least(row_count, F.lit(BODY_ROWS)).cast("int")
 
 
-def is_shaded(position: Column) -> Column:
-    return position % 2 == 0
+def is_shaded(position: Sql) -> Sql:
+    return f"{position} % 2 = 0"
+
+
+def opening(sliced: SlicedReport) -> Column:
+    """What a slice's content begins with: its ``tiles`` and the head of its table."""
+    texts = {name: escape_markup(f"tile.{name}") for name in ("label", "display")}
+    tiles = f"array_join(transform(tiles, tile -> {template(_TILE, **texts)}), '')"
+    headers = "".join(f"<th>{escape(label(column.name))}</th>" for column in sliced.fields)
+    return F.expr(template(_OPENING, tiles=tiles, headers=literal(headers)))
 
 
 def rendering(sliced: SlicedReport) -> Rendering:
-    """A slice's content: its ``tiles`` and the table's head, then the rows that are shown."""
-    position = F.col(POSITION)
+    """The table rows that follow the ``opening``."""
     cells = [
-        text if isinstance(column.dataType, (T.NumericType, T.DateType)) else escape_markup(text)
+        escape_markup(text) if is_free_text(column) else text
         for column, text in zip(sliced.fields, sliced.cells(), strict=True)
     ]
-    opening = F.when(is_shaded(position), '<tr class="shaded">').otherwise("<tr>")
-    row = joined(opening, "<td>", F.concat_ws("</td><td>", *cells), "</td></tr>\n")
-    headers = "".join(f"<th>{html.escape(label(column.name))}</th>" for column in sliced.fields)
-    head = joined(
-        F.array_join(F.transform("tiles", _tile), "\n"),
-        f"\n<table>\n<thead><tr>{headers}</tr></thead>\n<tbody>\n",
-    )
-    return Rendering(head, concat_in_order(row, POSITION, position <= BODY_ROWS))
+    shading = f"""if({is_shaded(POSITION)}, ' class="shaded"', '')"""
+    row = template(_ROW, shading=shading, cells=sql.separated("'</td><td>'", cells))
+    rows = F.expr(sql.concat_in_order("_table_row", POSITION))
+    return Rendering(f"{POSITION} <= {BODY_ROWS}", {"_table_row": row}, rows, is_file=False)
 
 
 def slice_contents(sliced: SlicedReport) -> DataFrame:
     """The report's ``summary`` with each slice's ``content``. Only shown rows are moved."""
-    head, rows = rendering(sliced)
-    bodies = sliced.top_rows(BODY_ROWS, POSITION).groupBy(SLICE).agg(rows.alias("content"))
+    table = rendering(sliced)
+    bodies = (
+        sliced.top_rows(BODY_ROWS, POSITION)
+        .withColumns({name: F.expr(value) for name, value in table.per_row.items()})
+        .groupBy(SLICE)
+        .agg(table.per_part.alias("content"))
+    )
     summary = sliced.summary().join(bodies.hint("merge"), SLICE, "left")
-    return summary.withColumn("content", F.concat_ws("", head, "content"))
+    return summary.withColumn("content", F.concat_ws("", opening(sliced), "content"))
 
 
-def document(run_time: Column, brand: Brand, stored_at: Column | None = None) -> Column:
+def document(run_time: datetime, brand: Brand, stored_at: Sql = "string(NULL)") -> Column:
     """The whole document, from a subscription with its slice's ``content`` and ``row_count``.
 
     ``stored_at`` is where the full report lies when it is too large to attach, else null.
     """
-    title = escape_markup(label_of("report_type"))
-    style = _STYLE.format(accent=brand.accent, shade=brand.shade)
-    return joined(
-        '<!DOCTYPE html>\n<html lang="en">\n<head><meta charset="utf-8"><title>',
-        title,
-        f"</title><style>{style}</style></head>\n<body>\n<header>\n<p>{html.escape(brand.name)}, ",
-        joined("<time>", long_date_text(run_time), "</time></p>\n<h1>", title, "</h1>\n"),
-        joined("<h2>", _shown("selection"), "</h2>\n"),
-        joined("<p>For ", _shown("recipient_name"), " at ", _shown("company"), "</p>\n"),
-        "</header>\n",
-        F.col("content"),
-        "</tbody>\n</table>\n",
-        _notes(F.lit(None).cast("string") if stored_at is None else stored_at),
-        joined("<footer>Recipient ", _shown("recipient_id"), ", filter ", _shown("filter_text")),
-        "</footer>\n</body>\n</html>\n",
+    personal = ("selection", "recipient_name", "company", "recipient_id", "filter_text")
+    filled = template(
+        _DOCUMENT,
+        title=escape_markup("initcap(translate(report_type, '_', ' '))"),
+        style=literal(_STYLE.format(accent=brand.accent, shade=brand.shade)),
+        sender=literal(escape(brand.name)),
+        date=heading_date(run_time),
+        content="content",
+        notes=_notes(stored_at),
+        **{name: escape_markup(sql.or_dash(name)) for name in personal},
     )
+    return F.expr(filled)
 
 
-def html_documents(burst: Burst, run_time: Column, brand: Brand = DEFAULT_BRAND) -> DataFrame:
+def html_documents(burst: Burst, run_time: datetime, brand: Brand = DEFAULT_BRAND) -> DataFrame:
     """Each served subscription with its slice's summary and its document in ``html``."""
-    load = burst.served().groupBy(*SLICE_KEY).agg((F.count("*") * BODY_ROWS).alias("work"))
-    paired = share_out(burst.served(), burst.across_reports(slice_contents), SLICE_KEY, load)
+    audiences = burst.served().groupBy(*SLICE_KEY).agg(F.count("*").alias("recipients"))
+    shards = plan_shards(audiences.withColumn("payload_rows", F.lit(BODY_ROWS)), SLICE_KEY)
+    paired = shards.hand_out(burst.served(), shards.copy(burst.across_reports(slice_contents)))
     return paired.withColumn("html", document(run_time, brand)).drop("content")
 
 
-def _tile(tile: Column) -> Column:
-    name, figure = escape_markup(tile["label"]), escape_markup(tile["display"])
-    return joined('<dl class="tile"><dt>', name, "</dt><dd>", figure, "</dd></dl>")
-
-
-def _notes(stored_at: Column) -> Column:
-    attached = by_format(" All are in the attached CSV file.", " All are in the attached workbook.")
-    truncated = joined(
-        f'<p class="note">Only the first {BODY_ROWS} of ',
-        F.col("row_count").cast("string"),
-        " rows are shown.",
-        F.coalesce(F.when(stored_at.isNull(), attached), F.lit("")),
-        "</p>\n",
-    )
-    elsewhere = joined("<p>Too large to attach; stored at ", escape_markup(stored_at), "</p>\n")
-    return F.concat_ws("", F.when(F.col("row_count") > BODY_ROWS, truncated), elsewhere)
-
-
-def _shown(column: str) -> Column:
-    return escape_markup(or_dash(F.col(column).cast("string")))
+def _notes(stored_at: Sql) -> Sql:
+    rest = f"""CASE
+        WHEN format = '{CSV}' AND {stored_at} IS NULL THEN ' All are in the attached CSV file.'
+        WHEN format = '{EXCEL}' THEN ' All are in the attached workbook.'
+        ELSE '' END"""
+    truncated = template(_TRUNCATED, shown=f"'{BODY_ROWS}'", total="string(row_count)", rest=rest)
+    elsewhere = template(_STORED, place=escape_markup(stored_at))
+    return sql.separated("''", [f"if(row_count > {BODY_ROWS}, {truncated}, NULL)", elsewhere])

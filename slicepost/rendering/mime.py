@@ -4,91 +4,105 @@ Every value that comes from data is encoded or cleared of control characters, so
 header line and begin another.
 """
 
+from datetime import UTC, datetime
+from email.utils import format_datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slicepost.functions.text import joined, replace_each
-from slicepost.functions.times import iso_text, utc_date
+from slicepost.functions.sql import Sql, literal, matches, substitute, template
+
+# Base64 has no underscore, so no part can contain the boundary.
+_MESSAGE = """\
+From: {mail_from}
+To: {mail_to}
+Subject: {subject}
+Date: {date}
+Message-ID: {message_id}
+MIME-Version: 1.0
+Content-Type: multipart/mixed; boundary="=_slicepost_part"
 
-_CRLF = "\r\n"
+--=_slicepost_part
+Content-Type: text/html; charset="utf-8"
+Content-Transfer-Encoding: base64
+
+{body}
+{attachment}--=_slicepost_part--
+"""
 
-# Base64 has no underscore, so no part can contain this.
-_BOUNDARY = "=_slicepost_part"
+_ATTACHMENT = """\
+--=_slicepost_part
+Content-Type: {media_type}
+Content-Disposition: attachment;{file_name}
+Content-Transfer-Encoding: base64
 
+{content}
+"""
+
+_FOLD = "\r\n "
 _CONTROL = r"\p{Cc}\p{Zl}\p{Zp}"
+_SIMPLE_NAME = r"\A[ -~]{1,200}\z"
 
 # At up to four bytes each, this many characters keep an encoded header line within its limit.
 _PIECE = "(?s).{1,9}"
 
 
-def message(
-    *,
-    message_id: Column,
-    sent_at: Column,
-    mail_from: Column,
-    mail_to: Column,
-    subject: Column,
-    html: Column,
-    attachment: Column,
-    attachment_name: Column,
-    attachment_type: Column,
-) -> Column:
-    """The bytes of a message with an HTML body and, unless it is null, one attachment."""
-    day = F.date_format(utc_date(sent_at), "EEE, dd MMM yyyy")
-    headers = _headers(
-        {
-            "From": _one_line(mail_from),
-            "To": _one_line(mail_to),
-            "Subject": _encoded_words(_one_line(subject)),
-            "Date": joined(day, " ", F.right(iso_text(sent_at), F.lit(8)), " +0000"),
-            "Message-ID": message_id,
-            "MIME-Version": "1.0",
-            "Content-Type": f'multipart/mixed; boundary="{_BOUNDARY}"',
-        }
+def message(sent_at: datetime) -> Column:
+    """The bytes of a message with an HTML body and, unless it is null, one attachment.
+
+    It is made of the columns ``message_id``, ``mail_from``, ``email``, ``subject``, ``html``,
+    ``attachment``, ``attachment_name`` and ``attachment_type``.
+    """
+    attachment = _lines(
+        _ATTACHMENT,
+        media_type="attachment_type",
+        file_name=_file_name_parameter(safe_file_name("attachment_name")),
+        content="base64(attachment)",
     )
-    body = _part({"Content-Type": 'text/html; charset="utf-8"'}, html.cast("binary"))
-    disposition = joined("attachment;", _file_name_parameter(safe_file_name(attachment_name)))
-    file = _part({"Content-Type": attachment_type, "Content-Disposition": disposition}, attachment)
-    closing = f"--{_BOUNDARY}--{_CRLF}"
-    return joined(headers, body, F.coalesce(file, F.lit("")), closing).cast("binary")
+    text = _lines(
+        _MESSAGE,
+        mail_from=_one_line("mail_from"),
+        mail_to=_one_line("email"),
+        subject=_encoded_words(_one_line("subject")),
+        date=literal(format_datetime(sent_at.astimezone(UTC))),
+        message_id="message_id",
+        body="base64(binary(html))",
+        attachment=f"if(attachment IS NULL, '', {attachment})",
+    )
+    return F.expr(f"binary({text})")
 
 
-def safe_file_name(name: Column) -> Column:
+def safe_file_name(name: Sql) -> Sql:
     """The name with an underscore for each character that a file system could act on."""
-    return F.regexp_replace(name, rf'[{_CONTROL}/\\:*?"<>|]', "_")
-
-
-def _headers(fields: dict[str, Column | str]) -> Column:
-    return joined(*(joined(f"{name}: ", value, _CRLF) for name, value in fields.items()), _CRLF)
+    return substitute(name, rf'[{_CONTROL}/\\:*?"<>|]', "_")
 
 
-def _part(fields: dict[str, Column | str], content: Column) -> Column:
-    headers = _headers({**fields, "Content-Transfer-Encoding": "base64"})
-    return joined(f"--{_BOUNDARY}{_CRLF}", headers, F.base64(content), _CRLF)
+def _lines(text: str, **values: Sql) -> Sql:
+    return template(text.replace("\n", "\r\n"), **values)
 
 
-def _one_line(text: Column) -> Column:
-    return F.regexp_replace(text, f"[{_CONTROL}]", " ")
+def _one_line(text: Sql) -> Sql:
+    return substitute(text, f"[{_CONTROL}]", " ")
 
 
-def _pieces(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
+def _pieces(text: Sql) -> Sql:
+    return f"regexp_extract_all({text}, {literal(_PIECE)}, 0)"
 
 
-def _encoded_words(text: Column) -> Column:
+def _encoded_words(text: Sql) -> Sql:
     """Any text as a folded header value (RFC 2047)."""
-    words = F.transform(_pieces(text), lambda piece: joined("=?utf-8?b?", F.base64(piece), "?="))
-    return F.array_join(words, f"{_CRLF} ")
+    word = template("=?utf-8?b?{encoded}?=", encoded="base64(binary(piece))")
+    return f"array_join(transform({_pieces(text)}, piece -> {word}), {literal(_FOLD)})"
 
 
-def _file_name_parameter(name: Column) -> Column:
+def _file_name_parameter(name: Sql) -> Sql:
     """A short ASCII name in quotes, and any other in percent-encoded sections (RFC 2231)."""
-
-    def section(piece: Column, index: Column) -> Column:
-        charset = F.when(index == 0, "utf-8''").otherwise("")
-        encoded = replace_each(F.url_encode(piece), {"+": "%20"})
-        return joined(f"{_CRLF} filename*", index.cast("string"), "*=", charset, encoded)
-
-    sections = F.array_join(F.transform(_pieces(name), section), ";")
-    is_simple = name.rlike(r"\A[ -~]{1,200}\z")
-    return F.when(is_simple, joined(f'{_CRLF} filename="', name, '"')).otherwise(sections)
+    section = template(
+        _FOLD + "filename*{number}*={charset}{encoded}",
+        number="string(number)",
+        charset=f"""if(number = 0, {literal("utf-8''")}, '')""",
+        encoded="replace(url_encode(piece), '+', '%20')",
+    )
+    sections = f"array_join(transform({_pieces(name)}, (piece, number) -> {section}), ';')"
+    in_quotes = template(_FOLD + 'filename="{name}"', name=name)
+    return f"if({matches(name, _SIMPLE_NAME)}, {in_quotes}, {sections})"

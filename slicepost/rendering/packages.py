@@ -1,78 +1,93 @@
 """Everything that a recipient is sent: the mail body and any attachment."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slicepost.functions import sql
 from slicepost.functions.deliveries import CSV, EXCEL, by_format, payload_bytes
-from slicepost.functions.text import concat_in_order, joined
-from slicepost.operators.joins import share_out
-from slicepost.operators.ordering import Head
+from slicepost.functions.text import joined
+from slicepost.operators.joins import Shards, plan_shards, union_all
+from slicepost.operators.sizing import Extent, task_share
 from slicepost.rendering import csv, html, workbook
 from slicepost.rendering.parts import render_parts
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
 from slicepost.reports.definition import SLICE
 from slicepost.settings import MAX_ATTACHMENT_BYTES
-from slicepost.sources.storage import Folder
+from slicepost.sources.storage import Folder, materialize
 
 SHEET_TOO_LARGE = "Sheet too large"
 
+_NEEDS_FILE = "(needs_csv OR needs_workbook)"
+
 
 def render_packages(
-    burst: Burst, run_time: Column, work: Folder, brand: html.Brand = html.DEFAULT_BRAND
+    burst: Burst, run_time: datetime, large_files: Folder, brand: html.Brand = html.DEFAULT_BRAND
 ) -> DataFrame:
-    """Render each slice once into ``work``, and give every subscription what it asked for.
+    """Render each slice once, and give every subscription what it asked for.
 
     The result has one row per subscription, with ``row_count``, the numeric ``kpis``, ``html``,
     ``attachment``, ``attachment_bytes`` and ``payload_bytes``. A CSV file too large to attach is
-    ``stored_at`` a folder instead. Errors are data: a row that cannot be served has an
-    ``error_message`` and no payload, and does not disturb the others.
+    ``stored_at`` a folder in ``large_files`` instead. Errors are data: a row that cannot be served
+    has an ``error_message`` and no payload, and does not disturb the others.
     """
-    summaries = (work / "summaries").write(burst.across_reports(_summaries))
-    parts = (work / "parts").write_documents(
-        burst.across_reports(lambda sliced: _parts(sliced, sliced.own(summaries)))
+    heads = materialize(burst.across_reports(_heads))
+    rows = materialize(
+        burst.across_reports(lambda sliced: _rows(sliced, sliced.own(heads))), documents=True
     )
-    files = _put_together(_store_large_files(parts, work / "large_files"))
-
-    rows_each = html.BODY_ROWS + F.col("row_count") * _needs_file().cast("double")
-    load = summaries.select(*SLICE_KEY, (F.col("recipients") * rows_each).alias("work"))
-    rendered = files.join(summaries.select(*SLICE_KEY, "row_count", "kpis"), SLICE_KEY, "left")
-    served = _personalize(share_out(burst.served(), rendered, SLICE_KEY, load), run_time, brand)
-    return served.unionByName(burst.refused(), allowMissingColumns=True)
+    parts = _store_large_files(union_all([heads, rows]), large_files)
 
+    payload_rows = F.expr(f"{html.BODY_ROWS} + if({_NEEDS_FILE}, row_count, 0)")
+    shards = plan_shards(heads.withColumn("payload_rows", payload_rows), SLICE_KEY)
+    paired = shards.hand_out(burst.served(), _put_together(parts, shards))
+    return union_all([_personalize(paired, run_time, brand), burst.refused()])
 
-def _needs_file() -> Column:
-    return F.col("needs_csv") | F.col("needs_workbook")
 
-
-def _summaries(sliced: SlicedReport) -> DataFrame:
+def _heads(sliced: SlicedReport) -> DataFrame:
+    """Each slice's figures and needs, and as its first part what comes before its rows."""
     summary = sliced.summary()
-    numeric = [
-        kpi.name
+    kpis = ", ".join(
+        f"{sql.literal(kpi.name)}, double({sql.quoted(kpi.name)})"
         for kpi in sliced.report.kpis
         if isinstance(summary.schema[kpi.name].dataType, T.NumericType)
-    ]
-    kpis = F.map_from_arrays(F.lit(numeric), F.array(*numeric)).cast("map<string,double>")
+    )
+    needs_workbook = F.col("needs_workbook") & ~workbook.exceeds_sheet()
+    csv_header = F.when(F.col("needs_csv"), csv.header(sliced.fields))
     return summary.select(
         *SLICE_KEY,
         "recipients",
-        "needs_csv",
-        (F.col("needs_workbook") & ~workbook.exceeds_sheet()).alias("needs_workbook"),
         "row_count",
-        kpis.alias("kpis"),
-        "tiles",
+        F.expr(f"CAST(map({kpis}) AS map<string,double>) AS kpis"),
+        "needs_csv",
+        needs_workbook.alias("needs_workbook"),
+        F.lit(0).alias("first_line"),
+        html.opening(sliced).alias("content"),
+        csv_header.alias("csv"),
+        F.octet_length(csv_header).alias("csv_bytes"),
+        F.when(needs_workbook, F.expr(workbook.headers(sliced.fields))).alias("headers"),
     )
 
 
-def _parts(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
+def _rows(sliced: SlicedReport, heads: DataFrame) -> DataFrame:
+    """The parts that hold the slices' rows."""
+    largest_file, largest_body_only, total = heads.selectExpr(
+        f"coalesce(max(if({_NEEDS_FILE}, row_count, 0)), 0)",
+        f"coalesce(max(if({_NEEDS_FILE}, 0, row_count)), 0)",
+        "coalesce(sum(row_count), 0)",
+    ).first()
+    share = task_share(heads.sparkSession, total)
+    if largest_body_only > share:
+        oversized = heads.where(f"row_count > {share} AND NOT {_NEEDS_FILE}")
+        sliced = sliced.cut_short(oversized, html.BODY_ROWS)
     parts = render_parts(
         sliced,
-        summaries.select(SLICE, "needs_csv", "needs_workbook", "tiles"),
-        summaries,
-        Head(html.BODY_ROWS, suffices=~_needs_file()),
+        heads.select(SLICE, "needs_csv", "needs_workbook"),
+        Extent(largest_file, total),
         content=html.rendering(sliced),
-        csv=csv.rendering(sliced.fields, F.col("needs_csv")),
-        sheet=workbook.rendering(sliced.fields, F.col("needs_workbook")),
+        csv=csv.rendering(sliced.fields, "needs_csv"),
+        sheet=workbook.rendering(sliced.fields, "needs_workbook"),
     )
     return parts.withColumn("csv_bytes", F.octet_length("csv"))
 
@@ -91,7 +106,8 @@ def _store_large_files(parts: DataFrame, target: Folder) -> DataFrame:
     # Parts are marked by their own key, so that no join sends a whole slice's text to one task.
     part_key = [*SLICE_KEY, "first_line"]
     names = large.select(*SLICE_KEY, F.sha2(F.to_json(F.struct(*SLICE_KEY)), 256).alias("file"))
-    marked = parts.join(parts.select(*part_key).join(names, SLICE_KEY), part_key, "left")
+    marks = materialize(parts.select(*part_key).join(names, SLICE_KEY))
+    marked = parts.join(marks, part_key, "left")
     pieces = marked.where(F.col("file").isNotNull()).select(
         "file",
         F.format_string("%015d", "first_line").alias("first_line"),
@@ -106,32 +122,37 @@ def _store_large_files(parts: DataFrame, target: Folder) -> DataFrame:
     )
 
 
-def _put_together(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*SLICE_KEY).agg(
-        concat_in_order(F.col("content"), "first_line").alias("content"),
-        concat_in_order(F.col("csv"), "first_line").alias("csv"),
-        F.sum("csv_bytes").alias("csv_bytes"),
-        F.max("stored_at").alias("stored_at"),
-        workbook.file_from_parts("sheet").alias("workbook"),
-    )
+def _put_together(parts: DataFrame, shards: Shards) -> DataFrame:
+    """Join the parts of each slice where its recipients will be, so that they move only once."""
+    once = ("row_count", "kpis", "headers", "stored_at")
+    gathered = [
+        f"{sql.concat_in_order('content', 'first_line')} AS content",
+        f"{sql.concat_in_order('csv', 'first_line')} AS csv",
+        f"{sql.collect_in_order('sheet', 'first_line')} AS sheet",
+        "sum(csv_bytes) AS csv_bytes",
+        *(f"first({name}, true) AS {name}" for name in once),
+    ]
+    return shards.copy(parts).groupBy(*shards.unit).agg(*map(F.expr, gathered))
 
 
-def _personalize(paired: DataFrame, run_time: Column, brand: html.Brand) -> DataFrame:
+def _personalize(paired: DataFrame, run_time: datetime, brand: html.Brand) -> DataFrame:
     too_large = (F.col("format") == EXCEL) & workbook.exceeds_sheet()
-    stored_at = F.when(F.col("format") == CSV, F.col("stored_at"))
-    attached_csv = F.when(stored_at.isNull(), F.col("csv").cast("binary"))
+    stored_at = f"if(format = '{CSV}', stored_at, NULL)"
+    # Zipping comes after the join because Spark would shuffle the output of Python again.
+    sheet, headers = (f"if(format = '{EXCEL}', {name}, NULL)" for name in ("sheet", "headers"))
     return (
-        paired.withColumns(
+        paired.withColumn("workbook", workbook.file_from_parts(sheet, headers))
+        .withColumns(
             {
                 "error_message": F.when(too_large, SHEET_TOO_LARGE),
-                "stored_at": stored_at,
+                "stored_at": F.expr(stored_at),
                 "html": F.when(~too_large, html.document(run_time, brand, stored_at)),
-                "attachment": by_format(attached_csv, F.col("workbook")),
+                "attachment": by_format(F.col("csv").cast("binary"), F.col("workbook")),
                 "attachment_bytes": by_format(F.col("csv_bytes"), F.length("workbook")),
             }
         )
         .withColumn(
             "payload_bytes", payload_bytes(F.octet_length("html"), F.col("attachment_bytes"))
         )
-        .drop("content", "csv", "csv_bytes", "workbook")
+        .drop("content", "csv", "csv_bytes", "sheet", "headers", "workbook")
     )

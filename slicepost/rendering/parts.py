@@ -5,12 +5,16 @@ are put together only where the result has a known bound: a mail body by its row
 by that of its format, and a CSV file by the largest size that mail can carry.
 """
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from slicepost.operators.ordering import BAND, Head
+from slicepost.functions.numbers import plain_text
+from slicepost.functions.sql import Sql, quoted
+from slicepost.operators.sizing import Extent
 from slicepost.reports.bursting import SlicedReport
 from slicepost.reports.definition import SLICE
 from slicepost.settings import PART_ROWS
@@ -20,33 +24,58 @@ POSITION = "_position"
 
 
 class Rendering(NamedTuple):
-    """One format: a slice's ``header``, and an aggregate that renders the ``rows`` of a part."""
+    """One format.
+
+    Attributes:
+        needed: Which rows it shows.
+        per_row: The columns that it makes of each such row. They are computed before the aggregate
+            because Spark would interpret them inside it instead of compiling them.
+        per_part: An aggregate over those columns.
+        is_file: Whether it reads the ``plain`` texts, which the file formats share.
+    """
+
+    needed: Sql
+    per_row: Mapping[str, Sql]
+    per_part: Column
+    is_file: bool
 
-    header: Column
-    rows: Column
+
+def plain(column: T.StructField) -> Sql:
+    """Where a file format finds the column's ``plain_text``."""
+    return quoted(f"_plain_{column.name}")
 
 
 def render_parts(
-    sliced: SlicedReport,
-    wanted: DataFrame,
-    figures: DataFrame | None = None,
-    head: Head | None = None,
-    **formats: Rendering,
+    sliced: SlicedReport, wanted: DataFrame, extent: Extent | None = None, **formats: Rendering
 ) -> DataFrame:
-    """Render the report's ``wanted`` slices with a column per format, all from one sort.
+    """Render the rows of the report's ``wanted`` slices, with a column per format, from one sort.
 
-    A part holds the lines from ``first_line`` on. Line 0 is the header, so even an empty slice has
-    a part. The formats can refer to the columns of ``wanted``. ``figures`` and ``head`` are passed
-    on to ``SlicedReport.in_order``.
+    A part holds the rows from position ``first_line`` on. The formats can refer to the columns of
+    ``wanted``. A caller that knows the ``extent`` of those slices saves a scan.
     """
-    part = F.floor((F.col(POSITION) - 1) / PART_ROWS.get(wanted.sparkSession))
-    rows = [rendering.rows.alias(name) for name, rendering in formats.items()]
-    headers = [rendering.header.alias(name) for name, rendering in formats.items()]
+    renderings = list(formats.values())
+    in_a_file = _any_needs([rendering for rendering in renderings if rendering.is_file])
+    texts = [f"if({in_a_file}, {plain_text(c)}, NULL) AS {plain(c)}" for c in sliced.fields]
+    rendered = [
+        f"if({rendering.needed}, {value}, NULL) AS {name}"
+        for rendering in renderings
+        for name, value in rendering.per_row.items()
+    ]
+    part = f"({POSITION} - 1) DIV {PART_ROWS.get(wanted.sparkSession)} AS _part"
+
+    ordered = sliced.in_order(wanted, extent).number(POSITION)
+    return (
+        ordered.marked.where(_any_needs(renderings))
+        .selectExpr("*", *texts)
+        .selectExpr(*ordered.unit, POSITION, part, *rendered)
+        .groupBy(*ordered.unit, "_part")
+        .agg(
+            F.min(POSITION).alias("first_line"),
+            *(rendering.per_part.alias(name) for name, rendering in formats.items()),
+        )
+        .select(F.lit(sliced.report.name).alias("report_type"), SLICE, "first_line", *formats)
+    )
 
-    def into_parts(numbered: DataFrame) -> DataFrame:
-        parts = numbered.groupBy(SLICE, BAND, part).agg(F.min(POSITION).alias("first_line"), *rows)
-        return parts.select(SLICE, "first_line", *formats)
 
-    lines = sliced.in_order(wanted, figures).number(POSITION).transform(into_parts).rows()
-    first_lines = wanted.select(SLICE, F.lit(0).alias("first_line"), *headers)
-    return lines.unionByName(first_lines).withColumn("report_type", F.lit(sliced.report.name))
+def _any_needs(renderings: Sequence[Rendering]) -> Sql:
+    return " OR ".join(f"({rendering.needed})" for rendering in renderings) or "false"

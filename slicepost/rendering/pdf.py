@@ -8,27 +8,33 @@ The files use the built-in Courier font, which has Western European letters only
 character is printed as its code, like ``<U+03A9>``, so no text is lost.
 """
 
-import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicepost.functions.text import concat_in_order, joined, label, label_of, or_dash
-from slicepost.functions.times import long_date_text
-from slicepost.operators.joins import share_out
+from slicepost.functions import sql
+from slicepost.functions.numbers import is_free_text
+from slicepost.functions.sql import Sql, literal, template
+from slicepost.functions.text import label, label_of
+from slicepost.functions.times import heading_date
+from slicepost.operators.joins import plan_shards, union_all
 from slicepost.operators.ordering import running_sum
+from slicepost.operators.sizing import extent_of
+from slicepost.rendering import pdf_file
+from slicepost.rendering.pdf_file import PAGE_HEIGHT, PAGE_WIDTH
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
 from slicepost.reports.definition import SLICE
-from slicepost.sources.storage import Folder
+from slicepost.sources.storage import materialize
 
 LINES_PER_PAGE = 54
 PAGES_PER_VOLUME = 200
 
-# A4 landscape, in points. A Courier character is 0.6 of the font size wide.
-_PAGE_WIDTH, _PAGE_HEIGHT, _MARGIN = 842, 595, 30
+_MARGIN = 30
+
+# A Courier character is this share of the font size wide.
 _CHARACTER_WIDTH = 0.6
 
 # Column widths in characters, unless the header needs more.
@@ -36,100 +42,102 @@ _TEXT_WIDTH, _NUMBER_WIDTH = 26, 14
 
 _UNPRINTABLE = r"[^\x20-\x7E\xA0-\xFF€]"
 
-# Object numbers: the catalog, the page tree, the font, the cover's text and the cover page.
-_CATALOG, _TREE, _FONT, _COVER_TEXT, _COVER = range(1, 6)
+_COVER_LINES = (
+    "{title}",
+    "{date}",
+    "For {recipient_name} at {company}",
+    "Recipient {recipient_id}",
+    "Filter {filter_text}",
+    "{row_count} rows, volume {volume} of {volumes}",
+    " ",
+)
 
 
 def pdf_documents(
-    burst: Burst, run_time: Column, work: Folder, pages_per_volume: int = PAGES_PER_VOLUME
+    burst: Burst, run_time: datetime, pages_per_volume: int = PAGES_PER_VOLUME
 ) -> DataFrame:
     """Each served subscription once per ``volume``, with its ``pages`` and its file in ``pdf``."""
-    volumes = work.write_documents(
-        burst.across_reports(lambda sliced: _volumes(sliced, pages_per_volume))
+    summaries = materialize(
+        burst.across_reports(
+            lambda sliced: sliced.summary().select(*SLICE_KEY, "recipients", "row_count", "tiles")
+        )
     )
-    volume_key = [*SLICE_KEY, "volume"]
+    pages = burst.across_reports(lambda sliced: _pages(sliced, sliced.own(summaries)))
+    volumes = materialize(_volumes(pages, summaries, pages_per_volume), documents=True)
+
     counts = volumes.groupBy(*SLICE_KEY).agg(F.max("volume").alias("volumes"))
-    summaries = burst.across_reports(
-        lambda sliced: sliced.summary().select(*SLICE_KEY, "row_count", "tiles")
-    )
     wanted = (
         burst.served()
         .join(summaries.join(counts, SLICE_KEY), SLICE_KEY)
-        .withColumn("volume", F.explode(F.sequence(F.lit(1), "volumes")))
-    )
-    load = volumes.select(
-        *volume_key, (F.col("recipients") * F.col("pages") * LINES_PER_PAGE).alias("work")
+        .withColumn("title", label_of("report_type"))
+        .selectExpr("*", "explode(sequence(1, volumes)) AS volume")
     )
+    load = volumes.withColumn("payload_rows", F.col("pages") * LINES_PER_PAGE)
+    shards = plan_shards(load, [*SLICE_KEY, "volume"])
     return (
-        share_out(wanted, volumes.drop("recipients"), volume_key, load)
-        .withColumn("_cover", _cover_object(run_time))
-        .withColumn("pdf", _finished_file(F.col("file"), F.col("_cover")))
+        shards.hand_out(wanted, shards.copy(volumes.drop("recipients")))
+        .withColumn("_cover", F.expr(_cover(run_time)))
+        .withColumn("pdf", pdf_file.with_cover(F.col("file"), F.col("_cover")))
         .drop("file", "_cover")
     )
 
 
-def _volumes(sliced: SlicedReport, pages_per_volume: int) -> DataFrame:
-    """Each slice's volumes, as files that lack only their cover's text."""
+def _pages(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
+    """The content stream of each ``page`` of each slice, in ``text``."""
     fields = sliced.fields
-    widths = [_width(column) for column in fields]
-    cells = {f"_cell_{index}": _printable(text) for index, text in enumerate(sliced.cells())}
-    heights = [F.ceil(F.length(name) / width) for name, width in zip(cells, widths, strict=True)]
-
-    def into_lines(rows: DataFrame) -> DataFrame:
-        step = F.col("_step")
-        pieces = [
-            F.substr(name, step * width + 1, F.lit(width))
-            for name, width in zip(cells, widths, strict=True)
-        ]
-        steps = F.explode(F.sequence(F.lit(0), F.col("_height").cast("int") - 1))
-        return rows.withColumn("_step", steps).select(
-            SLICE,
-            "recipients",
-            (F.col("_end") - F.col("_height") + step).alias("line_no"),
-            _show(_aligned(fields, widths, pieces)).alias("line"),
-        )
-
-    def into_pages(lines: DataFrame) -> DataFrame:
-        page = (F.floor(F.col("line_no") / LINES_PER_PAGE) + 1).alias("page")
-        text = concat_in_order(F.col("line"), "line_no").alias("text")
-        return lines.groupBy(SLICE, "recipients", page).agg(text)
-
-    slices = sliced.slices().select(SLICE, "recipients")
-    pages = (
-        sliced.in_order(slices)
-        .transform(lambda rows: rows.withColumns(cells))
-        .transform(lambda rows: rows.withColumn("_height", F.greatest(F.lit(1), *heights)))
+    widths = {f"_cell_{index}": _width(column) for index, column in enumerate(fields)}
+    cells = [
+        f"{_printable_cell(column, text, sliced)} AS {name}"
+        for name, column, text in zip(widths, fields, sliced.cells(), strict=True)
+    ]
+    heights = ", ".join(f"ceil(length({name}) / {width})" for name, width in widths.items())
+    laid_out = (
+        sliced.in_order(summaries.select(SLICE, "recipients"), extent_of(summaries, "row_count"))
+        .gather()
+        .transform(lambda rows: rows.selectExpr("*", *cells))
+        .transform(lambda rows: rows.selectExpr("*", f"int(greatest(1, {heights})) AS _height"))
         .accumulate(_end=running_sum("_height"))
-        .transform(into_lines)
-        .transform(into_pages)
-        .rows()
     )
 
-    line_width = sum(widths) + len(widths) - 1
-    font_size = min(8.0, (_PAGE_WIDTH - 2 * _MARGIN) / (_CHARACTER_WIDTH * line_width))
-    page_text = _text_block(
-        font_size,
-        9,
-        _show(_printable(joined(f"{sliced.report.title}, page ", F.col("page").cast("string")))),
-        _show(_aligned(fields, widths, [_printable(F.lit(label(c.name))) for c in fields])),
-        _show(F.lit("-" * line_width)),
-        F.col("text"),
-    )
-    numbered = F.when(F.col("page").isNotNull(), F.struct("page", page_text.alias("text")))
-    volume = F.coalesce(F.ceil(F.col("page") / pages_per_volume), F.lit(1)).cast("int")
-    # The slices themselves come in without a page, which gives an empty one its first volume.
+    pieces = [f"substr({name}, _step * {width} + 1, {width})" for name, width in widths.items()]
+    line_width = sum(widths.values()) + len(widths) - 1
+    font_size = min(8.0, (PAGE_WIDTH - 2 * _MARGIN) / (_CHARACTER_WIDTH * line_width))
+    heading = [
+        f"concat({_printable(literal(sliced.report.title))}, ', page ', page)",
+        _aligned(fields, (_printable(literal(label(column.name))) for column in fields)),
+        literal("-" * line_width),
+    ]
+    page_text = _text_block(font_size, 9, f"concat({', '.join(map(_show, heading))}, lines)")
     return (
-        pages.unionByName(slices, allowMissingColumns=True)
-        .groupBy(SLICE, "recipients", volume.alias("volume"))
-        .agg(F.sort_array(F.collect_list(numbered))["text"].alias("texts"))
-        .select(
-            F.lit(sliced.report.name).alias("report_type"),
-            SLICE,
+        laid_out.marked.selectExpr("*", "explode(sequence(0, _height - 1)) AS _step")
+        .selectExpr(
+            *laid_out.unit,
             "recipients",
-            "volume",
-            (F.size("texts") + 1).alias("pages"),
-            _bound(F.col("texts")).alias("file"),
+            "_end - _height + _step AS line_no",
+            f"{_show(_aligned(fields, pieces))} AS line",
         )
+        .groupBy(*laid_out.unit, "recipients", F.expr(f"line_no DIV {LINES_PER_PAGE} + 1 AS page"))
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.expr(sql.concat_in_order("line", "line_no")).alias("lines"),
+        )
+        # A page on which one band ends and the next begins is still in two pieces.
+        .groupBy(SLICE, "recipients", "page")
+        .agg(F.expr(sql.concat_in_order("lines", "line_no")).alias("lines"))
+        .withColumns({"report_type": F.lit(sliced.report.name), "text": F.expr(page_text)})
+    )
+
+
+def _volumes(pages: DataFrame, summaries: DataFrame, pages_per_volume: int) -> DataFrame:
+    """Each slice's volumes, as files that lack only their cover's text."""
+    volume = F.expr(f"int(coalesce(ceil(page / {pages_per_volume}), 1)) AS volume")
+    # The slices themselves come in without a page, which gives an empty one its first volume.
+    return (
+        union_all([pages, summaries.select(*SLICE_KEY, "recipients")])
+        .groupBy(*SLICE_KEY, "recipients", volume)
+        .agg(F.expr(sql.collect_in_order("text", "page")).alias("texts"))
+        .withColumns({"pages": F.size("texts") + 1, "file": pdf_file.bound(F.col("texts"))})
+        .drop("texts")
     )
 
 
@@ -138,106 +146,48 @@ def _width(column: T.StructField) -> int:
     return max(len(column.name), _TEXT_WIDTH if is_text else _NUMBER_WIDTH)
 
 
-def _aligned(
-    fields: Sequence[T.StructField], widths: Sequence[int], texts: Sequence[Column]
-) -> Column:
-    padded = [
-        (F.lpad if isinstance(column.dataType, T.NumericType) else F.rpad)(text, width, " ")
-        for column, width, text in zip(fields, widths, texts, strict=True)
-    ]
-    return F.rtrim(F.concat_ws(" ", *padded))
+def _aligned(fields: Sequence[T.StructField], texts: Iterable[Sql]) -> Sql:
+    def padded(column: T.StructField, text: Sql) -> Sql:
+        pad = "lpad" if isinstance(column.dataType, T.NumericType) else "rpad"
+        return f"{pad}({text}, {_width(column)})"
+
+    return f"rtrim({sql.separated(literal(' '), map(padded, fields, texts))})"
 
 
-def _printable(text: Column) -> Column:
-    def spelled(character: Column) -> Column:
-        code = F.format_string("<U+%04X>", F.ascii(character))
-        return F.when(character.rlike(_UNPRINTABLE), code).otherwise(character)
+def _printable_cell(column: T.StructField, text: Sql, sliced: SlicedReport) -> Sql:
+    """Only a declared unit or the sign for infinity can make a number unprintable."""
+    if is_free_text(column) or column.name in sliced.report.styles:
+        return _printable(text)
+    return sql.replace_each(text, {"∞": "Infinity"})
 
-    characters = F.split(F.translate(text, "\t\r\n", "   "), "")
-    respelled = F.array_join(F.transform(characters, spelled), "")
-    return F.when(text.rlike(_UNPRINTABLE), respelled).otherwise(text)
 
+def _printable(text: Sql) -> Sql:
+    spelled = sql.spell_out(sql.substitute(text, r"[\t\r\n]", " "), _UNPRINTABLE, "<U+%04X>")
+    return f"if({sql.matches(text, _UNPRINTABLE)}, {spelled}, {text})"
 
-def _show(line: Column) -> Column:
+
+def _show(line: Sql) -> Sql:
     """The page operator that moves down one line and prints ``line``."""
-    return joined("(", F.regexp_replace(line, r"[\\()]", r"\\$0"), ") '\n")
+    escaped = sql.replace_each(line, {"\\": "\\\\", "(": "\\(", ")": "\\)"})
+    return template("({line}) '\n", line=escaped)
 
 
-def _text_block(font_size: float, line_height: int, *operators: Column) -> Column:
+def _text_block(font_size: float, line_height: int, operators: Sql) -> Sql:
     """A page's content in the font's encoding, which is Latin-1 with the euro sign at 128."""
-    start = f"BT /F1 {font_size:.2f} Tf {line_height} TL {_MARGIN} {_PAGE_HEIGHT - _MARGIN} Td\n"
-    text = F.replace(joined(start, *operators, "ET"), F.lit("€"), F.lit("\x80"))
-    return F.encode(text, "ISO-8859-1")
-
-
-def _cover_object(run_time: Column) -> Column:
-    def number(name: str) -> Column:
-        return F.format_number(name, 0)
-
-    heading = F.array(
-        label_of("report_type"),
-        long_date_text(run_time),
-        joined("For ", or_dash("recipient_name"), " at ", or_dash("company")),
-        joined("Recipient ", F.col("recipient_id").cast("string")),
-        joined("Filter ", F.col("filter_text")),
-        joined(number("row_count"), " rows, volume ", number("volume"), " of ", number("volumes")),
-        F.lit(" "),
-    )
-    tiles = F.transform("tiles", lambda tile: joined(tile["label"], ": ", tile["display"]))
-    wrapped = F.transform(
-        F.concat(heading, tiles),
-        lambda line: F.regexp_extract_all(_printable(line), F.lit(".{1,105}"), 0),
-    )
-    text = _text_block(12, 18, F.array_join(F.transform(F.flatten(wrapped), _show), ""))
-    opening = F.format_string(f"{_COVER_TEXT} 0 obj\n<< /Length %d >>\nstream\n", F.length(text))
-    return F.concat(opening.cast("binary"), text, F.lit(b"\nendstream\nendobj\n"))
-
-
-def _finished_file(file: Column, cover: Column) -> Column:
-    """The cover's text comes last, so the only offset that it moves is that of the index."""
-    index_at = F.length(file["objects"]) + F.length(cover)
-    ending = F.format_string("startxref\n%d\n%%%%EOF\n", index_at).cast("binary")
-    return F.concat(file["objects"], cover, file["index"], ending)
-
-
-def _bound(page_texts: Column) -> Column:
-    @F.arrow_udf("struct<objects:binary,index:binary>")
-    def bind_volumes(volumes: pa.Array) -> pa.Array:
-        kind = pa.struct([("objects", pa.binary()), ("index", pa.binary())])
-        return pa.array([_bind(texts.as_py()) for texts in volumes], kind)
-
-    return bind_volumes(page_texts)
-
-
-def _bind(page_texts: list[bytes]) -> tuple[bytes, bytes]:
-    """A volume's objects, without the cover's text, and the index of their byte offsets."""
-
-    def page(contents: int) -> bytes:
-        return b"<< /Type /Page /Parent %d 0 R /Contents %d 0 R >>" % (_TREE, contents)
-
-    objects, pages = {_COVER: page(_COVER_TEXT)}, [_COVER]
-    for text in page_texts:
-        number, data = pages[-1] + 1, zlib.compress(text, 3)
-        stream = b"<< /Filter /FlateDecode /Length %d >>\nstream\n%b\nendstream" % (len(data), data)
-        objects |= {number: stream, number + 1: page(number)}
-        pages.append(number + 1)
-    kids = " ".join(f"{number} 0 R" for number in pages)
-    objects[_CATALOG] = b"<< /Type /Catalog /Pages %d 0 R >>" % _TREE
-    objects[_TREE] = (
-        f"<< /Type /Pages /Count {len(pages)} /Kids [{kids}] "
-        f"/MediaBox [0 0 {_PAGE_WIDTH} {_PAGE_HEIGHT}] "
-        f"/Resources << /Font << /F1 {_FONT} 0 R >> >> >>"
-    ).encode()
-    objects[_FONT] = (
-        b"<< /Type /Font /Subtype /Type1 /BaseFont /Courier /Encoding /WinAnsiEncoding >>"
-    )
-
-    body, offsets = bytearray(b"%PDF-1.4\n%\xe2\xe3\xcf\xd3\n"), {}
-    for number, content in objects.items():
-        offsets[number] = len(body)
-        body += b"%d 0 obj\n%b\nendobj\n" % (number, content)
-    offsets[_COVER_TEXT] = len(body)
-    size = len(offsets) + 1
-    index = b"xref\n0 %d\n0000000000 65535 f \n" % size
-    index += b"".join(b"%010d 00000 n \n" % offsets[number] for number in sorted(offsets))
-    return bytes(body), index + b"trailer\n<< /Size %d /Root %d 0 R >>\n" % (size, _CATALOG)
+    start = f"BT /F1 {font_size:.2f} Tf {line_height} TL {_MARGIN} {PAGE_HEIGHT - _MARGIN} Td\n"
+    text = sql.replace_each(template(start + "{operators}ET", operators=operators), {"€": "\x80"})
+    return f"encode({text}, 'ISO-8859-1')"
+
+
+def _cover(run_time: datetime) -> Sql:
+    texts = ("title", "recipient_name", "company", "recipient_id", "filter_text")
+    values = {
+        "date": heading_date(run_time),
+        **{name: sql.or_dash(name) for name in texts},
+        **{name: f"format_number({name}, 0)" for name in ("row_count", "volume", "volumes")},
+    }
+    heading = ", ".join(template(line, **values) for line in _COVER_LINES)
+    lines = f"array({heading}) || transform(tiles, tile -> tile.label || ': ' || tile.display)"
+    wrapped = f"regexp_extract_all({_printable('line')}, '.{{1,105}}', 0)"
+    shown = f"transform(flatten(transform({lines}, line -> {wrapped})), line -> {_show('line')})"
+    return _text_block(12, 18, f"array_join({shown}, '')")

@@ -1,26 +1,18 @@
 """The rows and column widths of a one-sheet workbook, as SpreadsheetML."""
 
 from collections.abc import Sequence
-from html import escape
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicepost.functions.numbers import plain_text
-from slicepost.functions.text import (
-    collect_in_order,
-    concat_in_order,
-    constant,
-    escape_markup,
-    joined,
-    label,
-    label_of,
-    replace_each,
-)
+from slicepost.functions import sql
+from slicepost.functions.numbers import is_free_text
+from slicepost.functions.sql import Sql, template
+from slicepost.functions.text import label, label_of
 from slicepost.rendering import xlsx_file
-from slicepost.rendering.parts import POSITION, Rendering
-from slicepost.rendering.xlsx_file import DATE_STYLE, HEADER_STYLE
+from slicepost.rendering.parts import POSITION, Rendering, plain
+from slicepost.rendering.xlsx_file import DATE_STYLE, column_letters
 
 # Limits of the file format. One of a sheet's 2 ** 20 rows holds the headers.
 MAX_DATA_ROWS = 1_048_575
@@ -30,119 +22,95 @@ _WIDTH_PADDING = 4
 _MAX_WIDTH = 30
 
 # Dates are stored as days since this one, which works from March 1900 on.
-_DAY_ZERO = "1899-12-30"
-_FIRST_DAY = "1900-03-01"
+_DAY_ZERO = "DATE '1899-12-30'"
+_FIRST_DAY = "DATE '1900-03-01'"
 
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _MAY_NEED_ESCAPING = r"[&<>_\x00-\x1F\x{FFFE}\x{FFFF}]"
 
-# What surrounds an inline string, which is never taken for a formula.
-_INLINE = '" t="inlineStr"><is><t xml:space="preserve">'
-_INLINE_END = "</t></is></c>"
+# Each kind of cell, from the quote that ends its address. Inline text is never taken for a formula.
+_TEXT_CELL = '" t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
+_NUMBER_CELL = '"><v>{value}</v></c>'
+_DATE_CELL = f'" s="{DATE_STYLE}{_NUMBER_CELL}'
+_EMPTY_CELL = '"/>'
 
 
 def sheet_name(report_type: Column | str) -> Column:
     return F.substring(F.translate(label_of(report_type), "[]:*?/\\", ""), 1, _MAX_SHEET_NAME)
 
 
+def headers(fields: Sequence[T.StructField]) -> Sql:
+    return f"array({sql.literals(label(column.name) for column in fields)})"
+
+
 def exceeds_sheet() -> Column:
     """Whether a slice's ``row_count`` is more than a workbook can hold."""
     return F.col("row_count") > MAX_DATA_ROWS
 
 
-def rendering(fields: Sequence[T.StructField], needed: Column) -> Rendering:
-    """Deflated sheet rows with the column ``widths`` that they need.
+def rendering(fields: Sequence[T.StructField], needed: Sql = "true") -> Rendering:
+    """Deflated sheet ``rows``, with the ``longest`` text of each column among them.
 
     A workbook must not be ``needed`` for a slice that ``exceeds_sheet``.
     """
-    labels = [label(column.name) for column in fields]
-    header = F.struct(
-        xlsx_file.deflated_constant(_header_row(labels)).alias("rows"),
-        F.lit([_fitted(len(text)) for text in labels]).alias("widths"),
-    )
-    rows = xlsx_file.deflated(concat_in_order(_data_row(fields), POSITION, needed))
-    longest = F.array(*(F.max(F.when(needed, text_length(column))) for column in fields))
-    part = F.struct(rows.alias("rows"), column_widths(fields, longest).alias("widths"))
-    return Rendering(F.when(needed, header), F.when(F.bool_or(needed), part))
+    lengths = {f"_length_{n}": text_length(column, plain(column)) for n, column in enumerate(fields)}
+    longest = F.expr(f"array({', '.join(f'max({name})' for name in lengths)})")
+    rows = xlsx_file.deflated(F.expr(sql.concat_in_order("_sheet_row", POSITION)))
+    part = F.when(F.count("_sheet_row") > 0, F.struct(rows.alias("rows"), longest.alias("longest")))
+    return Rendering(needed, {"_sheet_row": _row(fields), **lengths}, part, is_file=True)
 
 
-def file_from_parts(column: str) -> Column:
-    """An aggregate that makes a slice's workbook from its rendered parts; null without any."""
-    parts = collect_in_order(F.col(column), "first_line")
-    widths = F.aggregate(parts["widths"], F.array().cast("array<int>"), _pairwise_greatest)
-    return xlsx_file.zipped(escape_markup(sheet_name("report_type")), widths, parts["rows"])
+def file_from_parts(parts: Sql, labels: Sql) -> Column:
+    """The workbook of a slice's ordered ``parts``, if it has any. It is null without ``labels``."""
+    longest = f"""aggregate({parts}.longest, CAST(array() AS array<int>),
+        (so_far, lengths) -> zip_with(so_far, lengths, (a, b) -> greatest(a, b)))"""
+    columns = (labels, column_widths(labels, longest), f"{parts}.rows")
+    return xlsx_file.zipped(sheet_name("report_type"), *map(F.expr, columns))
 
 
-def text_length(column: T.StructField) -> Column:
-    """How many characters a cell needs room for. Null and zero need none."""
-    value = F.col(column.name)
-    length = F.length(plain_text(column.name, column.dataType))
-    return F.when(value != 0, length) if isinstance(column.dataType, T.NumericType) else length
+def text_length(column: T.StructField, text: Sql) -> Sql:
+    """How many characters a cell with this ``text`` needs room for. Null and zero need none."""
+    if isinstance(column.dataType, T.NumericType):
+        return f"if({sql.quoted(column.name)} = 0, 0, length({text}))"
+    return f"length({text})"
 
 
-def column_widths(fields: Sequence[T.StructField], longest: Column) -> Column:
-    """Fit each column to its header and to its entry in the array ``longest``, if there is one."""
-    of_headers = F.lit([_fitted(len(label(column.name))) for column in fields])
-    fitted = F.transform(
-        longest, lambda length: F.least(F.zeroifnull(length) + _WIDTH_PADDING, F.lit(_MAX_WIDTH))
-    )
-    return F.coalesce(_pairwise_greatest(fitted, of_headers), of_headers)
+def column_widths(labels: Sql, longest: Sql) -> Sql:
+    """Fit each column to its label and to its entry in the array ``longest``, if there is one."""
+    width = f"least(greatest(length(label), needed) + {_WIDTH_PADDING}, {_MAX_WIDTH})"
+    return f"zip_with({labels}, coalesce({longest}, array()), (label, needed) -> {width})"
 
 
-def _fitted(length: int) -> int:
-    return min(length + _WIDTH_PADDING, _MAX_WIDTH)
+def _row(fields: Sequence[T.StructField]) -> Sql:
+    """The row's number ends every cell's address, so it is the separator that joins the rest."""
+    first, *others = (f'<c r="{column_letters(index)}' for index in range(len(fields)))
+    cells = map(_cell, fields, [*others, "</row>"])
+    start = map(sql.literal, ['<row r="', f'">{first}'])
+    return sql.separated(f"string({POSITION} + 1)", [*start, *cells])
 
 
-def _pairwise_greatest(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: F.greatest(a, b))
+def _cell(column: T.StructField, following: str) -> Sql:
+    """The rest of a cell's element, and the text ``following`` it."""
 
+    def element(kind: str, content: Sql) -> Sql:
+        return template(kind + following, value=content)
 
-def _header_row(labels: Sequence[str]) -> str:
-    cells = "".join(
-        f'<c r="{_column_letters(index)}1" s="{HEADER_STYLE}{_INLINE}{escape(text)}{_INLINE_END}'
-        for index, text in enumerate(labels)
-    )
-    return f'<row r="1">{cells}</row>'
+    value, text = sql.quoted(column.name), plain(column)
+    if is_free_text(column):
+        cell = element(_TEXT_CELL, _as_xml(text))
+    elif isinstance(column.dataType, T.DateType):
+        dated = element(_DATE_CELL, f"string(datediff({value}, {_DAY_ZERO}))")
+        cell = f"if({value} >= {_FIRST_DAY}, {dated}, {element(_TEXT_CELL, text)})"
+    else:
+        cell = element(_NUMBER_CELL, text)
+        if isinstance(column.dataType, (T.DoubleType, T.FloatType)):
+            cell = f"if(abs({value}) < double('inf'), {cell}, {element(_TEXT_CELL, text)})"
+    return f"coalesce({cell}, {sql.literal(_EMPTY_CELL + following)})"
 
 
-def _data_row(fields: Sequence[T.StructField]) -> Column:
-    """The row's number ends every cell's address, so it is the separator that joins the rest."""
-    openings = [f'<c r="{_column_letters(index)}' for index in range(len(fields))]
-    cells = [F.coalesce(_cell(column), constant('"/>')) for column in fields]
-    between = map(joined, ['">', *cells], [*openings, "</row>"])
-    number = (F.col(POSITION) + 1).cast("string")
-    return F.call_function("concat_ws", number, constant('<row r="'), *between)
-
-
-def _cell(column: T.StructField) -> Column:
-    """The rest of a cell's element, from the quote that ends its address; null for a null value."""
-    value = F.col(column.name)
-    text = value.cast("string")
-    if isinstance(column.dataType, T.DateType):
-        day = F.datediff(value, F.lit(_DAY_ZERO)).cast("string")
-        dated = joined(f'" s="{DATE_STYLE}"><v>', day, "</v></c>")
-        return F.when(value >= _FIRST_DAY, dated).otherwise(_inline(text))
-    if not isinstance(column.dataType, T.NumericType):
-        return _text_cell(text)
-    number = joined('"><v>', text, "</v></c>")
-    if isinstance(column.dataType, (T.DoubleType, T.FloatType)):
-        return F.when(F.abs(value) < float("inf"), number).otherwise(_inline(text))
-    return number
-
-
-def _text_cell(text: Column) -> Column:
+def _as_xml(text: Sql) -> Sql:
     """Characters that XML cannot hold are written as ``_x0007_``, the format's own escape."""
-    literal = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
-    # Percent-encoding is a native way to get at the hexadecimal codes of such characters.
-    coded = F.regexp_replace(F.url_encode(literal), "%EF%BF%B([EF])", "_xFFF$1_")
-    legal = F.url_decode(F.regexp_replace(coded, "%(0[0-8BCEF]|1[0-9A-F])", "_x00$1_"))
-    escaped = replace_each(escape_markup(legal), {"\r": "&#13;"})
-    return _inline(F.when(text.rlike(_MAY_NEED_ESCAPING), escaped).otherwise(text))
-
-
-def _inline(xml: Column) -> Column:
-    return joined(_INLINE, xml, _INLINE_END)
-
-
-def _column_letters(index: int) -> str:
-    higher, last = divmod(index, 26)
-    return (_column_letters(higher - 1) if higher else "") + chr(ord("A") + last)
+    guarded = sql.substitute(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
+    legal = sql.spell_out(guarded, _NOT_IN_XML, "_x%04X_")
+    escaped = sql.replace_each(sql.escape_markup(legal), {"\r": "&#13;"})
+    return f"if({sql.matches(text, _MAY_NEED_ESCAPING)}, {escaped}, {text})"

@@ -7,6 +7,8 @@ a flush can simply be joined, so zipping moves compressed bytes only and never r
 import struct
 import zlib
 from collections.abc import Sequence
+from html import escape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Indexes into the cell formats of _STYLES.
-HEADER_STYLE = 1
+_HEADER_STYLE = 1
 DATE_STYLE = 2
 
 # Names that the Office Open XML standard (ECMA-376) prescribes.
@@ -58,6 +60,7 @@ _FIXED_MEMBERS = {
 
 _LAST_BLOCK = b"\x03\x00"
 _ZIP32_LIMIT = 0xFFFFFFFF
+_CRC_INVERSION = 0xFFFFFFFF
 _FIXED_DATE = (1 << 5) | 1  # 1980-01-01, so that equal sheets give equal files
 
 
@@ -80,31 +83,33 @@ def deflated(xml: Column) -> Column:
     return deflate_rows(xml.cast("binary"))
 
 
-def deflated_constant(xml: str) -> Column:
-    """The same as ``deflated``, for rows that are known when the job is planned."""
-    data, crc, size = deflate(xml.encode())
-    return F.expr(f"struct(X'{data.hex()}' AS data, {crc}L AS crc, {size}L AS size)")
-
-
-def zipped(escaped_name: Column, widths: Column, parts: Column) -> Column:
-    """The file, from its sheet's name, column widths and ordered ``deflated`` parts, if any."""
+def zipped(name: Column, labels: Column, widths: Column, parts: Column) -> Column:
+    """The file, from its sheet's name, columns and ``deflated`` parts. Null without ``labels``."""
 
     @F.arrow_udf("binary")
-    def zip_workbooks(names: pa.Array, widths: pa.Array, parts: pa.Array) -> pa.Array:
-        fixed = {name: [_deflate_xml(xml)] for name, xml in _FIXED_MEMBERS.items()}
-        files = [
-            zip_members(fixed | _sheet_members(name.as_py(), columns.as_py(), rows.as_py()))
-            if len(rows)
-            else None
-            for name, columns, rows in zip(names, widths, parts, strict=True)
-        ]
+    def zip_workbooks(*columns: pa.Array) -> pa.Array:
+        common, files = {}, []
+        rows = (tuple(value.as_py() for value in row) for row in zip(*columns, strict=True))
+        # The recipients of one slice come one after another, and share one file.
+        for (name, labels, widths, parts), copies in groupby(rows):
+            file = None
+            if labels is not None:
+                if name not in common:
+                    common[name] = _members_around_sheet(name)
+                file = zip_members(common[name] | _sheet_member(labels, widths, parts or []))
+            files.extend(file for _ in copies)
         return pa.array(files, pa.binary())
 
-    return zip_workbooks(escaped_name, widths, parts)
+    return zip_workbooks(name, labels, widths, parts)
+
+
+def column_letters(index: int) -> str:
+    higher, last = divmod(index, 26)
+    return (column_letters(higher - 1) if higher else "") + chr(ord("A") + last)
 
 
 def deflate(raw: bytes) -> Deflated:
-    stream = zlib.compressobj(level=3, wbits=-zlib.MAX_WBITS)
+    stream = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
     data = stream.compress(raw) + stream.flush(zlib.Z_SYNC_FLUSH)
     return Deflated(data, zlib.crc32(raw), len(raw))
 
@@ -133,26 +138,38 @@ def _combined_crc(parts: Sequence[Deflated]) -> int:
     crc = 0
     for part in parts:
         zeros = bytes(part.size if crc else 0)
-        crc = zlib.crc32(zeros, crc) ^ zlib.crc32(zeros) ^ part.crc
+        crc = zlib.crc32(zeros, crc ^ _CRC_INVERSION) ^ _CRC_INVERSION ^ part.crc
     return crc
 
 
-def _sheet_members(name: str, widths: list[int], parts: list[dict]) -> dict[str, list[Deflated]]:
+def _members_around_sheet(name: str) -> dict[str, list[Deflated]]:
+    book = (
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}">'
+        f'<sheets><sheet name="{escape(name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    )
+    members = _FIXED_MEMBERS | {"xl/workbook.xml": book}
+    return {path: [_deflate_xml(xml)] for path, xml in members.items()}
+
+
+def _sheet_member(
+    labels: list[str], widths: list[int], parts: list[dict]
+) -> dict[str, list[Deflated]]:
     columns = "".join(
         f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
         for number, width in enumerate(widths, start=1)
     )
-    book = (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}">'
-        f'<sheets><sheet name="{name}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    headers = "".join(
+        f'<c r="{column_letters(index)}1" s="{_HEADER_STYLE}" t="inlineStr">'
+        f"<is><t>{escape(text)}</t></is></c>"
+        for index, text in enumerate(labels)
     )
+    start = f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'
     return {
-        "xl/workbook.xml": [_deflate_xml(book)],
         "xl/worksheets/sheet1.xml": [
-            _deflate_xml(f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'),
+            _deflate_xml(f'{start}<row r="1">{headers}</row>'),
             *(Deflated(**part) for part in parts),
             deflate(b"</sheetData></worksheet>"),
-        ],
+        ]
     }
 
 

@@ -5,27 +5,34 @@ slice and joined back to the recipients at the end.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slicepost.concurrency import map_concurrently
 from slicepost.functions.deliveries import CSV, EXCEL
 from slicepost.functions.numbers import cell_text
+from slicepost.functions.sql import Sql, literal
 from slicepost.functions.text import label
-from slicepost.operators.joins import fan_out, fits_broadcast, union_all
+from slicepost.operators.joins import fan_out, union_all
 from slicepost.operators.matching import match_filters
-from slicepost.operators.ordering import Head, OrderedGroups, first_rows, in_order
+from slicepost.operators.ordering import OrderedGroups, first_rows, in_order
+from slicepost.operators.sizing import Extent, fits_broadcast, spread
 from slicepost.reports.catalog import STANDARD_REPORTS
 from slicepost.reports.definition import SLICE, Report
-from slicepost.reports.subscriptions import FilterMode, slice_of, subscribe
+from slicepost.reports.subscriptions import FilterMode, subscribe
 from slicepost.sources.storage import materialize
 from slicepost.sources.tables import Table
 
 # What identifies a slice among those of all reports.
 SLICE_KEY = ["report_type", SLICE]
 
+# Rendering a row costs so much more than scanning it that even a slice of this share of a task is
+# worth cutting up.
+_RENDERING_TOLERANCE = 1 / 3
+
 Reader = Callable[[Table], DataFrame]
 
 
@@ -33,30 +40,30 @@ Reader = Callable[[Table], DataFrame]
 class SlicedReport:
     """One report with its ``subscriptions`` and its shaped ``rows``, both marked by ``SLICE``.
 
-    Unless they are ``pruned``, the rows also hold slices that nobody asked for, as leaving them out
-    would take a shuffle of the facts. The methods drop those after they have reduced the data.
+    If the requested slices were measured to be ``few`` enough to broadcast, the rows hold no
+    others. Otherwise they may, and the methods drop those after they have reduced the data.
     """
 
     report: Report
     subscriptions: DataFrame
     rows: DataFrame
-    pruned: bool
+    few: bool
 
     @property
     def fields(self) -> list[T.StructField]:
         """The columns that the report shows."""
         return [column for column in self.rows.schema if column.name != SLICE]
 
-    def cells(self) -> list[Column]:
+    def cells(self) -> list[Sql]:
         """The display text of each of ``fields``."""
         return [cell_text(column, self.report.styles.get(column.name)) for column in self.fields]
 
     def slices(self) -> DataFrame:
         """Each requested slice once, with the number and the needs of its recipients."""
         return self.subscriptions.groupBy(*SLICE_KEY).agg(
-            F.count("*").alias("recipients"),
-            F.bool_or(F.col("format") == CSV).alias("needs_csv"),
-            F.bool_or(F.col("format") == EXCEL).alias("needs_workbook"),
+            F.expr("count(*) AS recipients"),
+            F.expr(f"bool_or(format = '{CSV}') AS needs_csv"),
+            F.expr(f"bool_or(format = '{EXCEL}') AS needs_workbook"),
         )
 
     def figures(self, *extra: Column) -> DataFrame:
@@ -66,39 +73,53 @@ class SlicedReport:
         """
         kpis = self.report.kpis
         totals = self.rows.groupBy(SLICE).agg(
-            F.count("*").alias("row_count"), *(kpi.value().alias(kpi.name) for kpi in kpis), *extra
+            F.count("*").alias("row_count"), *(F.expr(kpi.value()) for kpi in kpis), *extra
         )
         counts = ["row_count", *(kpi.name for kpi in kpis if kpi.aggregate == "count")]
         return self.slices().join(totals, SLICE, "left").fillna(0, counts)
 
     def summary(self) -> DataFrame:
         """``figures`` with the KPIs as ``tiles``: an array of ``label`` and ``display`` texts."""
-        texts = {f"_{kpi.name}": kpi for kpi in self.report.kpis}
-        tiles = [
-            F.struct(
-                F.lit(label(kpi.name)).alias("label"),
-                F.coalesce(name, F.lit(kpi.empty_text)).alias("display"),
-            )
+        texts = {f"_tile_{number}": kpi for number, kpi in enumerate(self.report.kpis)}
+        tiles = ", ".join(
+            f"struct({literal(label(kpi.name))} AS label,"
+            f" coalesce({name}, '{kpi.empty_text}') AS display)"
             for name, kpi in texts.items()
-        ]
-        figures = self.figures(*(kpi.text(self.rows.schema).alias(n) for n, kpi in texts.items()))
-        return figures.withColumn("tiles", F.array(*tiles)).drop(*texts)
+        )
+        schema = self.rows.schema
+        figures = self.figures(*(F.expr(f"{kpi.text(schema)} AS {n}") for n, kpi in texts.items()))
+        return figures.withColumn("tiles", F.expr(f"array({tiles})")).drop(*texts)
 
     def top_rows(self, count: int, position: str) -> DataFrame:
         """The first ``count`` rows of each requested slice, numbered in the column ``position``."""
         top = first_rows(self.rows, [SLICE], self.report.order(self.rows), count, position)
         # A semi join would be pushed below the limit and shuffle whole slices.
-        return top.join(self.subscriptions.select(SLICE).distinct(), SLICE)
+        return top if self.few else top.join(self.subscriptions.select(SLICE).distinct(), SLICE)
+
+    def cut_short(self, oversized: DataFrame, count: int) -> "SlicedReport":
+        """Keep only the first ``count`` rows of some slices that each exceed a task's share."""
+        long, others = (
+            self.rows.join(F.broadcast(oversized.select(SLICE)), SLICE, how)
+            for how in ("semi", "anti")
+        )
+        first = first_rows(long, [SLICE], self.report.order(self.rows), count, "_place")
+        return replace(self, rows=others.unionByName(first.drop("_place")))
 
-    def in_order(
-        self, wanted: DataFrame, figures: DataFrame | None = None, head: Head | None = None
-    ) -> OrderedGroups:
-        """All rows of the ``wanted`` slices in report order, with the columns of ``wanted``.
+    def in_order(self, wanted: DataFrame, extent: Extent | None = None) -> OrderedGroups:
+        """All rows of the ``wanted`` slices in report order, laid out for rendering.
 
-        A caller that has stored the ``figures`` of all slices can pass them to save a scan.
+        ``wanted`` may have some flags and figures, which are added to the rows. A caller that knows
+        the ``extent`` of these slices saves a scan.
         """
-        order, sizes = self.report.order(self.rows), figures if self.pruned else None
-        return in_order(self.rows, [SLICE], order, groups=wanted, sizes=sizes, head=head)
+        rows = self.rows.join(F.broadcast(wanted), SLICE) if self.few else self.rows
+        ordered = in_order(
+            rows,
+            [SLICE],
+            self.report.order(self.rows),
+            extent=extent if self.few else None,
+            tolerance=_RENDERING_TOLERANCE,
+        )
+        return (ordered if self.few else ordered.join(wanted)).for_costly_work()
 
     def own(self, slices: DataFrame) -> DataFrame:
         """This report's rows of a table that covers the slices of all reports."""
@@ -126,7 +147,7 @@ class Burst:
 
     def across_reports(self, build: Callable[[SlicedReport], DataFrame]) -> DataFrame:
         """The union of what ``build`` makes of each report."""
-        return union_all(build(sliced) for sliced in self.reports)
+        return union_all(map_concurrently(self.subscriptions.sparkSession, build, self.reports))
 
 
 def plan_burst(
@@ -134,27 +155,33 @@ def plan_burst(
     read: Reader,
     reports: Sequence[Report] = STANDARD_REPORTS,
     mode: FilterMode = FilterMode.REGION,
+    prune: bool = True,
 ) -> Burst:
-    """Slice the source of each report, which ``read`` supplies, for all of ``recipients``."""
+    """Slice the source of each report, which ``read`` supplies, for all of ``recipients``.
+
+    To ``prune`` is to drop unrequested rows at the scan if a broadcast can do it. That takes a
+    measuring job, which a caller that joins the rows to the recipients anyway can skip.
+    """
     if len({report.name for report in reports}) != len(reports):
         raise ValueError("Two reports have the same name")
     mode = FilterMode(mode)
-    subscriptions = subscribe(recipients, reports, mode)
-    if mode is not FilterMode.REGION:
-        subscriptions = materialize(subscriptions)
+    if mode is FilterMode.REGION:
+        subscriptions = subscribe(recipients, reports, mode)
+    else:
+        subscriptions = materialize(subscribe(spread(recipients), reports, mode))
     served = subscriptions.where(F.col("error_message").isNull())
-    pruned = mode is not FilterMode.REGION or fits_broadcast(served.select("filter_value"))
+    few = prune and fits_broadcast(served.select(SLICE))
 
-    sliced = []
-    for report in reports:
+    def cut(report: Report) -> SlicedReport:
         own = served.where(F.col("report_type") == report.name)
         facts = read(report.source)
         if mode is FilterMode.REGION:
-            rows = _slice_by_value(facts, report.burst_column, own if pruned else None)
+            rows = _slice_by_value(facts, report.burst_column, own if few else None)
         else:
             rows = match_filters(facts, own.select(SLICE, "conditions").distinct(), SLICE)
-        sliced.append(SlicedReport(report, own, report.shape(rows), pruned))
-    return Burst(subscriptions, sliced)
+        return SlicedReport(report, own, report.shape(rows), few)
+
+    return Burst(subscriptions, map_concurrently(recipients.sparkSession, cut, reports))
 
 
 def slice_sizes(read: Reader, reports: Sequence[Report] = STANDARD_REPORTS) -> DataFrame:
@@ -170,9 +197,7 @@ def slice_sizes(read: Reader, reports: Sequence[Report] = STANDARD_REPORTS) -> D
 
 def _slice_by_value(facts: DataFrame, column: str, measured: DataFrame | None) -> DataFrame:
     """Mark each row with the slice of its own value, keeping only ``measured`` values if given."""
-    value = F.col(column).cast("string")
-    facts = facts.where(F.col(column).isNotNull())
-    if measured is not None:
-        wanted = F.broadcast(measured.select(F.col("filter_value").alias("_wanted")))
-        facts = facts.join(wanted, value == F.col("_wanted"), "semi")
-    return facts.withColumn(SLICE, slice_of(value))
+    rows = facts.where(F.col(column).isNotNull()).withColumn(SLICE, F.col(column).cast("string"))
+    if measured is None:
+        return rows
+    return rows.join(F.broadcast(measured.select(SLICE)), SLICE, "semi")

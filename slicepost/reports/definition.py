@@ -4,20 +4,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from slicepost.functions import numbers
 from slicepost.functions.numbers import NumberStyle
+from slicepost.functions.sql import Sql, quoted
 from slicepost.functions.text import label
+from slicepost.operators.bands import Descending, Order
 from slicepost.sources.tables import Table
 
 # The column that says which slice a row belongs to. A slice is what one filter selects.
 SLICE = "slice_id"
 
-_AGGREGATES = {"sum": F.sum, "mean": F.avg, "count": F.count, "min": F.min, "max": F.max}
-
 
 @dataclass(frozen=True)
 class Kpi:
@@ -28,30 +27,32 @@ class Kpi:
     column: str = "*"
     style: NumberStyle | None = None
 
-    def value(self) -> Column:
-        """An aggregate that gives the unrounded figure."""
-        return _AGGREGATES[self.aggregate](self.column)
+    def value(self) -> Sql:
+        """An aggregate that gives the unrounded figure, under the KPI's name."""
+        return f"{self._aggregated()} AS {quoted(self.name)}"
 
-    def text(self, schema: T.StructType) -> Column:
+    def text(self, schema: T.StructType) -> Sql:
         """An aggregate that gives the tile's text.
 
         It is computed in decimals, so that no digit depends on the order in which rows are added.
         """
         if self.aggregate == "count":
-            return F.format_number(self.value(), 0)
-        kind = schema[self.column].dataType
-        if not isinstance(kind, T.NumericType):
-            return self.value().cast("string")
-        values = numbers.exact(F.col(self.column))
-        style = self.style or self._usual_style(kind)
+            return f"format_number({self._aggregated()}, 0)"
+        column = schema[self.column]
+        if not isinstance(column.dataType, T.NumericType):
+            return f"string({self._aggregated()})"
+        values, style = numbers.exact(column), self.style or self._usual_style(column.dataType)
         if self.aggregate == "mean":
-            return numbers.format_exact(F.sum(values), F.count(self.column), style)
-        return numbers.format_exact(_AGGREGATES[self.aggregate](values), F.lit(1), style)
+            return numbers.format_exact(f"sum({values})", f"count({quoted(self.column)})", style)
+        return numbers.format_exact(f"{self.aggregate}({values})", "1", style)
 
     @property
     def empty_text(self) -> str:
         return "0" if self.aggregate == "count" else "-"
 
+    def _aggregated(self) -> Sql:
+        return f"{self.aggregate}({self.column if self.column == '*' else quoted(self.column)})"
+
     def _usual_style(self, kind: T.DataType) -> NumberStyle:
         if isinstance(kind, T.IntegralType) and self.aggregate != "mean":
             return numbers.COUNT
@@ -85,7 +86,7 @@ class Report:
     def title(self) -> str:
         return label(self.name)
 
-    def order(self, rows: DataFrame) -> list[Column | str]:
+    def order(self, rows: DataFrame) -> Order:
         """A total order of shaped rows, so that a report comes out the same every time."""
         others = [name for name in rows.columns if name not in (SLICE, self.largest_first)]
-        return [F.desc(self.largest_first), *others]
+        return [Descending(self.largest_first), *others]

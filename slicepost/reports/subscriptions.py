@@ -13,6 +13,9 @@ from slicepost.reports.definition import SLICE, Report
 
 _MALFORMED = "Filters are not a JSON array of objects with strings column, operator and value"
 
+# The slice of a null filter value. No text equals it, since this byte never occurs in UTF-8.
+_NO_VALUE = "CAST(X'FF' AS STRING)"
+
 
 class FilterMode(StrEnum):
     """Which of a recipient's settings select the rows."""
@@ -47,9 +50,10 @@ def subscribe(recipients: DataFrame, reports: Sequence[Report], mode: FilterMode
 
     conditions = F.col("conditions")
     problem = _per_report(
-        {report: first_problem(conditions, report.source.schema) for report in reports}
+        {report: first_problem("conditions", report.source.schema) for report in reports}
     )
-    described = F.array_join(F.transform(conditions, _condition_text), " and ")
+    condition_text = "concat(item.column, item.operator, coalesce(item.value, '-'))"
+    described = F.expr(f"array_join(transform(conditions, item -> {condition_text}), ' and ')")
     return _with_conditions(routed, reports, mode).withColumns(
         {
             SLICE: F.sha2(F.to_json(conditions), 256),
@@ -64,12 +68,12 @@ def subscribe(recipients: DataFrame, reports: Sequence[Report], mode: FilterMode
 
 def slice_of(value: Column) -> Column:
     """The slice that an exact value selects. It is never null, so that it can be joined on."""
-    return F.coalesce(joined("=", value.cast("string")), F.lit(""))
+    return F.coalesce(value, F.expr(_NO_VALUE))
 
 
 def sliced_value() -> Column:
     """The ``filter_value`` that ``slice_of`` made a row's slice from."""
-    return F.when(F.col(SLICE) != "", F.substr(SLICE, F.lit(2))).alias("filter_value")
+    return F.nullif(F.col(SLICE), F.expr(_NO_VALUE)).alias("filter_value")
 
 
 def is_served_by(reports: Sequence[Report]) -> Column:
@@ -96,7 +100,7 @@ def _with_conditions(rows: DataFrame, reports: Sequence[Report], mode: FilterMod
     if mode is FilterMode.COLUMN:
         return rows.withColumns({"conditions": single, "from_stored_list": F.lit(False)})
 
-    text = F.coalesce(F.nullif("filters", F.lit("")), F.lit("[]"))
+    text = "if(filters != '', filters, '[]')"
     is_listed = F.size("_stored.conditions") > 0
     listed = F.sort_array(F.array_distinct("_stored.conditions"))
     conditions = F.when(F.col("_stored.complete"), F.when(is_listed, listed).otherwise(single))
@@ -107,10 +111,6 @@ def _with_conditions(rows: DataFrame, reports: Sequence[Report], mode: FilterMod
     )
 
 
-def _condition_text(condition: Column) -> Column:
-    return F.concat(condition["column"], condition["operator"], or_dash(condition["value"]))
-
-
 def _per_report(values: dict[Report, Column]) -> Column:
     kind = F.col("report_type")
     return F.coalesce(*(F.when(kind == report.name, value) for report, value in values.items()))

@@ -17,10 +17,10 @@ class Setting:
 
 
 # A group or join key with at most this many rows is never worth splitting over several tasks.
-MIN_SPLIT_ROWS = Setting("spark.slicepost.minSplitRows", 200_000)
+MIN_SPLIT_ROWS = Setting("spark.slicepost.minSplitRows", 300_000)
 
 # The largest join side, in measured uncompressed bytes, that is broadcast.
-MAX_BROADCAST_BYTES = Setting("spark.slicepost.maxBroadcastBytes", 32 << 20)
+MAX_BROADCAST_BYTES = Setting("spark.slicepost.maxBroadcastBytes", 64 << 20)
 
 # The largest CSV file that travels inside a message. Larger ones are delivered as a folder.
 MAX_ATTACHMENT_BYTES = Setting("spark.slicepost.maxAttachmentBytes", 25 << 20)
@@ -28,13 +28,5 @@ MAX_ATTACHMENT_BYTES = Setting("spark.slicepost.maxAttachmentBytes", 25 << 20)
 # Rows in one separately rendered part of an attachment.
 PART_ROWS = Setting("spark.slicepost.partRows", 5_000)
 
-
-def task_share(spark: SparkSession, total: float) -> float:
-    """How many of ``total`` rows one task may be given.
-
-    Fewer groups than there are shuffle partitions can exceed this share, so the list of those
-    that do is small enough to broadcast whatever the size of the data.
-    """
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(MIN_SPLIT_ROWS.get(spark), total / partitions)
+# About how many bytes of new files a streaming job takes in one batch.
+MAX_BATCH_BYTES = Setting("spark.slicepost.maxBatchBytes", 256 << 30)

@@ -7,7 +7,10 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from slicepost.functions.sql import literal, quoted
+from slicepost.settings import MAX_BATCH_BYTES
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import Table
 
@@ -25,6 +28,10 @@ class Namespace(ABC):
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns, in their declared order."""
 
+    @abstractmethod
+    def stream(self, table: Table) -> DataFrame:
+        """The same as ``read``, but as a stream of the rows there and of all that are appended."""
+
     @abstractmethod
     def create(self, *tables: Table) -> None:
         """Create the namespace and the tables, leaving alone whatever exists."""
@@ -49,6 +56,9 @@ class Namespace(ABC):
         _refuse_missing_values(table, rows)
         self._insert(table, rows)
 
+    def _stream_reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES.get(self.spark))
+
 
 class FolderNamespace(Namespace):
     """Tables kept as ``<path>/<table name>.parquet``, each a file or a folder of files."""
@@ -60,6 +70,11 @@ class FolderNamespace(Namespace):
     def read(self, table: Table) -> DataFrame:
         return _conform(table, self.spark.read.schema(table.schema).parquet(self._path(table)))
 
+    def stream(self, table: Table) -> DataFrame:
+        # A stream takes a plain path for a folder. This pattern matches a single file as well.
+        pattern = f"{self.path}/{table.name}[.]parquet"
+        return _conform(table, self._stream_reader().schema(table.schema).parquet(pattern))
+
     def create(self, *tables: Table) -> None:
         for table in tables:
             folder = Folder(self.spark, self._path(table))
@@ -79,29 +94,32 @@ class CatalogNamespace(Namespace):
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.location = location
-        self._name = ".".join(_quoted(part) for part in name.split("."))
+        self._name = ".".join(quoted(part) for part in name.split("."))
 
     def read(self, table: Table) -> DataFrame:
         return _conform(table, self.spark.table(self.qualified(table)))
 
+    def stream(self, table: Table) -> DataFrame:
+        return _conform(table, self._stream_reader().table(self.qualified(table)))
+
     def create(self, *tables: Table) -> None:
-        location = f" LOCATION {_literal(self.location)}" if self.location else ""
+        location = f" LOCATION {literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._name}{location}")
         for table in tables:
             columns = ", ".join(
-                f"{_quoted(column.name)} {column.dataType.simpleString()}"
+                f"{quoted(column.name)} {column.dataType.simpleString()}"
                 + ("" if column.nullable else " NOT NULL")
                 + (f" DEFAULT {default}" if (default := table.defaults.get(column.name)) else "")
                 for column in table.fields
             )
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) "
-                f"USING parquet COMMENT {_literal(table.comment)}"
+                f"USING parquet COMMENT {literal(table.comment)}"
             )
 
     def qualified(self, table: Table) -> str:
         """The table's name as SQL can use it."""
-        return f"{self._name}.{_quoted(table.name)}"
+        return f"{self._name}.{quoted(table.name)}"
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         rows.write.insertInto(self.qualified(table))
@@ -121,7 +139,7 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     """Exactly the table's columns, in its order and types."""
-    kinds = {_quoted(column.name): column.dataType.simpleString() for column in table.fields}
+    kinds = {quoted(column.name): column.dataType.simpleString() for column in table.fields}
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()))
 
 
@@ -140,11 +158,3 @@ def _refuse_missing_values(table: Table, rows: DataFrame) -> None:
     found = [f"{name} ({count})" for name, count in counts.asDict().items() if count]
     if found:
         raise MissingValuesError(f"Nulls in required columns of {table.name}: {', '.join(found)}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -20,6 +20,7 @@ _DOCUMENT_OPTIONS = {
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary": "false",
 }
 
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
@@ -98,15 +99,14 @@ def output_folder(spark: SparkSession, label: str, path: str | None = None) -> F
     return Folder(spark, path or f"{shared_root(spark)}/slicepost/{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that outlives any executor.
+def materialize(rows: DataFrame, documents: bool = False) -> DataFrame:
+    """Compute ``rows``, which may be whole ``documents``, into a table that outlives any executor.
 
     Compared with a checkpoint, a Parquet table lets its readers prune columns and gives the
-    optimizer its true size. ``spark`` is the session to read it in, if not that of ``rows``: a
-    streaming batch comes in a session of its own, in which adaptive execution may be off.
+    optimizer its true size.
     """
-    scratch = output_folder(spark or rows.sparkSession, "scratch")
-    written = scratch.write(rows)
+    scratch = output_folder(rows.sparkSession, "scratch")
+    written = scratch.write_documents(rows) if documents else scratch.write(rows)
     if (scope := _scoped_scratch.get()) is None:
         scratch._files.deleteOnExit(scratch._location)
     else:

@@ -5,13 +5,14 @@ job that stops halfway therefore leaves the earlier state whole, and tables that
 together become visible together. One writer at a time is assumed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from slicepost.concurrency import map_concurrently
 from slicepost.sources.storage import Folder, no_rows
 
 _MARKER = "_COMMITTED"
@@ -31,6 +32,11 @@ class Versions:
         yield version
         version.touch(f"{_MARKER}.{tag}")
 
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Commit these tables, by name, as one version."""
+        with self.commit() as version:
+            map_concurrently(self.spark, lambda name: (version / name).write(tables[name]), tables)
+
     def attempts(self) -> int:
         """How many versions were begun, whether or not they were published."""
         return max((int(name[1:]) for name in self.folder.glob("v[0-9]*")), default=0)

@@ -1,21 +1,22 @@
 """Streaming jobs over arriving audit rows."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import FAILED, SUCCESS, has_status, status_counts
 from slicepost.functions.times import SECONDS_PER_DAY
 from slicepost.operators.attempts import sending_rows, with_next_success
-from slicepost.operators.joins import null_safe_join
+from slicepost.operators.joins import union_all
 from slicepost.sources.archive import DATED_AUDIT_SCHEMA, DAY, with_day
 from slicepost.sources.storage import Folder, materialize, no_rows
-from slicepost.sources.tables import AUDIT_LOG, BIGINT, BOOLEAN, DATE, TIMESTAMP, Table, optional
+from slicepost.sources.tables import AUDIT_LOG, BIGINT, BOOLEAN, TIMESTAMP, Table, optional
 from slicepost.streaming.job import AggregateJob, StreamJob
 
 _ALERT_FAILURES = 3
-_RECOVERY_DAYS = 4
+_RECOVERY_SECONDS = 4 * SECONDS_PER_DAY
+
+# Numbers the spans of time that are as long as the wait for a recovery.
+_PERIOD = "period"
 
 _STATUS = Table(
     "recipient_status",
@@ -32,7 +33,7 @@ _STATUS = Table(
 _OPEN_FAILURES = Table(
     "open_failures",
     "The failures since each recipient's last success",
-    [optional("recipient_id", BIGINT), optional("delivered_at", TIMESTAMP)],
+    [optional("recipient_id", BIGINT), optional("failed_at", TIMESTAMP)],
 )
 
 _RECOVERIES = Table(
@@ -43,7 +44,7 @@ _RECOVERIES = Table(
         optional("failed_at", TIMESTAMP),
         optional("recovered_at", TIMESTAMP),
         optional("wait_seconds", BIGINT),
-        optional(DAY, DATE),
+        optional(_PERIOD, BIGINT),
     ],
 )
 
@@ -57,10 +58,21 @@ class AuditIngest(StreamJob):
 
     source = AUDIT_LOG
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_day(stream)
+
     def write(self, batch: DataFrame, version: Folder) -> None:
-        arrived = materialize(with_day(batch), self.spark)
-        known = self._dated_rows().where(F.col(DAY).isin(_days_of(arrived)))
-        fresh = null_safe_join(arrived.distinct(), known, AUDIT_LOG.columns, "anti")
+        known = self._dated_rows()
+        if known.inputFiles():
+            known = known.where(F.col(DAY).isin(_values_of(batch, DAY)))
+        # One aggregate drops the repeats within the batch and those of earlier rows alike.
+        fresh = (
+            union_all([batch, known.withColumn("is_known", F.lit(True))])
+            .groupBy(*batch.columns)
+            .agg(F.count("is_known").alias("known"))
+            .where("known = 0")
+            .drop("known")
+        )
         (self.folder / AUDIT_LOG.name).append(fresh.hint("rebalance", DAY), partition_by=[DAY])
 
     def table(self) -> DataFrame:
@@ -95,25 +107,28 @@ class RecipientStatus(StreamJob):
 
     source = AUDIT_LOG
 
-    def write(self, batch: DataFrame, version: Folder) -> None:
-        arrived = materialize(batch.select("recipient_id", "delivered_at", "status"), self.spark)
+    def transform(self, stream: DataFrame) -> DataFrame:
         time = F.col("delivered_at")
-        news = arrived.select(
+        return stream.select(
             "recipient_id",
             time.alias("last_attempt_at"),
             F.when(has_status(SUCCESS), time).alias("last_success_at"),
+            F.when(has_status(FAILED), time).alias("failed_at"),
         )
-        times = (
-            news.unionByName(self.table().select(news.columns))
-            .groupBy("recipient_id")
-            .agg(*(F.max(name).alias(name) for name in ("last_attempt_at", "last_success_at")))
+
+    def write(self, batch: DataFrame, version: Folder) -> None:
+        latest = [F.max(name).alias(name) for name in ("last_attempt_at", "last_success_at")]
+        known = materialize(
+            union_all([batch, self.table(), self._latest(_OPEN_FAILURES)])
+            .groupBy("recipient_id", "failed_at")
+            .agg(*latest)
         )
-        failures = arrived.where(has_status(FAILED)).select(_OPEN_FAILURES.columns)
+        times = known.groupBy("recipient_id").agg(*latest)
         still_open = (version / _OPEN_FAILURES.name).write(
-            failures.unionByName(self._latest(_OPEN_FAILURES))
-            .distinct()
+            known.select(_OPEN_FAILURES.columns)
+            .dropna()
             .join(times, "recipient_id")
-            .where(F.col("last_success_at").isNull() | (time > F.col("last_success_at")))
+            .where("last_success_at IS NULL OR failed_at > last_success_at")
             .select(_OPEN_FAILURES.columns)
         )
         counts = still_open.groupBy("recipient_id").agg(F.count("*").alias("open_failures"))
@@ -133,45 +148,49 @@ class RecipientStatus(StreamJob):
 class FailureRecovery(StreamJob):
     """Pairs each failure with the recipient's first success within four days after it.
 
-    Either may arrive first, and at any time. Attempts are therefore kept in folders by day, and a
-    batch pairs anew only the days whose failures it can affect.
+    Either may arrive first, and at any time. Attempts are therefore kept in folders by period, and
+    a batch pairs anew only the periods whose failures it can affect: its own and those just before.
     """
 
     source = AUDIT_LOG
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_day(sending_rows(stream).select("recipient_id", "delivered_at", "status"))
+        return _with_period(sending_rows(stream).select("recipient_id", "delivered_at", "status"))
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        arrived = materialize(batch, self.spark)
         # Pairing ignores repeated rows, so a stop may safely make this append happen twice.
         history = self.folder / "attempts"
-        history.append(arrived.hint("rebalance", DAY), partition_by=[DAY])
+        history.append(batch.hint("rebalance", _PERIOD), partition_by=[_PERIOD])
 
-        reach = [timedelta(days=step) for step in range(_RECOVERY_DAYS + 1)]
-        affected = {day - step for day in _days_of(arrived) for step in reach}
-        needed = {day + step for day in affected for step in reach}
-        nearby = history.read(arrived.schema).where(F.col(DAY).isin(needed))
+        affected = {period - step for period in _values_of(batch, _PERIOD) for step in (0, 1)}
+        needed = affected | {period + 1 for period in affected}
+        nearby = history.read(batch.schema).where(F.col(_PERIOD).isin(needed))
 
         wait = F.unix_micros("next_success") - F.unix_micros("delivered_at")
-        in_time = wait <= _RECOVERY_DAYS * SECONDS_PER_DAY * 1_000_000
+        in_time = wait <= _RECOVERY_SECONDS * 1_000_000
         pairs = (
-            with_day(with_next_success(nearby))
-            .where(F.col("failed") & F.col(DAY).isin(affected))
+            _with_period(with_next_success(nearby))
+            .where(F.col("failed") & F.col(_PERIOD).isin(affected))
             .select(
                 "recipient_id",
                 F.col("delivered_at").alias("failed_at"),
                 F.when(in_time, F.col("next_success")).alias("recovered_at"),
                 F.when(in_time, F.floor(wait / 1_000_000)).alias("wait_seconds"),
-                DAY,
+                _PERIOD,
             )
         )
-        (version / _RECOVERIES.name).append(pairs.hint("rebalance", DAY), partition_by=[DAY])
+        recoveries = version / _RECOVERIES.name
+        recoveries.append(pairs.hint("rebalance", _PERIOD), partition_by=[_PERIOD])
 
     def table(self) -> DataFrame:
-        return self.versions.latest_partitions(_RECOVERIES.name, _RECOVERIES.schema, DAY).drop(DAY)
+        recoveries = self.versions.latest_partitions(_RECOVERIES.name, _RECOVERIES.schema, _PERIOD)
+        return recoveries.drop(_PERIOD)
+
+
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PERIOD, F.floor(F.unix_seconds("delivered_at") / _RECOVERY_SECONDS))
 
 
-def _days_of(rows: DataFrame) -> list[date]:
-    """The days that a batch touches, of which the calendar allows only so many."""
-    return [day for (day,) in rows.select(DAY).distinct().collect()]
+def _values_of(batch: DataFrame, column: str) -> list:
+    """The days or periods that a batch touches, of which the calendar allows only so many."""
+    return [value for (value,) in batch.select(column).distinct().collect()]

@@ -23,7 +23,7 @@ class RunningKpis(AggregateJob):
         self.key = (report.burst_column,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        kpis = (kpi.value().alias(kpi.name) for kpi in self.report.kpis)
+        kpis = (F.expr(kpi.value()) for kpi in self.report.kpis)
         latest = F.max("month_date").alias("latest_month")
         return self.report.shape(stream).groupBy(*self.key).agg(*kpis, latest)
 

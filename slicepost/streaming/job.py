@@ -8,9 +8,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from slicepost.operators.joins import null_safe_join
+from slicepost.sources.namespaces import Source, open_namespace
 from slicepost.sources.storage import Folder, no_rows, scratch_scope
 from slicepost.sources.tables import Table
 from slicepost.sources.versions import Versions
@@ -26,6 +27,12 @@ class StreamJob(ABC):
         self.spark = folder.spark
         self.versions = Versions(folder / "versions")
 
+    def catch_up(self, tables: Source) -> DataFrame:
+        """Take what has been appended to the source since the last start, and return ``table``."""
+        stream = open_namespace(self.spark, tables).stream(self.source)
+        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        return self.table()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job over ``stream``, ready for a trigger and ``start``. It resumes after a stop."""
         return (
@@ -64,11 +71,10 @@ class AggregateJob(StreamJob):
     key: Sequence[str]
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        figures = F.struct(*(name for name in batch.columns if name not in self.key))
-        both = self.table().withColumn("is_new", F.lit(False))
-        both = both.unionByName(batch.withColumn("is_new", F.lit(True)))
-        current = both.groupBy(*self.key).agg(F.max_by(figures, "is_new").alias("figures"))
-        (version / "current").write(current.select(*self.key, "figures.*"))
+        current = version / "current"
+        changed = current.write(batch).select(*self.key)
+        if self.versions.committed():
+            current.append(null_safe_join(self.table(), changed, self.key, "anti"))
 
     def table(self) -> DataFrame:
         empty = self.transform(no_rows(self.spark, self.source.schema))

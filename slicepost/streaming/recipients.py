@@ -22,8 +22,7 @@ class RequestMerge(StreamJob):
         super().__init__(folder)
         copies = Versions(folder / "original")
         if not copies.committed():
-            with copies.commit() as version:
-                (version / RECIPIENTS.name).write(config)
+            copies.publish({RECIPIENTS.name: config})
         self._original = copies.latest(RECIPIENTS.name, config)
 
     def transform(self, stream: DataFrame) -> DataFrame:

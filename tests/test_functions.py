@@ -7,18 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slicepost.functions import deliveries, filters, numbers, text, times
+from slicepost.functions import deliveries, filters, numbers, sql, text, times
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.sources.tables import DOUBLE, RECIPIENTS
 from tests.samples import conditions, recipient
 from tests.support import configured, frame
 
 X = "x"
+DOUBLE_X = T.StructField(X, DOUBLE)
 
 
 def evaluate(spark, kind, values, expression):
     rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
-    return [result for (result,) in rows.select(expression).collect()]
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    return [result for (result,) in rows.select(column).collect()]
 
 
 @pytest.fixture(scope="module")
@@ -30,25 +32,40 @@ def doubles():
 
 
 def test_percent_rounds_half_away_from_zero_and_survives_a_zero_divisor(spark):
-    percent, divisors = numbers.safe_percent(F.lit(100.0), X), [1600.0, -1600.0, 0.0, 50.0]
+    percent, divisors = numbers.safe_percent("100", X), [1600.0, -1600.0, 0.0, 50.0]
     assert evaluate(spark, "double", divisors, percent) == [6.3, -6.3, None, 200]
 
 
 def test_amounts_are_rounded_by_their_exact_value(spark, doubles):
-    shown = evaluate(spark, "double", doubles, numbers.format_double(F.col(X), numbers.AMOUNT))
+    shown = evaluate(spark, "double", doubles, numbers.format_double(X, numbers.AMOUNT))
     assert shown == [f"{value:,.2f}" for value in doubles]
 
 
+def test_shortcuts_round_as_the_decimal_digits_do(spark, doubles):
+    values = [*doubles, *(step / 10_000 for step in range(-2000, 12_000))]
+    shown = evaluate(spark, "double", values, numbers.format_double(X, numbers.RATE))
+    assert shown == [f"{value * 100 if value < 1 else value:.1f}%" for value in values]
+
+    percent = F.struct(numbers.safe_percent(X, "100"), F.round(F.col(X) / 100 * 100, 1))
+    assert all(repr(a) == repr(b) for a, b in evaluate(spark, "double", values, percent))
+    same_millionths = f"{numbers.exact(DOUBLE_X)} = CAST({X} AS DECIMAL(38, 6))"
+    assert all(evaluate(spark, "double", values, same_millionths))
+
+
+def test_any_constant_survives_being_written_as_sql(spark):
+    constant = "it's \\ ${spark.app.name} {x} `é` \r\n"
+    filled = sql.template("{{{value}}}: {x}", value=sql.literal(constant), x=sql.quoted(X))
+    assert evaluate(spark, "string", ["a", None], filled) == [f"{{{constant}}}: a", None]
+
+
 def test_plain_text_is_the_shortest_decimal_without_an_exponent(spark, doubles):
-    shown = evaluate(spark, "double", doubles, numbers.plain_text(X, DOUBLE))
+    shown = evaluate(spark, "double", doubles, numbers.plain_text(DOUBLE_X))
     assert [Decimal(value) for value in shown] == [Decimal(repr(value)) for value in doubles]
     assert all("." in value and "E" not in value for value in shown)
 
 
 def test_values_that_are_not_finite_do_not_fail(spark):
-    both = F.array(
-        numbers.plain_text(X, DOUBLE), numbers.format_double(F.col(X), numbers.AMOUNT)
-    )
+    both = f"array({numbers.plain_text(DOUBLE_X)}, {numbers.format_double(X, numbers.AMOUNT)})"
     assert all(all(texts) for texts in evaluate(spark, "double", [math.nan, -math.inf], both))
 
 
@@ -64,21 +81,21 @@ def test_values_that_are_not_finite_do_not_fail(spark):
     ],
 )
 def test_cell_styles(spark, style, expected):
-    cell = numbers.cell_text(T.StructField(X, DOUBLE), style)
+    cell = numbers.cell_text(DOUBLE_X, style)
     assert evaluate(spark, "double", [0.5, 1.0, 1234.5, None], cell) == expected
 
 
 def test_exact_means_tell_a_tie_from_a_near_tie(spark):
     billion = 10**9
     totals = [Decimal(total) for total in ("2500000000", "2500000000.000001", "3500000000", "-1")]
-    mean = numbers.format_exact(F.col(X), F.lit(billion), numbers.EUROS)
+    mean = numbers.format_exact(X, str(billion), numbers.EUROS)
     assert evaluate(spark, "decimal(38,6)", totals, mean) == ["€2", "€3", "€4", "€0"]
 
 
 def test_only_strict_spellings_are_read(spark):
     values = ["-12", "12\n", " 12", "1e3", "1.5", "1234567890", "2024-02-29", "2025-02-29"]
-    readers = (text.strict_integer, text.strict_number, text.strict_date)
-    read = evaluate(spark, "string", values, F.struct(*(reader(F.col(X)) for reader in readers)))
+    readers = (F.expr(text.read_strictly(X, kind)) for kind in ("int", "double", "date"))
+    read = evaluate(spark, "string", values, F.struct(*readers))
     nothing = (None, None, None)
     assert [tuple(row) for row in read] == [
         (-12, -12.0, None),
@@ -123,7 +140,7 @@ def test_filters_must_be_one_strict_json_array(spark):
         "": (0, False),
         None: (0, False),
     }
-    stored = filters.read_filters(F.col(X))
+    stored = filters.read_filters(X)
     verdict = F.struct(F.size(stored["conditions"]), stored["complete"])
     assert [tuple(row) for row in evaluate(spark, "string", cases, verdict)] == list(cases.values())
 

@@ -42,8 +42,9 @@ def test_a_popular_payload_is_shared_out_over_tasks(spark):
     rows = sides(spark)[0]
     payloads = spark.createDataFrame([("hot", "big"), ("cold", "small")], "key string, file string")
     with configured(spark, AS_IF_LARGE):
-        load = rows.groupBy("key").agg(F.count("*").alias("work"))
-        served = joins.share_out(rows, payloads, ["key"], load)
+        load = rows.groupBy("key").agg(F.count("*").alias("recipients"))
+        shards = joins.plan_shards(load.withColumn("payload_rows", F.lit(1)), ["key"])
+        served = shards.hand_out(rows, shards.copy(payloads))
         assert Counter(row.file for row in served.collect()) == {"big": 400, "small": 1}
         assert largest_task_share(served) < 0.35
 

@@ -3,8 +3,6 @@ import random
 from collections import Counter
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from slicepost.functions.filters import CONDITIONS
 from slicepost.operators.matching import first_problem, match_filters
 from slicepost.settings import MAX_BROADCAST_BYTES
@@ -94,5 +92,5 @@ def test_problems_name_the_faulty_condition(spark):
         ("month_date", "<", "2025-2-1"): "Filter value does not fit column month_date: '2025-2-1'",
     }
     table = spark.createDataFrame([([case],) for case in cases], f"conditions {CONDITIONS}")
-    problems = table.select(first_problem(F.col("conditions"), PORTFOLIOS.schema)).collect()
+    problems = table.select(first_problem("conditions", PORTFOLIOS.schema)).collect()
     assert [problem for (problem,) in problems] == list(cases.values())

@@ -3,9 +3,11 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slicepost.operators import ordering
+from slicepost.operators.bands import BAND, Descending
 from tests.support import AS_IF_LARGE, configured, plan_of
 
 
@@ -27,7 +29,7 @@ def members(values, name):
 
 
 def test_positions_match_sorting_each_group(at_any_size, rows, values):
-    numbered = ordering.with_position(rows, ["name"], [F.desc("value")]).collect()
+    numbered = ordering.with_position(rows, ["name"], [Descending("value")]).collect()
     expected = [
         (name, value, position)
         for name in {name for name, _ in values}
@@ -51,7 +53,7 @@ def test_running_totals_carry_across_bands_and_skip_nulls(spark):
             total=ordering.running_sum("amount"),
             lowest_before=ordering.running_min("amount", inclusive=False),
         )
-        assert totals.banded.select(ordering.BAND).distinct().count() > 1
+        assert totals.marked.select(BAND).distinct().count() > 1
         result = sorted(totals.rows().collect())
 
     def skipping_nulls(combine):
@@ -65,15 +67,15 @@ def test_running_totals_carry_across_bands_and_skip_nulls(spark):
 def test_a_group_of_copies_is_spread_over_bands(spark):
     copies = spark.range(0, 8000, numPartitions=16).select(F.lit("a").alias("name"), F.lit(1))
     with configured(spark, AS_IF_LARGE):
-        bands = ordering.in_order(copies.toDF("name", "value"), ["name"], ["value"]).banded
-        sizes = [row["count"] for row in bands.groupBy(ordering.BAND).count().collect()]
+        bands = ordering.in_order(copies.toDF("name", "value"), ["name"], ["value"]).marked
+        sizes = [row["count"] for row in bands.groupBy(BAND).count().collect()]
     assert sum(sizes) == 8000
     assert max(sizes) <= 2000
 
 
 def test_only_wanted_groups_are_kept(at_any_size, spark, rows, values):
     wanted = spark.createDataFrame([("large", 1), ("b", 2), ("absent", 3)], "name string, tag int")
-    kept = ordering.in_order(rows, ["name"], ["value"], groups=wanted).number("position").rows()
+    kept = ordering.in_order(rows, ["name"], ["value"]).join(wanted).number("position").rows()
     last = kept.groupBy("name", "tag").max("position").collect()
     assert set(last) == {
         ("large", 1, len(members(values, "large"))),
@@ -81,13 +83,26 @@ def test_only_wanted_groups_are_kept(at_any_size, spark, rows, values):
     }
 
 
-def test_a_large_group_is_cut_short_where_its_head_suffices(spark, rows, values):
-    head = ordering.Head(5, suffices=F.col("name").isNull())
+def test_bands_follow_mixed_directions_nulls_and_special_numbers(spark):
+    draw = random.Random(5)
+    numbers = [None, float("nan"), float("-inf"), -0.0, 0.0, 1.5]
+    cells = [(draw.choice(numbers), draw.choice([None, "", "é", "𝒱"]), n) for n in range(600)]
+    rows = spark.createDataFrame(cells, "number double, text string, step int")
+    plain = Window.orderBy(F.desc("number"), "text", F.desc("step"))
     with configured(spark, AS_IF_LARGE):
-        ordered = ordering.in_order(rows, ["name"], ["value"], head=head).number("position")
-        numbered = sorted(ordered.rows().collect(), key=lambda row: row.position)
-    assert [row.value for row in numbered if row.name is None] == members(values, None)[:5]
-    assert [row.value for row in numbered if row.name == "large"] == members(values, "large")
+        order = [Descending("number"), "text", Descending("step")]
+        numbered = ordering.with_position(rows, [], order).select("step", "position").collect()
+    assert set(numbered) == set(rows.select("step", F.row_number().over(plain)).collect())
+
+
+def test_a_dominant_group_is_spread_over_tasks_in_one_shuffle(spark):
+    name = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    rows = spark.range(30_000).withColumn("name", name)
+    with configured(spark, AS_IF_LARGE):
+        numbered = ordering.with_position(rows, ["name"], ["id"])
+        loads = numbered.groupBy(F.spark_partition_id()).agg(F.count("position")).collect()
+        assert plan_of(numbered).count("Exchange hashpartitioning(name") == 1
+    assert max(load for _, load in loads) < 0.2 * 30_000
 
 
 def test_first_rows_are_limited_before_the_shuffle(rows):

@@ -4,11 +4,11 @@ import csv
 import io
 import re
 import zipfile
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from slicepost.functions.text import label
 from slicepost.plans import DEFAULT_RUN_TIME, documents
@@ -54,7 +54,7 @@ def source(tmp_path_factory):
 
 def render(spark, source, path):
     rendered = render_packages(
-        active_burst(spark, source), F.lit(DEFAULT_RUN_TIME), Folder(spark, str(path))
+        active_burst(spark, source), DEFAULT_RUN_TIME, Folder(spark, str(path))
     )
     return {(row.filter_value, row.format): row for row in rendered.collect()}
 
@@ -122,6 +122,22 @@ def test_tiles_cover_the_whole_slice_and_the_table_its_first_rows(packages):
     assert [(row[0], row[4]) for row in page.rows] == [(row[0], f"{row[4]:.2f}") for row in first]
 
 
+def test_a_large_slice_without_a_file_is_cut_short_to_the_same_body(
+    spark, tables, packages, tmp_path
+):
+    wanted = [packages["Large", "PDF"], packages["Hundred One", "CSV"]]
+    config = [{name: row[name] for name in RECIPIENTS.columns} for row in wanted]
+    source = tables(recipient_config=config, portfolio_data=FACTS)
+    with configured(spark, AS_IF_LARGE):
+        rendered = render(spark, source, tmp_path)
+        sliced, _ = active_burst(spark, source).reports
+        shortened = sliced.cut_short(sliced.slices().where("NOT needs_csv"), 5)
+        sizes = dict(shortened.rows.groupBy("region").count().collect())
+    assert sizes == dict(Counter(row["region"] for row in FACTS), Large=5)
+    assert rendered["Large", "PDF"].html == packages["Large", "PDF"].html
+    assert rendered["Hundred One", "CSV"].attachment.decode() == csv_text("Hundred One")
+
+
 def test_an_empty_report_is_still_rendered(packages):
     page = Page(packages[None, "PDF"].html)
     assert (page.rows, page.texts["dd"]) == ([], ["-", "-", "-", "-", "0"])

@@ -3,21 +3,20 @@
 import pytest
 
 from slicepost.reports.catalog import COLLECTION_REPORT, PORTFOLIO_SUMMARY
+from slicepost.sources.namespaces import FolderNamespace
 from slicepost.sources.tables import RECIPIENTS
 from slicepost.streaming.audit import AuditIngest, AuditStats, FailureRecovery, RecipientStatus
 from slicepost.streaming.facts import LiveBurst, RunningKpis
-from slicepost.streaming.inbox import drain
 from slicepost.streaming.recipients import RequestMerge
 from tests.samples import at, collection, delivery, portfolio, recipient, request
 from tests.support import assert_same_rows, frame, rows_of
 
 
 def arrive(job, *rows):
-    """Put rows into the job's inbox, run it until it has taken them, and return its table."""
-    inbox = job.folder / "inbox"
-    inbox.append(frame(job.spark, job.source, rows).coalesce(1))
-    drain(job, inbox)
-    return rows_of(job.table())
+    """Append rows to the job's source, run it until it has taken them, and return its table."""
+    tables = FolderNamespace(job.spark, (job.folder / "source").path)
+    tables.append(job.source, frame(job.spark, job.source, rows).coalesce(1))
+    return rows_of(job.catch_up(tables))
 
 
 def stop_after(job, method, monkeypatch, *rows):
