@@ -7,12 +7,10 @@ receipt repeats that one message, under the same message id.
 """
 
 import json
-import re
 import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from slicepost.functions.deliveries import FAILED, MAX_ERROR_LENGTH, SUCCESS
 from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import BIGINT, INT, STRING, Table, optional
+from slicepost.sources.task_files import TaskFolder
 
 OUTCOMES = Table(
     "outcomes",
@@ -47,16 +46,17 @@ def dispatch(messages: DataFrame, sender: Sender, receipts: Folder, attempt: int
     schema = pa.schema(zip(OUTCOMES.columns, _ARROW_TYPES, strict=True))
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = _Receipts(location)
+        folder = TaskFolder(location)
         for batch in batches:
             outcomes = []
             for row in zip(*batch.columns, strict=True):
                 number, *fields = (value.as_py() for value in row)
-                outcome = book.find(number)
+                receipt = f"{number // _RECEIPTS_PER_FOLDER}/{number}.json"
+                outcome = _recorded(folder.read(receipt))
                 if outcome is None:
                     result = _hand_over(send, Message(*fields))
                     outcome = {"message_no": number, "attempt": attempt, **result}
-                    book.keep(number, outcome)
+                    folder.write(receipt, json.dumps(outcome).encode())
                 outcomes.append(outcome)
             yield pa.RecordBatch.from_pylist(outcomes, schema)
 
@@ -87,30 +87,9 @@ def _hand_over(send: Callable[[Message], None], message: Message) -> dict:
     }
 
 
-class _Receipts:
-    """One small file per message, read and written from inside a task."""
-
-    def __init__(self, uri: str):
-        # Arrow knows the object store that Hadoop calls "s3a" as "s3".
-        self._files, self._root = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
-        self._made: set[str] = set()
-
-    def find(self, number: int) -> dict | None:
-        """The message's outcome. A receipt that was cut off as it was written counts as none."""
-        try:
-            with self._files.open_input_stream(self._path(number)) as stream:
-                return json.loads(stream.read())
-        except (FileNotFoundError, json.JSONDecodeError):
-            return None
-
-    def keep(self, number: int, outcome: dict) -> None:
-        path = self._path(number)
-        folder = path.rpartition("/")[0]
-        if folder not in self._made:
-            self._files.create_dir(folder)
-            self._made.add(folder)
-        with self._files.open_output_stream(path) as stream:
-            stream.write(json.dumps(outcome).encode())
-
-    def _path(self, number: int) -> str:
-        return f"{self._root}/{number // _RECEIPTS_PER_FOLDER}/{number}.json"
+def _recorded(receipt: bytes | None) -> dict | None:
+    """The outcome on a receipt. One that was cut off as it was written counts as none."""
+    try:
+        return json.loads(receipt) if receipt else None
+    except json.JSONDecodeError:
+        return None

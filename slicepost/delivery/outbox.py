@@ -74,6 +74,7 @@ def compose_outbox(
             "delivery_id": deliveries.delivery_id(instant),
             "mail_from": F.lit(mail_from),
             "subject": deliveries.subject_line(instant),
+            "attachment": F.when(F.col("is_live"), F.col("attachment")),
             "attachment_name": deliveries.attachment_name(instant),
             "attachment_type": deliveries.attachment_type(),
         }

@@ -132,5 +132,5 @@ def format_exact(total: Sql, count: Sql, style: NumberStyle) -> Sql:
 
 
 def _is_no_tie(value: Sql, below: float = 1e13) -> Sql:
-    """Whether the nearest whole number is beyond doubt, for all the error of computing ``value``."""
+    """Whether no rounding error in ``value`` could have changed its nearest whole number."""
     return f"(abs({value}) < {below}D AND abs({value} - rint({value})) < 0.49D)"

@@ -62,7 +62,7 @@ def replace_each(text: Sql, replacements: Mapping[str, str]) -> Sql:
 
 
 def spell_out(text: Sql, characters: str, spelling: str) -> Sql:
-    """Replace each character in the class ``characters`` by its code, in the format ``spelling``."""
+    """Replace each of the class of ``characters`` by its code, in the format ``spelling``."""
     code = f"format_string({literal(spelling)}, ascii(letter))"
     spelled = f"if({matches('letter', characters)}, {code}, letter)"
     respelled = f"array_join(transform(split({text}, ''), letter -> {spelled}), '')"

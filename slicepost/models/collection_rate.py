@@ -47,9 +47,8 @@ def expected_rates(training: DataFrame, portfolios: DataFrame) -> DataFrame:
 
     means = [F.avg(name).alias(f"mean_{name}") for name in (_RATE, *_FEATURES)]
     covariances = F.array(*(F.covar_pop(a, b) for a, b in _PAIRS)).alias("covariances")
-    regions = materialize(
-        with_features(training).groupBy("region").agg(F.count("*").alias("rows"), *means, covariances)
-    )
+    by_region = with_features(training).groupBy("region")
+    regions = materialize(by_region.agg(F.count("*").alias("rows"), *means, covariances))
     weights = _within_region_weights(regions)
 
     def explained(prefix: str) -> Column:

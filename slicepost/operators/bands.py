@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicepost.functions.sql import Sql, collect_in_order, quoted
+from slicepost.functions.sql import Sql, quoted
 from slicepost.operators.joins import null_safe_join
-from slicepost.operators.sizing import shuffle_partitions
+from slicepost.operators.sizing import shuffle_partitions, task_share
 from slicepost.sources.storage import materialize
 
 # A number for each large group, which is null in the rows of all others.
@@ -25,7 +25,7 @@ LARGE_GROUP = "_large_group"
 # Counts a large group's bands from 0, and never decreases along its order.
 BAND = "_band"
 
-_CUTS = "_cuts"
+_CUT_COUNT = "_cut_count"
 _DRAW = "_draw"
 
 # Bands are hashed to tasks, so a few tasks come out even only if each gets many.
@@ -51,24 +51,34 @@ def sort_columns(order: Order) -> list[str]:
     return [key.column if isinstance(key, Descending) else key for key in order]
 
 
-class _Run(NamedTuple):
-    """Neighbouring sort columns of one direction, which compare as a single struct."""
+class _Key(NamedTuple):
+    """Neighbouring sort columns of one direction as one ``value``, and its array of ``cuts``."""
 
-    name: str
     value: Sql
-    later: str
+    descending: bool
+    cuts: str
+
+    def is_beyond(self, index: Sql, when_equal: Sql) -> Sql:
+        value, cut = self.value, f"get({self.cuts}, {index})"
+        larger, smaller = (cut, value) if self.descending else (value, cut)
+        is_later = f"coalesce({larger} > {smaller}, {larger} IS NOT NULL)"
+        return f"({is_later} OR ({value} <=> {cut} AND {when_equal}))"
+
+
+# Tells rows apart that are equal in all sort columns.
+_BY_DRAW = _Key(_DRAW, descending=False, cuts="_cuts_by_draw")
 
 
 @dataclass(frozen=True)
 class Bands:
     """The ``cuts`` of the large groups, and the ``values`` that each column of ``by`` has in them.
 
-    Rows that are equal in the order share a band, unless a group ``has_heavy_ties``: so many equal
-    rows that they must be dealt out to several.
+    Rows that are equal in the ``keys`` share a band, unless a group ``has_heavy_ties``: so many
+    equal rows that they must be dealt out to several.
     """
 
     by: Sequence[str]
-    order: Order
+    keys: Sequence[_Key]
     cuts: DataFrame
     values: Mapping[str, list]
     most_cuts: int
@@ -76,16 +86,18 @@ class Bands:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``LARGE_GROUP`` and ``BAND``. Every computation of the result gives the same ones."""
+        columns, keys = rows.columns, self.keys
         if self.has_heavy_ties:
-            rows = self._with_lasting_draws(rows)
-        runs = _runs(self.order)
-        keys = [f"if({_CUTS} IS NULL, NULL, {run.value}) AS {run.name}" for run in runs]
-        rows = self._with_cuts(rows).selectExpr("*", *keys, f"0 AS {BAND}")
+            rows, keys = self._with_lasting_draws(rows), [*keys, _BY_DRAW]
+        rows = self._with_cuts(rows).withColumn(BAND, F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
-            further = f"{BAND} + {2**power}"
-            is_beyond = self._comes_after(f"get({_CUTS}, {further} - 1)")
-            rows = rows.withColumn(BAND, F.expr(f"if({is_beyond}, {further}, {BAND})"))
-        return rows.drop(_CUTS, _DRAW, *(run.name for run in runs))
+            further, is_beyond = f"{BAND} + {2**power}", "false"
+            for key in reversed(keys):
+                is_beyond = key.is_beyond(f"{further} - 1", when_equal=is_beyond)
+            band = f"if({further} <= {_CUT_COUNT} AND {is_beyond}, {further}, {BAND})"
+            # As plain columns the optimizer would expand the steps into each other, exponentially.
+            rows = rows.withColumn(BAND, F.expr(f"explode(array({band}))"))
+        return rows.select(*columns, LARGE_GROUP, BAND)
 
     def only_large(self, marked: DataFrame) -> DataFrame:
         """The rows of the large groups. As literals, their keys let a scan skip the others."""
@@ -96,16 +108,18 @@ class Bands:
 
     def copy_to_each(self, groups: DataFrame) -> DataFrame:
         """Repeat each group's one row for every ``BAND`` that the group has."""
-        bands = F.expr(f"explode(sequence(0, coalesce(array_size({_CUTS}), 0)))")
-        return self._with_cuts(groups).withColumn(BAND, bands).drop(_CUTS, LARGE_GROUP)
+        bands = F.expr(f"explode(sequence(0, {_CUT_COUNT})) AS {BAND}")
+        return self._with_cuts(groups).select(*groups.columns, bands)
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         if self.by:
-            return null_safe_join(rows, F.broadcast(self.cuts), self.by, "left")
-        return rows.withColumns({LARGE_GROUP: F.lit(0), _CUTS: self.cuts.select(_CUTS).scalar()})
+            joined = null_safe_join(rows, F.broadcast(self.cuts), self.by, "left")
+            return joined.fillna({_CUT_COUNT: 0})
+        only_row = self.cuts.select(F.struct("*")).scalar()
+        return rows.withColumn("_cuts", only_row).select(*rows.columns, "_cuts.*")
 
     def _with_lasting_draws(self, rows: DataFrame) -> DataFrame:
-        """Tell equal rows of large groups apart by a random number, which is written to keep it."""
+        """Give the rows of large groups a random number, which is written so that it stays."""
         if not self.by:
             return materialize(rows.withColumn(_DRAW, F.rand()))
         large, small = (
@@ -115,55 +129,61 @@ class Bands:
         drawn = materialize(large.withColumn(_DRAW, F.rand()))
         return small.unionByName(drawn, allowMissingColumns=True)
 
-    def _comes_after(self, cut: Sql) -> Sql:
-        test = f"{_DRAW} > {cut}.{_DRAW}" if self.has_heavy_ties else "false"
-        for name, _, later in reversed(_runs(self.order)):
-            test = f"({name} {later} {cut}.{name} OR ({name} = {cut}.{name} AND {test}))"
-        return test
-
 
 def choose_bands(rows: DataFrame, by: Sequence[str], order: Order, total: float) -> Bands | None:
-    """Sample ``rows``, of which there are at most ``total``. None if no group turns out large."""
+    """Sample ``rows``, of which there are at most ``total``. None if no group turns out large.
+
+    The first sort column is usually enough to cut by, and then no other is read until the sort.
+    """
+    bands = _sampled(rows, by, order[:1], total)
+    if bands and bands.has_heavy_ties and len(order) > 1:
+        return _sampled(rows, by, order, total)
+    return bands
+
+
+def _sampled(rows: DataFrame, by: Sequence[str], order: Order, total: float) -> Bands | None:
     spark = rows.sparkSession
     tasks = shuffle_partitions(spark)
     bands = max(2 * tasks, _MIN_BANDS)
     fraction = min(1.0, bands * _SAMPLES_PER_BAND / total)
     step = max(1, round(fraction * total / bands))
 
-    runs = _runs(order)
-    names = [run.name for run in runs]
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*sort_keys(order), _DRAW))
+    keys = _keys(order)
+    arrays = {
+        key.cuts: f"sort_array(collect_list(struct(_place, {key.value} AS cut))).cut"
+        for key in (*keys, _BY_DRAW)
+    }
+    counts = {_CUT_COUNT: "int(count(*))", "_ties": "max(_place - _rank)"}
+    window = Window.partitionBy(*by).orderBy(*sort_keys(order))
+    places = {
+        "_rank": F.rank().over(window),
+        "_place": F.row_number().over(window.orderBy(*sort_keys(order), _DRAW)),
+    }
     groups = (
         rows.sample(fraction, seed=0)
         .withColumn(_DRAW, F.rand())
-        .withColumn("_place", place)
+        .withColumns(places)
         .where(f"_place % {step} = 0")
-        .selectExpr("*", *(f"{run.value} AS {run.name}" for run in runs))
         .groupBy(*by)
-        .agg(
-            F.expr(collect_in_order(f"struct({', '.join(names)}, {_DRAW})", "_place")).alias(_CUTS),
-            F.count("*").alias("_count"),
-            (F.count("*") - F.count_distinct(*names)).alias("_repeats"),
-        )
-        .where("_count > 1")
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in (arrays | counts).items()))
+        .where(f"{_CUT_COUNT} > 1")
     )
     # Fetching the cut points fixes them: a sample that was drawn again could differ.
     found = groups.toArrow()
     if not found.num_rows:
         return None
-    numbers = pa.array(range(found.num_rows), pa.int32())
-    cuts = spark.createDataFrame(
-        found.select([*by, _CUTS]).append_column(LARGE_GROUP, numbers),
-        groups.select(*by, _CUTS, F.lit(0).alias(LARGE_GROUP)).schema,
-    )
-    most_cuts, most_repeats = (max(found[name].to_pylist()) for name in ("_count", "_repeats"))
-    has_heavy_ties = most_repeats > bands / tasks / 2
-    return Bands(by, order, cuts, found.select(by).to_pydict(), most_cuts, has_heavy_ties)
-
-
-def _runs(order: Order) -> list[_Run]:
-    by_direction = groupby(order, key=lambda key: "<" if isinstance(key, Descending) else ">")
-    return [
-        _Run(f"_key_{number}", f"struct({', '.join(map(quoted, sort_columns(list(keys))))})", later)
-        for number, (later, keys) in enumerate(by_direction)
-    ]
+    numbered = found.append_column(LARGE_GROUP, pa.array(range(found.num_rows), pa.int32()))
+    cuts = spark.createDataFrame(numbered, groups.withColumn(LARGE_GROUP, F.lit(0)).schema)
+    values = found.select(by).to_pydict()
+    most_cuts, most_ties = (max(found[name].to_pylist()) for name in counts)
+    has_heavy_ties = most_ties / fraction > task_share(spark, total) / 2
+    return Bands(by, keys, cuts.drop("_ties"), values, most_cuts, has_heavy_ties)
+
+
+def _keys(order: Order) -> list[_Key]:
+    keys = []
+    for descending, run in groupby(order, key=lambda key: isinstance(key, Descending)):
+        names = [quoted(name) for name in sort_columns(list(run))]
+        value = names[0] if len(names) == 1 else f"struct({', '.join(names)})"
+        keys.append(_Key(value, descending, f"_cuts_{len(keys)}"))
+    return keys

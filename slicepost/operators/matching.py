@@ -20,6 +20,7 @@ from slicepost.functions.text import read_strictly
 from slicepost.operators.joins import balanced_join, union_all
 from slicepost.operators.sizing import row_bytes
 from slicepost.settings import MAX_BROADCAST_BYTES
+from slicepost.sources.storage import materialize
 
 OPERATORS = ("=", "!=", "<", "<=", ">", ">=")
 
@@ -187,7 +188,7 @@ def _match(
         return f"(shiftleft({value}, {len(kinds).bit_length()}) | {number})"
 
     typed = [f"{value} AS {name}" for name, value in bounds.items()]
-    probes = (
+    probes = materialize(
         filters.selectExpr("*", f"CASE {kind_no} END AS _kind", *typed)
         .selectExpr(quoted(key), *bounds, "_kind", f"explode(CASE _kind {wanted} END) AS _key")
         .selectExpr(quoted(key), *bounds, f"{tagged('_key', '_kind')} AS _key")

@@ -36,7 +36,8 @@ def sets_all() -> Column:
 
 
 def once_each(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
+    """Rows that share a ``request_id`` are copies."""
+    return requests.distinct()
 
 
 def next_id(config: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """A versioned history of each recipient, rebuilt from the queue of requests."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ from slicepost.sources.storage import materialize
 _TEXTS = ["email", "filter_value", "format"]
 TRACKED = [*_TEXTS, "is_active"]
 
+# The step of the event that closes a recipient's last version.
+_LAST_STEP = 2**63 - 1
+
 
 def version_history(config: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per id of ``config`` and ``version``, with ``valid_from`` and ``valid_to``.
@@ -37,17 +43,7 @@ def version_history(config: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*TRACKED)).alias("first"))
         .join(ends, "recipient_id", "left")
     )
-    versions = materialize(_versions(materialize(_events(recipients, timeline))))
-    successors = versions.select(
-        "recipient_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("next")
-    )
-    return versions.join(successors, ["recipient_id", "version"], "left").select(
-        "recipient_id",
-        "version",
-        "state.*",
-        "valid_from",
-        F.coalesce("next", "deleted_at").alias("valid_to"),
-    )
+    return _versions(materialize(_events(recipients, timeline)))
 
 
 def _timeline(requests: DataFrame) -> DataFrame:
@@ -74,7 +70,7 @@ def _timeline(requests: DataFrame) -> DataFrame:
 
 
 def _events(recipients: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Everything that may change a recipient during its life, beginning with its first state.
+    """Everything that may change a recipient between its first state and the end of its life.
 
     Not every bulk toggle is paired with every recipient. One that repeats the previous value can
     only change those who had a request of their own in between, so it is given to them alone.
@@ -100,42 +96,47 @@ def _events(recipients: DataFrame, timeline: DataFrame) -> DataFrame:
             reversals,
         ]
     )
-    return (
-        events.join(recipients.select("recipient_id", "end"), "recipient_id")
-        .where(F.col("end").isNull() | (F.col("step") < F.col("end.step")))
-        .select(
-            "recipient_id",
-            "step",
-            F.col("action").eqNullSafe(TOGGLE).cast("int").alias("toggle"),
-            *TRACKED,
-            F.col("requested_at").alias("valid_from"),
-            F.col("end.requested_at").alias("deleted_at"),
-        )
+    toggle = F.col("action").eqNullSafe(TOGGLE).cast("int").alias("toggle")
+    during_life = events.join(recipients.select("recipient_id", "end"), "recipient_id").where(
+        F.col("end").isNull() | (F.col("step") < F.col("end.step"))
     )
+    closings = recipients.selectExpr("recipient_id", f"{_LAST_STEP} AS step", "end.requested_at")
+    whole_life = union_all([during_life, closings])
+    return whole_life.select("recipient_id", "step", "requested_at", toggle, *TRACKED)
 
 
 def _versions(events: DataFrame) -> DataFrame:
-    def latest(value: Column, inclusive: bool = True) -> Running:
+    """Each event that changes something, and the last, gives the version that it puts an end to."""
+
+    def last_given(value: Column) -> Running:
         stamped = F.struct("step", value.alias("value"))
-        return running_max(F.when(value.isNotNull(), stamped), inclusive)
+        return running_max(F.when(value.isNotNull(), stamped), inclusive=False)
 
     # A setting is kept as the state it implies before any toggle, so later toggles can be added.
     toggles = F.col("toggles")
-    state = F.struct(
-        *(F.col(f"latest_{name}.value").alias(name) for name in _TEXTS),
-        flipped(F.col("untoggled.value"), toggles).alias("is_active"),
+    given = {name: F.col(name) for name in _TEXTS}
+    given["is_active"] = flipped(F.col("is_active"), toggles)
+    before = {name: F.col(f"last_{name}.value") for name in TRACKED}
+    before["is_active"] = flipped(before["is_active"], toggles - F.col("toggle"))
+    ends_a_version = reduce(
+        or_,
+        (F.col(name).isNotNull() & ~F.col(name).eqNullSafe(before[name]) for name in TRACKED),
+        (F.col("toggle") == 1) | (F.col("step") == _LAST_STEP),
     )
     return (
         in_order(events, ["recipient_id"], ["step"])
+        .accumulate(toggles=running_sum("toggle"))
+        .accumulate(**{f"last_{name}": last_given(value) for name, value in given.items()})
+        .transform(lambda rows: rows.where((F.col("step") > 0) & ends_a_version))
         .accumulate(
-            toggles=running_sum("toggle"),
-            **{f"latest_{name}": latest(F.col(name)) for name in _TEXTS},
+            version=running_sum(F.lit(1)), valid_from=running_max("requested_at", inclusive=False)
         )
-        .accumulate(untoggled=latest(flipped(F.col("is_active"), toggles)))
-        .transform(lambda rows: rows.withColumn("state", state))
-        .accumulate(before=latest(F.col("state"), inclusive=False))
-        .transform(lambda rows: rows.where(~F.col("before.value").eqNullSafe(F.col("state"))))
-        .number("version")
         .rows()
-        .select("recipient_id", F.col("version").cast("int"), "state", "valid_from", "deleted_at")
+        .select(
+            "recipient_id",
+            F.col("version").cast("int"),
+            *(value.alias(name) for name, value in before.items()),
+            "valid_from",
+            F.col("requested_at").alias("valid_to"),
+        )
     )

@@ -7,7 +7,7 @@ from slicepost.functions.deliveries import SUCCESS, has_status
 from slicepost.functions.text import folded, joined
 from slicepost.operators.disclosures import disclosures
 from slicepost.operators.graphs import connected_components
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import fan_out, union_all
 from slicepost.operators.ordering import with_position
 from slicepost.operators.recipient_edits import DELETE, asks_for
 from slicepost.plans.common import active_burst
@@ -60,13 +60,9 @@ def deliveries_after_delete(spark: SparkSession, source: Source) -> DataFrame:
     )
     sent_at = F.col("delivered_at")
     is_late = sent_at > F.col("delete_requested_at")
+    sent = read_table(spark, source, AUDIT_LOG).where(has_status(SUCCESS))
     sends = (
-        read_table(spark, source, AUDIT_LOG)
-        .where(has_status(SUCCESS))
-        .select("recipient_id", "delivery_id", sent_at)
-        .join(deletes, "recipient_id")
-        # Spreading by time lets the join split a recipient who has most of the log.
-        .repartition("recipient_id", "delivered_at")
+        fan_out(sent.select("recipient_id", "delivery_id", sent_at), deletes, ["recipient_id"])
         .distinct()
         .groupBy("recipient_id")
         .agg(

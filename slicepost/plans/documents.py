@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from slicepost.functions.deliveries import CSV, EXCEL, PDF
 from slicepost.functions.numbers import cell_text, plain_text
-from slicepost.functions.sql import collect_in_order
+from slicepost.functions.sql import collect_in_order, concat_in_order
 from slicepost.functions.text import label_of
 from slicepost.operators.joins import union_all
 from slicepost.operators.sizing import extent_of
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import active_burst, read_active
 from slicepost.rendering import csv, workbook
+from slicepost.rendering.csv_folders import read_csv_folders, write_csv_folders
 from slicepost.rendering.html import BODY_ROWS, html_documents, shown_rows
 from slicepost.rendering.packages import render_packages
 from slicepost.rendering.parts import render_parts
@@ -22,7 +23,6 @@ from slicepost.reports.bursting import SLICE_KEY, SlicedReport, plan_burst
 from slicepost.reports.catalog import PORTFOLIO_SUMMARY, STANDARD_REPORTS
 from slicepost.reports.definition import SLICE, Report
 from slicepost.reports.subscriptions import is_served_by, sliced_value
-from slicepost.sources.csv_folders import folder_name, read_csv_folders, write_csv_folders
 from slicepost.sources.namespaces import Source, read_table
 from slicepost.sources.storage import materialize, output_folder
 from slicepost.sources.tables import PORTFOLIOS, Table
@@ -82,7 +82,7 @@ def csv_attachments(
     def with_header(sliced: SlicedReport) -> DataFrame:
         slices = sliced.slices().select(*SLICE_KEY)
         header = {"first_line": F.lit(0), "csv": F.lit(csv.header(sliced.fields))}
-        records = render_parts(sliced, slices.select(SLICE), csv=csv.rendering(sliced.fields))
+        records = render_parts(sliced, csv=csv.rendering(sliced.fields))
         return records.unionByName(slices.withColumns(header))
 
     parts = active_burst(spark, source, only_format=CSV).across_reports(with_header)
@@ -114,18 +114,26 @@ def excel_attachments(
     sheets = materialize(burst.across_reports(describe))
 
     def parts(sliced: SlicedReport) -> DataFrame:
-        fitting, sheet = sliced.own(sheets).where("NOT too_large"), workbook.rendering(sliced.fields)
-        extent = extent_of(fitting, "row_count")
+        fitting = sliced.own(sheets).where("NOT too_large")
+        sheet, extent = workbook.rendering(sliced.fields), extent_of(fitting, "row_count")
         return render_parts(sliced, fitting.select(SLICE), extent, sheet=sheet)
 
-    in_order = F.expr(collect_in_order("sheet", "first_line")).alias("parts")
-    gathered = burst.across_reports(parts).groupBy(*SLICE_KEY).agg(in_order)
+    gathered = (
+        burst.across_reports(parts)
+        .groupBy(*SLICE_KEY)
+        .agg(
+            F.expr(concat_in_order("sheet.data", "first_line")).alias("data"),
+            F.expr(collect_in_order("sheet.measures", "first_line")).alias("measures"),
+        )
+    )
+    file = "if(too_large, NULL, frame.opening || coalesce(data, X'') || frame.closing)"
     files = (
         sheets.join(gathered.hint("merge"), SLICE_KEY, "left")
-        .withColumn("workbook", workbook.file_from_parts("parts", "if(too_large, NULL, headers)"))
+        .withColumn("frame", workbook.frame("measures", "headers"))
+        .select(*sheets.drop(SLICE).columns, F.expr(file).alias("workbook"))
         .withColumnRenamed("row_count", "data_rows")
     )
-    return output_folder(spark, "workbooks", output_dir).write_documents(files.drop(SLICE, "parts"))
+    return output_folder(spark, "workbooks", output_dir).write_documents(files)
 
 
 def pdf_attachments(
@@ -162,16 +170,8 @@ def report_folder_export(
     Returns control totals of each file as it reads back.
     """
     (sliced,) = active_burst(spark, source, [PORTFOLIO_SUMMARY]).reports
-    file_no = F.ceil(F.col("position") / rows_per_file).cast("int")
-    rows = (
-        sliced.in_order(sliced.slices().select(SLICE))
-        .number("position")
-        .rows()
-        .withColumn("file_no", file_no)
-        .repartition(SLICE, "file_no")
-    )
     target = output_folder(spark, "export", output_dir)
-    write_csv_folders(rows.withColumn("report", folder_name(F.col("region"))), PORTFOLIOS, target)
+    write_csv_folders(sliced, target, rows_per_file)
     return (
         read_csv_folders(PORTFOLIOS, target)
         .groupBy("region", "file_no")
@@ -192,8 +192,8 @@ def payload_sizes(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """The size in bytes of each active recipient's rendered body and attachment."""
-    large_files = output_folder(spark, "large-files", output_dir)
-    packages = render_packages(active_burst(spark, source), run_time, large_files)
+    work = output_folder(spark, "payloads", output_dir)
+    packages = render_packages(active_burst(spark, source), run_time, work)
     return packages.where(F.col("error_message").isNull()).select(
         "recipient_id",
         "report_type",

@@ -11,7 +11,7 @@ from slicepost.functions.numbers import is_free_text
 from slicepost.functions.sql import Sql
 from slicepost.rendering.parts import POSITION, Rendering, plain
 
-LINE_END = "\r\n"
+_LINE_END = "\r\n"
 
 _NEEDS_QUOTES = r'[",\r\n]'
 
@@ -19,13 +19,15 @@ _NEEDS_QUOTES = r'[",\r\n]'
 _RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 
 
-def header(fields: Sequence[T.StructField]) -> str:
-    return ",".join(column.name for column in fields) + LINE_END
+def header(fields: Sequence[T.StructField], line_end: str = _LINE_END) -> str:
+    return ",".join(column.name for column in fields) + line_end
 
 
-def rendering(fields: Sequence[T.StructField], needed: Sql = "true") -> Rendering:
+def rendering(
+    fields: Sequence[T.StructField], needed: Sql = "true", line_end: str = _LINE_END
+) -> Rendering:
     """The records that follow the ``header``."""
-    record = sql.template("{fields}" + LINE_END, fields=sql.separated("','", map(_field, fields)))
+    record = sql.template("{fields}" + line_end, fields=sql.separated("','", map(_field, fields)))
     records = F.expr(sql.concat_in_order("_record", POSITION))
     return Rendering(needed, {"_record": record}, records, is_file=True)
 

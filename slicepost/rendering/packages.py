@@ -17,27 +17,30 @@ from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
 from slicepost.reports.definition import SLICE
 from slicepost.settings import MAX_ATTACHMENT_BYTES
 from slicepost.sources.storage import Folder, materialize
+from slicepost.sources.task_files import write_files
 
 SHEET_TOO_LARGE = "Sheet too large"
 
 _NEEDS_FILE = "(needs_csv OR needs_workbook)"
+_BEYOND_ALL_LINES = 2**63 - 1
 
 
 def render_packages(
-    burst: Burst, run_time: datetime, large_files: Folder, brand: html.Brand = html.DEFAULT_BRAND
+    burst: Burst, run_time: datetime, work: Folder, brand: html.Brand = html.DEFAULT_BRAND
 ) -> DataFrame:
-    """Render each slice once, and give every subscription what it asked for.
+    """Render each slice once into ``work``, and give every subscription what it asked for.
 
     The result has one row per subscription, with ``row_count``, the numeric ``kpis``, ``html``,
     ``attachment``, ``attachment_bytes`` and ``payload_bytes``. A CSV file too large to attach is
-    ``stored_at`` a folder in ``large_files`` instead. Errors are data: a row that cannot be served
-    has an ``error_message`` and no payload, and does not disturb the others.
+    ``stored_at`` a folder instead. Errors are data: a row that cannot be served has an
+    ``error_message`` and no payload, and does not disturb the others.
     """
-    heads = materialize(burst.across_reports(_heads))
-    rows = materialize(
-        burst.across_reports(lambda sliced: _rows(sliced, sliced.own(heads))), documents=True
+    heads = (work / "heads").write(burst.across_reports(_heads))
+    rows = (work / "parts").write_documents(
+        burst.across_reports(lambda sliced: _rows(sliced, sliced.own(heads)))
     )
-    parts = _store_large_files(union_all([heads, rows]), large_files)
+    parts = union_all([heads, rows])
+    parts = union_all([_store_large_files(parts, work / "large_files"), _workbook_frames(parts)])
 
     payload_rows = F.expr(f"{html.BODY_ROWS} + if({_NEEDS_FILE}, row_count, 0)")
     shards = plan_shards(heads.withColumn("payload_rows", payload_rows), SLICE_KEY)
@@ -89,13 +92,27 @@ def _rows(sliced: SlicedReport, heads: DataFrame) -> DataFrame:
         csv=csv.rendering(sliced.fields, "needs_csv"),
         sheet=workbook.rendering(sliced.fields, "needs_workbook"),
     )
-    return parts.withColumn("csv_bytes", F.octet_length("csv"))
+    flat = ["sheet.data AS workbook", "sheet.measures", "octet_length(csv) AS csv_bytes"]
+    return parts.selectExpr("*", *flat).drop("sheet")
+
+
+def _workbook_frames(parts: DataFrame) -> DataFrame:
+    """The first and the last part of each workbook."""
+    measures = F.expr(sql.collect_in_order("measures", "first_line")).alias("measures")
+    ends = f"stack(2, 0L, frame.opening, {_BEYOND_ALL_LINES}L, frame.closing)"
+    return (
+        parts.where("headers IS NOT NULL OR measures IS NOT NULL")
+        .groupBy(*SLICE_KEY)
+        .agg(measures, F.first("headers", ignorenulls=True).alias("headers"))
+        .withColumn("frame", workbook.frame("measures", "headers"))
+        .selectExpr(*SLICE_KEY, f"{ends} AS (first_line, workbook)")
+    )
 
 
 def _store_large_files(parts: DataFrame, target: Folder) -> DataFrame:
     """Move the text of CSV files that are too large for mail out of ``parts`` and into ``target``.
 
-    Each such file is ``stored_at`` a folder, in pieces that give the whole in the order of paths.
+    Each such file is ``stored_at`` a folder, in pieces that give the whole in the order of names.
     """
     limit = MAX_ATTACHMENT_BYTES.get(parts.sparkSession)
     sizes = parts.groupBy(*SLICE_KEY).agg(F.sum("csv_bytes").alias("size"))
@@ -109,28 +126,26 @@ def _store_large_files(parts: DataFrame, target: Folder) -> DataFrame:
     marks = materialize(parts.select(*part_key).join(names, SLICE_KEY))
     marked = parts.join(marks, part_key, "left")
     pieces = marked.where(F.col("file").isNotNull()).select(
-        "file",
-        F.format_string("%015d", "first_line").alias("first_line"),
-        F.left("csv", F.length("csv") - len(csv.LINE_END)).alias("value"),
+        F.format_string("%s/%015d.csv", "file", "first_line").alias("path"),
+        F.col("csv").alias("content"),
     )
-    pieces.write.partitionBy("file", "first_line").text(target.path, lineSep=csv.LINE_END)
+    write_files(pieces, target)
     return marked.withColumns(
         {
             "csv": F.when(F.col("file").isNull(), F.col("csv")),
-            "stored_at": joined(f"{target.uri}/file=", F.col("file")),
+            "stored_at": joined(f"{target.uri}/", F.col("file")),
         }
     )
 
 
 def _put_together(parts: DataFrame, shards: Shards) -> DataFrame:
     """Join the parts of each slice where its recipients will be, so that they move only once."""
-    once = ("row_count", "kpis", "headers", "stored_at")
     gathered = [
         f"{sql.concat_in_order('content', 'first_line')} AS content",
-        f"{sql.concat_in_order('csv', 'first_line')} AS csv",
-        f"{sql.collect_in_order('sheet', 'first_line')} AS sheet",
+        f"binary({sql.concat_in_order('csv', 'first_line')}) AS csv",
+        f"{sql.concat_in_order('workbook', 'first_line')} AS workbook",
         "sum(csv_bytes) AS csv_bytes",
-        *(f"first({name}, true) AS {name}" for name in once),
+        *(f"first({name}, true) AS {name}" for name in ("row_count", "kpis", "stored_at")),
     ]
     return shards.copy(parts).groupBy(*shards.unit).agg(*map(F.expr, gathered))
 
@@ -138,21 +153,18 @@ def _put_together(parts: DataFrame, shards: Shards) -> DataFrame:
 def _personalize(paired: DataFrame, run_time: datetime, brand: html.Brand) -> DataFrame:
     too_large = (F.col("format") == EXCEL) & workbook.exceeds_sheet()
     stored_at = f"if(format = '{CSV}', stored_at, NULL)"
-    # Zipping comes after the join because Spark would shuffle the output of Python again.
-    sheet, headers = (f"if(format = '{EXCEL}', {name}, NULL)" for name in ("sheet", "headers"))
     return (
-        paired.withColumn("workbook", workbook.file_from_parts(sheet, headers))
-        .withColumns(
+        paired.withColumns(
             {
                 "error_message": F.when(too_large, SHEET_TOO_LARGE),
                 "stored_at": F.expr(stored_at),
                 "html": F.when(~too_large, html.document(run_time, brand, stored_at)),
-                "attachment": by_format(F.col("csv").cast("binary"), F.col("workbook")),
+                "attachment": by_format(F.col("csv"), F.col("workbook")),
                 "attachment_bytes": by_format(F.col("csv_bytes"), F.length("workbook")),
             }
         )
         .withColumn(
             "payload_bytes", payload_bytes(F.octet_length("html"), F.col("attachment_bytes"))
         )
-        .drop("content", "csv", "csv_bytes", "sheet", "headers", "workbook")
+        .drop("content", "csv", "csv_bytes", "workbook")
     )

@@ -46,12 +46,17 @@ def plain(column: T.StructField) -> Sql:
 
 
 def render_parts(
-    sliced: SlicedReport, wanted: DataFrame, extent: Extent | None = None, **formats: Rendering
+    sliced: SlicedReport,
+    wanted: DataFrame | None = None,
+    extent: Extent | None = None,
+    part_rows: int | None = None,
+    **formats: Rendering,
 ) -> DataFrame:
-    """Render the rows of the report's ``wanted`` slices, with a column per format, from one sort.
+    """Render all requested slices, or the ``wanted`` ones, with a column per format.
 
-    A part holds the rows from position ``first_line`` on. The formats can refer to the columns of
-    ``wanted``. A caller that knows the ``extent`` of those slices saves a scan.
+    A part holds the rows from position ``first_line`` on, and never goes past a multiple of
+    ``part_rows``. The formats can refer to the columns of ``wanted``. A caller that knows the
+    ``extent`` of those slices saves a scan.
     """
     renderings = list(formats.values())
     in_a_file = _any_needs([rendering for rendering in renderings if rendering.is_file])
@@ -61,7 +66,7 @@ def render_parts(
         for rendering in renderings
         for name, value in rendering.per_row.items()
     ]
-    part = f"({POSITION} - 1) DIV {PART_ROWS.get(wanted.sparkSession)} AS _part"
+    part = f"({POSITION} - 1) DIV {part_rows or PART_ROWS.get(sliced.rows.sparkSession)} AS _part"
 
     ordered = sliced.in_order(wanted, extent).number(POSITION)
     return (

@@ -72,10 +72,11 @@ def pdf_documents(
         .withColumn("title", label_of("report_type"))
         .selectExpr("*", "explode(sequence(1, volumes)) AS volume")
     )
-    load = volumes.withColumn("payload_rows", F.col("pages") * LINES_PER_PAGE)
-    shards = plan_shards(load, [*SLICE_KEY, "volume"])
+    volume_key = [*SLICE_KEY, "volume"]
+    lengths = volumes.selectExpr(*volume_key, f"pages * {LINES_PER_PAGE} AS payload_rows")
+    shards = plan_shards(lengths.join(summaries, SLICE_KEY), volume_key)
     return (
-        shards.hand_out(wanted, shards.copy(volumes.drop("recipients")))
+        shards.hand_out(wanted, shards.copy(volumes))
         .withColumn("_cover", F.expr(_cover(run_time)))
         .withColumn("pdf", pdf_file.with_cover(F.col("file"), F.col("_cover")))
         .drop("file", "_cover")
@@ -92,7 +93,7 @@ def _pages(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
     ]
     heights = ", ".join(f"ceil(length({name}) / {width})" for name, width in widths.items())
     laid_out = (
-        sliced.in_order(summaries.select(SLICE, "recipients"), extent_of(summaries, "row_count"))
+        sliced.in_order(extent=extent_of(summaries, "row_count"))
         .gather()
         .transform(lambda rows: rows.selectExpr("*", *cells))
         .transform(lambda rows: rows.selectExpr("*", f"int(greatest(1, {heights})) AS _height"))
@@ -112,17 +113,16 @@ def _pages(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
         laid_out.marked.selectExpr("*", "explode(sequence(0, _height - 1)) AS _step")
         .selectExpr(
             *laid_out.unit,
-            "recipients",
             "_end - _height + _step AS line_no",
             f"{_show(_aligned(fields, pieces))} AS line",
         )
-        .groupBy(*laid_out.unit, "recipients", F.expr(f"line_no DIV {LINES_PER_PAGE} + 1 AS page"))
+        .groupBy(*laid_out.unit, F.expr(f"line_no DIV {LINES_PER_PAGE} + 1 AS page"))
         .agg(
             F.min("line_no").alias("line_no"),
             F.expr(sql.concat_in_order("line", "line_no")).alias("lines"),
         )
         # A page on which one band ends and the next begins is still in two pieces.
-        .groupBy(SLICE, "recipients", "page")
+        .groupBy(SLICE, "page")
         .agg(F.expr(sql.concat_in_order("lines", "line_no")).alias("lines"))
         .withColumns({"report_type": F.lit(sliced.report.name), "text": F.expr(page_text)})
     )
@@ -133,8 +133,8 @@ def _volumes(pages: DataFrame, summaries: DataFrame, pages_per_volume: int) -> D
     volume = F.expr(f"int(coalesce(ceil(page / {pages_per_volume}), 1)) AS volume")
     # The slices themselves come in without a page, which gives an empty one its first volume.
     return (
-        union_all([pages, summaries.select(*SLICE_KEY, "recipients")])
-        .groupBy(*SLICE_KEY, "recipients", volume)
+        union_all([pages, summaries.select(*SLICE_KEY)])
+        .groupBy(*SLICE_KEY, volume)
         .agg(F.expr(sql.collect_in_order("text", "page")).alias("texts"))
         .withColumns({"pages": F.size("texts") + 1, "file": pdf_file.bound(F.col("texts"))})
         .drop("texts")

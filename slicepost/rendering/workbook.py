@@ -49,23 +49,25 @@ def exceeds_sheet() -> Column:
 
 
 def rendering(fields: Sequence[T.StructField], needed: Sql = "true") -> Rendering:
-    """Deflated sheet ``rows``, with the ``longest`` text of each column among them.
+    """Sheet rows as deflated ``data``, with the ``measures`` that the file's ``frame`` needs.
 
     A workbook must not be ``needed`` for a slice that ``exceeds_sheet``.
     """
-    lengths = {f"_length_{n}": text_length(column, plain(column)) for n, column in enumerate(fields)}
+    lengths = {f"_length_{n}": text_length(field, plain(field)) for n, field in enumerate(fields)}
     longest = F.expr(f"array({', '.join(f'max({name})' for name in lengths)})")
     rows = xlsx_file.deflated(F.expr(sql.concat_in_order("_sheet_row", POSITION)))
-    part = F.when(F.count("_sheet_row") > 0, F.struct(rows.alias("rows"), longest.alias("longest")))
-    return Rendering(needed, {"_sheet_row": _row(fields), **lengths}, part, is_file=True)
+    measures = F.struct(rows["stretch"].alias("stretch"), longest.alias("longest"))
+    part = F.struct(rows["data"].alias("data"), measures.alias("measures"))
+    per_row = {"_sheet_row": _row(fields), **lengths}
+    return Rendering(needed, per_row, F.when(rows.isNotNull(), part), is_file=True)
 
 
-def file_from_parts(parts: Sql, labels: Sql) -> Column:
-    """The workbook of a slice's ordered ``parts``, if it has any. It is null without ``labels``."""
-    longest = f"""aggregate({parts}.longest, CAST(array() AS array<int>),
+def frame(measures: Sql, labels: Sql) -> Column:
+    """The ``opening`` and ``closing`` of a workbook whose parts have these ordered ``measures``."""
+    longest = f"""aggregate({measures}.longest, CAST(array() AS array<int>),
         (so_far, lengths) -> zip_with(so_far, lengths, (a, b) -> greatest(a, b)))"""
-    columns = (labels, column_widths(labels, longest), f"{parts}.rows")
-    return xlsx_file.zipped(sheet_name("report_type"), *map(F.expr, columns))
+    columns = (labels, column_widths(labels, longest), f"{measures}.stretch")
+    return xlsx_file.frame(sheet_name("report_type"), *map(F.expr, columns))
 
 
 def text_length(column: T.StructField, text: Sql) -> Sql:

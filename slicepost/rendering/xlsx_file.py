@@ -1,14 +1,14 @@
 """The two steps of a workbook that Spark has no expression for: deflating and zipping.
 
 A sheet is deflated in separate parts by whichever tasks rendered them. Deflate streams that end on
-a flush can simply be joined, so zipping moves compressed bytes only and never recompresses.
+a flush can simply be joined, so the file is those parts between an opening and a closing, which are
+worked out from the parts' checksums and sizes alone.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from html import escape
-from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,12 +42,14 @@ _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <cellStyles count="1"><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles>
 </styleSheet>"""
 
+_SHEET = "xl/worksheets/sheet1.xml"
+
 _FIXED_MEMBERS = {
     "[Content_Types].xml": f"""<Types xmlns="{_PACKAGE}/content-types">
 <Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
 <Default Extension="xml" ContentType="application/xml"/>
 <Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>
-<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_MEDIA}.worksheet+xml"/>
+<Override PartName="/{_SHEET}" ContentType="{_MEDIA}.worksheet+xml"/>
 <Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/></Types>""",
     "_rels/.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
 <Relationship Id="rId1" Type="{_RELATION}/officeDocument" Target="xl/workbook.xml"/>
@@ -64,43 +66,50 @@ _CRC_INVERSION = 0xFFFFFFFF
 _FIXED_DATE = (1 << 5) | 1  # 1980-01-01, so that equal sheets give equal files
 
 
-class Deflated(NamedTuple):
-    """An unfinished deflate stream, with the CRC and the length of what it holds."""
+class Stretch(NamedTuple):
+    """Some deflated bytes: the ``crc`` and the ``size`` of what they hold, and their ``length``."""
 
-    data: bytes
     crc: int
     size: int
+    length: int
+
+
+class Deflated(NamedTuple):
+    """An unfinished deflate stream."""
+
+    data: bytes
+    stretch: Stretch
 
 
 def deflated(xml: Column) -> Column:
     """A run of sheet rows as a ``Deflated`` struct; null for an empty run."""
 
-    @F.arrow_udf("struct<data:binary,crc:bigint,size:bigint>")
+    @F.arrow_udf("struct<data:binary,stretch:struct<crc:bigint,size:bigint,length:bigint>>")
     def deflate_rows(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("data", pa.binary()), ("crc", pa.int64()), ("size", pa.int64())])
+        stretch = pa.struct([(name, pa.int64()) for name in Stretch._fields])
+        kind = pa.struct([("data", pa.binary()), ("stretch", stretch)])
         return pa.array([deflate(raw) if raw else None for raw in texts.to_pylist()], kind)
 
     return deflate_rows(xml.cast("binary"))
 
 
-def zipped(name: Column, labels: Column, widths: Column, parts: Column) -> Column:
-    """The file, from its sheet's name, columns and ``deflated`` parts. Null without ``labels``."""
+def frame(name: Column, labels: Column, widths: Column, stretches: Column) -> Column:
+    """The bytes ``opening`` and ``closing`` a file around these stretches of sheet rows, if any."""
 
-    @F.arrow_udf("binary")
-    def zip_workbooks(*columns: pa.Array) -> pa.Array:
-        common, files = {}, []
-        rows = (tuple(value.as_py() for value in row) for row in zip(*columns, strict=True))
-        # The recipients of one slice come one after another, and share one file.
-        for (name, labels, widths, parts), copies in groupby(rows):
-            file = None
-            if labels is not None:
-                if name not in common:
-                    common[name] = _members_around_sheet(name)
-                file = zip_members(common[name] | _sheet_member(labels, widths, parts or []))
-            files.extend(file for _ in copies)
-        return pa.array(files, pa.binary())
+    @F.arrow_udf("struct<opening:binary,closing:binary>")
+    def frame_sheets(*columns: pa.Array) -> pa.Array:
+        others, frames = {}, []
+        end = deflate(b"</sheetData></worksheet>")
+        for name, labels, widths, rows in zip(*(c.to_pylist() for c in columns), strict=True):
+            if name not in others:
+                others[name] = _other_members(name)
+            start = _deflate_xml(_sheet_start(labels, widths))
+            sheet = [start.stretch, *(Stretch(**part) for part in rows or ()), end.stretch]
+            opening, closing = zip_around(_SHEET, sheet, others[name])
+            frames.append((opening + start.data, end.data + closing))
+        return pa.array(frames, pa.struct([("opening", pa.binary()), ("closing", pa.binary())]))
 
-    return zip_workbooks(name, labels, widths, parts)
+    return frame_sheets(name, labels, widths, stretches)
 
 
 def column_letters(index: int) -> str:
@@ -111,49 +120,62 @@ def column_letters(index: int) -> str:
 def deflate(raw: bytes) -> Deflated:
     stream = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
     data = stream.compress(raw) + stream.flush(zlib.Z_SYNC_FLUSH)
-    return Deflated(data, zlib.crc32(raw), len(raw))
-
-
-def zip_members(members: dict[str, Sequence[Deflated]]) -> bytes:
-    """A zip archive of members that are already deflated, which ``zipfile`` cannot write."""
-    body, directory = bytearray(), bytearray()
-    for path, parts in members.items():
-        name = path.encode()
-        data = b"".join(part.data for part in parts) + _LAST_BLOCK
-        version, sizes, extra = 20, (len(data), sum(part.size for part in parts)), b""
-        if sizes[1] >= _ZIP32_LIMIT:
-            extra = struct.pack("<2H2Q", 1, 16, sizes[1], sizes[0])
-            version, sizes = 45, (_ZIP32_LIMIT, _ZIP32_LIMIT)
-        header = struct.pack("<5H", version, 0, zlib.DEFLATED, 0, _FIXED_DATE)
-        header += struct.pack("<3I2H", _combined_crc(parts), *sizes, len(name), len(extra))
-        place = struct.pack("<3H2I", 0, 0, 0, 0, len(body))
-        directory += b"PK\x01\x02" + struct.pack("<H", version) + header + place + name + extra
-        body += b"PK\x03\x04" + header + name + extra + data
-    end = struct.pack("<4H2IH", 0, 0, len(members), len(members), len(directory), len(body), 0)
-    return bytes(body + directory + b"PK\x05\x06" + end)
-
-
-def _combined_crc(parts: Sequence[Deflated]) -> int:
+    return Deflated(data, Stretch(zlib.crc32(raw), len(raw), len(data)))
+
+
+def zip_around(
+    path: str, stretches: Sequence[Stretch], others: Mapping[str, Deflated]
+) -> tuple[bytes, bytes]:
+    """What a zip archive holds before and after the ``stretches`` of its last member.
+
+    ``zipfile`` cannot write members that are already deflated.
+    """
+    opening = directory = b""
+    for name, member in others.items():
+        header, entry = _headers(name, member.stretch, len(opening))
+        opening += header + member.data + _LAST_BLOCK
+        directory += entry
+    last = _joined(stretches)
+    header, entry = _headers(path, last, len(opening))
+    opening, directory = opening + header, directory + entry
+    count, offset = len(others) + 1, len(opening) + last.length + len(_LAST_BLOCK)
+    end = struct.pack("<4H2IH", 0, 0, count, count, len(directory), offset, 0)
+    return opening, _LAST_BLOCK + directory + b"PK\x05\x06" + end
+
+
+def _headers(path: str, content: Stretch, offset: int) -> tuple[bytes, bytes]:
+    """A member's own header, and its entry in the archive's directory."""
+    name = path.encode()
+    version, sizes, extra = 20, (content.length + len(_LAST_BLOCK), content.size), b""
+    if content.size >= _ZIP32_LIMIT:
+        extra = struct.pack("<2H2Q", 1, 16, sizes[1], sizes[0])
+        version, sizes = 45, (_ZIP32_LIMIT, _ZIP32_LIMIT)
+    fields = struct.pack("<5H", version, 0, zlib.DEFLATED, 0, _FIXED_DATE)
+    fields += struct.pack("<3I2H", content.crc, *sizes, len(name), len(extra))
+    place = struct.pack("<3H2I", 0, 0, 0, 0, offset)
+    entry = b"PK\x01\x02" + struct.pack("<H", version) + fields + place + name + extra
+    return b"PK\x03\x04" + fields + name + extra, entry
+
+
+def _joined(stretches: Sequence[Stretch]) -> Stretch:
     """A CRC is linear, so running it over zeros shifts it past bytes that are not at hand."""
-    crc = 0
-    for part in parts:
-        zeros = bytes(part.size if crc else 0)
-        crc = zlib.crc32(zeros, crc ^ _CRC_INVERSION) ^ _CRC_INVERSION ^ part.crc
-    return crc
+    crc = size = length = 0
+    for stretch in stretches:
+        crc = zlib.crc32(bytes(stretch.size), crc ^ _CRC_INVERSION) ^ _CRC_INVERSION ^ stretch.crc
+        size, length = size + stretch.size, length + stretch.length
+    return Stretch(crc, size, length)
 
 
-def _members_around_sheet(name: str) -> dict[str, list[Deflated]]:
+def _other_members(sheet_name: str) -> dict[str, Deflated]:
     book = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATION}">'
-        f'<sheets><sheet name="{escape(name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+        f'<sheets><sheet name="{escape(sheet_name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
     members = _FIXED_MEMBERS | {"xl/workbook.xml": book}
-    return {path: [_deflate_xml(xml)] for path, xml in members.items()}
+    return {path: _deflate_xml(xml) for path, xml in members.items()}
 
 
-def _sheet_member(
-    labels: list[str], widths: list[int], parts: list[dict]
-) -> dict[str, list[Deflated]]:
+def _sheet_start(labels: list[str], widths: list[int]) -> str:
     columns = "".join(
         f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
         for number, width in enumerate(widths, start=1)
@@ -163,14 +185,7 @@ def _sheet_member(
         f"<is><t>{escape(text)}</t></is></c>"
         for index, text in enumerate(labels)
     )
-    start = f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'
-    return {
-        "xl/worksheets/sheet1.xml": [
-            _deflate_xml(f'{start}<row r="1">{headers}</row>'),
-            *(Deflated(**part) for part in parts),
-            deflate(b"</sheetData></worksheet>"),
-        ]
-    }
+    return f'<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData><row r="1">{headers}</row>'
 
 
 def _deflate_xml(xml: str) -> Deflated:

@@ -6,6 +6,7 @@ slice and joined back to the recipients at the end.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ class SlicedReport:
         """The first ``count`` rows of each requested slice, numbered in the column ``position``."""
         top = first_rows(self.rows, [SLICE], self.report.order(self.rows), count, position)
         # A semi join would be pushed below the limit and shuffle whole slices.
-        return top if self.few else top.join(self.subscriptions.select(SLICE).distinct(), SLICE)
+        return top if self.few else top.join(self._requested(), SLICE)
 
     def cut_short(self, oversized: DataFrame, count: int) -> "SlicedReport":
         """Keep only the first ``count`` rows of some slices that each exceed a task's share."""
@@ -105,21 +106,23 @@ class SlicedReport:
         first = first_rows(long, [SLICE], self.report.order(self.rows), count, "_place")
         return replace(self, rows=others.unionByName(first.drop("_place")))
 
-    def in_order(self, wanted: DataFrame, extent: Extent | None = None) -> OrderedGroups:
-        """All rows of the ``wanted`` slices in report order, laid out for rendering.
+    def in_order(
+        self, wanted: DataFrame | None = None, extent: Extent | None = None
+    ) -> OrderedGroups:
+        """The rows of all requested slices, or of the ``wanted`` ones, laid out for rendering.
 
         ``wanted`` may have some flags and figures, which are added to the rows. A caller that knows
         the ``extent`` of these slices saves a scan.
         """
-        rows = self.rows.join(F.broadcast(wanted), SLICE) if self.few else self.rows
-        ordered = in_order(
-            rows,
-            [SLICE],
-            self.report.order(self.rows),
-            extent=extent if self.few else None,
-            tolerance=_RENDERING_TOLERANCE,
-        )
-        return (ordered if self.few else ordered.join(wanted)).for_costly_work()
+        order = self.report.order(self.rows)
+        lay_out = partial(in_order, by=[SLICE], order=order, tolerance=_RENDERING_TOLERANCE)
+        if not self.few:
+            ordered = lay_out(self.rows).join(self._requested() if wanted is None else wanted)
+        elif wanted is None:
+            ordered = lay_out(self.rows, extent=extent)
+        else:
+            ordered = lay_out(self.rows.join(F.broadcast(wanted), SLICE), extent=extent)
+        return ordered.for_costly_work()
 
     def own(self, slices: DataFrame) -> DataFrame:
         """This report's rows of a table that covers the slices of all reports."""
@@ -131,6 +134,9 @@ class SlicedReport:
         paired = fan_out(rows, self.subscriptions.select(SLICE, *columns), [SLICE])
         return paired.select(*columns, *shown)
 
+    def _requested(self) -> DataFrame:
+        return self.subscriptions.select(SLICE).distinct()
+
 
 @dataclass(frozen=True)
 class Burst:

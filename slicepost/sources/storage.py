@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Parquet assumes small rows: it looks at its buffers only every 100 rows and is read a row group
-# at a time. These options keep memory flat when a row holds a whole document.
+# at a time. These options keep memory flat, and files small, when a row holds a whole document.
 _DOCUMENT_OPTIONS = {
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "16",
     "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)

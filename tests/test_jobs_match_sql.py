@@ -1,8 +1,10 @@
 """Every job against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import AS_IF_LARGE, all_jobs, assert_matches_sql, configured, plan_of
+from tests.support import AS_IF_LARGE, all_jobs, assert_matches_sql, plan_of
 
 JOBS = {name: job for name, job in all_jobs().items() if job.sql}
 
@@ -16,26 +18,54 @@ VIEWS_OF_A_RUN = {
 }
 DISTINCT_JOBS = [name for name in JOBS if name not in VIEWS_OF_A_RUN]
 
+# On small tables a job mostly waits for its own planning, so several can share the machine.
+JOBS_AT_ONCE = 4
+
+
+@pytest.fixture(scope="class")
+def outcomes(request, spark):
+    """The rows and the plan of each selected job, on the class's tables and with its settings."""
+    source = request.getfixturevalue(request.cls.tables)
+    session = spark.newSession()
+    for key, value in request.cls.settings.items():
+        session.conf.set(key, value)
+
+    def run(name):
+        result = JOBS[name].run(session, source)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {name: pool.submit(run, name) for name in (i.callspec.params["name"] for i in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnGeneratedTables:
+    tables, settings = "small_tables", {}
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, outcomes, small_tables, name):
+        rows, _ = outcomes[name].result()
+        assert_matches_sql(rows, small_tables, JOBS[name])
+
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_generated_tables(spark, small_tables, name):
-    job = JOBS[name]
-    assert_matches_sql(job.run(spark, small_tables).toArrow(), small_tables, job)
+class TestOnOddRowsAsLargeDataInAnotherTimeZone:
+    tables = "odd_tables"
+    settings = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
+    @pytest.mark.parametrize("name", DISTINCT_JOBS)
+    def test_job(self, outcomes, odd_tables, name):
+        rows, plan = outcomes[name].result()
+        assert rows.num_rows > 0
+        assert_matches_sql(rows, odd_tables, JOBS[name])
+        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow_step not in plan
 
-@pytest.mark.parametrize("name", DISTINCT_JOBS)
-def test_on_odd_rows_as_large_data_in_another_time_zone(spark, odd_tables, name):
-    job = JOBS[name]
-    with configured(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        result = job.run(spark, odd_tables)
-        rows, plan = result.toArrow(), plan_of(result)
-    assert rows.num_rows > 0
-    assert_matches_sql(rows, odd_tables, job)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
 
+class TestOnEmptyTables:
+    tables, settings = "empty_tables", {}
 
-@pytest.mark.parametrize("name", DISTINCT_JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    job = JOBS[name]
-    assert_matches_sql(job.run(spark, empty_tables).toArrow(), empty_tables, job)
+    @pytest.mark.parametrize("name", DISTINCT_JOBS)
+    def test_job(self, outcomes, empty_tables, name):
+        rows, _ = outcomes[name].result()
+        assert_matches_sql(rows, empty_tables, JOBS[name])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slicepost.operators import ordering
 from slicepost.operators.bands import BAND, Descending
+from slicepost.settings import MIN_SPLIT_ROWS
 from tests.support import AS_IF_LARGE, configured, plan_of
 
 
@@ -105,6 +106,15 @@ def test_a_dominant_group_is_spread_over_tasks_in_one_shuffle(spark):
     assert max(load for _, load in loads) < 0.2 * 30_000
 
 
+def test_thousands_of_bands_are_found_in_order(spark):
+    rows = spark.range(40_000).withColumn("name", F.lit("a"))
+    with configured(spark, {MIN_SPLIT_ROWS.key: "2", "spark.sql.shuffle.partitions": "5000"}):
+        numbered = ordering.in_order(rows, ["name"], ["id"]).number("position").marked
+        bands, wrong = numbered.selectExpr(f"max({BAND})", "count_if(position != id + 1)").first()
+    assert bands > 9000
+    assert wrong == 0
+
+
 def test_first_rows_are_limited_before_the_shuffle(rows):
     top = ordering.first_rows(rows, ["name"], ["value"], 3)
     assert "row_number(), 3, Partial" in plan_of(top)

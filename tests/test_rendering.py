@@ -177,7 +177,7 @@ def test_oversized_attachments(spark, source, tmp_path, monkeypatch):
     assert packages["North", "CSV"].attachment.decode() == csv_text("North")
     for region in ("Large", AWKWARD_REGION):
         package = packages[region, "CSV"]
-        pieces = sorted(Path(package.stored_at.removeprefix("file:")).glob("*/part-*"))
+        pieces = sorted(Path(package.stored_at.removeprefix("file:")).glob("*.csv"))
         assert b"".join(piece.read_bytes() for piece in pieces) == csv_text(region).encode()
         assert package.attachment is None
         assert package.attachment_bytes == len(csv_text(region).encode())
@@ -196,11 +196,11 @@ def test_excel_job_leaves_out_only_workbooks_that_cannot_fit(spark, source, monk
 
 
 def test_a_sheet_beyond_four_gigabytes_gets_wide_size_fields():
-    huge = xlsx_file.Deflated(b"", 0, 5 << 30)
-    content = xlsx_file.zip_members({"huge": [huge], "next": [xlsx_file.deflate(b"text")]})
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    huge = xlsx_file.Stretch(crc=0, size=5 << 27, length=0)
+    ends = xlsx_file.zip_around("huge", [huge] * 8, {"other": xlsx_file.deflate(b"text")})
+    with zipfile.ZipFile(io.BytesIO(b"".join(ends))) as archive:
         assert archive.getinfo("huge").file_size == 5 << 30
-        assert archive.read("next") == b"text"
+        assert archive.read("other") == b"text"
 
 
 def test_preview_is_the_body_that_a_run_would_mail(spark, source, packages):
@@ -235,12 +235,11 @@ def test_pdf_volumes_hold_the_whole_report(at_any_size, spark, source):
 def test_exported_folders_hold_one_slice_each_in_order(at_any_size, spark, source, tmp_path):
     documents.report_folder_export(spark, source, str(tmp_path / "export"), rows_per_file=30)
     exported = {}
-    for report in (tmp_path / "export").glob("report=*"):
-        assert re.fullmatch(r"report=[\w-]+", report.name, re.ASCII)
+    for report in (tmp_path / "export").glob("*/report-*"):
+        assert re.fullmatch(r"report-[\w-]+", report.name, re.ASCII)
         rows = []
-        for number in range(1, len(list(report.iterdir())) + 1):
-            assert len(rows) == 30 * (number - 1)
-            (file,) = (report / f"file_no={number}").glob("*.csv")
+        for number, file in enumerate(sorted(report.iterdir()), start=1):
+            assert (int(file.stem), len(rows)) == (number, 30 * (number - 1))
             header, *records = csv.reader(io.StringIO(file.read_bytes().decode(), newline=""))
             assert header == PORTFOLIOS.columns
             rows += [(r[0], r[1], int(r[3]), float(r[4])) for r in records]
