@@ -12,7 +12,13 @@ from slicepost.plans.index import JOBS
 from slicepost.plans.loading import setup_and_load
 from slicepost.reports.subscriptions import FilterMode
 from slicepost.session import get_session
-from slicepost.sources.namespaces import CatalogNamespace, FolderNamespace, Namespace
+from slicepost.sources.namespaces import (
+    CatalogNamespace,
+    EditedNamespace,
+    FolderNamespace,
+    Namespace,
+)
+from slicepost.sources.tables import RECIPIENTS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -53,6 +59,7 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="a folder of Parquet tables")
     source.add_argument("--namespace", help="a catalog database")
+    parser.add_argument("--config-dir", help="read the recipients as last edited into this folder")
 
 
 def _instant(text: str) -> datetime:
@@ -62,8 +69,12 @@ def _instant(text: str) -> datetime:
 
 def _tables(options: argparse.Namespace) -> Namespace:
     if options.folder:
-        return FolderNamespace(get_session(), options.folder)
-    return CatalogNamespace(get_session(), options.namespace)
+        tables = FolderNamespace(get_session(), options.folder)
+    else:
+        tables = CatalogNamespace(get_session(), options.namespace)
+    if options.config_dir:
+        return EditedNamespace(tables, {RECIPIENTS: options.config_dir})
+    return tables
 
 
 def _setup(options: argparse.Namespace) -> None:

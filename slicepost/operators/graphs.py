@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import balanced_join, broadcast_join, union_all
+from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import materialize
 
 _HOPS_PER_PASS = 4
@@ -53,11 +54,12 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     frontier = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     found = [frontier]
+    join = broadcast_join if fits_broadcast(edges) else balanced_join
     for depth in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
         steps = []
         for _ in range(_HOPS_PER_PASS):
             frontier = (
-                frontier.join(edges, "node")
+                join(frontier, edges, ["node"])
                 .select("origin", F.col("other").alias("node"), (F.col("hops") + 1).alias("hops"))
                 .distinct()
             )

@@ -86,9 +86,11 @@ def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def fan_out(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that broadcasts ``small`` if it fits and is sharded if not."""
-    if fits_broadcast(small):
-        return large.join(F.broadcast(small), list(keys))
-    return balanced_join(large, small, keys)
+    return (broadcast_join if fits_broadcast(small) else balanced_join)(large, small, keys)
+
+
+def broadcast_join(large: DataFrame, measured: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return large.join(F.broadcast(measured), list(keys))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

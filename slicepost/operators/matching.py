@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from slicepost.functions.sql import Sql, literal, literals, quoted, template
 from slicepost.functions.text import read_strictly
-from slicepost.operators.joins import balanced_join, union_all
+from slicepost.operators.joins import balanced_join, broadcast_join, union_all
 from slicepost.operators.sizing import row_bytes
 from slicepost.settings import MAX_BROADCAST_BYTES
 from slicepost.sources.storage import materialize
@@ -135,7 +135,7 @@ def match_filters(rows: DataFrame, filters: DataFrame, key: str) -> DataFrame:
         room -= size
         side = broadcast if room >= 0 else shuffled
         side[_KeyKind(tuple(equal_on), range_on, bin_bits)] = tests
-    joins = ((broadcast, _broadcast_join), (shuffled, balanced_join))
+    joins = ((broadcast, broadcast_join), (shuffled, balanced_join))
     return union_all(_match(rows, keyed, key, kinds, join) for kinds, join in joins if kinds)
 
 
@@ -211,10 +211,6 @@ def _bounds(schema: T.StructType, used: set[tuple[str, str]]) -> tuple[dict[Sql,
     return bounds, " AND ".join(tests)
 
 
-def _broadcast_join(rows: DataFrame, measured: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(measured), list(keys))
-
-
 def _values(column: Sql, operators: Sequence[str]) -> Sql:
     """The value texts of a filter's conditions on one column with any of these operators."""
     applies = f"item.column = {column} AND item.operator IN ({literals(operators)})"

@@ -137,6 +137,8 @@ def in_order(
 ) -> OrderedGroups:
     """Lay out ``rows`` for running totals per ``by``, or over the whole table if that is empty.
 
+    The rows of a large group are computed more than once, and must be the same each time.
+
     Args:
         extent: An upper bound on the sizes of the groups, to spare counting them.
         tolerance: How much of a task's share a group may take and still stay whole. Cutting

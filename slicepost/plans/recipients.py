@@ -1,7 +1,8 @@
 """Reading and editing the recipient config.
 
 An edit publishes the new config as a version under ``output_dir``, together with the requests that
-it set aside. Until that version is complete, readers keep seeing the one before.
+it set aside. Until that version is complete, readers keep seeing the one before. An
+``EditedNamespace`` over that folder gives the result to the next edit and to the runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,8 +149,8 @@ def apply_recipient_requests(
     journal = versions.appended(_JOURNAL, REQUESTS.schema.add("reason", STRING))
     applies = F.col("reason").isNull()
 
-    created_earlier = journal.where(edits.asks_for(edits.CREATE) & applies)
-    taken = union_all(rows.select("recipient_id") for rows in (original, created_earlier))
+    deleted = journal.where(applies & edits.asks_for(edits.DELETE))
+    taken = union_all(rows.select("recipient_id") for rows in (config, deleted))
     fresh = requests.join(journal.select("request_id"), "request_id", "anti")
     with versions.commit() as version:
         screened = (version / _JOURNAL).write(edits.screen(config, fresh, taken))

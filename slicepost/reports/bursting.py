@@ -185,7 +185,8 @@ def plan_burst(
             rows = _slice_by_value(facts, report.burst_column, own if few else None)
         else:
             rows = match_filters(facts, own.select(SLICE, "conditions").distinct(), SLICE)
-        return SlicedReport(report, own, report.shape(rows), few)
+        shaped = report.shape(rows)
+        return SlicedReport(report, own, materialize(shaped) if report.aggregates else shaped, few)
 
     return Burst(subscriptions, map_concurrently(recipients.sparkSession, cut, reports))
 

@@ -77,6 +77,7 @@ CLIENT_EXPOSURE = Report(
     shape=_by_client,
     largest_first="outstanding_eur",
     kpis=(Kpi("report_clients", "count"), Kpi("report_outstanding", "sum", "outstanding_eur")),
+    aggregates=True,
 )
 
 SUPPLIER_STATEMENT = Report(

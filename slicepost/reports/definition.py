@@ -72,6 +72,8 @@ class Report:
         kpis: The tiles, in display order, over the shaped rows.
         burst_column: The source column that the standard run compares with ``filter_value``.
         styles: How to show number columns whose type and name would suggest otherwise.
+        aggregates: Whether ``shape`` aggregates. Its rows are then written once, since computing
+            them for each use would repeat a shuffle and could change the last digits of a sum.
     """
 
     name: str
@@ -81,6 +83,7 @@ class Report:
     kpis: Sequence[Kpi]
     burst_column: str = "region"
     styles: Mapping[str, NumberStyle] = field(default_factory=dict)
+    aggregates: bool = False
 
     @property
     def title(self) -> str:

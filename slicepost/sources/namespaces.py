@@ -1,7 +1,7 @@
 """Namespaces: a catalog database or a folder in which the tables are found by name."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,6 +13,7 @@ from slicepost.functions.sql import literal, quoted
 from slicepost.settings import MAX_BATCH_BYTES
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import Table
+from slicepost.sources.versions import Versions
 
 
 class MissingValuesError(ValueError):
@@ -125,6 +126,37 @@ class CatalogNamespace(Namespace):
         rows.write.insertInto(self.qualified(table))
 
 
+class EditedNamespace(Namespace):
+    """``base``, with some tables replaced by the newest version in the folder given for each.
+
+    The jobs that edit recipients or merge a feed publish such versions. Read through this
+    namespace, each edit builds on the one before and the next run sees it.
+    """
+
+    def __init__(self, base: Namespace, folders: Mapping[Table, str]):
+        self.spark = base.spark
+        self._base = base
+        self._versions = {table: Versions(Folder(base.spark, at)) for table, at in folders.items()}
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self._base.read(table)
+        return self._versions[table].latest(table.name, rows) if table in self._versions else rows
+
+    def stream(self, table: Table) -> DataFrame:
+        return self._base.stream(self._unedited(table))
+
+    def create(self, *tables: Table) -> None:
+        self._base.create(*tables)
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        self._base.append(self._unedited(table), rows)
+
+    def _unedited(self, table: Table) -> Table:
+        if table in self._versions:
+            raise ValueError(f"{table.name} changes by whole versions, not by appended rows")
+        return table
+
+
 # Where a job finds its tables: a namespace, or the path of a folder of Parquet tables.
 Source = Namespace | str
 

@@ -6,7 +6,7 @@ scratch tables that ``materialize`` made in this same application.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -70,6 +70,14 @@ class Folder:
     def read(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def read_partitions(self, schema: StructType, column: str, values: Iterable) -> DataFrame:
+        """Read the partitions for some dates or numbers without listing the others' files."""
+        wanted = {f"{column}={value}" for value in values}.intersection(self.glob(f"{column}=*"))
+        if not wanted:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in wanted))
+
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.mode("append").partitionBy(*partition_by).parquet(self.path)
 

@@ -62,9 +62,9 @@ class AuditIngest(StreamJob):
         return with_day(stream)
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        known = self._dated_rows()
-        if known.inputFiles():
-            known = known.where(F.col(DAY).isin(_values_of(batch, DAY)))
+        is_first = self.versions.attempts() == 1
+        days = [] if is_first else _values_of(batch, DAY)
+        known = self._rows.read_partitions(DATED_AUDIT_SCHEMA, DAY, days)
         # One aggregate drops the repeats within the batch and those of earlier rows alike.
         fresh = (
             union_all([batch, known.withColumn("is_known", F.lit(True))])
@@ -73,13 +73,14 @@ class AuditIngest(StreamJob):
             .where("known = 0")
             .drop("known")
         )
-        (self.folder / AUDIT_LOG.name).append(fresh.hint("rebalance", DAY), partition_by=[DAY])
+        self._rows.append(fresh.hint("rebalance", DAY), partition_by=[DAY])
 
     def table(self) -> DataFrame:
-        return self._dated_rows().drop(DAY)
+        return self._rows.create().read(DATED_AUDIT_SCHEMA).drop(DAY)
 
-    def _dated_rows(self) -> DataFrame:
-        return (self.folder / AUDIT_LOG.name).create().read(DATED_AUDIT_SCHEMA)
+    @property
+    def _rows(self) -> Folder:
+        return self.folder / AUDIT_LOG.name
 
 
 class AuditStats(AggregateJob):
@@ -164,7 +165,7 @@ class FailureRecovery(StreamJob):
 
         affected = {period - step for period in _values_of(batch, _PERIOD) for step in (0, 1)}
         needed = affected | {period + 1 for period in affected}
-        nearby = history.read(batch.schema).where(F.col(_PERIOD).isin(needed))
+        nearby = history.read_partitions(batch.schema, _PERIOD, needed)
 
         wait = F.unix_micros("next_success") - F.unix_micros("delivered_at")
         in_time = wait <= _RECOVERY_SECONDS * 1_000_000

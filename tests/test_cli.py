@@ -5,7 +5,7 @@ import pytest
 
 from slicepost.cli import main
 from slicepost.plans.index import JOBS
-from tests.samples import portfolio, recipient
+from tests.samples import create, portfolio, recipient, request
 
 
 def test_set_up_a_namespace_run_in_it_and_read_its_log(spark, tables, tmp_path, capsys):
@@ -20,6 +20,18 @@ def test_set_up_a_namespace_run_in_it_and_read_its_log(spark, tables, tmp_path,
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("2025-05-02T05:00:00",)]
 
 
+def test_the_next_run_sees_edited_recipients(spark, tables, tmp_path):
+    queue = [request(1, "toggle", 1), request(2, "delete", 2), create(3, is_active=True)]
+    folder = tables(recipient_config=[recipient(1), recipient(2)], recipient_requests=queue)
+    config_dir = str(tmp_path / "config")
+    namespace = ["--namespace", f"n{uuid.uuid4().hex}"]
+    main(["setup", "--folder", folder, *namespace])
+    main(["job", "apply_recipient_requests", "--folder", folder, "--output-dir", config_dir])
+    main(["run", *namespace, "--config-dir", config_dir])
+    logged = spark.table(f"{namespace[1]}.delivery_audit_log").collect()
+    assert [row.recipient_id for row in logged] == [3]
+
+
 def test_a_live_run_must_be_named_so_that_it_can_be_retried():
     with pytest.raises(SystemExit, match="--run-time"):
         main(["run", "--folder", "tables", "--live", "builtins:print"])

@@ -1,18 +1,23 @@
 from collections import defaultdict
 
+import pytest
+
 from slicepost.operators.graphs import connected_components, reachable
+from tests.support import configured
 
 EDGES = "node bigint, other bigint"
 
 
-def test_chains_stars_and_cycles_each_make_one_component(spark):
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_chains_stars_and_cycles_each_make_one_component(spark, batch_rows):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1200)]
     cycle = [(-1, -2), (-2, -3), (-3, -1), (-2, -1)]
     edges = spark.createDataFrame([*chain, *star, *cycle, (5000, 5000), (6000, None)], EDGES)
     groups = defaultdict(set)
-    for node, component in connected_components(edges).collect():
-        groups[component].add(node)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        for node, component in connected_components(edges).collect():
+            groups[component].add(node)
     expected = [{-1, -2, -3}, set(range(301)), set(range(1000, 1200))]
     assert sorted(groups.values(), key=min) == expected
     assert all(label in nodes for label, nodes in groups.items())

@@ -49,6 +49,12 @@ def test_a_popular_payload_is_shared_out_over_tasks(spark):
         assert largest_task_share(served) < 0.35
 
 
+def test_rows_with_a_repeated_key_are_all_kept(at_any_size, spark):
+    rows = sides(spark)[1].union(spark.createDataFrame([(None, 7)], "key string, y int"))
+    kept = Counter(row.key for row in joins.maybe_repeated(rows, ["key"]).collect())
+    assert kept == {"hot": 60, "cold": 2, None: 2}
+
+
 def test_null_keys_meet_in_a_null_safe_join(spark):
     matched = joins.null_safe_join(*sides(spark), ["key"]).where(F.col("key").isNull())
     assert matched.collect() == [(None, 3, 6)]

@@ -5,6 +5,7 @@ import pytest
 
 from slicepost.operators import recipient_edits as edits
 from slicepost.plans import recipients
+from slicepost.sources.namespaces import EditedNamespace, FolderNamespace
 from slicepost.sources.tables import RECIPIENTS, REQUESTS, STRING
 from slicepost.sources.versions import Versions
 from tests.samples import create, random_requests, recipient, request
@@ -62,6 +63,18 @@ def test_everyone_can_be_deactivated_without_a_request(spark, tables):
     assert [(row.is_active, row.changed) for row in rows] == [(False, True), (False, False)]
 
 
+def test_each_edit_builds_on_the_one_before(spark, tables, folder):
+    queue = [request(1, "toggle", 1), request(2, "delete", 2), request(3, "update", 1, region="X")]
+    source = tables(recipient_config=[recipient(1), recipient(2)], recipient_requests=queue)
+    edited = EditedNamespace(FolderNamespace(spark, source), {RECIPIENTS: folder.path})
+    recipients.toggle_recipients(spark, edited, folder.path)
+    recipients.delete_recipients(spark, edited, folder.path)
+    recipients.patch_recipients(spark, edited, folder.path)
+    assert rows_of(edited.read(RECIPIENTS)) == [recipient(1, is_active=False, region="X")]
+    with pytest.raises(ValueError, match="whole versions"):
+        edited.append(RECIPIENTS, edited.read(RECIPIENTS))
+
+
 def test_a_rerun_applies_only_new_requests_and_reuses_no_id(spark, tables, folder):
     def merge(queue):
         source = tables(recipient_config=[recipient(1), recipient(2)], recipient_requests=queue)

@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings, strategies
 
 from slicepost.functions.text import label
 from slicepost.plans import DEFAULT_RUN_TIME, documents
@@ -195,6 +196,16 @@ def test_excel_job_leaves_out_only_workbooks_that_cannot_fit(spark, source, monk
             assert read_workbook(row.workbook).rows == expected
 
 
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.binary(max_size=300), max_size=6))
+def test_parts_deflated_apart_unzip_as_one_member(pieces):
+    parts = [xlsx_file.deflate(piece) for piece in pieces]
+    opening, closing = xlsx_file.zip_around("whole", [part.stretch for part in parts], {})
+    content = opening + b"".join(part.data for part in parts) + closing
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        assert archive.read("whole") == b"".join(pieces)
+
+
 def test_a_sheet_beyond_four_gigabytes_gets_wide_size_fields():
     huge = xlsx_file.Stretch(crc=0, size=5 << 27, length=0)
     ends = xlsx_file.zip_around("huge", [huge] * 8, {"other": xlsx_file.deflate(b"text")})

@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from slicepost.concurrency import map_concurrently
 from slicepost.plans import loading
 from slicepost.sources.archive import AuditArchive
 from slicepost.sources.namespaces import CatalogNamespace, FolderNamespace, MissingValuesError
 from slicepost.sources.storage import materialize, scratch_scope, shared_root
 from slicepost.sources.tables import AUDIT_LOG, PORTFOLIO_FEED, PORTFOLIOS, RECIPIENTS, STRING
+from slicepost.sources.task_files import write_files
 from slicepost.sources.versions import Versions
 from tests.samples import at, delivery, feed_line, portfolio, recipient
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -151,4 +153,25 @@ def test_writing_never_replaces_an_existing_folder(spark, folder):
     keepsake.touch()
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         folder.write(spark.range(1).select(F.col("id")))
-    assert keepsake.exists()
+    with pytest.raises(FileExistsError):
+        write_files(spark.sql("SELECT 'keepsake' AS path, 'other' AS content"), folder)
+    assert keepsake.read_bytes() == b""
+
+
+def test_concurrent_steps_keep_their_callers_properties_and_scratch_scope(spark):
+    def step(size):
+        return spark.sparkContext.getLocalProperty("team"), materialize(spark.range(size))
+
+    spark.sparkContext.setLocalProperty("team", "reports")
+    with scratch_scope():
+        teams, tables = zip(*map_concurrently(spark, step, [1, 2]), strict=True)
+        assert (teams, [table.count() for table in tables]) == (("reports", "reports"), [1, 2])
+    spark.sparkContext.setLocalProperty("team", None)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in tables[0].inputFiles())
+
+
+def test_a_version_is_published_only_if_all_its_tables_were_written(spark, folder):
+    versions, failing = Versions(folder), spark.range(1).selectExpr("1 / id AS id")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        versions.publish({"good": spark.range(2), "bad": failing})
+    assert versions.committed() == []

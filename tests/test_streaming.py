@@ -1,15 +1,28 @@
 """The streaming jobs under late rows, repeats and restarts."""
 
+import uuid
+
 import pytest
 
+from slicepost.plans import streams
 from slicepost.reports.catalog import COLLECTION_REPORT, PORTFOLIO_SUMMARY
-from slicepost.sources.namespaces import FolderNamespace
-from slicepost.sources.tables import RECIPIENTS
+from slicepost.settings import MAX_BATCH_BYTES
+from slicepost.sources.namespaces import CatalogNamespace, FolderNamespace
+from slicepost.sources.tables import AUDIT_LOG, COLLECTIONS, PORTFOLIOS, RECIPIENTS, REQUESTS
 from slicepost.streaming.audit import AuditIngest, AuditStats, FailureRecovery, RecipientStatus
 from slicepost.streaming.facts import LiveBurst, RunningKpis
 from slicepost.streaming.recipients import RequestMerge
 from tests.samples import at, collection, delivery, portfolio, recipient, request
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import (
+    all_jobs,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    frame,
+    rows_of,
+)
+
+STREAMS = {name: job for name, job in all_jobs().items() if job.run.__module__ == streams.__name__}
 
 
 def arrive(job, *rows):
@@ -32,6 +45,33 @@ def stop_after(job, method, monkeypatch, *rows):
         arrive(job, *rows)
 
 
+@pytest.fixture(scope="module")
+def tables_in_three_files(spark, odd_tables, tmp_path_factory):
+    whole = FolderNamespace(spark, odd_tables)
+    split = FolderNamespace(spark, str(tmp_path_factory.mktemp("split")))
+    for table in (RECIPIENTS, REQUESTS, PORTFOLIOS, COLLECTIONS, AUDIT_LOG):
+        split.append(table, whole.read(table).repartition(3))
+    return split
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_batches_give_the_result_of_one_pass(
+    spark, odd_tables, tables_in_three_files, folder, name
+):
+    with configured(spark, {MAX_BATCH_BYTES.key: "1"}):
+        result = STREAMS[name].run(spark, tables_in_three_files, folder.path)
+    assert len((folder / "progress").glob("commits/*")) == 3
+    assert_matches_sql(result.toArrow(), odd_tables, STREAMS[name])
+
+
+def test_a_second_start_on_a_catalog_table_takes_only_what_was_appended(spark, folder):
+    tables = CatalogNamespace(spark, f"n{uuid.uuid4().hex}")
+    tables.create(PORTFOLIOS)
+    for total in (1, 2):
+        tables.append(PORTFOLIOS, frame(spark, PORTFOLIOS, [portfolio()]))
+        assert streams.stream_portfolio_kpis(spark, tables, folder.path).first().portfolios == total
+
+
 def test_ingest_keeps_each_row_once_across_a_stop_and_a_year(folder, monkeypatch):
     job = AuditIngest(folder)
     first = delivery(1, at(), region_filter=None)
