@@ -1 +1 @@
-"""Column expressions. All are native Spark expressions; none calls into Python."""
+"""Native Spark expressions, as columns or as SQL text. None calls into Python."""

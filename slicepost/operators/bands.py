@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicepost.functions.sql import Sql, quoted
-from slicepost.operators.joins import null_safe_join
+from slicepost.operators.joins import null_safe_join, union_all
 from slicepost.operators.sizing import shuffle_partitions, task_share
 from slicepost.sources.storage import materialize
 
@@ -58,8 +58,11 @@ class _Key(NamedTuple):
     descending: bool
     cuts: str
 
+    def column(self) -> Sql:
+        return f"if({self.cuts} IS NULL, NULL, {self.value}) AS {self.cuts}_sought"
+
     def is_beyond(self, index: Sql, when_equal: Sql) -> Sql:
-        value, cut = self.value, f"get({self.cuts}, {index})"
+        value, cut = f"{self.cuts}_sought", f"get({self.cuts}, {index})"
         larger, smaller = (cut, value) if self.descending else (value, cut)
         is_later = f"coalesce({larger} > {smaller}, {larger} IS NOT NULL)"
         return f"({is_later} OR ({value} <=> {cut} AND {when_equal}))"
@@ -86,18 +89,16 @@ class Bands:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``LARGE_GROUP`` and ``BAND``. Every computation of the result gives the same ones."""
-        columns, keys = rows.columns, self.keys
-        if self.has_heavy_ties:
-            rows, keys = self._with_lasting_draws(rows), [*keys, _BY_DRAW]
-        rows = self._with_cuts(rows).withColumn(BAND, F.lit(0))
-        for power in reversed(range(self.most_cuts.bit_length())):
-            further, is_beyond = f"{BAND} + {2**power}", "false"
-            for key in reversed(keys):
-                is_beyond = key.is_beyond(f"{further} - 1", when_equal=is_beyond)
-            band = f"if({further} <= {_CUT_COUNT} AND {is_beyond}, {further}, {BAND})"
-            # As plain columns the optimizer would expand the steps into each other, exponentially.
-            rows = rows.withColumn(BAND, F.expr(f"explode(array({band}))"))
-        return rows.select(*columns, LARGE_GROUP, BAND)
+        if not self.has_heavy_ties:
+            return self._searched(rows, self.keys)
+        large, small = rows, None
+        if self.by:
+            groups = F.broadcast(self.cuts.select(*self.by))
+            large, small = (null_safe_join(rows, groups, self.by, how) for how in ("semi", "anti"))
+        # Bands that depend on a random number are written, so that they stay as they were drawn.
+        large = large.withColumn(_DRAW, F.rand())
+        drawn = materialize(self._searched(large, [*self.keys, _BY_DRAW]))
+        return drawn if small is None else union_all([drawn, small.withColumn(BAND, F.lit(0))])
 
     def only_large(self, marked: DataFrame) -> DataFrame:
         """The rows of the large groups. As literals, their keys let a scan skip the others."""
@@ -118,16 +119,16 @@ class Bands:
         only_row = self.cuts.select(F.struct("*")).scalar()
         return rows.withColumn("_cuts", only_row).select(*rows.columns, "_cuts.*")
 
-    def _with_lasting_draws(self, rows: DataFrame) -> DataFrame:
-        """Give the rows of large groups a random number, which is written so that it stays."""
-        if not self.by:
-            return materialize(rows.withColumn(_DRAW, F.rand()))
-        large, small = (
-            null_safe_join(rows, F.broadcast(self.cuts.select(*self.by)), self.by, how)
-            for how in ("semi", "anti")
-        )
-        drawn = materialize(large.withColumn(_DRAW, F.rand()))
-        return small.unionByName(drawn, allowMissingColumns=True)
+    def _searched(self, rows: DataFrame, keys: Sequence[_Key]) -> DataFrame:
+        found = self._with_cuts(rows).selectExpr("*", f"0 AS {BAND}", *(k.column() for k in keys))
+        for power in reversed(range(self.most_cuts.bit_length())):
+            further, is_beyond = f"{BAND} + {2**power}", "false"
+            for key in reversed(keys):
+                is_beyond = key.is_beyond(f"{further} - 1", when_equal=is_beyond)
+            band = f"if({further} <= {_CUT_COUNT} AND {is_beyond}, {further}, {BAND})"
+            # As plain columns the optimizer would expand the steps into each other, exponentially.
+            found = found.withColumn(BAND, F.expr(f"explode(array({band}))"))
+        return found.select(*rows.drop(_DRAW).columns, LARGE_GROUP, BAND)
 
 
 def choose_bands(rows: DataFrame, by: Sequence[str], order: Order, total: float) -> Bands | None:

@@ -199,7 +199,7 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFram
 def _bands_if_needed(
     rows: DataFrame, by: Sequence[str], order: Order, extent: Extent, tolerance: float = 1.0
 ) -> Bands | None:
-    if extent.largest <= task_share(rows.sparkSession, extent.total) * tolerance:
+    if extent.largest <= task_share(rows.sparkSession, extent.total, tolerance):
         return None
     return choose_bands(rows, by, order, extent.total)
 

@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 from slicepost.functions.sql import Sql, quoted
 from slicepost.settings import MAX_BROADCAST_BYTES, MIN_SPLIT_ROWS
 
+# A group within both of these limits holds up a stage for less time than splitting it would take.
+_HARMLESS_FRACTION, _HARMLESS_ROWS = 1 / 8, 300_000
+
 # The fewest rows worth a task of their own, and about the most, when each is costly to process.
 _FEWEST_COSTLY_ROWS, _MOST_COSTLY_ROWS = 10_000, 250_000
 
@@ -32,13 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_share(spark: SparkSession, total: float) -> float:
-    """How many of ``total`` rows one task may be given.
+def task_share(spark: SparkSession, total: float, tolerance: float = 1.0) -> float:
+    """How many of ``total`` rows one task may be given, times a ``tolerance``.
 
-    Fewer groups than there are shuffle partitions can exceed this share, so the list of those
-    that do is small enough to broadcast whatever the size of the data.
+    The shuffle partitions bound the number of groups that can exceed this share, so the list of
+    those that do is small enough to broadcast whatever the size of the data.
     """
-    return max(MIN_SPLIT_ROWS.get(spark), total / shuffle_partitions(spark))
+    harmless = min(total * _HARMLESS_FRACTION, _HARMLESS_ROWS)
+    share = max(total / shuffle_partitions(spark), harmless)
+    return max(MIN_SPLIT_ROWS.get(spark), share * tolerance)
 
 
 def tasks_for_costly(spark: SparkSession, rows: float) -> int:
@@ -66,6 +71,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES.get(rows.sparkSession)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal few but costly rows out to all cores. A small file would be read by one task alone."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal small but costly rows out to all cores. By their bytes, one task would get them all."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -10,7 +10,7 @@ from slicepost.functions import sql
 from slicepost.functions.deliveries import CSV, EXCEL, by_format, payload_bytes
 from slicepost.functions.text import joined
 from slicepost.operators.joins import Shards, plan_shards, union_all
-from slicepost.operators.sizing import Extent, task_share
+from slicepost.operators.sizing import Extent, spread, task_share
 from slicepost.rendering import csv, html, workbook
 from slicepost.rendering.parts import render_parts
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
@@ -101,7 +101,7 @@ def _workbook_frames(parts: DataFrame) -> DataFrame:
     measures = F.expr(sql.collect_in_order("measures", "first_line")).alias("measures")
     ends = f"stack(2, 0L, frame.opening, {_BEYOND_ALL_LINES}L, frame.closing)"
     return (
-        parts.where("headers IS NOT NULL OR measures IS NOT NULL")
+        spread(parts.where("headers IS NOT NULL OR measures IS NOT NULL"), *SLICE_KEY)
         .groupBy(*SLICE_KEY)
         .agg(measures, F.first("headers", ignorenulls=True).alias("headers"))
         .withColumn("frame", workbook.frame("measures", "headers"))

@@ -17,7 +17,7 @@ class Setting:
 
 
 # A group or join key with at most this many rows is never worth splitting over several tasks.
-MIN_SPLIT_ROWS = Setting("spark.slicepost.minSplitRows", 300_000)
+MIN_SPLIT_ROWS = Setting("spark.slicepost.minSplitRows", 50_000)
 
 # The largest join side, in measured uncompressed bytes, that is broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.slicepost.maxBroadcastBytes", 64 << 20)
