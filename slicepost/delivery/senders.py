@@ -7,6 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slicepost.sources.storage import Folder
+from slicepost.sources.task_files import TaskFolder
+
 
 class Message(NamedTuple):
     """One composed message. ``message_id`` stays the same when its run is restarted."""
@@ -37,6 +40,17 @@ class MessageRefusedError(Exception):
     """The mail service would not take a message."""
 
 
+def pickup_sender(folder: Folder) -> Sender:
+    """A sender that leaves each message as an ``.eml`` file, for a mail server or for a reader."""
+    location = folder.uri
+
+    def send(message: Message) -> None:
+        name = message.message_id.strip("<").partition("@")[0]
+        TaskFolder(location).write(f"{name}.eml", message.content)
+
+    return Sender(send)
+
+
 def accepting_sender() -> Sender:
     """A sender that takes every message and passes it nowhere, for rehearsing a live run."""
     return Sender(lambda message: None)

@@ -16,6 +16,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def start_of_day(date: Column) -> Column:
+    """The instant at which a UTC date begins. Unlike ``utc_date``, a test against it can prune."""
+    return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY)
+
+
 def local_date(instant: Column | str, zone: str) -> Column:
     return utc_date(F.from_utc_timestamp(instant, zone))
 

@@ -26,6 +26,7 @@ LARGE_GROUP = "_large_group"
 BAND = "_band"
 
 _CUT_COUNT = "_cut_count"
+_MOST_TIES = "_most_ties"
 _DRAW = "_draw"
 
 # Bands are hashed to tasks, so a few tasks come out even only if each gets many.
@@ -52,24 +53,29 @@ def sort_columns(order: Order) -> list[str]:
 
 
 class _Key(NamedTuple):
-    """Neighbouring sort columns of one direction as one ``value``, and its array of ``cuts``."""
+    """Neighbouring sort columns of one direction, which compare as one ``value``."""
 
+    name: str
     value: Sql
     descending: bool
-    cuts: str
+
+    @property
+    def cuts(self) -> str:
+        """The column that lists this key at each of a group's cut points."""
+        return f"{self.name}_cuts"
 
     def column(self) -> Sql:
-        return f"if({self.cuts} IS NULL, NULL, {self.value}) AS {self.cuts}_sought"
+        return f"if({self.cuts} IS NULL, NULL, {self.value}) AS {self.name}"
 
     def is_beyond(self, index: Sql, when_equal: Sql) -> Sql:
-        value, cut = f"{self.cuts}_sought", f"get({self.cuts}, {index})"
+        value, cut = self.name, f"get({self.cuts}, {index})"
         larger, smaller = (cut, value) if self.descending else (value, cut)
         is_later = f"coalesce({larger} > {smaller}, {larger} IS NOT NULL)"
         return f"({is_later} OR ({value} <=> {cut} AND {when_equal}))"
 
 
 # Tells rows apart that are equal in all sort columns.
-_BY_DRAW = _Key(_DRAW, descending=False, cuts="_cuts_by_draw")
+_BY_DRAW = _Key("_key_drawn", _DRAW, descending=False)
 
 
 @dataclass(frozen=True)
@@ -144,41 +150,45 @@ def choose_bands(rows: DataFrame, by: Sequence[str], order: Order, total: float)
 
 def _sampled(rows: DataFrame, by: Sequence[str], order: Order, total: float) -> Bands | None:
     spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    bands = max(2 * tasks, _MIN_BANDS)
+    bands = max(2 * shuffle_partitions(spark), _MIN_BANDS)
     fraction = min(1.0, bands * _SAMPLES_PER_BAND / total)
     step = max(1, round(fraction * total / bands))
+    groups = _cut_points(rows.sample(fraction, seed=0), by, order, step)
 
-    keys = _keys(order)
-    arrays = {
-        key.cuts: f"sort_array(collect_list(struct(_place, {key.value} AS cut))).cut"
-        for key in (*keys, _BY_DRAW)
-    }
-    counts = {_CUT_COUNT: "int(count(*))", "_ties": "max(_place - _rank)"}
-    window = Window.partitionBy(*by).orderBy(*sort_keys(order))
-    places = {
-        "_rank": F.rank().over(window),
-        "_place": F.row_number().over(window.orderBy(*sort_keys(order), _DRAW)),
-    }
-    groups = (
-        rows.sample(fraction, seed=0)
-        .withColumn(_DRAW, F.rand())
-        .withColumns(places)
-        .where(f"_place % {step} = 0")
-        .groupBy(*by)
-        .agg(*(F.expr(f"{value} AS {name}") for name, value in (arrays | counts).items()))
-        .where(f"{_CUT_COUNT} > 1")
-    )
     # Fetching the cut points fixes them: a sample that was drawn again could differ.
     found = groups.toArrow()
     if not found.num_rows:
         return None
     numbered = found.append_column(LARGE_GROUP, pa.array(range(found.num_rows), pa.int32()))
     cuts = spark.createDataFrame(numbered, groups.withColumn(LARGE_GROUP, F.lit(0)).schema)
-    values = found.select(by).to_pydict()
-    most_cuts, most_ties = (max(found[name].to_pylist()) for name in counts)
-    has_heavy_ties = most_ties / fraction > task_share(spark, total) / 2
-    return Bands(by, keys, cuts.drop("_ties"), values, most_cuts, has_heavy_ties)
+    most_ties = max(found[_MOST_TIES].to_pylist()) / fraction
+    return Bands(
+        by,
+        _keys(order),
+        cuts.drop(_MOST_TIES),
+        values=found.select(by).to_pydict(),
+        most_cuts=max(found[_CUT_COUNT].to_pylist()),
+        has_heavy_ties=most_ties > task_share(spark, total) / 2,
+    )
+
+
+def _cut_points(sample: DataFrame, by: Sequence[str], order: Order, step: int) -> DataFrame:
+    """Every ``step``-th key of each group that has several, and its longest run of equal keys."""
+    window = Window.partitionBy(*by).orderBy(*sort_keys(order))
+    cuts = [
+        f"sort_array(collect_list(struct(_place, {key.value} AS cut))).cut AS {key.cuts}"
+        for key in (*_keys(order), _BY_DRAW)
+    ]
+    counts = [f"int(count(*)) AS {_CUT_COUNT}", f"max(_place - _rank) AS {_MOST_TIES}"]
+    return (
+        sample.withColumn(_DRAW, F.rand())
+        .withColumn("_place", F.row_number().over(window.orderBy(*sort_keys(order), _DRAW)))
+        .withColumn("_rank", F.rank().over(window))
+        .where(f"_place % {step} = 0")
+        .groupBy(*by)
+        .agg(*map(F.expr, cuts + counts))
+        .where(f"{_CUT_COUNT} > 1")
+    )
 
 
 def _keys(order: Order) -> list[_Key]:
@@ -186,5 +196,5 @@ def _keys(order: Order) -> list[_Key]:
     for descending, run in groupby(order, key=lambda key: isinstance(key, Descending)):
         names = [quoted(name) for name in sort_columns(list(run))]
         value = names[0] if len(names) == 1 else f"struct({', '.join(names)})"
-        keys.append(_Key(value, descending, f"_cuts_{len(keys)}"))
+        keys.append(_Key(f"_key_{len(keys)}", value, descending))
     return keys

@@ -16,6 +16,7 @@ from slicepost.operators.bands import (
     BAND,
     LARGE_GROUP,
     Bands,
+    Descending,
     Order,
     choose_bands,
     sort_columns,
@@ -189,13 +190,27 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFram
     if end <= task_share(rows.sparkSession, 0):
         keys = sort_keys(order)
         position = F.row_number().over(Window.orderBy(*keys)).cast("long")
-        numbered = rows.orderBy(*keys).limit(end).withColumn("position", position)
+        first = _near_the_top(rows, order[0], end).orderBy(*keys).limit(end)
+        numbered = first.withColumn("position", position)
     else:
         # Everything before a deep page would be too much for the one task that ends a top-k.
         numbered = with_position(rows, [], order)
     return numbered.where(F.col("position").between(offset + 1, end))
 
 
+def _near_the_top(rows: DataFrame, lead: str | Descending, count: int) -> DataFrame:
+    """The rows that may be among the first ``count``, going by the ``lead`` sort column alone.
+
+    That column is the only one read in full. Its limit lets the scan of the others skip most files.
+    """
+    (name,) = sort_columns([lead])
+    leading = rows.select(name).orderBy(*sort_keys([lead])).limit(count).toArrow()[name]
+    if not len(leading) or leading.null_count:
+        return rows
+    value, last = F.col(name), F.lit(leading[-1].as_py())
+    return rows.where(value >= last if isinstance(lead, Descending) else value <= last)
+
+
 def _bands_if_needed(
     rows: DataFrame, by: Sequence[str], order: Order, extent: Extent, tolerance: float = 1.0
 ) -> Bands | None:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.functions.filters import default_filters
-from slicepost.functions.text import joined
 from slicepost.operators.joins import union_all
 from slicepost.operators.ordering import with_position
+from slicepost.sources.storage import materialize
 from slicepost.sources.tables import EDITABLE_COLUMNS, RECIPIENTS, REQUESTS
 
 # The actions that a request can ask for. They are matched exactly.
@@ -45,14 +45,6 @@ def next_id(config: DataFrame) -> DataFrame:
     return config.agg((F.zeroifnull(F.max("recipient_id")) + 1).alias("next_id"))
 
 
-def numbered_creates(requests: DataFrame, taken: DataFrame) -> DataFrame:
-    """The valid creates, each with a ``recipient_id`` above all of those ``taken``."""
-    valid = once_each(requests.where(asks_for(CREATE) & _missing_fields().isNull()))
-    numbered = with_position(valid, [], ["requested_at", "request_id"])
-    new_id = next_id(taken).scalar() + F.col("position") - 1
-    return numbered.withColumn("recipient_id", new_id).drop("position")
-
-
 def invalid_creates(requests: DataFrame) -> DataFrame:
     """The creates that lack a required field, with the ``reason``."""
     invalid = requests.where(asks_for(CREATE) & _missing_fields().isNotNull())
@@ -76,7 +68,7 @@ def with_defaults(creates: DataFrame) -> DataFrame:
 
 def add(config: DataFrame, requests: DataFrame) -> DataFrame:
     """The config with a new row for each valid create."""
-    created = with_defaults(numbered_creates(requests, config))
+    created = with_defaults(_numbered_creates(once_each(requests), config))
     return config.unionByName(created.select(RECIPIENTS.columns))
 
 
@@ -136,14 +128,14 @@ def screen(config: DataFrame, requests: DataFrame, taken: DataFrame) -> DataFram
     A valid create gets its ``recipient_id`` here, above all of those ``taken``. A request finds its
     target only between that recipient's creation and its first delete.
     """
-    creates = numbered_creates(requests, taken)
+    requests = materialize(once_each(requests))
+    creates = _numbered_creates(requests, taken)
     births = (
         union_all([config.select("recipient_id"), creates.select("recipient_id", _turn())])
         .groupBy("recipient_id")
         .agg(F.max("turn").alias("born"), F.lit(True).alias("known"))
     )
-    targeted = once_each(requests.where(asks_for(UPDATE, TOGGLE, DELETE)))
-    targeted = targeted.join(births, "recipient_id", "left")
+    targeted = requests.where(asks_for(UPDATE, TOGGLE, DELETE)).join(births, "recipient_id", "left")
     is_born = F.col("known") & (F.col("born").isNull() | (F.col("born") < _turn()))
     deaths = (
         targeted.where(is_born & asks_for(DELETE))
@@ -151,13 +143,14 @@ def screen(config: DataFrame, requests: DataFrame, taken: DataFrame) -> DataFram
         .agg(F.min(_turn()).alias("died"))
     )
     is_alive = is_born & (F.col("died").isNull() | (_turn() <= F.col("died")))
-    others = once_each(requests.where(~asks_for(CREATE, UPDATE, TOGGLE, DELETE)))
-    unusable = F.when(~asks_for(BULK_TOGGLE), "unknown action").when(
-        ~sets_all(), "missing is_active"
+    others = requests.where(~asks_for(UPDATE, TOGGLE, DELETE) & ~_is_valid_create())
+    unusable = (
+        F.when(asks_for(CREATE), _missing_fields())
+        .when(~asks_for(BULK_TOGGLE), "unknown action")
+        .when(~sets_all(), "missing is_active")
     )
     screened = [
         creates,
-        invalid_creates(requests),
         targeted.join(deaths, "recipient_id", "left").withColumn(
             "reason", F.when(is_alive, None).otherwise(NOT_FOUND)
         ),
@@ -206,6 +199,17 @@ def flipped(state: Column, times: Column) -> Column:
     return state != (times % 2 == 1)
 
 
+def _numbered_creates(requests: DataFrame, taken: DataFrame) -> DataFrame:
+    """The valid creates among distinct requests, each with an id above all of those ``taken``."""
+    numbered = with_position(requests.where(_is_valid_create()), [], ["requested_at", "request_id"])
+    new_id = next_id(taken).scalar() + F.col("position") - 1
+    return numbered.withColumn("recipient_id", new_id).drop("position")
+
+
+def _is_valid_create() -> Column:
+    return asks_for(CREATE) & _missing_fields().isNull()
+
+
 def _turn() -> Column:
     """A request's place in the queue, as a value that can be compared."""
     return F.struct("requested_at", "request_id").alias("turn")
@@ -221,5 +225,5 @@ def _last_given(field: str) -> Column:
 
 def _missing_fields() -> Column:
     """Text such as ``missing email, format``, or null if a create has all that it needs."""
-    names = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in _NEEDED_TO_CREATE))
-    return joined("missing ", F.nullif(names, F.lit("")))
+    names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _NEEDED_TO_CREATE)
+    return F.expr(f"'missing ' || nullif(concat_ws(', ', {names}), '')")

@@ -23,7 +23,8 @@ from slicepost.reports.bursting import SLICE_KEY, SlicedReport, plan_burst
 from slicepost.reports.catalog import PORTFOLIO_SUMMARY, STANDARD_REPORTS
 from slicepost.reports.definition import SLICE, Report
 from slicepost.reports.subscriptions import is_served_by, sliced_value
-from slicepost.sources.namespaces import Source, read_table
+from slicepost.settings import MAX_ATTACHMENT_BYTES
+from slicepost.sources.namespaces import Source, open_namespace, read_table
 from slicepost.sources.storage import materialize, output_folder
 from slicepost.sources.tables import PORTFOLIOS, Table
 
@@ -205,6 +206,36 @@ def payload_sizes(
     )
 
 
+def attachment_preflight(spark: SparkSession, source: Source) -> DataFrame:
+    """Say before a run whose file would be attached, stored in a folder, or too large for a sheet.
+
+    Sizes are exact, but nothing is sorted or written.
+    """
+    with_file = read_active(spark, source).where(F.col("format").isin(CSV, EXCEL))
+    burst = plan_burst(with_file, open_namespace(spark, source).read)
+
+    def sizes(sliced: SlicedReport) -> DataFrame:
+        figures = sliced.figures(F.sum(csv.record_bytes(sliced.fields)).alias("records"))
+        size = F.zeroifnull("records") + len(csv.header(sliced.fields).encode())
+        return figures.select(*SLICE_KEY, "row_count", size.alias("size"))
+
+    csv_bytes = F.when(F.col("format") == CSV, F.col("size"))
+    outcome = (
+        F.when(csv_bytes > MAX_ATTACHMENT_BYTES.get(spark), "stored")
+        .when((F.col("format") == EXCEL) & workbook.exceeds_sheet(), "too_large")
+        .otherwise("attached")
+    )
+    return burst.served().join(burst.across_reports(sizes), SLICE_KEY).select(
+        "recipient_id",
+        "report_type",
+        "filter_value",
+        "format",
+        "row_count",
+        csv_bytes.alias("csv_bytes"),
+        outcome.alias("outcome"),
+    )
+
+
 def cell_formatting(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the standard reports as the texts that its table cells show."""
 

@@ -121,6 +121,21 @@ CSV_ATTACHMENTS = f"WITH {ACTIVE}, {REPORTS} " + " UNION ALL ".join(
     for (report, rows), layout in _LAYOUTS.items()
 )
 
+ATTACHMENT_PREFLIGHT = f"""
+WITH {SIZED},
+files AS (
+    SELECT report_type, filter_value, 'CSV' AS format, sum(strlen(line) + 2)::BIGINT AS csv_bytes
+    FROM ({CSV_ATTACHMENTS}) GROUP BY ALL
+)
+SELECT recipient_id, s.report_type, s.filter_value, s.format, row_count, csv_bytes,
+    CASE WHEN csv_bytes > 25 * 1024 * 1024 THEN 'stored'
+        WHEN s.format = 'Excel' AND row_count > 1048575 THEN 'too_large'
+        ELSE 'attached' END AS outcome
+FROM sized s LEFT JOIN files f ON f.report_type = s.report_type AND f.format = s.format
+    AND f.filter_value IS NOT DISTINCT FROM s.filter_value
+WHERE is_known AND s.format IN ('CSV', 'Excel')
+"""
+
 COLUMN_WIDTHS = f"WITH {ACTIVE}, {REPORTS} " + " UNION ALL ".join(
     f"""SELECT report_type, filter_value, {position} AS position, {label(repr(name))} AS header,
         {_width(name, kind)} AS width

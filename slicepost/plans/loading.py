@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicepost.concurrency import map_concurrently
+from slicepost.functions.times import start_of_day
 from slicepost.operators import feed
 from slicepost.operators.joins import union_all
 from slicepost.plans import DEFAULT_RUN_TIME
@@ -179,7 +180,8 @@ def audit_archive(
     """Archive the audit log, or some ``days`` of it, and count what the archive holds of them."""
     log = with_day(read_table(spark, source, AUDIT_LOG))
     if days is not None:
-        log = log.where(F.col(DAY).isin(list(days)))
+        since = start_of_day(F.lit(min(days, default=date.max)))
+        log = log.where((F.col("delivered_at") >= since) & F.col(DAY).isin(list(days)))
     archive = AuditArchive(output_folder(spark, "audit-archive", output_dir))
     archive.replace_days(log.drop(DAY))
 

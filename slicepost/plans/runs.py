@@ -14,7 +14,7 @@ from slicepost.delivery.run import DistributionRun, closing_figures
 from slicepost.delivery.senders import accepting_sender, refusing_sender
 from slicepost.functions import deliveries
 from slicepost.functions.deliveries import CSV, DRY_RUN, EXCEL, FAILED, SUCCESS, has_status
-from slicepost.functions.times import utc_date
+from slicepost.functions.times import start_of_day, utc_date
 from slicepost.operators.joins import null_safe_join
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import read_active
@@ -58,6 +58,16 @@ def distribution_run_by_filters(
     )
 
 
+def distribution_run_by_column(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """The dry run with each recipient's value compared with the column that they name."""
+    return distribution_run_by_filters(spark, source, output_dir, run_time, FilterMode.COLUMN)
+
+
 def distribution_run_live(
     spark: SparkSession,
     source: Source,
@@ -129,9 +139,9 @@ def distribution_catch_up(
     Their audit rows are appended to a copy of the log.
     """
     log = read_table(spark, source, AUDIT_LOG)
-    last_day = log.agg(utc_date(F.max("delivered_at"))).scalar()
+    last_day = log.agg(start_of_day(utc_date(F.max("delivered_at")))).scalar()
     that_day = (
-        log.where(utc_date("delivered_at") == last_day)
+        log.where(F.col("delivered_at") >= last_day)
         .groupBy("recipient_id")
         .agg(*closing_figures())
     )

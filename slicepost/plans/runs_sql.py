@@ -62,8 +62,7 @@ FROM (SELECT delivered_at, status FROM delivery_audit_log
 GROUP BY ALL
 """
 
-DISTRIBUTION_RUN_BY_FILTERS_FIGURES = f"""
-WITH {matched(use_stored=True)},
+_FILTERED_RUN = """
 totals AS (SELECT row_no, count(*) AS size, sum(collected_eur) AS total FROM matches GROUP BY ALL),
 outcomes AS (
     SELECT *, usable AND NOT (format = 'Excel' AND coalesce(size, 0) > 1048575) AS is_made
@@ -76,6 +75,10 @@ SELECT recipient_id, report_type, format,
 FROM outcomes
 """
 
+DISTRIBUTION_RUN_BY_FILTERS_FIGURES = f"WITH {matched(use_stored=True)}, {_FILTERED_RUN}"
+
+DISTRIBUTION_RUN_BY_COLUMN_FIGURES = f"WITH {matched(use_stored=False)}, {_FILTERED_RUN}"
+
 DISTRIBUTION_RUN_LIVE_FIGURES = f"""
 WITH {_RUN}
 SELECT delivery_id, recipient_id, email, report_type, region_filter, format, row_count, status,

@@ -1,13 +1,13 @@
 """CSV with raw column names and values, minimal quoting and CRLF line ends."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicepost.functions import sql
-from slicepost.functions.numbers import is_free_text
+from slicepost.functions.numbers import is_free_text, plain_text
 from slicepost.functions.sql import Sql
 from slicepost.rendering.parts import POSITION, Rendering, plain
 
@@ -27,9 +27,13 @@ def rendering(
     fields: Sequence[T.StructField], needed: Sql = "true", line_end: str = _LINE_END
 ) -> Rendering:
     """The records that follow the ``header``."""
-    record = sql.template("{fields}" + line_end, fields=sql.separated("','", map(_field, fields)))
     records = F.expr(sql.concat_in_order("_record", POSITION))
-    return Rendering(needed, {"_record": record}, records, is_file=True)
+    return Rendering(needed, {"_record": _record(fields, plain, line_end)}, records, is_file=True)
+
+
+def record_bytes(fields: Sequence[T.StructField]) -> Column:
+    """How much a row adds to its file."""
+    return F.octet_length(F.expr(_record(fields, plain_text, _LINE_END)))
 
 
 def split_records(text: Column | str) -> Column:
@@ -37,8 +41,14 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD))
 
 
-def _field(column: T.StructField) -> Sql:
-    text = plain(column)
+def _record(
+    fields: Sequence[T.StructField], text_of: Callable[[T.StructField], Sql], line_end: str
+) -> Sql:
+    texts = sql.separated("','", (_field(column, text_of(column)) for column in fields))
+    return sql.template("{texts}" + line_end, texts=texts)
+
+
+def _field(column: T.StructField, text: Sql) -> Sql:
     if is_free_text(column):
         in_quotes = sql.template('"{text}"', text=sql.replace_each(text, {'"': '""'}))
         text = f"if({sql.matches(text, _NEEDS_QUOTES)}, {in_quotes}, {text})"

@@ -6,7 +6,6 @@ slice and joined back to the recipients at the end.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from slicepost.functions.deliveries import CSV, EXCEL
 from slicepost.functions.numbers import cell_text
 from slicepost.functions.sql import Sql, literal
 from slicepost.functions.text import label
-from slicepost.operators.joins import fan_out, union_all
+from slicepost.operators.joins import broadcast_join, fan_out, union_all
 from slicepost.operators.matching import match_filters
 from slicepost.operators.ordering import OrderedGroups, first_rows, in_order
 from slicepost.operators.sizing import Extent, fits_broadcast, spread
@@ -115,13 +114,12 @@ class SlicedReport:
         the ``extent`` of these slices saves a scan.
         """
         order = self.report.order(self.rows)
-        lay_out = partial(in_order, by=[SLICE], order=order, tolerance=_RENDERING_TOLERANCE)
         if not self.few:
-            ordered = lay_out(self.rows).join(self._requested() if wanted is None else wanted)
-        elif wanted is None:
-            ordered = lay_out(self.rows, extent=extent)
-        else:
-            ordered = lay_out(self.rows.join(F.broadcast(wanted), SLICE), extent=extent)
+            # This join shuffles the rows by whole slice or band, which is just what the sort needs.
+            ordered = in_order(self.rows, [SLICE], order, tolerance=_RENDERING_TOLERANCE)
+            return ordered.join(self._requested() if wanted is None else wanted)
+        rows = self.rows if wanted is None else broadcast_join(self.rows, wanted, [SLICE])
+        ordered = in_order(rows, [SLICE], order, extent=extent, tolerance=_RENDERING_TOLERANCE)
         return ordered.for_costly_work()
 
     def own(self, slices: DataFrame) -> DataFrame:

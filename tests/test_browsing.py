@@ -28,6 +28,7 @@ def test_the_last_page_is_short_and_still_knows_the_total(spark, tables):
     last = audit.audit_page(spark, tables(delivery_audit_log=LOG), "FAILED", limit=3, offset=3)
     assert "TakeOrderedAndProject" in plan_of(last)
     assert "EqualTo(status,FAILED)" in plan_of(last)
+    assert re.search(r"DataFilters: \[.*delivered_at#\d+ >= 2025-03-03", plan_of(last))
     assert sorted((row.position, row.delivered_at, row.total) for row in last.collect()) == [
         (4, "2025-03-04T06:00:00", 5),
         (5, "2025-03-03T06:00:00", 5),

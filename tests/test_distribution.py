@@ -15,7 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from slicepost.delivery.run import DistributionRun, audit_rows, run_distribution
-from slicepost.delivery.senders import Sender
+from slicepost.delivery.senders import Sender, pickup_sender
 from slicepost.functions import numbers
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.reports.catalog import CLIENT_EXPOSURE, COLLECTION_REPORT, PORTFOLIO_SUMMARY
@@ -122,6 +122,14 @@ def test_a_live_run_sends_well_formed_mail_to_allowed_addresses_only(live_run, m
     assert read_workbook(file.get_content()).rows[1][0] == AWKWARD_REGION
 
 
+def test_mail_can_be_left_in_a_pickup_folder(live_run, folder):
+    live_run.execute(pickup_sender(folder))
+    left = [message_from_bytes(file.read_bytes()) for file in Path(folder.path).glob("*.eml")]
+    assert Counter(message["To"] for message in left) == {
+        address.replace("\r\n", "  "): count for address, count in EXPECTED_MAIL.items()
+    }
+
+
 def test_a_dry_run_sends_nothing_and_does_not_hold_back_the_live_run(live_run, mailroom):
     results = replace(live_run, dry_run=True).execute(mailroom.sender()).collect()
     assert not mailroom.received()

@@ -127,6 +127,14 @@ def test_pages_neither_overlap_nor_skip(at_any_size, rows, values):
     assert paged == list(enumerate(sorted(value for _, value in values), start=1))
 
 
+@pytest.mark.parametrize("limit", [0, 2, 9])
+def test_pages_put_nulls_where_the_order_does(spark, limit):
+    rows = spark.createDataFrame([(2,), (None,), (1,), (2,)], "value int")
+    for key, expected in (("value", [None, 1, 2, 2]), (Descending("value"), [2, 2, 1, None])):
+        first = sorted(ordering.page(rows, [key], limit).collect(), key=lambda row: row.position)
+        assert [row.value for row in first] == expected[:limit]
+
+
 def test_a_negative_offset_is_refused(rows):
     with pytest.raises(ValueError, match="negative"):
         ordering.page(rows, ["value"], 10, -1)

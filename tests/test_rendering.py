@@ -14,14 +14,15 @@ from hypothesis import given, settings, strategies
 from slicepost.functions.text import label
 from slicepost.plans import DEFAULT_RUN_TIME, documents
 from slicepost.plans.common import active_burst
-from slicepost.rendering import pdf, workbook, xlsx_file
+from slicepost.rendering import html, pdf, workbook, xlsx_file
 from slicepost.rendering.packages import render_packages
+from slicepost.rendering.parts import render_parts
 from slicepost.settings import MAX_ATTACHMENT_BYTES
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import COLLECTIONS, PORTFOLIOS, RECIPIENTS
 from tests.readers import Page, portfolio_report, read_pdf, read_workbook
 from tests.samples import AWKWARD_REGION, AWKWARD_TEXTS, collection, portfolio, recipient
-from tests.support import AS_IF_LARGE, configured, write_tables
+from tests.support import AS_IF_LARGE, configured, plan_of, write_tables
 
 COLUMNS = [*PORTFOLIOS.columns, "recovery_pct"]
 
@@ -139,6 +140,16 @@ def test_a_large_slice_without_a_file_is_cut_short_to_the_same_body(
     assert rendered["Hundred One", "CSV"].attachment.decode() == csv_text("Hundred One")
 
 
+def test_facts_are_shuffled_once_even_when_no_side_can_be_broadcast(spark, source):
+    with configured(spark, AS_IF_LARGE):
+        sliced, _ = active_burst(spark, source).reports
+        plan = plan_of(render_parts(sliced, content=html.rendering(sliced)))
+    # A plan lists its first branch first, and that leads down to the facts.
+    above_the_facts = plan.partition("FileScan")[0]
+    assert above_the_facts.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin [slice_id" in above_the_facts and "_band" in above_the_facts
+
+
 def test_an_empty_report_is_still_rendered(packages):
     page = Page(packages[None, "PDF"].html)
     assert (page.rows, page.texts["dd"]) == ([], ["-", "-", "-", "-", "0"])
@@ -170,6 +181,14 @@ def test_oversized_attachments(spark, source, tmp_path, monkeypatch):
     monkeypatch.setattr(workbook, "MAX_DATA_ROWS", 100)
     with configured(spark, AS_IF_LARGE | {MAX_ATTACHMENT_BYTES.key: "1000"}):
         packages = render(spark, source, tmp_path)
+        foreseen = documents.attachment_preflight(spark, source).collect()
+
+    assert {row.outcome for row in foreseen} == {"attached", "stored", "too_large"}
+    for row in foreseen:
+        package = packages[row.filter_value, row.format]
+        assert (row.outcome == "attached") == (package.attachment is not None)
+        assert (row.outcome == "stored") == (package.stored_at is not None)
+        assert row.csv_bytes == (package.attachment_bytes if row.format == "CSV" else None)
 
     assert packages["Hundred", "Excel"].error_message is None
     assert packages["Hundred One", "Excel"].error_message == "Sheet too large"
