@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slicepost.delivery.senders import Message, Sender
 from slicepost.functions.deliveries import FAILED, MAX_ERROR_LENGTH, SUCCESS
+from slicepost.operators.joins import lookup
 from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import BIGINT, INT, STRING, Table, optional
@@ -70,7 +71,7 @@ def _with_notes(messages: DataFrame, notes: DataFrame | None) -> DataFrame:
     if fits_broadcast(notes):
         return messages.join(F.broadcast(notes), "email", "left")
     # By message, not by address: the mail of one busy mailbox must not gather in one task.
-    by_message = messages.select("message_no", "email").join(notes, "email").drop("email")
+    by_message = lookup(messages.select("message_no", "email"), notes, "email").drop("email")
     return messages.join(by_message, "message_no", "left")
 
 

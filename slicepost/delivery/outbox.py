@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from slicepost.functions import deliveries
 from slicepost.functions.deliveries import DRY_RUN, FAILED, has_status
 from slicepost.functions.text import joined
+from slicepost.operators.joins import lookup
 from slicepost.rendering import mime
 from slicepost.sources.tables import BIGINT, STRING, Table, optional
 
@@ -50,7 +51,7 @@ def with_live_flag(recipients: DataFrame, allowed: DataFrame | None) -> DataFram
     if allowed is None:
         return recipients.withColumn("is_live", F.lit(False))
     marks = allowed.select("email").distinct().withColumn("is_live", F.lit(True))
-    return recipients.join(marks, "email", "left").fillna({"is_live": False})
+    return lookup(recipients, marks, "email", "left").fillna({"is_live": False})
 
 
 def compose_outbox(

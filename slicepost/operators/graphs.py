@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicepost.operators.joins import balanced_join, broadcast_join, union_all
+from slicepost.operators.joins import balanced_join, broadcast_join, lookup, union_all
 from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import materialize
 
@@ -104,6 +104,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_renamed"))
+    new_names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_renamed"))
     renamed = F.coalesce("_renamed", column)
-    return rows.join(lookup, column, "left").withColumn(column, renamed).drop("_renamed")
+    return lookup(rows, new_names, column, "left").withColumn(column, renamed).drop("_renamed")

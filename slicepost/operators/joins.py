@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A lookup, in which a row finds at most one partner, is left to Spark: adaptive execution splits
-its oversized partitions. That does not help where rows multiply, since a small input can make a
-huge output. Those joins are broadcast after measuring, or else their hot keys are sharded.
+In a lookup a row finds at most one partner, and adaptive execution can split the oversized
+partitions. That does not help where rows multiply, since a small input can make a huge output.
+Those joins are broadcast after measuring, or else their hot keys are sharded.
 """
 
 from collections.abc import Iterable, Sequence
@@ -65,6 +65,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which any number may share a key, to a ``table`` with one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later
+    step relies on the join's partitioning. A table that was just grouped by the key would rule that
+    out, so Spark is kept from seeing that the keys stay the same.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    unrecognised = {key: F.expr(f"greatest({quoted(key)}, {quoted(key)})") for key in keys}
+    return rows.join(table.withColumns(unrecognised), keys, how).withColumns(unrecognised)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

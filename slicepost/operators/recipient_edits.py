@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.functions.filters import default_filters
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import lookup, union_all
 from slicepost.operators.ordering import with_position
 from slicepost.sources.storage import materialize
 from slicepost.sources.tables import EDITABLE_COLUMNS, RECIPIENTS, REQUESTS
@@ -82,7 +82,7 @@ def patch(config: DataFrame, requests: DataFrame) -> DataFrame:
     values = {name: F.coalesce(f"new_{name}", name) for name in EDITABLE_COLUMNS}
     patched = F.struct(*(value.alias(name) for name, value in values.items()))
     return (
-        config.join(latest, "recipient_id", "left")
+        lookup(config, latest, "recipient_id", "left")
         .withColumns({**values, "changed": patched != F.struct(*EDITABLE_COLUMNS)})
         .select(*RECIPIENTS.columns, "changed")
     )
@@ -91,7 +91,7 @@ def patch(config: DataFrame, requests: DataFrame) -> DataFrame:
 def delete(config: DataFrame, requests: DataFrame) -> DataFrame:
     """The config without the rows of any id that a delete names."""
     doomed = requests.where(asks_for(DELETE)).select("recipient_id").distinct()
-    return config.join(doomed, "recipient_id", "anti")
+    return lookup(config, doomed, "recipient_id", "anti")
 
 
 def toggle(config: DataFrame, requests: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def toggle(config: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("recipient_id")
         .agg(F.count_distinct("request_id").alias("toggles"))
     )
-    counted = config.join(counts, "recipient_id", "left").fillna({"toggles": 0})
+    counted = lookup(config, counts, "recipient_id", "left").fillna({"toggles": 0})
     return counted.withColumn("is_active", flipped(F.col("is_active"), F.col("toggles")))
 
 
@@ -118,7 +118,7 @@ def last_bulk_setting(requests: DataFrame) -> Column:
 
 def without_target(requests: DataFrame, config: DataFrame) -> DataFrame:
     """The requests whose id is null or unknown, with the ``reason``."""
-    unmatched = requests.join(config.select("recipient_id").distinct(), "recipient_id", "anti")
+    unmatched = lookup(requests, config.select("recipient_id").distinct(), "recipient_id", "anti")
     return once_each(unmatched).select(*REQUESTS.columns, F.lit(NOT_FOUND).alias("reason"))
 
 
@@ -135,7 +135,8 @@ def screen(config: DataFrame, requests: DataFrame, taken: DataFrame) -> DataFram
         .groupBy("recipient_id")
         .agg(F.max("turn").alias("born"), F.lit(True).alias("known"))
     )
-    targeted = requests.where(asks_for(UPDATE, TOGGLE, DELETE)).join(births, "recipient_id", "left")
+    targeted = requests.where(asks_for(UPDATE, TOGGLE, DELETE))
+    targeted = lookup(targeted, births, "recipient_id", "left")
     is_born = F.col("known") & (F.col("born").isNull() | (F.col("born") < _turn()))
     deaths = (
         targeted.where(is_born & asks_for(DELETE))
@@ -151,7 +152,7 @@ def screen(config: DataFrame, requests: DataFrame, taken: DataFrame) -> DataFram
     )
     screened = [
         creates,
-        targeted.join(deaths, "recipient_id", "left").withColumn(
+        lookup(targeted, deaths, "recipient_id", "left").withColumn(
             "reason", F.when(is_alive, None).otherwise(NOT_FOUND)
         ),
         others.withColumn("reason", unusable),
@@ -179,7 +180,7 @@ def apply_all(config: DataFrame, requests: DataFrame) -> DataFrame:
     overruled = F.greatest("by_update", by_bulk)["turn"] > _turn()
     toggles = (
         requests.where(asks_for(TOGGLE))
-        .join(updates.select("recipient_id", "by_update"), "recipient_id", "left")
+        .transform(lookup, updates.select("recipient_id", "by_update"), "recipient_id", "left")
         .where(~overruled.eqNullSafe(True))
         .groupBy("recipient_id")
         .agg(F.count("*").alias("toggles"))
@@ -188,8 +189,8 @@ def apply_all(config: DataFrame, requests: DataFrame) -> DataFrame:
     values = {name: F.coalesce(f"new_{name}", name) for name in _TEXT_FIELDS}
     return (
         delete(rows, requests)
-        .join(updates, "recipient_id", "left")
-        .join(toggles, "recipient_id", "left")
+        .transform(lookup, updates, "recipient_id", "left")
+        .transform(lookup, toggles, "recipient_id", "left")
         .withColumns({**values, "is_active": flipped(last_set, F.zeroifnull("toggles"))})
         .select(RECIPIENTS.columns)
     )

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import lookup, union_all
 from slicepost.operators.ordering import Running, in_order, running_max, running_sum
 from slicepost.operators.recipient_edits import (
     DELETE,
@@ -97,7 +97,7 @@ def _events(recipients: DataFrame, timeline: DataFrame) -> DataFrame:
         ]
     )
     toggle = F.col("action").eqNullSafe(TOGGLE).cast("int").alias("toggle")
-    during_life = events.join(recipients.select("recipient_id", "end"), "recipient_id").where(
+    during_life = lookup(events, recipients.select("recipient_id", "end"), "recipient_id").where(
         F.col("end").isNull() | (F.col("step") < F.col("end.step"))
     )
     closings = recipients.selectExpr("recipient_id", f"{_LAST_STEP} AS step", "end.requested_at")

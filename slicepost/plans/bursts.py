@@ -7,7 +7,7 @@ from slicepost.delivery.outbox import with_live_flag
 from slicepost.functions.deliveries import CSV, EXCEL, attachment_kind, logged_error
 from slicepost.functions.text import folded
 from slicepost.operators.graphs import reachable
-from slicepost.operators.joins import fan_out, union_all
+from slicepost.operators.joins import fan_out, lookup, union_all
 from slicepost.operators.ordering import with_position
 from slicepost.plans.common import active_burst, read_active
 from slicepost.reports.bursting import SLICE_KEY, SlicedReport, slice_sizes
@@ -62,7 +62,7 @@ def burst_manifest(spark: SparkSession, source: Source) -> DataFrame:
         lambda sliced: sliced.figures(latest).select(*SLICE_KEY, "row_count", "latest_month")
     )
     gated = with_live_flag(burst.subscriptions, read_table(spark, source, LIVE_ADDRESSES))
-    return gated.join(sizes, SLICE_KEY, "left").select(
+    return lookup(gated, sizes, SLICE_KEY, "left").select(
         "recipient_id",
         "email",
         "report_type",
@@ -116,13 +116,13 @@ def address_digest(spark: SparkSession, source: Source) -> DataFrame:
         burst.served()
         .groupBy(folded("email").alias("address"), *SLICE_KEY, "filter_value")
         .agg(F.count("*").alias("subscriptions"))
-        .join(figures, SLICE_KEY)
+        .transform(lookup, figures, SLICE_KEY)
     )
     digests = entries.groupBy("address").agg(
         F.count("*").alias("digest_reports"), F.sum("row_count").alias("digest_rows")
     )
     numbered = with_position(entries, ["address"], ["report_type", "filter_value"])
-    return numbered.join(digests, "address").select(
+    return lookup(numbered, digests, "address").select(
         "address",
         "position",
         "report_type",
@@ -139,12 +139,12 @@ def mailing_list_expansion(spark: SparkSession, source: Source) -> DataFrame:
     """The mailboxes that each active recipient's mail reaches through nested lists."""
     members = read_table(spark, source, MAILING_LISTS).toDF("node", "other").distinct()
     lists = members.select(F.col("node").alias("other"), F.lit(True).alias("is_list")).distinct()
-    links = materialize(members.join(lists, "other", "left"))
+    links = materialize(lookup(members, lists, "other", "left"))
     starts = materialize(
         read_active(spark, source)
         .select("recipient_id", F.col("email").alias("other"))
         .distinct()
-        .join(lists, "other", "left")
+        .transform(lookup, lists, "other", "left")
         .withColumnRenamed("other", "origin")
     )
     is_list = F.col("is_list").isNotNull()

@@ -7,7 +7,7 @@ from slicepost.functions.deliveries import SUCCESS, has_status
 from slicepost.functions.text import folded, joined
 from slicepost.operators.disclosures import disclosures
 from slicepost.operators.graphs import connected_components
-from slicepost.operators.joins import fan_out, union_all
+from slicepost.operators.joins import fan_out, lookup, union_all
 from slicepost.operators.ordering import with_position
 from slicepost.operators.recipient_edits import DELETE, asks_for
 from slicepost.plans.common import active_burst
@@ -36,9 +36,9 @@ def filter_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     return (
         burst.served()
         .where("from_stored_list")
-        .join(totals, SLICE_KEY, "left")
-        .join(by_region, [*SLICE_KEY, "filter_value"], "left")
-        .join(sizes, ["report_type", "filter_value"], "left")
+        .transform(lookup, totals, SLICE_KEY, "left")
+        .transform(lookup, by_region, [*SLICE_KEY, "filter_value"], "left")
+        .transform(lookup, sizes, ["report_type", "filter_value"], "left")
         .select(
             "recipient_id",
             "report_type",
@@ -125,7 +125,7 @@ def recipient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     # An address links its ids to the first of them, not to each other: a star instead of all pairs.
     owners = uses.groupBy("address").agg(F.min("recipient_id").alias("other"))
     links = materialize(
-        uses.join(owners, "address", "left").select(F.col("recipient_id").alias("node"), "other")
+        lookup(uses, owners, "address", "left").select(F.col("recipient_id").alias("node"), "other")
     )
     members = materialize(
         links.groupBy("node")
@@ -138,6 +138,6 @@ def recipient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("group_recipients"),
         F.sum("owned").alias("group_addresses"),
     )
-    return members.join(groups, "component").select(
+    return lookup(members, groups, "component").select(
         F.col("node").alias("recipient_id"), "group_id", "group_recipients", "group_addresses"
     )

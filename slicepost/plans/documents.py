@@ -9,7 +9,7 @@ from slicepost.functions.deliveries import CSV, EXCEL, PDF
 from slicepost.functions.numbers import cell_text, plain_text
 from slicepost.functions.sql import collect_in_order, concat_in_order
 from slicepost.functions.text import label_of
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import lookup, union_all
 from slicepost.operators.sizing import extent_of
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import active_burst, read_active
@@ -225,7 +225,7 @@ def attachment_preflight(spark: SparkSession, source: Source) -> DataFrame:
         .when((F.col("format") == EXCEL) & workbook.exceeds_sheet(), "too_large")
         .otherwise("attached")
     )
-    return burst.served().join(burst.across_reports(sizes), SLICE_KEY).select(
+    return lookup(burst.served(), burst.across_reports(sizes), SLICE_KEY).select(
         "recipient_id",
         "report_type",
         "filter_value",

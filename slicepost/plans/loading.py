@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slicepost.concurrency import map_concurrently
 from slicepost.functions.times import start_of_day
 from slicepost.operators import feed
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import lookup, union_all
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.rendering.html import html_documents
 from slicepost.reports.bursting import plan_burst
@@ -154,7 +154,7 @@ def changed_report_refresh(
     recipients = materialize(
         tables.read(RECIPIENTS)
         .where(F.col("is_active") & is_served_by([PORTFOLIO_SUMMARY]))
-        .join(touched.join(before, "filter_value", "left"), "filter_value")
+        .transform(lookup, touched.join(before, "filter_value", "left"), "filter_value")
     )
     merged = feed.upsert(facts, winners).drop("change")
     burst = plan_burst(recipients, lambda table: merged, [PORTFOLIO_SUMMARY])

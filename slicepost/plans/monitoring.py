@@ -17,7 +17,7 @@ from slicepost.functions.deliveries import (
 )
 from slicepost.functions.times import local_date, utc_date, week_start
 from slicepost.operators.attempts import with_next_success
-from slicepost.operators.joins import fan_out, maybe_repeated
+from slicepost.operators.joins import fan_out, lookup, maybe_repeated
 from slicepost.operators.ordering import in_order, running_max, running_sum
 from slicepost.plans.common import read_active
 from slicepost.reports.bursting import slice_sizes
@@ -203,7 +203,7 @@ def delivery_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .when(current == sent, "same")
         .otherwise("unknown")
     )
-    return last_sent.join(sizes, ["report_type", "region_filter"], "left").select(
+    return lookup(last_sent, sizes, ["report_type", "region_filter"], "left").select(
         *last_sent.columns, current.alias("current_rows"), state.alias("state")
     )
 

@@ -11,7 +11,7 @@ from slicepost.functions.deliveries import CSV, EXCEL, PDF
 from slicepost.functions.filters import read_filters
 from slicepost.functions.text import folded
 from slicepost.operators.feed import PORTFOLIO_KEY
-from slicepost.operators.joins import maybe_repeated, null_safe_join, union_all
+from slicepost.operators.joins import lookup, maybe_repeated, null_safe_join, union_all
 from slicepost.plans.common import read_active
 from slicepost.reports.bursting import slice_sizes
 from slicepost.reports.catalog import STANDARD_REPORTS
@@ -44,7 +44,7 @@ def config_validation(spark: SparkSession, source: Source) -> DataFrame:
     }
     return (
         null_safe_join(config, doubled, subscription, "left")
-        .join(slice_sizes(tables.read), ["report_type", "filter_value"], "left")
+        .transform(lookup, slice_sizes(tables.read), ["report_type", "filter_value"], "left")
         .select("recipient_id", *(test.alias(issue) for issue, test in faults.items()))
         .groupBy("recipient_id")
         .agg(

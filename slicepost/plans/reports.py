@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicepost.delivery.run import run_distribution
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import lookup, union_all
 from slicepost.operators.ordering import with_position
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import active_burst, read_active
@@ -55,7 +55,7 @@ def report_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     return (
         read_active(spark, source)
         .where(is_served_by(STANDARD_REPORTS))
-        .join(sizes, ["report_type", "filter_value"], "left")
+        .transform(lookup, sizes, ["report_type", "filter_value"], "left")
         .select("recipient_id", "report_type", "filter_value", "row_count")
         .fillna({"row_count": 0})
     )
@@ -198,6 +198,6 @@ def _numbered(spark: SparkSession, source: Source, report: Report, value: str |
 
 def _recipient_kpis(spark: SparkSession, source: Source, report: Report) -> DataFrame:
     (sliced,) = active_burst(spark, source, [report]).reports
-    return sliced.subscriptions.join(sliced.figures(), SLICE).select(
+    return lookup(sliced.subscriptions, sliced.figures(), SLICE).select(
         "recipient_id", "filter_value", *(kpi.name for kpi in report.kpis), "row_count"
     )

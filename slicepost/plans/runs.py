@@ -15,7 +15,7 @@ from slicepost.delivery.senders import accepting_sender, refusing_sender
 from slicepost.functions import deliveries
 from slicepost.functions.deliveries import CSV, DRY_RUN, EXCEL, FAILED, SUCCESS, has_status
 from slicepost.functions.times import start_of_day, utc_date
-from slicepost.operators.joins import null_safe_join
+from slicepost.operators.joins import lookup, null_safe_join
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import read_active
 from slicepost.rendering.mime import safe_file_name
@@ -147,13 +147,13 @@ def distribution_catch_up(
     )
     due = materialize(
         read_active(spark, source)
-        .join(that_day, "recipient_id", "left")
+        .transform(lookup, that_day, "recipient_id", "left")
         .where(F.zeroifnull("delivered") == 0)
         .withColumn("reason", F.when(F.col("failed") > 0, "failed").otherwise("missed"))
     )
     run = _with_copied_log(_rehearsal(spark, source, output_dir, run_time, recipients=due))
     reasons = due.select("recipient_id", "reason").distinct()
-    return run.execute().join(reasons, "recipient_id").select(
+    return lookup(run.execute(), reasons, "recipient_id").select(
         "delivery_id", "recipient_id", "email", "report_type", "reason", "row_count", "status"
     )
 
@@ -171,8 +171,8 @@ def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     status = F.when(fails, FAILED).when(F.col("is_live"), SUCCESS).otherwise(DRY_RUN)
     return (
         with_live_flag(read_active(spark, source), tables.read(LIVE_ADDRESSES))
-        .join(refused, "email", "left")
-        .join(oversized, ["report_type", "filter_value"], "left")
+        .transform(lookup, refused, "email", "left")
+        .transform(lookup, oversized, ["report_type", "filter_value"], "left")
         .withColumn("status", status)
         .agg(*closing_figures())
     )
@@ -186,7 +186,7 @@ def outbox(
 ) -> DataFrame:
     """Compose the mail of every allowed recipient into an outbox, and send none of it."""
     allowed = read_table(spark, source, LIVE_ADDRESSES).select("email").distinct()
-    recipients = read_active(spark, source).join(allowed, "email", "semi")
+    recipients = lookup(read_active(spark, source), allowed, "email", "semi")
     run = _rehearsal(spark, source, output_dir, run_time, dry_run=False, recipients=recipients)
     messages = run.outbox().where(has_status(READY))
     return messages.select(

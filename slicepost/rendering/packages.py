@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from slicepost.functions import sql
 from slicepost.functions.deliveries import CSV, EXCEL, by_format, payload_bytes
 from slicepost.functions.text import joined
-from slicepost.operators.joins import Shards, plan_shards, union_all
+from slicepost.operators.joins import Shards, lookup, plan_shards, union_all
 from slicepost.operators.sizing import Extent, spread, task_share
 from slicepost.rendering import csv, html, workbook
 from slicepost.rendering.parts import render_parts
@@ -123,7 +123,7 @@ def _store_large_files(parts: DataFrame, target: Folder) -> DataFrame:
     # Parts are marked by their own key, so that no join sends a whole slice's text to one task.
     part_key = [*SLICE_KEY, "first_line"]
     names = large.select(*SLICE_KEY, F.sha2(F.to_json(F.struct(*SLICE_KEY)), 256).alias("file"))
-    marks = materialize(parts.select(*part_key).join(names, SLICE_KEY))
+    marks = materialize(lookup(parts.select(*part_key), names, SLICE_KEY))
     marked = parts.join(marks, part_key, "left")
     pieces = marked.where(F.col("file").isNotNull()).select(
         F.format_string("%s/%015d.csv", "file", "first_line").alias("path"),

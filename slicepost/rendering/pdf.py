@@ -20,7 +20,7 @@ from slicepost.functions.numbers import is_free_text
 from slicepost.functions.sql import Sql, literal, template
 from slicepost.functions.text import label, label_of
 from slicepost.functions.times import heading_date
-from slicepost.operators.joins import plan_shards, union_all
+from slicepost.operators.joins import lookup, plan_shards, union_all
 from slicepost.operators.ordering import running_sum
 from slicepost.operators.sizing import extent_of
 from slicepost.rendering import pdf_file
@@ -68,7 +68,7 @@ def pdf_documents(
     counts = volumes.groupBy(*SLICE_KEY).agg(F.max("volume").alias("volumes"))
     wanted = (
         burst.served()
-        .join(summaries.join(counts, SLICE_KEY), SLICE_KEY)
+        .transform(lookup, summaries.join(counts, SLICE_KEY), SLICE_KEY)
         .withColumn("title", label_of("report_type"))
         .selectExpr("*", "explode(sequence(1, volumes)) AS volume")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slicepost.functions.deliveries import FAILED, SUCCESS, has_status, status_counts
 from slicepost.functions.times import SECONDS_PER_DAY
 from slicepost.operators.attempts import sending_rows, with_next_success
-from slicepost.operators.joins import union_all
+from slicepost.operators.joins import lookup, union_all
 from slicepost.sources.archive import DATED_AUDIT_SCHEMA, DAY, with_day
 from slicepost.sources.storage import Folder, materialize, no_rows
 from slicepost.sources.tables import AUDIT_LOG, BIGINT, BOOLEAN, TIMESTAMP, Table, optional
@@ -128,7 +128,7 @@ class RecipientStatus(StreamJob):
         still_open = (version / _OPEN_FAILURES.name).write(
             known.select(_OPEN_FAILURES.columns)
             .dropna()
-            .join(times, "recipient_id")
+            .transform(lookup, times, "recipient_id")
             .where("last_success_at IS NULL OR failed_at > last_success_at")
             .select(_OPEN_FAILURES.columns)
         )

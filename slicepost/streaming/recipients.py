@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from slicepost.operators import recipient_edits as edits
+from slicepost.operators.joins import lookup
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import RECIPIENTS, REQUESTS
 from slicepost.sources.versions import Versions
@@ -34,15 +35,12 @@ class RequestMerge(StreamJob):
         requests = arrived.unionByName(self.versions.appended(REQUESTS.name, REQUESTS.schema))
         if arrived.where(edits.sets_all()).isEmpty():
             touched = arrived.select("recipient_id").distinct()
-            redone = edits.apply_all(
-                self._original.join(touched, "recipient_id", "semi"),
-                edits.once_each(
-                    requests.join(touched, "recipient_id", "semi").unionByName(
-                        requests.where(edits.sets_all())
-                    )
-                ),
+            originals, theirs = (
+                lookup(rows, touched, "recipient_id", "semi") for rows in (self._original, requests)
             )
-            config = redone.unionByName(self.table().join(touched, "recipient_id", "anti"))
+            relevant = edits.once_each(theirs.unionByName(requests.where(edits.sets_all())))
+            untouched = lookup(self.table(), touched, "recipient_id", "anti")
+            config = edits.apply_all(originals, relevant).unionByName(untouched)
         else:
             config = edits.apply_all(self._original, edits.once_each(requests))
         (version / RECIPIENTS.name).write(config)

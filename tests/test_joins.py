@@ -49,6 +49,22 @@ def test_a_popular_payload_is_shared_out_over_tasks(spark):
         assert largest_task_share(served) < 0.35
 
 
+def test_a_hot_key_is_split_between_two_aggregates_on_that_key(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", key)
+    small_limits = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with configured(spark, AS_IF_LARGE | small_limits):
+        firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
+        spans = joins.lookup(rows, firsts, "key").groupBy("key").agg(F.expr("max(id - first)"))
+        assert dict(spans.collect())[0] == 89_997
+        assert "skew=true" in plan_of(spans)
+
+
 def test_rows_with_a_repeated_key_are_all_kept(at_any_size, spark):
     rows = sides(spark)[1].union(spark.createDataFrame([(None, 7)], "key string, y int"))
     kept = Counter(row.key for row in joins.maybe_repeated(rows, ["key"]).collect())
