@@ -31,7 +31,7 @@ def burst_by_region(spark: SparkSession, source: Source) -> DataFrame:
         facts = sliced.rows.select(SLICE, *sliced.report.source.columns)
         return sliced.per_recipient(facts, "recipient_id", "report_type")
 
-    return active_burst(spark, source, prune=False).across_reports(rows)
+    return active_burst(spark, source, one_pass=True).across_reports(rows)
 
 
 def burst_by_column(
@@ -168,7 +168,7 @@ def mailing_list_expansion(spark: SparkSession, source: Source) -> DataFrame:
 def _filtered_burst(
     spark: SparkSession, source: Source, mode: FilterMode, output_dir: str | None
 ) -> DataFrame:
-    burst = active_burst(spark, source, mode=mode, prune=False)
+    burst = active_burst(spark, source, mode=mode, one_pass=True)
     unusable = burst.refused().select(*RECIPIENTS.columns, F.col("error_message").alias("reason"))
     output_folder(spark, "unusable-filters", output_dir).write(unusable)
 

@@ -23,10 +23,10 @@ def active_burst(
     reports: Sequence[Report] = STANDARD_REPORTS,
     mode: FilterMode = FilterMode.REGION,
     only_format: str | None = None,
-    prune: bool = True,
+    one_pass: bool = False,
 ) -> Burst:
     """The burst for all active recipients, or for those who want one format."""
     recipients = read_active(spark, source)
     if only_format:
         recipients = recipients.where(F.col("format") == only_format)
-    return plan_burst(recipients, open_namespace(spark, source).read, reports, mode, prune)
+    return plan_burst(recipients, open_namespace(spark, source).read, reports, mode, one_pass)

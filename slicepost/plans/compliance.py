@@ -22,7 +22,7 @@ from slicepost.sources.tables import AUDIT_LOG, PORTFOLIOS, RECIPIENTS, REQUESTS
 
 def filter_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Compare what the standard run sends each recipient with what their conditions allow."""
-    burst = active_burst(spark, source, mode=FilterMode.FILTERS, prune=False)
+    burst = active_burst(spark, source, mode=FilterMode.FILTERS, one_pass=True)
     sizes = slice_sizes(open_namespace(spark, source).read)
 
     def allowed_by_region(sliced: SlicedReport) -> DataFrame:

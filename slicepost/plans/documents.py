@@ -67,7 +67,7 @@ def report_preview(
         # As a literal the value reaches the scan, which can then skip files and row groups.
         return read_table(spark, source, table).where(F.col(report.burst_column) == F.lit(value))
 
-    documents = html_documents(plan_burst(chosen, read_slice, [report], prune=False), run_time)
+    documents = html_documents(plan_burst(chosen, read_slice, [report], one_pass=True), run_time)
     size = F.octet_length("html").cast("long").alias("html_bytes")
     return documents.select(*identity, "row_count", "html", size)
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicepost.concurrency import map_concurrently
 from slicepost.delivery.run import run_distribution
 from slicepost.operators.joins import lookup, union_all
 from slicepost.operators.ordering import with_position
@@ -78,8 +79,9 @@ def report_percentages(spark: SparkSession, source: Source) -> DataFrame:
 
 def report_order(spark: SparkSession, source: Source) -> DataFrame:
     """Where each fact row stands in its region's report, next to the value that puts it there."""
-    return union_all(
-        _numbered(spark, source, report, None).select(
+
+    def positions(report: Report) -> DataFrame:
+        return _numbered(spark, source, report, None).select(
             F.lit(report.name).alias("report_type"),
             "region",
             "position",
@@ -87,8 +89,8 @@ def report_order(spark: SparkSession, source: Source) -> DataFrame:
             counterpart(report, "name"),
             counterpart(report, "amount_eur"),
         )
-        for report in STANDARD_REPORTS
-    )
+
+    return union_all(map_concurrently(spark, positions, STANDARD_REPORTS))
 
 
 def report_row_positions(spark: SparkSession, source: Source) -> DataFrame:

@@ -159,12 +159,13 @@ def plan_burst(
     read: Reader,
     reports: Sequence[Report] = STANDARD_REPORTS,
     mode: FilterMode = FilterMode.REGION,
-    prune: bool = True,
+    one_pass: bool = False,
 ) -> Burst:
     """Slice the source of each report, which ``read`` supplies, for all of ``recipients``.
 
-    To ``prune`` is to drop unrequested rows at the scan if a broadcast can do it. That takes a
-    measuring job, which a caller that joins the rows to the recipients anyway can skip.
+    The rows are prepared for being read several times: unrequested ones are dropped at the scan if
+    a broadcast can do it, and those that take a join or an aggregate to make are written. A caller
+    that needs only ``one_pass`` over them saves that work.
     """
     if len({report.name for report in reports}) != len(reports):
         raise ValueError("Two reports have the same name")
@@ -174,7 +175,7 @@ def plan_burst(
     else:
         subscriptions = materialize(subscribe(spread(recipients), reports, mode))
     served = subscriptions.where(F.col("error_message").isNull())
-    few = prune and fits_broadcast(served.select(SLICE))
+    few = not one_pass and fits_broadcast(served.select(SLICE))
 
     def cut(report: Report) -> SlicedReport:
         own = served.where(F.col("report_type") == report.name)
@@ -184,7 +185,9 @@ def plan_burst(
         else:
             rows = match_filters(facts, own.select(SLICE, "conditions").distinct(), SLICE)
         shaped = report.shape(rows)
-        return SlicedReport(report, own, materialize(shaped) if report.aggregates else shaped, few)
+        if not one_pass and (report.aggregates or mode is not FilterMode.REGION):
+            shaped = materialize(shaped)
+        return SlicedReport(report, own, shaped, few)
 
     return Burst(subscriptions, map_concurrently(recipients.sparkSession, cut, reports))
 
