@@ -68,10 +68,13 @@ class DistributionRun:
             raise ValueError("A live run needs a sender")
         if self._versions("logging").committed():
             return self.results()
+        # Nothing is sent unless there is a table to log it in.
+        audit = self.audit or self.tables
+        audit.create(AUDIT_LOG)
         if not self.dry_run:
             self.send(sender)
         results = self.results()
-        self._log(results)
+        self._log(results, audit)
         return results
 
     def outbox(self) -> DataFrame:
@@ -131,11 +134,9 @@ class DistributionRun:
         packages = render_packages(burst, self.run_time, work / "large_files", self.brand)
         return compose_outbox(packages, self.run_time, self.mail_from, uuid.uuid4().hex)
 
-    def _log(self, results: DataFrame) -> None:
+    def _log(self, results: DataFrame, audit: Namespace) -> None:
         """Append the run's audit rows exactly once."""
         versions = self._versions("logging")
-        audit = self.audit or self.tables
-        audit.create(AUDIT_LOG)
         rows = audit_rows(results)
         if versions.attempts():
             # An earlier attempt stopped around its append, so any of the rows may be there.

@@ -3,6 +3,7 @@
 from fractions import Fraction
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,12 @@ def fit_sizes(observed: DataFrame) -> DataFrame:
     squares = [F.sum(a * b * F.col("deliveries")) for a, b in product(inputs, inputs)]
     targets = [F.sum(a * F.col("total_bytes")) for a in inputs]
     sums = observed.groupBy("attachment").agg(F.array(*squares), F.array(*targets)).collect()
-    fitted = [(attachment, *_solve(left, right)) for attachment, left, right in sums]
-    schema = ", ".join(["attachment string", *(f"{name} double" for name in _COEFFICIENTS)])
-    return observed.sparkSession.createDataFrame(fitted, schema)
+    schema = pa.schema({"attachment": pa.string(), **dict.fromkeys(_COEFFICIENTS, pa.float64())})
+    fitted = [
+        dict(zip(schema.names, [attachment, *_solve(left, right)], strict=True))
+        for attachment, left, right in sums
+    ]
+    return observed.sparkSession.createDataFrame(pa.Table.from_pylist(fitted, schema))
 
 
 def predicted_bytes() -> Column:

@@ -88,7 +88,8 @@ class SlicedReport:
         )
         schema = self.rows.schema
         figures = self.figures(*(F.expr(f"{kpi.text(schema)} AS {n}") for n, kpi in texts.items()))
-        return figures.withColumn("tiles", F.expr(f"array({tiles})")).drop(*texts)
+        typed = F.expr(f"CAST(array({tiles}) AS array<struct<label:string,display:string>>)")
+        return figures.withColumn("tiles", typed).drop(*texts)
 
     def top_rows(self, count: int, position: str) -> DataFrame:
         """The first ``count`` rows of each requested slice, numbered in the column ``position``."""

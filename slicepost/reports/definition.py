@@ -17,6 +17,9 @@ from slicepost.sources.tables import Table
 # The column that says which slice a row belongs to. A slice is what one filter selects.
 SLICE = "slice_id"
 
+# The columns that stand beside the KPIs in a slice's summary.
+_TAKEN = {SLICE, "report_type", "recipients", "needs_csv", "needs_workbook", "row_count", "tiles"}
+
 
 @dataclass(frozen=True)
 class Kpi:
@@ -85,6 +88,10 @@ class Report:
     styles: Mapping[str, NumberStyle] = field(default_factory=dict)
     aggregates: bool = False
 
+    def __post_init__(self):
+        if taken := _TAKEN.intersection(kpi.name for kpi in self.kpis):
+            raise ValueError(f"A KPI cannot be named {', '.join(sorted(taken))}")
+
     @property
     def title(self) -> str:
         return label(self.name)

@@ -62,7 +62,7 @@ class Namespace(ABC):
 
 
 class FolderNamespace(Namespace):
-    """Tables kept as ``<path>/<table name>.parquet``, each a file or a folder of files."""
+    """Tables kept as ``<path>/<table name>.parquet``, each a folder or, if only read, a file."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -79,8 +79,9 @@ class FolderNamespace(Namespace):
     def create(self, *tables: Table) -> None:
         for table in tables:
             folder = Folder(self.spark, self._path(table))
-            if not folder.exists():
-                folder.create()
+            if folder.is_file():
+                raise NotADirectoryError(f"{folder.path} must be a folder for rows to be appended")
+            folder.create()
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._path(table))

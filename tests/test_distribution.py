@@ -19,10 +19,10 @@ from slicepost.delivery.senders import Sender, pickup_sender
 from slicepost.functions import numbers
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.reports.catalog import CLIENT_EXPOSURE, COLLECTION_REPORT, PORTFOLIO_SUMMARY
-from slicepost.reports.definition import Kpi
+from slicepost.reports.definition import Kpi, Report
 from slicepost.reports.subscriptions import FilterMode
 from slicepost.sources.namespaces import FolderNamespace
-from slicepost.sources.tables import AUDIT_LOG
+from slicepost.sources.tables import AUDIT_LOG, PORTFOLIOS
 from tests.readers import Page, read_workbook
 from tests.samples import AWKWARD_REGION, collection, conditions, portfolio, recipient
 from tests.support import configured, rows_of
@@ -226,6 +226,24 @@ def test_declared_reports_work_with_stored_filters_and_every_renderer(live_run,
     assert third.error_message == "Unknown filter column: 'total_cases'"
 
 
+def test_a_report_needs_no_kpis_and_may_show_any_plain_column(live_run, tables):
+    def shape(rows):
+        return rows.withColumn("it's {big}", F.col("total_cases") > 9)
+
+    config = [recipient(1, report_type="bare", format="Excel")]
+    facts = [portfolio(), portfolio(client_name="Birch", total_cases=1)]
+    tables(recipient_config=config, portfolio_data=facts, live_addresses=config)
+    report = Report("bare", PORTFOLIOS, shape, largest_first="client_name", kpis=[])
+    (row,) = replace(live_run, reports=[report]).outbox().collect()
+
+    body, file = message_from_bytes(row.message, policy=policy.SMTP).iter_parts()
+    assert [cells[-1] for cells in Page(body.get_content()).rows] == ["false", "true"]
+    sheet = read_workbook(file.get_content())
+    assert [cells[-1] for cells in sheet.rows] == ["It's {big}", "false", "true"]
+    with pytest.raises(ValueError, match="row_count"):
+        replace(report, kpis=[Kpi("row_count", "count")])
+
+
 def test_more_recipients_take_no_more_actions(spark, live_run, tables, tmp_path):
     frame_type = type(spark.range(1))
     actions = [(frame_type, "collect"), (frame_type, "isEmpty"), (DataFrameWriter, "parquet")]
@@ -254,6 +272,12 @@ def test_counts_beyond_the_audit_columns_are_logged_as_unknown(spark, small_tabl
     assert (narrowed["row_count"], narrowed["file_size_bytes"]) == (7, None)
 
 
+def test_nothing_is_sent_when_the_log_cannot_be_appended_to(live_run, mailroom):
+    with pytest.raises(NotADirectoryError, match="delivery_audit_log"):
+        replace(live_run, audit=None).execute(mailroom.sender())
+    assert not mailroom.received()
+
+
 def test_unsafe_runs_are_refused(live_run, mailroom):
     with pytest.raises(ValueError, match="sender"):
         live_run.execute()
