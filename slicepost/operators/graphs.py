@@ -54,17 +54,18 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     frontier = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     found = [frontier]
-    join = broadcast_join if fits_broadcast(edges) else balanced_join
+    # Staying at a node is a move that costs nothing, so each hop keeps what the earlier ones found.
+    stays = edges.selectExpr("other AS node", "other", "0 AS cost").distinct()
+    moves = materialize(edges.selectExpr("node", "other", "1 AS cost").union(stays))
+    join = broadcast_join if fits_broadcast(moves) else balanced_join
     for depth in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
-        steps = []
+        nearest = frontier
         for _ in range(_HOPS_PER_PASS):
-            frontier = (
-                join(frontier, edges, ["node"])
-                .select("origin", F.col("other").alias("node"), (F.col("hops") + 1).alias("hops"))
-                .distinct()
+            nearest = (
+                join(nearest, moves, ["node"])
+                .groupBy("origin", F.col("other").alias("node"))
+                .agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))
             )
-            steps.append(frontier)
-        nearest = union_all(steps).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
         found.append(materialize(nearest.join(union_all(found), ["origin", "node"], "anti")))
         frontier = found[-1].where(F.col("hops") == depth)
         if frontier.isEmpty():
