@@ -32,6 +32,13 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def known_labels(labels: DataFrame, column: str, docs: DataFrame) -> DataFrame:
+    """For each ``doc_id`` of ``docs`` that has any values in ``column``, their mean as ``label``."""
+    given = labels.select("doc_id", F.col(column).cast("double").alias("label")).dropna()
+    means = given.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    return means.join(docs.select("doc_id").distinct(), "doc_id", "semi")
+
+
 def sample_by_id(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` of some narrow ``rows`` with distinct ids, the same ones on every run."""
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)

@@ -1,12 +1,34 @@
-"""The corpus operators with their production settings, as jobs over a folder of tables."""
+"""The corpus operators with their production settings, as jobs over a folder of tables.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``,
+``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``). The classifiers hold out one fold
+of the ids, so that their results also measure them. Large outputs are reported as digests.
+"""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicepost.llm.corpus import read_documents, read_table
+from slicepost.llm.corpus import in_fold, read_documents, read_table
 from slicepost.llm.decontamination import flag_contamination
+from slicepost.llm.language import identify_languages, train_language_model
+from slicepost.llm.near_duplicates import near_duplicate_groups
+from slicepost.llm.packing import pack
+from slicepost.llm.pii import find_personal_data, train_pii_model
+from slicepost.llm.pii_candidates import BASE_KINDS
+from slicepost.llm.quality import score_quality, train_quality_model
 from slicepost.llm.repeated_bytes import remove_repeated_bytes
 from slicepost.llm.repeated_words import remove_repeated_words
+from slicepost.llm.tokens import token_pieces
+from slicepost.llm.toxicity import score_toxicity, train_toxicity_model
+
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
+
+
+def standard_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +36,37 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, which counts as good from 0.3. A fifth of the ids is held out."""
+    docs, held_out = read_documents(spark, folder), in_fold(5, 0)
+    model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _verdicts(score_quality(docs, model), held_out, 0.3)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 on five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, folder), threshold=0.85)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base ones."""
+
+    def listing(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, base = read_documents(spark, folder), F.filter("spans", lambda span: span["base"])
+    return find_personal_data(docs, train_pii_model(docs)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listing(base), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
     return remove_repeated_bytes(read_table(spark, folder, "documents")).select(
@@ -25,7 +78,43 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, which counts from 0.7. A third of the ids is held out.
+
+    Labels of 0 serve only to estimate the toxic share of the corpus.
+    """
+    docs, held_out = read_documents(spark, folder), in_fold(3, 1)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = train_toxicity_model(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    return _verdicts(score_toxicity(docs, model), held_out, 0.7)
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in the training sequences, with a checksum."""
+    docs, tokenizer = read_documents(spark, folder), tokenizer_file or standard_tokenizer()
+    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one has."""
     kept = remove_repeated_words(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and its number of one-language runs. A third of ids is held out."""
+    docs, held_out = read_documents(spark, folder), in_fold(3, 1)
+    return identify_languages(docs, train_language_model(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
+        F.size("segments").alias("n_segments"),
+    )
+
+
+def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
