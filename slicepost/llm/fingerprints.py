@@ -58,13 +58,16 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     nodes = removed.union(added).where("doc_id IS NOT NULL").repartition("doc_id")
     path = ["doc_id", "change"]
-    twins = Window.partitionBy("doc_id", "tree.digest")
     for level, _ in _LEVELS:
-        one_sided = F.min("change").over(twins) == F.max("change").over(twins)
-        differing = nodes.withColumn("differs", one_sided).where("differs")
-        nodes = differing.select(*path, F.posexplode("tree.children").alias(level, "tree"))
+        nodes = _differing(nodes).select(*path, F.posexplode("tree.children").alias(level, "tree"))
         path.append(level)
-    return nodes.select(*path)
+    return _differing(nodes).select(*path)
+
+
+def _differing(nodes: DataFrame) -> DataFrame:
+    twins = Window.partitionBy("doc_id", "tree.digest")
+    one_sided = F.min("change").over(twins) == F.max("change").over(twins)
+    return nodes.withColumn("differs", one_sided).where("differs")
 
 
 def _node(text: Column, depth: int) -> Column:

@@ -130,7 +130,7 @@ def random_looking(span: Candidate) -> int:
 def listed(span: Candidate) -> int:
     match span.kind:
         case "name":
-            return int(not _GIVEN_NAMES.isdisjoint(span.words[:-1]))
+            return int(not (_GIVEN_NAMES.isdisjoint(span.words[:-1]) or listed_as_impersonal(span)))
         case "address":
             return int(not _STREET_TYPES.isdisjoint(span.words[1:]))
         case "email":
