@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicepost.llm.corpus import unused_name
+from slicepost.llm.corpus import attach, unused_name
 from slicepost.sources.storage import materialize
 
 
@@ -60,7 +60,8 @@ def pack(
         places = level.join(places.toDF("bin", "outer", "shift"), "bin", "left").selectExpr(
             "item", "coalesce(outer, bin) AS bin", "offset + coalesce(shift, 0) AS offset"
         )
-    return numbered.join(places.toDF(key, "sequence_id", "offset"), key).drop(key)
+    places = materialize(places.toDF(key, "sequence_id", "offset"))
+    return attach(numbered, places, key, "inner").drop(key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
