@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slicepost.llm.arrays import slices
@@ -39,9 +39,29 @@ def known_labels(labels: DataFrame, column: str, docs: DataFrame) -> DataFrame:
     return means.join(docs.select("doc_id").distinct(), "doc_id", "semi")
 
 
+def lot(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but is the same on every run."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def sample_by_id(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of some narrow ``rows`` with distinct ids, the same ones on every run."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    """At most ``limit`` of some narrow ``rows`` with distinct ids: those with the lowest lots."""
+    rows = materialize(rows)
+    likely = rows.where(_may_be_drawn(lot("doc_id"), limit, rows.count()))
+    return likely.orderBy(lot("doc_id"), "doc_id").limit(limit)
+
+
+def sample_each(rows: DataFrame, by: Sequence[str], limit: int, lots: Column) -> DataFrame:
+    """The at most ``limit`` rows with the lowest ``lots`` in each of a bounded number of groups."""
+    sized = rows.join(F.broadcast(rows.groupBy(*by).count()), list(by))
+    likely = sized.where(_may_be_drawn(lots, limit, F.col("count")))
+    drawn = likely.withColumn("count", F.row_number().over(Window.partitionBy(*by).orderBy(lots)))
+    return drawn.where(F.col("count") <= limit).drop("count")
+
+
+def _may_be_drawn(lots: Column, limit: int, count: Column | int) -> Column:
+    """Passes about twice ``limit`` of ``count`` rows, so that no more ever meet to be sorted."""
+    return lots * count <= 2 * limit + 50
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.llm.arrays import sigmoid
-from slicepost.llm.corpus import text_function, texts_of
+from slicepost.llm.corpus import sample_each, text_function, texts_of
 from slicepost.llm.pii_candidates import KINDS, LABELERS, Candidate, find_candidates
 from slicepost.llm.sparse import Adagrad, from_lists
 from slicepost.sources.storage import materialize
@@ -96,13 +96,14 @@ def train_pii_model(
     """
     fields = "kind: string, votes: array<int>, features: array<int>"
     evidence = text_function(_evidence, f"array<struct<{fields}>>")("text").alias("evidence")
-    spans = materialize(texts_of(docs).select(evidence).select(F.inline("evidence")))
+    spans = texts_of(docs).select(evidence).select(F.inline("evidence"))
+    spans = materialize(spans.withColumn("lot", F.rand(0)))
     patterns = spans.groupBy("votes").count().toArrow()
     accuracy = estimate_reliabilities(_votes(patterns), patterns["count"].to_numpy(), _PRIOR_ACCURACY)
 
-    drawn = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features")))
-    sample = spans.withColumn("drawn", drawn).where(F.col("drawn") <= examples_per_pattern)
-    sample = sample.orderBy("drawn", "kind", "votes").limit(max_examples).toArrow()
+    strata = max(spans.select("kind", "votes").distinct().count(), 1)
+    quota = min(examples_per_pattern, max_examples // strata)
+    sample = sample_each(spans, ["kind", "votes"], quota, F.col("lot")).toArrow()
     votes, examples = _votes(sample), from_lists(sample["features"])
     targets = np.where(votes.any(axis=1), _posterior(votes, accuracy), _UNVOTED)
     learner = Adagrad(_FEATURES, rate=0.3)
