@@ -5,6 +5,9 @@ equal windows cannot straddle. A window's bucket is its anchor: the smallest has
 substrings of half its length. Neighbouring windows mostly share their anchor, and travel together
 as one fragment. An anchor that occurs once needs no bucket. For each other bucket a suffix array
 brings equal windows side by side, which gives every window the first document that has it.
+
+A very frequent anchor would make a hot bucket. Its fragments are bucketed by all their bytes
+instead, and only the first of each kind goes on to a second sort, window by window.
 """
 
 from collections.abc import Iterator
@@ -15,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from slicepost.llm.arrays import (
     GOLDEN,
@@ -33,13 +37,24 @@ from slicepost.llm.count_min import CountMin
 from slicepost.llm.suffix_array import suffix_arrays
 from slicepost.llm.words import hash_spans
 
-# The windows of an anchor that occurs this often are bucketed one by one, by all their bytes.
+# An anchor that occurs this often gets no bucket of its own.
 _CROWDED = 255
 
 # Bytes that are hashed at a time, and bytes of fragments that are sorted at a time.
 _HASHED_BYTES, _SORTED_BYTES = 1 << 15, 1 << 20
 
-_SPAN = ["block", "start", "length"]
+# A place is a block's number and, in the lower half, an offset there. A row without a fragment is
+# a span that is known to repeat.
+_ROWS = pa.schema(
+    {
+        "load": pa.int32(),
+        "bucket": pa.int64(),
+        "rank": pa.int64(),
+        "fragment": pa.binary(),
+        "place": pa.int64(),
+        "length": pa.int32(),
+    }
+)
 
 
 class _Fragments(NamedTuple):
@@ -69,15 +84,15 @@ def remove_repeated_bytes(
         raise ValueError("window must be at least 8 bytes")
     blocks = deal_into_blocks(docs, block_bytes)
     sketch = CountMin(depth=1, width=blocks.n_bytes * 256 // window + 1, ceiling=_CROWDED)
-    fragments = blocks.map_with(
-        sketch.merged_counts(blocks, lambda block: _fragments(window, block).anchors),
-        partial(_bucketed, window, sketch),
-        "load int, bucket long, rank long, fragment binary, start int, length int, block int",
-    )
-    # Buckets of like size are sorted together, since the longest sets the number of steps.
-    ordered = fragments.repartition("bucket").sortWithinPartitions("load", "bucket", "rank")
+    counts = sketch.merged_counts(blocks, lambda block: _fragments(window, block).anchors)
+    schema = from_arrow_schema(_ROWS).toDDL()
+    rows = blocks.map_with(counts, partial(_bucketed, window, sketch), schema)
+    for _ in ("fragments", "windows of crowded fragments"):
+        # Buckets of like size are sorted together, since the longest sets the number of steps.
+        ordered = rows.repartition("bucket").sortWithinPartitions("load", "bucket", "rank")
+        rows = ordered.mapInArrow(partial(_repeats, window), schema)
     return blocks.map_with(
-        ordered.mapInArrow(partial(_repeats, window), "block int, start int, length int"),
+        rows.selectExpr("int(place >> 32) AS block", f"place & {2**32 - 1} AS start", "length"),
         partial(_cut, window),
         "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary",
     )
@@ -121,78 +136,66 @@ def _fragments(window: int, block: Block) -> _Fragments:
 
 
 def _bucketed(window: int, sketch: CountMin, block: Block, counts: pa.Table) -> pa.Table:
-    """The block's fragments whose anchor may occur again, with the ``load`` of their buckets."""
-    data, anchors, starts, windows, ranks = _fragments(window, block)
-    loads = sketch.estimates(anchors, counts).astype(np.int32)
-
-    def rows(buckets, loads, ranks, starts, lengths) -> pa.Table:
-        return block.rows(
-            load=loads,
-            bucket=buckets.view(np.int64),
-            rank=ranks,
-            fragment=binary_array(data[ranges(starts, lengths)], offsets_of(lengths)),
-            start=starts.astype(np.int32),
-            length=lengths.astype(np.int32),
-        )
-
-    def in_parts(*columns: np.ndarray) -> list[pa.Table]:
-        parts = len(columns[0]) * window // _SORTED_BYTES + 1
-        return list(map(rows, *(np.array_split(column, parts) for column in columns)))
-
-    shared = (loads > 1) & (loads < _CROWDED)
-    whole = (values[shared] for values in (anchors, loads, ranks, starts, windows + window - 1))
-
-    crowded = loads == _CROWDED
-    firsts = ranges(starts[crowded], windows[crowded])
-    holders = np.repeat(ranks[crowded], windows[crowded])
-    buckets, leads = _leading_windows(data, firsts, holders, window)
-    ones = np.ones(leads.sum(), np.int32)
-    single = buckets[leads], ones, holders[leads], firsts[leads], ones * window
-
-    # Spans that are already known to repeat pass through without their bytes.
-    spans, lengths = window_spans(firsts[~leads], window)
-    known = block.rows(bucket=spans, start=spans.astype(np.int32), length=lengths.astype(np.int32))
-    return pa.concat_tables([*in_parts(*whole), *in_parts(*single), known], promote_options="default")
-
-
-def _leading_windows(
-    data: np.ndarray, firsts: np.ndarray, ranks: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each window, and whether no earlier document of the block is seen to have it.
-
-    Sending only those keeps a passage that is everywhere from making a hot bucket.
-    """
-    parts = np.array_split(np.arange(len(firsts)), len(firsts) // _HASHED_BYTES + 1)
-    hashes = np.concatenate([hash_spans(data, firsts[at], firsts[at] + window) for at in parts])
-    _, earliest, alike = np.unique(hashes, return_index=True, return_inverse=True)
-    earliest, strings = earliest[alike], _strings(data, window)
-    differs = np.concatenate([strings[firsts[at]] != strings[firsts[earliest[at]]] for at in parts])
-    return hashes, differs | (ranks == ranks[earliest])
+    """The block's fragments whose anchor may occur again, with the ``load`` of that anchor."""
+    data, *fields = found = _fragments(window, block)
+    loads = sketch.estimates(found.anchors, counts)
+    buckets, starts, windows, ranks, loads = (values[loads > 1] for values in (*fields, loads))
+    lengths, crowded = windows + window - 1, loads == _CROWDED
+    buckets[crowded] = hash_spans(data, starts[crowded], (starts + lengths)[crowded])
+    fragments, places = _cut_out(data, starts, lengths), block.number << 32 | starts
+    rows = pa.record_batch(
+        [loads, buckets.view(np.int64), ranks, fragments, places, lengths], schema=_ROWS
+    )
+    return pa.Table.from_batches(_settle_copies(window, rows))
+
+
+def _cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    parts = np.array_split(np.arange(len(starts)), lengths.sum() // _SORTED_BYTES + 1)
+    joined = np.concatenate([data[ranges(starts[part], lengths[part])] for part in parts])
+    return binary_array(joined, offsets_of(lengths))
 
 
-def _strings(data: np.ndarray, window: int) -> np.ndarray:
-    """A view of the window at each position as one comparable value."""
-    return np.ndarray(max(len(data) - window + 1, 0), f"S{window}", data, strides=(1,))
+def _settle_copies(window: int, rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Turn the fragments that an earlier one of ``rows`` equals into spans, before they travel."""
+    encoded, ranks = rows["fragment"].dictionary_encode(), rows["rank"].to_numpy()
+    kind, first_rank = encoded.indices.to_numpy(), np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(first_rank, kind, ranks)
+    later = ranks > first_rank[kind]
+    return [rows.filter(~later), _spans(window, _window_places(window, rows.filter(later)))]
+
+
+def _window_places(window: int, rows: pa.RecordBatch) -> np.ndarray:
+    return ranges(rows["place"].to_numpy(), rows["length"].to_numpy() - window + 1)
+
+
+def _spans(window: int, places: np.ndarray) -> pa.RecordBatch:
+    starts, lengths = window_spans(places, window)
+    load, rank, fragment = (pa.nulls(len(starts), _ROWS.field(n).type) for n in (0, 2, 3))
+    return pa.record_batch([load, starts, rank, fragment, starts, lengths], schema=_ROWS)
 
 
 def _repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated spans among fragments that arrive in the order of their buckets and ranks."""
+    """Judge fragments that arrive in the order of their buckets and ranks."""
     carried = []
     step = _SORTED_BYTES // window + 1
     for batch in batches:
-        yield batch.filter(batch["fragment"].is_null()).select(_SPAN)
+        batch = batch.cast(_ROWS)
+        yield batch.filter(batch["fragment"].is_null())
         batch = batch.drop_null()
         for start in range(0, len(batch), step):
             rows = pa.concat_batches([*carried, batch.slice(start, step)])
-            distinct = rows["fragment"].dictionary_encode().indices.to_numpy()
-            firsts = rows.take(np.unique(distinct, return_index=True)[1])
-            yield _later_windows(window, rows, firsts, distinct)
+            kind = rows["fragment"].dictionary_encode().indices.to_numpy()
+            firsts = rows.take(np.unique(kind, return_index=True)[1])
+            yield _later_windows(window, rows, firsts, kind)
+            leading = pc.equal(rows["rank"], firsts["rank"].take(kind))
+            undecided = rows.filter(pc.and_(leading, pc.equal(rows["load"], _CROWDED)))
+            yield from _settle_copies(window, _one_by_one(window, undecided))
             # The last bucket may go on. Its distinct fragments say all that later rows need.
             carried = [firsts.filter(pc.equal(firsts["bucket"], rows["bucket"][-1]))]
 
 
 def _later_windows(
-    window: int, rows: pa.RecordBatch, firsts: pa.RecordBatch, distinct: np.ndarray
+    window: int, rows: pa.RecordBatch, firsts: pa.RecordBatch, kind: np.ndarray
 ) -> pa.RecordBatch:
     """Sort the suffixes of each bucket's distinct fragments, and judge all ``rows`` by them."""
     data, offsets = text_bytes(firsts["fragment"])
@@ -201,16 +204,24 @@ def _later_windows(
     fragment = owners(np.diff(offsets))[suffixes]
     whole = suffixes + window <= offsets[fragment + 1]
     suffixes, ranks = suffixes[whole], firsts["rank"].to_numpy()[fragment[whole]]
-    heads, sizes = runs(_strings(data, window)[suffixes])
+    strings = np.ndarray(len(data) - window + 1, f"S{window}", data, strides=(1,))
+    heads, sizes = runs(strings[suffixes])
     first_rank = np.zeros(len(data), np.int64)
     first_rank[suffixes] = np.repeat(np.minimum.reduceat(ranks, heads), sizes)
 
-    block, start, length, rank = (rows[name].to_numpy() for name in (*_SPAN, "rank"))
-    counts = length - window + 1
-    later = np.repeat(rank, counts) > first_rank[ranges(offsets[distinct], counts)]
-    places, lengths = window_spans(ranges(block.astype(np.int64) << 32 | start, counts)[later], window)
-    columns = places >> 32, places & 0xFFFFFFFF, lengths
-    return pa.record_batch([column.astype(np.int32) for column in columns], names=_SPAN)
+    counts = rows["length"].to_numpy() - window + 1
+    later = np.repeat(rows["rank"].to_numpy(), counts) > first_rank[ranges(offsets[kind], counts)]
+    return _spans(window, _window_places(window, rows)[later])
+
+
+def _one_by_one(window: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Every window of ``rows`` as a fragment of its own, bucketed by all its bytes."""
+    data, offsets = text_bytes(rows["fragment"])
+    counts = np.diff(offsets) - window + 1
+    starts, ranks = ranges(offsets[:-1], counts), np.repeat(rows["rank"].to_numpy(), counts)
+    buckets, ones = hash_spans(data, starts, starts + window).view(np.int64), np.ones_like(starts)
+    fragments, places = _cut_out(data, starts, ones * window), _window_places(window, rows)
+    return pa.record_batch([ones, buckets, ranks, fragments, places, ones * window], schema=_ROWS)
 
 
 def _cut(window: int, block: Block, repeats: pa.Table) -> pa.Table:
