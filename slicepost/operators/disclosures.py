@@ -1,15 +1,16 @@
 """Counting who has seen each client's figures, without pairing clients with deliveries.
 
 A large region has both many clients and many readers, so their pairs must not be listed. Each
-client takes the count for its most read region from a running total kept per region. Only the
-readers of its other regions are listed, and counted if the main region does not already cover them.
+client takes the count for its most read region from a running total kept per region, and likewise
+the readers who know just one of its other regions. Only readers of several regions need a join. It
+pairs classes of clients who have the same readers with classes of readers who were sent the same.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicepost.functions.times import utc_date
-from slicepost.operators.joins import fan_out, union_all
+from slicepost.operators.joins import fan_out, lookup, union_all
 from slicepost.sources.storage import materialize
 
 # The two ways of telling readers apart, and the audit column behind each.
@@ -28,37 +29,58 @@ def disclosures(portfolios: DataFrame, sent: DataFrame) -> DataFrame:
         {"region": F.col("region_filter"), "day": utc_date("delivered_at")}
     )
     readers = materialize(_readers(sent))
+    covered = materialize(
+        lookup(holdings, _coverage_from(holdings, sent, readers), ["region", "day"])
+    )
 
-    audience = F.col("addresses") + F.col("recipients")
+    audience = F.struct(F.col("addresses") + F.col("recipients"), "region")
+    loyal = [f"loyal_{kind}" for kind in _READER_KINDS]
     clients = materialize(
-        holdings.join(_coverage_from(holdings, sent, readers), ["region", "day"])
-        .groupBy("client_name")
-        .agg(
+        covered.groupBy("client_name").agg(
             F.count("*").alias("regions"),
             F.min("first_sent_at").alias("first_sent_at"),
             F.max("last_sent_at").alias("last_sent_at"),
-            F.max_by(F.struct("region", "day", *_READER_KINDS), audience).alias("main"),
+            F.max_by(F.struct("region", "day", *_READER_KINDS, *loyal), audience).alias("main"),
+            _signature("region", *_READER_KINDS).alias("client_class"),
+            *(F.sum(name).alias(name) for name in loyal),
         )
     )
-    totals = [(F.col(f"main.{kind}") + F.zeroifnull(kind)).alias(kind) for kind in _READER_KINDS]
-    return clients.join(_further_readers(clients, holdings, readers), "client_name", "left").select(
+    totals = [
+        f"main.{kind} + loyal_{kind} - main.loyal_{kind} + coalesce({kind}, 0) AS {kind}"
+        for kind in _READER_KINDS
+    ]
+    further = _further_readers(clients, holdings, readers)
+    return lookup(clients, further, "client_class", "left").selectExpr(
         "client_name", "regions", *totals, "first_sent_at", "last_sent_at"
     )
 
 
+def _signature(*columns: str) -> Column:
+    """An aggregate that names a set of distinct rows by 128 bits, without gathering them."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)))
+
+
 def _readers(sent: DataFrame) -> DataFrame:
-    """The last day on which each reader of each kind was sent each region."""
+    """The last day on which each reader of each kind was sent each region, and the reader's class.
+
+    A reader ``is_loyal`` who was sent no other region.
+    """
     identities = F.array(
         *(
             F.struct(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("reader"))
             for kind, column in _READER_KINDS.items()
         )
     )
-    return (
+    readings = materialize(
         sent.select("region", "day", F.inline(identities))
         .groupBy("region", "kind", "reader")
         .agg(F.max("day").alias("last_day"))
     )
+    classes = readings.groupBy("kind", "reader").agg(
+        (F.count("*") == 1).alias("is_loyal"),
+        _signature("kind", "region", "last_day").alias("reader_class"),
+    )
+    return lookup(readings, classes, ["kind", "reader"])
 
 
 def _coverage_from(holdings: DataFrame, sent: DataFrame, readers: DataFrame) -> DataFrame:
@@ -66,7 +88,7 @@ def _coverage_from(holdings: DataFrame, sent: DataFrame, readers: DataFrame) ->
     marks = [
         holdings.select("region", "day"),
         sent.select("region", "day", "delivered_at"),
-        readers.select("region", F.col("last_day").alias("day"), "kind"),
+        readers.select("region", F.col("last_day").alias("day"), "kind", "is_loyal"),
     ]
     # A region has at most one row per calendar day here.
     onwards = Window.partitionBy("region").orderBy(F.desc("day"))
@@ -77,33 +99,38 @@ def _coverage_from(holdings: DataFrame, sent: DataFrame, readers: DataFrame) ->
             F.min(F.min("delivered_at")).over(onwards).alias("first_sent_at"),
             F.max(F.max("delivered_at")).over(onwards).alias("last_sent_at"),
             *(
-                F.sum(F.count_if(F.col("kind") == kind)).over(onwards).alias(kind)
+                F.sum(F.count_if((F.col("kind") == kind) & counts)).over(onwards).alias(name)
                 for kind in _READER_KINDS
+                for name, counts in ((kind, F.lit(True)), (f"loyal_{kind}", F.col("is_loyal")))
             ),
         )
     )
 
 
 def _further_readers(clients: DataFrame, holdings: DataFrame, readers: DataFrame) -> DataFrame:
-    """Per client, the number of readers that only its other regions add."""
-    others = holdings.join(
-        clients.select(
-            "client_name",
-            F.col("main.region").alias("main_region"),
-            F.col("main.day").alias("main_day"),
-        ),
-        "client_name",
-    ).where(F.col("region") != F.col("main_region"))
-    candidates = (
-        fan_out(others, readers, ["region"])
-        .where(F.col("last_day") >= F.col("day"))
-        .select("client_name", F.col("main_region").alias("region"), "main_day", "kind", "reader")
+    """Per class of clients, the readers of several regions whom only its other regions add."""
+    examples = clients.groupBy("client_class").agg(
+        F.min(F.struct("client_name", "main")).alias("one")
     )
-    return (
-        candidates.join(readers, ["region", "kind", "reader"], "left")
-        .where(F.col("last_day").isNull() | (F.col("last_day") < F.col("main_day")))
-        .select("client_name", "kind", "reader")
+    mains = "one.main.region AS main_region", "one.main.day AS main_day"
+    others = lookup(
+        holdings, examples.selectExpr("client_class", "one.client_name", *mains), "client_name"
+    )
+    classes = materialize(
+        readers.where("NOT is_loyal").groupBy("reader_class", "kind", "region", "last_day").count()
+    )
+    reached = (
+        fan_out(others.where("region != main_region"), classes, ["region"])
+        .where("last_day >= day")
+        .selectExpr(
+            "client_class", "main_region AS region", "main_day", "reader_class", "kind", "count"
+        )
         .distinct()
-        .groupBy("client_name")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _READER_KINDS))
+    )
+    last_days = classes.select("reader_class", "region", "last_day")
+    return (
+        lookup(reached, last_days, ["reader_class", "region"], "left")
+        .where("last_day IS NULL OR last_day < main_day")
+        .groupBy("client_class")
+        .agg(*(F.expr(f"sum(if(kind = '{kind}', count, 0)) AS {kind}") for kind in _READER_KINDS))
     )

@@ -1,9 +1,10 @@
 """Joining rows to filters that are themselves data.
 
 A filter is an array of ``(column, operator, value)`` conditions that must all hold. Testing every
-filter against every row is out of the question, so each filter gets join keys: the hash of its
-equality values or, if it has none, the bins that cover one of its ranges. A row offers one key for
-each kind of key in use. The equi-join on these keys finds a superset of the matches, and all
+filter against every row is out of the question, so each filter gets join keys: hashes of all its
+equality values together with the bins that cover its two most selective ranges. Bins are about as
+wide as the range, on a scale that spreads the rows evenly. A row offers one key for each kind of
+key in use. The equi-join on these keys finds little more than the matches, and all
 conditions are then tested exactly. Values are only ever compared; none becomes part of a query.
 """
 
@@ -17,35 +18,32 @@ from pyspark.sql import types as T
 
 from slicepost.functions.sql import Sql, literal, literals, quoted, template
 from slicepost.functions.text import read_strictly
+from slicepost.operators import scales
 from slicepost.operators.joins import balanced_join, broadcast_join, union_all
+from slicepost.operators.scales import SCALES
 from slicepost.operators.sizing import row_bytes
 from slicepost.settings import MAX_BROADCAST_BYTES
 from slicepost.sources.storage import materialize
 
 OPERATORS = ("=", "!=", "<", "<=", ">", ">=")
 
-# More equality columns than this are tested after the join instead of being part of its key.
-_MAX_KEY_COLUMNS = 3
+# Each further range would multiply a filter's keys by up to 17.
+_RANGES_IN_KEY = 2
 
+# A range with more than this share of the rows narrows down too little to add to another key.
+_WIDEST_SHARE = 1 / 3
 
-class _Domain(NamedTuple):
-    """How the values of one kind of column are compared and put into ordered bins.
 
-    ``scale`` maps a ``{value}`` to a whole number below ``2 ** bits``, never reversing the order.
-    """
+class _Domain(NamedTuple):
+    """How the values of one kind of column are compared, and how a ``{value}`` goes on a scale."""
 
     sql_type: str
-    scale: Sql
-    bits: int
-
-    def ordinal(self, value: Sql) -> Sql:
-        return self.scale.format(value=value)
+    measure: Sql = "{value}"
 
 
-_OCTAVES = "greatest(least(signum({value}) * log2(abs({value}) + 1), 63), -63)"
-_NUMBERS = _Domain("double", f"floor(({_OCTAVES} + 64) * pow(2, 25))", 32)
-_DATES = _Domain("date", "bigint(greatest(least(unix_date({value}), 65535), 0))", 16)
-_TEXTS = _Domain("string", "bigint(conv(rpad(hex(left({value}, 7)), 14, '0'), 16, 10))", 56)
+_NUMBERS = _Domain("double")
+_DATES = _Domain("date", "double(unix_date({value}))")
+_TEXTS = _Domain("string")
 
 
 class _Bound(NamedTuple):
@@ -66,30 +64,16 @@ _BOUNDS = {
 
 
 class _KeyKind(NamedTuple):
-    """What a join key is made of: some columns' values, or one column's bin of a given width."""
+    """What a join key is made of: some columns' values, and others' bins of ``2 ** bits``."""
 
+    number: int
     equal_on: tuple[str, ...]
-    range_on: str | None
-    bin_bits: int | None
-
-    def is_used(self) -> Sql:
-        if self.equal_on:
-            return f"_equal_on = array({literals(self.equal_on)})"
-        return f"_range_on = {literal(self.range_on)} AND _bin_bits = {self.bin_bits}"
+    binned: tuple[tuple[str, int], ...]
 
     def row_key(self, schema: T.StructType) -> Sql:
-        if self.equal_on:
-            return f"xxhash64({', '.join(_comparable(schema, name) for name in self.equal_on)})"
-        return self._bin(_domain(schema, self.range_on).ordinal(_comparable(schema, self.range_on)))
-
-    def filter_keys(self) -> Sql:
-        if self.equal_on:
-            values = (quoted(f"_from_{name}") for name in self.equal_on)
-            return f"array(xxhash64({', '.join(values)}))"
-        return f"sequence({self._bin('_low')}, {self._bin('_high')})"
-
-    def _bin(self, ordinal: Sql) -> Sql:
-        return f"shiftright({ordinal}, {self.bin_bits})"
+        values = [_comparable(schema, name) for name in self.equal_on]
+        bins = [f"shiftright({_scale(schema, name)}, {bits})" for name, bits in self.binned]
+        return f"xxhash64({', '.join([f'{self.number}L', *values, *bins])})"
 
 
 def first_problem(conditions: Sql, schema: T.StructType) -> Column:
@@ -114,10 +98,24 @@ def match_filters(rows: DataFrame, filters: DataFrame, key: str) -> DataFrame:
     ``filters`` has that column and ``conditions``, a non-empty array in which ``first_problem``
     finds nothing. A condition with a null value matches no row.
     """
-    keyed = _choose_keys(filters.select(key, "conditions"), rows.schema)
-    kind = ["_equal_on", "_range_on", "_bin_bits"]
-    bytes_each = f"{row_bytes(keyed.schema)} * _keys / size(conditions) AS _bytes"
+    return find_candidates(rows, filters, key).where("_matches").drop("_matches")
+
+
+def find_candidates(rows: DataFrame, filters: DataFrame, key: str) -> DataFrame:
+    """The pairs that ``match_filters`` has to test, with whether each ``_matches``."""
+    usable = filters.select(key, "conditions").where("forall(conditions, c -> c.value IS NOT NULL)")
+    conditions = usable.select(F.inline("conditions")).where("operator NOT IN ('=', '!=')")
+    ranged = sorted(name for (name,) in conditions.select("column").distinct().collect())
+    measures = {
+        _scale(rows.schema, name): _measure(rows.schema, name, quoted(name)) for name in ranged
+    }
+    sampled = scales.sample_scales(rows, measures) if ranged else F.lit(None)
+    keyed = materialize(_choose_keys(usable.withColumn(SCALES, sampled), rows.schema, ranged))
+
     # What is read here is bounded by the table's columns, not by the number of filters.
+    kind = ["_kind", "_equal_on", "_binned"]
+    keys = "aggregate(_ranges, 1L, (count, one) -> count * (one.last - one.first + 1))"
+    bytes_each = f"{row_bytes(usable.schema)} * {keys} / size(conditions) AS _bytes"
     usage = (
         keyed.selectExpr(*kind, bytes_each, "inline(conditions)")
         .groupBy(*kind)
@@ -125,51 +123,65 @@ def match_filters(rows: DataFrame, filters: DataFrame, key: str) -> DataFrame:
         .collect()
     )
     if not usage:
-        return rows.limit(0).withColumn(key, F.lit(None).cast(keyed.schema[key].dataType))
+        no_key = F.lit(None).cast(keyed.schema[key].dataType)
+        return rows.limit(0).withColumns({key: no_key, "_matches": F.lit(False)})
 
     # The rarer kinds of key share one broadcast join for as long as they fit. Rows are then
     # shuffled only for the few kinds that most filters use.
     room = MAX_BROADCAST_BYTES.get(rows.sparkSession)
     broadcast, shuffled = {}, {}
-    for equal_on, range_on, bin_bits, size, tests in sorted(usage, key=lambda use: use[3]):
+    for number, equal_on, binned, size, tests in sorted(usage, key=lambda use: use[3]):
         room -= size
         side = broadcast if room >= 0 else shuffled
-        side[_KeyKind(tuple(equal_on), range_on, bin_bits)] = tests
+        side[_KeyKind(number, tuple(equal_on), tuple(map(tuple, binned)))] = tests
     joins = ((broadcast, broadcast_join), (shuffled, balanced_join))
-    return union_all(_match(rows, keyed, key, kinds, join) for kinds, join in joins if kinds)
+    scaled = rows.withColumn(SCALES, sampled)
+    return union_all(_pair(scaled, keyed, key, kinds, join) for kinds, join in joins if kinds)
 
 
-def _choose_keys(filters: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the kind of key that each filter is joined on, and the ordinals that its range spans."""
+def _choose_keys(filters: DataFrame, schema: T.StructType, ranged: Sequence[str]) -> DataFrame:
+    """Add the kind of key that each filter is joined on, and the bins that its ranges span."""
+    typed = "array<struct<share: double, bits: int, name: string, first: bigint, last: bigint>>"
+    ranges = f"CAST(array({', '.join(_range(schema, name) for name in ranged)}) AS {typed})"
+    helps = f"one.share <= {_WIDEST_SHARE} OR place + size(_equal_on) = 0"
+    chosen = f"filter(sort_array(array_compact({ranges})), (one, place) -> {helps})"
+    equal = "filter(conditions, item -> item.operator = '=').column"
+    return (
+        filters.withColumn(
+            "_equal_on", F.expr(f"array_intersect(array({literals(schema.names)}), {equal})")
+        )
+        .withColumn("_ranges", F.expr(f"slice({chosen}, 1, {_RANGES_IN_KEY})"))
+        .withColumn("_binned", F.expr("transform(_ranges, one -> struct(one.name, one.bits))"))
+        .withColumn("_kind", F.xxhash64(F.size("_equal_on"), "_equal_on", "_binned"))
+        .drop(SCALES)
+    )
 
-    def columns_with(*operators: str) -> Sql:
-        used = f"filter(conditions, item -> item.operator IN ({literals(operators)})).column"
-        return f"array_intersect(array({literals(schema.names)}), {used})"
 
-    def ordinals(*operators: str) -> Sql:
-        ordinal = _per_domain(
-            schema, "_range_on", lambda kind: kind.ordinal(f"try_cast(text AS {kind.sql_type})")
-        )
-        return f"transform({_values('_range_on', operators)}, text -> {ordinal})"
+def _range(schema: T.StructType, name: str) -> Sql:
+    """The share of the rows in a filter's range on one column and its bins, or null without one."""
+    scale = _scale(schema, name)
 
-    lower, upper = columns_with(">", ">="), columns_with("<", "<=")
-    both = f"array_intersect({lower}, {upper})"
-    narrowest = f"get(concat({both}, {lower}, {upper}, {columns_with('!=')}), 0)"
-    top = _per_domain(schema, "_range_on", lambda kind: f"{2**kind.bits - 1}L")
-    return (
-        filters.where("forall(conditions, item -> item.value IS NOT NULL)")
-        .selectExpr("*", f"slice({columns_with('=')}, 1, {_MAX_KEY_COLUMNS}) AS _equal_on")
-        .selectExpr("*", f"if(size(_equal_on) = 0, {narrowest}, NULL) AS _range_on")
-        .selectExpr("*", f"coalesce(array_max({ordinals('>', '>=')}), 0) AS _low")
-        .selectExpr("*", f"greatest(least(array_min({ordinals('<', '<=')}), {top}), _low) AS _high")
-        # Bin widths go up in powers of 16, and a range takes the finest that needs about 256 bins
-        # at most. So narrow ranges stay selective while few widths are in use.
-        .selectExpr("*", "4 * greatest(length(hex(_high - _low)) - 2, 0) AS _bin_bits")
-        .selectExpr("*", "ceil((_high - _low) / pow(2, _bin_bits)) + 1 AS _keys")
-    )
+    def limits(*operators: str) -> Sql:
+        texts = _values(literal(name), operators)
+        return f"transform({texts}, text -> {_measure(schema, name, 'text')})"
+
+    def given(value: Sql, as_name: str, use: Sql) -> Sql:
+        return f"transform(array({value}), {as_name} -> {use})[0]"
+
+    low = f"greatest(array_max({limits('>', '>=')}), {scales.extreme(scale, greatest=False)})"
+    high = f"least(array_min({limits('<', '<=')}), {scales.extreme(scale, greatest=True)})"
+    # Bin widths go up in powers of 16, so that few are in use, and a range takes at most 17 bins.
+    bits = "4 * (length(hex(greatest(places[1] - places[0], 0))) - 1)"
+    first, last = f"shiftright(places[0], {bits})", f"shiftright(array_max(places), {bits})"
+    share = scales.share_within(scale, "ends[0]", "ends[1]")
+    described = f"struct({share}, {bits}, {literal(name)}, {first}, {last})"
+    places = f"transform(ends, one_end -> coalesce({_ordinal(schema, name, 'one_end')}, 0))"
+    is_used = f"size({_values(literal(name), ('<', '<=', '>', '>='))}) > 0"
+    binned = given(f"array({low}, {high})", "ends", given(places, "places", described))
+    return f"if({is_used}, {binned}, NULL)"
 
 
-def _match(
+def _pair(
     rows: DataFrame,
     filters: DataFrame,
     key: str,
@@ -177,25 +189,50 @@ def _match(
     join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
     """Join on these kinds of key, each given with the (column, operator) pairs of its filters."""
-    schema = rows.schema
+    schema = rows.drop(SCALES).schema
     bounds, all_hold = _bounds(schema, {tuple(pair) for pairs in kinds.values() for pair in pairs})
-    numbered = list(enumerate(kinds))
-    kind_no = " ".join(f"WHEN {kind.is_used()} THEN {number}" for number, kind in numbered)
-    wanted = " ".join(f"WHEN {number} THEN {kind.filter_keys()}" for number, kind in numbered)
-
-    # One number holds a key and its kind, which Spark looks up much faster than two columns.
-    def tagged(value: Sql, number: Sql | int) -> Sql:
-        return f"(shiftleft({value}, {len(kinds).bit_length()}) | {number})"
-
+    probes = filters.where(f"_kind IN ({', '.join(f'{kind.number}L' for kind in kinds)})")
+    # A hash skips nulls, so the columns and bins that a filter does not use drop out of its key.
+    parts = [
+        f"try_cast(get({_values(literal(name), ['='])}, 0) AS {_domain(schema, name).sql_type})"
+        for name in schema.names
+        if any(name in kind.equal_on for kind in kinds)
+    ]
     typed = [f"{value} AS {name}" for name, value in bounds.items()]
-    probes = materialize(
-        filters.selectExpr("*", f"CASE {kind_no} END AS _kind", *typed)
-        .selectExpr(quoted(key), *bounds, "_kind", f"explode(CASE _kind {wanted} END) AS _key")
-        .selectExpr(quoted(key), *bounds, f"{tagged('_key', '_kind')} AS _key")
+    probes = probes.selectExpr(
+        quoted(key), *typed, "_ranges", f"struct({', '.join(['_kind', *parts])}) AS _fixed"
+    )
+    bins = [f"_bin_{place}" for place in range(_RANGES_IN_KEY)]
+    for place, name in enumerate(bins):
+        spanned = F.get("_ranges", place)
+        probes = probes.withColumn(
+            name, F.explode_outer(F.sequence(spanned["first"], spanned["last"]))
+        )
+    probes = probes.selectExpr(quoted(key), *bounds, f"xxhash64(_fixed, {', '.join(bins)}) AS _key")
+
+    ordinals = [
+        f"{_ordinal(schema, name, _measure(schema, name, quoted(name)))} AS {_scale(schema, name)}"
+        for name in sorted({name for kind in kinds for name, _ in kind.binned})
+    ]
+    columns, keys = list(map(quoted, schema.names)), ", ".join(k.row_key(schema) for k in kinds)
+    offers = rows.selectExpr(*columns, *ordinals).selectExpr(
+        *columns, f"explode(array({keys})) AS _key"
     )
-    offered = ", ".join(tagged(kind.row_key(schema), number) for number, kind in numbered)
-    candidates = join(rows.selectExpr("*", f"explode(array({offered})) AS _key"), probes, ["_key"])
-    return candidates.where(all_hold).select(*rows.columns, key)
+    pairs = join(offers, materialize(probes), ["_key"])
+    return pairs.selectExpr(*columns, quoted(key), f"{all_hold} AS _matches")
+
+
+def _scale(schema: T.StructType, column: str) -> str:
+    return f"_scale_{schema.names.index(column)}"
+
+
+def _measure(schema: T.StructType, column: str, value: Sql) -> Sql:
+    domain = _domain(schema, column)
+    return domain.measure.format(value=f"try_cast({value} AS {domain.sql_type})")
+
+
+def _ordinal(schema: T.StructType, column: str, measure: Sql) -> Sql:
+    return scales.ordinal(_scale(schema, column), measure, _domain(schema, column) is _TEXTS)
 
 
 def _bounds(schema: T.StructType, used: set[tuple[str, str]]) -> tuple[dict[Sql, Sql], Sql]:

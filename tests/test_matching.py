@@ -3,11 +3,14 @@ import random
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from slicepost.functions.filters import CONDITIONS
-from slicepost.operators.matching import first_problem, match_filters
+from slicepost.operators.matching import find_candidates, first_problem, match_filters
+from slicepost.plans import bursts
 from slicepost.settings import MAX_BROADCAST_BYTES
 from slicepost.sources.tables import PORTFOLIOS
-from tests.samples import portfolio
+from tests.samples import conditions, portfolio, recipient
 from tests.support import configured, frame, plan_of
 
 TESTS = {
@@ -49,19 +52,23 @@ def as_text(value):
     return f"{value:f}" if isinstance(value, float) else str(value)
 
 
-def matches(spark, rows, filters):
+def tables_of(spark, rows, filters):
     stored = [(n, [(c, sign, as_text(v)) for c, sign, v in f]) for n, f in enumerate(filters)]
     table = spark.createDataFrame(stored, f"filter_no int, conditions {CONDITIONS}")
-    found = match_filters(frame(spark, PORTFOLIOS, rows), table, "filter_no")
+    return frame(spark, PORTFOLIOS, rows), table
+
+
+def matches(spark, rows, filters):
+    found = match_filters(*tables_of(spark, rows, filters), "filter_no")
     return found.select("filter_no", "avg_days_to_collect")
 
 
 def brute_force(rows, filters):
     return Counter(
         (number, row["avg_days_to_collect"])
-        for number, conditions in enumerate(filters)
+        for number, tests in enumerate(filters)
         for row in rows
-        if all(TESTS[sign](row[column], value) for column, sign, value in conditions)
+        if all(TESTS[sign](row[column], value) for column, sign, value in tests)
     )
 
 
@@ -79,6 +86,55 @@ def test_broadcast_and_shuffled_filters_add_up(spark):
     assert Counter(map(tuple, found)) == brute_force(rows, filters)
 
 
+def between(column, low, high):
+    return [(column, ">=", low), (column, "<", high)]
+
+
+NARROW_FILTERS = {
+    "equality and range": lambda n: [
+        ("portfolio_type", "=", f"Type {n % 4}"),
+        *between("total_outstanding_eur", 1e9 + n * 0.24, 1e9 + n * 0.24 + 0.2),
+    ],
+    "wide and narrow range": lambda n: between("total_cases", 0, 90) + between(
+        "avg_days_to_collect", n, n + 5
+    ),
+    "two middling ranges": lambda n: [
+        *between("total_cases", n % 97, n % 97 + 2),
+        *between("avg_days_to_collect", n * 20, n * 20 + 500),
+    ],
+    "texts that begin alike": lambda n: between(
+        "client_name", f"Client number {n:04}", f"Client number {n + 1:04}"
+    ),
+    "open-ended texts": lambda n: [("client_name", ">", f"Client number {23_990 + n % 10}")],
+}
+
+
+@pytest.mark.parametrize("shape", NARROW_FILTERS)
+def test_candidates_stay_in_proportion_to_the_matches(spark, shape):
+    rows = [
+        portfolio(
+            client_name=f"Client number {n:05}",
+            portfolio_type=f"Type {n % 4}",
+            total_cases=n % 97,
+            total_outstanding_eur=1e9 + n / 100,
+            avg_days_to_collect=n,
+        )
+        for n in range(24_000)
+    ]
+    filters = [NARROW_FILTERS[shape](n) for n in range(1000)]
+    pairs = find_candidates(*tables_of(spark, rows, filters), "filter_no")
+    tested, matched = pairs.selectExpr("count(*)", "count_if(_matches)").first()
+    assert matched > 4000 and tested <= len(rows) + 3 * matched
+
+
+def test_unusable_filters_are_written_with_their_reason(spark, tables, folder):
+    config = [recipient(1), recipient(2, filters=conditions(("size", "=", "1")))]
+    source = tables(recipient_config=config, portfolio_data=[portfolio()])
+    assert bursts.burst_by_filters(spark, source, folder.path).count() == 1
+    written = spark.read.parquet(folder.path).select("recipient_id", "reason")
+    assert written.collect() == [(2, "Unknown filter column: 'size'")]
+
+
 def test_no_filters_match_nothing(spark):
     assert matches(spark, [portfolio()], []).collect() == []
 
