@@ -1,15 +1,16 @@
 """Whole reports as paged PDF files.
 
-Spark wraps the cells, numbers the lines and lays out the pages. A report of any length is cut into
-*volumes* of a bounded number of pages, each a file of its own. A volume's pages are made once per
-slice; only its cover page is made per recipient.
+Spark wraps the cells, numbers the lines and lays out the pages. A report of any length is one file,
+kept as ordered chunks of a bounded number of pages. The pages are made once per slice; only the
+cover page is made per recipient.
 
-The files use the built-in Courier font, which has Western European letters only. Any other
-character is printed as its code, like ``<U+03A9>``, so no text is lost.
+No font is embedded. Western European text is set in Courier. Any other is stored as Unicode, so it
+is extracted unchanged, and is drawn with whatever font the viewer has for it.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,17 @@ from slicepost.functions.numbers import is_free_text
 from slicepost.functions.sql import Sql, literal, template
 from slicepost.functions.text import label, label_of
 from slicepost.functions.times import heading_date
-from slicepost.operators.joins import lookup, plan_shards, union_all
-from slicepost.operators.ordering import running_sum
+from slicepost.operators.joins import fan_out, lookup
+from slicepost.operators.ordering import in_order, running_sum
 from slicepost.operators.sizing import extent_of
 from slicepost.rendering import pdf_file
-from slicepost.rendering.pdf_file import PAGE_HEIGHT, PAGE_WIDTH
+from slicepost.rendering.pdf_file import LATIN_FONT, PAGE_HEIGHT, PAGE_WIDTH, UNICODE_FONT
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
 from slicepost.reports.definition import SLICE
 from slicepost.sources.storage import materialize
 
 LINES_PER_PAGE = 54
-PAGES_PER_VOLUME = 200
+PAGES_PER_CHUNK = 100
 
 _MARGIN = 30
 
@@ -40,7 +41,10 @@ _CHARACTER_WIDTH = 0.6
 # Column widths in characters, unless the header needs more.
 _TEXT_WIDTH, _NUMBER_WIDTH = 26, 14
 
-_UNPRINTABLE = r"[^\x20-\x7E\xA0-\xFF€]"
+_LATIN = r"\x20-\x7E\xA0-\xFF€"
+
+# A file's chunks are numbered from these: its pages, its cover and index, and its ending.
+_PAGES, _INDEX, _ENDING = 1, 1 << 40, 1 << 41
 
 _COVER_LINES = (
     "{title}",
@@ -48,38 +52,53 @@ _COVER_LINES = (
     "For {recipient_name} at {company}",
     "Recipient {recipient_id}",
     "Filter {filter_text}",
-    "{row_count} rows, volume {volume} of {volumes}",
+    "{row_count} rows",
     " ",
 )
 
 
+class PdfFiles(NamedTuple):
+    """Each served subscription with its ``document_no`` and ``pages``, and those files' chunks."""
+
+    documents: DataFrame
+    chunks: DataFrame
+
+
 def pdf_documents(
-    burst: Burst, run_time: datetime, pages_per_volume: int = PAGES_PER_VOLUME
-) -> DataFrame:
-    """Each served subscription once per ``volume``, with its ``pages`` and its file in ``pdf``."""
+    burst: Burst, run_time: datetime, pages_per_chunk: int = PAGES_PER_CHUNK
+) -> PdfFiles:
+    """A file is the ``content`` of its chunks in the order of ``chunk_no``."""
     summaries = materialize(
         burst.across_reports(
-            lambda sliced: sliced.summary().select(*SLICE_KEY, "recipients", "row_count", "tiles")
+            lambda sliced: sliced.summary().select(*SLICE_KEY, "row_count", "tiles")
         )
     )
     pages = burst.across_reports(lambda sliced: _pages(sliced, sliced.own(summaries)))
-    volumes = materialize(_volumes(pages, summaries, pages_per_volume), documents=True)
-
-    counts = volumes.groupBy(*SLICE_KEY).agg(F.max("volume").alias("volumes"))
-    wanted = (
-        burst.served()
-        .transform(lookup, summaries.join(counts, SLICE_KEY), SLICE_KEY)
-        .withColumn("title", label_of("report_type"))
-        .selectExpr("*", "explode(sequence(1, volumes)) AS volume")
+    gatherings = materialize(_gatherings(pages, pages_per_chunk), documents=True)
+
+    totals = gatherings.groupBy(*SLICE_KEY).agg(*(F.sum(n).alias(n) for n in ("_pages", "_bytes")))
+    documents = materialize(
+        lookup(burst.served(), summaries.join(totals, SLICE_KEY, "left"), SLICE_KEY)
+        .fillna(0, ["_pages", "_bytes"])
+        .withColumns(
+            {"document_no": F.monotonically_increasing_id(), "title": label_of("report_type")}
+        )
     )
-    volume_key = [*SLICE_KEY, "volume"]
-    lengths = volumes.selectExpr(*volume_key, f"pages * {LINES_PER_PAGE} AS payload_rows")
-    shards = plan_shards(lengths.join(summaries, SLICE_KEY), volume_key)
-    return (
-        shards.hand_out(wanted, shards.copy(volumes))
-        .withColumn("_cover", F.expr(_cover(run_time)))
-        .withColumn("pdf", pdf_file.with_cover(F.col("file"), F.col("_cover")))
-        .drop("file", "_cover")
+    whole = "_objects", "_pages", "_bytes", pages_per_chunk
+    contents = {
+        0: F.lit(pdf_file.PREAMBLE),
+        _INDEX: pdf_file.cover(*whole),
+        _ENDING: pdf_file.ending(*whole),
+    }
+    numbered = F.map_from_arrays(F.lit(list(contents)), F.array(*contents.values()))
+    own = documents.withColumn(
+        "_objects", pdf_file.cover_objects(_cover(run_time), "_pages", pages_per_chunk)
+    ).select("document_no", F.explode(numbered).alias("chunk_no", "content"))
+    shared = fan_out(
+        _shared_chunks(gatherings), documents.select(*SLICE_KEY, "document_no"), SLICE_KEY
+    )
+    return PdfFiles(
+        documents.withColumn("pages", F.col("_pages") + 1), own.union(shared.select(own.columns))
     )
 
 
@@ -88,7 +107,7 @@ def _pages(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
     fields = sliced.fields
     widths = {f"_cell_{index}": _width(column) for index, column in enumerate(fields)}
     cells = [
-        f"{_printable_cell(column, text, sliced)} AS {name}"
+        f"{_printable_cell(column, text)} AS {name}"
         for name, column, text in zip(widths, fields, sliced.cells(), strict=True)
     ]
     heights = ", ".join(f"ceil(length({name}) / {width})" for name, width in widths.items())
@@ -128,17 +147,25 @@ def _pages(sliced: SlicedReport, summaries: DataFrame) -> DataFrame:
     )
 
 
-def _volumes(pages: DataFrame, summaries: DataFrame, pages_per_volume: int) -> DataFrame:
-    """Each slice's volumes, as files that lack only their cover's text."""
-    volume = F.expr(f"int(coalesce(ceil(page / {pages_per_volume}), 1)) AS volume")
-    # The slices themselves come in without a page, which gives an empty one its first volume.
+def _gatherings(pages: DataFrame, pages_each: int) -> DataFrame:
     return (
-        union_all([pages, summaries.select(*SLICE_KEY)])
-        .groupBy(*SLICE_KEY, volume)
+        pages.groupBy(*SLICE_KEY, F.expr(f"(page - 1) DIV {pages_each} AS gathering"))
         .agg(F.expr(sql.collect_in_order("text", "page")).alias("texts"))
-        .withColumns({"pages": F.size("texts") + 1, "file": pdf_file.bound(F.col("texts"))})
-        .drop("texts")
+        .withColumn("bound", pdf_file.bound(F.col("gathering"), F.col("texts"), pages_each))
+        .selectExpr(*SLICE_KEY, "gathering", "size(texts) AS _pages", "bound.*")
+        .withColumn("_bytes", F.length("objects"))
+    )
+
+
+def _shared_chunks(gatherings: DataFrame) -> DataFrame:
+    """The pages of each slice, and their entries in the index."""
+    ordered = in_order(gatherings.drop("objects"), SLICE_KEY, ["gathering"])
+    placed = ordered.accumulate(_end=running_sum("_bytes")).rows()
+    entries = pdf_file.index_entries("offsets", "_end - _bytes")
+    pages = gatherings.selectExpr(
+        *SLICE_KEY, f"{_PAGES} + gathering AS chunk_no", "objects AS content"
     )
+    return pages.union(placed.select(*SLICE_KEY, F.col("gathering") + _INDEX + 1, entries))
 
 
 def _width(column: T.StructField) -> int:
@@ -154,27 +181,34 @@ def _aligned(fields: Sequence[T.StructField], texts: Iterable[Sql]) -> Sql:
     return f"rtrim({sql.separated(literal(' '), map(padded, fields, texts))})"
 
 
-def _printable_cell(column: T.StructField, text: Sql, sliced: SlicedReport) -> Sql:
-    """Only a declared unit or the sign for infinity can make a number unprintable."""
-    if is_free_text(column) or column.name in sliced.report.styles:
-        return _printable(text)
-    return sql.replace_each(text, {"∞": "Infinity"})
+def _printable_cell(column: T.StructField, text: Sql) -> Sql:
+    return _printable(text) if is_free_text(column) else text
 
 
 def _printable(text: Sql) -> Sql:
-    spelled = sql.spell_out(sql.substitute(text, r"[\t\r\n]", " "), _UNPRINTABLE, "<U+%04X>")
-    return f"if({sql.matches(text, _UNPRINTABLE)}, {spelled}, {text})"
+    return f"translate({text}, '\\t\\r\\n', '   ')"
 
 
 def _show(line: Sql) -> Sql:
-    """The page operator that moves down one line and prints ``line``."""
-    escaped = sql.replace_each(line, {"\\": "\\\\", "(": "\\(", ")": "\\)"})
-    return template("({line}) '\n", line=escaped)
+    """The page operators that move down one line and print ``line``, in the fonts that it needs."""
+
+    def in_courier(text: Sql) -> Sql:
+        escaped = sql.replace_each(text, {"\\": "\\\\", "(": "\\(", ")": "\\)"})
+        return template("({text}) Tj ", text=escaped)
+
+    switched = f"{UNICODE_FONT} 1 Tf <{{code}}> Tj {LATIN_FONT} 1 Tf"
+    marked = f"/Span << /ActualText <FEFF{{code}}> >> BDC {switched} EMC "
+    in_unicode = template(marked, code="hex(encode(run, 'UTF-16BE'))")
+    runs = f"regexp_extract_all({line}, {literal(f'[{_LATIN}]+|[^{_LATIN}]+')}, 0)"
+    shown = f"if({sql.matches('run', f'^[{_LATIN}]')}, {in_courier('run')}, {in_unicode})"
+    return template("T* {runs}\n", runs=f"array_join(transform({runs}, run -> {shown}), '')")
 
 
 def _text_block(font_size: float, line_height: int, operators: Sql) -> Sql:
     """A page's content in the font's encoding, which is Latin-1 with the euro sign at 128."""
-    start = f"BT /F1 {font_size:.2f} Tf {line_height} TL {_MARGIN} {PAGE_HEIGHT - _MARGIN} Td\n"
+    # The size is in the text matrix, so that a line can change fonts without knowing it.
+    matrix = f"{font_size:.2f} 0 0 {font_size:.2f} {_MARGIN} {PAGE_HEIGHT - _MARGIN} Tm"
+    start = f"BT {LATIN_FONT} 1 Tf {matrix} {line_height / font_size:.3f} TL\n"
     text = sql.replace_each(template(start + "{operators}ET", operators=operators), {"€": "\x80"})
     return f"encode({text}, 'ISO-8859-1')"
 
@@ -184,7 +218,7 @@ def _cover(run_time: datetime) -> Sql:
     values = {
         "date": heading_date(run_time),
         **{name: sql.or_dash(name) for name in texts},
-        **{name: f"format_number({name}, 0)" for name in ("row_count", "volume", "volumes")},
+        "row_count": "format_number(row_count, 0)",
     }
     heading = ", ".join(template(line, **values) for line in _COVER_LINES)
     lines = f"array({heading}) || transform(tiles, tile -> tile.label || ': ' || tile.display)"

@@ -1,71 +1,151 @@
-"""The step of a PDF file that Spark has no expression for: compressing pages and indexing them.
+"""The objects and the index of a PDF file, made so that no step needs the whole file.
 
-A volume is bound without the text of its cover. That text comes last in the file, so putting in
-each recipient's own moves no offset but that of the index.
+A file is its ``PREAMBLE``, its *gatherings* of consecutive pages, its ``cover``, each gathering's
+``index_entries`` and its ``ending``. Objects are numbered by their page, so gatherings are bound
+independently, and only the cover and the ending differ between the recipients of a slice.
 """
 
 import zlib
+from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slicepost.functions.sql import Sql, template
+
 # A4 landscape, in points.
 PAGE_WIDTH, PAGE_HEIGHT = 842, 595
 
-# Object numbers: the catalog, the page tree, the font, the cover's text and the cover page.
-_CATALOG, _TREE, _FONT, _COVER_TEXT, _COVER = range(1, 6)
-
+# Courier, for Western European text, and a Unicode font that the viewer supplies for the rest.
+LATIN_FONT, UNICODE_FONT = "/F1", "/F2"
 
-def bound(page_texts: Column) -> Column:
-    """A volume, from the content streams of its pages in order."""
+# The objects before the first gathering. All but the last two are in the preamble.
+_CATALOG, _LATIN, _UNICODE, _GLYPHS, _LOOK, _CHARACTERS, _COVER, _TREE, _COVER_TEXT = range(1, 10)
 
-    @F.arrow_udf("struct<objects:binary,index:binary>")
-    def bind_volumes(volumes: pa.Array) -> pa.Array:
-        kind = pa.struct([("objects", pa.binary()), ("index", pa.binary())])
-        return pa.array([_bind(texts.as_py()) for texts in volumes], kind)
 
-    return bind_volumes(page_texts)
+def _objects(first: int, contents: Sequence[str | bytes]) -> list[bytes]:
+    encoded = (content.encode() if isinstance(content, str) else content for content in contents)
+    return [b"%d 0 obj\n%b\nendobj\n" % numbered for numbered in enumerate(encoded, first)]
 
 
-def with_cover(volume: Column, text: Column) -> Column:
-    """The finished file, from a ``bound`` volume and the content stream of its cover."""
-    opening = F.format_string(f"{_COVER_TEXT} 0 obj\n<< /Length %d >>\nstream\n", F.length(text))
-    cover = F.concat(opening.cast("binary"), text, F.lit(b"\nendstream\nendobj\n"))
-    index_at = F.length(volume["objects"]) + F.length(cover)
-    ending = F.format_string("startxref\n%d\n%%%%EOF\n", index_at).cast("binary")
-    return F.concat(volume["objects"], cover, volume["index"], ending)
+def _stream(text: bytes) -> bytes:
+    data = zlib.compress(text, 3)
+    return b"<< /Filter /FlateDecode /Length %d >>\nstream\n%b\nendstream" % (len(data), data)
 
 
-def _bind(page_texts: list[bytes]) -> tuple[bytes, bytes]:
-    """A volume's objects, without the cover's text, and the index of their byte offsets."""
+def _page(parent: int, contents: int) -> str:
+    return f"<< /Type /Page /Parent {parent} 0 R /Contents {contents} 0 R >>"
 
-    def page(contents: int) -> bytes:
-        return b"<< /Type /Page /Parent %d 0 R /Contents %d 0 R >>" % (_TREE, contents)
 
-    objects, pages = {_COVER: page(_COVER_TEXT)}, [_COVER]
-    for text in page_texts:
-        number, data = pages[-1] + 1, zlib.compress(text, 3)
-        stream = b"<< /Filter /FlateDecode /Length %d >>\nstream\n%b\nendstream" % (len(data), data)
-        objects |= {number: stream, number + 1: page(number)}
-        pages.append(number + 1)
-    kids = " ".join(f"{number} 0 R" for number in pages)
-    objects[_CATALOG] = b"<< /Type /Catalog /Pages %d 0 R >>" % _TREE
-    objects[_TREE] = (
-        f"<< /Type /Pages /Count {len(pages)} /Kids [{kids}] "
-        f"/MediaBox [0 0 {PAGE_WIDTH} {PAGE_HEIGHT}] "
-        f"/Resources << /Font << /F1 {_FONT} 0 R >> >> >>"
+def _character_map() -> bytes:
+    """Tells whoever extracts text that the Unicode font's codes are UTF-16."""
+    rows = [
+        f"<{row:02X}00> <{row:02X}FF> <{row:02X}00>\n" for row in (*range(0xD8), *range(0xE0, 256))
+    ]
+    blocks = (rows[start : start + 100] for start in range(0, len(rows), 100))
+    ranges = "".join(f"{len(block)} beginbfrange\n{''.join(block)}endbfrange\n" for block in blocks)
+    return (
+        "/CIDInit /ProcSet findresource begin 12 dict begin begincmap\n"
+        "/CIDSystemInfo << /Registry (Adobe) /Ordering (UCS) /Supplement 0 >> def\n"
+        "/CMapName /Adobe-Identity-UCS def /CMapType 2 def\n"
+        "3 begincodespacerange\n<0000> <D7FF>\n<D800DC00> <DBFFDFFF>\n<E000> <FFFF>\n"
+        f"endcodespacerange\n{ranges}"
+        "endcmap CMapName currentdict /CMap defineresource pop end end"
     ).encode()
-    objects[_FONT] = (
-        b"<< /Type /Font /Subtype /Type1 /BaseFont /Courier /Encoding /WinAnsiEncoding >>"
+
+
+_OPENING = [
+    b"%PDF-1.5\n%\xe2\xe3\xcf\xd3\n",
+    *_objects(
+        _CATALOG,
+        [
+            f"<< /Type /Catalog /Pages {_TREE} 0 R >>",
+            "<< /Type /Font /Subtype /Type1 /BaseFont /Courier /Encoding /WinAnsiEncoding >>",
+            "<< /Type /Font /Subtype /Type0 /BaseFont /HeiseiKakuGo-W5 /Encoding /UniJIS-UTF16-H"
+            f" /DescendantFonts [{_GLYPHS} 0 R] /ToUnicode {_CHARACTERS} 0 R >>",
+            "<< /Type /Font /Subtype /CIDFontType0 /BaseFont /HeiseiKakuGo-W5 /DW 600"
+            " /CIDSystemInfo << /Registry (Adobe) /Ordering (Japan1) /Supplement 5 >>"
+            f" /FontDescriptor {_LOOK} 0 R >>",
+            "<< /Type /FontDescriptor /FontName /HeiseiKakuGo-W5 /Flags 4 /ItalicAngle 0 /StemV 80"
+            " /FontBBox [0 -250 1000 900] /Ascent 880 /Descent -120 /CapHeight 700 >>",
+            _stream(_character_map()),
+            _page(_TREE, _COVER_TEXT),
+        ],
+    ),
+]
+
+PREAMBLE = b"".join(_OPENING)
+
+_TREE_OBJECT = (
+    f"{_TREE} 0 obj\n<< /Type /Pages /Count {{pages}} /Kids [{_COVER} 0 R{{kids}}] "
+    f"/MediaBox [0 0 {PAGE_WIDTH} {PAGE_HEIGHT}] /Resources << /Font "
+    f"<< {LATIN_FONT} {_LATIN} 0 R {UNICODE_FONT} {_UNICODE} 0 R >> >> >>\nendobj\n"
+)
+
+_ENTRY = "%010d 00000 n \n"
+
+
+def bound(gathering: Column, page_texts: Column, pages_each: int) -> Column:
+    """A gathering's ``objects`` and their ``offsets``, from its pages' content streams in order.
+
+    Gatherings count from 0, and all but the last have ``pages_each`` pages.
+    """
+
+    @F.arrow_udf("struct<objects:binary,offsets:array<bigint>>")
+    def bind(gatherings: pa.Array, texts: pa.Array) -> pa.Array:
+        kind = pa.struct({"objects": pa.binary(), "offsets": pa.list_(pa.int64())})
+        nodes = (_COVER_TEXT + 1 + n * (2 * pages_each + 1) for n in gatherings.to_pylist())
+        return pa.array([_bind(node, pages.as_py()) for node, pages in zip(nodes, texts)], kind)
+
+    return bind(gathering, page_texts)
+
+
+def index_entries(offsets: Sql, earlier_bytes: Sql) -> Column:
+    """A gathering's part of the index, given the size of the gatherings before it."""
+    entry = f"format_string('{_ENTRY}', {len(PREAMBLE)} + {earlier_bytes} + at)"
+    return F.expr(f"binary(array_join(transform({offsets}, at -> {entry}), ''))")
+
+
+def cover_objects(text: Sql, pages: Sql, pages_each: int) -> Column:
+    """The page tree and the cover's ``text`` for a report of so many ``pages``, as an array."""
+    node = f"' ' || ({_COVER_TEXT + 1} + n * {2 * pages_each + 1}L) || ' 0 R'"
+    gatherings = f"array_repeat(0, int(ceil({pages} / {pages_each})))"
+    kids = f"array_join(transform({gatherings}, (zero, n) -> {node}), '')"
+    tree = template(_TREE_OBJECT, pages=f"string({pages} + 1)", kids=kids)
+    start = template(
+        f"{_COVER_TEXT} 0 obj\n<< /Length {{n}} >>\nstream\n", n=f"string(length({text}))"
+    )
+    return F.expr(
+        f"array(binary({tree}), binary({start}) || {text} || binary('\nendstream\nendobj\n'))"
     )
 
-    body, offsets = bytearray(b"%PDF-1.4\n%\xe2\xe3\xcf\xd3\n"), {}
-    for number, content in objects.items():
-        offsets[number] = len(body)
-        body += b"%d 0 obj\n%b\nendobj\n" % (number, content)
-    offsets[_COVER_TEXT] = len(body)
-    size = len(offsets) + 1
-    index = b"xref\n0 %d\n0000000000 65535 f \n" % size
-    index += b"".join(b"%010d 00000 n \n" % offsets[number] for number in sorted(offsets))
-    return bytes(body), index + b"trailer\n<< /Size %d /Root %d 0 R >>\n" % (size, _CATALOG)
+
+def cover(objects: Sql, pages: Sql, page_bytes: Sql, pages_each: int) -> Column:
+    """The ``cover_objects``, and the index up to the first gathering."""
+    fixed = "".join(_ENTRY % offset for offset in accumulate(map(len, _OPENING[:-1])))
+    tree_at = f"{len(PREAMBLE)} + {page_bytes}"
+    index = f"xref\n0 %d\n0000000000 65535 f \n{fixed}{_ENTRY}{_ENTRY}"
+    values = f"{_size(pages, pages_each)}, {tree_at}, {tree_at} + length({objects}[0])"
+    return F.expr(f"{objects}[0] || {objects}[1] || binary(format_string('{index}', {values}))")
+
+
+def ending(objects: Sql, pages: Sql, page_bytes: Sql, pages_each: int) -> Column:
+    trailer = f"trailer\n<< /Size %d /Root {_CATALOG} 0 R >>\nstartxref\n%d\n%%%%EOF\n"
+    index_at = f"{len(PREAMBLE)} + {page_bytes} + length({objects}[0]) + length({objects}[1])"
+    return F.expr(f"binary(format_string('{trailer}', {_size(pages, pages_each)}, {index_at}))")
+
+
+def _size(pages: Sql, pages_each: int) -> Sql:
+    return f"{_COVER_TEXT + 1} + 2 * {pages} + ceil({pages} / {pages_each})"
+
+
+def _bind(node: int, page_texts: list[bytes]) -> tuple[bytes, list[int]]:
+    numbers = range(node + 1, node + 2 * len(page_texts), 2)
+    kids = " ".join(f"{number + 1} 0 R" for number in numbers)
+    contents = [f"<< /Type /Pages /Parent {_TREE} 0 R /Count {len(numbers)} /Kids [{kids}] >>"]
+    for number, text in zip(numbers, page_texts, strict=True):
+        contents += _stream(text), _page(node, number)
+    objects = _objects(node, contents)
+    return b"".join(objects), [0, *accumulate(map(len, objects[:-1]))]

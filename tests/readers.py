@@ -8,10 +8,14 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
+from operator import itemgetter
 from xml.etree import ElementTree
 
 _SHEET_ML = {"": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 
+# A string in the Latin font, or one in UTF-16 in the Unicode font.
+_PDF_RUN = r"\(((?:\\.|[^\\()])*)\) Tj|/F2 1 Tf <(\w+)> Tj"
+
 
 def portfolio_report(rows: list[dict], region: str | None) -> list[list]:
     """A region's portfolio report, worked out row by row."""
@@ -119,10 +123,34 @@ def read_pdf(content: bytes) -> list[list[str]]:
         assert stream.startswith(b"\nendstream", end)
         data = stream[head.end() : end]
         text = (zlib.decompress(data) if b"Flate" in head[1] else data).decode("cp1252")
-        shown = re.findall(r"^\(((?:\\.|[^\\()])*)\) '$", text, re.MULTILINE)
-        return [re.sub(r"\\(.)", r"\1", line) for line in shown]
-
+        return [
+            "".join(map(run, re.finditer(_PDF_RUN, line)))
+            for line in re.findall(r"(?m)^T\* .*", text)
+        ]
+
+    def run(shown: re.Match) -> str:
+        if shown[2]:
+            return bytes.fromhex(shown[2]).decode("utf-16-be")
+        return re.sub(r"\\(.)", r"\1", shown[1])
+
+    def pages(node: bytes) -> list[bytes]:
+        if re.search(rb"/Type /(\w+)", node)[1] == b"Page":
+            return [node]
+        kids = re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", node)[1])
+        found = [page for kid in kids for page in pages(find(int(kid)))]
+        assert int(re.search(rb"/Count (\d+)", node)[1]) == len(found)
+        return found
+
+    assert re.match(rb"(?s)xref\n0 (%d)\n.*/Size \1 " % len(offsets), index)
+    assert all(map(find, range(1, len(offsets))))
     tree = follow(follow(index, b"/Root"), b"/Pages")
-    kids = re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", tree)[1])
-    assert int(re.search(rb"/Count (\d+)", tree)[1]) == len(kids)
-    return [lines(follow(find(int(kid)), b"/Contents")) for kid in kids]
+    assert re.match(rb"[^>]*/Encoding /\S+-UTF16-H [^>]*/ToUnicode", follow(tree, b"/F2"))
+    return [lines(follow(page, b"/Contents")) for page in pages(tree)]
+
+
+def whole_files(chunks: list, *key: str) -> dict:
+    """The bytes of each file among some rows with a ``chunk_no`` and a ``content``."""
+    files = {}
+    for chunk in sorted(chunks, key=itemgetter("chunk_no")):
+        files.setdefault(itemgetter(*key)(chunk), []).append(chunk["content"])
+    return {name: b"".join(contents) for name, contents in files.items()}

@@ -31,7 +31,7 @@ AWKWARD_TEXTS = [
     "lone\rreturn",
     "=1+1",
     "back\\slash (bracket",
-    "Ωμλ 𝒱",
+    "Ωμλ 𝒱 Łódź Αθήνα",
     "～ wide",
     "bell\x07 and _x0041_",
     "</td><script>alert('x')</script>",
