@@ -3,13 +3,15 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from types import NoneType, UnionType
+from typing import get_args, get_origin
 
 from slicepost.delivery.run import closing_figures, run_distribution
 from slicepost.delivery.senders import Sender
 from slicepost.plans.index import JOBS
-from slicepost.plans.loading import setup_and_load
+from slicepost.plans.loading import REPORT_TABLES, setup_and_load
 from slicepost.reports.subscriptions import FilterMode
 from slicepost.session import get_session
 from slicepost.sources.namespaces import (
@@ -18,7 +20,7 @@ from slicepost.sources.namespaces import (
     FolderNamespace,
     Namespace,
 )
-from slicepost.sources.tables import RECIPIENTS
+from slicepost.sources.tables import RECIPIENTS, Table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,12 +46,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--live", metavar="MODULE:FUNCTION", help="send each message with this")
     run.set_defaults(command=_run)
 
-    job = commands.add_parser("job", help="run a ready-made job")
-    job.add_argument("name", choices=JOBS, metavar="NAME")
-    _add_source(job)
-    job.add_argument("--output-dir", help="where a job that writes puts its tables and files")
-    job.add_argument("--save", help="write the result to this new folder instead of showing it")
-    job.set_defaults(command=_job)
+    jobs = commands.add_parser("job", help="run a ready-made job")
+    named = jobs.add_subparsers(required=True, dest="name", metavar="NAME")
+    for name, function in JOBS.items():
+        job = named.add_parser(name, description=inspect.getdoc(function))
+        _add_source(job)
+        job.add_argument("--save", help="write the result to this new folder instead of showing it")
+        for parameter in _own_parameters(function):
+            _add_parameter(job, parameter)
+        job.set_defaults(command=_job)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
     return parser
@@ -62,6 +67,40 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--config-dir", help="read the recipients as last edited into this folder")
 
 
+def _own_parameters(job: Callable) -> list[inspect.Parameter]:
+    """The named parameters that follow the session and the source."""
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind != parameter.VAR_KEYWORD]
+
+
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        *_, kind = (choice for choice in get_args(kind) if choice is not NoneType)
+    is_list = get_origin(kind) is Sequence
+    if is_list:
+        (kind,) = get_args(kind)
+    # A job's own namespace is the one that it creates, not the one that it reads.
+    flag = "into" if parameter.name == "namespace" else parameter.name.replace("_", "-")
+    readers = {bool: _truth, date: date.fromisoformat, datetime: _instant, Table: _report_table}
+    parser.add_argument(
+        f"--{flag}",
+        dest=f"job_{parameter.name}",
+        metavar=kind.__name__.upper(),
+        type=readers.get(kind, kind),
+        nargs="+" if is_list else None,
+        default=parameter.default,
+    )
+
+
+def _truth(text: str) -> bool:
+    return bool(["false", "true"].index(text.lower()))
+
+
+def _report_table(name: str) -> Table:
+    return REPORT_TABLES[[table.name for table in REPORT_TABLES].index(name)]
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -98,12 +137,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    job, arguments = JOBS[options.name], {}
-    if options.output_dir:
-        if "output_dir" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{options.name} takes no --output-dir")
-        arguments["output_dir"] = options.output_dir
-    tables = _tables(options)
+    job, tables = JOBS[options.name], _tables(options)
+    arguments = {own.name: getattr(options, f"job_{own.name}") for own in _own_parameters(job)}
     result = job(tables.spark, tables, **arguments)
     if options.save:
         result.write.parquet(options.save)

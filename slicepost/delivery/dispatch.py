@@ -9,14 +9,17 @@ receipt repeats that one message, under the same message id.
 import json
 import time
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slicepost.delivery.outbox import each_message, in_message_order, openings
 from slicepost.delivery.senders import Message, Sender
 from slicepost.functions.deliveries import FAILED, MAX_ERROR_LENGTH, SUCCESS
-from slicepost.operators.joins import lookup
+from slicepost.operators.joins import lookup, union_all
 from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import BIGINT, INT, STRING, Table, optional
@@ -36,33 +39,45 @@ OUTCOMES = Table(
 
 _ARROW_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int32())
 _RECEIPTS_PER_FOLDER = 4096
+_ENVELOPE = ("message_id", "mail_from", "email", "message_bytes", "note")
 
 
-def dispatch(messages: DataFrame, sender: Sender, receipts: Folder, attempt: int) -> DataFrame:
-    """The ``OUTCOMES`` of sending outbox rows. Sending happens when the result is computed."""
+def dispatch(
+    messages: DataFrame, chunks: DataFrame, sender: Sender, receipts: Folder, attempt: int
+) -> DataFrame:
+    """The ``OUTCOMES`` of outbox rows with their ``chunks``. Computing them does the sending."""
     if messages.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("Turn spark.speculation off to send: twin tasks would both send")
     noted = _with_notes(messages, sender.address_notes)
     send, location = sender.send, receipts.uri
     schema = pa.schema(zip(OUTCOMES.columns, _ARROW_TYPES, strict=True))
 
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         folder = TaskFolder(location)
-        for batch in batches:
-            outcomes = []
-            for row in zip(*batch.columns, strict=True):
-                number, *fields = (value.as_py() for value in row)
-                receipt = f"{number // _RECEIPTS_PER_FOLDER}/{number}.json"
-                outcome = _recorded(folder.read(receipt))
-                if outcome is None:
-                    result = _hand_over(send, Message(*fields))
-                    outcome = {"message_no": number, "attempt": attempt, **result}
-                    folder.write(receipt, json.dumps(outcome).encode())
-                outcomes.append(outcome)
-            yield pa.RecordBatch.from_pylist(outcomes, schema)
-
-    columns = noted.select("message_no", "message_id", "mail_from", "email", "message", "note")
-    return columns.mapInArrow(send_all, OUTCOMES.schema)
+        # Only a task that has been started before, or a later attempt, can find any receipts.
+        marker = f"started/{TaskContext.get().partitionId()}"
+        is_repeat = attempt > 1 or folder.read(marker) is not None
+        folder.write(marker, b"")
+        for first, contents in each_message(batches):
+            if first["message_id"] is None:
+                continue
+            number = first["message_no"]
+            receipt = f"{number // _RECEIPTS_PER_FOLDER}/{number}.json"
+            outcome = _recorded(folder.read(receipt)) if is_repeat else None
+            if outcome is None:
+                result = _hand_over(send, Message(*map(first.get, _ENVELOPE), contents))
+                outcome = {"message_no": number, "attempt": attempt, **result}
+                folder.write(receipt, json.dumps(outcome).encode())
+            yield outcome
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outcomes = send_all(batches)
+        while some := list(islice(outcomes, _RECEIPTS_PER_FOLDER)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    # Chunks come without an opening if their message is not among those to send.
+    ordered = in_message_order(union_all([openings(noted, *_ENVELOPE), chunks]))
+    return ordered.mapInArrow(in_batches, OUTCOMES.schema)
 
 
 def _with_notes(messages: DataFrame, notes: DataFrame | None) -> DataFrame:

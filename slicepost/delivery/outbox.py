@@ -1,17 +1,25 @@
-"""The outbox: a run's complete plan, written before the first message is sent."""
+"""The outbox: a run's complete plan, written before the first message is sent.
 
+A message of any size is stored as ordered chunks. The first lies in its outbox row, and those of
+its attachment in a table beside it.
+"""
+
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import chain, groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slicepost.functions import deliveries
 from slicepost.functions.deliveries import DRY_RUN, FAILED, has_status
 from slicepost.functions.text import joined
-from slicepost.operators.joins import lookup
+from slicepost.operators.joins import fan_out, lookup
 from slicepost.rendering import mime
-from slicepost.sources.tables import BIGINT, STRING, Table, optional
+from slicepost.rendering.packages import FILE_KEY
+from slicepost.reports.definition import SLICE
+from slicepost.sources.tables import BIGINT, BINARY, KPI_VALUES, STRING, Table, optional
 
 # The status of an outbox row that holds a message to send.
 READY = "READY"
@@ -31,20 +39,26 @@ OUTBOX = Table(
         optional("filter_value", STRING),
         optional("format", STRING),
         optional("row_count", BIGINT),
-        optional("kpis", T.MapType(STRING, T.DoubleType())),
+        optional("kpis", KPI_VALUES),
         optional("payload_bytes", BIGINT),
         optional("mail_from", STRING),
         optional("subject", STRING),
         optional("attachment_name", STRING),
         optional("attachment_type", STRING),
-        optional("stored_at", STRING),
+        optional(SLICE, STRING),
         optional("html", STRING),
         optional("message_id", STRING),
-        optional("message", T.BinaryType()),
+        optional("opening", BINARY),
         optional("message_bytes", BIGINT),
     ],
 )
 
+CHUNKS = Table(
+    "chunks",
+    "The bytes of each message after its opening, in the order of chunk_no",
+    [optional("message_no", BIGINT), optional("chunk_no", BIGINT), optional("content", BINARY)],
+)
+
 
 def with_live_flag(recipients: DataFrame, allowed: DataFrame | None) -> DataFrame:
     """Add ``is_live``: whether ``email`` is on the allow-list. Without a list it is never true."""
@@ -75,7 +89,6 @@ def compose_outbox(
             "delivery_id": deliveries.delivery_id(instant),
             "mail_from": F.lit(mail_from),
             "subject": deliveries.subject_line(instant),
-            "attachment": F.when(F.col("is_live"), F.col("attachment")),
             "attachment_name": deliveries.attachment_name(instant),
             "attachment_type": deliveries.attachment_type(),
         }
@@ -86,10 +99,37 @@ def compose_outbox(
         addressed.withColumn("message_id", F.when(has_status(READY), message_id))
         .withColumns(
             {
-                "message": F.when(has_status(READY), mime.message(run_time)),
+                "opening": F.when(has_status(READY), mime.opening(run_time)),
                 "html": F.when(has_status(DRY_RUN), F.col("html")),
             }
         )
-        .withColumn("message_bytes", F.length("message").cast("long"))
+        .withColumn("message_bytes", F.length("opening") + mime.remainder_bytes("attachment_bytes"))
         .select(OUTBOX.columns)
     )
+
+
+def attachment_chunks(outbox: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``CHUNKS`` of a written outbox. A file is encoded once, and only if it is sent."""
+    ready = outbox.where(has_status(READY) & F.col("attachment_name").isNotNull())
+    messages = ready.select("message_no", *FILE_KEY)
+    encoded = mime.remainder(files, messages, FILE_KEY)
+    return fan_out(encoded, messages, FILE_KEY).select(CHUNKS.columns)
+
+
+def openings(outbox: DataFrame, *columns: str) -> DataFrame:
+    """The first chunk of each message in ``outbox``, with these of its ``columns``."""
+    chunk = "message_no", "-1L AS chunk_no", "opening AS content"
+    return outbox.where(has_status(READY)).selectExpr(*chunk, *columns)
+
+
+def in_message_order(chunks: DataFrame) -> DataFrame:
+    """Lay chunks out for ``each_message``."""
+    return chunks.repartition("message_no").sortWithinPartitions("message_no", "chunk_no")
+
+
+def each_message(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """Within a task, the row of each message's first chunk, and a stream of all its contents."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, chunks in groupby(rows, key=lambda row: row["message_no"].as_py()):
+        first = next(chunks).as_py()
+        yield first, chain([first["content"]], (row["content"].as_py() for row in chunks))

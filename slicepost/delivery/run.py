@@ -2,7 +2,7 @@
 
 Each of these steps commits its result under the run's state folder and is skipped or narrowed if
 it finds earlier work there. A run that stopped anywhere is finished by starting it again with the
-same arguments. The number of Spark jobs does not depend on the number of recipients.
+same arguments. A healthy run takes the same Spark jobs for any number of recipients.
 """
 
 import uuid
@@ -13,20 +13,29 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicepost.delivery.audit_log import append_to_log
 from slicepost.delivery.dispatch import OUTCOMES, dispatch
-from slicepost.delivery.outbox import OUTBOX, READY, compose_outbox, with_live_flag
+from slicepost.delivery.isolation import render_isolated
+from slicepost.delivery.outbox import (
+    CHUNKS,
+    OUTBOX,
+    READY,
+    attachment_chunks,
+    compose_outbox,
+    openings,
+    with_live_flag,
+)
 from slicepost.delivery.senders import Sender
 from slicepost.functions.deliveries import FAILED, has_status, is_delivered, logged_error
 from slicepost.functions.times import whole_seconds
 from slicepost.rendering.html import DEFAULT_BRAND, Brand
-from slicepost.rendering.packages import render_packages
-from slicepost.reports.bursting import plan_burst
+from slicepost.rendering.packages import hand_out
 from slicepost.reports.catalog import STANDARD_REPORTS
 from slicepost.reports.definition import Report
 from slicepost.reports.subscriptions import FilterMode
 from slicepost.sources.namespaces import Namespace
 from slicepost.sources.storage import Folder, no_rows, output_folder, scratch_scope
-from slicepost.sources.tables import AUDIT_LOG, LIVE_ADDRESSES, RECIPIENTS
+from slicepost.sources.tables import LIVE_ADDRESSES, RECIPIENTS, WIDE_AUDIT_LOG
 from slicepost.sources.versions import Versions
 
 
@@ -70,7 +79,7 @@ class DistributionRun:
             return self.results()
         # Nothing is sent unless there is a table to log it in.
         audit = self.audit or self.tables
-        audit.create(AUDIT_LOG)
+        audit.create(WIDE_AUDIT_LOG)
         if not self.dry_run:
             self.send(sender)
         results = self.results()
@@ -82,16 +91,21 @@ class DistributionRun:
         versions = self._versions("plan")
         if not versions.committed():
             with scratch_scope(), versions.commit() as folder:
-                (folder / OUTBOX.name).write_documents(self._plan(folder))
+                self._plan(folder)
         return versions.latest(OUTBOX.name, no_rows(self.tables.spark, OUTBOX.schema))
 
+    def messages(self) -> DataFrame:
+        """Every message of the outbox, as ``CHUNKS`` from its first byte to its last."""
+        return openings(self.outbox()).union(self._chunks())
+
     def send(self, sender: Sender, only: Column | None = None) -> None:
         """Hand over the messages that have no outcome yet, or ``only`` some of them."""
         ready = has_status(READY) if only is None else has_status(READY) & only
         waiting = self.outbox().where(ready).join(self.outcomes(), "message_no", "anti")
         versions = self._versions("sending")
         with versions.commit() as folder:
-            outcomes = dispatch(waiting, sender, self.folder / "receipts", versions.attempts())
+            receipts = self.folder / "receipts"
+            outcomes = dispatch(waiting, self._chunks(), sender, receipts, versions.attempts())
             (folder / OUTCOMES.name).write(outcomes)
 
     def outcomes(self) -> DataFrame:
@@ -124,27 +138,34 @@ class DistributionRun:
         name = f"{self.run_time.astimezone(UTC):%Y%m%d%H%M%S}-{kind}-{self.filter_mode}"
         return Folder(self.tables.spark, self.state_dir) / name
 
-    def _plan(self, work: Folder) -> DataFrame:
+    def _plan(self, work: Folder) -> None:
         recipients = self.recipients
         if recipients is None:
             recipients = self.tables.read(RECIPIENTS).where("is_active")
         allowed = None if self.dry_run else self.tables.read(LIVE_ADDRESSES)
         gated = with_live_flag(recipients, allowed)
-        burst = plan_burst(gated, self.tables.read, self.reports, self.filter_mode)
-        packages = render_packages(burst, self.run_time, work / "large_files", self.brand)
-        return compose_outbox(packages, self.run_time, self.mail_from, uuid.uuid4().hex)
+        subscriptions, parts = render_isolated(
+            gated, self.tables.read, self.reports, self.filter_mode, work / "parts"
+        )
+        packages = hand_out(subscriptions, parts, self.run_time, self.brand)
+        composed = compose_outbox(
+            packages.recipients, self.run_time, self.mail_from, uuid.uuid4().hex
+        )
+        outbox = (work / OUTBOX.name).write_documents(composed)
+        if not self.dry_run:
+            (work / CHUNKS.name).write_documents(attachment_chunks(outbox, packages.files))
+
+    def _chunks(self) -> DataFrame:
+        return self._versions("plan").appended(CHUNKS.name, CHUNKS.schema)
 
     def _log(self, results: DataFrame, audit: Namespace) -> None:
         """Append the run's audit rows exactly once."""
         versions = self._versions("logging")
-        rows = audit_rows(results)
-        if versions.attempts():
-            # An earlier attempt stopped around its append, so any of the rows may be there.
-            this_run = F.col("delivered_at") == whole_seconds(F.lit(self.run_time))
-            rows = rows.exceptAll(audit.read(AUDIT_LOG).where(this_run))
+        # If an earlier attempt stopped around its append, any of the rows may be there.
+        this_run = F.col("delivered_at") == whole_seconds(F.lit(self.run_time))
+        maybe_logged = this_run if versions.attempts() else None
         with versions.commit():
-            if not rows.isEmpty():
-                audit.append(AUDIT_LOG, rows.hint("rebalance"))
+            append_to_log(audit, results, maybe_logged)
 
     def _versions(self, step: str) -> Versions:
         return Versions(self.folder / step)
@@ -169,13 +190,6 @@ def run_distribution(
     return DistributionRun(tables, run_time, state.path, dry_run, **options).execute(sender)
 
 
-def audit_rows(results: DataFrame) -> DataFrame:
-    """A run's results in the audit log's types. A count beyond 32 bits is logged as unknown."""
-    return results.select(
-        *(F.col(column.name).try_cast(column.dataType) for column in AUDIT_LOG.fields)
-    )
-
-
 def closing_figures() -> list[Column]:
     """The aggregates ``delivered``, ``failed`` and ``total`` of a run's rows."""
     return [

@@ -1,8 +1,7 @@
 """Senders: what a live run hands its messages to. The library itself opens no connection."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +10,25 @@ from slicepost.sources.storage import Folder
 from slicepost.sources.task_files import TaskFolder
 
 
-class Message(NamedTuple):
-    """One composed message. ``message_id`` stays the same when its run is restarted."""
+@dataclass
+class Message:
+    """One composed message. ``message_id`` stays the same when its run is restarted.
+
+    Its ``size`` bytes stream in as ``chunks``, which can be read once. A transport that cannot
+    stream takes the whole ``content`` instead, and should first refuse a size that is too large.
+    """
 
     message_id: str
     mail_from: str
     mail_to: str
-    content: bytes
+    size: int
     note: str | None
+    chunks: Iterable[bytes]
+
+    @property
+    def content(self) -> bytes:
+        self.chunks = [b"".join(self.chunks)]
+        return self.chunks[0]
 
 
 @dataclass(frozen=True)
@@ -46,7 +56,7 @@ def pickup_sender(folder: Folder) -> Sender:
 
     def send(message: Message) -> None:
         name = message.message_id.strip("<").partition("@")[0]
-        TaskFolder(location).write(f"{name}.eml", message.content)
+        TaskFolder(location).write_chunks(f"{name}.eml", message.chunks)
 
     return Sender(send)
 

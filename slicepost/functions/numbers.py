@@ -75,7 +75,8 @@ def plain_text(column: T.StructField) -> Sql:
         return text
     size = f"abs({value})"
     has_exponent = f"({size} >= 1E7 AND {size} < double('inf')) OR ({size} < 1E-3 AND {size} > 0)"
-    return f"if({has_exponent}, format_number({value}, {_PLAIN_PATTERN}), {text})"
+    spelled = f"if({size} < 1E16, format_number({value}, {_PLAIN_PATTERN}), {_huge_text(value)})"
+    return f"if({has_exponent}, {spelled}, {text})"
 
 
 def cell_text(column: T.StructField, style: NumberStyle | None = None) -> Sql:
@@ -131,6 +132,16 @@ def format_exact(total: Sql, count: Sql, style: NumberStyle) -> Sql:
     return style.with_unit(style.digits(rounded, places))
 
 
+def _huge_text(value: Sql) -> Sql:
+    """A double from 1E16 on, for which the JVM may print more digits than are needed."""
+    *shorter, longest = (f"format_string('%.{places}e', abs({value}))" for places in (14, 15, 16))
+    choices = " ".join(f"WHEN double({text}) THEN {text}" for text in shorter)
+    shortest = f"CASE abs({value}) {choices} ELSE {longest} END"
+    digits = f"replace(substring_index({shortest}, 'e', 1), '.')"
+    length = f"int(substring_index({shortest}, '+', -1)) + 1"
+    return f"concat(if({value} < 0, '-', ''), rpad({digits}, {length}, '0'), '.0')"
+
+
 def _is_no_tie(value: Sql, below: float = 1e13) -> Sql:
     """Whether no rounding error in ``value`` could have changed its nearest whole number."""
     return f"(abs({value}) < {below}D AND abs({value} - rint({value})) < 0.49D)"

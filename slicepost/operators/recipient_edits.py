@@ -187,10 +187,12 @@ def apply_all(config: DataFrame, requests: DataFrame) -> DataFrame:
     )
     last_set = F.coalesce(F.greatest("at_birth", "by_update", by_bulk)["is_active"], "is_active")
     values = {name: F.coalesce(f"new_{name}", name) for name in _TEXT_FIELDS}
+    deletes = requests.where(asks_for(DELETE)).select("recipient_id", F.lit(True).alias("deleted"))
+    stacked = union_all([updates, toggles, deletes])
+    merged = (F.max(name).alias(name) for name in stacked.drop("recipient_id").columns)
     return (
-        delete(rows, requests)
-        .transform(lookup, updates, "recipient_id", "left")
-        .transform(lookup, toggles, "recipient_id", "left")
+        lookup(rows, stacked.groupBy("recipient_id").agg(*merged), "recipient_id", "left")
+        .where("deleted IS NULL")
         .withColumns({**values, "is_active": flipped(last_set, F.zeroifnull("toggles"))})
         .select(RECIPIENTS.columns)
     )

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicepost.operators.joins import lookup, union_all
+from slicepost.operators.joins import fan_out, lookup, union_all
 from slicepost.operators.ordering import Running, in_order, running_max, running_sum
 from slicepost.operators.recipient_edits import (
     DELETE,
@@ -78,15 +78,14 @@ def _events(recipients: DataFrame, timeline: DataFrame) -> DataFrame:
     bulks = timeline.where(sets_all())
     setting = ["step", "requested_at", "is_active"]
     own = timeline.where(asks_for(UPDATE, TOGGLE))
-    repeats = own.select("recipient_id", (F.col("bulks") + 1).alias("bulks")).join(
-        bulks.where(~F.col("reverses")).select("bulks", *setting), "bulks"
-    )
+    awaiting = own.select("recipient_id", (F.col("bulks") + 1).alias("bulks"))
+    repeats = fan_out(awaiting, bulks.where("NOT reverses").select("bulks", *setting), ["bulks"])
     lived_through = F.coalesce("end.reversals", bulks.agg(F.count_if("reverses")).scalar())
-    reversals = (
-        recipients.withColumn("reversals", lived_through)
-        .select("recipient_id", F.explode(F.sequence(F.lit(0), "reversals")).alias("reversals"))
-        .join(bulks.where("reverses").select("reversals", *setting), "reversals")
+    witnesses = recipients.withColumn("reversals", lived_through).select(
+        "recipient_id", F.explode(F.sequence(F.lit(0), "reversals")).alias("reversals")
     )
+    reversing = bulks.where("reverses").select("reversals", *setting)
+    reversals = fan_out(witnesses, reversing, ["reversals"])
     events = union_all(
         [
             recipients.select("recipient_id", F.lit(0).alias("step"), "first.*"),

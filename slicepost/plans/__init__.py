@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes a session and a ``Source``, and returns a DataFrame.
 
 A job that writes takes an ``output_dir``, and uses a fresh folder under ``spark.checkpoint.dir``
-without one. No job changes its source tables.
+without one. A source that is given as a path is never changed. Given a ``Namespace`` and no
+``output_dir``, the jobs that edit recipients or load the feed commit there for the next run.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, under the job's
 name in capitals. The tests hold the two against each other.

@@ -1,5 +1,7 @@
 """Questions that a compliance inquiry asks about who was sent what."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from slicepost.operators.graphs import connected_components
 from slicepost.operators.joins import fan_out, lookup, union_all
 from slicepost.operators.ordering import with_position
 from slicepost.operators.recipient_edits import DELETE, asks_for
-from slicepost.plans.common import active_burst
-from slicepost.reports.bursting import SLICE_KEY, SlicedReport, slice_sizes
-from slicepost.reports.catalog import PORTFOLIO_SUMMARY
+from slicepost.plans.common import read_active
+from slicepost.reports.bursting import SLICE_KEY, SlicedReport, Slicer, slice_sizes
+from slicepost.reports.catalog import PORTFOLIO_SUMMARY, STANDARD_REPORTS
 from slicepost.reports.definition import SLICE
 from slicepost.reports.subscriptions import FilterMode, is_served_by
 from slicepost.sources.namespaces import Source, open_namespace, read_table
@@ -22,8 +24,10 @@ from slicepost.sources.tables import AUDIT_LOG, PORTFOLIOS, RECIPIENTS, REQUESTS
 
 def filter_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Compare what the standard run sends each recipient with what their conditions allow."""
-    burst = active_burst(spark, source, mode=FilterMode.FILTERS, one_pass=True)
-    sizes = slice_sizes(open_namespace(spark, source).read)
+    read = open_namespace(spark, source).read
+    everyone = Slicer.of(read_active(spark, source), STANDARD_REPORTS, FilterMode.FILTERS, True)
+    listing = replace(everyone, subscriptions=everyone.subscriptions.where("from_stored_list"))
+    burst, sizes = listing.burst(read, STANDARD_REPORTS), slice_sizes(read)
 
     def allowed_by_region(sliced: SlicedReport) -> DataFrame:
         region = F.col(sliced.report.burst_column).alias("filter_value")
@@ -35,7 +39,6 @@ def filter_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     sent, allowed, both = (F.zeroifnull(name) for name in ("row_count", "allowed", "both"))
     return (
         burst.served()
-        .where("from_stored_list")
         .transform(lookup, totals, SLICE_KEY, "left")
         .transform(lookup, by_region, [*SLICE_KEY, "filter_value"], "left")
         .transform(lookup, sizes, ["report_type", "filter_value"], "left")

@@ -18,12 +18,11 @@ from slicepost.rendering.csv_folders import read_csv_folders, write_csv_folders
 from slicepost.rendering.html import BODY_ROWS, html_documents, shown_rows
 from slicepost.rendering.packages import render_packages
 from slicepost.rendering.parts import render_parts
-from slicepost.rendering.pdf import PAGES_PER_VOLUME, pdf_documents
+from slicepost.rendering.pdf import PAGES_PER_CHUNK, pdf_documents
 from slicepost.reports.bursting import SLICE_KEY, SlicedReport, plan_burst
 from slicepost.reports.catalog import PORTFOLIO_SUMMARY, STANDARD_REPORTS
 from slicepost.reports.definition import SLICE, Report
 from slicepost.reports.subscriptions import is_served_by, sliced_value
-from slicepost.settings import MAX_ATTACHMENT_BYTES
 from slicepost.sources.namespaces import Source, open_namespace, read_table
 from slicepost.sources.storage import materialize, output_folder
 from slicepost.sources.tables import PORTFOLIOS, Table
@@ -142,25 +141,23 @@ def pdf_attachments(
     source: Source,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    pages_per_volume: int = PAGES_PER_VOLUME,
+    pages_per_chunk: int = PAGES_PER_CHUNK,
 ) -> DataFrame:
     """Write the whole report as PDF for every active recipient whose format is PDF.
 
-    There is one row per recipient and volume. All but very long reports have a single volume.
+    Returns the table ``documents``, with a row for each. Its file is the ``content`` of its rows in
+    the table ``chunks`` beside it, in the order of ``chunk_no``.
     """
-    burst = active_burst(spark, source, only_format=PDF)
-    files = pdf_documents(burst, run_time, pages_per_volume).select(
-        "recipient_id",
-        "report_type",
-        "filter_value",
-        "row_count",
-        "volume",
-        "volumes",
-        "pages",
-        F.length("pdf").cast("long").alias("pdf_bytes"),
-        "pdf",
+    files = pdf_documents(active_burst(spark, source, only_format=PDF), run_time, pages_per_chunk)
+    target = output_folder(spark, "pdf", output_dir)
+    chunks = (target / "chunks").write_documents(
+        files.chunks.withColumn("size", F.length("content"))
+    )
+    sizes = chunks.groupBy("document_no").agg(F.sum("size").alias("pdf_bytes"))
+    described = "recipient_id", "report_type", "filter_value", "row_count", "pages", "document_no"
+    return (target / "documents").write(
+        files.documents.join(sizes, "document_no").select(*described, "pdf_bytes")
     )
-    return output_folder(spark, "pdf", output_dir).write_documents(files)
 
 
 def report_folder_export(
@@ -195,7 +192,7 @@ def payload_sizes(
     """The size in bytes of each active recipient's rendered body and attachment."""
     work = output_folder(spark, "payloads", output_dir)
     packages = render_packages(active_burst(spark, source), run_time, work)
-    return packages.where(F.col("error_message").isNull()).select(
+    return packages.recipients.where(F.col("error_message").isNull()).select(
         "recipient_id",
         "report_type",
         "format",
@@ -207,7 +204,7 @@ def payload_sizes(
 
 
 def attachment_preflight(spark: SparkSession, source: Source) -> DataFrame:
-    """Say before a run whose file would be attached, stored in a folder, or too large for a sheet.
+    """Say before a run how large each CSV file will be, and which workbooks exceed a sheet.
 
     Sizes are exact, but nothing is sorted or written.
     """
@@ -220,11 +217,8 @@ def attachment_preflight(spark: SparkSession, source: Source) -> DataFrame:
         return figures.select(*SLICE_KEY, "row_count", size.alias("size"))
 
     csv_bytes = F.when(F.col("format") == CSV, F.col("size"))
-    outcome = (
-        F.when(csv_bytes > MAX_ATTACHMENT_BYTES.get(spark), "stored")
-        .when((F.col("format") == EXCEL) & workbook.exceeds_sheet(), "too_large")
-        .otherwise("attached")
-    )
+    too_large = (F.col("format") == EXCEL) & workbook.exceeds_sheet()
+    outcome = F.when(too_large, "too_large").otherwise("attached")
     return lookup(burst.served(), burst.across_reports(sizes), SLICE_KEY).select(
         "recipient_id",
         "report_type",
@@ -240,7 +234,7 @@ def cell_formatting(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the standard reports as the texts that its table cells show."""
 
     def cells(report: Report) -> DataFrame:
-        rows = report.shape(read_table(spark, source, report.source))
+        rows = report.rows(read_table(spark, source, report.source))
         texts = F.array(*(F.expr(cell_text(column)) for column in rows.schema))
         return rows.select(F.lit(report.name).alias("report_type"), texts.alias("cells"))
 

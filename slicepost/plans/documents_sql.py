@@ -128,8 +128,7 @@ files AS (
     FROM ({CSV_ATTACHMENTS}) GROUP BY ALL
 )
 SELECT recipient_id, s.report_type, s.filter_value, s.format, row_count, csv_bytes,
-    CASE WHEN csv_bytes > 25 * 1024 * 1024 THEN 'stored'
-        WHEN s.format = 'Excel' AND row_count > 1048575 THEN 'too_large'
+    CASE WHEN s.format = 'Excel' AND row_count > 1048575 THEN 'too_large'
         ELSE 'attached' END AS outcome
 FROM sized s LEFT JOIN files f ON f.report_type = s.report_type AND f.format = s.format
     AND f.filter_value IS NOT DISTINCT FROM s.filter_value

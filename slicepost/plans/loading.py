@@ -17,7 +17,13 @@ from slicepost.reports.bursting import plan_burst
 from slicepost.reports.catalog import PORTFOLIO_SUMMARY
 from slicepost.reports.subscriptions import is_served_by
 from slicepost.sources.archive import DAY, AuditArchive, with_day
-from slicepost.sources.namespaces import CatalogNamespace, Source, open_namespace, read_table
+from slicepost.sources.namespaces import (
+    CatalogNamespace,
+    Source,
+    open_namespace,
+    open_to_change,
+    read_table,
+)
 from slicepost.sources.storage import materialize, output_folder
 from slicepost.sources.tables import (
     AUDIT_LOG,
@@ -27,7 +33,7 @@ from slicepost.sources.tables import (
     RECIPIENTS,
     Table,
 )
-from slicepost.sources.versions import Versions
+from slicepost.sources.versions import APPEND
 
 LOADED_TABLES = (RECIPIENTS, PORTFOLIOS, COLLECTIONS)
 REPORT_TABLES = (*LOADED_TABLES, AUDIT_LOG)
@@ -68,6 +74,35 @@ def table_bootstrap(spark: SparkSession, source: Source, namespace: str | None =
     return union_all(map(profile, REPORT_TABLES)).withColumn("loadable", loadable)
 
 
+def data_dictionary(spark: SparkSession, source: Source, namespace: str | None = None) -> DataFrame:
+    """Load the four report tables with their comments, and describe every stored column."""
+    target = _catalog(spark, namespace)
+    target.create(*REPORT_TABLES)
+
+    def describe(table: Table) -> DataFrame:
+        target.append(table, read_table(spark, source, table))
+        stored, entry = spark.table(target.qualified(table)), spark.catalog.getTable(
+            target.qualified(table)
+        )
+        columns = [
+            F.struct(
+                F.lit(entry.name).alias("table_name"),
+                F.lit(column.name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(column.dataType.simpleString()).alias("data_type"),
+                F.lit(entry.description).cast("string").alias("table_comment"),
+                F.lit(column.metadata.get("comment")).cast("string").alias("column_comment"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(column.name)).alias("null_rows"),
+                F.count_distinct(column.name).alias("distinct_values"),
+            )
+            for position, column in enumerate(stored.schema, start=1)
+        ]
+        return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return union_all(map_concurrently(spark, describe, REPORT_TABLES))
+
+
 def table_scan(spark: SparkSession, source: Source, table: Table = PORTFOLIOS) -> DataFrame:
     """Read a table by its name, with its declared columns and types."""
     return read_table(spark, source, table)
@@ -94,18 +129,19 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def portfolio_feed_load(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: Source | None = None
 ) -> DataFrame:
-    """Append the feed's good lines to a copy of the portfolios, and quarantine the rest.
+    """Append the feed's good lines to the portfolios, and quarantine the rest.
 
-    Returns the verdict on each line. Lines are recorded in the same commit as their rows, so
-    running again with the same ``output_dir`` appends none twice.
+    The feed is read from ``inbox`` if it is not in the source. Returns the verdict on each line.
+    Lines are recorded in the same commit as their rows, so loading again appends none twice.
     """
-    versions = Versions(output_folder(spark, "portfolio-load", output_dir))
-    if not versions.committed():
-        versions.publish({PORTFOLIOS.name: read_table(spark, source, PORTFOLIOS)})
+    tables = open_to_change(spark, source, PORTFOLIOS, output_dir)
+    versions = tables.versions(PORTFOLIOS)
+    if tables is not source and not versions.committed():
+        versions.publish({PORTFOLIOS.name: tables.read(PORTFOLIOS)})
 
-    checked = feed.check_lines(read_table(spark, source, PORTFOLIO_FEED))
+    checked = feed.check_lines(read_table(spark, inbox or source, PORTFOLIO_FEED))
     loaded = versions.appended("lines", checked.select("line_id").schema)
     fresh = checked.join(loaded, "line_id", "anti")
     versions.publish(
@@ -113,7 +149,8 @@ def portfolio_feed_load(
             PORTFOLIOS.name: feed.accepted_lines(fresh).select(PORTFOLIOS.columns),
             "quarantine": feed.rejected_lines(fresh),
             "lines": fresh.select("line_id"),
-        }
+        },
+        APPEND,
     )
 
     accepted = F.col("bad_column").isNull().alias("accepted")
@@ -121,13 +158,21 @@ def portfolio_feed_load(
 
 
 def portfolio_feed_upsert(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: Source | None = None
 ) -> DataFrame:
     """Write the portfolios with the feed merged in, the latest good line of each key winning."""
-    checked = feed.check_lines(read_table(spark, source, PORTFOLIO_FEED))
-    merged = feed.upsert(read_table(spark, source, PORTFOLIOS), feed.latest_per_key(checked))
-    versions = Versions(output_folder(spark, "portfolio-merge", output_dir))
-    versions.publish({PORTFOLIOS.name: merged, "quarantine": feed.rejected_lines(checked)})
+    tables = open_to_change(spark, source, PORTFOLIOS, output_dir)
+    checked = feed.check_lines(read_table(spark, inbox or source, PORTFOLIO_FEED))
+    merged = feed.upsert(tables.read(PORTFOLIOS), feed.latest_per_key(checked))
+    versions, lines = tables.versions(PORTFOLIOS), checked.select("line_id")
+    fresh = checked.join(versions.appended("lines", lines.schema), "line_id", "anti")
+    versions.publish(
+        {
+            PORTFOLIOS.name: merged,
+            "quarantine": feed.rejected_lines(fresh),
+            "lines": fresh.select("line_id"),
+        }
+    )
     return versions.latest(PORTFOLIOS.name, merged)
 
 

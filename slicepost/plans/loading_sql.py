@@ -1,6 +1,7 @@
 """The results of the loading jobs, in DuckDB SQL."""
 
 from slicepost.plans.common_sql import ACTIVE, PORTFOLIO_COLUMNS, is_date, is_number
+from slicepost.plans.loading import REPORT_TABLES
 
 TABLE_ROW_COUNTS = """
 SELECT 'recipient_config' AS table_name, count(*) AS row_count FROM recipient_config
@@ -10,13 +11,22 @@ UNION ALL SELECT 'collection_report', count(*) FROM collection_report
 
 SETUP_AND_LOAD = TABLE_ROW_COUNTS
 
+DATA_DICTIONARY_FIGURES = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, {position} AS position,
+        count(*) AS row_count, count(*) - count({name}) AS null_rows,
+        count(DISTINCT {name}) AS distinct_values
+    FROM {table.name}"""
+    for table in REPORT_TABLES
+    for position, name in enumerate(table.columns, start=1)
+)
+
 TABLE_SCAN = "SELECT * FROM portfolio_data"
 
 TABLE_LOAD = "SELECT * FROM collection_report"
 
 _KEY = "region, client_name, portfolio_type, month_date"
 
-_FEED = f"""
+FEED = f"""
 lines AS (
     SELECT DISTINCT *, CASE
         WHEN region IS NULL THEN 'region'
@@ -52,15 +62,15 @@ merged AS (
 )"""
 
 PORTFOLIO_FEED_LOAD = f"""
-WITH {_FEED}
+WITH {FEED}
 SELECT line_id, bad_column IS NULL AS accepted, bad_column, good.* EXCLUDE (line_id, sent_at)
 FROM lines LEFT JOIN good USING (line_id)
 """
 
-PORTFOLIO_FEED_UPSERT = f"WITH {_FEED} SELECT * FROM merged"
+PORTFOLIO_FEED_UPSERT = f"WITH {FEED} SELECT * FROM merged"
 
 CHANGED_REPORT_REFRESH = f"""
-WITH {_FEED}, {ACTIVE}
+WITH {FEED}, {ACTIVE}
 SELECT recipient_id, filter_value,
     (SELECT count(*) FROM winners t WHERE t.region = filter_value) AS changed_keys,
     (SELECT count(*) FROM portfolio_data t WHERE t.region = filter_value) AS rows_before,

@@ -1,11 +1,11 @@
 """Reading and editing the recipient config.
 
-An edit publishes the new config as a version under ``output_dir``, together with the requests that
-it set aside. Until that version is complete, readers keep seeing the one before. An
-``EditedNamespace`` over that folder gives the result to the next edit and to the runs.
+An edit takes its requests from the source, or from an ``inbox`` apart. It publishes the new config
+as a version, together with a journal of the requests and those that it set aside. Until that
+version is complete, readers keep seeing the one before. No request is ever applied twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicepost.functions import filters
@@ -14,8 +14,8 @@ from slicepost.operators.joins import union_all
 from slicepost.operators.ordering import with_rank
 from slicepost.operators.recipient_history import version_history
 from slicepost.plans.common import read_active
-from slicepost.sources.namespaces import Source, read_table
-from slicepost.sources.storage import output_folder
+from slicepost.sources.namespaces import Source, open_to_change, read_table
+from slicepost.sources.storage import no_rows, output_folder
 from slicepost.sources.tables import RECIPIENTS, REQUESTS, STRING
 from slicepost.sources.versions import Versions
 
@@ -90,73 +90,69 @@ def default_filters(spark: SparkSession, source: Source) -> DataFrame:
     return filled.select("request_id", "filter_column", "filter_value", "filters").distinct()
 
 
-def add_recipients(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def add_recipients(
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: Source | None = None
+) -> DataFrame:
     """Add the requested recipients under the next free ids. Incomplete requests are set aside."""
-    config, requests = _config_and_requests(spark, source)
-    return _publish(edits.add(config, requests), output_dir, edits.invalid_creates(requests))
+    edit = _Edit(spark, source, output_dir, inbox, edits.asks_for(edits.CREATE))
+    return edit.publish(edits.add(edit.config, edit.requests), edits.invalid_creates(edit.requests))
 
 
 def patch_recipients(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: Source | None = None
 ) -> DataFrame:
     """Apply partial updates, and flag the rows that they ``changed``."""
-    patched = edits.patch(*_config_and_requests(spark, source))
-    _publish(patched, output_dir)
-    return patched
+    edit = _Edit(spark, source, output_dir, inbox, edits.asks_for(edits.UPDATE))
+    return edit.publish(edits.patch(edit.config, edit.requests))
 
 
 def delete_recipients(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: Source | None = None
 ) -> DataFrame:
     """Remove the recipients that delete requests name. Their audit history stays."""
-    return _publish(edits.delete(*_config_and_requests(spark, source)), output_dir)
+    edit = _Edit(spark, source, output_dir, inbox, edits.asks_for(edits.DELETE))
+    not_found = edits.without_target(edit.requests, edit.config)
+    return edit.publish(edits.delete(edit.config, edit.requests), not_found)
 
 
 def toggle_recipients(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: Source | None = None
 ) -> DataFrame:
     """Flip recipients between active and inactive. Toggles of unknown ids are set aside."""
-    config, requests = _config_and_requests(spark, source)
-    toggled = edits.toggle(config, requests)
-    not_found = edits.without_target(requests.where(edits.asks_for(edits.TOGGLE)), config)
-    _publish(toggled, output_dir, not_found)
-    return toggled
+    edit = _Edit(spark, source, output_dir, inbox, edits.asks_for(edits.TOGGLE))
+    not_found = edits.without_target(edit.requests, edit.config)
+    return edit.publish(edits.toggle(edit.config, edit.requests), not_found)
 
 
 def set_all_active(
-    spark: SparkSession, source: Source, output_dir: str | None = None, active: bool | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    active: bool | None = None,
+    inbox: Source | None = None,
 ) -> DataFrame:
     """Set every recipient to ``active``, or else to the value of the last bulk toggle."""
-    config, requests = _config_and_requests(spark, source)
-    value = edits.last_bulk_setting(requests)["is_active"] if active is None else F.lit(active)
-    updated = edits.set_all(config, value)
-    _publish(updated, output_dir)
-    return updated
+    edit = _Edit(spark, source, output_dir, inbox, edits.sets_all() if active is None else None)
+    value = edits.last_bulk_setting(edit.requests)["is_active"] if active is None else F.lit(active)
+    return edit.publish(edits.set_all(edit.config, value))
 
 
 def apply_recipient_requests(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: Source | None = None
 ) -> DataFrame:
     """Merge the whole queue of requests into the config, as if one after another.
 
-    Every request is journalled in the same commit as its effect. Running again with the same
-    ``output_dir`` continues from that config with the requests that have arrived since, and never
+    Running again continues from that config with the requests that have arrived since, and never
     reuses an id.
     """
-    original, requests = _config_and_requests(spark, source)
-    versions = Versions(output_folder(spark, "config", output_dir))
-    config = versions.latest(RECIPIENTS.name, original)
-    journal = versions.appended(_JOURNAL, REQUESTS.schema.add("reason", STRING))
-    applies = F.col("reason").isNull()
-
-    deleted = journal.where(applies & edits.asks_for(edits.DELETE))
-    taken = union_all(rows.select("recipient_id") for rows in (config, deleted))
-    fresh = requests.join(journal.select("request_id"), "request_id", "anti")
-    with versions.commit() as version:
-        screened = (version / _JOURNAL).write(edits.screen(config, fresh, taken))
+    edit, applies = _Edit(spark, source, output_dir, inbox, F.lit(True)), F.col("reason").isNull()
+    deleted = edit.journal.where(applies & edits.asks_for(edits.DELETE))
+    taken = union_all(rows.select("recipient_id") for rows in (edit.config, deleted))
+    with edit.versions.commit() as version:
+        screened = (version / _JOURNAL).write(edits.screen(edit.config, edit.requests, taken))
         (version / SET_ASIDE).write(screened.where(~applies))
-        merged = (version / RECIPIENTS.name).write(edits.apply_all(config, screened.where(applies)))
-    return merged.drop("filters")
+        merged = edits.apply_all(edit.config, screened.where(applies))
+        return (version / RECIPIENTS.name).write(merged).drop("filters")
 
 
 def recipient_versions(
@@ -172,12 +168,34 @@ def _config_and_requests(spark: SparkSession, source: Source) -> tuple[DataFrame
     return read_table(spark, source, RECIPIENTS), read_table(spark, source, REQUESTS)
 
 
-def _publish(
-    config: DataFrame, output_dir: str | None, set_aside: DataFrame | None = None
-) -> DataFrame:
-    tables = {RECIPIENTS.name: config.select(RECIPIENTS.columns)}
-    if set_aside is not None:
-        tables[SET_ASIDE] = set_aside
-    versions = Versions(output_folder(config.sparkSession, "config", output_dir))
-    versions.publish(tables)
-    return versions.latest(RECIPIENTS.name, tables[RECIPIENTS.name])
+class _Edit:
+    """The ``config`` as it stands, and the ``wanted`` ``requests`` not yet in its ``journal``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output_dir: str | None,
+        inbox: Source | None,
+        wanted: Column | None,
+    ):
+        tables = open_to_change(spark, source, RECIPIENTS, output_dir)
+        self.versions, self.config = tables.versions(RECIPIENTS), tables.read(RECIPIENTS)
+        self.journal = self.versions.appended(_JOURNAL, REQUESTS.schema.add("reason", STRING))
+        self.requests = no_rows(spark, REQUESTS.schema)
+        if wanted is not None:
+            queue = read_table(spark, inbox or source, REQUESTS).where(wanted)
+            self.requests = queue.join(self.journal.select("request_id"), "request_id", "anti")
+
+    def publish(self, config: DataFrame, set_aside: DataFrame | None = None) -> DataFrame:
+        """Commit the new ``config``, which may have further columns, and return it."""
+        tables = {RECIPIENTS.name: config.select(RECIPIENTS.columns), _JOURNAL: self.requests}
+        if set_aside is not None:
+            reasons = set_aside.select("request_id", "reason")
+            tables |= {
+                SET_ASIDE: set_aside,
+                _JOURNAL: self.requests.join(reasons, "request_id", "left"),
+            }
+        self.versions.publish(tables)
+        is_plain = config.columns == RECIPIENTS.columns
+        return self.versions.latest(RECIPIENTS.name, config) if is_plain else config

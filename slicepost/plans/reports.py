@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicepost.concurrency import map_concurrently
-from slicepost.delivery.run import run_distribution
 from slicepost.operators.joins import lookup, union_all
 from slicepost.operators.ordering import with_position
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import active_burst, read_active
 from slicepost.rendering.html import BODY_ROWS, html_documents, is_shaded, shown_rows
+from slicepost.rendering.packages import render_packages
 from slicepost.reports.bursting import SLICE_KEY, SlicedReport, plan_burst, slice_sizes
 from slicepost.reports.catalog import (
     CLIENT_EXPOSURE,
@@ -23,7 +23,7 @@ from slicepost.reports.catalog import (
 )
 from slicepost.reports.definition import SLICE, Report
 from slicepost.reports.subscriptions import is_served_by
-from slicepost.sources.namespaces import FolderNamespace, Source, open_namespace, read_table
+from slicepost.sources.namespaces import Source, open_namespace, read_table
 from slicepost.sources.storage import output_folder
 from slicepost.sources.tables import SUPPLIERS
 
@@ -66,7 +66,7 @@ def report_percentages(spark: SparkSession, source: Source) -> DataFrame:
     """Each row's recovery or closure percentage, which is null where its divisor is 0."""
     percentages = {PORTFOLIO_SUMMARY: "recovery_pct", COLLECTION_REPORT: "closure_pct"}
     return union_all(
-        report.shape(read_table(spark, source, report.source)).select(
+        report.rows(read_table(spark, source, report.source)).select(
             F.lit(report.name).alias("report_type"),
             "region",
             "month_date",
@@ -126,23 +126,17 @@ def client_exposure_reports(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Serve a third report type, exposure by client, through the unchanged dry run.
+    """Serve a third report type, exposure by client, through the renderers of every run.
 
-    Returns each recipient's report rows with the report's two KPIs.
+    Writes the bodies and files, and returns each recipient's report rows with the two KPIs.
     """
-    tables = open_namespace(spark, source)
-    output = output_folder(spark, "client-exposure", output_dir)
-    recipients = read_active(spark, source).where(is_served_by([CLIENT_EXPOSURE]))
-    run_distribution(
-        tables,
-        run_time,
-        reports=[CLIENT_EXPOSURE],
-        recipients=recipients,
-        state_dir=output.path,
-        audit=FolderNamespace(spark, output.path),
+    output, burst = output_folder(spark, "client-exposure", output_dir), active_burst(
+        spark, source, [CLIENT_EXPOSURE]
     )
+    packages = render_packages(burst, run_time, output).recipients
+    (output / "bodies").write_documents(packages.where(is_served_by([CLIENT_EXPOSURE])).drop(SLICE))
 
-    (sliced,) = plan_burst(recipients, tables.read, [CLIENT_EXPOSURE]).reports
+    (sliced,) = burst.reports
     kpis = sliced.figures().select(SLICE, "report_clients", "report_outstanding")
     rows = sliced.in_order(kpis).number("position").rows()
     return sliced.per_recipient(rows, "recipient_id", "filter_value").select(
@@ -152,10 +146,10 @@ def client_exposure_reports(
         "position",
         "client_name",
         "portfolios",
-        F.col("outstanding_eur").cast("double"),
-        F.col("collected_eur").cast("double"),
+        "outstanding_eur",
+        "collected_eur",
         "report_clients",
-        F.col("report_outstanding").cast("double"),
+        "report_outstanding",
     )
 
 
@@ -193,7 +187,7 @@ def _numbered(spark: SparkSession, source: Source, report: Report, value: str |
     facts = read_table(spark, source, report.source)
     if value is not None:
         facts = facts.where(F.col(report.burst_column) == value)
-    rows = report.shape(facts)
+    rows = report.rows(facts)
     numbered = with_position(rows, [report.burst_column], report.order(rows))
     return numbered.select("position", *rows.columns)
 

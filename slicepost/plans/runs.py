@@ -9,23 +9,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicepost.concurrency import map_concurrently
+from slicepost.delivery.audit_log import read_exact_log
+from slicepost.delivery.inspection import BODY, carried_rows
 from slicepost.delivery.outbox import READY, with_live_flag
-from slicepost.delivery.run import DistributionRun, closing_figures
+from slicepost.delivery.run import DistributionRun, closing_figures, run_distribution
 from slicepost.delivery.senders import accepting_sender, refusing_sender
 from slicepost.functions import deliveries
 from slicepost.functions.deliveries import CSV, DRY_RUN, EXCEL, FAILED, SUCCESS, has_status
-from slicepost.functions.times import start_of_day, utc_date
+from slicepost.functions.times import start_of_day, utc_date, whole_seconds
 from slicepost.operators.joins import lookup, null_safe_join
 from slicepost.plans import DEFAULT_RUN_TIME
 from slicepost.plans.common import read_active
+from slicepost.plans.loading import LOADED_TABLES, portfolio_feed_load
+from slicepost.plans.recipients import apply_recipient_requests
 from slicepost.rendering.mime import safe_file_name
 from slicepost.rendering.workbook import exceeds_sheet
 from slicepost.reports.bursting import slice_sizes
-from slicepost.reports.catalog import STANDARD_REPORTS
+from slicepost.reports.catalog import COUNTERPARTS, STANDARD_REPORTS
+from slicepost.reports.drills import FAULTY_REPORTS
 from slicepost.reports.subscriptions import FilterMode, is_served_by
 from slicepost.sources.namespaces import FolderNamespace, Source, open_namespace, read_table
 from slicepost.sources.storage import materialize, output_folder
-from slicepost.sources.tables import AUDIT_LOG, LIVE_ADDRESSES, MAIL_REJECTIONS
+from slicepost.sources.tables import (
+    AUDIT_LOG,
+    LIVE_ADDRESSES,
+    MAIL_REJECTIONS,
+    WIDE_AUDIT_LOG,
+    Table,
+)
 
 
 def distribution_run(
@@ -158,6 +170,89 @@ def distribution_catch_up(
     )
 
 
+def daily_cycle(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """A whole day in a copy of the tables: load the feed, apply the requests, then run dry.
+
+    The three steps share nothing but the namespace, and each can be repeated safely.
+    """
+    day = FolderNamespace(spark, output_folder(spark, "day", output_dir).path)
+
+    def copy(table: Table) -> None:
+        if not day.stored_schema(table):
+            day.append(table, read_table(spark, source, table))
+
+    map_concurrently(spark, copy, LOADED_TABLES)
+    changes = portfolio_feed_load, apply_recipient_requests
+    map_concurrently(spark, lambda change: change(spark, day, inbox=source), changes)
+    run_distribution(day, run_time, state_dir=f"{day.path}/_runs")
+    logged = read_exact_log(day).where(F.col("delivered_at") == whole_seconds(F.lit(run_time)))
+    return logged.select(
+        "recipient_id",
+        "recipient_name",
+        "email",
+        "report_type",
+        "region_filter",
+        "format",
+        "row_count",
+        "status",
+    )
+
+
+def report_failure_isolation(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """A failure drill: a dry run with two more reports that raise, which must fail nobody else."""
+    reports = [*STANDARD_REPORTS, *FAULTY_REPORTS]
+    run = _rehearsal(spark, source, output_dir, run_time, reports=reports)
+    run.execute()
+    return run.audit.read(AUDIT_LOG).select(
+        "recipient_id",
+        "report_type",
+        "region_filter",
+        "format",
+        "status",
+        "row_count",
+        "file_size_bytes",
+        "error_message",
+    )
+
+
+def mail_content_audit(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Store the mail of a live run unsent, open every message, and count what it really carries."""
+    run = _for_allowed_recipients(spark, source, output_dir, run_time)
+    fields = {
+        name: [own[name] for own in COUNTERPARTS.values()] for name in ("name", "collected_eur")
+    }
+    in_body, attached = (
+        f"FILTER (WHERE part {sign} '{BODY}' AND line_no > 0)" for sign in ("=", "!=")
+    )
+    figures = [
+        f"coalesce(max(nullif(part, '{BODY}')), 'none') AS attachment",
+        f"int(count(*) {in_body}) AS body_rows",
+        f"count(*) {attached} AS attached_rows",
+        f"max(region) {attached} AS attached_region",
+        f"sum(try_cast(collected_eur AS DOUBLE)) {attached} AS attached_collected",
+        f"sum(length(name)) {attached} AS name_chars",
+    ]
+    rows = carried_rows(run.messages(), {"region": ["region"], **fields})
+    found = rows.groupBy("message_no").agg(*map(F.expr, figures))
+    addressed = run.outbox().select("message_no", "recipient_id", "email", "report_type")
+    return addressed.join(found, "message_no").drop("message_no")
+
+
 def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The figures that a live run closes with, worked out without rendering anything."""
     tables = open_namespace(spark, source)
@@ -185,9 +280,7 @@ def outbox(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Compose the mail of every allowed recipient into an outbox, and send none of it."""
-    allowed = read_table(spark, source, LIVE_ADDRESSES).select("email").distinct()
-    recipients = lookup(read_active(spark, source), allowed, "email", "semi")
-    run = _rehearsal(spark, source, output_dir, run_time, dry_run=False, recipients=recipients)
+    run = _for_allowed_recipients(spark, source, output_dir, run_time)
     messages = run.outbox().where(has_status(READY))
     return messages.select(
         "delivery_id",
@@ -309,6 +402,14 @@ def _rehearsal(
     return replace(run, audit=FolderNamespace(spark, output))
 
 
+def _for_allowed_recipients(
+    spark: SparkSession, source: Source, output_dir: str | None, run_time: datetime
+) -> DistributionRun:
+    allowed = read_table(spark, source, LIVE_ADDRESSES).select("email").distinct()
+    recipients = lookup(read_active(spark, source), allowed, "email", "semi")
+    return _rehearsal(spark, source, output_dir, run_time, dry_run=False, recipients=recipients)
+
+
 def _live_results(
     spark: SparkSession, source: Source, output_dir: str | None, run_time: datetime
 ) -> DataFrame:
@@ -317,7 +418,7 @@ def _live_results(
 
 
 def _with_copied_log(run: DistributionRun) -> DistributionRun:
-    run.audit.create(AUDIT_LOG)
+    run.audit.create(WIDE_AUDIT_LOG)
     if run.audit.read(AUDIT_LOG).isEmpty():
-        run.audit.append(AUDIT_LOG, run.tables.read(AUDIT_LOG))
+        run.audit.append(WIDE_AUDIT_LOG, run.tables.read(AUDIT_LOG))
     return run

@@ -6,6 +6,8 @@ files, durations and the wording of filter errors.
 
 from slicepost.plans.bursts_sql import UNKNOWN_REPORT_ERROR
 from slicepost.plans.common_sql import ACTIVE, ATTACHMENT_KIND, SIZED, label, matched
+from slicepost.plans.loading_sql import FEED
+from slicepost.plans.recipients_sql import APPLY_RECIPIENT_REQUESTS
 
 _DELIVERY_ID = "'DEL-20250401070000-' || recipient_id"
 
@@ -51,9 +53,7 @@ SELECT delivery_id, recipient_id, recipient_name, email, report_type, region_fil
 FROM run
 """
 
-AUDIT_RECORDS_FIGURES = f"""
-SELECT * REPLACE (row_count::INT AS row_count) FROM ({DISTRIBUTION_RUN_FIGURES})
-"""
+AUDIT_RECORDS_FIGURES = DISTRIBUTION_RUN_FIGURES
 
 AUDIT_APPEND = f"""
 SELECT delivered_at::DATE AS delivery_date, status, count(*) AS audit_rows
@@ -108,6 +108,61 @@ FROM run
 WHERE recipient_id NOT IN (SELECT recipient_id FROM last_day WHERE status IN ('SUCCESS', 'DRY_RUN'))
 """
 
+DAILY_CYCLE = f"""
+WITH {FEED},
+sizes AS (
+    SELECT report_type, region AS filter_value, count(*) AS size FROM (
+        SELECT 'portfolio_summary' AS report_type, region FROM portfolio_data
+        UNION ALL SELECT 'portfolio_summary', region FROM good
+        UNION ALL SELECT 'collection_report', region FROM collection_report)
+    GROUP BY ALL
+)
+SELECT recipient_id, recipient_name, email, report_type, filter_value AS region_filter, format,
+    CASE WHEN is_made THEN coalesce(size, 0) ELSE 0 END AS row_count,
+    CASE WHEN is_made THEN 'DRY_RUN' ELSE 'FAILED' END AS status
+FROM (
+    SELECT *, report_type IN ('portfolio_summary', 'collection_report')
+        AND NOT (format = 'Excel' AND coalesce(size, 0) > 1048575) AS is_made
+    FROM ({APPLY_RECIPIENT_REQUESTS}) LEFT JOIN sizes USING (report_type, filter_value)
+    WHERE is_active
+)
+"""
+
+REPORT_FAILURE_ISOLATION_FIGURES = f"""
+WITH {SIZED},
+exposures AS (
+    SELECT 'client_exposure' AS report_type, region AS filter_value,
+        count(DISTINCT client_name) AS clients, bool_or(total_cases = 0) AS raises
+    FROM portfolio_data GROUP BY region
+)
+SELECT recipient_id, report_type, filter_value AS region_filter, format,
+    CASE WHEN is_made THEN 'DRY_RUN' ELSE 'FAILED' END AS status,
+    CASE WHEN is_made THEN listed ELSE 0 END AS row_count
+FROM (
+    SELECT *, coalesce(clients, row_count) AS listed,
+        (is_known OR report_type = 'client_exposure') AND raises IS NOT TRUE
+            AND NOT (format = 'Excel' AND listed > 1048575) AS is_made
+    FROM sized LEFT JOIN exposures USING (report_type, filter_value)
+)
+"""
+
+MAIL_CONTENT_AUDIT = f"""
+WITH {_RUN},
+names AS (
+    SELECT report_type, region AS filter_value, sum(length(name))::BIGINT AS chars FROM (
+        SELECT 'portfolio_summary' AS report_type, region, client_name AS name FROM portfolio_data
+        UNION ALL SELECT 'collection_report', region, top_performer FROM collection_report)
+    GROUP BY ALL
+)
+SELECT recipient_id, email, report_type, {ATTACHMENT_KIND} AS attachment,
+    least(row_count, 100)::INT AS body_rows,
+    CASE WHEN attachment = 'none' THEN 0 ELSE row_count END AS attached_rows,
+    CASE WHEN attached_rows > 0 THEN filter_value END AS attached_region,
+    CASE WHEN attached_rows > 0 THEN total_collected END AS attached_collected,
+    CASE WHEN attached_rows > 0 THEN chars END AS name_chars
+FROM run LEFT JOIN names USING (report_type, filter_value) WHERE is_sent
+"""
+
 RUN_SUMMARY = f"""
 WITH {_RUN}
 SELECT count(*) FILTER (status != 'FAILED') AS delivered,

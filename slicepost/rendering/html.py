@@ -59,7 +59,6 @@ _OPENING = "{tiles}<table>\n<thead><tr>{headers}</tr></thead>\n<tbody>\n"
 _TILE = '<dl class="tile"><dt>{label}</dt><dd>{display}</dd></dl>\n'
 _ROW = "<tr{shading}><td>{cells}</td></tr>\n"
 _TRUNCATED = '<p class="note">Only the first {shown} of {total} rows are shown.{rest}</p>\n'
-_STORED = "<p>Too large to attach; stored at {place}</p>\n"
 
 
 @dataclass(frozen=True)
@@ -115,11 +114,8 @@ def slice_contents(sliced: SlicedReport) -> DataFrame:
     return summary.withColumn("content", F.concat_ws("", opening(sliced), "content"))
 
 
-def document(run_time: datetime, brand: Brand, stored_at: Sql = "string(NULL)") -> Column:
-    """The whole document, from a subscription with its slice's ``content`` and ``row_count``.
-
-    ``stored_at`` is where the full report lies when it is too large to attach, else null.
-    """
+def document(run_time: datetime, brand: Brand) -> Column:
+    """The whole document, from a subscription with its slice's ``content`` and ``row_count``."""
     personal = ("selection", "recipient_name", "company", "recipient_id", "filter_text")
     filled = template(
         _DOCUMENT,
@@ -128,7 +124,7 @@ def document(run_time: datetime, brand: Brand, stored_at: Sql = "string(NULL)")
         sender=literal(escape(brand.name)),
         date=heading_date(run_time),
         content="content",
-        notes=_notes(stored_at),
+        notes=_notes(),
         **{name: escape_markup(sql.or_dash(name)) for name in personal},
     )
     return F.expr(filled)
@@ -142,11 +138,10 @@ def html_documents(burst: Burst, run_time: datetime, brand: Brand = DEFAULT_BRAN
     return paired.withColumn("html", document(run_time, brand)).drop("content")
 
 
-def _notes(stored_at: Sql) -> Sql:
+def _notes() -> Sql:
     rest = f"""CASE
-        WHEN format = '{CSV}' AND {stored_at} IS NULL THEN ' All are in the attached CSV file.'
+        WHEN format = '{CSV}' THEN ' All are in the attached CSV file.'
         WHEN format = '{EXCEL}' THEN ' All are in the attached workbook.'
         ELSE '' END"""
     truncated = template(_TRUNCATED, shown=f"'{BODY_ROWS}'", total="string(row_count)", rest=rest)
-    elsewhere = template(_STORED, place=escape_markup(stored_at))
-    return sql.separated("''", [f"if(row_count > {BODY_ROWS}, {truncated}, NULL)", elsewhere])
+    return f"if(row_count > {BODY_ROWS}, {truncated}, '')"

@@ -1,13 +1,14 @@
-"""A multipart mail message as one native expression.
+"""A multipart mail message, in native expressions and in chunks that give the whole when joined.
 
 Every value that comes from data is encoded or cleared of control characters, so none can end its
 header line and begin another.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from email.utils import format_datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicepost.functions.sql import Sql, literal, matches, substitute, template
@@ -27,8 +28,7 @@ Content-Type: text/html; charset="utf-8"
 Content-Transfer-Encoding: base64
 
 {body}
-{attachment}--=_slicepost_part--
-"""
+{rest}"""
 
 _ATTACHMENT = """\
 --=_slicepost_part
@@ -36,9 +36,13 @@ Content-Type: {media_type}
 Content-Disposition: attachment;{file_name}
 Content-Transfer-Encoding: base64
 
-{content}
 """
 
+_CLOSING = "--=_slicepost_part--\r\n"
+
+# What one line of base64 holds.
+_LINE_BYTES = 57
+
 _FOLD = "\r\n "
 _CONTROL = r"\p{Cc}\p{Zl}\p{Zp}"
 _SIMPLE_NAME = r"\A[ -~]{1,200}\z"
@@ -47,17 +51,16 @@ _SIMPLE_NAME = r"\A[ -~]{1,200}\z"
 _PIECE = "(?s).{1,9}"
 
 
-def message(sent_at: datetime) -> Column:
-    """The bytes of a message with an HTML body and, unless it is null, one attachment.
+def opening(sent_at: datetime) -> Column:
+    """A message up to its attachment's content, or all of it if ``attachment_name`` is null.
 
     It is made of the columns ``message_id``, ``mail_from``, ``email``, ``subject``, ``html``,
-    ``attachment``, ``attachment_name`` and ``attachment_type``.
+    ``attachment_name`` and ``attachment_type``.
     """
     attachment = _lines(
         _ATTACHMENT,
         media_type="attachment_type",
         file_name=_file_name_parameter(safe_file_name("attachment_name")),
-        content="base64(attachment)",
     )
     text = _lines(
         _MESSAGE,
@@ -67,11 +70,46 @@ def message(sent_at: datetime) -> Column:
         date=literal(format_datetime(sent_at.astimezone(UTC))),
         message_id="message_id",
         body="base64(binary(html))",
-        attachment=f"if(attachment IS NULL, '', {attachment})",
+        rest=f"if(attachment_name IS NULL, {literal(_CLOSING)}, {attachment})",
     )
     return F.expr(f"binary({text})")
 
 
+def remainder(files: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The chunks that follow the ``opening``, for those of ``files`` whose ``key`` is ``wanted``.
+
+    Each chunk is encoded where it lies. It borrows the few bytes by which those before it overran
+    a line, so only their lengths and ends have to meet.
+    """
+    in_file = Window.partitionBy(*key).orderBy("chunk_no")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    ends = F.collect_list("end").over(in_file.rowsBetween(-_LINE_BYTES, -1))
+    overrun = F.zeroifnull(F.sum("size").over(earlier)) % _LINE_BYTES
+    end = f"hex(substring(content, -least(length(content), {_LINE_BYTES}))) AS end"
+    seams = (
+        files.selectExpr(*key, "chunk_no", "length(content) AS size", end)
+        .join(wanted.select(*key).distinct(), list(key))
+        .select(
+            *key,
+            "chunk_no",
+            F.unhex(F.right(F.array_join(ends, ""), (2 * overrun).cast("int"))).alias("borrowed"),
+            F.lead("chunk_no").over(in_file).isNull().alias("is_last"),
+        )
+    )
+    size = "length(borrowed) + length(content)"
+    taken = f"if(is_last, {size}, {size} - ({size}) % {_LINE_BYTES})"
+    lines = _lines("{encoded}\n", encoded=f"base64(substring(borrowed || content, 1, {taken}))")
+    text = f"if({taken} > 0, {lines}, '') || if(is_last, {literal(_CLOSING)}, '')"
+    encoded = files.join(seams, [*key, "chunk_no"])
+    return encoded.selectExpr(*key, "chunk_no", f"binary({text}) AS content")
+
+
+def remainder_bytes(file_bytes: Sql) -> Column:
+    """The length of the ``remainder`` for a file of this size, and 0 for null."""
+    letters, lines = f"({file_bytes} + 2) DIV 3 * 4", f"({file_bytes} - 1) DIV {_LINE_BYTES} + 1"
+    return F.expr(f"coalesce({letters} + 2 * ({lines}) + {len(_CLOSING)}, 0)")
+
+
 def safe_file_name(name: Sql) -> Sql:
     """The name with an underscore for each character that a file system could act on."""
     return substitute(name, rf'[{_CONTROL}/\\:*?"<>|]', "_")

@@ -1,51 +1,101 @@
-"""Everything that a recipient is sent: the mail body and any attachment."""
+"""Everything that a recipient is sent: the mail body and any attachment.
 
+A file is never put together. It stays in the parts in which it was rendered, once for its slice,
+and recipients are joined only to its size.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slicepost.concurrency import map_concurrently
 from slicepost.functions import sql
 from slicepost.functions.deliveries import CSV, EXCEL, by_format, payload_bytes
-from slicepost.functions.text import joined
-from slicepost.operators.joins import Shards, lookup, plan_shards, union_all
+from slicepost.operators.joins import plan_shards, union_all
 from slicepost.operators.sizing import Extent, spread, task_share
 from slicepost.rendering import csv, html, workbook
 from slicepost.rendering.parts import render_parts
 from slicepost.reports.bursting import SLICE_KEY, Burst, SlicedReport
 from slicepost.reports.definition import SLICE
-from slicepost.settings import MAX_ATTACHMENT_BYTES
-from slicepost.sources.storage import Folder, materialize
-from slicepost.sources.task_files import write_files
+from slicepost.sources.storage import Folder, no_rows
+from slicepost.sources.tables import BIGINT, BINARY, KPI_VALUES, STRING, optional
 
 SHEET_TOO_LARGE = "Sheet too large"
 
+# What identifies a file among those of all slices.
+FILE_KEY = [*SLICE_KEY, "format"]
+
 _NEEDS_FILE = "(needs_csv OR needs_workbook)"
 _BEYOND_ALL_LINES = 2**63 - 1
 
+# A slice's part with ``first_line`` 0 has its figures. Any part may have a piece of each format.
+_PARTS = T.StructType(
+    [
+        *(optional(name, STRING) for name in (*SLICE_KEY, "content", "csv")),
+        *(optional(name, BIGINT) for name in ("first_line", "recipients", "row_count")),
+        *(optional(name, BIGINT) for name in ("csv_bytes", "workbook_bytes")),
+        optional("kpis", KPI_VALUES),
+        optional("workbook", BINARY),
+    ]
+)
+
+
+class Packages(NamedTuple):
+    """The rendered reports of some subscriptions.
+
+    Attributes:
+        recipients: One row per subscription, with ``row_count``, the numeric ``kpis``, ``html``,
+            ``attachment_bytes`` and ``payload_bytes``. One that cannot be served has an
+            ``error_message`` and no payload.
+        files: For each ``FILE_KEY``, the ``content`` of its chunks in the order of ``chunk_no``.
+    """
+
+    recipients: DataFrame
+    files: DataFrame
+
 
 def render_packages(
     burst: Burst, run_time: datetime, work: Folder, brand: html.Brand = html.DEFAULT_BRAND
-) -> DataFrame:
-    """Render each slice once into ``work``, and give every subscription what it asked for.
+) -> Packages:
+    """Render each slice once into ``work``, and give every subscription what it asked for."""
 
-    The result has one row per subscription, with ``row_count``, the numeric ``kpis``, ``html``,
-    ``attachment``, ``attachment_bytes`` and ``payload_bytes``. A CSV file too large to attach is
-    ``stored_at`` a folder instead. Errors are data: a row that cannot be served has an
-    ``error_message`` and no payload, and does not disturb the others.
-    """
-    heads = (work / "heads").write(burst.across_reports(_heads))
-    rows = (work / "parts").write_documents(
-        burst.across_reports(lambda sliced: _rows(sliced, sliced.own(heads)))
-    )
-    parts = union_all([heads, rows])
-    parts = union_all([_store_large_files(parts, work / "large_files"), _workbook_frames(parts)])
+    def render(sliced: SlicedReport) -> DataFrame:
+        return render_slices(sliced, work / sliced.report.name)
+
+    parts = map_concurrently(work.spark, render, burst.reports)
+    return hand_out(burst.subscriptions, parts, run_time, brand)
 
-    payload_rows = F.expr(f"{html.BODY_ROWS} + if({_NEEDS_FILE}, row_count, 0)")
-    shards = plan_shards(heads.withColumn("payload_rows", payload_rows), SLICE_KEY)
-    paired = shards.hand_out(burst.served(), _put_together(parts, shards))
-    return union_all([_personalize(paired, run_time, brand), burst.refused()])
+
+def render_slices(sliced: SlicedReport, work: Folder) -> DataFrame:
+    """Write the parts of all of one report's slices, in the formats that each is wanted in."""
+    heads = (work / "heads").write(_heads(sliced))
+    rows = (work / "rows").write_documents(_rows(sliced, heads.drop("report_type")))
+    frames = (work / "frames").write(_workbook_frames(union_all([heads, rows])))
+    return union_all([heads, rows, frames]).select(_PARTS.names)
+
+
+def hand_out(
+    subscriptions: DataFrame, rendered: Sequence[DataFrame], run_time: datetime, brand: html.Brand
+) -> Packages:
+    """Give the subscriptions that have no ``error_message`` their ``rendered`` slices."""
+    parts = union_all([no_rows(subscriptions.sparkSession, _PARTS), *rendered])
+    load = parts.where("first_line = 0 AND recipients > 0")
+    shards = plan_shards(load.withColumn("payload_rows", F.lit(html.BODY_ROWS)), SLICE_KEY)
+    gathered = [
+        f"{sql.concat_in_order('content', 'first_line')} AS content",
+        *(f"sum({name}) AS {name}" for name in ("csv_bytes", "workbook_bytes")),
+        *(f"first({name}, true) AS {name}" for name in ("row_count", "kpis")),
+    ]
+    bodies = shards.copy(parts).groupBy(*shards.unit).agg(*map(F.expr, gathered))
+    is_served = F.col("error_message").isNull()
+    served = _personalize(shards.hand_out(subscriptions.where(is_served), bodies), run_time, brand)
+    formats = f"stack(2, '{CSV}', binary(csv), '{EXCEL}', workbook) AS (format, content)"
+    files = parts.selectExpr(*SLICE_KEY, "first_line AS chunk_no", formats)
+    return Packages(union_all([served, subscriptions.where(~is_served)]), files.dropna())
 
 
 def _heads(sliced: SlicedReport) -> DataFrame:
@@ -65,7 +115,7 @@ def _heads(sliced: SlicedReport) -> DataFrame:
         F.expr(f"CAST(map({kpis}) AS map<string,double>) AS kpis"),
         "needs_csv",
         needs_workbook.alias("needs_workbook"),
-        F.lit(0).alias("first_line"),
+        F.expr("0L AS first_line"),
         html.opening(sliced).alias("content"),
         csv_header.alias("csv"),
         F.octet_length(csv_header).alias("csv_bytes"),
@@ -92,8 +142,8 @@ def _rows(sliced: SlicedReport, heads: DataFrame) -> DataFrame:
         csv=csv.rendering(sliced.fields, "needs_csv"),
         sheet=workbook.rendering(sliced.fields, "needs_workbook"),
     )
-    flat = ["sheet.data AS workbook", "sheet.measures", "octet_length(csv) AS csv_bytes"]
-    return parts.selectExpr("*", *flat).drop("sheet")
+    sizes = "octet_length(csv) AS csv_bytes", "length(sheet.data) AS workbook_bytes"
+    return parts.selectExpr("*", "sheet.data AS workbook", "sheet.measures", *sizes).drop("sheet")
 
 
 def _workbook_frames(parts: DataFrame) -> DataFrame:
@@ -106,65 +156,22 @@ def _workbook_frames(parts: DataFrame) -> DataFrame:
         .agg(measures, F.first("headers", ignorenulls=True).alias("headers"))
         .withColumn("frame", workbook.frame("measures", "headers"))
         .selectExpr(*SLICE_KEY, f"{ends} AS (first_line, workbook)")
+        .withColumn("workbook_bytes", F.length("workbook"))
     )
 
 
-def _store_large_files(parts: DataFrame, target: Folder) -> DataFrame:
-    """Move the text of CSV files that are too large for mail out of ``parts`` and into ``target``.
-
-    Each such file is ``stored_at`` a folder, in pieces that give the whole in the order of names.
-    """
-    limit = MAX_ATTACHMENT_BYTES.get(parts.sparkSession)
-    sizes = parts.groupBy(*SLICE_KEY).agg(F.sum("csv_bytes").alias("size"))
-    large = sizes.where(F.col("size") > limit)
-    if large.isEmpty():
-        return parts.withColumn("stored_at", F.lit(None).cast("string"))
-
-    # Parts are marked by their own key, so that no join sends a whole slice's text to one task.
-    part_key = [*SLICE_KEY, "first_line"]
-    names = large.select(*SLICE_KEY, F.sha2(F.to_json(F.struct(*SLICE_KEY)), 256).alias("file"))
-    marks = materialize(lookup(parts.select(*part_key), names, SLICE_KEY))
-    marked = parts.join(marks, part_key, "left")
-    pieces = marked.where(F.col("file").isNotNull()).select(
-        F.format_string("%s/%015d.csv", "file", "first_line").alias("path"),
-        F.col("csv").alias("content"),
-    )
-    write_files(pieces, target)
-    return marked.withColumns(
-        {
-            "csv": F.when(F.col("file").isNull(), F.col("csv")),
-            "stored_at": joined(f"{target.uri}/", F.col("file")),
-        }
-    )
-
-
-def _put_together(parts: DataFrame, shards: Shards) -> DataFrame:
-    """Join the parts of each slice where its recipients will be, so that they move only once."""
-    gathered = [
-        f"{sql.concat_in_order('content', 'first_line')} AS content",
-        f"binary({sql.concat_in_order('csv', 'first_line')}) AS csv",
-        f"{sql.concat_in_order('workbook', 'first_line')} AS workbook",
-        "sum(csv_bytes) AS csv_bytes",
-        *(f"first({name}, true) AS {name}" for name in ("row_count", "kpis", "stored_at")),
-    ]
-    return shards.copy(parts).groupBy(*shards.unit).agg(*map(F.expr, gathered))
-
-
 def _personalize(paired: DataFrame, run_time: datetime, brand: html.Brand) -> DataFrame:
     too_large = (F.col("format") == EXCEL) & workbook.exceeds_sheet()
-    stored_at = f"if(format = '{CSV}', stored_at, NULL)"
     return (
         paired.withColumns(
             {
                 "error_message": F.when(too_large, SHEET_TOO_LARGE),
-                "stored_at": F.expr(stored_at),
-                "html": F.when(~too_large, html.document(run_time, brand, stored_at)),
-                "attachment": by_format(F.col("csv"), F.col("workbook")),
-                "attachment_bytes": by_format(F.col("csv_bytes"), F.length("workbook")),
+                "html": F.when(~too_large, html.document(run_time, brand)),
+                "attachment_bytes": by_format(F.col("csv_bytes"), F.col("workbook_bytes")),
             }
         )
         .withColumn(
             "payload_bytes", payload_bytes(F.octet_length("html"), F.col("attachment_bytes"))
         )
-        .drop("content", "csv", "csv_bytes", "workbook")
+        .drop("content", "csv_bytes", "workbook_bytes")
     )

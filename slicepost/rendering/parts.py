@@ -1,8 +1,8 @@
 """Rendering whole slices in parallel.
 
 A slice can be a third of its table, so it is rendered in *parts* of a bounded number of rows. Parts
-are put together only where the result has a known bound: a mail body by its row limit, a workbook
-by that of its format, and a CSV file by the largest size that mail can carry.
+are put together only where the result has a known bound: a mail body by its row limit, and a
+workbook by that of its format. Mail carries the parts of a file as they are.
 """
 
 from collections.abc import Mapping, Sequence

@@ -155,6 +155,67 @@ class Burst:
         return union_all(map_concurrently(self.subscriptions.sparkSession, build, self.reports))
 
 
+@dataclass(frozen=True)
+class Slicer:
+    """Cuts the sources of reports for some ``subscriptions``.
+
+    The rows are prepared for being read several times: unrequested ones are dropped at the scan if
+    the slices are ``few`` enough to broadcast, and those that take a join or an aggregate to make
+    are written. A caller that needs only ``one_pass`` over them saves that work.
+    """
+
+    subscriptions: DataFrame
+    mode: FilterMode
+    few: bool
+    one_pass: bool
+
+    @classmethod
+    def of(
+        cls,
+        recipients: DataFrame,
+        reports: Sequence[Report],
+        mode: FilterMode,
+        one_pass: bool = False,
+    ) -> "Slicer":
+        if len({report.name for report in reports}) != len(reports):
+            raise ValueError("Two reports have the same name")
+        mode = FilterMode(mode)
+        if mode is FilterMode.REGION:
+            subscriptions = subscribe(recipients, reports, mode)
+        else:
+            subscriptions = materialize(subscribe(spread(recipients), reports, mode))
+        slicer = cls(subscriptions, mode, False, one_pass)
+        return replace(slicer, few=not one_pass and fits_broadcast(slicer.served().select(SLICE)))
+
+    def served(self) -> DataFrame:
+        return self.subscriptions.where(F.col("error_message").isNull())
+
+    def subscribers(self, report: Report) -> DataFrame:
+        return self.served().where(F.col("report_type") == report.name)
+
+    def source_rows(self, report: Report, read: Reader) -> DataFrame:
+        """The rows of the report's source, each once for every ``SLICE`` that it belongs to."""
+        own, facts = self.subscribers(report), read(report.source)
+        if self.mode is FilterMode.REGION:
+            return _slice_by_value(facts, report.burst_column, own if self.few else None)
+        return match_filters(facts, own.select(SLICE, "conditions").distinct(), SLICE)
+
+    def shaped(
+        self, report: Report, subscribers: DataFrame, source_rows: DataFrame
+    ) -> SlicedReport:
+        rows = report.rows(source_rows)
+        if not self.one_pass and (report.aggregates or self.mode is not FilterMode.REGION):
+            rows = materialize(rows)
+        return SlicedReport(report, subscribers, rows, self.few)
+
+    def burst(self, read: Reader, reports: Sequence[Report]) -> Burst:
+        def cut(report: Report) -> SlicedReport:
+            return self.shaped(report, self.subscribers(report), self.source_rows(report, read))
+
+        spark = self.subscriptions.sparkSession
+        return Burst(self.subscriptions, map_concurrently(spark, cut, reports))
+
+
 def plan_burst(
     recipients: DataFrame,
     read: Reader,
@@ -162,35 +223,8 @@ def plan_burst(
     mode: FilterMode = FilterMode.REGION,
     one_pass: bool = False,
 ) -> Burst:
-    """Slice the source of each report, which ``read`` supplies, for all of ``recipients``.
-
-    The rows are prepared for being read several times: unrequested ones are dropped at the scan if
-    a broadcast can do it, and those that take a join or an aggregate to make are written. A caller
-    that needs only ``one_pass`` over them saves that work.
-    """
-    if len({report.name for report in reports}) != len(reports):
-        raise ValueError("Two reports have the same name")
-    mode = FilterMode(mode)
-    if mode is FilterMode.REGION:
-        subscriptions = subscribe(recipients, reports, mode)
-    else:
-        subscriptions = materialize(subscribe(spread(recipients), reports, mode))
-    served = subscriptions.where(F.col("error_message").isNull())
-    few = not one_pass and fits_broadcast(served.select(SLICE))
-
-    def cut(report: Report) -> SlicedReport:
-        own = served.where(F.col("report_type") == report.name)
-        facts = read(report.source)
-        if mode is FilterMode.REGION:
-            rows = _slice_by_value(facts, report.burst_column, own if few else None)
-        else:
-            rows = match_filters(facts, own.select(SLICE, "conditions").distinct(), SLICE)
-        shaped = report.shape(rows)
-        if not one_pass and (report.aggregates or mode is not FilterMode.REGION):
-            shaped = materialize(shaped)
-        return SlicedReport(report, own, shaped, few)
-
-    return Burst(subscriptions, map_concurrently(recipients.sparkSession, cut, reports))
+    """Slice the source of each report, which ``read`` supplies, for all of ``recipients``."""
+    return Slicer.of(recipients, reports, mode, one_pass).burst(read, reports)
 
 
 def slice_sizes(read: Reader, reports: Sequence[Report] = STANDARD_REPORTS) -> DataFrame:

@@ -19,7 +19,10 @@ def _with_closure(rows: DataFrame) -> DataFrame:
 
 def _by_client(rows: DataFrame) -> DataFrame:
     def to_the_cent(column: str) -> Column:
-        return F.sum(F.col(column).try_cast("decimal(28,2)"))
+        """The exact sum, unless a value is too large for it or is no number."""
+        cents = F.col(column).try_cast("decimal(28,2)")
+        exact = F.when(F.count(cents) == F.count(column), F.try_sum(cents).cast("double"))
+        return F.coalesce(exact, F.sum(column))
 
     return rows.groupBy(SLICE, "client_name").agg(
         F.count("*").alias("portfolios"),

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicepost.functions import numbers
@@ -38,6 +39,7 @@ class Kpi:
         """An aggregate that gives the tile's text.
 
         It is computed in decimals, so that no digit depends on the order in which rows are added.
+        Where decimals cannot hold a value or the sum, it is computed in doubles instead.
         """
         if self.aggregate == "count":
             return f"format_number({self._aggregated()}, 0)"
@@ -45,9 +47,12 @@ class Kpi:
         if not isinstance(column.dataType, T.NumericType):
             return f"string({self._aggregated()})"
         values, style = numbers.exact(column), self.style or self._usual_style(column.dataType)
-        if self.aggregate == "mean":
-            return numbers.format_exact(f"sum({values})", f"count({quoted(self.column)})", style)
-        return numbers.format_exact(f"{self.aggregate}({values})", "1", style)
+        given = f"count({quoted(self.column)})"
+        total = f"{'try_sum' if self.aggregate in ('sum', 'mean') else self.aggregate}({values})"
+        exact = numbers.format_exact(total, given if self.aggregate == "mean" else "1", style)
+        rough = style.scaled(f"{self.aggregate}(double({quoted(self.column)}))")
+        fallback = style.with_unit(style.digits(rough, style.decimals))
+        return f"coalesce(if(count({values}) = {given}, {exact}, NULL), {fallback})"
 
     @property
     def empty_text(self) -> str:
@@ -77,6 +82,8 @@ class Report:
         styles: How to show number columns whose type and name would suggest otherwise.
         aggregates: Whether ``shape`` aggregates. Its rows are then written once, since computing
             them for each use would repeat a shuffle and could change the last digits of a sum.
+        computed: SQL for further columns over the source's own, which ``shape`` then sees. If one
+            raises, a run finds all the slices in which it does so in a single pass.
     """
 
     name: str
@@ -87,6 +94,7 @@ class Report:
     burst_column: str = "region"
     styles: Mapping[str, NumberStyle] = field(default_factory=dict)
     aggregates: bool = False
+    computed: Mapping[str, Sql] = field(default_factory=dict)
 
     def __post_init__(self):
         if taken := _TAKEN.intersection(kpi.name for kpi in self.kpis):
@@ -96,6 +104,11 @@ class Report:
     def title(self) -> str:
         return label(self.name)
 
+    def rows(self, source_rows: DataFrame) -> DataFrame:
+        """The rows that the report shows for these rows of its source."""
+        columns = {name: F.expr(value) for name, value in self.computed.items()}
+        return self.shape(source_rows.withColumns(columns))
+
     def order(self, rows: DataFrame) -> Order:
         """A total order of shaped rows, so that a report comes out the same every time."""
         others = [name for name in rows.columns if name not in (SLICE, self.largest_first)]

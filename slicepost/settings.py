@@ -22,11 +22,11 @@ MIN_SPLIT_ROWS = Setting("spark.slicepost.minSplitRows", 50_000)
 # The largest join side, in measured uncompressed bytes, that is broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.slicepost.maxBroadcastBytes", 64 << 20)
 
-# The largest CSV file that travels inside a message. Larger ones are delivered as a folder.
-MAX_ATTACHMENT_BYTES = Setting("spark.slicepost.maxAttachmentBytes", 25 << 20)
-
 # Rows in one separately rendered part of an attachment.
 PART_ROWS = Setting("spark.slicepost.partRows", 5_000)
 
 # About how many bytes of new files a streaming job takes in one batch.
 MAX_BATCH_BYTES = Setting("spark.slicepost.maxBatchBytes", 256 << 30)
+
+# The buckets in which a streaming job keeps its table. It is fixed when the job first starts.
+STREAM_BUCKETS = Setting("spark.slicepost.streamBuckets", 32)

@@ -1,4 +1,8 @@
-"""Namespaces: a catalog database or a folder in which the tables are found by name."""
+"""Namespaces: a catalog database or a folder in which the tables are found by name.
+
+Parquet tables cannot be updated, so edits and feed loads are committed as versions beside a table,
+under ``_versions``. Whoever reads the table through its namespace sees them.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -8,12 +12,13 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from slicepost.functions.sql import literal, quoted
 from slicepost.settings import MAX_BATCH_BYTES
-from slicepost.sources.storage import Folder
-from slicepost.sources.tables import Table
-from slicepost.sources.versions import Versions
+from slicepost.sources.storage import Folder, output_folder
+from slicepost.sources.tables import BIGINT, Table
+from slicepost.sources.versions import APPEND, Versions
 
 
 class MissingValuesError(ValueError):
@@ -26,24 +31,54 @@ class Namespace(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def read(self, table: Table) -> DataFrame:
-        """The table's declared columns, in their declared order."""
+    def create(self, *tables: Table) -> None:
+        """Create the namespace and the tables, leaving alone whatever exists."""
 
     @abstractmethod
-    def stream(self, table: Table) -> DataFrame:
-        """The same as ``read``, but as a stream of the rows there and of all that are appended."""
+    def versions(self, table: Table) -> Versions:
+        """Where changes to the table are committed."""
 
     @abstractmethod
-    def create(self, *tables: Table) -> None:
-        """Create the namespace and the tables, leaving alone whatever exists."""
+    def stored_schema(self, table: Table) -> StructType | None:
+        """The columns as they are stored, or None if nothing is."""
+
+    @abstractmethod
+    def _scan(self, table: Table) -> DataFrame:
+        """The table without its versions."""
+
+    @abstractmethod
+    def _scan_as_stream(self, table: Table) -> DataFrame:
+        """The same as ``_scan``, as a stream."""
 
     @abstractmethod
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        """Append rows that have exactly the table's columns."""
+        """Add rows that have exactly the table's columns to what ``_scan`` reads."""
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's declared columns in their declared order, after all committed changes."""
+        table = self.as_stored(table)
+        return self.versions(table).latest(table.name, _conform(table, self._scan(table)))
+
+    def stream(self, table: Table) -> DataFrame:
+        """The same as ``read``, but as a stream of the rows there and of all that are appended."""
+        if self.versions(table).committed():
+            raise ValueError(f"{table.name} changes by versions, which a stream cannot follow")
+        table = self.as_stored(table)
+        return _conform(table, self._scan_as_stream(table))
+
+    def as_stored(self, table: Table) -> Table:
+        """The declaration with the widths that the stored table has."""
+        schema = self.stored_schema(table) if table.may_be_wide else None
+        return table.resized([c.name for c in schema if c.dataType == BIGINT]) if schema else table
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append rows by column name in one write. Omitted columns take their defaults."""
-        self._insert(table, _conform(table, _with_defaults(table, rows)))
+        rows = _conform(self.as_stored(table), _with_defaults(table, rows))
+        versions = self.versions(table)
+        if versions.committed():
+            versions.publish({table.name: rows}, APPEND)
+        else:
+            self._insert(table, rows)
 
     def load(self, table: Table, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Append outside data by position, to ``columns`` or else to all the table's columns.
@@ -53,9 +88,10 @@ class Namespace(ABC):
         unknown = set(columns or ()) - set(table.columns)
         if unknown:
             raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
-        rows = _conform(table, _with_defaults(table, rows.toDF(*(columns or table.columns))))
+        named = _with_defaults(table, rows.toDF(*(columns or table.columns)))
+        rows = _conform(self.as_stored(table), named)
         _refuse_missing_values(table, rows)
-        self._insert(table, rows)
+        self.append(table, rows)
 
     def _stream_reader(self) -> DataStreamReader:
         return self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES.get(self.spark))
@@ -68,13 +104,13 @@ class FolderNamespace(Namespace):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def read(self, table: Table) -> DataFrame:
-        return _conform(table, self.spark.read.schema(table.schema).parquet(self._path(table)))
+    def versions(self, table: Table) -> Versions:
+        return Versions(Folder(self.spark, f"{self.path}/_versions/{table.name}"))
 
-    def stream(self, table: Table) -> DataFrame:
-        # A stream takes a plain path for a folder. This pattern matches a single file as well.
-        pattern = f"{self.path}/{table.name}[.]parquet"
-        return _conform(table, self._stream_reader().schema(table.schema).parquet(pattern))
+    def stored_schema(self, table: Table) -> StructType | None:
+        if not (Folder(self.spark, self._path(table)).exists() and self._scan(table).inputFiles()):
+            return None
+        return self.spark.read.parquet(self._path(table)).schema
 
     def create(self, *tables: Table) -> None:
         for table in tables:
@@ -83,6 +119,14 @@ class FolderNamespace(Namespace):
                 raise NotADirectoryError(f"{folder.path} must be a folder for rows to be appended")
             folder.create()
 
+    def _scan(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self._path(table))
+
+    def _scan_as_stream(self, table: Table) -> DataFrame:
+        # A stream takes a plain path for a folder. This pattern matches a single file as well.
+        pattern = f"{self.path}/{table.name}[.]parquet"
+        return self._stream_reader().schema(table.schema).parquet(pattern)
+
     def _insert(self, table: Table, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._path(table))
 
@@ -98,11 +142,13 @@ class CatalogNamespace(Namespace):
         self.location = location
         self._name = ".".join(quoted(part) for part in name.split("."))
 
-    def read(self, table: Table) -> DataFrame:
-        return _conform(table, self.spark.table(self.qualified(table)))
+    def versions(self, table: Table) -> Versions:
+        described = dict(self.spark.sql(f"DESCRIBE NAMESPACE {self._name}").collect())
+        return Versions(Folder(self.spark, described["Location"]) / "_versions" / table.name)
 
-    def stream(self, table: Table) -> DataFrame:
-        return _conform(table, self._stream_reader().table(self.qualified(table)))
+    def stored_schema(self, table: Table) -> StructType | None:
+        exists = self.spark.catalog.tableExists(self.qualified(table))
+        return self._scan(table).schema if exists else None
 
     def create(self, *tables: Table) -> None:
         location = f" LOCATION {literal(self.location)}" if self.location else ""
@@ -112,6 +158,7 @@ class CatalogNamespace(Namespace):
                 f"{quoted(column.name)} {column.dataType.simpleString()}"
                 + ("" if column.nullable else " NOT NULL")
                 + (f" DEFAULT {default}" if (default := table.defaults.get(column.name)) else "")
+                + (f" COMMENT {literal(note)}" if (note := table.notes.get(column.name)) else "")
                 for column in table.fields
             )
             self.spark.sql(
@@ -123,39 +170,46 @@ class CatalogNamespace(Namespace):
         """The table's name as SQL can use it."""
         return f"{self._name}.{quoted(table.name)}"
 
+    def _scan(self, table: Table) -> DataFrame:
+        return self.spark.table(self.qualified(table))
+
+    def _scan_as_stream(self, table: Table) -> DataFrame:
+        return self._stream_reader().table(self.qualified(table))
+
     def _insert(self, table: Table, rows: DataFrame) -> None:
         rows.write.insertInto(self.qualified(table))
 
 
 class EditedNamespace(Namespace):
-    """``base``, with some tables replaced by the newest version in the folder given for each.
-
-    The jobs that edit recipients or merge a feed publish such versions. Read through this
-    namespace, each edit builds on the one before and the next run sees it.
-    """
+    """``base`` as it would be after changes to some tables that are kept in ``folders`` apart."""
 
     def __init__(self, base: Namespace, folders: Mapping[Table, str]):
         self.spark = base.spark
         self._base = base
-        self._versions = {table: Versions(Folder(base.spark, at)) for table, at in folders.items()}
-
-    def read(self, table: Table) -> DataFrame:
-        rows = self._base.read(table)
-        return self._versions[table].latest(table.name, rows) if table in self._versions else rows
-
-    def stream(self, table: Table) -> DataFrame:
-        return self._base.stream(self._unedited(table))
+        self._apart = {
+            table.name: Versions(Folder(base.spark, at)) for table, at in folders.items()
+        }
 
     def create(self, *tables: Table) -> None:
         self._base.create(*tables)
 
-    def _insert(self, table: Table, rows: DataFrame) -> None:
-        self._base.append(self._unedited(table), rows)
+    def versions(self, table: Table) -> Versions:
+        return self._apart.get(table.name) or self._base.versions(table)
 
-    def _unedited(self, table: Table) -> Table:
-        if table in self._versions:
-            raise ValueError(f"{table.name} changes by whole versions, not by appended rows")
-        return table
+    def stored_schema(self, table: Table) -> StructType | None:
+        return self._base.stored_schema(table)
+
+    def _scan(self, table: Table) -> DataFrame:
+        return self._base.read(table) if table.name in self._apart else self._base._scan(table)
+
+    def _scan_as_stream(self, table: Table) -> DataFrame:
+        return self._base.stream(table)
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        if table.name in self._apart:
+            self.versions(table).publish({table.name: rows}, APPEND)
+        else:
+            self._base.append(table, rows)
 
 
 # Where a job finds its tables: a namespace, or the path of a folder of Parquet tables.
@@ -170,6 +224,20 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     return open_namespace(spark, source).read(table)
 
 
+def open_to_change(
+    spark: SparkSession, source: Source, table: Table, output_dir: str | None
+) -> Namespace:
+    """The namespace in which a job commits its changes to ``table``.
+
+    That is ``source`` itself if it is a namespace. With a mere path, or with an ``output_dir``,
+    the source stays as it is and the changes are kept apart.
+    """
+    if isinstance(source, Namespace) and output_dir is None:
+        return source
+    apart = output_folder(spark, table.name, output_dir).path
+    return EditedNamespace(open_namespace(spark, source), {table: apart})
+
+
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     """Exactly the table's columns, in its order and types."""
     kinds = {quoted(column.name): column.dataType.simpleString() for column in table.fields}

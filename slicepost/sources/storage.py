@@ -1,7 +1,7 @@
 """The cluster's shared folder, and the few file operations that Spark's writers lack.
 
-Nothing here overwrites or deletes an existing file. The only folders ever removed are the
-scratch tables that ``materialize`` made in this same application.
+Nothing here overwrites or deletes an existing file. The only folders ever removed are scratch
+tables and superseded snapshots that this same application made.
 """
 
 import tempfile
@@ -95,6 +95,26 @@ class Folder:
         return self.read(rows.schema)
 
 
+class OwnFolders:
+    """Folders that this object saw to be new, and that it alone may therefore remove."""
+
+    def __init__(self):
+        self._made: dict[str, Folder] = {}
+
+    def __iter__(self) -> Iterator[Folder]:
+        return iter(list(self._made.values()))
+
+    def create(self, folder: Folder) -> Folder:
+        if folder.exists():
+            raise FileExistsError(f"{folder.path} already exists")
+        return self._made.setdefault(folder.path, folder.create())
+
+    def remove(self, folder: Folder, part: str | None = None) -> None:
+        """Remove one of these folders, or just a ``part`` that has been written into it."""
+        doomed = self._made[folder.path] / part if part else self._made.pop(folder.path)
+        doomed._files.delete(doomed._location, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach: ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -3,20 +3,34 @@
 No table has an enforced key, so every job must expect repeated rows and repeated ids.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and columns. ``defaults`` gives SQL for columns that a load may omit."""
+    """A table's name and columns.
+
+    ``defaults`` gives SQL for columns that a load may omit, and ``notes`` the columns' comments.
+    The int columns in ``may_be_wide`` are bigint wherever the stored table has them so.
+    """
 
     name: str
     comment: str
     fields: list[T.StructField]
     defaults: Mapping[str, str] = field(default_factory=dict)
+    notes: Mapping[str, str] = field(default_factory=dict)
+    may_be_wide: Collection[str] = ()
+
+    def resized(self, wide: Collection[str]) -> "Table":
+        """The table with just these of its ``may_be_wide`` columns as bigint."""
+        kinds = {name: BIGINT if name in wide else INT for name in self.may_be_wide}
+        fields = [
+            T.StructField(c.name, kinds.get(c.name, c.dataType), c.nullable) for c in self.fields
+        ]
+        return replace(self, fields=fields)
 
     @property
     def schema(self) -> T.StructType:
@@ -32,12 +46,14 @@ class Table:
 
 
 BIGINT = T.LongType()
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
+KPI_VALUES = T.MapType(STRING, DOUBLE)
 
 
 def required(name: str, kind: T.DataType) -> T.StructField:
@@ -66,6 +82,20 @@ RECIPIENTS = Table(
         optional("updated_at", TIMESTAMP),
     ],
     defaults={"is_active": "true", "updated_at": "current_timestamp()"},
+    notes={
+        "recipient_id": "Names the subscription in requests and in the audit log; not enforced",
+        "recipient_name": "The person whom the report's heading addresses",
+        "email": "Where the mail goes; a live run sends only if the allow-list has it",
+        "company": "The organisation shown beside the person's name",
+        "region": "Where the person is based; it selects no rows",
+        "report_type": "The name of the registered report to build",
+        "filter_column": "The source column that a run by column compares",
+        "filter_value": "The exact text that selects the report's rows",
+        "filters": "JSON conditions that a run by filters applies together",
+        "format": "CSV and Excel add that attachment; any other gets the body alone",
+        "is_active": "Whether runs serve this row",
+        "updated_at": "When the row was created or loaded",
+    },
 )
 
 PORTFOLIOS = Table(
@@ -82,6 +112,17 @@ PORTFOLIOS = Table(
         required("avg_days_to_collect", INT),
         required("month_date", DATE),
     ],
+    notes={
+        "region": "The market that the standard run slices by",
+        "client_name": "The creditor whose debts are collected",
+        "portfolio_type": "The kind of debt",
+        "total_cases": "Cases that were open in the month",
+        "total_outstanding_eur": "What was still owed, in euros",
+        "collected_eur": "What came in, in euros; negative after refunds",
+        "collection_rate": "The collected share as reported, meant to lie from 0 to 1",
+        "avg_days_to_collect": "The mean wait for a payment, in days",
+        "month_date": "The first day of the month that the figures cover",
+    },
 )
 
 COLLECTIONS = Table(
@@ -97,6 +138,16 @@ COLLECTIONS = Table(
         required("avg_resolution_days", INT),
         required("top_performer", STRING),
     ],
+    notes={
+        "region": "The market that the standard run slices by",
+        "month_date": "The first day of the month that the figures cover",
+        "new_cases": "Cases opened during the month",
+        "closed_cases": "Cases ended during the month, whenever they were opened",
+        "total_collected_eur": "What came in during the month, in euros",
+        "recovery_rate": "The recovered share as reported, meant to lie from 0 to 1",
+        "avg_resolution_days": "The mean life of a closed case, in days",
+        "top_performer": "The agent with the month's best result",
+    },
 )
 
 AUDIT_LOG = Table(
@@ -117,8 +168,27 @@ AUDIT_LOG = Table(
         required("delivered_at", TIMESTAMP),
         optional("execution_duration_ms", INT),
     ],
+    notes={
+        "delivery_id": "The run's time and the recipient's id",
+        "recipient_id": "The subscription that was served, which may since be deleted",
+        "recipient_name": "The person's name at the time",
+        "email": "The address at the time",
+        "report_type": "The report that was asked for",
+        "region_filter": "The filter value at the time",
+        "format": "The format that was asked for",
+        "row_count": "Rows in the whole report; 0 if it could not be made",
+        "file_size_bytes": "Bytes of body and attachment; 0 after a failure",
+        "status": "How the attempt ended: SUCCESS, FAILED, DRY_RUN or SKIPPED",
+        "error_message": "The first 500 characters of a failure's cause",
+        "delivered_at": "The time of the attempt, in whole seconds",
+        "execution_duration_ms": "How long the sender took; 0 if nothing was sent",
+    },
+    may_be_wide=("row_count", "file_size_bytes"),
 )
 
+# The audit log as a run creates it.
+WIDE_AUDIT_LOG = AUDIT_LOG.resized(AUDIT_LOG.may_be_wide)
+
 # The fields of a recipient that an administrator's request can set.
 EDITABLE_COLUMNS = [
     name for name in RECIPIENTS.columns if name not in ("recipient_id", "updated_at")

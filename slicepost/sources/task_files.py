@@ -6,7 +6,7 @@ that Arrow can reach as well as Hadoop.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,13 +31,17 @@ class TaskFolder:
             return None
 
     def write(self, name: str, content: bytes) -> None:
+        self.write_chunks(name, [content])
+
+    def write_chunks(self, name: str, chunks: Iterable[bytes]) -> None:
         path = f"{self._root}/{name}"
         parent = path.rpartition("/")[0]
         if parent != self._last_parent:
             self._files.create_dir(parent)
             self._last_parent = parent
         with self._files.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
+            for chunk in chunks:
+                stream.write(chunk)
 
 
 def write_files(files: DataFrame, target: Folder) -> None:

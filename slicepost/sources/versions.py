@@ -5,7 +5,7 @@ job that stops halfway therefore leaves the earlier state whole, and tables that
 together become visible together. One writer at a time is assumed.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 
@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from slicepost.concurrency import map_concurrently
-from slicepost.sources.storage import Folder, no_rows
+from slicepost.sources.storage import Folder, OwnFolders, no_rows
 
 _MARKER = "_COMMITTED"
 
+# The tag of a version whose rows add to the table. Any other version replaces it.
+APPEND = "append"
+
 
 class Versions:
     """The committed versions under one folder, laid out as ``v00000001/<table>/``."""
@@ -24,17 +27,18 @@ class Versions:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
+        self._own = OwnFolders()
 
     @contextmanager
     def commit(self, tag: str = "change") -> Iterator[Folder]:
         """Give a new version's folder to write to, and publish it if the block succeeds."""
-        version = (self.folder / f"v{self.attempts() + 1:08d}").create()
+        version = self._own.create(self.folder / f"v{self.attempts() + 1:08d}")
         yield version
         version.touch(f"{_MARKER}.{tag}")
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+    def publish(self, tables: Mapping[str, DataFrame], tag: str = "change") -> None:
         """Commit these tables, by name, as one version."""
-        with self.commit() as version:
+        with self.commit(tag) as version:
             map_concurrently(self.spark, lambda name: (version / name).write(tables[name]), tables)
 
     def attempts(self) -> int:
@@ -46,22 +50,30 @@ class Versions:
         return [marker.split("/")[0] for marker in self.folder.glob(f"v[0-9]*/{_MARKER}.{tag}")]
 
     def latest(self, table: str, initial: DataFrame) -> DataFrame:
-        """Read a table that each version replaces. It is ``initial`` until the first does."""
-        versions = self.committed()
-        return (self.folder / versions[-1] / table).read(initial.schema) if versions else initial
+        """The table as last replaced, or else ``initial``, with what was appended since."""
+        paths, appends = self._published(table), set(self.committed(APPEND))
+        replacing = [n for n, path in enumerate(paths) if path.split("/")[0] not in appends]
+        if replacing:
+            return self.read(paths[replacing[-1] :], initial.schema)
+        return initial.union(self.read(paths, initial.schema)) if paths else initial
 
     def appended(self, table: str, schema: StructType) -> DataFrame:
         """Read a table that each version adds rows to."""
-        paths = [f"{self.folder.path}/{path}" for path in self._published(table)]
+        return self.read(self._published(table), schema)
+
+    def read(self, paths: Collection[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{p}" for p in paths))
+
+    def newest(self, table: str, column: str) -> dict[str, str]:
+        """For each value of a table's partition ``column``, the path of its newest folder."""
+        return {path.rpartition("=")[2]: path for path in self._published(f"{table}/{column}=*")}
 
     def latest_partitions(self, table: str, schema: StructType, column: str) -> DataFrame:
         """Read a table of which each version replaces the partitions that it holds."""
-        newest = {path.rsplit("/", 1)[1]: path for path in self._published(f"{table}/{column}=*")}
         by_version: dict[str, list[str]] = {}
-        for path in newest.values():
+        for path in self.newest(table, column).values():
             location = f"{self.folder.path}/{path}"
             by_version.setdefault(location.rsplit("/", 1)[0], []).append(location)
         scans = [
@@ -70,6 +82,17 @@ class Versions:
         ]
         return reduce(DataFrame.unionByName, scans, no_rows(self.spark, schema))
 
+    def expire(self, needed: Collection[str], column: str) -> None:
+        """Remove the partitions that this object wrote and whose paths are no longer ``needed``.
+
+        The newest version always stays, and so does everything that an earlier run left.
+        """
+        for version in list(self._own)[:-1]:
+            name, partitions = version.path.rpartition("/")[2], version.glob(f"*/{column}=*")
+            superseded = [part for part in partitions if f"{name}/{part}" not in needed]
+            for part in [None] if superseded == partitions else superseded:
+                self._own.remove(version, part)
+
     def _published(self, pattern: str) -> list[str]:
         versions = set(self.committed())
         found = self.folder.glob(f"v[0-9]*/{pattern}")

@@ -5,7 +5,7 @@ import pytest
 
 from slicepost.cli import main
 from slicepost.plans.index import JOBS
-from tests.samples import create, portfolio, recipient, request
+from tests.samples import at, create, delivery, feed_line, portfolio, recipient, request
 
 
 def test_set_up_a_namespace_run_in_it_and_read_its_log(spark, tables, tmp_path, capsys):
@@ -20,7 +20,35 @@ def test_set_up_a_namespace_run_in_it_and_read_its_log(spark, tables, tmp_path,
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("2025-05-02T05:00:00",)]
 
 
-def test_the_next_run_sees_edited_recipients(spark, tables, tmp_path):
+def test_the_next_run_finds_loads_and_edits_in_the_namespace(spark, tables):
+    inbox = tables(
+        recipient_config=[recipient(1), recipient(2)],
+        portfolio_data=[portfolio()],
+        recipient_requests=[request(1, "delete", 2), create(2, is_active=True)],
+        portfolio_feed=[feed_line(1), feed_line(2, total_cases="many")],
+    )
+    namespace = ["--namespace", f"n{uuid.uuid4().hex}"]
+    main(["setup", "--folder", inbox, *namespace])
+    for job in ["portfolio_feed_load", "apply_recipient_requests"] * 2:
+        main(["job", job, *namespace, "--inbox", inbox])
+    main(["run", *namespace])
+    logged = spark.table(f"{namespace[1]}.delivery_audit_log").select("recipient_id", "row_count")
+    assert sorted(logged.collect()) == [(1, 2), (3, 0)]
+
+
+def test_a_job_takes_its_own_parameters(spark, tables, tmp_path):
+    log = [delivery(n, at(minutes=n), "FAILED" if n % 2 else "SUCCESS") for n in range(10)]
+    source = ["--folder", tables(delivery_audit_log=log, recipient_config=[recipient(1)])]
+    page = ["--status", "FAILED", "--limit", "2", "--offset", "1"]
+    main(["job", "audit_page", *source, *page, "--save", str(tmp_path / "page")])
+    saved = spark.read.parquet(str(tmp_path / "page")).select("position", "email", "total")
+    assert sorted(saved.collect()) == [(2, "r7@test.example", 5), (3, "r5@test.example", 5)]
+
+    main(["job", "set_all_active", *source, "--active", "false"])
+    assert JOBS["active_recipients"](spark, source[1]).count() == 0
+
+
+def test_a_run_can_read_edits_that_were_kept_apart(spark, tables, tmp_path):
     queue = [request(1, "toggle", 1), request(2, "delete", 2), create(3, is_active=True)]
     folder = tables(recipient_config=[recipient(1), recipient(2)], recipient_requests=queue)
     config_dir = str(tmp_path / "config")

@@ -1,6 +1,8 @@
 """The distribution run, watched from the mail service's side."""
 
+import base64
 import os
+import random
 import uuid
 from collections import Counter
 from contextlib import ExitStack
@@ -14,18 +16,21 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from slicepost.delivery.run import DistributionRun, audit_rows, run_distribution
-from slicepost.delivery.senders import Sender, pickup_sender
+from slicepost.delivery.audit_log import append_to_log, read_exact_log
+from slicepost.delivery.inspection import carried_rows
+from slicepost.delivery.run import DistributionRun, closing_figures, run_distribution
+from slicepost.delivery.senders import Sender, pickup_sender, refusing_sender
 from slicepost.functions import numbers
-from slicepost.plans import DEFAULT_RUN_TIME
+from slicepost.plans import DEFAULT_RUN_TIME, documents, runs
+from slicepost.rendering import mime
 from slicepost.reports.catalog import CLIENT_EXPOSURE, COLLECTION_REPORT, PORTFOLIO_SUMMARY
 from slicepost.reports.definition import Kpi, Report
 from slicepost.reports.subscriptions import FilterMode
-from slicepost.sources.namespaces import FolderNamespace
-from slicepost.sources.tables import AUDIT_LOG, PORTFOLIOS
-from tests.readers import Page, read_workbook
-from tests.samples import AWKWARD_REGION, collection, conditions, portfolio, recipient
-from tests.support import configured, rows_of
+from slicepost.sources.namespaces import CatalogNamespace, FolderNamespace
+from slicepost.sources.tables import AUDIT_LOG, MAIL_REJECTIONS, PORTFOLIOS, WIDE_AUDIT_LOG
+from tests.readers import Page, read_workbook, whole_files
+from tests.samples import AWKWARD_REGION, at, collection, conditions, delivery, portfolio, recipient
+from tests.support import assert_same_rows, configured, frame, rows_of
 
 # A made-up attempt to smuggle a header into a message.
 INJECTION = "x\r\nBcc: spy@test.example"
@@ -171,7 +176,7 @@ def test_a_task_that_dies_while_sending_repeats_no_message(spark, live_run, mail
             os._exit(1)
 
     live_run.outbox()
-    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
         live_run.execute(mailroom.sender(die_once_halfway))
     assert died.exists()
     assert mailroom.addresses() == EXPECTED_MAIL
@@ -216,11 +221,12 @@ def test_declared_reports_work_with_stored_filters_and_every_renderer(live_run,
     )
     run = replace(live_run, reports=[CLIENT_EXPOSURE, speed], filter_mode=FilterMode.FILTERS)
     first, second, third = run.outbox().orderBy("recipient_id").collect()
+    messages = whole_files(run.messages().collect(), "message_no")
 
-    body, file = message_from_bytes(first.message, policy=policy.SMTP).iter_parts()
+    body, file = message_from_bytes(messages[first.message_no], policy=policy.SMTP).iter_parts()
     assert Page(body.get_content()).texts["footer"] == ["Recipient 1, filter total_cases>=100"]
-    assert file.get_content().splitlines()[1:] == [b"Alder,2,2000.00,500.00"]
-    body, file = message_from_bytes(second.message, policy=policy.SMTP).iter_parts()
+    assert file.get_content().splitlines()[1:] == [b"Alder,2,2000.0,500.0"]
+    body, file = message_from_bytes(messages[second.message_no], policy=policy.SMTP).iter_parts()
     assert Page(body.get_content()).texts["dd"] == ["41.0"]
     assert read_workbook(file.get_content()).name == "Resolution Speed By Region And "
     assert third.error_message == "Unknown filter column: 'total_cases'"
@@ -234,9 +240,10 @@ def test_a_report_needs_no_kpis_and_may_show_any_plain_column(live_run, tables):
     facts = [portfolio(), portfolio(client_name="Birch", total_cases=1)]
     tables(recipient_config=config, portfolio_data=facts, live_addresses=config)
     report = Report("bare", PORTFOLIOS, shape, largest_first="client_name", kpis=[])
-    (row,) = replace(live_run, reports=[report]).outbox().collect()
+    chunks = replace(live_run, reports=[report]).messages().collect()
+    (message,) = whole_files(chunks, "message_no").values()
 
-    body, file = message_from_bytes(row.message, policy=policy.SMTP).iter_parts()
+    body, file = message_from_bytes(message, policy=policy.SMTP).iter_parts()
     assert [cells[-1] for cells in Page(body.get_content()).rows] == ["false", "true"]
     sheet = read_workbook(file.get_content())
     assert [cells[-1] for cells in sheet.rows] == ["It's {big}", "false", "true"]
@@ -265,11 +272,70 @@ def test_more_recipients_take_no_more_actions(spark, live_run, tables, tmp_path)
     assert actions_for(10) == actions_for(1000)
 
 
-def test_counts_beyond_the_audit_columns_are_logged_as_unknown(spark, small_tables):
-    row = FolderNamespace(spark, small_tables).read(AUDIT_LOG).limit(1)
-    wide = row.withColumns({"row_count": F.lit(7), "file_size_bytes": F.lit(2**40)})
-    (narrowed,) = rows_of(audit_rows(wide))
-    assert (narrowed["row_count"], narrowed["file_size_bytes"]) == (7, None)
+def test_a_very_large_csv_file_travels_whole_in_its_mail(spark, live_run, mailroom, tables):
+    def refuse_by_size(message):
+        if message.mail_to == "r2@test.example" and message.size > 25 << 20:
+            raise OSError("552 too large")
+
+    config = [recipient(number, format="CSV") for number in (1, 2)]
+    names = [f"{number:05} Łódź {'x' * 2200}" for number in range(12_500)]
+    facts = [portfolio(client_name=name) for name in names]
+    source = tables(recipient_config=config, portfolio_data=facts, live_addresses=config)
+    sent, refused = live_run.execute(mailroom.sender(refuse_by_size)).orderBy("email").collect()
+    assert (sent.status, refused.status, refused.error_message) == (
+        "SUCCESS",
+        "FAILED",
+        "552 too large",
+    )
+
+    ((_, raw),) = mailroom.received()
+    body, file = message_from_bytes(raw, policy=policy.SMTP).iter_parts()
+    records = (f"North,{name},Consumer,10,1000.0,250.0,0.25,40,2025-02-01,25.0" for name in names)
+    expected = "\r\n".join([",".join([*PORTFOLIOS.columns, "recovery_pct"]), *records, ""]).encode()
+    assert len(expected) > 25 << 20 and len(raw) == sent.message_bytes
+    assert hash(file.get_content()) == hash(expected)
+    assert body.get_content() == documents.report_preview(spark, source).first().html
+    assert live_run.messages().agg(F.max(F.length("content"))).first()[0] < len(raw) / 2
+    opened = carried_rows(live_run.messages(), {}).where("line_no > 0").groupBy("part").count()
+    assert dict(opened.collect()) == {"body": 200, "csv": 25_000}
+
+
+def test_chunks_of_any_sizes_encode_as_one_base64_text(spark):
+    draw, sizes = random.Random(0), [0, 1, 2, 56, 57, 58, 114, 300]
+    chunks = [
+        (n, k, draw.randbytes(draw.choice(sizes) + (k == 0)))
+        for n in range(60)
+        for k in range(n % 9 + 1)
+    ]
+    files = spark.createDataFrame(chunks, "file int, chunk_no long, content binary")
+    encoded = whole_files(mime.remainder(files, files, ["file"]).collect(), "file")
+    foreseen = files.groupBy("file").agg(mime.remainder_bytes("sum(length(content))"))
+    assert dict(foreseen.collect()) == {number: len(text) for number, text in encoded.items()}
+    for number, content in whole_files(files.collect(), "file").items():
+        assert encoded[number].partition(b"--")[0] == base64.encodebytes(content).replace(
+            b"\n", b"\r\n"
+        )
+
+
+@pytest.mark.parametrize("declared", [WIDE_AUDIT_LOG, AUDIT_LOG], ids=["bigint", "int"])
+def test_figures_beyond_32_bits_read_back_from_any_log(spark, declared):
+    tables = CatalogNamespace(spark, f"n{uuid.uuid4().hex}")
+    tables.create(declared)
+    rows = [delivery(1, at()), *[delivery(2, at(), file_size_bytes=2**40)] * 2]
+    for maybe_logged in (None, F.lit(True)):
+        append_to_log(tables, frame(spark, WIDE_AUDIT_LOG, rows), maybe_logged)
+    assert_same_rows(rows_of(read_exact_log(tables)), rows)
+    shown = {size for (size,) in tables.read(AUDIT_LOG).select("file_size_bytes").collect()}
+    assert shown == {4000, 2**40 if declared is WIDE_AUDIT_LOG else None}
+
+
+def test_the_foreseen_summary_equals_the_figures_of_a_real_run(spark, live_run, odd_tables):
+    tables = FolderNamespace(spark, odd_tables)
+    run = replace(live_run, tables=tables, reports=[PORTFOLIO_SUMMARY, COLLECTION_REPORT])
+    run.execute(refusing_sender(tables.read(MAIL_REJECTIONS)))
+    log = run.audit.read(AUDIT_LOG)
+    assert log.agg(*closing_figures()).collect() == runs.run_summary(spark, odd_tables).collect()
+    assert log.schema.simpleString() == WIDE_AUDIT_LOG.schema.simpleString()
 
 
 def test_nothing_is_sent_when_the_log_cannot_be_appended_to(live_run, mailroom):

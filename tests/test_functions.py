@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 
 from slicepost.functions import deliveries, filters, numbers, sql, text, times
 from slicepost.plans import DEFAULT_RUN_TIME
-from slicepost.sources.tables import DOUBLE, RECIPIENTS
-from tests.samples import conditions, recipient
+from slicepost.reports.catalog import CLIENT_EXPOSURE
+from slicepost.reports.definition import SLICE, Kpi
+from slicepost.sources.tables import DOUBLE, PORTFOLIOS, RECIPIENTS
+from tests.samples import conditions, portfolio, recipient
 from tests.support import configured, frame
 
 X = "x"
@@ -59,6 +61,16 @@ def test_any_constant_survives_being_written_as_sql(spark):
 
 
 def test_plain_text_is_the_shortest_decimal_without_an_exponent(spark, doubles):
+    doubles = [
+        *doubles,
+        2e23,
+        -2e23,
+        1e23,
+        2.82879384806159e17,
+        1e16,
+        2.0**62,
+        1.7976931348623157e308,
+    ]
     shown = evaluate(spark, "double", doubles, numbers.plain_text(DOUBLE_X))
     assert [Decimal(value) for value in shown] == [Decimal(repr(value)) for value in doubles]
     assert all("." in value and "E" not in value for value in shown)
@@ -92,6 +104,18 @@ def test_exact_means_tell_a_tie_from_a_near_tie(spark):
     assert evaluate(spark, "decimal(38,6)", totals, mean) == ["€2", "€3", "€4", "€0"]
 
 
+@pytest.mark.parametrize(
+    ("values", "shown"),
+    [([1.0, 1e40], f"€{10**40:,}"), ([9e31, 9e31], f"€{18 * 10**31:,}"), ([1.0, math.inf], "€∞")],
+)
+def test_a_value_beyond_decimals_shows_in_its_sum(spark, values, shown):
+    total = Kpi("total", "sum", X).text(T.StructType([DOUBLE_X]))
+    assert evaluate(spark, "double", values, total) == [shown]
+    facts = frame(spark, PORTFOLIOS, [portfolio(collected_eur=value) for value in values])
+    by_client = CLIENT_EXPOSURE.rows(facts.withColumn(SLICE, F.col("region")))
+    assert by_client.first().collected_eur == sum(values)
+
+
 def test_only_strict_spellings_are_read(spark):
     values = ["-12", "12\n", " 12", "1e3", "1.5", "1234567890", "2024-02-29", "2025-02-29"]
     readers = (F.expr(text.read_strictly(X, kind)) for kind in ("int", "double", "date"))

@@ -9,7 +9,15 @@ from slicepost.sources.namespaces import EditedNamespace, FolderNamespace
 from slicepost.sources.tables import RECIPIENTS, REQUESTS, STRING
 from slicepost.sources.versions import Versions
 from tests.samples import create, random_requests, recipient, request
-from tests.support import all_jobs, assert_matches_sql, frame, rows_of
+from tests.support import (
+    AS_IF_LARGE,
+    all_jobs,
+    assert_matches_sql,
+    configured,
+    frame,
+    plan_of,
+    rows_of,
+)
 
 
 def set_aside(folder):
@@ -71,8 +79,19 @@ def test_each_edit_builds_on_the_one_before(spark, tables, folder):
     recipients.delete_recipients(spark, edited, folder.path)
     recipients.patch_recipients(spark, edited, folder.path)
     assert rows_of(edited.read(RECIPIENTS)) == [recipient(1, is_active=False, region="X")]
-    with pytest.raises(ValueError, match="whole versions"):
-        edited.append(RECIPIENTS, edited.read(RECIPIENTS))
+    recipients.apply_recipient_requests(spark, edited)
+    edited.append(RECIPIENTS, edited.read(RECIPIENTS))
+    assert rows_of(edited.read(RECIPIENTS)) == [recipient(1, is_active=False, region="X")] * 2
+    assert FolderNamespace(spark, source).read(RECIPIENTS).where("is_active").count() == 2
+    with pytest.raises(ValueError, match="versions"):
+        edited.stream(RECIPIENTS)
+
+
+def test_the_config_is_shuffled_once_for_a_whole_queue(spark, odd_tables):
+    tables = FolderNamespace(spark, odd_tables)
+    with configured(spark, AS_IF_LARGE):
+        plan = plan_of(edits.apply_all(tables.read(RECIPIENTS), tables.read(REQUESTS)))
+    assert plan.partition(f"{RECIPIENTS.name}.parquet")[0].count("Exchange hashpartitioning") == 1
 
 
 def test_a_rerun_applies_only_new_requests_and_reuses_no_id(spark, tables, folder):

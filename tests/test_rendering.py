@@ -6,7 +6,7 @@ import re
 import zipfile
 from collections import Counter
 from datetime import date
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -15,12 +15,11 @@ from slicepost.functions.text import label
 from slicepost.plans import DEFAULT_RUN_TIME, documents
 from slicepost.plans.common import active_burst
 from slicepost.rendering import html, pdf, workbook, xlsx_file
-from slicepost.rendering.packages import render_packages
+from slicepost.rendering.packages import FILE_KEY, render_packages
 from slicepost.rendering.parts import render_parts
-from slicepost.settings import MAX_ATTACHMENT_BYTES
 from slicepost.sources.storage import Folder
 from slicepost.sources.tables import COLLECTIONS, PORTFOLIOS, RECIPIENTS
-from tests.readers import Page, portfolio_report, read_pdf, read_workbook
+from tests.readers import Page, portfolio_report, read_pdf, read_workbook, whole_files
 from tests.samples import AWKWARD_REGION, AWKWARD_TEXTS, collection, portfolio, recipient
 from tests.support import AS_IF_LARGE, configured, plan_of, write_tables
 
@@ -58,7 +57,13 @@ def render(spark, source, path):
     rendered = render_packages(
         active_burst(spark, source), DEFAULT_RUN_TIME, Folder(spark, str(path))
     )
-    return {(row.filter_value, row.format): row for row in rendered.collect()}
+    files = whole_files(rendered.files.collect(), *FILE_KEY)
+    return {
+        (row.filter_value, row.format): SimpleNamespace(
+            **row.asDict(), attachment=files.get(tuple(row[name] for name in FILE_KEY))
+        )
+        for row in rendered.recipients.collect()
+    }
 
 
 @pytest.fixture(scope="module", params=[{}, AS_IF_LARGE], ids=["as small data", "as large data"])
@@ -128,7 +133,7 @@ def test_a_large_slice_without_a_file_is_cut_short_to_the_same_body(
     spark, tables, packages, tmp_path
 ):
     wanted = [packages["Large", "PDF"], packages["Hundred One", "CSV"]]
-    config = [{name: row[name] for name in RECIPIENTS.columns} for row in wanted]
+    config = [{name: getattr(row, name) for name in RECIPIENTS.columns} for row in wanted]
     source = tables(recipient_config=config, portfolio_data=FACTS)
     with configured(spark, AS_IF_LARGE):
         rendered = render(spark, source, tmp_path)
@@ -177,31 +182,27 @@ def test_sizes_are_utf8_bytes_of_body_and_attachment(packages):
         assert package.payload_bytes == len(package.html.encode()) + len(package.attachment or b"")
 
 
-def test_oversized_attachments(spark, source, tmp_path, monkeypatch):
+def test_only_a_sheet_can_be_too_large(spark, source, tmp_path, monkeypatch):
     monkeypatch.setattr(workbook, "MAX_DATA_ROWS", 100)
-    with configured(spark, AS_IF_LARGE | {MAX_ATTACHMENT_BYTES.key: "1000"}):
+    with configured(spark, AS_IF_LARGE):
         packages = render(spark, source, tmp_path)
         foreseen = documents.attachment_preflight(spark, source).collect()
 
-    assert {row.outcome for row in foreseen} == {"attached", "stored", "too_large"}
+    assert {row.outcome for row in foreseen} == {"attached", "too_large"}
     for row in foreseen:
         package = packages[row.filter_value, row.format]
         assert (row.outcome == "attached") == (package.attachment is not None)
-        assert (row.outcome == "stored") == (package.stored_at is not None)
         assert row.csv_bytes == (package.attachment_bytes if row.format == "CSV" else None)
 
     assert packages["Hundred", "Excel"].error_message is None
     assert packages["Hundred One", "Excel"].error_message == "Sheet too large"
     assert packages["Hundred One", "PDF"].error_message is None
 
-    assert packages["North", "CSV"].attachment.decode() == csv_text("North")
-    for region in ("Large", AWKWARD_REGION):
-        package = packages[region, "CSV"]
-        pieces = sorted(Path(package.stored_at.removeprefix("file:")).glob("*.csv"))
-        assert b"".join(piece.read_bytes() for piece in pieces) == csv_text(region).encode()
-        assert package.attachment is None
-        assert package.attachment_bytes == len(csv_text(region).encode())
-        assert package.stored_at in package.html
+
+def test_recipients_are_joined_to_no_file_content(spark, source, folder):
+    packages = render_packages(active_burst(spark, source), DEFAULT_RUN_TIME, folder)
+    columns_read = "".join(re.findall("ReadSchema: .*", plan_of(packages.recipients)))
+    assert "csv_bytes:" in columns_read and not re.search(r"\b(csv|workbook):", columns_read)
 
 
 def test_excel_job_leaves_out_only_workbooks_that_cannot_fit(spark, source, monkeypatch):
@@ -240,16 +241,17 @@ def test_preview_is_the_body_that_a_run_would_mail(spark, source, packages):
     assert preview.html_bytes == len(mailed.html.encode())
 
 
-def test_pdf_volumes_hold_the_whole_report(at_any_size, spark, source):
-    files = documents.pdf_attachments(spark, source, pages_per_volume=3).collect()
+def test_one_pdf_holds_the_whole_report(at_any_size, spark, source, folder):
+    listed = documents.pdf_attachments(spark, source, folder.path, pages_per_chunk=3).collect()
+    files = whole_files(spark.read.parquet((folder / "chunks").path).collect(), "document_no")
+    assert len(listed) == len(files) == len(REGIONS)
     reports = {}
-    for row in sorted(files, key=lambda row: row.volume):
-        cover, *pages = read_pdf(row.pdf)
-        assert (len(pages) + 1, len(row.pdf)) == (row.pages, row.pdf_bytes)
-        assert f"For {MARKUP} at Example" in cover
-        assert f"{row.row_count} rows, volume {row.volume} of {row.volumes}" in cover
-        assert len(pages) <= 3 and all(len(page) <= pdf.LINES_PER_PAGE + 3 for page in pages)
-        reports.setdefault(row.filter_value, []).extend(line for p in pages for line in p[3:])
+    for row in listed:
+        cover, *pages = read_pdf(files[row.document_no])
+        assert (len(pages) + 1, len(files[row.document_no])) == (row.pages, row.pdf_bytes)
+        assert f"For {MARKUP} at Example" in cover and f"{row.row_count} rows" in cover
+        assert all(len(page) <= pdf.LINES_PER_PAGE + 3 for page in pages)
+        reports[row.filter_value] = [line for page in pages for line in page[3:]]
         if row.filter_value == "North":
             assert "Total Outstanding: €31,001,600" in cover
 
@@ -258,7 +260,6 @@ def test_pdf_volumes_hold_the_whole_report(at_any_size, spark, source):
     balances = [line.split()[4] for line in reports["Large"]]
     assert balances == [f"{row[4]:.2f}" for row in portfolio_report(FACTS, "Large")]
     names = "".join(line[27:53] for line in reports[AWKWARD_REGION])
-    names = re.sub(r"<U\+([0-9A-F]+)>", lambda code: chr(int(code[1], 16)), names)
     assert "".join(names.split()) == "".join("".join(sorted(AWKWARD_TEXTS)).split())
 
 

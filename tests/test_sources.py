@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from slicepost.concurrency import map_concurrently
 from slicepost.plans import loading
 from slicepost.sources.archive import AuditArchive
-from slicepost.sources.namespaces import CatalogNamespace, FolderNamespace, MissingValuesError
+from slicepost.sources.namespaces import (
+    CatalogNamespace,
+    EditedNamespace,
+    FolderNamespace,
+    MissingValuesError,
+)
 from slicepost.sources.storage import materialize, scratch_scope, shared_root
 from slicepost.sources.tables import AUDIT_LOG, PORTFOLIO_FEED, PORTFOLIOS, RECIPIENTS, STRING
 from slicepost.sources.task_files import write_files
@@ -134,6 +139,8 @@ def test_loading_a_feed_again_appends_only_new_lines(spark, tables, folder):
     versions = Versions(folder)
     loaded = rows_of(versions.appended(PORTFOLIOS.name, PORTFOLIOS.schema))
     assert_same_rows(loaded, [portfolio(), portfolio(), portfolio(client_name="Birch")])
+    edited = EditedNamespace(FolderNamespace(spark, source), {PORTFOLIOS: folder.path})
+    assert_same_rows(rows_of(edited.read(PORTFOLIOS)), loaded)
     quarantine = versions.appended("quarantine", PORTFOLIO_FEED.schema.add("bad_column", STRING))
     assert rows_of(quarantine) == [lines[2] | {"bad_column": "collection_rate"}]
 
