@@ -8,9 +8,9 @@ from slicepost.functions.times import SECONDS_PER_DAY
 from slicepost.operators.attempts import sending_rows, with_next_success
 from slicepost.operators.joins import lookup, union_all
 from slicepost.sources.archive import DATED_AUDIT_SCHEMA, DAY, with_day
-from slicepost.sources.storage import Folder, materialize, no_rows
+from slicepost.sources.storage import Folder, materialize
 from slicepost.sources.tables import AUDIT_LOG, BIGINT, BOOLEAN, TIMESTAMP, Table, optional
-from slicepost.streaming.job import AggregateJob, StreamJob
+from slicepost.streaming.job import AggregateJob, KeyedJob, StreamJob
 
 _ALERT_FAILURES = 3
 _RECOVERY_SECONDS = 4 * SECONDS_PER_DAY
@@ -99,7 +99,7 @@ class AuditStats(AggregateJob):
         )
 
 
-class RecipientStatus(StreamJob):
+class RecipientStatus(KeyedJob):
     """Keeps each recipient's last attempt, last success and number of failures since then.
 
     A late success clears only the failures up to its own time, so the open failures are kept as
@@ -107,6 +107,8 @@ class RecipientStatus(StreamJob):
     """
 
     source = AUDIT_LOG
+    key = ("recipient_id",)
+    tables = (_STATUS.name, _OPEN_FAILURES.name)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         time = F.col("delivered_at")
@@ -119,13 +121,15 @@ class RecipientStatus(StreamJob):
 
     def write(self, batch: DataFrame, version: Folder) -> None:
         latest = [F.max(name).alias(name) for name in ("last_attempt_at", "last_success_at")]
+        buckets = self.touched_by(batch)
+        earlier = (
+            self.stored(kept.name, kept.schema, buckets) for kept in (_STATUS, _OPEN_FAILURES)
+        )
         known = materialize(
-            union_all([batch, self.table(), self._latest(_OPEN_FAILURES)])
-            .groupBy("recipient_id", "failed_at")
-            .agg(*latest)
+            union_all([batch, *earlier]).groupBy("recipient_id", "failed_at").agg(*latest)
         )
         times = known.groupBy("recipient_id").agg(*latest)
-        still_open = (version / _OPEN_FAILURES.name).write(
+        still_open = materialize(
             known.select(_OPEN_FAILURES.columns)
             .dropna()
             .transform(lookup, times, "recipient_id")
@@ -133,17 +137,16 @@ class RecipientStatus(StreamJob):
             .select(_OPEN_FAILURES.columns)
         )
         counts = still_open.groupBy("recipient_id").agg(F.count("*").alias("open_failures"))
-        (version / _STATUS.name).write(
+        status = (
             times.join(counts, "recipient_id", "left")
             .fillna({"open_failures": 0})
             .withColumn("needs_attention", F.col("open_failures") >= _ALERT_FAILURES)
         )
+        self.replace(version / _OPEN_FAILURES.name, still_open, buckets)
+        self.replace(version / _STATUS.name, status, buckets)
 
     def table(self) -> DataFrame:
-        return self._latest(_STATUS)
-
-    def _latest(self, table: Table) -> DataFrame:
-        return self.versions.latest(table.name, no_rows(self.spark, table.schema))
+        return self.stored(_STATUS.name, _STATUS.schema)
 
 
 class FailureRecovery(StreamJob):

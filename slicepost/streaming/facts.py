@@ -25,7 +25,7 @@ class RunningKpis(AggregateJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         kpis = (F.expr(kpi.value()) for kpi in self.report.kpis)
         latest = F.max("month_date").alias("latest_month")
-        return self.report.shape(stream).groupBy(*self.key).agg(*kpis, latest)
+        return self.report.rows(stream).groupBy(*self.key).agg(*kpis, latest)
 
 
 class LiveBurst(StreamJob):

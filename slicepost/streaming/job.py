@@ -5,17 +5,22 @@ has to be remembered for long is kept in tables instead of in streaming state.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from slicepost.operators.joins import null_safe_join
+from slicepost.settings import STREAM_BUCKETS
 from slicepost.sources.namespaces import Source, open_namespace
-from slicepost.sources.storage import Folder, no_rows, scratch_scope
+from slicepost.sources.storage import Folder, materialize, no_rows, scratch_scope
 from slicepost.sources.tables import Table
 from slicepost.sources.versions import Versions
 
+BUCKET = "bucket"
+
 
 class StreamJob(ABC):
     """A job that folds a stream of ``source`` rows into a table under ``folder``."""
@@ -65,17 +70,68 @@ class StreamJob(ABC):
         """The result as of the last committed batch."""
 
 
-class AggregateJob(StreamJob):
-    """A streaming aggregate, kept as a table with one current row per ``key``."""
+class KeyedJob(StreamJob):
+    """A job whose ``tables`` lie in buckets by ``key``. A batch rewrites only those it touches.
+
+    A bucket's older snapshot is removed one batch after it was superseded, which gives its readers
+    that long to finish. Those that earlier starts of the job left are never removed.
+    """
 
     key: Sequence[str]
+    tables: Sequence[str]
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        if not folder.glob("buckets-*"):
+            folder.create().touch(f"buckets-{STREAM_BUCKETS.get(self.spark)}")
+        self.bucket_count = int(folder.glob("buckets-*")[0].removeprefix("buckets-"))
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._snapshots()
+        super().take_batch(batch, batch_id)
+        self.versions.expire(before | self._snapshots(), BUCKET)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.bucket_count)).alias(BUCKET)
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        return [number for (number,) in rows.select(self.bucket()).distinct().collect()]
+
+    def stored(
+        self, table: str, schema: StructType, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows of one of the ``tables``, in these ``buckets`` or else in all."""
+        newest = self.versions.newest(table, BUCKET)
+        paths = [
+            path for number, path in newest.items() if buckets is None or int(number) in buckets
+        ]
+        return self.versions.read(paths, schema)
+
+    def replace(self, target: Folder, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make ``rows`` the whole of these ``buckets``, of which some may end up empty."""
+        target.append(rows.select("*", self.bucket()).hint("rebalance", BUCKET), [BUCKET])
+        for number in buckets:
+            (target / f"{BUCKET}={number}").create()
+
+    def _snapshots(self) -> set[str]:
+        return {
+            path for name in self.tables for path in self.versions.newest(name, BUCKET).values()
+        }
+
+
+class AggregateJob(KeyedJob):
+    """A streaming aggregate, kept as a table with one current row per ``key``."""
+
+    tables = ("current",)
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        current = version / "current"
-        changed = current.write(batch).select(*self.key)
-        if self.versions.committed():
-            current.append(null_safe_join(self.table(), changed, self.key, "anti"))
+        changed = materialize(batch)
+        buckets = self.touched_by(changed)
+        earlier = self.stored("current", batch.schema, buckets)
+        unchanged = null_safe_join(earlier, changed.select(*self.key), self.key, "anti")
+        self.replace(version / "current", changed.union(unchanged), buckets)
 
     def table(self) -> DataFrame:
-        empty = self.transform(no_rows(self.spark, self.source.schema))
-        return self.versions.latest("current", empty)
+        return self.stored(
+            "current", self.transform(no_rows(self.spark, self.source.schema)).schema
+        )

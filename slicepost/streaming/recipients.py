@@ -3,47 +3,55 @@
 from pyspark.sql import DataFrame
 
 from slicepost.operators import recipient_edits as edits
-from slicepost.operators.joins import lookup
-from slicepost.sources.storage import Folder
+from slicepost.sources.storage import Folder, materialize
 from slicepost.sources.tables import RECIPIENTS, REQUESTS
 from slicepost.sources.versions import Versions
-from slicepost.streaming.job import StreamJob
+from slicepost.streaming.job import BUCKET, KeyedJob
 
+_BULK_TOGGLES = "bulk_toggles"
 
-class RequestMerge(StreamJob):
+
+class RequestMerge(KeyedJob):
     """Applies updates, toggles and deletes to a copy of ``config``, in the order they were made.
 
     A late request may belong before others that have been applied. So all requests are kept, and
-    the recipients that a batch touches are worked out again from their original rows.
+    the buckets that a batch touches are worked out again from their original rows.
     """
 
     source = REQUESTS
+    key = ("recipient_id",)
+    tables = (RECIPIENTS.name, REQUESTS.name, _BULK_TOGGLES)
 
     def __init__(self, folder: Folder, config: DataFrame):
         super().__init__(folder)
-        copies = Versions(folder / "original")
+        copies, bucketed = Versions(folder / "original"), config.select("*", self.bucket())
         if not copies.committed():
-            copies.publish({RECIPIENTS.name: config})
-        self._original = copies.latest(RECIPIENTS.name, config)
+            with copies.commit() as version:
+                self.replace(version / RECIPIENTS.name, config, ())
+        self._original = copies.latest(RECIPIENTS.name, bucketed)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         targeted = edits.asks_for(edits.UPDATE, edits.TOGGLE, edits.DELETE)
         return stream.where(targeted | edits.sets_all())
 
     def write(self, batch: DataFrame, version: Folder) -> None:
-        arrived = (version / REQUESTS.name).write(batch)
-        requests = arrived.unionByName(self.versions.appended(REQUESTS.name, REQUESTS.schema))
-        if arrived.where(edits.sets_all()).isEmpty():
-            touched = arrived.select("recipient_id").distinct()
-            originals, theirs = (
-                lookup(rows, touched, "recipient_id", "semi") for rows in (self._original, requests)
-            )
-            relevant = edits.once_each(theirs.unionByName(requests.where(edits.sets_all())))
-            untouched = lookup(self.table(), touched, "recipient_id", "anti")
-            config = edits.apply_all(originals, relevant).unionByName(untouched)
+        schema, is_bulk = REQUESTS.schema, edits.sets_all()
+        known_bulks = self.stored(_BULK_TOGGLES, schema)
+        if batch.where(is_bulk).isEmpty():
+            buckets, bulks = self.touched_by(batch), known_bulks
         else:
-            config = edits.apply_all(self._original, edits.once_each(requests))
-        (version / RECIPIENTS.name).write(config)
+            buckets = list(range(self.bucket_count))
+            all_bulks = edits.once_each(known_bulks.union(batch.where(is_bulk)))
+            bulks = (version / _BULK_TOGGLES / f"{BUCKET}=0").write(all_bulks)
+        earlier = self.stored(REQUESTS.name, schema, buckets)
+        targeted = materialize(edits.once_each(earlier.union(batch.where(~is_bulk))))
+        originals = self._original.where(self._original[BUCKET].isin(buckets)).drop(BUCKET)
+        self.replace(version / REQUESTS.name, targeted, buckets)
+        self.replace(
+            version / RECIPIENTS.name, edits.apply_all(originals, targeted.union(bulks)), buckets
+        )
 
     def table(self) -> DataFrame:
-        return self.versions.latest(RECIPIENTS.name, self._original)
+        rewritten = list(map(int, self.versions.newest(RECIPIENTS.name, BUCKET)))
+        untouched = self._original.where(~self._original[BUCKET].isin(rewritten)).drop(BUCKET)
+        return untouched.union(self.stored(RECIPIENTS.name, untouched.schema))

@@ -6,7 +6,7 @@ import pytest
 
 from slicepost.plans import streams
 from slicepost.reports.catalog import COLLECTION_REPORT, PORTFOLIO_SUMMARY
-from slicepost.settings import MAX_BATCH_BYTES
+from slicepost.settings import MAX_BATCH_BYTES, STREAM_BUCKETS
 from slicepost.sources.namespaces import CatalogNamespace, FolderNamespace
 from slicepost.sources.tables import AUDIT_LOG, COLLECTIONS, PORTFOLIOS, RECIPIENTS, REQUESTS
 from slicepost.streaming.audit import AuditIngest, AuditStats, FailureRecovery, RecipientStatus
@@ -127,6 +127,39 @@ def test_requests_apply_in_their_own_order_not_that_of_arrival(spark, folder):
     assert_same_rows(table, [recipient(1, company="Later"), recipient(2, is_active=False)])
 
 
+# For each job with one row per key: how to make it, and a source row for the nth key.
+KEYED_JOBS = {
+    "stats": (AuditStats, lambda n: delivery(1, at(hours=n))),
+    "status": (RecipientStatus, lambda n: delivery(n, at(), "FAILED")),
+    "kpis": (
+        lambda folder: RunningKpis(folder, PORTFOLIO_SUMMARY),
+        lambda n: portfolio(region=f"R{n}"),
+    ),
+    "requests": (
+        lambda folder: RequestMerge(
+            folder, frame(folder.spark, RECIPIENTS, map(recipient, range(30)))
+        ),
+        lambda n: request(n, "toggle", n),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", KEYED_JOBS)
+def test_a_batch_rewrites_only_its_buckets_and_old_snapshots_go(spark, folder, name):
+    make, row_for = KEYED_JOBS[name]
+    with configured(spark, {STREAM_BUCKETS.key: "4"}):
+        job = make(folder)
+    for number, keys in enumerate([range(30), [7], [7], [7], [7]]):
+        job.take_batch(job.transform(frame(spark, job.source, map(row_for, keys))), number)
+    snapshots = job.versions.folder.glob(f"*/{job.tables[0]}/bucket=*")
+    assert [int(path[1:9]) for path in snapshots] == [1, 1, 1, 4, 5]
+    assert len(job.versions.committed()) == 3 and job.table().count() == 30
+
+    restarted = make(folder)
+    restarted.versions.expire((), "bucket")
+    assert (restarted.bucket_count, restarted.table().count()) == (4, 30)
+
+
 def test_routing_repeats_no_batch(spark, folder, monkeypatch):
     config = frame(spark, RECIPIENTS, [recipient(1, report_type="collection_report"), recipient(2)])
     job = LiveBurst(folder, COLLECTION_REPORT, config)
