@@ -38,13 +38,20 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def generated_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_tables(generated_tables):
+    return str(generated_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(generated_tables):
+    return str(generated_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")
