@@ -33,7 +33,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def known_labels(labels: DataFrame, column: str, docs: DataFrame) -> DataFrame:
-    """For each ``doc_id`` of ``docs`` that has any values in ``column``, their mean as ``label``."""
+    """For each ``doc_id`` of ``docs`` with values in ``column``, their mean as ``label``."""
     given = labels.select("doc_id", F.col(column).cast("double").alias("label")).dropna()
     means = given.groupBy("doc_id").agg(F.avg("label").alias("label"))
     return means.join(docs.select("doc_id").distinct(), "doc_id", "semi")
@@ -71,7 +71,7 @@ def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
-    """Join bulky ``rows`` to a stored ``table``, without moving them if it is measured to be small."""
+    """Join bulky ``rows`` to a stored ``table``, without moving them if it measures small."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     return lookup(rows, table, on, how)

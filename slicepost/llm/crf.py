@@ -1,4 +1,4 @@
-"""Forward-backward inference in a linear-chain conditional random field, for many chains at once."""
+"""Forward-backward inference in a linear-chain conditional random field, on many chains at once."""
 
 from typing import NamedTuple
 
@@ -38,7 +38,9 @@ def potentials(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - scores.max(axis=1, keepdims=True), dtype=np.float32)
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> Messages:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
+) -> Messages:
     """Pass over the chains between ``offsets``, whose positions have the potentials ``evidence``.
 
     Positions are laid out step by step, longest chain first, so that one matrix product advances

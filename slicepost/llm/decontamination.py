@@ -63,7 +63,8 @@ def find_leaks(
     else:
         # Bare hashes find the few documents whose windows are worth shuffling with their words.
         hits = lookup(_probes(texts, widths).select("document", "key"), index, "key", "semi")
-        suspects = attach(texts, materialize(hits.select("document").distinct()), "document", "semi")
+        hit = materialize(hits.select("document").distinct())
+        suspects = attach(texts, hit, "document", "semi")
         matches = lookup(_probes(suspects, widths), index, "key")
     return _passages(matches)
 
@@ -150,7 +151,9 @@ def _index(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
     windows = (
         _templates(benchmark.select("item_id", "text"))
         .withColumn("back", F.transform("words", distance))
-        .withColumn("width", F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(shortest_item)))
+        .withColumn(
+            "width", F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(shortest_item))
+        )
         .withColumn("at", _each_start(F.col("width")))
         .withColumn("back", F.slice("back", F.col("at"), F.col("width")))
     )
@@ -193,8 +196,9 @@ def _passages(matches: DataFrame) -> DataFrame:
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
+    each_binding = F.explode_outer(F.array_compact(F.transform("back", binding)))
     passages = (
-        matches.withColumn("binding", F.explode_outer(F.array_compact(F.transform("back", binding))))
+        matches.withColumn("binding", each_binding)
         .groupBy("document", "item_id", "verbatim", F.col("at") - F.col("item_at"))
         .agg(
             F.min(F.col("at") - 1).alias("first_token"),
@@ -204,6 +208,5 @@ def _passages(matches: DataFrame) -> DataFrame:
     )
     names = F.filter("bindings", lambda bound: bound["is_name"])
     consistent = all_differ(F.col("bindings.slot")) & all_differ(names["value"])
-    return passages.select(
-        "document", "item_id", "first_token", "last_token", "verbatim", consistent.alias("consistent")
-    )
+    place = "document", "item_id", "first_token", "last_token"
+    return passages.select(*place, "verbatim", consistent.alias("consistent"))

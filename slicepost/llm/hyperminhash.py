@@ -44,7 +44,9 @@ def sketch(shingle_words: int, with_shingles: bool, texts: pa.Array) -> pa.Array
         "registers": binary_array(registers, each * REGISTERS * REGISTER_BYTES),
     }
     if with_shingles:
-        fields["shingles"] = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+        fields["shingles"] = pa.ListArray.from_arrays(
+            offsets.astype(np.int32), shingles.view(np.int64)
+        )
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
@@ -63,7 +65,8 @@ def estimate_jaccard(
 
 def least_estimate(threshold: float) -> float:
     """Sets estimated below this do not reach ``threshold``."""
-    return threshold - _TOLERANCE * math.sqrt(threshold * (1 - threshold) / REGISTERS) - 1 / REGISTERS
+    error = math.sqrt(threshold * (1 - threshold) / REGISTERS)
+    return threshold - _TOLERANCE * error - 1 / REGISTERS
 
 
 def band_registers(threshold: float) -> int:

@@ -39,7 +39,7 @@ def near_duplicate_groups(
 
     Documents are linked if the Jaccard similarity of their sets of ``shingle_words`` words, with
     A-Z in lower case, is at least ``threshold``. A component is named after its smallest id, which
-    is the one kept. ``block_weight`` is about half the shingles in a tile, and affects only the cost.
+    is the one kept. ``block_weight``, about half the shingles in a tile, affects only the cost.
 
     Texts of any length are taken whole. Null and wordless texts are linked with nothing. So are
     rows without an id, which are kept and have no component. Rows that share an id share their
@@ -73,7 +73,9 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     Of several rows with the kept id, any one stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, **options).where("doc_id IS NOT NULL")
-    exceptions = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    exceptions = materialize(
+        groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    )
     kept = attach(docs, exceptions.select("doc_id"), "doc_id", "anti")
     repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
@@ -145,7 +147,8 @@ def _thin_out(crowd: DataFrame, sets: DataFrame, rule: Fraction) -> DataFrame:
     smallest = compared.groupBy("cell").agg(F.min(size).alias("smallest"))
     counted = lookup(compared.join(private, ["cell", *_SET], "left"), smallest, "cell")
     own = F.coalesce("private", F.lit(0))
-    return counted.where(_reaches(rule, size - own, own + F.greatest(size - own, F.col("smallest"))) | F.col("settled"))
+    least_union = own + F.greatest(size - own, F.col("smallest"))
+    return counted.where(F.col("settled") | _reaches(rule, size - own, least_union))
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
@@ -155,11 +158,14 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         return F.ceil(F.sum(F.when(of, F.col("weight")).otherwise(0)) / block_weight)
 
     settled, drawn = F.col("settled"), F.xxhash64(*_SET)
-    counts = members.groupBy("cell").agg(blocks(~settled).alias("open"), blocks(settled).alias("shut"))
+    counts = members.groupBy("cell").agg(
+        blocks(~settled).alias("open"), blocks(settled).alias("shut")
+    )
     opened, shut = F.col("open"), F.col("shut")
     block = F.when(settled, opened + F.pmod(drawn, shut)).otherwise(F.pmod(drawn, opened))
     partners = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + shut) - 1)
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    low = F.least("block", "partner").alias("low")
+    high = F.greatest("block", "partner").alias("high")
     return (
         lookup(members, counts.where("open > 0"), "cell")
         .withColumn("block", block)
@@ -190,7 +196,8 @@ def _forests(rule: Fraction, rows: pa.Table) -> pa.Table:
     links = []
     for start, count in zip(*runs(*(rows[name].to_numpy() for name in tile))):
         stop = start + count
-        trees, last_block = tree[start:stop], start + np.argmax(block[start:stop] == block[stop - 1])
+        trees = tree[start:stop]
+        last_block = start + np.argmax(block[start:stop] == block[stop - 1])
         for row in range(start, last_block if last_block > start else stop - 1):
             others = np.arange(max(row + 1, last_block), stop)
             linked = confirmed(row, others[tree[others] != tree[row]])

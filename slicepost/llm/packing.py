@@ -37,7 +37,9 @@ def pack(
 
     key = unused_name(pieces, "item")
     unplaced = pieces.drop("sequence_id", "offset")
-    numbered = materialize(unplaced.withColumn(key, F.monotonically_increasing_id()), documents=True)
+    numbered = materialize(
+        unplaced.withColumn(key, F.monotonically_increasing_id()), documents=True
+    )
     groups = max(math.ceil(numbered.count() / group_items), 1)
     items = numbered.select(
         F.pmod(F.xxhash64(key), F.lit(groups)).alias("group"),
@@ -65,7 +67,7 @@ def pack(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its joined ``ids``, and the ``lengths`` of its pieces for masking."""
+    """Each ``sequence_id`` with its joined ``ids``, and the ``lengths`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
     return packed.groupBy("sequence_id").agg(ids.alias("ids"), pieces["length"].alias("lengths"))

@@ -34,9 +34,17 @@ _UNVOTED = 0.02
 _EM_STEPS, _FIT_STEPS, _PENALTY = 100, 200, 0.1
 
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_(), "score": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "base": pa.bool_(),
+        "score": pa.float64(),
+    }
+)
+_EVIDENCE = pa.struct(
+    {"kind": pa.string(), "votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())}
 )
-_EVIDENCE = pa.struct({"kind": pa.string(), "votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,7 @@ class PiiModel:
         return text_function(self._spans, f"array<struct<{fields}>>")(text)
 
     def masked(self, text: Column | str) -> Column:
-        """The text with a mark such as ``<EMAIL>`` for each span or overlap of spans. Null stays."""
+        """The text with a mark such as ``<EMAIL>`` for each run of spans. Null stays null."""
         return text_function(self._masked, "string")(text)
 
     def _accepted(self, candidates: list[Candidate]) -> list[tuple]:
@@ -99,7 +107,9 @@ def train_pii_model(
     spans = texts_of(docs).select(evidence).select(F.inline("evidence"))
     spans = materialize(spans.withColumn("lot", F.rand(0)))
     patterns = spans.groupBy("votes").count().toArrow()
-    accuracy = estimate_reliabilities(_votes(patterns), patterns["count"].to_numpy(), _PRIOR_ACCURACY)
+    accuracy = estimate_reliabilities(
+        _votes(patterns), patterns["count"].to_numpy(), _PRIOR_ACCURACY
+    )
 
     strata = max(spans.select("kind", "votes").distinct().count(), 1)
     quota = min(examples_per_pattern, max_examples // strata)
@@ -146,15 +156,17 @@ def _votes(rows: pa.Table) -> np.ndarray:
 def _evidence(texts: pa.Array) -> pa.Array:
     found = [[]] * len(texts)
     for row, candidates in find_candidates(texts):
-        found[row] = [
-            (span.kind, [labeler(span) for labeler in LABELERS], _features(span)) for span in candidates
-        ]
+        found[row] = [(span.kind, _poll(span), _features(span)) for span in candidates]
     return pa.array(found, pa.list_(_EVIDENCE))
 
 
+def _poll(span: Candidate) -> list[int]:
+    return [labeler(span) for labeler in LABELERS]
+
+
 def _features(span: Candidate) -> list[int]:
     """Hashes of the span's votes, shape and neighbours. Its own value is never among them."""
-    votes = [labeler(span) for labeler in LABELERS]
+    votes = _poll(span)
     signs = ("9" if sign.isdigit() else "a" if sign.isalpha() else sign for sign in span.value)
     traits = [
         "any",

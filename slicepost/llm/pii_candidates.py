@@ -24,11 +24,23 @@ _BASE_PATTERNS = (
     ("phone", r"\+\d", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 _LOOSE_PATTERNS = (
-    ("email", r"[(\[]at[)\]]", r"\b[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)\w+)+"),
+    (
+        "email",
+        r"[(\[]at[)\]]",
+        r"\b[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)\w+)+",
+    ),
     ("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     ("national_id", r"\d-\d\d-\d", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
-    ("phone", r"\d{3}[ .-]\d{4}", r"(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b"),
-    ("secret", r"[A-Za-z][_-]?\d|\d[A-Za-z]", r"(?<![\w-])(?=[\w-]*?[0-9])(?=[\w-]*?[A-Za-z])[\w-]{8,}+"),
+    (
+        "phone",
+        r"\d{3}[ .-]\d{4}",
+        r"(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+    ),
+    (
+        "secret",
+        r"[A-Za-z][_-]?\d|\d[A-Za-z]",
+        r"(?<![\w-])(?=[\w-]*?[0-9])(?=[\w-]*?[A-Za-z])[\w-]{8,}+",
+    ),
     ("address", r"\d [A-Z][a-z]+ [A-Z]", r"\b[0-9]{1,5}(?: [A-Z][a-z]++){2,4}\b"),
     ("name", r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}", r"\b\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}\b"),
 )
@@ -43,7 +55,9 @@ _GIVEN_NAMES = frozenset(
     paul peter pierre priya richard robert sarah sofia sophie stefan susan thomas wei william yuki
     """.split()
 )
-_STREET_TYPES = frozenset("ave avenue boulevard court drive lane place rd road st street way".split())
+_STREET_TYPES = frozenset(
+    "ave avenue boulevard court drive lane place rd road st street way".split()
+)
 _MAIL_ENDINGS = frozenset("com de edu es fr gov io net org se uk".split())
 _KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk_live_", "xoxb-")
 
@@ -164,11 +178,15 @@ LABELERS = (
 )
 
 
-def _candidate(kind: str, text: str, start: int, end: int, valid: bool | None, base: bool) -> Candidate:
+def _candidate(
+    kind: str, text: str, start: int, end: int, valid: bool | None, base: bool
+) -> Candidate:
     before = _WORD.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())[-_CONTEXT_WORDS:]
     after = _WORD.findall(text[end : end + _CONTEXT_CHARS].lower())[:_CONTEXT_WORDS]
     value = text[start:end]
-    return Candidate(kind, start, end, value, valid, base, _WORD.findall(value.lower()), before, after)
+    return Candidate(
+        kind, start, end, value, valid, base, _WORD.findall(value.lower()), before, after
+    )
 
 
 def _passes_base_test(kind: str, value: str) -> bool:

@@ -26,7 +26,7 @@ _SHARD_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate ``alpha``, its smoothing ``beta``, both penalties and the passes to make."""
+    """The learning rate ``alpha``, its smoothing ``beta``, both penalties and the passes."""
 
     alpha: float = 4.0
     beta: float = 1.0

@@ -10,7 +10,8 @@ WITH split AS (SELECT doc_id, {_words("text")} AS words FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
     SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS run
-    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
 ),
 judged AS (
     SELECT *, run IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY run) AS is_repeat
@@ -32,7 +33,8 @@ WITH RECURSIVE split AS (SELECT doc_id, {_words(_ASCII_LOWER)} AS words FROM doc
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
-    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
     QUALIFY place = 1 OR count(*) OVER ahead = 5
 ),
 sizes AS MATERIALIZED (

@@ -27,8 +27,8 @@ def remove_repeated_words(
     """Remove each word in a run of ``window`` words that a document with a smaller id also has.
 
     Words are separated by ASCII white space and compared unchanged, always on the input. Returns
-    for each row its ``doc_id``, ``n_words``, ``n_removed`` and the kept words as ``text``, joined by
-    single spaces. ``counters_per_byte`` sizes each row of the sketch. It and ``block_bytes``
+    for each row its ``doc_id``, ``n_words``, ``n_removed`` and the kept words as ``text``, joined
+    by single spaces. ``counters_per_byte`` sizes each row of the sketch. It and ``block_bytes``
     affect only the cost.
 
     Null text has no words. Rows that share an id, such as repeated rows, remove nothing from each
@@ -103,7 +103,9 @@ def _cut(window: int, block: Block, repeats: pa.Table) -> pa.Table:
     # An empty text after the others stands in for every later copy that is long enough to go.
     bounds = np.append(np.searchsorted(kept, words.offsets), len(kept))
     n_words = words.counts[block.text_of_row]
-    source = np.where(block.is_later_copy & (n_words >= window), len(block.texts), block.text_of_row)
+    source = np.where(
+        block.is_later_copy & (n_words >= window), len(block.texts), block.text_of_row
+    )
     return pa.table(
         {
             "doc_id": block.doc_ids,

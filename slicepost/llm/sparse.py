@@ -31,7 +31,9 @@ class SparseRows(NamedTuple):
 
 def term_frequencies(count: int, rows: np.ndarray, hashes: np.ndarray, bits: int) -> SparseRows:
     """The root of each hashed term's share of its row, which gives rows of any length one norm."""
-    keys, counts = np.unique(rows << bits | (hashes >> 64 - bits).view(np.int64), return_counts=True)
+    keys, counts = np.unique(
+        rows << bits | (hashes >> 64 - bits).view(np.int64), return_counts=True
+    )
     totals = np.bincount(rows, minlength=count)
     row = keys >> bits
     return SparseRows(count, row, keys & (1 << bits) - 1, np.sqrt(counts / totals[row]))

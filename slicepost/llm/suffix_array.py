@@ -12,7 +12,7 @@ from slicepost.llm.arrays import offsets_of, owners, ranges, runs
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The positions of each text ``data[offsets[i]:offsets[i + 1]]``, in order of their suffixes."""
+    """The positions of each text ``data[offsets[i]:offsets[i + 1]]``, in suffix order."""
     # Every text gets a root before it that is smaller than all its suffixes.
     bounds = offsets + np.arange(len(offsets))
     roots, stops = bounds[:-1], bounds[1:]
@@ -101,7 +101,7 @@ def _emit(
     roots: np.ndarray,
     stops: np.ndarray,
 ) -> np.ndarray:
-    """Going up from the empty suffix, append to their groups the suffixes whose prefix ends there."""
+    """Going up from the empty suffix, append to its group each suffix whose prefix ends there."""
     order, free_rank = np.zeros(len(group_of), np.int64), np.arange(len(group_of))
     order[roots] = stops
     ranks = roots

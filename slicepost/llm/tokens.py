@@ -56,7 +56,9 @@ class _Encoder:
         if self._tokenizer is None:
             self._load()
         if not self._by_word:
-            return pa.array([self._ids([text]).tobytes() for text in texts.to_pylist()], pa.binary())
+            return pa.array(
+                [self._ids([text]).tobytes() for text in texts.to_pylist()], pa.binary()
+            )
         data, offsets = text_bytes(texts)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         cuts = np.sort(np.concatenate([spaces[~_OPENS_SPACE[data[spaces + 1]]], offsets]))
@@ -101,7 +103,9 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(map(model.get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(
+            map(model.get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+        )
         and all(
             token["content"].isascii()
             and " " not in token["content"]

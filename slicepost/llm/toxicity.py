@@ -80,7 +80,9 @@ def train_toxicity_model(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
 
     terms = _telling_terms(sample, confirmed_share, max_terms)
-    encode = text_function(partial(_encode, terms), "struct<term: array<long>, value: array<double>>")
+    encode = text_function(
+        partial(_encode, terms), "struct<term: array<long>, value: array<double>>"
+    )
     encoded = sample.withColumn("row", encode("text"))
     rows = encoded.select("doc_id", "confirmed", "unlabelled", "row.*").toArrow().sort_by("doc_id")
     examples = from_lists(rows["term"], rows["value"])
@@ -108,12 +110,15 @@ def fit_non_negative_risk(
     clean_mass = unlabelled / unlabelled.sum() - toxic_mass
     weights, bias, dice = Adagrad(features, 0.5), Adagrad(1, 1.0), np.random.default_rng(0)
     for _ in range(_STEPS):
-        shown = examples._replace(value=examples.value * (dice.random(len(examples.row)) > _DROPOUT))
+        visible = dice.random(len(examples.row)) > _DROPOUT
+        shown = examples._replace(value=examples.value * visible)
         scores = sigmoid(shown.dot(weights.weights) + bias.weights)
         # A negative loss on the clean part is overfitting, and is climbed back out of.
         mass = clean_mass - toxic_mass if clean_mass @ scores >= 0 else -clean_mass
         slopes = mass * scores * (1 - scores)
-        weights.step(shown.gradient(slopes, features) + _PENALTY / unlabelled.sum() * weights.weights)
+        weights.step(
+            shown.gradient(slopes, features) + _PENALTY / unlabelled.sum() * weights.weights
+        )
         np.maximum(weights.weights, 0, out=weights.weights)
         bias.step(slopes.sum())
     return weights.weights.astype(float), float(bias.weights[0])
@@ -160,6 +165,10 @@ def _telling_terms(sample: DataFrame, confirmed_share: float, limit: int) -> np.
     counts = sample.mapInArrow(_term_counts, "term long, texts long, hits long").groupBy("term")
     texts, hits, z = F.sum("texts"), F.sum("hits"), _SIGNIFICANCE
     spread = z * F.sqrt(hits * (texts - hits) / texts + z**2 / 4)
-    bounds = counts.agg(((hits + z**2 / 2 - spread) / (texts + z**2)).alias("bound"), hits.alias("hits"))
+    bounds = counts.agg(
+        ((hits + z**2 / 2 - spread) / (texts + z**2)).alias("bound"), hits.alias("hits")
+    )
     telling = bounds.where((F.col("bound") > confirmed_share) & (F.col("hits") >= _FEWEST_HITS))
-    return np.sort(telling.orderBy(F.desc("bound"), "term").limit(limit).toArrow()["term"].to_numpy())
+    return np.sort(
+        telling.orderBy(F.desc("bound"), "term").limit(limit).toArrow()["term"].to_numpy()
+    )

@@ -36,7 +36,9 @@ ODD_ROWS = [
 
 def prose(seed: object, words: int, lang: str = "aa") -> str:
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, places: Iterable[int], mark: object) -> str:

@@ -42,10 +42,19 @@ def test_copies_and_consistent_variants_are_caught(at_any_size, spark):
 
 
 def test_odd_rows_are_each_judged_by_their_own_whole_text(at_any_size, spark):
-    leaking = [(904, ITEM), (None, ITEM), (7, ITEM), (7, ITEM), (8, f"{prose(0, 100_000)} {SHORT_ITEM}")]
+    leaking = [
+        (904, ITEM),
+        (None, ITEM),
+        (7, ITEM),
+        (7, ITEM),
+        (8, f"{prose(0, 100_000)} {SHORT_ITEM}"),
+    ]
     docs = documents(spark, ODD_ROWS + leaking)
-    verdicts = [(doc_id, False) for doc_id, _ in ODD_ROWS] + [(doc_id, True) for doc_id, _ in leaking]
-    assert counted(flag_contamination(docs, benchmark(spark)), "doc_id", "contaminated") == Counter(verdicts)
+    verdicts = [(doc_id, False) for doc_id, _ in ODD_ROWS] + [
+        (doc_id, True) for doc_id, _ in leaking
+    ]
+    flagged = flag_contamination(docs, benchmark(spark))
+    assert counted(flagged, "doc_id", "contaminated") == Counter(verdicts)
     clean = drop_contaminated(docs, benchmark(spark))
     assert (clean.columns, counted(clean)) == (docs.columns, counted(documents(spark, ODD_ROWS)))
 

@@ -22,7 +22,15 @@ def test_the_root_hashes_sections_paragraphs_and_sentences(spark):
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     long = "\n".join(prose(line, 20) + "." for line in range(8_000))
-    close = [TEXT, TEXT, TEXT + "\n", "\n" + TEXT, TEXT.replace("\n\n", "\n"), long, long[:-1] + "!"]
+    close = [
+        TEXT,
+        TEXT,
+        TEXT + "\n",
+        "\n" + TEXT,
+        TEXT.replace("\n\n", "\n"),
+        long,
+        long[:-1] + "!",
+    ]
     rows = [*ODD_ROWS, *enumerate(close), (50, "x" * 1_000_000)]
     found = fingerprint_documents(documents(spark, rows)).select("doc_id", "fingerprint").collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]

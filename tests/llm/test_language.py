@@ -27,7 +27,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, moves = np.zeros((9, 3)), np.zeros((3, 3))
     for start, stop in pairwise(offsets):
         places, paths = range(start, stop), list(product(range(3), repeat=stop - start))
-        odds = np.exp([scores[places, p].sum() + sum(transitions[m] for m in pairwise(p)) for p in paths])
+        odds = np.exp(
+            [scores[places, p].sum() + sum(transitions[m] for m in pairwise(p)) for p in paths]
+        )
         for path, share in zip(paths, odds / odds.sum()):
             marginals[places, path] += share
             for move in pairwise(path):
@@ -68,7 +70,9 @@ def test_texts_in_no_one_language_are_dropped(spark, model):
 
 
 def test_without_anything_to_learn_from(spark, model):
-    ignorant, docs = train_language_model(documents(spark, [])), documents(spark, [(1, "a"), (2, "")])
+    ignorant, docs = train_language_model(documents(spark, [])), documents(
+        spark, [(1, "a"), (2, "")]
+    )
     assert counted(identify_languages(docs, ignorant), "lang", "score") == {("und", 0.0): 2}
     assert counted(drop_unidentified(docs, ignorant), "doc_id") == {(1,): 1}
     assert identify_languages(documents(spark, []), model).count() == 0

@@ -38,7 +38,12 @@ def corpus():
     texts += [edited(absent, [draw.randrange(120), n % 3], n % 40) for n in range(60)]
     texts += [numbered(6 * step, 6 * step + 100) for step in range(30)]
     # Similarities of exactly 0.85 and just below it.
-    texts += [numbered(1000, 1104), numbered(1000, 1089), numbered(2000, 2104), numbered(2000, 2088)]
+    texts += [
+        numbered(1000, 1104),
+        numbered(1000, 1089),
+        numbered(2000, 2104),
+        numbered(2000, 2088),
+    ]
     texts += [f"{numbered(5000, 5013)} {prose(n, n % 4)}" for n in range(40)]
     draw.shuffle(texts)
     return [*enumerate(texts), *ODD_ROWS, (None, base), (905, "ANOTHER text")]

@@ -17,7 +17,8 @@ MASKED = {
     "pay 4111 1111 1111 1111, not 4111 1111 1111 1112": "pay <CARD>, not 4111 1111 1111 1112",
     "call +1 (202) 555-0143 or (202) 555-0199": "call <PHONE> or <PHONE>",
     "jo (at) example (dot) org": "<EMAIL>",
-    "account GB82 WEST 1234 5698 7654 32 and ssn 123-45-6789": "account <IBAN> and ssn <NATIONAL_ID>",
+    "account GB82 WEST 1234 5698 7654 32": "account <IBAN>",
+    "ssn 123-45-6789": "ssn <NATIONAL_ID>",
     'password = "x7k2m9q4w8z1b5n3"': 'password = "<SECRET>"',
     "she met Maria Lindqvist at 12 Quarry Lane today": "she met <NAME> at <ADDRESS> today",
     "+4111111111111111 and a@1.2.3.4": "+<CARD> and <EMAIL>",
@@ -61,7 +62,9 @@ PIECES = [*"a.@+- (é7", "0", "00", "1.2", ".256", ".25", "x@y.z", "411111111111
 @settings(deadline=None, database=None, max_examples=500)
 @given(strategies.lists(strategies.sampled_from(PIECES), max_size=25).map("".join))
 def test_base_spans_equal_a_plain_search(text):
-    found = [span[:3] for _, spans in find_candidates(pa.array([text])) for span in spans if span.base]
+    found = [
+        span[:3] for _, spans in find_candidates(pa.array([text])) for span in spans if span.base
+    ]
     assert found == plain_search(text)
 
 
@@ -88,6 +91,10 @@ def test_a_model_from_an_empty_table_keeps_just_the_base_spans(spark):
 def test_reliabilities_are_recovered_from_agreement_alone():
     draw, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     labels = draw.choice([-1, 1], (50_000, 1))
-    votes = np.where(draw.random((50_000, 4)) < truth, labels, -labels) * (draw.random((50_000, 4)) < 0.7)
+    votes = np.where(draw.random((50_000, 4)) < truth, labels, -labels) * (
+        draw.random((50_000, 4)) < 0.7
+    )
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    assert estimate_reliabilities(patterns, counts, np.full(4, 0.8)) == pytest.approx(truth, abs=0.02)
+    assert estimate_reliabilities(patterns, counts, np.full(4, 0.8)) == pytest.approx(
+        truth, abs=0.02
+    )

@@ -53,7 +53,9 @@ def test_held_out_accuracy(spark, medium_tables, job, table, agrees, fold, least
 def corpus_folder(spark, path, rows, items):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(path / "documents.parquet"))
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(path / "benchmark.parquet"))
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(
+        str(path / "benchmark.parquet")
+    )
     return str(path), docs.columns
 
 

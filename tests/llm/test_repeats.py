@@ -75,7 +75,9 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, window, block_byte
         kept = bytes(byte for byte, removed in zip(data, gone) if not removed)
         expected[doc_id, len(data), tuple(zip(edges[::2], edges[1::2])), kept] += 1
     result = remove_repeated_bytes(documents(spark, rows), window, block_bytes).collect()
-    found = Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result)
+    found = Counter(
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result
+    )
     assert found == expected
 
 
