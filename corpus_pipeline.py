@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its personal data masked and ``n_chars`` counted anew. Null stays null."""
+    """Keep every row, with personal data masked and ``n_chars`` counted anew. Null stays null."""
     masked = docs.withColumn("text", train_pii_model(docs).masked(F.col("text").cast("string")))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
