@@ -12,11 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.llm.arrays import GOLDEN, mix, octets, offsets_of, owners, ranges, runs, text_bytes
-from slicepost.llm.corpus import text_function, texts_of, unused_name, with_texts
+from slicepost.llm.corpus import lot, sample_each, text_function, texts_of, unused_name, with_texts
 from slicepost.llm.crf import followers, forward_backward, potentials
 from slicepost.llm.sparse import Adagrad, SparseRows
 from slicepost.llm.words import hash_spans
@@ -72,7 +72,8 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
-        return text_function(self._identify, _RESULT, (16 << 20) // max(len(self.languages), 4))(text)
+        slice_bytes = (16 << 20) // max(len(self.languages), 4)
+        return text_function(self._identify, _RESULT, slice_bytes)(text)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         vocabulary, word, offsets = _tokenize(texts)
@@ -91,7 +92,9 @@ class LanguageModel:
             ["lang", "first_word", "n_words"],
         )
         lists = pa.ListArray.from_arrays(np.searchsorted(heads, offsets).astype(np.int32), segments)
-        return pa.StructArray.from_arrays([names.take(best), score, lists], ["lang", "score", "segments"])
+        return pa.StructArray.from_arrays(
+            [names.take(best), score, lists], ["lang", "score", "segments"]
+        )
 
 
 def train_language_model(
@@ -108,11 +111,13 @@ def train_language_model(
     labelled = docs.select("doc_id", F.col("lang").cast("string")).dropna()
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     wanted = [row.lang for row in commonest.limit(max_languages).collect()]
-    sample = _per_language(labelled.where(F.col("lang").isin(wanted)), documents_per_language)
+    known = labelled.where(F.col("lang").isin(wanted))
+    sample = sample_each(known, ["lang"], documents_per_language, lot("doc_id", "lang"))
     cut = F.posexplode(F.regexp_extract_all("text", F.lit(_PHRASE), 0)).alias("place", "phrase")
     phrases = with_texts(sample, docs).select("lang", "doc_id", cut)
     worded = phrases.where(F.col("phrase").rlike(r"\p{L}"))
-    drawn = _per_language(worded, max_phrases // max(len(wanted), 1)).toArrow()
+    quota = max_phrases // max(len(wanted), 1)
+    drawn = sample_each(worded, ["lang"], quota, lot(*worded.columns)).toArrow()
     ordered = drawn.sort_by([(name, "ascending") for name in ("lang", "doc_id", "place")])
     return _fit(ordered.take(np.random.default_rng(0).permutation(len(ordered))))
 
@@ -140,11 +145,6 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return docs.withColumn(found, model.identify(text)).where(accepted).drop(found)
 
 
-def _per_language(rows: DataFrame, limit: int) -> DataFrame:
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(*rows.columns)))
-    return rows.withColumn("drawn", drawn).where(F.col("drawn") <= limit).drop("drawn")
-
-
 def _tokenize(texts: pa.Array) -> _Tokens:
     """Split at white space, and keep each word's letters in lower case."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
@@ -172,7 +172,8 @@ def _features(vocabulary: pa.Array, lexicon: _Lexicon) -> SparseRows:
         long = np.flatnonzero(lengths >= size)
         for starts in offsets[long], offsets[long + 1] - size:
             families.append((long, eights[starts] % (1 << 8 * size)))
-    entries = pc.index_in(_word_hashes(vocabulary), pa.array(lexicon.words)).fill_null(-1).to_numpy()
+    found = pc.index_in(_word_hashes(vocabulary), pa.array(lexicon.words))
+    entries = found.fill_null(-1).to_numpy()
     listed = np.flatnonzero(entries >= 0)
     families.extend((listed, values[entries[listed]]) for values in lexicon)
 
@@ -191,7 +192,9 @@ def _learn_lexicon(phrases: pa.Array, labels: np.ndarray, languages: int) -> _Le
     pairs, counts = np.unique(pairs, return_counts=True)
     listed, language = np.divmod(pairs[counts >= _LEXICON_COUNT], languages)
     heads = runs(listed)[0]
-    return _Lexicon(words[listed[heads]], np.add.reduceat(mix(language.astype(np.uint64) + 1), heads))
+    return _Lexicon(
+        words[listed[heads]], np.add.reduceat(mix(language.astype(np.uint64) + 1), heads)
+    )
 
 
 def _fit(sample: pa.Table) -> LanguageModel:
