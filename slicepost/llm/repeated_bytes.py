@@ -3,7 +3,7 @@
 No machine can hold the suffix array of a corpus, so its suffixes are divided into buckets that
 equal windows cannot straddle. A window's bucket is its anchor: the smallest hash among its
 substrings of half its length. Neighbouring windows mostly share their anchor, and travel together
-as one fragment. An anchor that occurs once needs no bucket. For each other bucket a suffix array
+as one fragment. An anchor of only one document needs no bucket. In each bucket a suffix array
 brings equal windows side by side, which gives every window the first document that has it.
 
 A very frequent anchor would make a hot bucket. Its fragments are bucketed by all their bytes
@@ -37,7 +37,10 @@ from slicepost.llm.count_min import CountMin
 from slicepost.llm.suffix_array import suffix_arrays
 from slicepost.llm.words import hash_spans
 
-# An anchor that occurs this often gets no bucket of its own.
+# An anchor's load counts each of its documents once, and again for every so many occurrences there.
+_OCCURRENCES_PER_COUNT = 16
+
+# An anchor with this load gets no bucket of its own.
 _CROWDED = 255
 
 # Bytes that are hashed at a time, and bytes of fragments that are sorted at a time.
@@ -66,6 +69,15 @@ class _Fragments(NamedTuple):
     windows: np.ndarray
     ranks: np.ndarray
 
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The anchors as they count towards their loads, and each fragment's place among them."""
+        order = np.argsort(self.anchors + self.ranks.view(np.uint64) * GOLDEN)
+        sizes = runs(self.anchors[order], self.ranks[order])[1]
+        counts = ranges(0, sizes) % _OCCURRENCES_PER_COUNT == 0
+        places = np.empty_like(order)
+        places[order] = np.cumsum(counts) - 1
+        return self.anchors[order[counts]], places
+
 
 def remove_repeated_bytes(
     docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
@@ -84,7 +96,7 @@ def remove_repeated_bytes(
         raise ValueError("window must be at least 8 bytes")
     blocks = deal_into_blocks(docs, block_bytes)
     sketch = CountMin(depth=1, width=blocks.n_bytes * 256 // window + 1, ceiling=_CROWDED)
-    counts = sketch.merged_counts(blocks, lambda block: _fragments(window, block).anchors)
+    counts = sketch.merged_counts(blocks, lambda block: _fragments(window, block).counted()[0])
     schema = from_arrow_schema(_ROWS).toDDL()
     rows = blocks.map_with(counts, partial(_bucketed, window, sketch), schema)
     for _ in ("fragments", "windows of crowded fragments"):
@@ -138,7 +150,8 @@ def _fragments(window: int, block: Block) -> _Fragments:
 def _bucketed(window: int, sketch: CountMin, block: Block, counts: pa.Table) -> pa.Table:
     """The block's fragments whose anchor may occur again, with the ``load`` of that anchor."""
     data, *fields = found = _fragments(window, block)
-    loads = sketch.estimates(found.anchors, counts)
+    counted, of_fragment = found.counted()
+    loads = sketch.estimates(counted, counts)[of_fragment]
     buckets, starts, windows, ranks, loads = (values[loads > 1] for values in (*fields, loads))
     lengths, crowded = windows + window - 1, loads == _CROWDED
     buckets[crowded] = hash_spans(data, starts[crowded], (starts + lengths)[crowded])
@@ -184,20 +197,25 @@ def _repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         batch = batch.drop_null()
         for start in range(0, len(batch), step):
             rows = pa.concat_batches([*carried, batch.slice(start, step)])
-            kind = rows["fragment"].dictionary_encode().indices.to_numpy()
-            firsts = rows.take(np.unique(kind, return_index=True)[1])
-            yield _later_windows(window, rows, firsts, kind)
-            leading = pc.equal(rows["rank"], firsts["rank"].take(kind))
-            undecided = rows.filter(pc.and_(leading, pc.equal(rows["load"], _CROWDED)))
+            (heads, sizes), ranks = runs(rows["bucket"].to_numpy()), rows["rank"].to_numpy()
+            contested = np.repeat(ranks[heads] != ranks[heads + sizes - 1], sizes)
+            if contested.any():
+                yield _later_windows(window, rows.filter(contested))
+            undecided, _ = _settle_copies(window, rows.filter(pc.equal(rows["load"], _CROWDED)))
             yield from _settle_copies(window, _one_by_one(window, undecided))
             # The last bucket may go on. Its distinct fragments say all that later rows need.
-            carried = [firsts.filter(pc.equal(firsts["bucket"], rows["bucket"][-1]))]
+            carried = [_distinct(rows.slice(heads[-1]))[0]]
+
+
+def _distinct(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The first row with each fragment, and which of those each row equals."""
+    kind = rows["fragment"].dictionary_encode().indices.to_numpy()
+    return rows.take(np.unique(kind, return_index=True)[1]), kind
 
 
-def _later_windows(
-    window: int, rows: pa.RecordBatch, firsts: pa.RecordBatch, kind: np.ndarray
-) -> pa.RecordBatch:
+def _later_windows(window: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Sort the suffixes of each bucket's distinct fragments, and judge all ``rows`` by them."""
+    firsts, kind = _distinct(rows)
     data, offsets = text_bytes(firsts["fragment"])
     buckets = np.append(offsets[runs(firsts["bucket"].to_numpy())[0]], len(data))
     suffixes = suffix_arrays(data, buckets)
