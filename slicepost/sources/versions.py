@@ -51,11 +51,14 @@ class Versions:
 
     def latest(self, table: str, initial: DataFrame) -> DataFrame:
         """The table as last replaced, or else ``initial``, with what was appended since."""
-        paths, appends = self._published(table), set(self.committed(APPEND))
+        paths = self._published(table)
+        if not paths:
+            return initial
+        appends = set(self.committed(APPEND))
         replacing = [n for n, path in enumerate(paths) if path.split("/")[0] not in appends]
         if replacing:
             return self.read(paths[replacing[-1] :], initial.schema)
-        return initial.union(self.read(paths, initial.schema)) if paths else initial
+        return initial.union(self.read(paths, initial.schema))
 
     def appended(self, table: str, schema: StructType) -> DataFrame:
         """Read a table that each version adds rows to."""
@@ -95,5 +98,5 @@ class Versions:
 
     def _published(self, pattern: str) -> list[str]:
         versions = set(self.committed())
-        found = self.folder.glob(f"v[0-9]*/{pattern}")
+        found = self.folder.glob(f"v[0-9]*/{pattern}") if versions else []
         return [path for path in found if path.split("/")[0] in versions]
