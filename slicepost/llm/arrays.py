@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -90,6 +91,6 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = 1 << 20) -> Iterator[slice]:
     """Cut ``texts`` into slices of about ``size`` bytes, which bounds a task's working memory."""
-    offsets = text_bytes(texts)[1]
-    starts, counts = runs((offsets[:-1] + ROW_BYTES * np.arange(len(texts))) // size)
+    costs = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
+    starts, counts = runs(offsets_of(costs)[:-1] // size)
     return map(slice, starts.tolist(), (starts + counts).tolist())

@@ -1,6 +1,6 @@
 """Reading a corpus, and the samples, joins and UDFs that its operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +11,8 @@ from slicepost.operators.joins import lookup
 from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -80,10 +82,21 @@ def attach(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str)
 def text_function(
     step: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = 1 << 20
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands whole texts to ``step``, in slices of bounded size."""
-
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([step(texts[part]) for part in slices(texts, slice_bytes)])
+    """A column function that hands whole texts to ``step``, in slices of bounded size.
+
+    The JVM and Python each hold several copies of a batch, so unless the session has chosen a size
+    for Arrow batches, this sets one that suits documents.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "8m")
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts, slice_bytes):
+                yield step(texts[part])
+                # A worker outlives its task, and Arrow would keep its peak from the next operator.
+                pa.default_memory_pool().release_unused()
 
     # The optimizer would otherwise run it once more for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

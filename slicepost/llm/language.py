@@ -72,7 +72,7 @@ class LanguageModel:
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
-        slice_bytes = (16 << 20) // max(len(self.languages), 4)
+        slice_bytes = (12 << 20) // max(len(self.languages), 4)
         return text_function(self._identify, _RESULT, slice_bytes)(text)
 
     def _identify(self, texts: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from slicepost.llm.arrays import binary_array, offsets_of, ranges, runs, text_bytes
+from slicepost.llm.arrays import binary_array, offsets_of, runs, text_bytes
 from slicepost.llm.corpus import text_function, texts_of
 
 ID_BYTES = 4
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     ignored. ``tokenizer_file`` is in the JSON format of ``tokenizers``, and is read only here.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encoded = text_function(encoder.encode, "binary", 6 << 20)("text")
+    encoded = text_function(encoder.encode, "binary", 4 << 20)("text")
     ids = F.concat(encoded, F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids")
     last, piece = F.expr(f"length(ids) div {ID_BYTES} - 1"), F.col("piece")
     stop = last % capacity + 1 + piece.cast("long") * capacity
@@ -65,10 +65,9 @@ class _Encoder:
         cuts = cuts[runs(cuts)[0]]
         words = binary_array(data, cuts).dictionary_encode()
         ids, bounds = self._word_ids(words.dictionary)
-        word = words.indices.to_numpy()
-        counts = np.diff(bounds)[word]
-        ends = offsets_of(counts)[np.searchsorted(cuts, offsets)]
-        return binary_array(ids[ranges(bounds[word], counts)], ends * ID_BYTES)
+        each_word = binary_array(ids, bounds * ID_BYTES).take(words.indices)
+        joined, ends = text_bytes(each_word)
+        return binary_array(joined, ends[np.searchsorted(cuts, offsets)])
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
