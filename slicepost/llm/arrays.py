@@ -94,3 +94,9 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = 1 << 20) -> Iterator[s
     costs = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
     starts, counts = runs(offsets_of(costs)[:-1] // size)
     return map(slice, starts.tolist(), (starts + counts).tolist())
+
+
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and would keep its peak while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slicepost.llm.arrays import slices
+from slicepost.llm.arrays import release_memory, slices
 from slicepost.operators.joins import lookup
 from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import materialize
@@ -95,8 +95,7 @@ def text_function(
         for texts in batches:
             for part in slices(texts, slice_bytes):
                 yield step(texts[part])
-                # A worker outlives its task, and Arrow would keep its peak from the next operator.
-                pa.default_memory_pool().release_unused()
+            release_memory()
 
     # The optimizer would otherwise run it once more for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

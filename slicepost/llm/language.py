@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicepost.llm.arrays import GOLDEN, mix, octets, offsets_of, owners, ranges, runs, text_bytes
+from slicepost.llm.arrays import (
+    GOLDEN,
+    mix,
+    octets,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    slices,
+    text_bytes,
+)
 from slicepost.llm.corpus import lot, sample_each, text_function, texts_of, unused_name, with_texts
 from slicepost.llm.crf import followers, forward_backward, potentials
 from slicepost.llm.sparse import Adagrad, SparseRows
@@ -77,8 +87,10 @@ class LanguageModel:
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         vocabulary, word, offsets = _tokenize(texts)
-        features = _features(vocabulary, self.lexicon)
-        evidence = potentials(np.column_stack([features.dot(row) for row in self.weights]))
+        evidence = np.empty((len(vocabulary), len(self.languages)), np.float32)
+        for some in slices(vocabulary):
+            features = _features(vocabulary[some], self.lexicon)
+            evidence[some] = potentials(np.column_stack([features.dot(w) for w in self.weights]))
         marginals = forward_backward(evidence.take(word, 0), self.transitions, offsets).marginals()
 
         names, counts = pa.array([*self.languages, UNDETERMINED]), np.diff(offsets)

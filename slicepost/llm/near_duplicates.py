@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicepost.llm import hyperminhash
-from slicepost.llm.arrays import offsets_of, ranges, runs, text_bytes
+from slicepost.llm.arrays import offsets_of, ranges, release_memory, runs, text_bytes
 from slicepost.llm.corpus import attach, text_function, texts_of
 from slicepost.llm.hyperminhash import REGISTER_BYTES, REGISTERS, SKETCH
 from slicepost.operators.graphs import connected_components
@@ -111,6 +111,12 @@ def _reaches(rule: Fraction, shared, union):
 
 def _links(cells: DataFrame, sets: DataFrame, rule: Fraction, block_weight: int) -> DataFrame:
     """Enough confirmed links (``node``, ``other``) to connect whatever the cells hold."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        found = _forests(rule, rows)
+        release_memory()
+        return found
+
     weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
     members = cells.join(sets.select(*_SET, weight).distinct(), "doc_id")
     loads = members.groupBy("cell").agg((F.sum("weight") > block_weight).alias("crowded"))
@@ -124,7 +130,7 @@ def _links(cells: DataFrame, sets: DataFrame, rule: Fraction, block_weight: int)
     total = tiles.agg(F.sum("weight")).first()[0] or 0
     task = F.pmod(F.xxhash64("tile"), F.lit(math.ceil(total / block_weight) + 1))
     filled = tiles.join(sets, _SET).withColumn("task", task).groupBy("task")
-    forests = filled.applyInArrow(lambda rows: _forests(rule, rows), "node long, other long")
+    forests = filled.applyInArrow(link, "node long, other long")
     return forests.union(members.where("settled").select("doc_id", "cell"))
 
 
