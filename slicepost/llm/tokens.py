@@ -20,6 +20,9 @@ _OPENS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _WORDS_PER_CALL = 128
 
+# A task remembers the ids of the first so many distinct words, which include all the common ones.
+_REMEMBERED_WORDS = 300_000
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's token ids and then ``end_id``, cut only where they exceed ``capacity``.
@@ -46,11 +49,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
 
 class _Encoder:
-    """A tokenizer that each task loads once, and that sees each distinct word of a slice once."""
+    """A tokenizer that each task loads once, and that is spared the words it has already seen."""
 
     def __init__(self, definition: str):
         self._definition, self._by_word = definition, _splits_at_spaces(json.loads(definition))
         self._tokenizer = self._token_bytes = None
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._tokenizer is None:
@@ -63,10 +67,12 @@ class _Encoder:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         cuts = np.sort(np.concatenate([spaces[~_OPENS_SPACE[data[spaces + 1]]], offsets]))
         cuts = cuts[runs(cuts)[0]]
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = self._word_ids(words.dictionary)
-        each_word = binary_array(ids, bounds * ID_BYTES).take(words.indices)
-        joined, ends = text_bytes(each_word)
+        known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, binary_array(data, cuts)]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._word_ids(words.dictionary[known:])])
+        self._known_words = words.dictionary[:_REMEMBERED_WORDS]
+        self._known_ids = ids[:_REMEMBERED_WORDS]
+        joined, ends = text_bytes(ids.take(words.indices[known:]))
         return binary_array(joined, ends[np.searchsorted(cuts, offsets)])
 
     def _load(self) -> None:
@@ -83,15 +89,16 @@ class _Encoder:
         encoded = (encode([text], add_special_tokens=False)[0].ids for text in texts)
         return np.fromiter(chain.from_iterable(encoded), "<u4")
 
-    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``words``, and the offsets between them. Many words go in one call."""
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of ``words``, of which many go to the tokenizer in one call."""
         data, offsets = text_bytes(words)
         starts = offsets[:-1]
         spaced = (data[starts] == ord(" ")) & ~_OPENS_SPACE[data.take(starts + 1, mode="clip")]
         follows = spaced & (np.diff(offsets) > 1) & (np.arange(len(words)) % _WORDS_PER_CALL > 0)
         calls = binary_array(data, np.append(starts[~follows], len(data))).cast(pa.string())
         ids = self._ids(calls.to_pylist())
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return binary_array(ids, bounds * ID_BYTES)
 
 
 def _splits_at_spaces(definition: dict) -> bool:

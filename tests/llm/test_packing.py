@@ -12,6 +12,7 @@ from slicepost.llm.packing import assemble_sequences, best_fit, pack
 from slicepost.llm.queries import standard_tokenizer
 from slicepost.llm.tokens import token_pieces
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.support import configured
 
 BITS = [*" \n\t\x1c\x85\xa0 　aé7!'字", "  ", " a", "'s", "'ll", "<|endoftext|>", "—", "«"]
 
@@ -41,10 +42,16 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, name):
         stops = range((len(ids) - 1) % 16 + 1, len(ids) + 1, 16)
         for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
             expected[doc_id, piece, start, stop - start, ids[start:stop]] += 1
-    pieces = token_pieces(documents(spark, rows), file, end_id=2, capacity=16).collect()
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        pieces = token_pieces(documents(spark, rows), file, end_id=2, capacity=16).collect()
     assert Counter((*row[:4], tuple(ids_of(row.ids))) for row in pieces) == expected
 
 
+def test_a_table_of_only_null_texts_has_just_end_marks(spark):
+    (piece,) = token_pieces(documents(spark, [(1, None)]), standard_tokenizer(), 2, 16).collect()
+    assert ids_of(piece.ids) == [2]
+
+
 def test_an_item_goes_to_the_fullest_bin_with_room():
     openers, offsets = best_fit([7, 6, 3, 3, 2, 1], capacity=10)
     assert (openers.tolist(), offsets.tolist()) == ([0, 1, 0, 1, 4, 1], [0, 0, 7, 6, 0, 9])
