@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +49,12 @@ def render_isolated(
         own = slicer.subscribers(report)
         try:
             rows = slicer.source_rows(report, read)
-            # An error that needs no row is the whole report's, and leaves nothing to search for.
-            SlicedReport(report, own, report.rows(rows), slicer.few).summary()
             try:
                 return own, [render(slicer.shaped(report, own, rows))]
-            except Exception as error:
-                _cause(error)
+            except CapturedException as error:
+                # An error that needs no row is the whole report's, and leaves nothing to search.
+                if isinstance(error, AnalysisException):
+                    raise
                 return _Search.among(slicer, report, own, rows).render_the_rest(render)
         except Exception as error:
             return own.withColumn("error_message", F.lit(_cause(error))), []
@@ -86,8 +87,7 @@ class _Search:
         search = self._check_computed()._halve(_build)
         try:
             parts = render(search._healthy())
-        except Exception as error:
-            _cause(error)
+        except CapturedException:
             search = search._halve(render)
             parts = render(search._healthy())
         return search._subscriptions().drop(_NUMBER), [parts]
@@ -98,7 +98,7 @@ class _Search:
             faulty = search.rows.where(_raises(value))
             try:
                 materialize(faulty.limit(1)).selectExpr(value).collect()
-            except PySparkException as error:
+            except CapturedException as error:
                 # The error's own text may quote a value from somebody else's slice.
                 cause = f"[{error.getCondition()}] Cannot compute {name} = {value}"
                 faults = faulty.select(SLICE).distinct().withColumn("cause", F.lit(cause))

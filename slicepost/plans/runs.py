@@ -213,7 +213,7 @@ def report_failure_isolation(
     reports = [*STANDARD_REPORTS, *FAULTY_REPORTS]
     run = _rehearsal(spark, source, output_dir, run_time, reports=reports)
     run.execute()
-    return run.audit.read(AUDIT_LOG).select(
+    return read_exact_log(run.audit).select(
         "recipient_id",
         "report_type",
         "region_filter",
@@ -328,7 +328,7 @@ def audit_records(
     """A new audit table as it reads after one dry run."""
     run = _rehearsal(spark, source, output_dir, run_time)
     run.execute()
-    return run.audit.read(AUDIT_LOG)
+    return read_exact_log(run.audit)
 
 
 def audit_append(

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from slicepost.session import get_session
+from slicepost.settings import STREAM_BUCKETS
 from slicepost.sources.storage import Folder
 from tests import samples
 from tests.support import AS_IF_LARGE, configured, write_tables
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            STREAM_BUCKETS.key: "4",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

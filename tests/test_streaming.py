@@ -155,7 +155,8 @@ def test_a_batch_rewrites_only_its_buckets_and_old_snapshots_go(spark, folder, n
     assert [int(path[1:9]) for path in snapshots] == [1, 1, 1, 4, 5]
     assert len(job.versions.committed()) == 3 and job.table().count() == 30
 
-    restarted = make(folder)
+    with configured(spark, {STREAM_BUCKETS.key: "9"}):
+        restarted = make(folder)
     restarted.versions.expire((), "bucket")
     assert (restarted.bucket_count, restarted.table().count()) == (4, 30)
 
