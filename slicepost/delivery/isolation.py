@@ -6,6 +6,7 @@ columns are all found in one pass. Any other fault is narrowed down by halving t
 takes a few small jobs for each slice that has one.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -29,6 +30,9 @@ from slicepost.sources.storage import Folder, materialize
 # Spark reports these faults of a table's files in the same way as it does a lost executor.
 _UNREADABLE = ("is not a Parquet file", "PARQUET_COLUMN_DATA_TYPE_MISMATCH")
 
+# A data exception, or one that a report raised itself, that Spark has wrapped in another.
+_WRAPPED = re.compile(r"\[[A-Z_.]+\] .*SQLSTATE: (?:22|P0)\w+")
+
 _NUMBER = "_slice_no"
 
 
@@ -51,9 +55,8 @@ def render_isolated(
             rows = slicer.source_rows(report, read)
             try:
                 return own, [render(slicer.shaped(report, own, rows))]
-            except CapturedException as error:
-                # An error that needs no row is the whole report's, and leaves nothing to search.
-                if isinstance(error, AnalysisException):
+            except Exception as error:
+                if not _comes_from_rows(error):
                     raise
                 return _Search.among(slicer, report, own, rows).render_the_rest(render)
         except Exception as error:
@@ -87,7 +90,9 @@ class _Search:
         search = self._check_computed()._halve(_build)
         try:
             parts = render(search._healthy())
-        except CapturedException:
+        except Exception as error:
+            if not _comes_from_rows(error):
+                raise
             search = search._halve(render)
             parts = render(search._healthy())
         return search._subscriptions().drop(_NUMBER), [parts]
@@ -164,10 +169,19 @@ def _raises(value: Sql) -> Sql:
     return f"try_to_binary(string(xxhash64({value})), 'utf-8') IS NULL"
 
 
+def _comes_from_rows(error: Exception) -> bool:
+    """Any other error is the whole report's or the cluster's, and leaves nothing to search for."""
+    if isinstance(error, Py4JError):
+        return _WRAPPED.search(str(error)) is not None
+    return isinstance(error, CapturedException) and not isinstance(error, AnalysisException)
+
+
 def _cause(error: Exception) -> str:
     """What to log for an error in a report or its data. Any other error is raised again."""
     text = str(error).strip()
     if isinstance(error, (Py4JError, OSError, MemoryError)):
+        if wrapped := _WRAPPED.search(text):
+            return wrapped[0]
         if not any(fault in text for fault in _UNREADABLE):
             raise error
         return "[FAILED_READ_FILE] A file of the report's table is damaged or has other types"

@@ -46,7 +46,7 @@ def ordinal(scale: str, value: Sql, is_text: bool) -> Sql:
         fraction = f"bigint(conv(rpad({letters}, {_FRACTION_BITS // 4}, '0'), 16, 10))"
     else:
         share = f"try_divide({value} - get({cuts}, at - 1), get({cuts}, at) - get({cuts}, at - 1))"
-        fraction = f"bigint(coalesce(nanvl({share}, 0D), 0D) * {2**_FRACTION_BITS - 1})"
+        fraction = f"bigint(least(coalesce(nanvl({share}, 0D), 0D), 1D) * {2**_FRACTION_BITS - 1})"
     halvings = ", ".join(str(1 << bit) for bit in reversed(range(_CUT_BITS)))
     # The greatest value ends the last stretch, and opens none of its own.
     is_past = f"at + step < size({cuts}) AND get({cuts}, at + step - 1) <= {value}"

@@ -45,6 +45,8 @@ def random_case(seed):
     filters = [[condition(c) for c in draw.choices(list(VALUES), k=3)] for _ in range(60)]
     filters += [[condition(c) for _ in range(n)] for c in VALUES for n in (1, 2) for _ in range(12)]
     filters.append([(column, "=", rows[0][column]) for column in VALUES])
+    beyond = {"total_cases": (-1e30, 1e30), "client_name": ("", "Z")}
+    filters += [[(c, sign, value)] for c, ends in beyond.items() for value in ends for sign in "<>"]
     return rows, filters
 
 
