@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slicepost.llm.arrays import ROW_BYTES, runs
 from slicepost.llm.corpus import attach, texts_of
@@ -56,7 +57,7 @@ class Blocks:
         return self.rows.groupBy("block").applyInArrow(apply, schema)
 
     def map_with(
-        self, mail: DataFrame, step: Callable[[Block, pa.Table], pa.Table], schema: str
+        self, mail: DataFrame, step: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Like ``map``, but each block also gets the rows of ``mail`` that carry its number."""
 

@@ -58,6 +58,7 @@ _ROWS = pa.schema(
         "length": pa.int32(),
     }
 )
+_SCHEMA = from_arrow_schema(_ROWS)
 
 
 class _Fragments(NamedTuple):
@@ -95,21 +96,24 @@ def remove_repeated_bytes(
     if window < 8:
         raise ValueError("window must be at least 8 bytes")
     blocks = deal_into_blocks(docs, block_bytes)
-    sketch = CountMin(depth=1, width=blocks.n_bytes * 256 // window + 1, ceiling=_CROWDED)
+    sketch = CountMin(depth=1, width=blocks.n_bytes * 512 // window + 1, ceiling=_CROWDED)
     counts = sketch.merged_counts(blocks, lambda block: _fragments(window, block).counted()[0])
-    schema = from_arrow_schema(_ROWS).toDDL()
-    rows = blocks.map_with(counts, partial(_bucketed, window, sketch), schema)
-    for _ in ("fragments", "windows of crowded fragments"):
-        # Buckets of like size are sorted together, since the longest sets the number of steps.
-        ordered = rows.repartition("bucket").sortWithinPartitions("load", "bucket", "rank")
-        rows = ordered.mapInArrow(partial(_repeats, window), schema)
+    fragments = _by_bucket(blocks.map_with(counts, partial(_bucketed, window, sketch), _SCHEMA))
+    windows = _by_bucket(fragments.mapInArrow(partial(_crowded_windows, window), _SCHEMA))
+    judge = partial(_repeats, window)
+    spans = fragments.mapInArrow(judge, _SCHEMA).union(windows.mapInArrow(judge, _SCHEMA))
     return blocks.map_with(
-        rows.selectExpr("int(place >> 32) AS block", f"place & {2**32 - 1} AS start", "length"),
+        spans.selectExpr("int(place >> 32) AS block", f"place & {2**32 - 1} AS start", "length"),
         partial(_cut, window),
         "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary",
     )
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Buckets of like size come together, since the longest sets the steps of a suffix sort."""
+    return rows.repartition("bucket").sortWithinPartitions("load", "bucket", "rank")
+
+
 def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     """The anchor of every window of ``data``."""
     size = max(window // 16, 1) * 8
@@ -201,8 +205,6 @@ def _repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             contested = np.repeat(ranks[heads] != ranks[heads + sizes - 1], sizes)
             if contested.any():
                 yield _later_windows(window, rows.filter(contested))
-            undecided, _ = _settle_copies(window, rows.filter(pc.equal(rows["load"], _CROWDED)))
-            yield from _settle_copies(window, _one_by_one(window, undecided))
             # The last bucket may go on. Its distinct fragments say all that later rows need.
             carried = [_distinct(rows.slice(heads[-1]))[0]]
 
@@ -232,6 +234,14 @@ def _later_windows(window: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     return _spans(window, _window_places(window, rows)[later])
 
 
+def _crowded_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Choosing the rows here, and not by a filter, lets both sorts read one shuffle."""
+    for batch in batches:
+        crowded = batch.cast(_ROWS).filter(pc.equal(batch["load"], _CROWDED))
+        undecided, _ = _settle_copies(window, crowded)
+        yield from _settle_copies(window, _one_by_one(window, undecided))
+
+
 def _one_by_one(window: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Every window of ``rows`` as a fragment of its own, bucketed by all its bytes."""
     data, offsets = text_bytes(rows["fragment"])

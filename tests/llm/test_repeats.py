@@ -18,6 +18,7 @@ from slicepost.llm.repeated_words import remove_repeated_words
 from slicepost.llm.suffix_array import suffix_arrays
 from slicepost.llm.words import split_words
 from tests.llm.corpora import ODD_ROWS, counted, documents, edited, prose
+from tests.support import plan_of
 
 PASSAGE = prose("passage", 60, "cc")
 
@@ -81,6 +82,17 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, window, block_byte
     assert found == expected
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_all_passes_share_one_shuffle_of_the_texts(spark, remove):
+    result = remove(documents(spark, corpus()))
+    result.collect()
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert final_plan.count("FlatMapCoGroupsInArrow") == final_plan.count(
+        "FlatMapGroupsInArrow"
+    ) == 2
+    assert final_plan.count("Scan") - final_plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 def test_tables_without_rows_or_without_text(spark, remove):
     assert remove(documents(spark, [])).count() == 0
