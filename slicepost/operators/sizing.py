@@ -72,5 +72,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal small but costly rows out to all cores. By their bytes, one task would get them all."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    """Deal small but costly rows out to all cores, and to more tasks than that if they are many.
+
+    By their bytes, one task would get them all.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for_costly(spark, rows.count()))
+    return rows.repartition(tasks, *by)
