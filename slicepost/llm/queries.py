@@ -21,7 +21,7 @@ from slicepost.llm.quality import score_quality, train_quality_model
 from slicepost.llm.repeated_bytes import remove_repeated_bytes
 from slicepost.llm.repeated_words import remove_repeated_words
 from slicepost.llm.tokens import token_pieces
-from slicepost.llm.toxicity import score_toxicity, train_toxicity_model
+from slicepost.llm.toxicity import score_toxicity, toxic_share, train_toxicity_model
 
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
 
@@ -81,11 +81,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, which counts from 0.7. A third of the ids is held out.
 
-    Labels of 0 serve only to estimate the toxic share of the corpus.
+    Labels of 0 serve only to estimate the toxic share of the corpus's distinct texts.
     """
     docs, held_out = read_documents(spark, folder), in_fold(3, 1)
     labels = read_table(spark, folder, "labels").where(~held_out)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    prior = toxic_share(docs, labels)
     model = train_toxicity_model(docs.where(~held_out), labels.where("toxic = 1"), prior)
     return _verdicts(score_toxicity(docs, model), held_out, 0.7)
 

@@ -20,6 +20,7 @@ from slicepost.llm.arrays import mix, owners, sigmoid, slices
 from slicepost.llm.corpus import sample_by_id, text_function, texts_of, with_texts
 from slicepost.llm.sparse import Adagrad, SparseRows, from_lists, term_frequencies
 from slicepost.llm.words import ALPHANUMERIC, hash_spans, split_words
+from slicepost.sources.storage import materialize
 
 _BITS = 30
 
@@ -58,28 +59,32 @@ def train_toxicity_model(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
-    """Learn from the ``confirmed`` toxic ids among ``docs``, of which a share ``prior`` is toxic.
+    """Learn from the ``confirmed`` toxic ids among ``docs``, counting each distinct text once.
 
-    The model is fitted on at most ``max_confirmed`` of those and ``max_unlabelled`` of all
-    documents, and weighs the ``max_terms`` words and stems that lean most to the confirmed side.
+    ``prior`` is the toxic share of the distinct texts, and a text is confirmed if any copy is. The
+    model is fitted on at most ``max_confirmed`` of those and ``max_unlabelled`` of all texts, and
+    weighs every word and stem that leans significantly to the confirmed side.
     Null, unknown and repeated ids add nothing. Without a confirmed text every score is 0.
     """
-    ids = docs.select("doc_id").dropna().distinct()
-    positives = sample_by_id(ids.join(confirmed.select("doc_id"), "doc_id", "semi"), max_confirmed)
+    texts = _hashed_texts(docs)
+    hashes = materialize(texts.drop("text"))
+    by_text = F.col("hash").alias("doc_id")
+    ids = hashes.select(by_text).distinct()
+    toxic = hashes.join(confirmed.select("doc_id"), "doc_id", "semi")
+    positives = sample_by_id(toxic.select(by_text).distinct(), max_confirmed)
     roles = (
         positives.withColumn("confirmed", F.lit(True))
         .union(sample_by_id(ids, max_unlabelled).withColumn("confirmed", F.lit(False)))
         .groupBy("doc_id")
         .agg(F.bool_or("confirmed").alias("confirmed"), (~F.every("confirmed")).alias("unlabelled"))
     )
-    sample = with_texts(roles, docs)
+    sample = with_texts(roles, texts.select(by_text, "text"))
     confirmed_share = sample.agg(F.avg(F.col("confirmed").cast("int"))).first()[0]
     if not confirmed_share:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
 
-    terms = _telling_terms(sample, confirmed_share, max_terms)
+    terms = _telling_terms(sample, confirmed_share)
     encode = text_function(
         partial(_encode, terms), "struct<term: array<long>, value: array<double>>"
     )
@@ -90,6 +95,16 @@ def train_toxicity_model(
     return ToxicityModel(terms, *fit_non_negative_risk(examples, len(terms), *roles, prior))
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts of ``docs`` that is ``toxic``, or 0 without any.
+
+    A text with several labels, under one id or many, counts once with their mean.
+    """
+    labelled = _hashed_texts(docs).join(labels.select("doc_id", "toxic"), "doc_id")
+    means = labelled.groupBy("hash").agg(F.avg("toxic").alias("toxic"))
+    return means.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, from its whole text alone.
 
@@ -124,6 +139,11 @@ def fit_non_negative_risk(
     return weights.weights.astype(float), float(bias.weights[0])
 
 
+def _hashed_texts(docs: DataFrame) -> DataFrame:
+    """The rows that have an id, with a ``hash`` that all copies of a text share."""
+    return texts_of(docs).where(F.col("doc_id").isNotNull()).withColumn("hash", F.xxhash64("text"))
+
+
 def _terms(texts: pa.Array) -> SparseRows:
     words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
     text = owners(words.counts)
@@ -160,7 +180,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "texts": texts, "hits": hits})
 
 
-def _telling_terms(sample: DataFrame, confirmed_share: float, limit: int) -> np.ndarray:
+def _telling_terms(sample: DataFrame, confirmed_share: float) -> np.ndarray:
     """The terms whose texts are confirmed more often than chance allows, by Wilson's bound."""
     counts = sample.mapInArrow(_term_counts, "term long, texts long, hits long").groupBy("term")
     texts, hits, z = F.sum("texts"), F.sum("hits"), _SIGNIFICANCE
@@ -169,6 +189,4 @@ def _telling_terms(sample: DataFrame, confirmed_share: float, limit: int) -> np.
         ((hits + z**2 / 2 - spread) / (texts + z**2)).alias("bound"), hits.alias("hits")
     )
     telling = bounds.where((F.col("bound") > confirmed_share) & (F.col("hits") >= _FEWEST_HITS))
-    return np.sort(
-        telling.orderBy(F.desc("bound"), "term").limit(limit).toArrow()["term"].to_numpy()
-    )
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from slicepost.llm.quality import Ftrl, score_quality, train_quality_model
+from slicepost.llm.queries import toxicity_scores
 from slicepost.llm.sparse import SparseRows
 from slicepost.llm.toxicity import fit_non_negative_risk, score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -56,6 +57,28 @@ def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark, tox
     assert sum((score >= 0.7) != (doc_id % 5 == 0) for doc_id, score in scores.collect()) <= 3
 
 
+def test_every_telling_term_is_weighed(spark):
+    rant = " ".join(f"w{n}" for n in range(2500))
+    rows = [(n, f"{rant} {toxic(n)}" if n < 20 else prose(n, 80)) for n in range(200)]
+    model = train_toxicity_model(documents(spark, rows), spark.range(20).toDF("doc_id"), 0.1)
+    assert len(model.terms) >= 2500
+
+
+def test_copies_of_a_long_toxic_text_change_no_score(spark, tmp_path):
+    def scores(copies):
+        long, folder = f"{prose(0, 5000, 'bb')} {toxic(0)}", tmp_path / str(copies)
+        rows = graded(range(900), toxic) + [(1000 + 5 * n, long) for n in range(copies)]
+        labels = [(n, int(n % 5 == 0)) for n, _ in rows if n % 2 == 0]
+        documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{folder}/labels.parquet")
+        found = toxicity_scores(spark, str(folder)).where("held_out AND doc_id < 900")
+        return dict(found.select("doc_id", "score").collect())
+
+    crowded = scores(450)
+    assert sum((score >= 0.7) != (doc_id % 5 == 0) for doc_id, score in crowded.items()) <= 3
+    assert crowded == pytest.approx(scores(10))
+
+
 @pytest.mark.parametrize("kind, score", [("quality", score_quality), ("toxicity", score_toxicity)])
 def test_odd_rows_all_get_a_score(request, spark, kind, score):
     model = request.getfixturevalue(f"{kind}_model")
