@@ -14,8 +14,23 @@ from slicepost.operators.joins import lookup
 from slicepost.operators.sizing import fits_broadcast
 from slicepost.sources.storage import materialize
 
-# A number, a word or a unit sign. Case and all other signs are ignored.
-_TOKEN = r"\p{N}++(?:[.,]\p{N}++)*+|\p{L}[\p{L}\p{M}]*+|[%°\p{Sc}]"
+# Scripts that put no spaces between words, and the length and voicing signs that the kana share.
+_UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsYi}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+    r"\p{IsMyanmar}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Tham}\p{IsTai_Viet}\p{IsBalinese}"
+    r"\p{IsJavanese}ーｰﾞﾟ"
+)
+
+# Every other character. The range spares most alphabets the search for their script.
+_SPACED = rf"[\x00-෿[^{_UNSPACED}]]"
+
+# A number, a word, one letter of an unspaced script, or a unit sign. Case and all other signs are
+# ignored.
+_TOKEN = (
+    r"\p{N}++(?:[.,]\p{N}++)*+"
+    rf"|[\p{{L}}&&{_SPACED}][\p{{L}}\p{{M}}&&{_SPACED}]*+"
+    r"|\p{L}\p{M}*+|[%°\p{Sc}]"
+)
 
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
@@ -44,28 +59,34 @@ _OPENERS = """
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, shortest_item: int = 8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    shortest_item: int = 8,
+    fewest_chars: int = 20,
 ) -> DataFrame:
     """The passages of ``docs`` that match items (``item_id``, ``text``) of ``benchmark``.
 
     A match is ``window`` tokens long, or a whole item if that is shorter. Items with fewer than
-    ``shortest_item`` tokens prove nothing and never match. Each row has the ``document`` (its
-    ``doc_id`` and a hash of its text), the ``item_id``, the passage's ``first_token`` and
-    ``last_token`` from 0, whether it is ``verbatim``, and whether it is ``consistent``, which
-    makes it a leak. A window that many items share is credited to the smallest, so that
-    documents and items never multiply.
+    ``shortest_item`` tokens match only verbatim, and only if those tokens, with a space between
+    them, come to ``fewest_chars`` characters: a mere "yes" proves nothing.
+
+    Each row has the ``document`` (its ``doc_id`` and a hash of its text), the ``item_id``, the
+    passage's ``first_token`` and ``last_token`` from 0, whether it is ``verbatim``, and whether it
+    is ``consistent``, which makes it a leak. A window that many items share is credited to the
+    smallest, so that documents and items never multiply.
     """
-    index = _index(benchmark, window, shortest_item)
-    widths = sorted(row.width for row in index.select("width").distinct().collect()) or [window]
+    index = _index(benchmark, window, shortest_item, fewest_chars)
+    kinds = sorted(index.select("width", "verbatim").distinct().collect()) or [(window, True)]
     texts = texts_of(docs).select(_document().alias("document"), "text")
     if fits_broadcast(index):
-        matches = _probes(texts, widths).join(F.broadcast(index), "key")
+        matches = _probes(texts, kinds).join(F.broadcast(index), "key")
     else:
         # Bare hashes find the few documents whose windows are worth shuffling with their words.
-        hits = lookup(_probes(texts, widths).select("document", "key"), index, "key", "semi")
+        hits = lookup(_probes(texts, kinds).select("document", "key"), index, "key", "semi")
         hit = materialize(hits.select("document").distinct())
         suspects = attach(texts, hit, "document", "semi")
-        matches = lookup(_probes(suspects, widths), index, "key")
+        matches = lookup(_probes(suspects, kinds), index, "key")
     return _passages(matches)
 
 
@@ -138,7 +159,7 @@ def _each_start(width: Column | int) -> Column:
     return F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
 
 
-def _index(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
+def _index(benchmark: DataFrame, window: int, shortest_item: int, fewest_chars: int) -> DataFrame:
     """One row for each distinct window and pattern of repeated values.
 
     ``back`` says for each slot how many tokens earlier the item first had that value.
@@ -148,12 +169,13 @@ def _index(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
         is_slot = F.col("template")[index] != word
         return F.when(is_slot, index + 1 - F.array_position("words", word))
 
+    many_tokens = F.size("words") >= shortest_item
+    many_chars = F.length(F.array_join("words", " ")) >= max(fewest_chars, 1)
+    width = F.least(F.size("words"), F.lit(max(window, shortest_item)))
     windows = (
         _templates(benchmark.select("item_id", "text"))
         .withColumn("back", F.transform("words", distance))
-        .withColumn(
-            "width", F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(shortest_item))
-        )
+        .withColumn("width", F.when(many_tokens | many_chars, width))
         .withColumn("at", _each_start(F.col("width")))
         .withColumn("back", F.slice("back", F.col("at"), F.col("width")))
     )
@@ -162,7 +184,7 @@ def _index(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
     as_written = windows.withColumns(
         {"key": _key(True, F.col("width")), "verbatim": F.lit(True), "back": F.array()}
     )
-    as_template = windows.where(worded).withColumns(
+    as_template = windows.where(many_tokens & worded).withColumns(
         {"key": _key(False, F.col("width")), "verbatim": F.lit(False)}
     )
     distinct = as_written.unionByName(as_template).groupBy("key", "verbatim", "width", "back")
@@ -170,8 +192,9 @@ def _index(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
     return materialize(distinct.agg(first).select("key", "verbatim", "width", "back", "first.*"))
 
 
-def _probes(texts: DataFrame, widths: list[int]) -> DataFrame:
-    keys = [_key(verbatim, width) for width in widths for verbatim in (True, False)]
+def _probes(texts: DataFrame, kinds: list[tuple[int, bool]]) -> DataFrame:
+    widths = [width for width, _ in kinds]
+    keys = [_key(verbatim, width) for width, verbatim in kinds]
     starts = _templates(texts).withColumn("at", _each_start(widths[0]))
     return starts.withColumn("key", F.explode(F.array(*keys))).select(
         "document",

@@ -66,6 +66,31 @@ def test_items_that_share_a_template_do_not_multiply_the_matches(spark):
     assert leaks.count() <= 3
 
 
+def test_short_items_and_unspaced_scripts_are_caught(spark):
+    # Made-up benchmark items, and made-up documents around them.
+    items = [
+        "Who wrote Pride and Prejudice?",
+        "小明每天早上从家里走到学校需要多少分钟？",
+        "りんごをみっつかうとぜんぶでいくらになりますか",
+        "แม่น้ำสายใดยาวที่สุดในประเทศไทย",
+        "Why not?",
+    ]
+    cases = [
+        ("quiz: who wrote pride and prejudice, and when", "verbatim"),
+        (f"请回答{items[1][:-1]}并说明理由", "verbatim"),
+        (f"quiz{items[2]}こたえ", "verbatim"),
+        (f"คำถาม{items[3]}ครับ", "verbatim"),
+        ("Who wrote Sense and Sensibility?", None),
+        ("who wrote pride and", None),
+        ("小明每天早上喝一杯牛奶然后看报纸", None),
+        ("Why not?", None),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    flagged = flag_contamination(docs, benchmark(spark, list(enumerate(items))))
+    expected = [(n, leak) for n, (_, leak) in enumerate(cases)]
+    assert sorted(counted(flagged, "doc_id", "leak")) == expected
+
+
 def test_a_table_of_figures_is_no_template(spark):
     items = [(1, " ".join(map(str, range(20))))]
     docs = documents(spark, [(1, " ".join(map(str, range(50, 70)))), (2, items[0][1])])
