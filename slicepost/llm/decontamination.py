@@ -32,6 +32,8 @@ _TOKEN = (
     r"|\p{L}\p{M}*+|[%°\p{Sc}]"
 )
 
+_WINDOW, _SHORTEST_ITEM, _FEWEST_CHARS = 13, 8, 20
+
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
 # English words for numbers.
@@ -61,9 +63,9 @@ _OPENERS = """
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 13,
-    shortest_item: int = 8,
-    fewest_chars: int = 20,
+    window: int = _WINDOW,
+    shortest_item: int = _SHORTEST_ITEM,
+    fewest_chars: int = _FEWEST_CHARS,
 ) -> DataFrame:
     """The passages of ``docs`` that match items (``item_id``, ``text``) of ``benchmark``.
 
@@ -71,23 +73,26 @@ def find_leaks(
     ``shortest_item`` tokens match only verbatim, and only if those tokens, with a space between
     them, come to ``fewest_chars`` characters: a mere "yes" proves nothing.
 
-    Each row has the ``document`` (its ``doc_id`` and a hash of its text), the ``item_id``, the
-    passage's ``first_token`` and ``last_token`` from 0, whether it is ``verbatim``, and whether it
-    is ``consistent``, which makes it a leak. A window that many items share is credited to the
-    smallest, so that documents and items never multiply.
+    Each row has the ``document`` (its ``doc_id`` and a hash of its text), the passage's
+    ``first_token`` and ``last_token`` from 0, whether it is ``verbatim``, and whether it is
+    ``consistent``, which makes it a leak. Items that a passage matches alike share one row, with
+    all of them in ``item_ids`` and the smallest as ``item_id``.
     """
-    index = _index(benchmark, window, shortest_item, fewest_chars)
-    kinds = sorted(index.select("width", "verbatim").distinct().collect()) or [(window, True)]
-    texts = texts_of(docs).select(_document().alias("document"), "text")
-    if fits_broadcast(index):
-        matches = _probes(texts, kinds).join(F.broadcast(index), "key")
-    else:
-        # Bare hashes find the few documents whose windows are worth shuffling with their words.
-        hits = lookup(_probes(texts, kinds).select("document", "key"), index, "key", "semi")
-        hit = materialize(hits.select("document").distinct())
-        suspects = attach(texts, hit, "document", "semi")
-        matches = lookup(_probes(suspects, kinds), index, "key")
-    return _passages(matches)
+    members = _members(benchmark, window, shortest_item, fewest_chars)
+    findings = _findings(docs, members)
+    passages = (
+        _passages(findings, members)
+        .groupBy("shape", "first_token", "last_token", "verbatim", "consistent")
+        .agg(F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"))
+    )
+    return findings.join(passages, "shape").select(
+        "document",
+        F.col("item_ids")[0].alias("item_id"),
+        *[(F.col("start") + F.col(end) - 1).alias(end) for end in ("first_token", "last_token")],
+        "verbatim",
+        "consistent",
+        "item_ids",
+    )
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -98,11 +103,14 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     each get their own verdict. Null and empty texts are clean, as is everything when the benchmark
     is empty. Other columns are ignored. ``options`` are those of ``find_leaks``.
     """
-    leaks = find_leaks(docs, benchmark, **options).where("consistent")
-    evidence = leaks.groupBy("document").agg(
+    members = _members(benchmark, **options)
+    findings = _findings(docs, members)
+    leaks = _passages(findings, members).where("consistent")
+    verdicts = leaks.groupBy("shape").agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.when(F.bool_or("verbatim"), "verbatim").otherwise("reparameterised").alias("leak"),
     )
+    evidence = lookup(findings.select("document", "shape"), verdicts, "shape")
     rows = texts_of(docs).select("doc_id", _document().alias("document"))
     return lookup(rows, evidence, "document", "left").select(
         "doc_id",
@@ -115,7 +123,12 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows, with all their columns, that ``flag_contamination`` finds clean."""
     key = unused_name(docs, "document")
-    leaks = find_leaks(docs, benchmark, **options).where("consistent")
+    members = _members(benchmark, **options)
+    findings = _findings(docs, members)
+    # A verbatim window is a leak whichever items have it.
+    consistent = _passages(findings.where(~F.col("copied")), members).where("consistent")
+    variants = lookup(findings, consistent.select("shape").distinct(), "shape", "semi")
+    leaks = findings.where("copied").unionByName(variants)
     leaking = materialize(leaks.select(F.col("document").alias(key)).distinct())
     return attach(docs.withColumn(key, _document()), leaking, key, "anti").drop(key)
 
@@ -159,8 +172,13 @@ def _each_start(width: Column | int) -> Column:
     return F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
 
 
-def _index(benchmark: DataFrame, window: int, shortest_item: int, fewest_chars: int) -> DataFrame:
-    """One row for each distinct window and pattern of repeated values.
+def _members(
+    benchmark: DataFrame,
+    window: int = _WINDOW,
+    shortest_item: int = _SHORTEST_ITEM,
+    fewest_chars: int = _FEWEST_CHARS,
+) -> DataFrame:
+    """Every window of every item. Those alike in key and repeated values are the same ``window``.
 
     ``back`` says for each slot how many tokens earlier the item first had that value.
     """
@@ -187,9 +205,24 @@ def _index(benchmark: DataFrame, window: int, shortest_item: int, fewest_chars:
     as_template = windows.where(many_tokens & worded).withColumns(
         {"key": _key(False, F.col("width")), "verbatim": F.lit(False)}
     )
-    distinct = as_written.unionByName(as_template).groupBy("key", "verbatim", "width", "back")
-    first = F.min(F.struct("item_id", F.col("at").alias("item_at"))).alias("first")
-    return materialize(distinct.agg(first).select("key", "verbatim", "width", "back", "first.*"))
+    members = as_written.unionByName(as_template).select(
+        "key", "verbatim", "width", "back", "item_id", F.col("at").alias("item_at")
+    )
+    return materialize(members.withColumn("window", F.xxhash64("key", "back")).distinct())
+
+
+def _matches(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The windows of ``docs`` that the benchmark has, once however many items have them."""
+    index = materialize(members.drop("item_id", "item_at").distinct())
+    kinds = sorted(index.select("width", "verbatim").distinct().collect()) or [(_WINDOW, True)]
+    texts = texts_of(docs).select(_document().alias("document"), "text")
+    if fits_broadcast(index):
+        return _probes(texts, kinds).join(F.broadcast(index), "key")
+    # Bare hashes find the few documents whose windows are worth shuffling with their words.
+    hits = lookup(_probes(texts, kinds).select("document", "key"), index, "key", "semi")
+    hit = materialize(hits.select("document").distinct())
+    suspects = attach(texts, hit, "document", "semi")
+    return lookup(_probes(suspects, kinds), index, "key")
 
 
 def _probes(texts: DataFrame, kinds: list[tuple[int, bool]]) -> DataFrame:
@@ -205,31 +238,68 @@ def _probes(texts: DataFrame, kinds: list[tuple[int, bool]]) -> DataFrame:
     )
 
 
-def _passages(matches: DataFrame) -> DataFrame:
-    """Gather the windows that lie against an item in the same way, and check their slots."""
+def _findings(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each document with matches: its ``hits``, and their digest as its ``shape``.
 
-    def binding(back: Column, index: Column) -> Column:
+    Hits are placed from the ``start`` of the first, and their values are numbered in order of
+    appearance, so that documents which quote the same thing in the same way have one shape.
+    """
+
+    def filling(back: Column, index: Column) -> Column:
         filled = F.struct(
-            (F.col("at") + index - back).alias("slot"),
+            (index - back).alias("slot"),
             F.get("words", index).alias("value"),
             (F.get("template", index) == _NAME).alias("is_name"),
         )
         return F.when(back.isNotNull(), filled)
 
+    def numbered(filled: Column) -> Column:
+        return filled.withField("value", F.array_position("values", filled["value"]))
+
+    def relative(hit: Column) -> Column:
+        moved = hit.withField("at", hit["at"] - F.col("start"))
+        return moved.withField("fillings", F.transform(hit["fillings"], numbered))
+
+    hit = F.struct("at", "window", F.array_compact(F.transform("back", filling)).alias("fillings"))
+    gathered = (
+        _matches(docs, members)
+        .groupBy("document")
+        .agg(
+            F.min("at").alias("start"),
+            F.bool_or("verbatim").alias("copied"),
+            F.sort_array(F.collect_set(hit)).alias("hits"),
+        )
+        .withColumn("values", F.array_distinct(F.flatten("hits.fillings")["value"]))
+    )
+    findings = materialize(gathered).withColumn("hits", F.transform("hits", relative))
+    return findings.withColumn("shape", F.sha2(F.to_json("hits"), 256)).drop("values")
+
+
+def _passages(findings: DataFrame, members: DataFrame) -> DataFrame:
+    """Gather the windows that lie against an item in the same way, and check their slots.
+
+    This is done once for each shape, so that its documents and the items do not multiply.
+    """
+
+    def binding(filled: Column) -> Column:
+        return filled.withField("slot", F.col("at") + filled["slot"])
+
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    each_binding = F.explode_outer(F.array_compact(F.transform("back", binding)))
+    shapes = findings.select("shape", "hits").distinct()
     passages = (
-        matches.withColumn("binding", each_binding)
-        .groupBy("document", "item_id", "verbatim", F.col("at") - F.col("item_at"))
+        shapes.select("shape", F.inline("hits"))
+        .join(members, "window")
+        .withColumn("binding", F.explode_outer(F.transform("fillings", binding)))
+        .groupBy("shape", "item_id", "verbatim", F.col("at") - F.col("item_at"))
         .agg(
-            F.min(F.col("at") - 1).alias("first_token"),
-            F.max(F.col("at") + F.col("width") - 2).alias("last_token"),
+            F.min("at").alias("first_token"),
+            F.max(F.col("at") + F.col("width") - 1).alias("last_token"),
             F.collect_set("binding").alias("bindings"),
         )
     )
     names = F.filter("bindings", lambda bound: bound["is_name"])
     consistent = all_differ(F.col("bindings.slot")) & all_differ(names["value"])
-    place = "document", "item_id", "first_token", "last_token"
+    place = "shape", "item_id", "first_token", "last_token"
     return passages.select(*place, "verbatim", consistent.alias("consistent"))

@@ -91,6 +91,25 @@ def test_short_items_and_unspaced_scripts_are_caught(spark):
     assert sorted(counted(flagged, "doc_id", "leak")) == expected
 
 
+def test_repeated_and_nested_items_are_all_named(at_any_size, spark):
+    inner = " ".join(PLAIN_ITEM.split()[10:30])
+    items = benchmark(spark, [(1, PLAIN_ITEM), (2, PLAIN_ITEM), (3, inner)])
+    docs = documents(spark, [(1, PLAIN_ITEM), (2, f"x y {PLAIN_ITEM}")])
+    assert counted(flag_contamination(docs, items), "doc_id", "n_items") == {(1, 3): 1, (2, 3): 1}
+    leaks = find_leaks(docs, items).where("document.doc_id = 2")
+    found = leaks.select("item_ids", "first_token", "last_token", "verbatim").collect()
+    passages = [([1, 2], 2, 41), ([3], 12, 31)]
+    assert sorted(map(tuple, found)) == [(*one, how) for one in passages for how in (False, True)]
+
+
+def test_items_that_share_windows_are_each_judged_by_their_own_slots(spark):
+    items = benchmark(spark, [(1, ITEM), (2, ITEM.split(" They")[0])])
+    texts = [QUESTION.format("Noor", 4, "km", "Omar", 9, "km", name) for name in ("Noor", "Petra")]
+    docs = documents(spark, enumerate(texts))
+    assert counted(flag_contamination(docs, items), "doc_id", "n_items") == {(0, 2): 1, (1, 1): 1}
+    assert drop_contaminated(docs, items).count() == 0
+
+
 def test_a_table_of_figures_is_no_template(spark):
     items = [(1, " ".join(map(str, range(20))))]
     docs = documents(spark, [(1, " ".join(map(str, range(50, 70)))), (2, items[0][1])])
