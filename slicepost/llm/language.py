@@ -113,22 +113,21 @@ def train_language_model(
     docs: DataFrame,
     documents_per_language: int = 500,
     max_phrases: int = 12_000,
-    max_languages: int = 100,
+    min_phrases_per_language: int = 120,
 ) -> LanguageModel:
     """Learn the ``lang`` of ``docs``, skipping rows where that or the id is null.
 
-    The sample is ``documents_per_language`` documents of each of the ``max_languages`` commonest
-    languages. From all over their texts ``max_phrases`` phrases are drawn, equally by language.
+    The sample is ``documents_per_language`` documents of every language. From all over their texts
+    ``max_phrases`` phrases are drawn, equally by language, or ``min_phrases_per_language`` for each
+    where so many languages would otherwise get fewer.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string")).dropna()
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    wanted = [row.lang for row in commonest.limit(max_languages).collect()]
-    known = labelled.where(F.col("lang").isin(wanted))
-    sample = sample_each(known, ["lang"], documents_per_language, lot("doc_id", "lang"))
+    languages = labelled.select("lang").distinct().count()
+    sample = sample_each(labelled, ["lang"], documents_per_language, lot("doc_id", "lang"))
     cut = F.posexplode(F.regexp_extract_all("text", F.lit(_PHRASE), 0)).alias("place", "phrase")
     phrases = with_texts(sample, docs).select("lang", "doc_id", cut)
     worded = phrases.where(F.col("phrase").rlike(r"\p{L}"))
-    quota = max_phrases // max(len(wanted), 1)
+    quota = max(max_phrases // max(languages, 1), min_phrases_per_language)
     drawn = sample_each(worded, ["lang"], quota, lot(*worded.columns)).toArrow()
     ordered = drawn.sort_by([(name, "ascending") for name in ("lang", "doc_id", "place")])
     return _fit(ordered.take(np.random.default_rng(0).permutation(len(ordered))))

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import pairwise, product
 
@@ -46,6 +47,21 @@ def test_unseen_short_texts_get_their_language(spark, model):
     assert counted(found, "doc_id", "lang") == Counter((n, lang) for n, _, lang in rows)
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with three letters of its own.
+    def row(n):
+        draw, letters = random.Random(n), [chr(0x4E00 + n % 110 * 3 + k) for k in range(3)]
+        return n, " ".join("".join(draw.choices(letters, k=2)) for _ in range(60)), f"l{n % 110}"
+
+    model = train_language_model(documents(spark, map(row, range(220))))
+    rows = list(map(row, range(220, 330)))
+    unseen = documents(spark, rows)
+    assert len(model.languages) == 110
+    found = identify_languages(unseen, model)
+    assert counted(found, "doc_id", "lang") == Counter((n, lang) for n, _, lang in rows)
+    assert drop_unidentified(unseen, model).count() == 110
+
+
 def test_code_switching_is_labelled_word_by_word(spark, model):
     text = " 42 ".join([prose(1, 10, "bb"), prose(2, 100_000, "aa"), prose(3, 30, "cc").upper()])
     (found,) = identify_languages(documents(spark, [(1, text)]), model).collect()
