@@ -20,7 +20,7 @@ KINDS = (*BASE_KINDS, "iban", "national_id", "secret", "address", "name")
 _BASE_PATTERNS = (
     ("email", "@", r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
     ("ip", r"\d\.\d+\.\d+\.\d", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}"),
-    ("card", r"(\d[ -]?){13}", r"[0-9](?:[ -]?[0-9])+"),
+    ("card", r"\d[\d -]{12}", r"[0-9](?:[ -]?[0-9])+"),
     ("phone", r"\+\d", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 _LOOSE_PATTERNS = (
@@ -38,7 +38,8 @@ _LOOSE_PATTERNS = (
     ),
     (
         "secret",
-        r"[A-Za-z][_-]?\d|\d[A-Za-z]",
+        # The pattern's \w also lets letters and digits beyond ASCII stand between the two.
+        r"[A-Za-z][_[:^ascii:]-]*\d|\d[_[:^ascii:]-]*[A-Za-z]",
         r"(?<![\w-])(?=[\w-]*?[0-9])(?=[\w-]*?[A-Za-z])[\w-]{8,}+",
     ),
     ("address", r"\d [A-Z][a-z]+ [A-Z]", r"\b[0-9]{1,5}(?: [A-Z][a-z]++){2,4}\b"),

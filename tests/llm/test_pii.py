@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
+from slicepost.llm import pii_candidates
 from slicepost.llm.pii import estimate_reliabilities, find_personal_data, train_pii_model
 from slicepost.llm.pii_candidates import find_candidates
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -68,6 +69,28 @@ def test_base_spans_equal_a_plain_search(text):
     assert found == plain_search(text)
 
 
+def test_quick_tests_hide_no_candidate(monkeypatch):
+    def candidates():
+        return [(row, span) for row, spans in find_candidates(texts) for span in spans]
+
+    gaps = ["", "_", "-", "__", "-_-", "é", "_é-", "٣", "字"]
+    secrets = [form.format(gap) for gap in gaps for form in ("2024{}summer", "summer{}2024")]
+    draw = np.random.default_rng(0)
+    pieces = [*PIECES, "_", "1 2 ", "summer", "Ab ", "(at)", "GB82", "555-"]
+    mixed = ["".join(draw.choice(pieces, 8)) for _ in range(3000)]
+    texts = pa.array([*TEXTS, *secrets, "card 1234 5678 9012", *mixed])
+    quick = candidates()
+    for name in "_BASE_PATTERNS", "_LOOSE_PATTERNS":
+        always = [(kind, "", pattern) for kind, _, pattern in getattr(pii_candidates, name)]
+        monkeypatch.setattr(pii_candidates, name, always)
+    assert quick == candidates()
+
+
+def test_a_password_that_starts_with_a_number_is_masked(spark, model):
+    docs = documents(spark, [(1, "my password is 2024_summertime")])
+    assert docs.select(model.masked("text")).first()[0] == "my password is <SECRET>"
+
+
 def test_personal_data_is_masked_and_lookalikes_stay(spark, model):
     masked = documents(spark, enumerate([*TEXTS, None])).select(model.masked("text")).collect()
     assert [text for (text,) in masked] == [*MASKED.values(), *HARMLESS, None]
