@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slicepost.functions.times import month_number
 from slicepost.operators.bands import Descending
 from slicepost.operators.ordering import in_order, with_rank
+from slicepost.operators.rollups import rollup_with_distinct
 from slicepost.operators.sizing import extent_of
 from slicepost.sources.namespaces import Source, read_table
 from slicepost.sources.storage import materialize
@@ -18,21 +19,24 @@ from slicepost.sources.tables import COLLECTIONS, PORTFOLIOS
 def portfolio_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The portfolio KPIs by month, region and portfolio type, with subtotals and a grand total."""
     levels = ["month_date", "region", "portfolio_type"]
-    figures = {
+    totals = {
         "portfolios": F.count("*"),
-        "clients": F.count_distinct("client_name"),
         "total_cases": F.sum("total_cases"),
         "total_outstanding": F.sum("total_outstanding_eur"),
         "total_collected": F.sum("collected_eur"),
         "avg_collection_rate": F.avg("collection_rate"),
-        "recovery_ratio": F.try_divide(F.sum("collected_eur"), F.sum("total_outstanding_eur")),
     }
-    level = F.bit_count(F.grouping_id()).alias("level")
-    return (
-        read_table(spark, source, PORTFOLIOS)
-        .rollup(*levels)
-        .agg(level, *(figure.alias(name) for name, figure in figures.items()))
-        .select("level", *levels, *figures)
+    rows = read_table(spark, source, PORTFOLIOS)
+    return rollup_with_distinct(rows, levels, totals, "client_name", "clients").select(
+        "level",
+        *levels,
+        "portfolios",
+        "clients",
+        "total_cases",
+        "total_outstanding",
+        "total_collected",
+        "avg_collection_rate",
+        F.try_divide("total_collected", "total_outstanding").alias("recovery_ratio"),
     )
 
 

@@ -94,6 +94,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows were shuffled to compute ``result``, which must have been collected."""
+
+    def below(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(step.plan())
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(inputs.apply(n)) for n in range(inputs.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def assert_matches_sql(actual: pa.Table, folder: str, job: Job) -> None:
     expected = run_sql(folder, job.sql)
     if job.is_whole:

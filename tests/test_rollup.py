@@ -3,7 +3,7 @@ from itertools import product
 
 from slicepost.plans.management import portfolio_rollup
 from tests.samples import portfolio
-from tests.support import rows_of
+from tests.support import all_jobs, assert_matches_sql, rows_of, shuffled_rows
 
 
 def test_a_client_counts_once_at_every_level_also_in_groups_with_null_keys(spark, tables):
@@ -13,3 +13,25 @@ def test_a_client_counts_once_at_every_level_also_in_groups_with_null_keys(spark
     result = rows_of(portfolio_rollup(spark, tables(portfolio_data=rows * 2)))
     counts = sorted((row["level"], row["portfolios"], row["clients"]) for row in result)
     assert counts == [(0, 6, 2)] * 8 + [(1, 12, 2)] * 4 + [(2, 24, 2)] * 2 + [(3, 48, 2)]
+
+
+def test_rows_are_not_shuffled_once_for_every_level(spark, tables):
+    rows = [
+        portfolio(region=f"Region {n // 4}", client_name=f"Client {n % 50}", portfolio_type=kind)
+        for n, kind in product(range(1_000), ("Card", "Consumer"))
+    ]
+    source = tables(portfolio_data=rows)
+    result = portfolio_rollup(spark, source)
+    assert_matches_sql(result.toArrow(), source, all_jobs()["portfolio_rollup"])
+    assert len(rows) <= shuffled_rows(result) < 1.2 * len(rows)
+
+
+def test_crowded_and_small_groups_give_the_same_figures(spark, tables, at_any_size):
+    names = "region", "portfolio_type", "client_name", "collection_rate"
+    values = ["Card", "Consumer", None], ["Alder", "Birch", None], [0.5, 0.1, None]
+    regions = [None] * 20 + ["North"] * 20 + ["South", "East", "West"]
+    rows = [portfolio(**dict(zip(names, row))) for row in product(regions, *values)]
+    rows.append(portfolio(month_date=None, client_name=None, total_outstanding_eur=0.0))
+    source = tables(portfolio_data=rows)
+    result = portfolio_rollup(spark, source).toArrow()
+    assert_matches_sql(result, source, all_jobs()["portfolio_rollup"])
