@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slicepost.functions.text import read_strictly
 from slicepost.operators.bands import Descending
-from slicepost.operators.joins import lookup
+from slicepost.operators.joins import lookup, sift
 from slicepost.operators.ordering import first_rows
 from slicepost.sources.storage import materialize
 from slicepost.sources.tables import PORTFOLIO_FEED, PORTFOLIOS
@@ -59,8 +59,10 @@ def latest_per_key(checked: DataFrame) -> DataFrame:
 def upsert(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each of ``winners`` replace all rows of its key. Rows are marked with a ``change``."""
     keys = winners.select(*PORTFOLIO_KEY)
-    kept = facts.join(keys, PORTFOLIO_KEY, "anti").withColumn("change", F.lit("kept"))
-    replaced = lookup(facts.select(*PORTFOLIO_KEY), keys, PORTFOLIO_KEY, "semi").distinct()
+    suspects, untouched = sift(facts, keys)
+    spared = suspects.join(keys, PORTFOLIO_KEY, "anti")
+    kept = untouched.unionByName(spared).withColumn("change", F.lit("kept"))
+    replaced = lookup(suspects.select(*PORTFOLIO_KEY), keys, PORTFOLIO_KEY, "semi").distinct()
     arrived = winners.join(
         replaced.withColumn("change", F.lit("updated")), PORTFOLIO_KEY, "left"
     ).fillna({"change": "inserted"})

@@ -15,8 +15,12 @@ from pyspark.sql import types as T
 
 from slicepost.functions.sql import quoted
 from slicepost.operators.sizing import extent_of, fits_broadcast, spread, task_share
+from slicepost.settings import MAX_BROADCAST_BYTES
 from slicepost.sources.storage import materialize
 
+# A Bloom filter is a table of 64-bit words. This many keys to a word let about 1% of others pass.
+_KEYS_PER_WORD, _BYTES_PER_WORD = 4, 32
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -98,6 +102,29 @@ def maybe_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return hashed.join(repeated, "_hash", "semi").drop("_hash")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without moving them, into those that may have one of ``keys`` and the rest.
+
+    Only the former need to be joined. The keys are broadcast as a Bloom filter of bounded size, so
+    too many of them let more rows pass but never hide one.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    most = MAX_BROADCAST_BYTES.get(rows.sparkSession) // _BYTES_PER_WORD
+    words = max(min(keys.count() // _KEYS_PER_WORD, most), 1)
+    word = F.expr(f"pmod(shiftright(_hash, 18), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (0, 6, 12))
+    sieve = materialize(
+        keys.select(hashed.alias("_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.expr(f"bit_or({bits}) AS _bits"))
+    )
+    probed = rows.withColumn("_hash", hashed).join(
+        F.broadcast(sieve), word == F.col("_word"), "left"
+    )
+    passes = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
 def fan_out(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that broadcasts ``small`` if it fits and is sharded if not."""
     return (broadcast_join if fits_broadcast(small) else balanced_join)(large, small, keys)
