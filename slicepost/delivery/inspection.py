@@ -1,7 +1,8 @@
 """Opening stored messages to see which rows they really carry.
 
 A message is decoded as its chunks stream past, so its size does not matter. Only a workbook, whose
-directory comes last, is spooled through a temporary file.
+directory comes last, is spooled through a temporary file. Every step takes a block of many rows,
+since a Python call for each line or cell would cost several times what the decoding does.
 """
 
 import base64
@@ -10,11 +11,11 @@ import io
 import re
 import tempfile
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from email.parser import BytesHeaderParser
 from html import unescape
-from itertools import chain, islice, takewhile
-from xml.etree import ElementTree
+from itertools import chain, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,16 @@ from slicepost.functions.text import label
 BODY = "body"
 
 _RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BLOCK = 1_000
+_SHEET_BLOCK_BYTES = 1 << 18
 _SHEET_ESCAPE = re.compile("_x([0-9A-F]{4})_")
+_BOUNDARY = re.compile(rb'(?im)^Content-Type:\s*multipart/[^;]+;\s*boundary="?([^"\r\n]+)')
+
+# For each field, the headings that its column may have.
+_Headings = Sequence[set[str]]
+
+# The number of some consecutive rows, and each field's texts in them if the table has that field.
+_Block = tuple[int, list[Sequence[str] | None]]
 
 
 def carried_rows(chunks: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -36,18 +46,28 @@ def carried_rows(chunks: DataFrame, fields: Mapping[str, Sequence[str]]) -> Data
     """
     headings = [{*names, *map(label, names)} for names in fields.values()]
     kinds = {"message_no": pa.int64(), "part": pa.string(), "line_no": pa.int64()}
-    row_type = pa.struct(kinds | dict.fromkeys(fields, pa.string()))
+    schema = pa.schema(kinds | dict.fromkeys(fields, pa.string()))
 
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Sequence]]:
         for first, contents in each_message(batches):
-            for part, records in _tables(_lines(contents)):
-                for line_no, texts in enumerate(_columns(records, headings)):
-                    yield first["message_no"], part, line_no, *texts
+            for part, blocks in _tables(contents, headings):
+                line_no = 0
+                for count, texts in blocks:
+                    origin = [first["message_no"]] * count, [part] * count
+                    lines = range(line_no, line_no + count)
+                    yield [*origin, lines, *(column or [None] * count for column in texts)]
+                    line_no += count
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
-        while some := list(islice(rows, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+        columns = [[] for _ in schema]
+        for block in blocks_of(batches):
+            for column, values in zip(columns, block, strict=True):
+                column.extend(values)
+            if len(columns[0]) >= _RECORDS_PER_BATCH:
+                yield pa.record_batch(columns, schema=schema)
+                columns = [[] for _ in schema]
+        if columns[0]:
+            yield pa.record_batch(columns, schema=schema)
 
     texts = "".join(f", {name} string" for name in fields)
     return in_message_order(chunks).mapInArrow(
@@ -55,60 +75,115 @@ def carried_rows(chunks: DataFrame, fields: Mapping[str, Sequence[str]]) -> Data
     )
 
 
-def _columns(records: Iterator[list[str]], headings: list[set[str]]) -> Iterator[list[str | None]]:
-    header = next(records)
-    places = [next((n for n, name in enumerate(header) if name in one), None) for one in headings]
-    for record in chain([header], records):
-        yield [None if place is None else record[place] for place in places]
+class _Stream:
+    """Bytes that come in pieces, read from one mark to the next."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces = pieces
+        self._held = b""
+
+    def until(self, mark: bytes) -> Iterator[bytes]:
+        while mark not in self._held and (piece := next(self._pieces, None)) is not None:
+            yield self._held[: -len(mark)]
+            self._held = self._held[-len(mark) :] + piece
+        before, _, self._held = self._held.partition(mark)
+        yield before
+
+    def read(self, mark: bytes) -> bytes:
+        return b"".join(self.until(mark))
+
+
+class _Markup(NamedTuple):
+    """The ``row`` tag, the pattern of a ``cell`` around its ``text``, and how to ``read`` that."""
 
+    row: str
+    cell: str
+    text: str
+    read: Callable[[str], str]
 
-def _lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
+
+def _sheet_text(text: str) -> str:
+    return _SHEET_ESCAPE.sub(lambda code: chr(int(code[1], 16)), unescape(text))
+
+
+_HTML = _Markup("tr", "<t[dh]>{}</t[dh]>", "[^<]*+(?:<(?!/t[dh]>)[^<]*+)*+", unescape)
+_SHEET = _Markup(
+    "row", "<c[^>]*+>(?:(?<=/>)|(?:<v>|<is><t[^>]*+>){}</(?:v|t></is)></c>)", "[^<]*+", _sheet_text
+)
+
+
+def _cut_after(pieces: Iterable[bytes], end: bytes) -> Iterator[bytes]:
+    """The same bytes in pieces that, but for the last, each close with ``end``."""
     unfinished = b""
     for piece in pieces:
-        *lines, unfinished = (unfinished + piece).split(b"\n")
-        yield from (line + b"\n" for line in lines)
+        whole, found, unfinished = (unfinished + piece).rpartition(end)
+        if found:
+            yield whole + found
     if unfinished:
         yield unfinished
 
 
-def _tables(lines: Iterator[bytes]) -> Iterator[tuple[str, Iterator[list[str]]]]:
-    """The name and the records of each part of a multipart message in base64."""
-
-    def headers():
-        return BytesHeaderParser().parsebytes(b"".join(takewhile(bytes.strip, lines)))
+def _tables(pieces: Iterator[bytes], headings: _Headings) -> Iterator[tuple[str, Iterator[_Block]]]:
+    """The name and the rows of each part of a multipart message in base64."""
+    readers = {BODY: _html_blocks, "csv": _csv_blocks, "xlsx": _sheet_blocks}
+    message, blank_line = _Stream(pieces), b"\r\n\r\n"
+    boundary = b"--" + _BOUNDARY.search(message.read(blank_line))[1]
+    message.read(boundary)
+    while headers := message.read(blank_line).lstrip(b"-\r\n"):
+        name = BODY
+        if b"name" in headers:
+            name = BytesHeaderParser().parsebytes(headers).get_filename(BODY).rpartition(".")[2]
+        content = map(base64.b64decode, _cut_after(message.until(boundary), b"\n"))
+        yield name, readers[name](content, headings)
 
-    def content() -> Iterator[bytes]:
-        encoded = takewhile(lambda line: not line.startswith(boundary), lines)
-        while some := b"".join(islice(encoded, _RECORDS_PER_BATCH)):
-            yield base64.b64decode(some)
 
-    readers = {BODY: _html_records, "csv": _csv_records, "xlsx": _sheet_records}
-    boundary = b"--" + headers().get_boundary().encode()
-    next(line for line in lines if line.startswith(boundary))
-    while part := headers():
-        name = part.get_filename(BODY).rpartition(".")[2]
-        yield name, readers[name](content())
+def _places(header: Sequence[str], headings: _Headings) -> list[int | None]:
+    return [next((n for n, name in enumerate(header) if name in one), None) for one in headings]
 
 
-def _html_records(pieces: Iterator[bytes]) -> Iterator[list[str]]:
-    for row in re.findall(r"(?s)<tr\b.*?</tr>", b"".join(pieces).decode()):
-        yield [unescape(cell) for cell in re.findall(r"(?s)<t[dh]>(.*?)</t[dh]>", row)]
+def _html_blocks(pieces: Iterator[bytes], headings: _Headings) -> Iterator[_Block]:
+    return _markup_blocks(pieces, headings, _HTML)
 
 
-def _csv_records(pieces: Iterator[bytes]) -> Iterator[list[str]]:
+def _csv_blocks(pieces: Iterator[bytes], headings: _Headings) -> Iterator[_Block]:
     csv.field_size_limit(2**31 - 1)
-    return csv.reader(line.decode() for line in _lines(pieces))
-
+    lines = chain.from_iterable(map(io.BytesIO, _cut_after(pieces, b"\n")))
+    records, places = csv.reader(map(bytes.decode, lines)), None
+    while rows := list(islice(records, _RECORDS_PER_BLOCK)):
+        places = places or _places(rows[0], headings)
+        yield len(rows), [None if n is None else [row[n] for row in rows] for n in places]
 
-def _sheet_records(pieces: Iterator[bytes]) -> Iterator[list[str]]:
-    def text(cell: ElementTree.Element) -> str:
-        return _SHEET_ESCAPE.sub(lambda code: chr(int(code[1], 16)), "".join(cell.itertext()))
 
+def _sheet_blocks(pieces: Iterator[bytes], headings: _Headings) -> Iterator[_Block]:
     with tempfile.SpooledTemporaryFile(64 * io.DEFAULT_BUFFER_SIZE) as file:
         for piece in pieces:
             file.write(piece)
         with zipfile.ZipFile(file) as archive, archive.open("xl/worksheets/sheet1.xml") as sheet:
-            for _, element in ElementTree.iterparse(sheet):
-                if element.tag.endswith("}row"):
-                    yield list(map(text, element))
-                    element.clear()
+            xml = iter(lambda: sheet.read(_SHEET_BLOCK_BYTES), b"")
+            yield from _markup_blocks(xml, headings, _SHEET)
+
+
+def _markup_blocks(
+    pieces: Iterator[bytes], headings: _Headings, markup: _Markup
+) -> Iterator[_Block]:
+    """Match all rows of a block with one pattern that captures just the cells asked for."""
+    start, end = rf"<{markup.row}\b[^>]*+>", f"</{markup.row}>"
+    passed, captured = markup.cell.format(markup.text), markup.cell.format(f"({markup.text})")
+    pattern = None
+    for block in map(bytes.decode, _cut_after(pieces, end.encode())):
+        if pattern is None:
+            header = re.findall(captured, block[re.search(start, block).end() : block.index(end)])
+            places = _places(_unescaped(header, markup), headings)
+            taken = sorted({0, *places} - {None})
+            cells = (captured if n in taken else passed for n in range(taken[-1] + 1))
+            pattern = re.compile(start + "".join(cells))
+        rows = pattern.findall(block)
+        if len(rows) != block.count(end):
+            raise ValueError("A message holds a table row whose cells cannot be read")
+        if rows:
+            texts = dict(zip(taken, zip(*rows) if len(taken) > 1 else [rows], strict=True))
+            yield len(rows), [None if n is None else _unescaped(texts[n], markup) for n in places]
+
+
+def _unescaped(texts: Sequence[str], markup: _Markup) -> list[str]:
+    return [markup.read(text) if "&" in text or "_x" in text else text for text in texts]

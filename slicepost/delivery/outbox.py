@@ -16,6 +16,7 @@ from slicepost.functions import deliveries
 from slicepost.functions.deliveries import DRY_RUN, FAILED, has_status
 from slicepost.functions.text import joined
 from slicepost.operators.joins import fan_out, lookup
+from slicepost.operators.sizing import limit_python_batches
 from slicepost.rendering import mime
 from slicepost.rendering.packages import FILE_KEY
 from slicepost.reports.definition import SLICE
@@ -124,6 +125,7 @@ def openings(outbox: DataFrame, *columns: str) -> DataFrame:
 
 def in_message_order(chunks: DataFrame) -> DataFrame:
     """Lay chunks out for ``each_message``."""
+    limit_python_batches(chunks.sparkSession)
     return chunks.repartition("message_no").sortWithinPartitions("message_no", "chunk_no")
 
 

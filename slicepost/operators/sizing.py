@@ -16,6 +16,8 @@ _HARMLESS_FRACTION, _HARMLESS_ROWS = 1 / 8, 300_000
 # The fewest rows worth a task of their own, and about the most, when each is costly to process.
 _FEWEST_COSTLY_ROWS, _MOST_COSTLY_ROWS = 10_000, 250_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Extent(NamedTuple):
     """The number of rows in the ``largest`` of some groups, and their ``total``."""
@@ -71,6 +73,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES.get(rows.sparkSession)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Have whole documents sent to Python 8 MB at a time, unless the session has its own limit.
+
+    Spark's default takes hundreds of megabytes of fresh buffers in every task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(8 << 20))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal small but costly rows out to all cores, and to more tasks than that if they are many.
 

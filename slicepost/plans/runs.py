@@ -236,19 +236,27 @@ def mail_content_audit(
     fields = {
         name: [own[name] for own in COUNTERPARTS.values()] for name in ("name", "collected_eur")
     }
-    in_body, attached = (
-        f"FILTER (WHERE part {sign} '{BODY}' AND line_no > 0)" for sign in ("=", "!=")
-    )
+    in_body, attached = (f"FILTER (WHERE part {sign} '{BODY}' AND is_data)" for sign in ("=", "!="))
     figures = [
         f"coalesce(max(nullif(part, '{BODY}')), 'none') AS attachment",
-        f"int(count(*) {in_body}) AS body_rows",
-        f"count(*) {attached} AS attached_rows",
+        f"int(coalesce(sum(lines) {in_body}, 0)) AS body_rows",
+        f"coalesce(sum(lines) {attached}, 0) AS attached_rows",
         f"max(region) {attached} AS attached_region",
-        f"sum(try_cast(collected_eur AS DOUBLE)) {attached} AS attached_collected",
-        f"sum(length(name)) {attached} AS name_chars",
+        f"sum(collected) {attached} AS attached_collected",
+        f"sum(letters) {attached} AS name_chars",
     ]
-    rows = carried_rows(run.messages(), {"region": ["region"], **fields})
-    found = rows.groupBy("message_no").agg(*map(F.expr, figures))
+    amount = f"if(part = '{BODY}', NULL, try_cast(collected_eur AS DOUBLE))"
+    # Spark sorts its input to find the greatest text, so the rows are added up before that.
+    totals = (
+        carried_rows(run.messages(), {"region": ["region"], **fields})
+        .groupBy("message_no", "part", "region", F.expr("line_no > 0 AS is_data"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr(f"sum({amount}) AS collected"),
+            F.expr("sum(length(name)) AS letters"),
+        )
+    )
+    found = totals.groupBy("message_no").agg(*map(F.expr, figures))
     addressed = run.outbox().select("message_no", "recipient_id", "email", "report_type")
     return addressed.join(found, "message_no").drop("message_no")
 

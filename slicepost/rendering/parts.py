@@ -5,7 +5,7 @@ are put together only where the result has a known bound: a mail body by its row
 workbook by that of its format. Mail carries the parts of a file as they are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from slicepost.functions.numbers import plain_text
 from slicepost.functions.sql import Sql, quoted
-from slicepost.operators.sizing import Extent
+from slicepost.operators.sizing import Extent, limit_python_batches
 from slicepost.reports.bursting import SlicedReport
 from slicepost.reports.definition import SLICE
 from slicepost.settings import PART_ROWS
@@ -32,12 +32,15 @@ class Rendering(NamedTuple):
             because Spark would interpret them inside it instead of compiling them.
         per_part: An aggregate over those columns.
         is_file: Whether it reads the ``plain`` texts, which the file formats share.
+        finish: What then becomes of that aggregate. Python functions belong here, since within the
+            aggregate Spark would call one anew for each use of its result.
     """
 
     needed: Sql
     per_row: Mapping[str, Sql]
     per_part: Column
     is_file: bool
+    finish: Callable[[Column], Column] = lambda part: part
 
 
 def plain(column: T.StructField) -> Sql:
@@ -67,7 +70,9 @@ def render_parts(
         for name, value in rendering.per_row.items()
     ]
     part = f"({POSITION} - 1) DIV {part_rows or PART_ROWS.get(sliced.rows.sparkSession)} AS _part"
+    finished = [rendering.finish(F.col(name)).alias(name) for name, rendering in formats.items()]
 
+    limit_python_batches(sliced.rows.sparkSession)
     ordered = sliced.in_order(wanted, extent).number(POSITION)
     return (
         ordered.marked.where(_any_needs(renderings))
@@ -78,7 +83,7 @@ def render_parts(
             F.min(POSITION).alias("first_line"),
             *(rendering.per_part.alias(name) for name, rendering in formats.items()),
         )
-        .select(F.lit(sliced.report.name).alias("report_type"), SLICE, "first_line", *formats)
+        .select(F.lit(sliced.report.name).alias("report_type"), SLICE, "first_line", *finished)
     )
 
 

@@ -54,12 +54,11 @@ def rendering(fields: Sequence[T.StructField], needed: Sql = "true") -> Renderin
     A workbook must not be ``needed`` for a slice that ``exceeds_sheet``.
     """
     lengths = {f"_length_{n}": text_length(field, plain(field)) for n, field in enumerate(fields)}
-    longest = F.expr(f"array({', '.join(f'max({name})' for name in lengths)})")
-    rows = xlsx_file.deflated(F.expr(sql.concat_in_order("_sheet_row", POSITION)))
-    measures = F.struct(rows["stretch"].alias("stretch"), longest.alias("longest"))
-    part = F.struct(rows["data"].alias("data"), measures.alias("measures"))
+    longest = f"array({', '.join(f'max({name})' for name in lengths)})"
+    xml = sql.concat_in_order("_sheet_row", POSITION)
+    part = F.expr(f"struct({xml} AS xml, {longest} AS longest)")
     per_row = {"_sheet_row": _row(fields), **lengths}
-    return Rendering(needed, per_row, F.when(rows.isNotNull(), part), is_file=True)
+    return Rendering(needed, per_row, part, is_file=True, finish=_deflated)
 
 
 def frame(measures: Sql, labels: Sql) -> Column:
@@ -83,6 +82,13 @@ def column_widths(labels: Sql, longest: Sql) -> Sql:
     return f"zip_with({labels}, coalesce({longest}, array()), (label, needed) -> {width})"
 
 
+def _deflated(part: Column) -> Column:
+    rows = xlsx_file.deflated(part["xml"])
+    measures = F.struct(rows["stretch"].alias("stretch"), part["longest"].alias("longest"))
+    deflated = F.struct(rows["data"].alias("data"), measures.alias("measures"))
+    return F.when(rows.isNotNull(), deflated)
+
+
 def _row(fields: Sequence[T.StructField]) -> Sql:
     """The row's number ends every cell's address, so it is the separator that joins the rest."""
     first, *others = (f'<c r="{column_letters(index)}' for index in range(len(fields)))

@@ -155,6 +155,12 @@ def test_facts_are_shuffled_once_even_when_no_side_can_be_broadcast(spark, sourc
     assert "SortMergeJoin [slice_id" in above_the_facts and "_band" in above_the_facts
 
 
+def test_each_part_of_a_sheet_is_deflated_once(spark, source):
+    sliced, _ = active_burst(spark, source).reports
+    parts = render_parts(sliced, sheet=workbook.rendering(sliced.fields))
+    assert plan_of(parts.select("sheet.data", "sheet.measures")).count("deflate_rows(") == 1
+
+
 def test_an_empty_report_is_still_rendered(packages):
     page = Page(packages[None, "PDF"].html)
     assert (page.rows, page.texts["dd"]) == ([], ["-", "-", "-", "-", "0"])
